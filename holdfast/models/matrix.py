@@ -1,0 +1,97 @@
+"""The training set as cached numeric blocks, for learners that pass over it many times.
+
+This is the one place that drops to an RDD. A fit makes up to hundreds of passes that each add up
+a few arrays per partition, and planning a new query for every pass would cost more than the pass.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from holdfast.models.inference import feature_matrix, model_input
+
+T = TypeVar("T")
+
+BLOCK_ROWS = 2**15
+
+_MIN_PARTITION_ROWS = 4_000
+_MERGE_FAN_IN = 32
+
+
+class Block(NamedTuple):
+    """Up to ``BLOCK_ROWS`` training rows in time order. ``values`` is features by rows."""
+
+    t0: np.ndarray
+    y: np.ndarray
+    values: np.ndarray
+
+
+class Subset(NamedTuple):
+    """What one fit may see: some columns of the rows up to an instant, and their exact counts."""
+
+    until_micros: int
+    rows: int
+    positives: int
+    columns: tuple[int, ...]
+    feature_names: tuple[str, ...]
+
+    @property
+    def base_margin(self) -> float:
+        """The log-odds of the positive class."""
+        return math.log(self.positives / (self.rows - self.positives))
+
+    def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The subset's values and labels in a block."""
+        rows = np.searchsorted(block.t0, self.until_micros, side="right")
+        return block.values[list(self.columns), :rows], block.y[:rows]
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup Arrow batches of any size into tables of at most ``BLOCK_ROWS`` rows."""
+    pending = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        while table.num_rows > BLOCK_ROWS:
+            yield table.slice(0, BLOCK_ROWS)
+            table = table.slice(BLOCK_ROWS)
+        pending = table.to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _tables(batches):
+        t0, y = table.column(0).to_numpy(), table.column(1).to_numpy()
+        order = np.argsort(t0, kind="stable")
+        arrays = (t0[order], y[order], feature_matrix(table, 2).take(order, axis=1))
+        yield pa.record_batch([[pickle.dumps(arrays)]], ["block"])
+
+
+def cache_blocks(training: DataFrame, features: Sequence[str], rows: int) -> RDD[Block]:
+    """Cache about ``rows`` training rows as blocks. The caller unpersists them."""
+    return (
+        model_input(training, ["unix_micros(t0) AS t0", "tinyint(y) AS y"], features)
+        .coalesce(math.ceil(rows / _MIN_PARTITION_ROWS))
+        .mapInArrow(_pack, "block binary")
+        .rdd.map(lambda row: Block(*pickle.loads(row.block)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
+def aggregate(blocks: RDD, measure: Callable[..., T], merge: Callable[[T, T], T]) -> T:
+    """Measure every block and merge the results in a tree, so that no one place receives many."""
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
+    return blocks.map(measure).treeReduce(merge, depth)
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probability of each margin, without overflow."""
+    return 1 / (1 + np.exp(-np.maximum(margins, -700)))

@@ -1,0 +1,223 @@
+"""Audits that prove, on real tables, that features know nothing of the future."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.feature_names import window_feature
+from holdfast.functions.numeric import differs, zero_if_null
+from holdfast.functions.time import add_days, each_instant, instant
+from holdfast.layouts import REVENUE_STATE
+from holdfast.operators.accounts import contract_spans, with_snapshot_revenue
+from holdfast.operators.features import feature_array, with_features, with_revenue
+from holdfast.operators.panel import Panel
+from holdfast.operators.ranking import first_calls
+from holdfast.session import small_table
+from holdfast.sources.storage import materialize
+
+_PAIR = ["account_id", "t0"]
+
+
+def _changed_cells(before: str, after: str) -> Column:
+    """How many places of two arrays of values disagree."""
+    disagreeing = F.filter(F.zip_with(before, after, lambda a, b: differs(a, b)), lambda flag: flag)
+    return F.when(F.col(before) == F.col(after), 0).otherwise(F.size(disagreeing))
+
+
+def leakage_sentinel(
+    panel: Panel, moments: Sequence[datetime], cuts_days: Sequence[int] = (0, 7)
+) -> DataFrame:
+    """Rebuild the features of some dates from a journal cut short, and count what changes.
+
+    A cut at ``t0`` itself must change nothing. An earlier cut removes real history and is the
+    control that shows the audit can fail.
+    """
+    values = feature_array(panel.features)
+    audited = F.col("t0").isin(*[instant(moment) for moment in moments])
+    original = panel.training_set().where(audited).select(*_PAIR, values.alias("before"))
+
+    def per_cut(rows: DataFrame) -> DataFrame:
+        """Give each date and cut its own copy of the account, so one rebuild serves them all."""
+        stand_in = F.concat(F.unix_micros("t0"), F.lit(":"), "cut_days", F.lit(":"), "account_id")
+        cuts = rows.withColumn("cut_days", F.explode(F.lit(list(cuts_days))))
+        return cuts.withColumns({"audited_id": F.col("account_id"), "account_id": stand_in})
+
+    cut_journals = per_cut(panel.events.withColumn("t0", each_instant(moments))).where(
+        F.col("event_ts") < add_days("t0", -F.col("cut_days"))
+    )
+    rebuilt = with_features(
+        per_cut(panel.labelled_pairs(moments)), cut_journals, moments, panel.settings
+    ).select(F.col("audited_id").alias("account_id"), "t0", "cut_days", values.alias("after"))
+    return (
+        rebuilt.join(original, _PAIR)
+        .withColumn("changed", _changed_cells("before", "after"))
+        .groupBy("t0", "cut_days")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(F.col("changed") > 0).alias("changed_pairs"),
+            F.sum("changed").alias("changed_cells"),
+        )
+    )
+
+
+def snapshot_rewrites() -> dict[str, dict[str, Column]]:
+    """A rewrite of every extraction-time column, and a control that moves a column in real use."""
+    return {
+        "snapshot": {
+            "mrr": 7 * F.col("mrr") + 13,
+            "contract_type": F.lit("multi_year"),
+            "segment": F.lit("micro"),
+            "channel": F.lit("marketplace"),
+            "seats": F.lit(1).cast("bigint"),
+        },
+        "start_moved": {"started_at": add_days("started_at", 7)},
+    }
+
+
+def snapshot_independence(
+    panel: Panel, rewrites: Mapping[str, Mapping[str, Column]] | None = None
+) -> DataFrame:
+    """Rebuild the training set from rewritten account columns and count the rows that change."""
+    values = feature_array(["y", *panel.features])
+    original = panel.training_set().select(*_PAIR, values.alias("before"))
+    before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
+
+    def compared(variant: str, columns: Mapping[str, Column]) -> DataFrame:
+        rewritten = Panel(panel.accounts.withColumns(dict(columns)), panel.events, panel.settings)
+        rebuilt = rewritten.training_set().select(*_PAIR, values.alias("after"))
+        return original.join(rebuilt, _PAIR, "full").agg(
+            F.lit(variant).alias("variant"),
+            F.count_if(before).alias("rows_before"),
+            F.count_if(after).alias("rows_after"),
+            F.count_if(~after).alias("lost_rows"),
+            F.count_if(~before).alias("added_rows"),
+            F.count_if(before & after & (_changed_cells("before", "after") > 0)).alias("changed_rows"),
+        )
+
+    variants = (rewrites or snapshot_rewrites()).items()
+    return reduce(DataFrame.union, [compared(name, columns) for name, columns in variants])
+
+
+def _recount(panel: Panel, figures: Sequence[tuple[str, int]]) -> DataFrame:
+    """Recount each figure by plain filtering: every event is tried against every date."""
+    dated = panel.events.withColumn("t0", each_instant(panel.labelled_calendar))
+    earlier = dated.where(F.col("event_ts") < F.col("t0"))
+    windows = sorted({days for _, days in figures if days})
+
+    def within(days: int) -> Column:
+        return F.col("event_ts") >= add_days("t0", -days)
+
+    tallies = [
+        F.struct(
+            F.lit(days).alias("window_days"),
+            F.count_if(within(days)).alias("count"),
+            F.sum(F.when(within(days), F.col("event_value"))).alias("sum"),
+        )
+        for days in windows
+    ]
+    flows = (
+        earlier.where(F.col("event_type").isin(*panel.settings.flow_types) & within(max(windows)))
+        .groupBy(*_PAIR, "event_type")
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(*_PAIR, "event_type", F.inline("tallies"))
+        .where(F.col("count") > 0)
+    )
+    revenue = (
+        earlier.where((F.col("event_type") == REVENUE_STATE) & F.col("event_value").isNotNull())
+        .groupBy(*_PAIR, "event_type")
+        .agg(F.max(F.struct("event_ts", "event_value"))["event_value"].alias("sum"))
+        .withColumns({"window_days": F.lit(0), "count": F.lit(1)})
+    )
+    return flows.unionByName(revenue)
+
+
+def window_reconciliation(panel: Panel, training: DataFrame | None = None) -> DataFrame:
+    """Compare every window count, window sum and revenue with an independent recount."""
+    settings = panel.settings
+    training = panel.training_set() if training is None else training
+    windows = [(kind, days) for kind in settings.flow_types for days in settings.windows_days]
+    figures = [*windows, (REVENUE_STATE, 0)]
+    catalogue = small_table(
+        training.sparkSession,
+        [{"place": at, "event_type": kind, "window_days": d} for at, (kind, d) in enumerate(figures)],
+        "place int, event_type string, window_days int",
+    )
+    # At most one entry per figure, so a pair's map is as small as the catalogue.
+    entries = F.collect_list(F.struct("place", F.struct("count", "sum")))
+    recounted = (
+        _recount(panel, figures)
+        .join(F.broadcast(catalogue), ["event_type", "window_days"])
+        .groupBy(*_PAIR)
+        .agg(F.map_from_entries(entries).alias("recount"))
+    )
+    built = training.select(
+        *_PAIR,
+        feature_array([window_feature("count", *window) for window in windows]).alias("counts"),
+        feature_array([*[window_feature("sum", *window) for window in windows], "mrr"]).alias("sums"),
+    )
+    found = F.try_element_at("recount", F.col("place"))
+    count, total = zero_if_null(found["count"]), zero_if_null(found["sum"])
+    wrong_count = (F.col("place") < len(windows)) & ~F.get("counts", "place").eqNullSafe(count)
+    totals = (
+        built.join(recounted, _PAIR, "left")
+        .select("counts", "recount", F.posexplode("sums").alias("place", "built_sum"))
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.sum(count).alias("count_total"),
+            F.sum(total).alias("sum_total"),
+            F.count_if(wrong_count | differs(total, F.col("built_sum"))).alias("mismatches"),
+        )
+    )
+    return catalogue.join(totals, "place", "left").drop("place").fillna(0)
+
+
+def revenue_drift(panel: Panel) -> DataFrame:
+    """How often the revenue recorded at extraction is not the one in force, overall and by class."""
+    pairs = with_snapshot_revenue(panel.labelled_pairs().select(*_PAIR, "y"), panel.accounts)
+    scopes = {"all": F.lit(True), "kept": F.col("y") == 0, "lost": F.col("y") == 1}
+
+    def measured(scope: str, included: Column) -> Column:
+        size = F.count_if(included)
+        differing = F.count_if(included & (zero_if_null("revenue") != F.col("snapshot_mrr")))
+        unknown = F.count_if(included & F.col("revenue").isNull())
+        return F.struct(
+            F.lit(scope).alias("scope"),
+            size.alias("pairs"),
+            differing.alias("differing"),
+            F.try_divide(differing, size).alias("differing_share"),
+            unknown.alias("unknown_pairs"),
+            F.try_divide(unknown, size).alias("unknown_share"),
+        )
+
+    return (
+        with_revenue(pairs, panel.events, panel.labelled_calendar)
+        .agg(F.array(*[measured(*scope) for scope in scopes.items()]).alias("scopes"))
+        .select(F.inline("scopes"))
+    )
+
+
+def confirmation_delay_exposure(panel: Panel, scored: DataFrame) -> DataFrame:
+    """Per date, the scored pairs that have ended unconfirmed, and how many calls they take."""
+    ends = contract_spans(panel.accounts).where(F.col("ended_at").isNotNull())
+    flagged = materialize(
+        scored.join(ends, "account_id", "left").select(
+            *_PAIR, "mrr", "score", (F.col("ended_at") <= F.col("t0")).alias("has_ended")
+        )
+    )
+    calls = (
+        first_calls(flagged, ["t0"], panel.settings.capacity)
+        .groupBy("t0")
+        .agg(F.count_if("has_ended").alias("unconfirmed_calls"))
+    )
+    return (
+        flagged.groupBy("t0")
+        .agg(F.count("*").alias("pairs"), F.count_if("has_ended").alias("unconfirmed"))
+        .withColumn("unconfirmed_share", F.col("unconfirmed") / F.col("pairs"))
+        .join(calls, "t0")
+    )

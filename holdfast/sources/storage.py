@@ -1,0 +1,164 @@
+"""Folders on the cluster's file system: scratch space and results that are published whole.
+
+A result is never overwritten in place. Each attempt writes a new *edition* folder and marks it
+as published last, and readers take the newest marked edition. A job that stops half-way thus
+leaves the previous result readable, on object stores as well as on HDFS.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import tempfile
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_EDITION = re.compile(r"edition-([0-9]+)-[0-9a-f]+")
+_NOTE = "_NOTE.json"
+_PUBLISHED = "_PUBLISHED"
+
+# Fills the edition at a path, and may return facts to keep in its note.
+Writer = Callable[[str], dict[str, Any] | None]
+
+
+class Entry(NamedTuple):
+    """A file or folder found in a listing."""
+
+    name: str
+    path: str
+    is_folder: bool
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries of a folder by name; none when it does not exist."""
+    files, location = _locate(spark, folder)
+    found = files.listStatus(location) if files.exists(location) else []
+    names = [(status.getPath().getName(), status.isDirectory()) for status in found]
+    return sorted(Entry(name, f"{folder}/{name}", is_folder) for name, is_folder in names)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, failing if it is already there."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def folder_name(text: str) -> str:
+    """Escape a label or version so that it names exactly one visible folder."""
+    escaped = quote(text, safe="")
+    return escaped if escaped[:1].isalnum() else f"~{escaped}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session without the setting gets a temporary folder. A cluster must name one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
+        folder = tempfile.mkdtemp(prefix="holdfast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under the shared folder. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
+
+
+def store_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new Parquet table and return it as read back."""
+    frame.write.parquet(path, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute a frame once into shared storage, where it outlives any executor."""
+    return store_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows", partition_by)
+
+
+@dataclass(frozen=True)
+class Edition:
+    """One finished write of a result, with the facts its writer noted about it."""
+
+    path: str
+    note: dict[str, Any]
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Number and path of every edition begun in a folder, newest first."""
+    matches = [(_EDITION.fullmatch(entry.name), entry) for entry in list_folder(spark, folder)]
+    return sorted(((int(match[1]), entry.path) for match, entry in matches if match), reverse=True)
+
+
+def current_edition(spark: SparkSession, folder: str) -> Edition | None:
+    """The newest published edition of a folder, if any."""
+    for _, path in _attempts(spark, folder):
+        if exists(spark, f"{path}/{_PUBLISHED}"):
+            return Edition(path, json.loads(read_text(spark, f"{path}/{_NOTE}")))
+    return None
+
+
+def superseded_editions(spark: SparkSession, folder: str) -> list[str]:
+    """Editions older than the current one, which a retention policy is free to remove."""
+    current = current_edition(spark, folder)
+    paths = [path for _, path in _attempts(spark, folder)]
+    return paths[paths.index(current.path) + 1 :] if current else []
+
+
+def publish(spark: SparkSession, folder: str, write: Writer, **note: Any) -> Edition:
+    """Have ``write`` fill a new edition of ``folder``, then make it the current one."""
+    number = max((number for number, _ in _attempts(spark, folder)), default=0) + 1
+    path = f"{folder}/edition-{number:05d}-{uuid.uuid4().hex[:8]}"
+    note |= write(path) or {}
+    write_text(spark, f"{path}/{_NOTE}", json.dumps(note))
+    write_text(spark, f"{path}/{_PUBLISHED}", "")
+    return Edition(path, note)
+
+
+def publish_once(spark: SparkSession, folder: str, recipe: str, write: Writer) -> Edition:
+    """Publish an edition unless the current one was made from the same ``recipe``."""
+    current = current_edition(spark, folder)
+    if current and current.note.get("recipe") == recipe:
+        return current
+    return publish(spark, folder, write, recipe=recipe)
