@@ -21,10 +21,7 @@ _FAMILY_OF_TYPE = {kind: family for family, kinds in EVENT_FAMILIES.items() for
 
 def window_feature(measure: str, event_type: str, days: int) -> str:
     """The column name of one rolling figure, such as ``trend_sum_login_30d``."""
-    name = f"{measure}_{event_type}_{days}d"
-    if not re.fullmatch(_WINDOW_FEATURE, name):
-        raise ValueError(f"event type {event_type!r} must be lower-case letters and underscores")
-    return name
+    return f"{measure}_{event_type}_{days}d"
 
 
 def feature_names(flow_types: Sequence[str], windows_days: Sequence[int]) -> list[str]:

@@ -13,14 +13,14 @@ def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def finite_or_zero(value: Column) -> Column:
-    """The value, with null, NaN and infinities replaced by 0."""
-    return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)
+def finite_or_zero(name: str) -> Column:
+    """A column with null, NaN and infinities replaced by 0."""
+    return F.expr(f"if(abs({name}) < double('infinity'), {name}, 0D)")
 
 
-def signed_log1p(value: Column) -> Column:
-    """Compress heavy tails on both sides of zero."""
-    return F.signum(value) * F.log1p(F.abs(value))
+def signed_log1p(name: str) -> Column:
+    """A column with its heavy tails compressed on both sides of zero."""
+    return F.signum(name) * F.log1p(F.abs(name))
 
 
 def uniform_draw(seed: int, *keys: Column | str) -> Column:
@@ -32,9 +32,9 @@ def uniform_draw(seed: int, *keys: Column | str) -> Column:
 def differs(expected: Column, actual: Column, tolerance: float = 1e-6) -> Column:
     """Whether one side alone is null or the gap exceeds the tolerance, relative above 1."""
     too_far = F.abs(expected - actual) > tolerance * F.greatest(F.abs(expected), F.lit(1.0))
-    return F.coalesce(too_far, expected.isNull() != actual.isNull())
+    return F.coalesce(too_far, F.isnull(expected) != F.isnull(actual))
 
 
-def nulls_last(value: Column) -> list[Column]:
+def nulls_last(value: Column | str) -> list[Column | str]:
     """Ascending sort keys that place nulls after every value."""
-    return [value.isNull(), value]
+    return [F.isnull(value), value]

@@ -12,10 +12,18 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import constant_array
+
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY_MICROS = 86_400_000_000
 RESOLUTION_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
+_FALLS_ON = {
+    "daily": lambda moment: True,
+    "weekly": lambda moment: moment.weekday() == 0,
+    "monthly": lambda moment: moment.day == 1,
+}
+
 
 def as_instant(moment: date | datetime) -> datetime:
     """Read a date as midnight UTC and convert a datetime to UTC, refusing one without a zone."""
@@ -36,64 +44,64 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def calendar_between(
+    first: date | datetime, last: date | datetime, frequency: str = "weekly"
+) -> list[datetime]:
+    """Every day, Monday or first of the month from ``first`` through ``last``, at its time of day."""
+    first, last = as_instant(first), as_instant(last)
+    days = (first + timedelta(days=passed) for passed in range((last - first).days + 1))
+    return [moment for moment in days if _FALLS_ON[frequency](moment)]
+
+
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(to_micros(moment)))
+    return F.expr(f"timestamp_micros({to_micros(moment)})")
 
 
 def each_instant(moments: Sequence[datetime]) -> Column:
     """A generator that repeats every row once for each of ``moments``."""
-    listed = ", ".join(f"timestamp_micros({to_micros(moment)})" for moment in moments)
-    return F.expr(f"explode(cast(array({listed}) AS array<timestamp>))")
-
-
-def add_days(timestamp: Column | str, days: Column | int) -> Column:
-    """The instant ``days`` times 24 hours later."""
-    return F.timestamp_micros(F.unix_micros(timestamp) + days * DAY_MICROS)
+    return F.explode(constant_array(map(as_instant, moments), "timestamp"))
 
 
-def _floor_to(micros: Column, unit: int) -> Column:
-    return micros - F.pmod(micros, F.lit(unit))
+def add_days(timestamp: str, days: int) -> Column:
+    """The instant ``days`` times 24 hours after a timestamp column."""
+    return F.expr(f"timestamp_micros(unix_micros({timestamp}) + {days * DAY_MICROS})")
 
 
-def truncate(timestamp: Column | str, resolution: str) -> Column:
-    """Cut a timestamp down to whole seconds (``s``), milliseconds (``ms``) or microseconds."""
-    return F.timestamp_micros(_floor_to(F.unix_micros(timestamp), RESOLUTION_MICROS[resolution]))
+def _floored(timestamp: str, unit_micros: int) -> str:
+    micros = f"unix_micros({timestamp})"
+    return f"({micros} - pmod({micros}, {unit_micros}))"
 
 
-def day_number(timestamp: Column | str, origin: datetime = EPOCH) -> Column:
-    """Whole days from ``origin`` to the timestamp, rounded down."""
-    elapsed = _floor_to(F.unix_micros(timestamp) - to_micros(origin), DAY_MICROS)
-    return F.call_function("div", elapsed, F.lit(DAY_MICROS)).cast("int")
+def truncate(timestamp: str, resolution: str) -> Column:
+    """Cut a timestamp column down to whole seconds (``s``), milliseconds (``ms``) or ``us``."""
+    return F.expr(f"timestamp_micros({_floored(timestamp, RESOLUTION_MICROS[resolution])})")
 
 
-def utc_date(timestamp: Column | str) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(day_number(timestamp))
+def utc_date(timestamp: str) -> Column:
+    """The UTC calendar date of a timestamp column."""
+    return F.expr(f"date_from_unix_date(int({_floored(timestamp, DAY_MICROS)} div {DAY_MICROS}))")
 
 
 def utc_midnight(day: Column | str) -> Column:
     """The instant at which a date begins in UTC."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_MICROS)
+    return F.timestamp_micros(F.unix_date(day) * DAY_MICROS)
 
 
 def compact_date(name: str) -> Column:
     """Parse a ``yyyyMMdd`` integer column; anything but an eight-digit calendar date is null."""
-    # An impossible month or day rolls over into another month, which gives it away.
-    digits = f"int(if({name} BETWEEN 10000000 AND 99999999, {name}, NULL))"
-    month = f"{digits} div 100 % 100"
-    month_start = f"add_months(DATE '1970-01-01', int(({digits} div 10000 - 1970) * 12 + {month} - 1))"
-    rolled = f"date_add({month_start}, {digits} % 100 - 1)"
-    return F.expr(f"if(month({rolled}) = {month}, {rolled}, NULL)")
+    year, month, day = f"int({name} div 10000)", f"int({name} div 100 % 100)", f"int({name} % 100)"
+    parsed = f"date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0))"
+    return F.expr(f"CASE WHEN {name} >= 10000000 AND {name} <= 99999999 THEN {parsed} END")
 
 
-def calendar_week(timestamp: Column | str) -> Column:
-    """The Monday that opens the Monday-to-Sunday week of an instant."""
+def calendar_week(timestamp: str) -> Column:
+    """The Monday that opens the Monday-to-Sunday week of a timestamp column."""
     return F.trunc(utc_date(timestamp), "week")
 
 
-def period_start(timestamp: Column | str, period: str) -> Column:
-    """First day of the scoring period of an instant. A scoring week ends with its Monday."""
+def period_start(timestamp: str, period: str) -> Column:
+    """First day of the scoring period of a timestamp column. A scoring week ends with its Monday."""
     day = utc_date(timestamp)
     if period == "weekly":
         return F.date_add(F.trunc(F.date_sub(day, 1), "week"), 1)

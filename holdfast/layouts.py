@@ -43,8 +43,14 @@ class Layout:
     may_be_null: tuple[str, ...] = ()
     closed_sets: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
+    @property
+    def core_columns(self) -> list[str]:
+        """The columns that every table of this layout must have."""
+        return [name for name in self.columns if name not in self.may_be_absent]
+
     @property
     def ddl(self) -> str:
+        """The layout as a schema that Spark's readers accept."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
@@ -122,6 +128,10 @@ USAGE = Layout(
 
 SUPPLIED_LABELS = Layout("supplied_labels", {"msno": "string", "is_churn": "bigint"})
 
+FACTOR_MAPPING = Layout(
+    "factor_mapping", {"origin": "string", "label": "string", "family": "string", "action": "string"}
+)
+
 CALL_LIST = Layout(
     "call_list",
     {

@@ -22,6 +22,9 @@ T = TypeVar("T")
 
 BLOCK_ROWS = 2**15
 
+# Blocks are read at every pass, so they are kept uncompressed for as long as memory lasts.
+CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 _MIN_PARTITION_ROWS = 4_000
 _MERGE_FAN_IN = 32
 
@@ -48,13 +51,17 @@ class Subset(NamedTuple):
         """The log-odds of the positive class."""
         return math.log(self.positives / (self.rows - self.positives))
 
+    def rows_in(self, block: Block) -> int:
+        """How many of a block's leading rows belong to the subset."""
+        return int(np.searchsorted(block.t0, self.until_micros, side="right"))
+
     def of(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The subset's values and labels in a block."""
-        rows = np.searchsorted(block.t0, self.until_micros, side="right")
+        """A copy of the subset's values in a block, and their labels."""
+        rows = self.rows_in(block)
         return block.values[list(self.columns), :rows], block.y[:rows]
 
 
-def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup Arrow batches of any size into tables of at most ``BLOCK_ROWS`` rows."""
     pending = []
     for batch in batches:
@@ -68,10 +75,10 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _tables(batches):
-        t0, y = table.column(0).to_numpy(), table.column(1).to_numpy()
-        order = np.argsort(t0, kind="stable")
-        arrays = (t0[order], y[order], feature_matrix(table, 2).take(order, axis=1))
+    """One binary value per block, which reaches an RDD without a Python object per row."""
+    for table in _regrouped(batches):
+        t0, y, features = (column.combine_chunks() for column in table.sort_by("t0").columns)
+        arrays = (t0.to_numpy(), y.to_numpy(), feature_matrix(features))
         yield pa.record_batch([[pickle.dumps(arrays)]], ["block"])
 
 
@@ -82,7 +89,7 @@ def cache_blocks(training: DataFrame, features: Sequence[str], rows: int) -> RDD
         .coalesce(math.ceil(rows / _MIN_PARTITION_ROWS))
         .mapInArrow(_pack, "block binary")
         .rdd.map(lambda row: Block(*pickle.loads(row.block)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(CACHE_LEVEL)
     )
 
 

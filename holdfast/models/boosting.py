@@ -14,15 +14,16 @@ direction for missing values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
+from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, aggregate
 from holdfast.models.histograms import (
     GRADIENT_SCALE,
     HESSIAN_SCALE,
@@ -31,7 +32,6 @@ from holdfast.models.histograms import (
     find_bins,
     unpacked,
 )
-from holdfast.models.matrix import Block, Subset, aggregate
 from holdfast.models.trees import Node, TreeEnsemble
 
 L2_PENALTY = 1.0
@@ -39,7 +39,7 @@ MIN_CHILD_COVER = 1.0
 MIN_GAIN = 1e-6
 
 _PASSES_PER_CACHE = 10
-_PASSES_PER_CHECKPOINT = 50
+_PASSES_PER_CHECKPOINT = 100
 
 
 @dataclass(frozen=True)
@@ -69,14 +69,6 @@ FULL_GRID = tuple(Boosting(*point) for point in product((2, 3, 4, 6), (100, 300,
 QUICK_GRID = (Boosting(2, 20, 0.3), Boosting(3, 40, 0.1))
 
 
-def _leaves(node: Node) -> Iterator[Node]:
-    if node.left is None:
-        yield node
-    else:
-        yield from _leaves(node.left)
-        yield from _leaves(node.right)
-
-
 class _Splitter:
     """Picks the best split of each leaf from its histogram."""
 
@@ -121,7 +113,7 @@ class _Splitter:
 
     def decoded(self, node: Node) -> Node:
         """A finished tree with feature values in place of bin codes."""
-        if node.left is None:
+        if node.is_leaf:
             return node
         left, right = self.decoded(node.left), self.decoded(node.right)
         limit = float([*self.bins.cuts[node.feature], np.finfo(float).max][node.threshold - 1])
@@ -156,7 +148,7 @@ class _Run:
 
     def deepen(self, sums: np.ndarray) -> np.ndarray:
         """Grow every unfinished tree by a level from the leading sums, and return the rest."""
-        leaves = [leaf for tree, _ in self._growing for leaf in _leaves(tree)]
+        leaves = [leaf for tree, _ in self._growing for leaf in tree.leaves()]
         used = len(leaves) * self.splitter.bins.slots
         if leaves:
             ours = sums[:, :used].reshape(2, len(leaves), -1)
@@ -196,7 +188,7 @@ def _boost(states: RDD[_State], runs: Sequence[_Run]) -> None:
     Margins are cached anew every few passes, and now and then checkpointed to shared storage, so
     that a lost executor only has a short history to replay.
     """
-    cached = [states.persist(StorageLevel.MEMORY_AND_DISK)]
+    cached = [states.persist(CACHE_LEVEL)]
     try:
         for passes in count(1):
             orders = [run.order() for run in runs]
@@ -204,7 +196,7 @@ def _boost(states: RDD[_State], runs: Sequence[_Run]) -> None:
                 return
             if passes % _PASSES_PER_CACHE == 0:
                 fresh = cached[-1].map(partial(_caught_up, [o._replace(growing=[]) for o in orders]))
-                cached.append(fresh.persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(fresh.persist(CACHE_LEVEL))
                 if passes % _PASSES_PER_CHECKPOINT == 0:
                     fresh.checkpoint()
                 for run in runs:

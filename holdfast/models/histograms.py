@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 
-from holdfast.models.matrix import Block, Subset, aggregate, sigmoid
+from holdfast.models.blocks import Block, Subset, aggregate, sigmoid
 from holdfast.models.trees import Node
 
 MAX_BINS = 32
@@ -108,7 +108,7 @@ class BinnedRows(NamedTuple):
     slots: int
 
     def _leaves(self, node: Node, rows: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
-        if node.left is None:
+        if node.is_leaf:
             yield node, rows
             return
         codes = self.codes[node.feature].take(rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import Protocol
 
@@ -11,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from holdfast.functions.arrays import feature_array, text_at_index
 from holdfast.functions.feature_names import origin_of, origins_of
 from holdfast.functions.time import to_micros
 from holdfast.models.shapley import Explainer, expected_margin
 from holdfast.models.trees import TreeEnsemble
-from holdfast.operators.features import at_place
-from holdfast.operators.folds import Stretch
+from holdfast.operators.folds import DateRange
 
 
 class Model(Protocol):
@@ -27,25 +28,23 @@ class Model(Protocol):
     def margins(self, values: np.ndarray) -> np.ndarray: ...
 
 
-def risk(margin: Column | str) -> Column:
+def risk(margin: str) -> Column:
     """The score between 0 and 1 that a margin stands for."""
-    return 1 / (1 + F.exp(F.negate(margin)))
+    return F.expr(f"1 / (1 + exp(-{margin}))")
 
 
 def model_input(frame: DataFrame, leading: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The ``leading`` SQL expressions followed by the features, matched by name, as doubles."""
+    """The ``leading`` SQL expressions, then the features, matched by name, as one array."""
     missing = sorted(set(features) - set(frame.columns))
     if missing:
         raise ValueError(f"features missing for the model: {', '.join(missing)}")
-    doubles = [f"double(`{name}`) AS _value_{place}" for place, name in enumerate(features)]
-    return frame.selectExpr(*leading, *doubles)
+    return frame.select(*map(F.expr, leading), feature_array(features).alias("features"))
 
 
-def feature_matrix(batch: pa.RecordBatch | pa.Table, skip: int) -> np.ndarray:
-    """The columns after the first ``skip`` as features by rows; null or infinite becomes NaN."""
-    values = np.empty((batch.num_columns - skip, batch.num_rows))
-    for row, column in zip(values, batch.columns[skip:]):
-        row[:] = column.to_numpy(zero_copy_only=False)
+def feature_matrix(features: pa.ListArray) -> np.ndarray:
+    """A column of feature arrays as features by rows, with NaN for null and infinite values."""
+    by_row = features.flatten().to_numpy(zero_copy_only=False)
+    values = by_row.reshape(len(features), len(by_row) // max(len(features), 1)).T.copy()
     values[np.isinf(values)] = np.nan
     return values
 
@@ -61,70 +60,62 @@ def _kept_schema(frame: DataFrame, keep: Sequence[str]) -> StructType:
 
 
 def with_margins(
-    frame: DataFrame,
-    models: Sequence[Model],
-    keep: Sequence[str],
-    periods: Sequence[Stretch] | None = None,
+    frame: DataFrame, models: Sequence[Model], keep: Sequence[str], periods: Sequence[DateRange] | None = None
 ) -> DataFrame:
     """The ``keep`` columns and ``margins``, an array with one entry per model, in a single pass.
 
     With ``periods``, each model only scores the rows of its own period and is null elsewhere.
     """
     features = list(dict.fromkeys(name for model in models for name in model.feature_names))
-    columns = [[features.index(name) for name in model.feature_names] for model in models]
-    spans = [(to_micros(period.start), to_micros(period.end)) for period in periods or ()]
-    spans = spans or [(0, 0)] * len(models)
-    moment = "unix_micros(t0)" if periods else "0L"
-    names = [*keep, "margins"]
+    # Models that read the same columns of the same rows share one copy of them.
+    readers = defaultdict(list)
+    for index, model in enumerate(models):
+        span = (to_micros(periods[index].start), to_micros(periods[index].end)) if periods else (0, 0)
+        readers[span, tuple(map(features.index, model.feature_names))].append(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            t0, values = batch.column(len(keep)).to_numpy(), feature_matrix(batch, len(keep) + 1)
+            *kept, moments, packed = batch.columns
+            t0, values = moments.to_numpy(), feature_matrix(packed)
             margins = np.full((len(models), batch.num_rows), np.nan)
-            scope = None
-            for margin, model, wanted, span in zip(margins, models, columns, spans):
-                if scope != (wanted, span):
-                    scope, rows = (wanted, span), np.flatnonzero((span[0] <= t0) & (t0 <= span[1]))
-                    inputs = values[wanted].take(rows, axis=1)
-                margin[rows] = model.margins(inputs)
-            yield pa.record_batch([*batch.columns[: len(keep)], _row_lists(margins)], names)
+            for ((start, end), columns), indexes in readers.items():
+                rows = np.flatnonzero((start <= t0) & (t0 <= end))
+                inputs = values.take(rows, axis=1)[list(columns)]
+                for index in indexes:
+                    margins[index, rows] = models[index].margins(inputs)
+            yield pa.record_batch([*kept, _row_lists(margins)], [*keep, "margins"])
 
     schema = _kept_schema(frame, keep).add("margins", ArrayType(DoubleType()))
-    return model_input(frame, [*keep, f"{moment} AS _moment"], features).mapInArrow(score, schema)
+    moment = "unix_micros(t0) AS moment" if periods else "0L AS moment"
+    return model_input(frame, [*keep, moment], features).mapInArrow(score, schema)
 
 
 def predict(frame: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with the model's ``margin`` and ``score``."""
-    margin = F.col("margins")[0]
-    scored = with_margins(frame, [model], keep)
-    return scored.select(*keep, margin.alias("margin"), risk(margin).alias("score"))
+    scored = with_margins(frame, [model], keep).selectExpr(*keep, "margins[0] AS margin")
+    return scored.withColumn("score", risk("margin"))
 
 
 def score_by_model(scored: DataFrame) -> DataFrame:
-    """Unfold ``margins`` into one row per model that scored it: its ``place`` and ``score``."""
+    """Unfold ``margins`` into one row per model that scored it: its ``index`` and ``score``."""
     return (
-        scored.select("*", F.posexplode("margins").alias("place", "margin"))
-        .where(F.col("margin").isNotNull())
-        .withColumn("score", risk("margin"))
-        .drop("margins", "margin")
+        scored.selectExpr("* EXCEPT (margins)", "posexplode(margins) AS (index, score)")
+        .where("score IS NOT NULL")
+        .withColumn("score", risk("score"))
     )
 
 
-def _explain(
-    frame: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str], groups: Sequence[int]
-) -> DataFrame:
-    names = [*keep, "margin", "contributions"]
-
+def _explain(frame: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str], groups: Sequence[int]) -> DataFrame:
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         explainer = None
         for batch in batches:
             explainer = explainer or Explainer(ensemble, groups)
-            values = feature_matrix(batch, len(keep))
+            *kept, packed = batch.columns
+            values = feature_matrix(packed)
             added = [pa.array(ensemble.margins(values)), _row_lists(explainer.contributions(values))]
-            yield pa.record_batch([*batch.columns[: len(keep)], *added], names)
+            yield pa.record_batch([*kept, *added], [*keep, "margin", "contributions"])
 
-    schema = _kept_schema(frame, keep).add("margin", DoubleType())
-    schema = schema.add("contributions", ArrayType(DoubleType()))
+    schema = _kept_schema(frame, keep).add("margin", DoubleType()).add("contributions", ArrayType(DoubleType()))
     explained = model_input(frame, keep, ensemble.feature_names).mapInArrow(explain, schema)
     return explained.withColumn("score", risk("margin"))
 
@@ -139,10 +130,9 @@ def explain_by_origin(frame: DataFrame, ensemble: TreeEnsemble, keep: Sequence[s
 def explain_by_feature(frame: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str]) -> DataFrame:
     """One row per input row and ``feature``; contributions plus ``bias`` add up to the margin."""
     explained = _explain(frame, ensemble, keep, range(len(ensemble.feature_names)))
-    cells = explained.select(*keep, F.posexplode("contributions").alias("place", "contribution"))
-    return cells.select(
+    return explained.selectExpr(*keep, "posexplode(contributions) AS (index, contribution)").select(
         *keep,
-        at_place(ensemble.feature_names).alias("feature"),
+        text_at_index(ensemble.feature_names).alias("feature"),
         "contribution",
         F.lit(expected_margin(ensemble)).alias("bias"),
     )

@@ -1,13 +1,14 @@
 """L2-regularised logistic regression on standardised features, by Newton's method.
 
-Window features are strongly collinear, which costs first-order solvers hundreds of passes.
-Newton's method needs about ten, and every fold and penalty of a backtest shares the same passes.
+Each iteration is one Spark aggregation of a loss, a gradient and a Hessian. Window features are
+strongly collinear, which costs first-order solvers hundreds of passes over the data. Newton's
+method needs about ten, and every fold and penalty of a backtest shares the same passes.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -15,14 +16,18 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from holdfast.models.matrix import Block, Subset, aggregate, sigmoid
+from holdfast.models.blocks import Block, Subset, aggregate, sigmoid
 
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 2_000
 
+# A fit has converged when Newton's method expects to gain less than this share of the objective.
 _RELATIVE_GAP = 1e-8
 
+# Keeps a Hessian summed in single precision positive definite, however many rows it covers.
+_DAMPING = 1e-7
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -50,15 +55,15 @@ def _filled(values: np.ndarray, compress: bool) -> np.ndarray:
 class Scaling(NamedTuple):
     """The training mean and population deviation of each filled feature."""
 
-    compress: bool
     centre: np.ndarray
     deviation: np.ndarray
 
-    def design(self, values: np.ndarray) -> np.ndarray:
+    def design(self, filled: np.ndarray) -> np.ndarray:
         """Standardised features with a last row of ones; a constant feature is divided by 1."""
-        design = np.ones((len(values) + 1, values.shape[1]))
-        np.subtract(_filled(values, self.compress), self.centre[:, None], out=design[:-1])
-        design[:-1] /= np.where(self.deviation > 0, self.deviation, 1.0)[:, None]
+        design = np.empty((len(filled) + 1, filled.shape[1]))
+        np.subtract(filled, self.centre[:, None], out=design[:-1])
+        design[:-1] *= 1 / np.where(self.deviation > 0, self.deviation, 1.0)[:, None]
+        design[-1] = 1.0
         return design
 
 
@@ -67,24 +72,48 @@ class LinearModel:
     """A fitted logistic model. The last of the ``weights`` is the intercept."""
 
     feature_names: Sequence[str]
+    compress: bool
     scaling: Scaling
     weights: np.ndarray
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """Log-odds, summed feature by feature so that equal rows get identical margins."""
         total = np.zeros(values.shape[1])
-        for weight, row in zip(self.weights, self.scaling.design(values)):
+        for weight, row in zip(self.weights, self.scaling.design(_filled(values, self.compress))):
             total += weight * row
         return total
 
 
+class _View(NamedTuple):
+    """The input that fits with different penalties have in common."""
+
+    subset: Subset
+    compress: bool
+
+
+def _inputs(views: Sequence[_View], block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each view's filled values and labels in a block; filling is done once for all of them."""
+    needed = block.values[:, : max(view.subset.rows_in(block) for view in views)]
+    filled = {compress: _filled(needed, compress) for compress in {view.compress for view in views}}
+    return (view.subset.of(block._replace(values=filled[view.compress])) for view in views)
+
+
 class _Moments(NamedTuple):
+    """Per-feature statistics that merge without losing digits (Chan, Golub and LeVeque, 1979)."""
+
     rows: int
     mean: np.ndarray
     squares: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
 
+    @classmethod
+    def of(cls, values: np.ndarray) -> _Moments:
+        mean = values.sum(axis=1) / max(values.shape[1], 1)
+        squares = ((values - mean[:, None]) ** 2).sum(axis=1)
+        extremes = values.min(axis=1, initial=np.inf), values.max(axis=1, initial=-np.inf)
+        return cls(values.shape[1], mean, squares, *extremes)
+
     def merged(self, other: _Moments) -> _Moments:
         share, shift = other.rows / max(self.rows + other.rows, 1), other.mean - self.mean
         return _Moments(
@@ -95,100 +124,93 @@ class _Moments(NamedTuple):
             np.maximum(self.highest, other.highest),
         )
 
+    def scaling(self) -> Scaling:
+        """A constant feature gets exactly its value and 0, free of rounding."""
+        varies = self.lowest < self.highest
+        return Scaling(np.where(varies, self.mean, self.lowest), varies * np.sqrt(self.squares / self.rows))
 
-def _moments(block: Block, subset: Subset, compress: bool) -> _Moments:
-    values = _filled(subset.of(block)[0], compress)
-    mean = values.sum(axis=1) / max(values.shape[1], 1)
-    squares = ((values - mean[:, None]) ** 2).sum(axis=1)
-    extremes = values.min(axis=1, initial=np.inf), values.max(axis=1, initial=-np.inf)
-    return _Moments(values.shape[1], mean, squares, *extremes)
 
+class _Loss(NamedTuple):
+    """The summed log loss at some weights, with its first and second derivatives."""
 
-def _scalings(blocks: RDD[Block], views: Sequence[tuple[Subset, bool]]) -> list[Scaling]:
-    totals = aggregate(
-        blocks,
-        lambda block: [_moments(block, *view) for view in views],
-        lambda ours, theirs: [one.merged(other) for one, other in zip(ours, theirs)],
-    )
-    return [
-        Scaling(
-            compress,
-            np.where(total.lowest < total.highest, total.mean, total.lowest),
-            np.where(total.lowest < total.highest, np.sqrt(total.squares / total.rows), 0.0),
-        )
-        for (_, compress), total in zip(views, totals)
-    ]
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    @classmethod
+    def at(cls, weights: np.ndarray, design: np.ndarray, y: np.ndarray) -> _Loss:
+        margins = weights @ design
+        chance = sigmoid(margins)
+        # The Hessian only steers the steps and does not move the optimum: single precision will do.
+        weighted = np.multiply(design, np.sqrt(chance * (1 - chance)), dtype=np.float32)
+        hessian = (weighted @ weighted.T).astype(np.float64)
+        return cls((np.logaddexp(0, margins) - y * margins).sum(), design @ (chance - y), hessian)
+
+    def merged(self, other: _Loss) -> _Loss:
+        return _Loss(*(ours + theirs for ours, theirs in zip(self, other)))
+
+
+def _merge_each(ours: Sequence, theirs: Sequence) -> list:
+    return [one.merged(other) for one, other in zip(ours, theirs)]
 
 
 @dataclass
 class _Descent:
-    """The state of one fit: the best weights so far and the ``trial`` to measure next."""
+    """The state of one fit: the ``best`` weights so far and the ``trial`` to measure next."""
 
-    view: int
+    view: _View
+    scaling: Scaling
     c: float
     trial: np.ndarray
     best: np.ndarray | None = None
     objective: float = np.inf
     converged: bool = False
 
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, loss: _Loss) -> None:
         """Take a Newton step from the trial, or halve the last step if the trial was worse."""
         penalised = np.append(np.ones(len(self.trial) - 1), 0.0)
-        objective = self.c * loss + penalised @ self.trial**2 / 2
+        objective = self.c * loss.value + penalised @ self.trial**2 / 2
         if objective > self.objective:
             self.trial = (self.best + self.trial) / 2
             return
-        gradient = self.c * gradient + penalised * self.trial
-        step = np.linalg.solve(self.c * hessian + np.diag(penalised), gradient)
+        gradient = self.c * loss.gradient + penalised * self.trial
+        curvature = self.c * loss.hessian + np.diag(penalised)
+        step = np.linalg.solve(curvature + _DAMPING * np.diag(curvature.diagonal()), gradient)
         self.best, self.objective, self.trial = self.trial, objective, self.trial - step
         self.converged = gradient @ step / 2 <= _RELATIVE_GAP * objective
 
 
-def _loss_terms(
-    views: Sequence[tuple[Subset, Scaling]], descents: Sequence[_Descent], block: Block
-) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """The log loss of each descent's trial on a block, with its gradient and Hessian."""
-    terms, current = [], None
-    for descent in descents:
-        if current != descent.view:
-            current = descent.view
-            subset, scaling = views[current]
-            values, y = subset.of(block)
-            design = scaling.design(values)
-        margins = descent.trial @ design
-        chance = sigmoid(margins)
-        weighted = design * np.sqrt(chance * (1 - chance))
-        loss = (np.logaddexp(0, margins) - y * margins).sum()
-        terms.append((loss, design @ (chance - y), weighted @ weighted.T))
-    return terms
-
-
-def _add_terms(ours: list[tuple], theirs: list[tuple]) -> list[tuple]:
-    return [tuple(a + b for a, b in zip(one, other)) for one, other in zip(ours, theirs)]
+def _losses(descents: Sequence[_Descent], block: Block) -> list[_Loss]:
+    """The loss of each descent's trial on a block. Descents of one view share its design matrix."""
+    scalings = {descent.view: descent.scaling for descent in descents}
+    losses = {}
+    for (view, scaling), (values, y) in zip(scalings.items(), _inputs(list(scalings), block)):
+        design = scaling.design(values)
+        losses |= {at: _Loss.at(one.trial, design, y) for at, one in enumerate(descents) if one.view == view}
+    return [losses[at] for at in range(len(descents))]
 
 
 def fit_logistic(blocks: RDD[Block], fits: Sequence[tuple[Logistic, Subset]]) -> list[LinearModel]:
     """Fit several logistic models together. Each subset must hold both classes."""
-    keys = list(dict.fromkeys((subset, spec.compress) for spec, subset in fits))
-    views = [(subset, scaling) for (subset, _), scaling in zip(keys, _scalings(blocks, keys))]
-    descents = [
-        _Descent(
-            keys.index((subset, spec.compress)),
-            spec.c,
-            np.append(np.zeros(len(subset.columns)), subset.base_margin),
-        )
-        for spec, subset in fits
-    ]
+    views = list(dict.fromkeys(_View(subset, spec.compress) for spec, subset in fits))
+    moments = aggregate(
+        blocks, lambda block: [_Moments.of(values) for values, _ in _inputs(views, block)], _merge_each
+    )
+    descents = []
+    for spec, subset in fits:
+        view = _View(subset, spec.compress)
+        intercept_only = np.append(np.zeros(len(subset.columns)), subset.base_margin)
+        descents.append(_Descent(view, moments[views.index(view)].scaling(), spec.c, intercept_only))
+
     for _ in range(MAX_ITERATIONS):
-        running = sorted((one for one in descents if not one.converged), key=lambda one: one.view)
+        running = [descent for descent in descents if not descent.converged]
         if not running:
             break
-        totals = aggregate(blocks, partial(_loss_terms, views, running), _add_terms)
-        for descent, terms in zip(running, totals):
-            descent.advance(*terms)
+        for descent, loss in zip(running, aggregate(blocks, partial(_losses, running), _merge_each)):
+            descent.advance(loss)
     else:
         logger.warning("logistic regression stopped after %d iterations", MAX_ITERATIONS)
     return [
-        LinearModel(subset.feature_names, views[descent.view][1], descent.best)
-        for descent, (_, subset) in zip(descents, fits)
+        LinearModel(descent.view.subset.feature_names, descent.view.compress, descent.scaling, descent.best)
+        for descent in descents
     ]

@@ -1,22 +1,27 @@
-"""The ways of ranking accounts that a backtest can compare."""
+"""The ways of ranking accounts that a backtest can compare.
+
+A scorer is a :class:`Rule` (a column expression), a :class:`Learner` (candidates that this library
+tunes and fits) or an :class:`EstimatorScorer` (any MLlib classifier).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.feature_names import FINANCE_FAMILIES
-from holdfast.functions.numeric import uniform_draw
+from holdfast.functions.feature_names import FINANCE_FAMILIES, in_families
+from holdfast.functions.numeric import finite_or_zero, uniform_draw
 from holdfast.models.boosting import FULL_GRID, Boosting
+from holdfast.models.fitting import Candidate
 from holdfast.models.logistic import PENALTY_GRID, Logistic
 from holdfast.models.registry import SavedModel
 from holdfast.settings import DEFAULT_SEED
 
-Candidate = Logistic | Boosting | SavedModel
-
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -34,7 +39,7 @@ class Learner:
         name: what it is reported as.
         candidates: what to fit. Several are compared on an inner time split, and earlier ones win
             ties. A saved model is used as it is.
-        families: the feature families it may learn from, or None for all.
+        families: the feature families that it may learn from, or None for all.
     """
 
     name: str
@@ -55,7 +60,27 @@ class Learner:
         return replace(self, name=f"{self.name}_finance", families=FINANCE_FAMILIES)
 
 
-Scorer = Rule | Learner
+@dataclass(frozen=True)
+class EstimatorScorer:
+    """An MLlib classifier or pipeline that reads ``features`` and ``label`` and adds ``probability``.
+
+    MLlib takes no missing values, so they are filled with 0.
+    """
+
+    name: str
+    estimator: Estimator
+    families: Sequence[str] | None = None
+
+    def fit_and_score(self, train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
+        """The ``account_id``, ``t0`` and ``score`` of each test row."""
+        values = F.array(*map(finite_or_zero, in_families(features, self.families)))
+        vector = array_to_vector(values).alias("features")
+        model = self.estimator.fit(train.select(vector, F.col("y").alias("label")))
+        scored = model.transform(test.select("account_id", "t0", vector))
+        return scored.select("account_id", "t0", vector_to_array(F.col("probability"))[1].alias("score"))
+
+
+Scorer = Rule | Learner | EstimatorScorer
 
 
 def random_scorer(seed: int = DEFAULT_SEED) -> Rule:

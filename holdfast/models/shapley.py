@@ -1,88 +1,96 @@
 """Exact path-dependent Shapley values of a tree ensemble (Lundberg, Erion and Lee, 2018).
 
 The game splits into one game per leaf, played by the distinct features on its path. All that
-matters of a row is which of those features it follows down that path. So each leaf's values are
-tabulated once for every such pattern, and explaining a batch of rows is only table look-ups.
+matters of a row is its *pattern*: which way it would go at each split of that path. So a leaf's
+values are tabulated once per pattern, and explaining a batch of rows is only table look-ups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from holdfast.models.trees import Node, TreeEnsemble
 
-# A leaf's table doubles with each distinct feature on its path.
-MAX_PATH_FEATURES = 12
+# A leaf's table doubles with each level.
+MAX_DEPTH = 12
 
+# Gauss-Legendre points on [-1, 1], exact for the polynomials that paths of that depth give.
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(MAX_DEPTH // 2)
 
-def _leaf_paths(node: Node, shares: dict[int, float]) -> Iterator[tuple[Node, dict[int, float]]]:
-    """Each leaf with, per path feature, the share of cover that its splits let through."""
-    if node.left is None:
-        yield node, shares
-        return
-    for child in (node.left, node.right):
-        share = shares.get(node.feature, 1.0) * child.cover / node.cover
-        yield from _leaf_paths(child, shares | {node.feature: share})
 
+def _leaf_values(path: Sequence[Node]) -> dict[int, np.ndarray]:
+    """Each feature's Shapley value per pattern, for the leaf that ends a path from the root.
 
-def _leaf_patterns(
-    node: Node, values: np.ndarray, path: list[int], strayed: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Per leaf, each row's pattern: bit ``j`` is set when it strays on the path's j-th feature."""
-    if node.left is None:
-        yield strayed
-        return
-    path = path if node.feature in path else [*path, node.feature]
-    bit = np.uint16(1 << path.index(node.feature))
-    went_left = node.goes_left(values) * bit
-    yield from _leaf_patterns(node.left, values, path, strayed | (went_left ^ bit))
-    yield from _leaf_patterns(node.right, values, path, strayed | went_left)
-
-
-def _pattern_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shapley values of a leaf worth 1, by path feature and pattern.
-
-    The leaf's game is a product, so a player's value is an integral over the chance ``t`` that
-    each other player is present. The integrand is a polynomial, for which quadrature is exact.
+    The leaf's game is a product with one factor per feature: whether the row follows the path on
+    it if the feature is present, and else the share of cover that does. A player's value is then
+    an integral over the chance that each other player is present.
     """
-    players = np.arange(len(shares))[:, None]
-    follows = 1 - (np.arange(1 << len(shares)) >> players & 1)
-    gain = follows - shares[:, None]
-    factors = shares[:, None] + points[:, None, None] * gain
+    patterns = np.arange(2 ** (len(path) - 1))
+    follows, shares = {}, {}
+    for depth, (split, child) in enumerate(pairwise(path)):
+        agrees = (patterns >> depth & 1) == (child is split.left)
+        follows[split.feature] = follows.get(split.feature, True) & agrees
+        shares[split.feature] = shares.get(split.feature, 1.0) * child.cover / split.cover
+
+    absent = np.array(list(shares.values()))[:, None]
+    gain = np.array(list(follows.values())) - absent
+    factors = absent + (_POINTS[:, None, None] + 1) / 2 * gain
     others = factors.prod(axis=1, keepdims=True) / factors
-    return gain * (weights[:, None, None] * others).sum(axis=0)
+    integral = (_WEIGHTS[:, None, None] / 2 * others).sum(axis=0)
+    return dict(zip(shares, path[-1].value * gain * integral))
+
+
+def _expected_value(node: Node) -> float:
+    if node.is_leaf:
+        return node.value
+    return sum(child.cover / node.cover * _expected_value(child) for child in (node.left, node.right))
 
 
 def expected_margin(ensemble: TreeEnsemble) -> float:
     """The margin when no feature is known: the bias that contributions start from."""
-    leaves = (leaf for tree in ensemble.trees for leaf in _leaf_paths(tree, {}))
-    worth = sum(leaf.value * np.prod(list(shares.values())) for leaf, shares in leaves)
-    return float(ensemble.base_margin + worth)
+    return ensemble.base_margin + sum(map(_expected_value, ensemble.trees))
+
+
+class _Split(NamedTuple):
+    """A split, the summed tables of the leaves right under it by group, and the splits under it."""
+
+    node: Node
+    tables: dict[int, np.ndarray]
+    below: list[_Split]
 
 
 class Explainer:
-    """Sums the contributions of an ensemble's features into groups; ``groups[f]`` is that of f."""
+    """Computes contributions and sums them by group; ``groups[f]`` is the group of feature f."""
 
     def __init__(self, ensemble: TreeEnsemble, groups: Sequence[int]) -> None:
-        points, weights = np.polynomial.legendre.leggauss(MAX_PATH_FEATURES // 2)
-        self._trees = ensemble.trees
-        self._group_count = max(groups, default=-1) + 1
-        self._tables = []
-        for leaf, shares in (leaf for tree in self._trees for leaf in _leaf_paths(tree, {})):
-            if len(shares) > MAX_PATH_FEATURES:
-                raise ValueError(f"cannot explain paths of over {MAX_PATH_FEATURES} features")
-            table = _pattern_table(np.array(list(shares.values())), (points + 1) / 2, weights / 2)
-            self._tables.append([(groups[f], leaf.value * row) for f, row in zip(shares, table)])
+        self._groups = groups
+        self._roots = [self._tabulate([tree]) for tree in ensemble.trees if not tree.is_leaf]
+
+    def _tabulate(self, path: list[Node]) -> _Split:
+        if len(path) > MAX_DEPTH:
+            raise ValueError(f"cannot explain trees deeper than {MAX_DEPTH}")
+        split = _Split(path[-1], defaultdict(float), [])
+        for child in (split.node.left, split.node.right):
+            if child.is_leaf:
+                for feature, values in _leaf_values([*path, child]).items():
+                    split.tables[self._groups[feature]] += values
+            else:
+                split.below.append(self._tabulate([*path, child]))
+        return split
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """A groups-by-rows matrix of log-odds for a features-by-rows matrix of values."""
-        sums = np.zeros((self._group_count, values.shape[1]))
-        on_path = np.zeros(values.shape[1], np.uint16)
-        patterns = (p for tree in self._trees for p in _leaf_patterns(tree, values, [], on_path))
-        for pattern, table in zip(patterns, self._tables):
-            places = pattern.astype(np.intp)
-            for group, by_pattern in table:
-                sums[group] += by_pattern[places]
+        sums = np.zeros((max(self._groups, default=-1) + 1, values.shape[1]))
+        pending = [(root, 0, 1) for root in self._roots]
+        while pending:
+            split, patterns, bit = pending.pop()
+            patterns = patterns + split.node.goes_left(values) * bit
+            for group, table in split.tables.items():
+                sums[group] += table.take(patterns)
+            pending += [(child, patterns, 2 * bit) for child in split.below]
         return sums

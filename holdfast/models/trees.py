@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 
+_MARGIN_DECIMALS = 12
+
 
 @dataclass
 class Node:
     """A leaf with a ``value`` in log-odds, or a split that sends values below a threshold left.
 
-    ``cover`` is the training weight that reached the node, and ``feature`` is a place in the
+    ``cover`` is the training weight that reached the node, and ``feature`` is a position in the
     ensemble's feature names.
     """
 
@@ -25,16 +27,31 @@ class Node:
     left: Node | None = None
     right: Node | None = None
 
+    @property
+    def is_leaf(self) -> bool:
+        return self.left is None
+
+    def leaves(self) -> list[Node]:
+        """The leaves under this node, from left to right."""
+        return [self] if self.is_leaf else self.left.leaves() + self.right.leaves()
+
     def goes_left(self, values: np.ndarray) -> np.ndarray:
         """Which rows of a features-by-rows matrix go left. Missing values are NaN."""
         column = values[self.feature]
         return ~(column >= self.threshold) if self.missing_left else column < self.threshold
 
+    def _leaf_numbers(self, values: np.ndarray, numbers: Iterator[np.integer]) -> np.ndarray | np.integer:
+        if self.is_leaf:
+            return next(numbers)
+        left, right = self.left._leaf_numbers(values, numbers), self.right._leaf_numbers(values, numbers)
+        # Arithmetic on small integers is several times faster than choosing between doubles.
+        return right - (right - left) * self.goes_left(values)
+
     def predict(self, values: np.ndarray) -> np.ndarray | float:
         """The value of the leaf that each row reaches."""
-        if self.left is None:
-            return self.value
-        return np.where(self.goes_left(values), self.left.predict(values), self.right.predict(values))
+        worth = np.array([leaf.value for leaf in self.leaves()])
+        numbers = np.arange(len(worth), dtype=np.min_scalar_type(len(worth)))
+        return worth.take(self._leaf_numbers(values, iter(numbers)))
 
 
 @dataclass(frozen=True)
@@ -46,16 +63,16 @@ class TreeEnsemble:
     trees: Sequence[Node]
 
     def margins(self, values: np.ndarray) -> np.ndarray:
-        """The log-odds of each row. Rows that reach the same leaves get identical margins."""
+        """The log-odds of each row, rounded so that noise in the last digits never breaks a tie."""
         total = np.full(values.shape[1], self.base_margin)
         for tree in self.trees:
             total += tree.predict(values)
-        return total
+        return total.round(_MARGIN_DECIMALS)
 
 
 def trees_from_rows(rows: Iterable[Mapping[str, Any]], feature_names: Sequence[str]) -> list[Node]:
     """Link the node rows of one model into its trees, in ``tree_id`` order."""
-    places = {name: place for place, name in enumerate(feature_names)}
+    positions = {name: position for position, name in enumerate(feature_names)}
     by_id = {(row["tree_id"], row["node_id"]): row for row in rows}
     splits = [row for row in by_id.values() if not row["is_leaf"]]
     children = {(row["tree_id"], row[side]) for row in splits for side in ("left_id", "right_id")}
@@ -66,7 +83,7 @@ def trees_from_rows(rows: Iterable[Mapping[str, Any]], feature_names: Sequence[s
             return Node(row["cover"], row["leaf_value"])
         return Node(
             cover=row["cover"],
-            feature=places[row["feature"]],
+            feature=positions[row["feature"]],
             threshold=row["threshold"],
             missing_left=row["missing_left"],
             left=linked(tree_id, row["left_id"]),
@@ -82,21 +99,20 @@ def trees_to_rows(ensemble: TreeEnsemble) -> list[dict[str, Any]]:
     for tree_id, root in enumerate(ensemble.trees):
         queue = [root]
         for node_id, node in enumerate(queue):
-            is_leaf = node.left is None
             rows.append(
                 {
                     "tree_id": tree_id,
                     "node_id": node_id,
-                    "is_leaf": is_leaf,
-                    "feature": "" if is_leaf else ensemble.feature_names[node.feature],
+                    "is_leaf": node.is_leaf,
+                    "feature": "" if node.is_leaf else ensemble.feature_names[node.feature],
                     "threshold": node.threshold,
-                    "left_id": -1 if is_leaf else len(queue),
-                    "right_id": -1 if is_leaf else len(queue) + 1,
+                    "left_id": -1 if node.is_leaf else len(queue),
+                    "right_id": -1 if node.is_leaf else len(queue) + 1,
                     "missing_left": node.missing_left,
                     "leaf_value": node.value,
                     "cover": node.cover,
                 }
             )
-            if not is_leaf:
+            if not node.is_leaf:
                 queue += [node.left, node.right]
     return rows

@@ -16,34 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_names import in_families
-from holdfast.functions.time import to_micros
-from holdfast.models.boosting import Boosting, fit_boosted
+from holdfast.models.fitting import Candidate, Fit, Fitter
 from holdfast.models.inference import Model, score_by_model, with_margins
-from holdfast.models.logistic import Logistic, fit_logistic
-from holdfast.models.matrix import Subset, cache_blocks
-from holdfast.models.registry import SavedModel
-from holdfast.models.scorers import Candidate, Learner
-from holdfast.models.trees import TreeEnsemble
-from holdfast.operators.folds import Stretch, inner_split, within_any
+from holdfast.models.scorers import Learner
+from holdfast.operators.folds import DateRange, InnerSplit, inner_split, within_any
 from holdfast.operators.metrics import RANKING_COLUMNS, TIE_TOLERANCE, precision_per_period, roc_auc
-from holdfast.session import concurrently
+from holdfast.scratch import materialize
 from holdfast.settings import Settings
-from holdfast.sources.storage import materialize, shared_folder
 
 logger = logging.getLogger(__name__)
 
-_FITTERS = {Logistic: fit_logistic, Boosting: fit_boosted}
 
-# What is learnt from rows of a single class: a score of 0 for everyone.
-_NO_RISK = TreeEnsemble((), float("-inf"), ())
+class Search(NamedTuple):
+    """A learner whose candidates are to be compared within some training dates."""
 
-
-class Fit(NamedTuple):
-    """A candidate with the dates and features it may learn from."""
-
-    candidate: Candidate
-    train: Stretch
-    features: Sequence[str]
+    learner: Learner
+    train: DateRange
 
 
 class Trial(NamedTuple):
@@ -55,124 +43,105 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class Choice:
-    """The outcome of a selection: one trial per candidate, or why none could be made."""
+    """The outcome of a search: one trial per candidate, or why none could be made."""
 
     learner: Learner
     trials: Sequence[Trial]
     fallback_reason: str | None = None
 
     @property
-    def place(self) -> int:
-        """The place of the first candidate that ties with the best."""
+    def index(self) -> int:
+        """The position of the first candidate that ties with the best."""
         precisions = [trial.precision_at_k or 0.0 for trial in self.trials]
-        return next(at for at, p in enumerate(precisions) if p >= max(precisions) - TIE_TOLERANCE)
+        good_enough = max(precisions) - TIE_TOLERANCE
+        return next(index for index, precision in enumerate(precisions) if precision >= good_enough)
 
     @property
     def candidate(self) -> Candidate:
-        return self.learner.candidates[self.place]
+        return self.learner.candidates[self.index]
 
     @property
     def fallback(self) -> bool:
         return self.fallback_reason is not None
 
 
+def _log(search: Search, choice: Choice) -> None:
+    chose = f"{search.learner.name} on {len(search.train.dates)} dates: chose {choice.candidate}"
+    if choice.fallback:
+        logger.warning("%s by fallback, as %s", chose, choice.fallback_reason)
+    else:
+        logger.info("%s", chose)
+
+
 @dataclass(frozen=True)
 class Tuner:
-    """Fits and compares candidates on one training set, all requests of a call together.
+    """Runs searches on one training set; all searches of a call share their passes over it.
 
-    ``training`` is read once per call, so it should be a stored table when there are several.
+    ``training`` is read more than once unless every candidate is a saved model, so it should
+    otherwise be a stored table.
     """
 
     training: DataFrame
     features: Sequence[str]
     settings: Settings = Settings()
 
-    def _subset(self, fit: Fit) -> Subset:
-        columns = tuple(self.features.index(name) for name in fit.features)
-        train = fit.train
-        return Subset(to_micros(train.end), train.rows, train.positives, columns, tuple(fit.features))
-
-    def fit(self, fits: Sequence[Fit]) -> list[Model]:
-        """One model per request."""
-        models = [f.candidate.ensemble if isinstance(f.candidate, SavedModel) else _NO_RISK for f in fits]
-        pending: dict[type, dict[int, Fit]] = {}
-        for at, fit in enumerate(fits):
-            if type(fit.candidate) in _FITTERS and fit.train.has_both_classes:
-                pending.setdefault(type(fit.candidate), {})[at] = fit
-        if not pending:
-            return models
-
-        spark = self.training.sparkSession
-        shared_folder(spark)
-        longest = max((fit.train for fit in fits), key=lambda train: train.rows)
-        blocks = cache_blocks(self.training.where(longest.holds()), self.features, longest.rows)
-
-        def fit_kind(kind: type) -> None:
-            requests = [(fit.candidate, self._subset(fit)) for fit in pending[kind].values()]
-            for at, model in zip(pending[kind], _FITTERS[kind](blocks, requests)):
-                models[at] = model
-
-        try:
-            concurrently(spark, [lambda kind=kind: fit_kind(kind) for kind in pending])
-        finally:
-            blocks.unpersist()
-        return models
-
-    def _trials(self, fits: Sequence[Fit], periods: Sequence[Stretch], with_auc: bool) -> list[Trial]:
-        if not fits:
+    def _fit(self, learner: Learner, candidate: Candidate, train: DateRange) -> Fit:
+        return Fit(candidate, train, in_families(self.features, learner.families))
+
+    def _measure(self, models: Sequence[Model], periods: Sequence[DateRange], with_auc: bool) -> list[Trial]:
+        """Each model's trial on its own validation period."""
+        if not models:
             return []
-        validation = self.training.where(within_any(periods))
-        scored = with_margins(validation, self.fit(fits), RANKING_COLUMNS, periods)
+        scored = with_margins(self.training.where(within_any(periods)), models, RANKING_COLUMNS, periods)
         ranking = score_by_model(materialize(scored) if with_auc else scored)
-        weekly = precision_per_period(ranking, ["place"], self.settings)
-        precisions = dict(weekly.groupBy("place").agg(F.avg("week_precision")).collect())
-        areas = roc_auc(ranking, ["place"]).select("place", "roc_auc").collect() if with_auc else []
-        return [Trial(precisions.get(at), dict(areas).get(at)) for at in range(len(fits))]
-
-    def select(
-        self,
-        contests: Sequence[tuple[Learner, Stretch]],
-        always_measure: bool = False,
-        with_auc: bool = False,
+        weekly = precision_per_period(ranking, ["index"], self.settings)
+        precisions = dict(weekly.groupBy("index").agg(F.avg("week_precision")).collect())
+        areas = {}
+        if with_auc:
+            rows = sum(period.rows for period in periods)
+            areas = dict(roc_auc(ranking, ["index"], rows).select("index", "roc_auc").collect())
+        return [Trial(precisions.get(index), areas.get(index)) for index in range(len(models))]
+
+    def _choose(
+        self, fitter: Fitter, searches: Sequence[Search], splits: Sequence[InnerSplit], with_auc: bool = False
     ) -> list[Choice]:
-        """For each learner and stretch of training dates, the candidate with the best precision.
+        entrants = [
+            (self._fit(search.learner, candidate, split.fold.train), split.fold.test)
+            for search, split in zip(searches, splits)
+            if split.fold
+            for candidate in search.learner.candidates
+        ]
+        models = fitter.fit([fit for fit, _ in entrants])
+        trials = iter(self._measure(models, [period for _, period in entrants], with_auc))
 
-        A lone candidate wins without a trial, unless ``always_measure`` asks for its figures.
-        """
-        splits = [inner_split(train, self.settings) for _, train in contests]
-        is_open = [always_measure or len(learner.candidates) > 1 for learner, _ in contests]
-        fits, periods = [], []
-        for (learner, _), split, contested in zip(contests, splits, is_open):
-            if contested and split.fold:
-                features = in_families(self.features, learner.families)
-                fits += [Fit(candidate, split.fold.train, features) for candidate in learner.candidates]
-                periods += [split.fold.test] * len(learner.candidates)
-
-        trials = iter(self._trials(fits, periods, with_auc))
         choices = []
-        for (learner, train), split, contested in zip(contests, splits, is_open):
-            entrants = len(learner.candidates)
-            if contested and split.fold:
-                choice = Choice(learner, list(islice(trials, entrants)))
-            else:
-                reason = split.fallback_reason if contested else None
-                choice = Choice(learner, [Trial()] * entrants, reason)
-            logger.log(
-                logging.WARNING if choice.fallback else logging.INFO,
-                "%s on %d dates: chose %s%s",
-                learner.name,
-                len(train.dates),
-                choice.candidate,
-                f" by fallback, as {choice.fallback_reason}" if choice.fallback else "",
-            )
-            choices.append(choice)
+        for search, split in zip(searches, splits):
+            count = len(search.learner.candidates)
+            own_trials = list(islice(trials, count)) if split.fold else [Trial()] * count
+            choices.append(Choice(search.learner, own_trials, split.fallback_reason))
+            _log(search, choices[-1])
         return choices
 
-    def tune_and_fit(self, contests: Sequence[tuple[Learner, Stretch]]) -> list[tuple[Choice, Model]]:
-        """Select within each stretch, then refit the winner on the whole stretch."""
-        choices = self.select(contests)
-        winners = [
-            Fit(choice.candidate, train, in_families(self.features, learner.families))
-            for choice, (learner, train) in zip(choices, contests)
+    def compare(self, searches: Sequence[Search], with_auc: bool = False) -> list[Choice]:
+        """Measure every candidate of every search, and pick the one with the best precision."""
+        splits = [inner_split(search.train, self.settings) for search in searches]
+        inner_ranges = [split.fold.train for split in splits if split.fold]
+        with Fitter(self.training, self.features, inner_ranges) as fitter:
+            return self._choose(fitter, searches, splits, with_auc)
+
+    def tune_and_fit(self, searches: Sequence[Search]) -> list[tuple[Choice, Model]]:
+        """Pick each search's best candidate and refit it on all of the search's dates.
+
+        A lone candidate wins without a trial.
+        """
+        splits = [
+            inner_split(search.train, self.settings) if len(search.learner.candidates) > 1 else InnerSplit(None)
+            for search in searches
         ]
-        return list(zip(choices, self.fit(winners)))
+        with Fitter(self.training, self.features, [search.train for search in searches]) as fitter:
+            choices = self._choose(fitter, searches, splits)
+            winners = [
+                self._fit(search.learner, choice.candidate, search.train)
+                for search, choice in zip(searches, choices)
+            ]
+            return list(zip(choices, fitter.fit(winners)))

@@ -12,19 +12,18 @@ from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import compact_date, utc_midnight
 from holdfast.layouts import ACCOUNTS, CHANNELS, SEGMENTS
 from holdfast.operators.billing import latest_plan
-from holdfast.operators.outcomes import Screening
 from holdfast.operators.renewals import churn_labels, termination_dates
+from holdfast.operators.screening import Screening
 from holdfast.settings import BillingRules
 
 logger = logging.getLogger(__name__)
 
-ACCOUNT_COLUMNS = [name for name in ACCOUNTS.columns if name not in ACCOUNTS.may_be_absent]
-
 # Member columns that never reach an account: ages are mostly 0 and gender is mostly missing.
 REJECTED_MEMBER_COLUMNS = ("bd", "gender")
 
 
 def _category(code: str, categories: Sequence[str]) -> Column:
+    """Map an opaque code onto the categories by its remainder, which is never negative."""
     place = F.pmod(zero_if_null(code), F.lit(len(categories))).cast("int")
     return F.get(F.lit(list(categories)), place)
 
@@ -44,11 +43,11 @@ def screen_members(
     ends = termination_dates(churn_labels(transactions, rules))
     candidates = registered.join(plans, "account_id", "left").join(ends, "account_id", "left")
     reasons = {
-        "not_billed": F.col("contract_type").isNull(),
-        "bad_start": F.col("started_at").isNull(),
-        "ends_before_start": F.col("ended_at") <= F.col("started_at"),
+        "not_billed": "contract_type IS NULL",
+        "bad_start": "started_at IS NULL",
+        "ends_before_start": "ended_at <= started_at",
     }
-    return Screening("members", candidates, reasons, ACCOUNT_COLUMNS)
+    return Screening("members", candidates, reasons, ACCOUNTS.core_columns)
 
 
 def build_accounts(
@@ -78,7 +77,7 @@ def account_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     The account columns hold the new values, or the old ones for a deleted account.
     """
-    values = F.struct(*ACCOUNT_COLUMNS[1:])
+    values = F.struct(*ACCOUNTS.core_columns[1:])
     old, new = F.col("old"), F.col("new")
     change_type = (
         F.when(old.isNull(), "inserted")

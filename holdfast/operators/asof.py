@@ -1,14 +1,15 @@
 """Strict as-of reads of the journal: what was known of an account before an observation instant.
 
-Every instant of a calendar has the same time of day, so each bound ``t0 - n days`` falls between
-two whole days counted from that time. The journal is therefore first reduced to one cell per
-account, day and type. That step combines on the map side and leaves no account with more rows
-than the calendar has days, however many events it had. Cells and pairs are then sorted together
-once, and every offset is read from that one timeline.
+A calendar and its offsets fix a short list of *bounds*, the instants ``t0 - offset`` at which
+anything is read. Events that fall between the same two bounds need not be told apart, so the
+journal is first reduced to one cell per account, type and bound. That step combines on the map
+side, and leaves no account with more rows than the calendar allows, however many events it had.
+Cells and pairs are then sorted together once, and every offset is read from that one timeline.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -16,15 +17,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import constant_array
 from holdfast.functions.numeric import finite_or_zero
-from holdfast.functions.time import EPOCH, day_number, instant
-from holdfast.session import shuffle_partitions
+from holdfast.functions.time import DAY_MICROS, EPOCH, instant, to_micros
+from holdfast.session import expansion_tasks
 
 # Values are summed as whole units plus whole billionths. Sums of whole numbers are exact, so a
 # total never depends on row order and the difference of two totals loses no digits.
 _BILLION = 10**9
-_PARTS = ("_events", "_units", "_billionths")
-_TIMELINE = "PARTITION BY account_id ORDER BY _day RANGE BETWEEN UNBOUNDED PRECEDING AND"
+_PARTS = ("events", "units", "billionths")
+_TIMELINE = "PARTITION BY account_id ORDER BY _day"
 
 
 @dataclass(frozen=True)
@@ -42,70 +44,89 @@ class Flows:
     offsets: Sequence[int]
     lifetime: bool = False
 
+    def __post_init__(self) -> None:
+        if min(self.offsets) < 0:
+            raise ValueError("a negative offset would read the future")
+
     def _part(self, part: str, event_type: str, until: int, since: int | None) -> str:
-        place = self.event_types.index(event_type) * len(_PARTS) + _PARTS.index(part)
-        total = f"_totals_{until}[{place}]"
-        return total if since is None else f"({total} - _totals_{since}[{place}])"
+        field = f"{part}_{self.event_types.index(event_type) + 1}"
+        total = f"_totals_{until}.{field}"
+        return total if since is None else f"({total} - _totals_{since}.{field})"
 
     def count(self, event_type: str, until: int, since: int | None = None) -> str:
         """Events from ``since`` days before ``t0``, included, to ``until`` days before, excluded."""
-        return self._part("_events", event_type, until, since)
+        return self._part("events", event_type, until, since)
 
     def sum(self, event_type: str, until: int, since: int | None = None) -> str:
         """The total value of the events that :meth:`count` counts."""
-        units = self._part("_units", event_type, until, since)
-        billionths = self._part("_billionths", event_type, until, since)
+        units = self._part("units", event_type, until, since)
+        billionths = self._part("billionths", event_type, until, since)
         return f"(({units} * {_BILLION}D + {billionths}) / {_BILLION}D)"
 
 
-def _cell_day(origin: datetime, earliest_bound: int) -> Column:
-    """An event's day; all days before the earliest bound that is read count as one."""
-    return F.greatest(day_number("event_ts", origin), F.lit(earliest_bound - 1)).alias("_day")
+def _by_next_bound(events: DataFrame, calendar: Sequence[datetime], offsets: Sequence[int]) -> DataFrame:
+    """The events that some bound sees, with the first such bound as ``_day`` since the first instant."""
+    bounds = sorted({(t0 - calendar[0]).days - offset for t0 in calendar for offset in offsets})
+    by_day = [bounds[bisect_left(bounds, day)] for day in range(bounds[0], bounds[-1] + 1)]
+    eve = to_micros(calendar[0]) + (bounds[0] - 1) * DAY_MICROS
+    days_passed = F.expr(f"int(greatest(unix_micros(event_ts) - {eve}, 0) div {DAY_MICROS})")
+    return (
+        events.where("account_id IS NOT NULL")
+        .where(F.col("event_ts") < instant(calendar[0] + timedelta(days=bounds[-1])))
+        .withColumn("_day", F.get(constant_array(by_day, "int"), days_passed))
+    )
 
 
-def _flow_cells(events: DataFrame, flows: Flows, origin: datetime) -> DataFrame:
-    reach = max(flows.offsets)
+def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -> DataFrame:
+    """The count and sum of each account, bound and ``_type``, which numbers the types from 1."""
     events = events.where(F.col("event_type").isin(*flows.event_types))
     if not flows.lifetime:
-        events = events.where(F.col("event_ts") >= instant(origin - timedelta(days=reach)))
-    value = finite_or_zero(F.col("event_value"))
-    kind = F.array_position(F.lit(list(flows.event_types)), F.col("event_type")).cast("int") - 1
+        earliest_bound = calendar[0] - timedelta(days=max(flows.offsets))
+        events = events.where(F.col("event_ts") >= instant(earliest_bound))
+    type_number = F.array_position(constant_array(flows.event_types, "string"), F.col("event_type"))
     return (
-        events.groupBy("account_id", _cell_day(origin, -reach), kind.alias("_kind"))
+        _by_next_bound(events, calendar, flows.offsets)
+        .withColumn("value", finite_or_zero("event_value"))
+        .groupBy("account_id", "_day", type_number.alias("_type"))
         .agg(
-            F.count("*").alias("_events"),
-            F.sum(F.rint(value)).alias("_units"),
-            F.sum(F.rint((value - F.rint(value)) * _BILLION).cast("bigint")).alias("_billionths"),
+            F.expr("count(*) AS events"),
+            F.expr("sum(rint(value)) AS units"),
+            F.expr(f"sum(bigint(rint((value - rint(value)) * {_BILLION}D))) AS billionths"),
         )
         .selectExpr(
             "account_id",
             "_day",
-            "_kind",
-            "double(_events) AS _events",
-            f"_units + _billionths div {_BILLION} AS _units",
-            f"double(_billionths % {_BILLION}) AS _billionths",
+            "_type",
+            "double(events) AS _events",
+            f"units + billionths div {_BILLION} AS _units",
+            f"double(billionths % {_BILLION}) AS _billionths",
         )
     )
 
 
-def _state_cells(events: DataFrame, state_type: str, origin: datetime) -> DataFrame:
-    """The last value of each day; the largest one when several share the last instant."""
-    reading = F.struct(F.col("event_ts").alias("since"), F.col("event_value").alias("value"))
+def _state_cells(events: DataFrame, state_type: str, calendar: Sequence[datetime]) -> DataFrame:
+    """The last value before each instant; the largest one when several share the last moment."""
+    readings = events.where(F.col("event_type") == state_type).where("event_value IS NOT NULL")
     return (
-        events.where((F.col("event_type") == state_type) & F.col("event_value").isNotNull())
-        .groupBy("account_id", _cell_day(origin, 0))
-        .agg(F.max(reading).alias("_state"))
+        _by_next_bound(readings, calendar, [0])
+        .groupBy("account_id", "_day")
+        .agg(F.expr("max(struct(event_ts AS since, event_value AS value)) AS _state"))
     )
 
 
-def _running_totals(flows: Flows) -> str:
-    """All running totals packed in one array, so that each offset is a single window read."""
-    sums = [
-        f"sum(if(_kind = {kind}, {part}, 0D)) OVER ({_TIMELINE} CURRENT ROW)"
-        for kind in range(len(flows.event_types))
+def _totals(flows: Flows, template: str) -> str:
+    """A struct of every total, so that one window function reads them all at an offset."""
+    fields = [
+        f"{template.format(part=part, number=number)} AS {part}_{number}"
+        for number in range(1, len(flows.event_types) + 1)
         for part in _PARTS
     ]
-    return f"array({', '.join(sums)}) AS _totals"
+    return f"struct({', '.join(fields)})"
+
+
+def _last_before(column: str, offset: int) -> str:
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {offset} PRECEDING"
+    return f"last({column}, true) OVER ({_TIMELINE} {frame})"
 
 
 def read_as_of(
@@ -125,36 +146,29 @@ def read_as_of(
         state_type: a state to attach as the struct ``state`` (``since``, ``value``); it is null
             when no value is known yet.
     """
-    origin, last = min(calendar, default=EPOCH), max(calendar, default=EPOCH)
-    if any((moment - origin) % timedelta(days=1) for moment in calendar):
+    calendar = sorted(calendar) or [EPOCH]
+    if any((moment - calendar[0]) % timedelta(days=1) for moment in calendar):
         raise ValueError("observation instants must share one time of day")
-    if flows and min(flows.offsets) < 0:
-        raise ValueError("a negative offset would read the future")
-    known = events.where(F.col("account_id").isNotNull() & (F.col("event_ts") < instant(last)))
 
-    timeline = pairs.withColumns({"_day": day_number("t0", origin), "_is_pair": F.lit(True)})
-    running, reads = [], []
+    pair_day = f"int((unix_micros(t0) - {to_micros(calendar[0])}) div {DAY_MICROS}) AS _day"
+    timeline, running, reads = pairs.selectExpr("*", pair_day), [], []
     if flows and flows.event_types:
-        timeline = timeline.unionByName(_flow_cells(known, flows, origin), allowMissingColumns=True)
-        nothing_yet = f"array_repeat(0D, {len(flows.event_types) * len(_PARTS)})"
-        running.append(_running_totals(flows))
+        timeline = timeline.unionByName(_flow_cells(events, flows, calendar), allowMissingColumns=True)
+        so_far = f"sum(if(_type = {{number}}L, _{{part}}, 0D)) OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING)"
+        running.append(f"{_totals(flows, so_far)} AS _totals")
         reads += [
-            f"coalesce(last(_totals) OVER ({_TIMELINE} {offset + 1} PRECEDING), {nothing_yet})"
-            f" AS _totals_{offset}"
+            f"coalesce({_last_before('_totals', offset)}, {_totals(flows, '0D')}) AS _totals_{offset}"
             for offset in flows.offsets
         ]
     if state_type:
-        states = _state_cells(known, state_type, origin)
-        timeline = timeline.unionByName(states, allowMissingColumns=True)
-        reads.append(f"last(_state, true) OVER ({_TIMELINE} 1 PRECEDING) AS state")
+        timeline = timeline.unionByName(_state_cells(events, state_type, calendar), allowMissingColumns=True)
+        reads.append(f"{_last_before('_state', 0)} AS state")
 
-    # Rows are sorted while still narrow. The partition count is explicit because adaptive
-    # execution would size tasks by these narrow rows and not by the wide ones they turn into.
+    # Sorting explicitly does it while the rows are still narrow.
     return (
-        timeline.repartition(shuffle_partitions(pairs.sparkSession), "account_id")
+        timeline.repartition(expansion_tasks(events), "account_id")
         .sortWithinPartitions("account_id", "_day")
         .selectExpr("*", *running)
-        .selectExpr(*pairs.columns, "_is_pair", *reads)
-        .where("_is_pair")
-        .drop("_is_pair")
+        .selectExpr(*pairs.columns, *reads)
+        .where("t0 IS NOT NULL")
     )

@@ -8,15 +8,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import nulls_last, uniform_draw, zero_if_null
+from holdfast.functions.numeric import nulls_last, uniform_draw
 from holdfast.layouts import BILLING
-from holdfast.operators.ordering import sort_key, with_row_numbers
-from holdfast.operators.outcomes import Screening
+from holdfast.operators.ordering import SortKeys, sort_key, with_row_numbers
+from holdfast.operators.screening import Screening
 from holdfast.settings import DEFAULT_SEED, BillingRules
 
 DEFAULT_SAMPLE_SIZE = 50_000
 
 _DAYS_PER_MONTH = 30
+_PLAN_COLUMNS = ("plan_list_price", "payment_plan_days", "payment_method_id")
 
 
 def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
@@ -24,18 +25,13 @@ def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [extract.select(*BILLING.columns) for extract in extracts])
 
 
-def screen_transactions(
-    extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()
-) -> Screening:
+def screen_transactions(extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()) -> Screening:
     """The distinct billing rows, of which those with an implausible expiry are dropped."""
-    absurd = F.col("membership_expire_date") >= rules.implausible_expiry
-    distinct = stack_extracts(extracts).distinct()
-    return Screening("billing", distinct, {"absurd_expiry": absurd}, list(BILLING.columns))
+    reasons = {"absurd_expiry": f"membership_expire_date >= {rules.implausible_expiry}"}
+    return Screening("billing", stack_extracts(extracts).distinct(), reasons, list(BILLING.columns))
 
 
-def merge_transactions(
-    extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()
-) -> DataFrame:
+def merge_transactions(extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()) -> DataFrame:
     """Merge billing extracts into one stored table without copies or implausible expiries."""
     return screen_transactions(extracts, rules).store_kept()
 
@@ -46,31 +42,23 @@ def sample_accounts(
     """Draw ``size`` distinct billed ids, each with the same chance however many rows it has."""
     if size < 1:
         raise ValueError("the sample size must be positive")
-    billed = stack_extracts(extracts).select(F.col("msno").alias("account_id")).distinct()
+    billed = stack_extracts(extracts).selectExpr("msno AS account_id").distinct()
     return billed.orderBy(uniform_draw(seed, "account_id"), "account_id").limit(size)
 
 
-def transaction_order() -> list[Column]:
-    """Ascending keys that give one member's transactions the order the renewal label relies on.
+def transaction_order() -> SortKeys:
+    """Ascending keys that give one member's transactions the order that the renewal label relies on.
 
     Within a day, plan signatures go in descending text order, subscriptions come before
     cancellations, subscriptions extend the expiry and cancellations shorten it.
     """
-    plan = ["plan_list_price", "payment_plan_days", "payment_method_id"]
-    signature = F.concat(*[F.col(name).cast("string") for name in plan])
+    signature = F.coalesce(F.concat(*_PLAN_COLUMNS), F.lit(""))
     # Mirroring the alphabet and closing with a high character turns descending text order into
     # ascending order, with a missing signature last. The keys then fit ``min`` and ``max``.
-    mirrored = F.translate(F.coalesce(signature, F.lit("")), "-0123456789", ":9876543210")
-    expiry = F.col("membership_expire_date")
-    directed_expiry = F.when(F.col("is_cancel") == 1, F.bitwise_not(expiry)).otherwise(expiry)
-    remaining = [*plan, "actual_amount_paid", "is_auto_renew"]
-    return [
-        F.col("transaction_date"),
-        F.concat(mirrored, F.lit("~")),
-        F.col("is_cancel"),
-        *nulls_last(directed_expiry),
-        *[key for name in remaining for key in nulls_last(F.col(name))],
-    ]
+    mirrored = F.concat(F.translate(signature, "-0123456789", ":9876543210"), F.lit("~"))
+    directed_expiry = F.expr("if(is_cancel = 1, ~membership_expire_date, membership_expire_date)")
+    tie_breaks = [directed_expiry, *_PLAN_COLUMNS, "actual_amount_paid", "is_auto_renew"]
+    return ["transaction_date", mirrored, "is_cancel", *[key for one in tie_breaks for key in nulls_last(one)]]
 
 
 def order_transactions(transactions: DataFrame) -> DataFrame:
@@ -78,20 +66,22 @@ def order_transactions(transactions: DataFrame) -> DataFrame:
     return with_row_numbers(transactions, ["msno"], transaction_order(), "seq")
 
 
-def _plan_length(days: Column | str) -> Column:
-    return F.greatest(F.coalesce(days, F.lit(_DAYS_PER_MONTH)), F.lit(1))
+def _plan_length(days: str) -> str:
+    return f"greatest(coalesce({days}, {_DAYS_PER_MONTH}), 1)"
 
 
-def monthly_revenue(price: Column | str, days: Column | str) -> Column:
+def monthly_revenue(price: str, days: str) -> Column:
     """A plan's price on a 30-day basis, in cents rounded half to even, never below 0."""
-    amount = F.rint(zero_if_null(price) / _plan_length(days) * _DAYS_PER_MONTH * 100) / 100
-    return F.when(amount > 0, amount).otherwise(0.0)
+    per_month = f"greatest({price}, 0) / {_plan_length(days)} * {_DAYS_PER_MONTH}"
+    return F.expr(f"rint({per_month} * 100) / 100")
 
 
-def contract_type(days: Column | str, rules: BillingRules = BillingRules()) -> Column:
+def contract_type(days: str, rules: BillingRules = BillingRules()) -> Column:
     """The contract type that a plan length stands for."""
-    buckets = sorted(rules.contract_buckets)
-    fitting = [F.when(_plan_length(days) <= longest, F.lit(name)) for longest, name in buckets]
+    fitting = [
+        F.when(F.expr(f"{_plan_length(days)} <= {longest}"), name)
+        for longest, name in sorted(rules.contract_buckets)
+    ]
     return F.coalesce(*fitting, F.lit("annual"))
 
 
@@ -99,7 +89,7 @@ def latest_plan(transactions: DataFrame, rules: BillingRules = BillingRules()) -
     """Per billed id, the last plan length and price given, with the revenue and type they imply."""
 
     def last_given(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("position")))
+        return F.expr(f"max_by({name}, position) FILTER (WHERE {name} IS NOT NULL)")
 
     return (
         transactions.withColumn("position", sort_key(transaction_order()))

@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import quoted, text_at_index
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import period_start
-from holdfast.operators.features import at_place, feature_cells
-from holdfast.operators.ordering import exact_quantiles
-from holdfast.sources.storage import materialize
+from holdfast.operators.features import feature_cells
+from holdfast.operators.ordering import exact_quantiles, rank_with_tolerance
+from holdfast.scratch import materialize
 
 SHORTLIST = 12
 SUSPICIOUS_CORRELATION = 0.99
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _WHISKER_REACH = 1.5
-_TOLERANCE_DIGITS = 9
+_TOLERANCE = 1e-9
 
 
 def target_rate_by_month(labelled: DataFrame) -> DataFrame:
@@ -32,18 +33,16 @@ def target_rate_by_month(labelled: DataFrame) -> DataFrame:
 
 def _class_moments(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, over its non-null values: class sizes, class means and the overall spread."""
-    lost = F.when(F.col("y") == 1, F.col("value"))
-    kept = F.when(F.col("y") == 0, F.col("value"))
     return (
         feature_cells(training, ["y"], features)
-        .groupBy("place")
+        .groupBy("index")
         .agg(
-            F.count("value").alias("n"),
-            F.count(lost).alias("n_lost"),
-            F.avg(lost).alias("mean_lost"),
-            F.avg(kept).alias("mean_kept"),
-            F.stddev_samp("value").alias("deviation"),
-            (F.min("y") < F.max("y")).alias("has_both_classes"),
+            F.expr("count(value) AS n"),
+            F.expr("count(value) FILTER (WHERE y = 1) AS n_lost"),
+            F.expr("avg(value) FILTER (WHERE y = 1) AS mean_lost"),
+            F.expr("avg(value) FILTER (WHERE y = 0) AS mean_kept"),
+            F.expr("stddev_samp(value) AS deviation"),
+            F.expr("min(y) = max(y) AS has_one_class"),
         )
     )
 
@@ -55,43 +54,42 @@ def feature_separation(
 
     With a single class nothing separates, and the first features are listed instead.
     """
-    separation = F.try_divide(F.abs(F.col("mean_lost") - F.col("mean_kept")), "deviation")
-    one_class = ~F.col("has_both_classes")
-    return (
+    candidates = (
         _class_moments(training, features)
-        .withColumns({"feature": at_place(features), "separation": separation})
-        .where(one_class | F.col("separation").isNotNull())
-        .orderBy(
-            F.when(one_class, F.col("place")), -F.round("separation", _TOLERANCE_DIGITS), "feature"
-        )
-        .limit(limit)
-        .select("feature", "mean_lost", "mean_kept", "deviation", "separation")
+        .withColumn("feature", text_at_index(features))
+        .withColumn("separation", F.expr("try_divide(abs(mean_lost - mean_kept), deviation)"))
+        .withColumn("merit", F.expr("if(has_one_class, -index, separation)"))
+        .where("merit IS NOT NULL")
     )
+    ranked = rank_with_tolerance(candidates, ["has_one_class"], "merit", "feature", _TOLERANCE, "rank")
+    return ranked.where(f"rank <= {limit}").select("feature", "mean_lost", "mean_kept", "deviation", "separation")
 
 
 def target_correlation(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's Pearson correlation with the label; one near 1 or -1 suggests a leak."""
-    n, lost = F.col("n").cast("double"), F.col("n_lost")
     # With a 0/1 label the correlation follows from the class means and the class sizes.
-    balance = F.sqrt(F.try_divide(lost * (n - lost), n * (n - 1)))
-    correlation = F.try_divide(F.col("mean_lost") - F.col("mean_kept"), "deviation") * balance
-    places = training.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) place")
-    return places.join(_class_moments(training, features), "place", "left").select(
-        at_place(features).alias("feature"),
-        zero_if_null("n").alias("n"),
-        correlation.alias("correlation"),
-        (F.abs(correlation) > SUSPICIOUS_CORRELATION).eqNullSafe(True).alias("suspicious"),
+    balance = F.expr("sqrt(try_divide(double(n_lost) * (n - n_lost), double(n) * (n - 1)))")
+    correlation = F.expr("try_divide(mean_lost - mean_kept, deviation)") * balance
+    every_feature = training.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS index")
+    return (
+        every_feature.join(_class_moments(training, features), "index", "left")
+        .select(
+            text_at_index(features).alias("feature"),
+            zero_if_null("n").alias("n"),
+            correlation.alias("correlation"),
+        )
+        .withColumn("suspicious", F.expr(f"(abs(correlation) > {SUSPICIOUS_CORRELATION}D) IS TRUE"))
     )
 
 
 def class_distributions(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact box-plot figures per feature and class. ``training`` should be a stored table."""
-    keys = ["place", "y"]
-    cells = feature_cells(training, ["y"], features).withColumn("value", F.expr("double(value)"))
-    boxes = materialize(exact_quantiles(cells, keys, "value", QUARTILES))
+    keys = ["index", "y"]
+    cells = feature_cells(training, ["y"], features)
+    boxes = materialize(exact_quantiles(cells, keys, "value", QUARTILES, training.count() * len(features)))
 
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
-    reach = _WHISKER_REACH * (q3 - q1) + 10.0**-_TOLERANCE_DIGITS
+    reach = _WHISKER_REACH * (q3 - q1) + _TOLERANCE
     # Two boxes per feature, so the broadcast does not grow with the data.
     return (
         cells.join(F.broadcast(boxes), keys)
@@ -100,7 +98,7 @@ def class_distributions(training: DataFrame, features: Sequence[str]) -> DataFra
             F.least(F.min(F.when(value >= q1 - reach, value)), q1).alias("low_whisker"),
             F.greatest(F.max(F.when(value <= q3 + reach, value)), q3).alias("high_whisker"),
         )
-        .withColumn("feature", at_place(features))
+        .withColumn("feature", text_at_index(features))
         .select("feature", "y", "n", "low_whisker", *QUARTILES, "high_whisker")
     )
 
@@ -112,7 +110,7 @@ def class_quartiles_approx(
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
 
     def profile(name: str) -> Column:
-        value = f"double(`{name}`)"
+        value = f"double({quoted(name)})"
         return F.expr(
             f"struct(count({value}) AS n, min({value}) AS minimum, max({value}) AS maximum, "
             f"percentile_approx({value}, array({shares}), {round(1 / rank_error)}) AS quartiles)"
@@ -124,8 +122,8 @@ def class_quartiles_approx(
     return (
         training.groupBy("y")
         .agg(F.array(*[profile(name) for name in features]).alias("profiles"))
-        .select("y", F.posexplode("profiles").alias("place", "profile"))
+        .select("y", F.posexplode("profiles").alias("index", "profile"))
         .where(F.col("profile.n") > 0)
-        .withColumn("feature", at_place(features))
+        .withColumn("feature", text_at_index(features))
         .select("feature", "y", "profile.n", "profile.minimum", *quartiles, "profile.maximum")
     )

@@ -1,4 +1,4 @@
-"""Turn contributions into the reasons a caller is shown.
+"""Turn contributions into the reasons that a caller is shown.
 
 An *explained* table has a ``contributions`` array with one entry per origin of its model, in
 ascending order of origin. Reasons are picked within each row, so none of this shuffles.
@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import constant_array, text_at_index
 from holdfast.functions.feature_names import origin_column
 from holdfast.layouts import FACTOR_COLUMNS
-from holdfast.operators.features import at_place
 from holdfast.operators.ordering import exact_quantiles
-from holdfast.session import text_array
-from holdfast.sources.storage import materialize
+from holdfast.scratch import materialize
 
 TOP_ORIGINS = 10
 
@@ -32,18 +31,18 @@ class Reason(NamedTuple):
 
 
 def _worded(mapping: DataFrame) -> DataFrame:
-    return mapping.select(
+    return mapping.selectExpr(
         "origin",
-        F.concat(F.lit("["), "family", F.lit("] "), "label").alias("label"),
+        "concat('[', family, '] ', label) AS label",
         "action",
-        F.col("action").rlike(r"(?U)\S").alias("actionable"),
+        r"action RLIKE r'(?U)\S' AS actionable",
     )
 
 
 def load_reasons(mapping: DataFrame, origins: Sequence[str]) -> list[Reason]:
     """The reason of each origin, in order. Fails naming every origin that has no label."""
-    rows = _worded(mapping).where(F.col("origin").isin(list(origins))).collect()
-    found = {row.origin: Reason(*row) for row in rows}
+    wanted = F.array_contains(constant_array(origins, "string"), F.col("origin"))
+    found = {row.origin: Reason(*row) for row in _worded(mapping).where(wanted).collect()}
     unlabelled = [origin for origin in origins if origin not in found]
     if unlabelled:
         raise ValueError(f"origins without a label: {', '.join(unlabelled)}")
@@ -63,81 +62,81 @@ def mapping_coverage(entries: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _cells(explained: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return explained.select(*keys, F.posexplode("contributions").alias("place", "contribution"))
+    return explained.select(*keys, F.posexplode("contributions").alias("index", "contribution"))
 
 
-def contribution_rows(explained: DataFrame, reasons: Sequence[Reason]) -> DataFrame:
-    """One labelled row per account and origin."""
-    actionable = [place for place, reason in enumerate(reasons) if reason.actionable]
-    return _cells(explained, ["account_id"]).select(
+def contribution_rows(explained: DataFrame, reasons: Sequence[Reason], keep: Sequence[str] = ()) -> DataFrame:
+    """One labelled row per account and origin, after any ``keep`` columns."""
+    actionable = constant_array([reason.actionable for reason in reasons], "boolean")
+    return _cells(explained, [*keep, "account_id"]).select(
+        *keep,
         "account_id",
-        at_place([reason.origin for reason in reasons]).alias("origin"),
-        at_place([reason.label for reason in reasons]).alias("label"),
+        text_at_index([reason.origin for reason in reasons]).alias("origin"),
+        text_at_index([reason.label for reason in reasons]).alias("label"),
         "contribution",
-        F.col("place").isin(actionable).alias("actionable"),
+        F.get(actionable, "index").alias("actionable"),
     )
 
 
-def _strongest(reasons: Sequence[Reason], threshold: float, actionable_only: bool) -> Column:
-    """The places of a row's strongest significant origins; ties go to the smaller origin."""
-    competing = [at for at, reason in enumerate(reasons) if reason.actionable or not actionable_only]
-    contributions = F.col("contributions")
-    significant = F.filter(
-        F.lit(competing).cast("array<int>"), lambda at: contributions[at] > max(threshold, 0.0)
-    )
-    keyed = F.transform(
-        significant, lambda at: F.struct((-contributions[at]).alias("key"), at.alias("place"))
-    )
-    return F.slice(F.sort_array(keyed), 1, len(FACTOR_COLUMNS))["place"]
-
-
 def with_factors(
     explained: DataFrame, reasons: Sequence[Reason], threshold: float, actionable_only: bool
 ) -> DataFrame:
-    """Add the labels of each row's three strongest reasons; unused slots hold ''."""
-    labels = text_array([reason.label for reason in reasons])
+    """Add the labels of each row's three strongest reasons; unused slots hold ''.
+
+    A reason must lie strictly above both 0 and the threshold, and ties go to the smaller origin.
+    The column ``strongest`` keeps the picks for :func:`suggested_actions`.
+    """
+    competing = [at for at, reason in enumerate(reasons) if reason.actionable or not actionable_only]
+    significant = f"filter(competing, at -> contributions[at] > {max(threshold, 0.0)}D)"
+    ranked = f"sort_array(transform({significant}, at -> struct(-contributions[at] AS negated, at AS index)))"
+    labels = constant_array([reason.label for reason in reasons], "string")
     factors = {
-        name: F.coalesce(labels[F.get("_strongest", slot)], F.lit(""))
+        name: F.coalesce(F.get(labels, F.expr(f"get(strongest, {slot}).index")), F.lit(""))
         for slot, name in enumerate(FACTOR_COLUMNS)
     }
-    strongest = _strongest(reasons, threshold, actionable_only)
-    return explained.withColumn("_strongest", strongest).withColumns(factors).drop("_strongest")
+    return (
+        explained.withColumn("competing", constant_array(competing, "int"))
+        .selectExpr(*explained.columns, f"slice({ranked}, 1, {len(FACTOR_COLUMNS)}) AS strongest")
+        .withColumns(factors)
+    )
 
 
-def suggested_actions(ranked: DataFrame, reasons: Sequence[Reason], threshold: float) -> DataFrame:
+def suggested_actions(ranked: DataFrame, reasons: Sequence[Reason]) -> DataFrame:
     """One row per reason shown for an account, with the action that goes with it."""
-    slots = F.posexplode(_strongest(reasons, threshold, actionable_only=True)).alias("slot", "place")
-    return ranked.select("*", slots).select(
-        "account_id",
-        (F.col("slot") + 1).alias("slot"),
-        "priority_rank",
-        at_place([reason.origin for reason in reasons]).alias("origin"),
-        at_place([reason.label for reason in reasons]).alias("factor"),
-        F.col("contributions")[F.col("place")].alias("contribution"),
-        at_place([reason.action for reason in reasons]).alias("suggested_action"),
+    return (
+        ranked.selectExpr("account_id", "priority_rank", "posexplode(strongest) AS (slot, pick)")
+        .selectExpr("*", "pick.index")
+        .select(
+            "account_id",
+            F.expr("slot + 1 AS slot"),
+            "priority_rank",
+            text_at_index([reason.origin for reason in reasons]).alias("origin"),
+            text_at_index([reason.label for reason in reasons]).alias("factor"),
+            F.expr("-pick.negated AS contribution"),
+            text_at_index([reason.action for reason in reasons]).alias("suggested_action"),
+        )
     )
 
 
 def significance_threshold(explained: DataFrame, quantile: float) -> DataFrame:
-    """One row: the number of ``cells`` and the exact quantile of their absolute values."""
-    stored = materialize(explained.select("contributions"))
-    if stored.isEmpty():
+    """Per ``model_version``, the number of ``cells`` and the exact quantile of their absolute values."""
+    stored = materialize(explained.select("model_version", "contributions"))
+    cells = stored.selectExpr("sum(size(contributions))").first()[0]
+    if not cells:
         raise ValueError("a significance threshold needs at least one training row")
-    sizes = _cells(stored, []).select(F.lit(0).alias("all"), F.abs("contribution").alias("size"))
-    found = exact_quantiles(sizes, ["all"], "size", {"threshold": quantile})
-    return found.select(F.col("n").alias("cells"), "threshold")
+    sizes = _cells(stored, ["model_version"]).withColumn("size", F.abs("contribution"))
+    found = exact_quantiles(sizes, ["model_version"], "size", {"threshold": quantile}, cells)
+    return found.withColumnRenamed("n", "cells")
 
 
-def origin_importance(
-    explained: DataFrame, origins: Sequence[str], limit: int = TOP_ORIGINS
-) -> DataFrame:
+def origin_importance(explained: DataFrame, origins: Sequence[str], limit: int = TOP_ORIGINS) -> DataFrame:
     """The origins that push risk up most on average; negative contributions count as 0."""
     strongest_first = [F.desc("importance"), "origin"]
     return (
         _cells(explained, [])
-        .groupBy("place")
-        .agg(F.avg(F.greatest("contribution", F.lit(0.0))).alias("importance"))
-        .withColumn("origin", at_place(origins))
+        .groupBy("index")
+        .agg(F.expr("avg(greatest(contribution, 0D)) AS importance"))
+        .withColumn("origin", text_at_index(origins))
         .orderBy(*strongest_first)
         .limit(limit)
         .withColumn("importance_rank", F.row_number().over(Window.orderBy(*strongest_first)))

@@ -5,21 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.feature_names import (
-    MEASURES,
-    family_of,
-    in_families,
-    origin_of,
-    window_feature,
-)
+from holdfast.functions.arrays import feature_array, text_at_index
+from holdfast.functions.feature_names import family_of, in_families, origin_of, window_feature
 from holdfast.functions.numeric import finite_or_zero, signed_log1p
 from holdfast.functions.time import DAY_MICROS
 from holdfast.layouts import REVENUE_STATE
 from holdfast.operators.asof import Flows, read_as_of
-from holdfast.session import text_array
 from holdfast.settings import Settings
 
 
@@ -39,14 +33,10 @@ def with_lifetime_totals(
 ) -> DataFrame:
     """Add ``count_<type>`` and ``sum_<type>`` over all events before ``t0`` minus the offset."""
     flows = Flows(sorted(settings.flow_types), [offset_days], lifetime=True)
-    totals = [
-        total
-        for kind in flows.event_types
-        for total in (
-            f"bigint({flows.count(kind, offset_days)}) AS `count_{kind}`",
-            f"{flows.sum(kind, offset_days)} AS `sum_{kind}`",
-        )
-    ]
+    totals = []
+    for event_type in flows.event_types:
+        totals.append(f"bigint({flows.count(event_type, offset_days)}) AS count_{event_type}")
+        totals.append(f"{flows.sum(event_type, offset_days)} AS sum_{event_type}")
     return read_as_of(pairs, events, calendar, flows).selectExpr(*pairs.columns, *totals)
 
 
@@ -55,42 +45,36 @@ def _window_flows(settings: Settings) -> Flows:
     return Flows(sorted(settings.flow_types), sorted(bounds))
 
 
-def _window_measures(flows: Flows, kind: str, days: int) -> dict[str, str]:
+def _window_measures(flows: Flows, event_type: str, days: int) -> dict[str, str]:
     """SQL for each measure of one window. A trend compares it with the window just before."""
-
-    def trend(recent: str, previous: str) -> str:
-        return f"try_divide({recent} + 1D, {previous} + 1D)"
-
-    count, total = flows.count(kind, 0, days), flows.sum(kind, 0, days)
-    figures = (
-        f"bigint({count})",
-        trend(count, flows.count(kind, days, 2 * days)),
-        total,
-        trend(total, flows.sum(kind, days, 2 * days)),
-    )
-    return dict(zip(MEASURES, figures))
+    count, earlier_count = flows.count(event_type, 0, days), flows.count(event_type, days, 2 * days)
+    total, earlier_total = flows.sum(event_type, 0, days), flows.sum(event_type, days, 2 * days)
+    return {
+        "count": f"bigint({count})",
+        "trend_count": f"({count} + 1D) / ({earlier_count} + 1D)",
+        "sum": total,
+        "trend_sum": f"try_divide({total} + 1D, {earlier_total} + 1D)",
+    }
 
 
 def with_features(
-    pairs: DataFrame,
-    events: DataFrame,
-    calendar: Sequence[datetime],
-    settings: Settings = Settings(),
+    pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], settings: Settings = Settings()
 ) -> DataFrame:
     """Add every feature, in model order, to pairs of ``account_id``, ``t0`` and ``started_at``.
 
     Training and scoring both go through here, and a pair gets bit-identical values whichever
-    other dates are computed with it. Unknown revenue is 0.
+    other dates are computed with it. ``started_at`` gives way to ``tenure_days``, and unknown
+    revenue is 0.
     """
     flows = _window_flows(settings)
     rolling = [
-        f"{figure} AS {window_feature(measure, kind, days)}"
+        f"{figure} AS {window_feature(measure, event_type, days)}"
         for days in settings.windows_days
-        for kind in flows.event_types
-        for measure, figure in _window_measures(flows, kind, days).items()
+        for event_type in flows.event_types
+        for measure, figure in _window_measures(flows, event_type, days).items()
     ]
     return read_as_of(pairs, events, calendar, flows, REVENUE_STATE).selectExpr(
-        *pairs.columns,
+        *[name for name in pairs.columns if name != "started_at"],
         *rolling,
         f"(unix_micros(t0) - unix_micros(started_at)) / {DAY_MICROS} AS tenure_days",
         "coalesce(state.value, 0D) AS mrr",
@@ -98,40 +82,30 @@ def with_features(
 
 
 def window_features(
-    pairs: DataFrame,
-    events: DataFrame,
-    calendar: Sequence[datetime],
-    settings: Settings = Settings(),
+    pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], settings: Settings = Settings()
 ) -> DataFrame:
     """The rolling figures with one row per pair and ``event_type``, such as ``trend_sum_30d``."""
     flows = _window_flows(settings)
 
-    def row_of(kind: str) -> Column:
+    def row_of(event_type: str) -> str:
         figures = [
-            F.expr(f"{figure} AS {measure}_{days}d")
+            f"{figure} AS {measure}_{days}d"
             for days in settings.windows_days
-            for measure, figure in _window_measures(flows, kind, days).items()
+            for measure, figure in _window_measures(flows, event_type, days).items()
         ]
-        return F.struct(F.lit(kind).alias("event_type"), *figures)
+        return f"struct('{event_type}' AS event_type, {', '.join(figures)})"
 
-    rows = F.inline(F.array(*[row_of(kind) for kind in flows.event_types]))
-    return read_as_of(pairs, events, calendar, flows).select(*pairs.columns, rows)
-
-
-def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})")
+    rows = f"array({', '.join(map(row_of, flows.event_types))}) AS rows"
+    packed = read_as_of(pairs, events, calendar, flows).selectExpr(*pairs.columns, rows)
+    return packed.select(*pairs.columns, F.inline_outer("rows"))
 
 
 def feature_cells(frame: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: ``keys``, the feature's ``place`` and its ``value``."""
+    """One row per input row and feature: ``keys``, the feature's ``index`` and its ``value``."""
     packed = frame.select(*keys, feature_array(features).alias("packed"))
-    return packed.select(*keys, F.posexplode("packed").alias("place", "value"))
-
-
-def at_place(texts: Sequence[str]) -> Column:
-    """The one of ``texts`` that a cell's ``place`` points to."""
-    return text_array(texts)[F.col("place")]
+    # The outer form spares the optimizer's emptiness check, which would compute the array twice.
+    explode = F.posexplode_outer if features else F.posexplode
+    return packed.select(*keys, explode("packed").alias("index", "value"))
 
 
 def features_by_family(
@@ -141,10 +115,10 @@ def features_by_family(
     kept = in_families(features, families)
     return feature_cells(frame, ["account_id"], kept).select(
         "account_id",
-        at_place(kept).alias("feature"),
-        at_place([origin_of(name) for name in kept]).alias("origin"),
-        at_place([family_of(name) for name in kept]).alias("family"),
-        F.col("value").cast("double").alias("feature_value"),
+        text_at_index(kept).alias("feature"),
+        text_at_index([origin_of(name) for name in kept]).alias("origin"),
+        text_at_index([family_of(name) for name in kept]).alias("family"),
+        F.col("value").alias("feature_value"),
     )
 
 
@@ -154,14 +128,14 @@ def prepare_features(scoring: DataFrame, training: DataFrame, features: Sequence
     def compressed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (
             feature_cells(frame, keys, features)
-            .withColumn("linear_input", finite_or_zero(F.col("value")))
-            .withColumn("compressed", signed_log1p(F.col("linear_input")))
+            .withColumn("linear_input", finite_or_zero("value"))
+            .withColumn("compressed", signed_log1p("linear_input"))
         )
 
     varies = F.min("compressed") < F.max("compressed")
     scaling = (
         compressed(training, [])
-        .groupBy("place")
+        .groupBy("index")
         .agg(
             F.when(varies, F.avg("compressed")).otherwise(F.min("compressed")).alias("centre"),
             F.when(varies, F.stddev_pop("compressed")).otherwise(1.0).alias("spread"),
@@ -170,12 +144,12 @@ def prepare_features(scoring: DataFrame, training: DataFrame, features: Sequence
     # One row per feature, so the broadcast does not grow with the data.
     return (
         compressed(scoring, ["account_id"])
-        .join(F.broadcast(scaling), "place", "left")
+        .join(F.broadcast(scaling), "index", "left")
         .select(
             "account_id",
-            at_place(features).alias("feature"),
+            text_at_index(features).alias("feature"),
             "linear_input",
             "compressed",
-            F.try_divide(F.col("compressed") - F.col("centre"), "spread").alias("scaled"),
+            F.expr("try_divide(compressed - centre, spread) AS scaled"),
         )
     )

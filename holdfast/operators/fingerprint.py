@@ -1,20 +1,29 @@
 """Digests of whole tables that do not depend on row order or partitioning.
 
-Each row is hashed twice to 64 bits and the hashes are added up exactly. A sum, unlike an
-exclusive or, also notices repeated rows. The digest detects change; it is no defence against
-someone who crafts a collision.
+Each row is hashed to 64 bits and the hashes are added up exactly. A sum, unlike an exclusive or,
+also notices repeated rows. The digest detects change; it is no defence against someone who crafts
+a collision.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW_HASHES = ("row_hash_1", "row_hash_2")
+from holdfast.functions.arrays import quoted
+
+ROW_HASH = "row_hash"
+
+
+class Fingerprint(NamedTuple):
+    """The size of a table and 64 hex digits that depend on its column names and every value."""
+
+    rows: int
+    digest: str
 
 
 def digest(*parts: object) -> str:
@@ -22,20 +31,19 @@ def digest(*parts: object) -> str:
     return hashlib.sha256(json.dumps(parts, default=str, sort_keys=True).encode()).hexdigest()
 
 
-def with_row_hashes(frame: DataFrame) -> DataFrame:
-    """Add the ``ROW_HASHES`` columns, which depend on every value of the row."""
-    quoted = [f"`{name.replace('`', '``')}`" for name in frame.columns]
-    # Spark's hash skips nulls, so where they stand has to be hashed as well.
-    cells = ", ".join(f"{name}, isnull({name})" for name in quoted)
-    return frame.selectExpr("*", *[f"xxhash64('{name}', {cells}) AS {name}" for name in ROW_HASHES])
+def with_row_hash(frame: DataFrame) -> DataFrame:
+    """Add ``ROW_HASH``, which depends on every value of the row."""
+    # Spark's hash skips nulls, so each value is preceded by its position.
+    cells = ", ".join(f"{position}, {quoted(name)}" for position, name in enumerate(frame.columns))
+    return frame.selectExpr("*", f"xxhash64({cells}) AS {ROW_HASH}")
 
 
 def hash_totals() -> list[Column]:
-    """Aggregates of the row count and the exact sum of each of ``ROW_HASHES``."""
-    return [F.count("*"), *[F.sum(F.col(name).cast("decimal(28, 0)")) for name in ROW_HASHES]]
+    """Aggregates of the row count and the exact sum of ``ROW_HASH``."""
+    return [F.count("*"), F.expr(f"sum(cast({ROW_HASH} AS decimal(28, 0)))")]
 
 
-def table_fingerprint(frame: DataFrame) -> tuple[int, str]:
-    """A table's row count and a digest of its column names and of every value."""
-    totals = with_row_hashes(frame).agg(*hash_totals()).first()
-    return totals[0], digest(frame.columns, *totals)
+def table_fingerprint(frame: DataFrame) -> Fingerprint:
+    """Digest a table in one pass."""
+    rows, total = with_row_hash(frame).agg(*hash_totals()).first()
+    return Fingerprint(rows, digest(frame.columns, rows, total))

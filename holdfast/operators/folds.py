@@ -12,16 +12,17 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import accumulate, pairwise
 from operator import or_
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import constant_array
 from holdfast.functions.time import add_days, from_micros, instant
 from holdfast.session import small_table
 from holdfast.settings import Settings
 
-_FOLD_TABLE = (
+FOLD_TABLE = (
     "fold int, train_end timestamp, test_start timestamp, test_end timestamp, "
     "train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint"
 )
@@ -36,7 +37,7 @@ class DateCount(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Stretch:
+class DateRange:
     """Consecutive dates of the labelled grid, oldest first."""
 
     dates: tuple[DateCount, ...]
@@ -49,6 +50,10 @@ class Stretch:
     def end(self) -> datetime:
         return self.dates[-1].t0
 
+    @property
+    def instants(self) -> list[datetime]:
+        return [day.t0 for day in self.dates]
+
     @property
     def rows(self) -> int:
         return sum(day.rows for day in self.dates)
@@ -62,18 +67,18 @@ class Stretch:
         return 0 < self.positives < self.rows
 
     def holds(self) -> Column:
-        """Whether a row's ``t0`` lies in the stretch."""
+        """Whether a row's ``t0`` lies in the range."""
         return F.col("t0").between(instant(self.start), instant(self.end))
 
-    def before(self, moment: datetime) -> Stretch:
+    def before(self, moment: datetime) -> DateRange:
         """The dates strictly before an instant."""
-        return Stretch(tuple(day for day in self.dates if day.t0 < moment))
+        return DateRange(tuple(day for day in self.dates if day.t0 < moment))
 
-    def cut(self, pieces: int) -> list[Stretch]:
+    def cut(self, pieces: int) -> list[DateRange]:
         """Consecutive blocks whose numbers of dates differ by at most one, larger blocks first."""
         size, larger = divmod(len(self.dates), pieces)
         edges = accumulate((size + (piece < larger) for piece in range(pieces)), initial=0)
-        return [Stretch(self.dates[low:high]) for low, high in pairwise(edges)]
+        return [DateRange(self.dates[low:high]) for low, high in pairwise(edges)]
 
 
 @dataclass(frozen=True)
@@ -81,8 +86,21 @@ class Fold:
     """A test period and everything that may be learnt from before it."""
 
     number: int
-    train: Stretch
-    test: Stretch
+    train: DateRange
+    test: DateRange
+
+    def figures(self) -> dict[str, Any]:
+        """The fold as a row of ``FOLD_TABLE``."""
+        return {
+            "fold": self.number,
+            "train_end": self.train.end,
+            "test_start": self.test.start,
+            "test_end": self.test.end,
+            "train_rows": self.train.rows,
+            "train_positives": self.train.positives,
+            "test_rows": self.test.rows,
+            "test_positives": self.test.positives,
+        }
 
 
 class InnerSplit(NamedTuple):
@@ -92,13 +110,13 @@ class InnerSplit(NamedTuple):
     fallback_reason: str | None = None
 
 
-def count_by_date(labelled: DataFrame) -> Stretch:
+def count_by_date(labelled: DataFrame) -> DateRange:
     """Count the rows and positives of each ``t0``."""
     counts = labelled.groupBy(F.unix_micros("t0")).agg(F.count("*"), F.sum("y")).collect()
-    return Stretch(tuple(DateCount(from_micros(t0), *sizes) for t0, *sizes in sorted(counts)))
+    return DateRange(tuple(DateCount(from_micros(t0), *sizes) for t0, *sizes in sorted(counts)))
 
 
-def _embargoed_folds(history: Stretch, tests: int, settings: Settings) -> list[Fold]:
+def _embargoed_folds(history: DateRange, tests: int, settings: Settings) -> list[Fold]:
     if settings.embargo_days < settings.resolution_days:
         raise ValueError(
             f"an embargo of {settings.embargo_days} days is shorter than the "
@@ -112,12 +130,12 @@ def _embargoed_folds(history: Stretch, tests: int, settings: Settings) -> list[F
     return [Fold(number, train, test) for number, (train, test) in enumerate(trainable)]
 
 
-def temporal_folds(history: Stretch, settings: Settings = Settings()) -> list[Fold]:
+def temporal_folds(history: DateRange, settings: Settings = Settings()) -> list[Fold]:
     """Expanding folds: each block of dates but the first is tested, if anything precedes it."""
     return _embargoed_folds(history, settings.test_folds, settings)
 
 
-def inner_split(train: Stretch, settings: Settings = Settings()) -> InnerSplit:
+def inner_split(train: DateRange, settings: Settings = Settings()) -> InnerSplit:
     """Hold out the later half of some training dates, behind the same embargo."""
     if len(train.dates) < 2:
         return InnerSplit(None, "fewer than two training dates")
@@ -133,25 +151,12 @@ def inner_split(train: Stretch, settings: Settings = Settings()) -> InnerSplit:
 
 def fold_table(spark: SparkSession, folds: Sequence[Fold]) -> DataFrame:
     """One row per fold with its limits and sizes."""
-    rows = [
-        {
-            "fold": fold.number,
-            "train_end": fold.train.end,
-            "test_start": fold.test.start,
-            "test_end": fold.test.end,
-            "train_rows": fold.train.rows,
-            "train_positives": fold.train.positives,
-            "test_rows": fold.test.rows,
-            "test_positives": fold.test.positives,
-        }
-        for fold in folds
-    ]
-    return small_table(spark, rows, _FOLD_TABLE)
+    return small_table(spark, [fold.figures() for fold in folds], FOLD_TABLE)
 
 
-def within_any(stretches: Sequence[Stretch]) -> Column:
-    """Whether a row's ``t0`` lies in at least one of the stretches."""
-    return reduce(or_, [stretch.holds() for stretch in dict.fromkeys(stretches)], F.lit(False))
+def within_any(ranges: Sequence[DateRange]) -> Column:
+    """Whether a row's ``t0`` lies in at least one of the ranges."""
+    return reduce(or_, [dates.holds() for dates in dict.fromkeys(ranges)], F.lit(False))
 
 
 def tested_in(folds: Sequence[Fold]) -> Column:
@@ -168,21 +173,27 @@ def fold_overlaps(
 ) -> DataFrame:
     """Per fold and trial embargo, the training rows whose label is not yet known at the test start."""
     trials = [
-        F.struct(F.lit(fold.number), F.lit(days), instant(fold.test.start), instant(limit))
+        {
+            "fold": fold.number,
+            "embargo_days": days,
+            "test_start": fold.test.start,
+            "cutoff": fold.test.start - timedelta(days=days),
+        }
         for fold in folds
         for days in embargoes_days
-        for limit in [fold.test.start - timedelta(days=days)]
     ]
-    shape = "array<struct<fold: int, embargo_days: int, test_start: timestamp, cutoff: timestamp>>"
-    trains = F.col("t0") < F.col("cutoff")
-    unresolved = add_days("t0", settings.resolution_days) >= F.col("test_start")
-    unconfirmed = add_days("ended_at", settings.confirmation_delay_days) >= F.col("test_start")
+    shape = "struct<fold: int, embargo_days: int, test_start: timestamp, cutoff: timestamp>"
+    known_at = {
+        "resolved_at": add_days("t0", settings.resolution_days),
+        "confirmed_at": add_days("ended_at", settings.confirmation_delay_days),
+    }
     return (
-        labelled_pairs.select("*", F.inline(F.array(*trials).cast(shape)))
+        labelled_pairs.withColumns(known_at)
+        .select("*", F.inline(constant_array(trials, shape)))
         .groupBy("fold", "embargo_days")
         .agg(
-            F.count_if(trains).alias("train_rows"),
-            F.count_if(trains & unresolved).alias("overlapping_rows"),
-            F.count_if(trains & (F.col("y") == 1) & unconfirmed).alias("late_positives"),
+            F.expr("count_if(t0 < cutoff) AS train_rows"),
+            F.expr("count_if(t0 < cutoff AND resolved_at >= test_start) AS overlapping_rows"),
+            F.expr("count_if(t0 < cutoff AND y = 1 AND confirmed_at >= test_start) AS late_positives"),
         )
     )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SALTS = 32
+from holdfast.session import estimated_bytes, shuffle_partitions
+
 _SALT = "_salt"
-_FIELD_BYTES = 16
+_SAMPLED_SHARE = 0.01
+_HOT_SHARE = 0.002
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -19,23 +20,29 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def _measured_bytes(frame: DataFrame) -> int:
-    texts = [F.octet_length(name) for name, kind in frame.dtypes if kind == "string"]
-    fixed = F.lit(_FIELD_BYTES * len(frame.columns))
-    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in texts), fixed)
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+def hot_keys(facts: DataFrame, key: str) -> list:
+    """At most 500 keys, among them every one that holds over 0.2 percent of a sample of rows."""
+    sample = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
+    return sample.freqItems([key], _HOT_SHARE).first()[0]
+
 
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
+    """Join ``facts`` to a ``dimension`` that has one row per key.
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join ``facts`` to a flat ``dimension`` that has one row per key.
+    A dimension within the session's broadcast limit is broadcast by Spark, and the facts never
+    move. Beyond the limit both sides are shuffled: the facts of hot and null keys are dealt out to
+    all partitions, and only the dimension rows of hot keys are copied to meet them.
 
-    The dimension is measured first. Within the session's broadcast limit it is broadcast and the
-    facts never move. Beyond it, each key's facts are spread over 32 salts, and adaptive execution
-    splits whatever is still too large. ``how`` is inner, left, left_semi or left_anti.
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _measured_bytes(dimension) <= _broadcast_limit(dimension.sparkSession):
-        return facts.join(F.broadcast(dimension), list(keys), how)
+    spark = facts.sparkSession
+    if estimated_bytes(dimension) <= _broadcast_limit(spark):
+        return facts.join(dimension, key, how)
+
+    is_hot = F.col(key).isin(hot_keys(facts, key)) | F.isnull(key)
+    salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
     # The input partition takes part in the salt so that exact copies of a row spread out too.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.lit(_SALTS)).cast("int")
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return facts.withColumn(_SALT, salt).join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), salts)
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn(_SALT, salt).join(copies, [key, _SALT], how).drop(_SALT)

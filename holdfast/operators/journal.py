@@ -1,40 +1,57 @@
-"""The event journal: deriving it from billing and usage, trimming it, and damaging it for tests."""
+"""The event journal: deriving it from billing and usage, trimming it, and injecting faults."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import uniform_draw, zero_if_null
+from holdfast.functions.numeric import uniform_draw
 from holdfast.functions.time import add_days, compact_date, utc_midnight
 from holdfast.layouts import JOURNAL, REVENUE_STATE
 from holdfast.operators.accounts import contract_spans
 from holdfast.operators.billing import monthly_revenue
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import expand_copies
-from holdfast.operators.outcomes import Screening
+from holdfast.operators.screening import Screening
 from holdfast.settings import DEFAULT_SEED, BillingRules
 
-_PLAY_COUNTS = ("num_25", "num_50", "num_75", "num_985", "num_100")
 
+class _Emission(NamedTuple):
+    """An event that a raw row gives: its type, SQL for its value, and SQL for when it occurs."""
 
-def _event(event_type: str, value: Column, occurs: Column | bool = True) -> Column:
-    return F.struct(
-        F.lit(event_type).alias("event_type"),
-        value.cast("double").alias("event_value"),
-        F.lit(occurs).alias("occurs"),
-    )
+    event_type: str
+    value: str
+    occurs: str = "true"
 
 
-def _emit(raw: DataFrame, date_column: str, events: Sequence[Column]) -> DataFrame:
-    """Turn each raw row into those of ``events`` that occur, in a single scan."""
+_BILLING_EMISSIONS = (
+    _Emission("invoice_issued", "plan_list_price"),
+    _Emission(REVENUE_STATE, "revenue"),
+    _Emission("payment_shortfall", "unpaid", occurs="unpaid > 0"),
+    _Emission("cancellation", "1", occurs="is_cancel = 1"),
+    _Emission("auto_renew_off", "1", occurs="is_auto_renew = 0"),
+)
+_USAGE_EMISSIONS = (
+    _Emission("login", "num_unq"),
+    _Emission("usage_minutes", "total_secs / 60"),
+    _Emission("completion_rate", "CASE WHEN plays > 0 THEN num_100 / plays END"),
+)
+_PLAY_COUNTS = ("num_25", "num_50", "num_75", "num_985", "num_100")
+
+
+def _emit(raw: DataFrame, date_column: str, emissions: Sequence[_Emission]) -> DataFrame:
+    """Turn each raw row into those of ``emissions`` that occur, in a single scan."""
+    events = ", ".join(
+        f"struct('{event_type}' AS event_type, double({value}) AS event_value, {occurs} AS occurs)"
+        for event_type, value, occurs in emissions
+    )
     return (
         raw.withColumn("event_ts", utc_midnight(compact_date(date_column)))
-        .select(F.col("msno").alias("account_id"), "event_ts", F.inline(F.array(*events)))
+        .selectExpr("msno AS account_id", "event_ts", f"inline(array({events}))")
         .where("occurs")
         .drop("occurs")
     )
@@ -42,27 +59,17 @@ def _emit(raw: DataFrame, date_column: str, events: Sequence[Column]) -> DataFra
 
 def billing_events(transactions: DataFrame) -> DataFrame:
     """An invoice and a revenue state per transaction, plus any shortfall, cancellation or opt-out."""
-    price = F.col("plan_list_price")
-    unpaid = price.cast("double") - F.col("actual_amount_paid")
-    events = [
-        _event("invoice_issued", price),
-        _event(REVENUE_STATE, monthly_revenue(price, "payment_plan_days")),
-        _event("payment_shortfall", unpaid, unpaid > 0),
-        _event("cancellation", F.lit(1), F.col("is_cancel") == 1),
-        _event("auto_renew_off", F.lit(1), F.col("is_auto_renew") == 0),
-    ]
-    return _emit(transactions, "transaction_date", events)
+    amounts = {
+        "revenue": monthly_revenue("plan_list_price", "payment_plan_days"),
+        "unpaid": F.expr("double(plan_list_price) - actual_amount_paid"),
+    }
+    return _emit(transactions.withColumns(amounts), "transaction_date", _BILLING_EMISSIONS)
 
 
 def usage_events(usage: DataFrame) -> DataFrame:
     """A login, its minutes and its share of complete plays for every usage row."""
-    plays = reduce(add, [zero_if_null(name).cast("double") for name in _PLAY_COUNTS])
-    events = [
-        _event("login", F.col("num_unq")),
-        _event("usage_minutes", F.col("total_secs") / 60),
-        _event("completion_rate", F.when(plays > 0, F.col("num_100") / plays)),
-    ]
-    return _emit(usage, "usage_date", events)
+    plays = F.expr(" + ".join(f"coalesce({name}, 0D)" for name in _PLAY_COUNTS))
+    return _emit(usage.withColumn("plays", plays), "usage_date", _USAGE_EMISSIONS)
 
 
 def raw_events(transactions: DataFrame, usage: Sequence[DataFrame]) -> DataFrame:
@@ -70,26 +77,29 @@ def raw_events(transactions: DataFrame, usage: Sequence[DataFrame]) -> DataFrame
     return reduce(DataFrame.union, map(usage_events, usage), billing_events(transactions))
 
 
-def with_contract(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the account's ``started_at`` and ``ended_at`` to each event, and ``is_known``."""
-    spans = contract_spans(accounts).withColumn("is_known", F.lit(True))
-    return lookup(events, spans, ["account_id"], "left").fillna(False, ["is_known"])
+def with_contract(events: DataFrame, accounts: DataFrame, grace_days: int = 0) -> DataFrame:
+    """Add to each event its account's ``started_at``, ``ended_at`` and ``open_until``.
+
+    ``open_until`` is the end plus the grace period. ``is_known`` is null for an unknown account.
+    """
+    spans = contract_spans(accounts).withColumns(
+        {"open_until": add_days("ended_at", grace_days), "is_known": F.lit(True)}
+    )
+    return lookup(events, spans, "account_id", "left")
 
 
-def screen_events(
-    events: DataFrame, accounts: DataFrame, rules: BillingRules = BillingRules()
-) -> Screening:
+def screen_events(events: DataFrame, accounts: DataFrame, rules: BillingRules = BillingRules()) -> Screening:
     """Events with the reasons for which some fall outside a known account's contract."""
-    moment = F.col("event_ts")
-    too_late = moment > add_days("ended_at", rules.grace_days)
+    rows = with_contract(events, accounts, rules.grace_days)
+    rows = rows.withColumn("confirmed_at", add_days("ended_at", rules.renewal_days))
     reasons = {
-        "bad_date": moment.isNull(),
-        "unknown_account": ~F.col("is_known"),
-        "before_start": moment < F.col("started_at"),
-        "unconfirmed_end": too_late & (moment < add_days("ended_at", rules.renewal_days)),
-        "after_end": too_late,
+        "bad_date": "event_ts IS NULL",
+        "unknown_account": "is_known IS NULL",
+        "before_start": "event_ts < started_at",
+        "unconfirmed_end": "event_ts > open_until AND event_ts < confirmed_at",
+        "after_end": "event_ts > open_until",
     }
-    return Screening("events", with_contract(events, accounts), reasons, list(JOURNAL.columns))
+    return Screening("events", rows, reasons, list(JOURNAL.columns))
 
 
 def build_journal(
@@ -102,6 +112,17 @@ def build_journal(
     return screen_events(raw_events(transactions, usage), accounts, rules).store_kept()
 
 
+def journal_totals(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Each account with the number, time span and total value of its events."""
+    totals = events.groupBy("account_id").agg(
+        F.count("*").alias("events"),
+        F.min("event_ts").alias("first_event"),
+        F.max("event_ts").alias("last_event"),
+        F.sum("event_value").alias("value_total"),
+    )
+    return accounts.join(totals, "account_id", "left").fillna(0, ["events", "value_total"])
+
+
 def perturb_journal(
     events: DataFrame,
     copy_rate: float = 0.10,

@@ -1,4 +1,4 @@
-"""Measures of a ranking, and their comparison across scorers.
+"""Measures of a ranking: precision and recall within the call capacity, and ROC area.
 
 A ranking has ``account_id``, ``t0``, ``mrr``, ``y`` and ``score``, plus the key columns that tell
 several rankings apart. A measure that is undefined is null.
@@ -16,7 +16,6 @@ from holdfast.operators.ranking import calls_per_period
 from holdfast.settings import Settings
 
 RANKING_COLUMNS = ("account_id", "t0", "mrr", "y")
-BASELINE = "revenue"
 TIE_TOLERANCE = 1e-12
 
 
@@ -33,39 +32,40 @@ def precision_per_period(
 
 
 def _class_counts() -> list[Column]:
-    return [
-        F.count_if(F.col("y") == 1).alias("positives"),
-        F.count_if(F.col("y") == 0).alias("negatives"),
-    ]
+    return [F.expr("count_if(y = 1) AS positives"), F.expr("count_if(y = 0) AS negatives")]
 
 
 def _tied(counts: DataFrame) -> DataFrame:
     """Pairs of a positive and a negative that share a row of ``counts`` are half a win each."""
-    return counts.withColumn("wins", F.col("positives") / 2 * F.col("negatives"))
+    return counts.withColumn("wins", F.expr("positives / 2 * negatives"))
 
 
 def _merge_levels(levels: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
     """Merge ascending score levels: each positive also beats every negative of a lower level."""
-    lower = F.sum("negatives").over(Window.partitionBy(*keys).orderBy(level)) - F.col("negatives")
+    so_far = F.sum("negatives").over(Window.partitionBy(*keys).orderBy(level))
     return (
-        levels.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * lower)
+        levels.withColumn("negatives_so_far", so_far)
         .groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")])
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.expr("sum(wins + double(positives) * (negatives_so_far - negatives)) AS wins"),
+        )
     )
 
 
 def _area(totals: DataFrame) -> DataFrame:
-    pairs = F.col("positives").cast("double") * F.col("negatives")
-    return totals.withColumn("roc_auc", F.try_divide("wins", pairs)).drop("wins")
+    return totals.selectExpr("* EXCEPT (wins)", "try_divide(wins, double(positives) * negatives) AS roc_auc")
 
 
-def roc_auc(ranking: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roc_auc(ranking: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``roc_auc``; equal scores count half.
 
     Distinct scores are merged within slices and the slices within the ranking, so no ranking is
-    sorted in one task. ``ranking`` is scanned several times and should be a stored table.
+    sorted in one task. ``ranking`` is scanned several times and should be a stored table; giving
+    its number of ``rows`` saves one scan.
     """
-    sliced = with_slices(ranking.select(*keys, "score", "y"), [*keys, "score"])
+    sliced = with_slices(ranking.select(*keys, "score", "y"), ["score"], rows)
     per_score = _tied(sliced.groupBy(*keys, SLICE, "score").agg(*_class_counts()))
     return _area(_merge_levels(_merge_levels(per_score, [*keys, SLICE], "score"), keys, SLICE))
 
@@ -92,111 +92,20 @@ def roc_auc_approx(ranking: DataFrame, keys: Sequence[str], max_error: float = 0
     return estimates.join(too_coarse, list(keys), "left_anti").unionByName(redone)
 
 
-def ranking_metrics(ranking: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranking_metrics(periods: DataFrame, areas: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``weeks``, mean ``precision_at_k``, pooled ``recall_at_k`` and ``roc_auc`` of each ranking.
 
-    ``periods`` is the :func:`precision_per_period` of the same rankings.
+    Args:
+        periods: the :func:`precision_per_period` of the rankings.
+        areas: their :func:`roc_auc`.
     """
-    called = periods.groupBy(*keys).agg(
-        F.count("*").alias("weeks"),
-        F.avg("week_precision").alias("precision_at_k"),
-        F.sum("hits").alias("hits"),
-    )
-    recall = F.try_divide("hits", "positives").alias("recall_at_k")
-    measured = called.join(roc_auc(ranking, keys), list(keys))
-    return measured.select(*keys, "weeks", "precision_at_k", recall, "roc_auc")
-
-
-def summarise_folds(fold_metrics: DataFrame) -> DataFrame:
-    """Per scorer, unweighted means over the folds and the lift over the revenue ranking."""
-    baseline = fold_metrics.where(F.col("scorer") == BASELINE).agg(F.avg("precision_at_k"))
     return (
-        fold_metrics.groupBy("scorer")
-        .agg(
-            F.avg("precision_at_k").alias("precision_at_k"),
-            F.stddev_pop("precision_at_k").alias("precision_at_k_std"),
-            F.avg("recall_at_k").alias("recall_at_k"),
-            F.avg("roc_auc").alias("roc_auc"),
-            F.avg("test_positive_rate").alias("base_rate"),
-            F.count("*").alias("folds"),
-        )
-        .withColumn("lift_vs_revenue", F.try_divide("precision_at_k", baseline.scalar()))
-    )
-
-
-def _gains(measures: DataFrame, occasion: Sequence[str], value: str) -> DataFrame:
-    """Each scorer's ``gain`` over every other one on the same occasion.
-
-    ``measures`` has one row per scorer and occasion, so its size does not follow the data's.
-    """
-    rivals = measures.select(
-        *occasion, F.col("scorer").alias("baseline"), F.col(value).alias("baseline_value")
-    )
-    return (
-        measures.join(rivals, list(occasion))
-        .where(F.col("scorer") != F.col("baseline"))
-        .withColumn("gain", F.col(value) - F.col("baseline_value"))
-    )
-
-
-def compare_pairwise(periods: DataFrame) -> DataFrame:
-    """For each ordered pair of scorers, the gain fold by fold and week by week."""
-    folds = periods.groupBy("fold", "scorer").agg(F.avg("week_precision").alias("precision_at_k"))
-    by_fold = (
-        _gains(folds, ["fold"], "precision_at_k")
-        .groupBy("scorer", "baseline")
-        .agg(
-            F.avg("gain").alias("mean_gain"),
-            F.stddev_samp("gain").alias("gain_std"),
-            F.count_if(F.col("gain") > TIE_TOLERANCE).alias("folds_won"),
-        )
-    )
-    by_week = (
-        _gains(periods, ["fold", "period_start"], "week_precision")
-        .groupBy("scorer", "baseline")
+        periods.unionByName(areas, allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("weeks"),
-            F.count_if(F.col("gain") > 0).alias("weeks_won"),
-            F.min("week_precision").alias("worst_week"),
-            F.median("week_precision").alias("median_week"),
-            F.count_if(F.col("hits") == 0).alias("zero_weeks"),
+            F.count("week_precision").alias("weeks"),
+            F.avg("week_precision").alias("precision_at_k"),
+            F.try_divide(F.sum("hits"), F.max("positives")).alias("recall_at_k"),
+            F.max("roc_auc").alias("roc_auc"),
         )
     )
-    return by_fold.join(by_week, ["scorer", "baseline"])
-
-
-def leaderboard(summary: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Departures found per period by the best scorer, the best logistic one and the baseline."""
-    scorer = F.col("scorer")
-    contests = F.array(
-        F.lit("best"),
-        F.when(scorer.startswith("logistic"), "best_logistic"),
-        F.when(scorer == BASELINE, BASELINE),
-    )
-    best_first = Window.partitionBy("headline").orderBy(-F.round("precision_at_k", 12), scorer)
-    found = (F.col("precision_at_k") * settings.capacity).alias("departures_found")
-    return (
-        summary.withColumn("headline", F.explode(F.array_compact(contests)))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .select("headline", "scorer", "precision_at_k", found)
-    )
-
-
-def family_ablation(fold_metrics: DataFrame) -> DataFrame:
-    """Per fold, what trees add over a linear model and what all data adds over finance data."""
-    columns = {
-        "logistic_finance": "logistic_finance",
-        "boosted_finance": "boosted_finance",
-        "boosted_all": "boosted",
-    }
-    precisions = [
-        F.max(F.when(F.col("scorer") == scorer, F.col("precision_at_k"))).alias(column)
-        for column, scorer in columns.items()
-    ]
-    return (
-        fold_metrics.groupBy("fold", "test_rows")
-        .agg(*precisions)
-        .withColumn("model_gain", F.col("boosted_finance") - F.col("logistic_finance"))
-        .withColumn("data_gain", F.col("boosted_all") - F.col("boosted_finance"))
-    )

@@ -3,8 +3,10 @@
 A plain window sorts each group in a single task. Here the rows are first cut into *slices*:
 ranges of the sort order of about equal size, whose limits come from a small sample. A window runs
 inside each slice, and the few groups that span several slices add what their earlier slices held.
-The sample only balances the work; results are exact. Inputs are scanned several times and
-shuffled once, so pass a stored table rather than a costly plan. Every sort key is ascending.
+The sample only balances the work; results are exact.
+
+Every sort key is ascending. Inputs are scanned several times, so pass a stored table rather than
+a costly plan, and pass its number of ``rows`` where that is already known.
 """
 
 from __future__ import annotations
@@ -18,82 +20,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.functions.numeric import zero_if_null
-from holdfast.operators.joins import lookup
 from holdfast.session import shuffle_partitions
-from holdfast.sources.storage import materialize
 
 SLICE = "_slice"
 STEP_ROWS = "_step_rows"
 
-_GROUP = "_group"
+# Session setting for the size below which a slice is not worth a task of its own.
+MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
+
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 16
-_COPIES_PER_CHUNK = 100_000
 
 SortKeys = Sequence[Column | str]
 
 
 def sort_key(order: SortKeys) -> Column:
     """Pack ascending sort keys into one comparable value."""
-    columns = [F.col(key) if isinstance(key, str) else key for key in order]
-    return F.struct(*[column.alias(f"key_{place}") for place, column in enumerate(columns)])
+    fields = [part for at, key in enumerate(order) for part in (F.lit(f"key_{at}"), key)]
+    return F.named_struct(*fields)
 
 
-def _slice_limits(frame: DataFrame, key: Column) -> tuple[Column, int]:
-    """A sorted array literal of evenly spaced sampled keys, and its length."""
-    keys = frame.select(key.alias("key"))
-    wanted = shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION
-    fraction = min(1.0, wanted * _SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
-    spaced = F.filter(
-        F.sort_array(F.collect_list("key")), lambda _, place: place % _SAMPLED_ROWS_PER_SLICE == 0
-    )
-    listed, length = keys.sample(fraction, seed=0).agg(F.to_json(spaced), F.size(spaced)).first()
-    return F.sort_array(F.from_json(F.lit(listed), ArrayType(keys.schema[0].dataType))), length
+def _min_slice_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
 
+def _cut(frame: DataFrame, order: SortKeys, rows: int | None) -> DataFrame | None:
+    """Add ``SLICE`` and the constant array ``_limits``, or give None if one slice is enough."""
+    rows = frame.count() if rows is None else rows
+    most = shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION
+    slices = min(most, rows // _min_slice_rows(frame))
+    if slices <= 1:
+        return None
 
-def _slice_of(key: Column, limits: Column, length: int) -> Column:
-    """How many limits lie at or below the key, found by bisection."""
-    steps = [2**power for power in range(length.bit_length() - 1, -1, -1)] or [1]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda at, step: F.when(F.get(limits, at + step - 1) <= key, at + step).otherwise(at),
+    keyed = frame.withColumn("_key", sort_key(order))
+    sample = keyed.select("_key").sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    spaced = F.expr(
+        f"filter(sort_array(collect_list(_key)), (key, at) -> (at + 1) % {_SAMPLED_ROWS_PER_SLICE} = 0)"
     )
+    listed, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+    limits = F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema[0].dataType)))
 
+    # A bisection, unrolled into one projection per step so that it stays in generated code.
+    sliced = keyed.withColumns({"_limits": limits, SLICE: F.lit(0)})
+    for power in reversed(range(length.bit_length())):
+        ahead = f"{SLICE} + {2**power}"
+        sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, {SLICE})"))
+    # The generator keeps the optimizer from inlining the steps, which would triple with each one.
+    return sliced.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_key")
 
-def with_slices(frame: DataFrame, order: SortKeys) -> DataFrame:
+
+def with_slices(frame: DataFrame, order: SortKeys, rows: int | None = None) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order`` and is equal for equal keys."""
-    key = sort_key(order)
-    return frame.withColumn(SLICE, _slice_of(key, *_slice_limits(frame, key)))
+    sliced = _cut(frame, order, rows)
+    return frame.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.drop("_limits")
 
 
 def _sliced_with_carry(
-    frame: DataFrame, keys: Sequence[str], order: SortKeys, amounts: Mapping[str, Column]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: SortKeys,
+    amounts: Mapping[str, Column],
+    rows: int | None = None,
 ) -> DataFrame:
-    """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the earlier slices."""
-    group = sort_key(keys)
-    key = sort_key([group, *order])
-    limits, length = _slice_limits(frame, key)
-    sliced = frame.withColumns({_GROUP: group, SLICE: _slice_of(key, limits, length)})
-
-    # Only a group that holds a limit spans several slices, so both broadcasts have at most two
-    # rows per limit, however many groups there are.
-    spanning = frame.sparkSession.range(1).select(F.explode(limits["key_0"]).alias(_GROUP))
-    earlier = Window.partitionBy(_GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the group's earlier slices."""
+    carried = {name: f"_before_{name}" for name in amounts}
+    sliced = _cut(frame.withColumn("_group", sort_key(keys)), ["_group", *order], rows)
+    if sliced is None:
+        return frame.withColumns(dict.fromkeys([SLICE, *carried.values()], F.lit(0)))
+
+    # Only a group that holds a limit can span slices. So the carry has at most two rows per limit,
+    # however many groups there are.
+    holds_limit = f"_group IN (get(_limits, {SLICE} - 1).key_0, get(_limits, {SLICE}).key_0)"
+    earlier = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        sliced.join(F.broadcast(spanning), _GROUP, "left_semi")
-        .groupBy(_GROUP, SLICE)
+        sliced.where(holds_limit)
+        .groupBy("_group", SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(_GROUP, SLICE, *[F.sum(n).over(earlier).alias(f"_before_{n}") for n in amounts])
+        .select("_group", SLICE, *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
+    )
+    return sliced.join(F.broadcast(carry), ["_group", SLICE], "left").select(
+        *frame.columns, SLICE, *[zero_if_null(name).alias(name) for name in carried.values()]
     )
-    return sliced.join(F.broadcast(carry), [_GROUP, SLICE], "left").drop(_GROUP)
 
 
-def with_row_numbers(frame: DataFrame, keys: Sequence[str], order: SortKeys, name: str) -> DataFrame:
+def with_row_numbers(
+    frame: DataFrame, keys: Sequence[str], order: SortKeys, name: str, rows: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1 along ``order``, which should leave few ties."""
-    sliced = _sliced_with_carry(frame, keys, order, {"rows": F.lit(1)})
+    sliced = _sliced_with_carry(frame, keys, order, {"rows": F.lit(1)}, rows)
     within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return sliced.select(*frame.columns, (zero_if_null("_before_rows") + within).alias(name))
+    return sliced.select(*frame.columns, (F.expr("bigint(_before_rows)") + within).alias(name))
 
 
 def running_totals(
@@ -109,17 +126,16 @@ def running_totals(
     ``STEP_ROWS`` tells how many input rows each step stands for.
     """
     order = order or steps
-    carried = [f"_before_{name}" for name in amounts]
     so_far = (
         Window.partitionBy(*keys, SLICE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = [(zero_if_null(f"_before_{n}") + F.sum(n).over(so_far)).alias(n) for n in amounts]
+    totals = [(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in amounts]
     return (
         _sliced_with_carry(frame, keys, order, amounts)
-        .groupBy(*keys, SLICE, *steps, *carried)
-        .agg(F.count("*").alias(STEP_ROWS), *[F.sum(a).alias(n) for n, a in amounts.items()])
+        .groupBy(*keys, SLICE, *steps, *[f"_before_{name}" for name in amounts])
+        .agg(F.count("*").alias(STEP_ROWS), *[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(*keys, *steps, *totals, STEP_ROWS)
     )
 
@@ -129,42 +145,49 @@ def expand_copies(counted: DataFrame, copies: str, name: str) -> DataFrame:
 
     A row with very many copies is dealt out to several tasks in chunks.
     """
-    total, one = F.col(copies), F.lit(1).cast("bigint")
-    few = counted.where(total <= _COPIES_PER_CHUNK).withColumn("_first", one)
+    chunk = _min_slice_rows(counted)
+    few = counted.where(F.col(copies) <= chunk).withColumn("_first", F.expr("1L"))
     many = (
-        counted.where(total > _COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(F.sequence(one, total, one * _COPIES_PER_CHUNK)))
+        counted.where(F.col(copies) > chunk)
+        .withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {chunk}L))"))
         .repartition(shuffle_partitions(counted.sparkSession), "_first", *counted.columns)
     )
-    last = F.least(total, F.col("_first") + _COPIES_PER_CHUNK - 1)
-    return few.union(many).withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
+    numbers = F.expr(f"explode(sequence(_first, least({copies}, _first + {chunk} - 1)))")
+    return few.union(many).withColumn(name, numbers).drop("_first")
 
 
 def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    rows: int | None = None,
 ) -> DataFrame:
     """Per group, the count ``n`` of non-null values and their linearly interpolated quantiles.
 
-    Counting each slice tells which ones hold the wanted positions; only those are shuffled.
+    Counting each slice tells which ones hold the wanted positions, and only those are sorted.
+    This is for a fixed number of large groups, such as one per feature.
     """
-    present = frame.where(F.col(value).isNotNull()).select(*keys, value)
-    sliced = with_slices(present, [*keys, value])
-    positions = {name: share * (F.col("n") - 1) for name, share in probabilities.items()}
+    sliced = with_slices(frame.select(*keys, value).dropna(subset=value), [*keys, value], rows)
+    positions = {name: F.expr(f"{share}D * (n - 1)") for name, share in probabilities.items()}
 
     group = Window.partitionBy(*keys)
-    sizes = sliced.groupBy(*keys, SLICE).count()
-    sizes = sizes.withColumns(
-        {"n": F.sum("count").over(group), "_through": F.sum("count").over(group.orderBy(SLICE))}
-    ).withColumn("_before", F.col("_through") - F.col("count"))
+    sizes = (
+        sliced.groupBy(*keys, SLICE)
+        .count()
+        .withColumns({"n": F.sum("count").over(group), "_through": F.sum("count").over(group.orderBy(SLICE))})
+        .withColumn("_before", F.expr("_through - count"))
+    )
     holds_position = [
-        (F.col("_before") <= F.ceil(position)) & (F.floor(position) < F.col("_through"))
+        (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_through"))
         for position in positions.values()
     ]
+    # At most two slices per group and probability.
     wanted = sizes.where(reduce(or_, holds_position)).select(*keys, SLICE, "n", "_before")
 
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(value)
     ranked = (
-        lookup(sliced, materialize(wanted), [*keys, SLICE], "inner")
+        sliced.join(F.broadcast(wanted), [*keys, SLICE])
         .groupBy(*keys, SLICE, "n", "_before", value)
         .count()
         .withColumn("_through", F.col("_before") + F.sum("count").over(in_slice))

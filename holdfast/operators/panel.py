@@ -1,4 +1,8 @@
-"""The observation panel: which accounts are looked at on which dates, and with what outcome."""
+"""The observation panel: which accounts are looked at on which dates, and with what outcome.
+
+A *pair* is an account and an observation instant ``t0``. Features look at the time strictly before
+``t0``, and the label ``y`` at the time strictly after it.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_names import event_type_of, feature_names
-from holdfast.functions.numeric import zero_if_null
-from holdfast.functions.time import add_days, as_instant, each_instant, from_micros
-from holdfast.operators.accounts import contract_spans
+from holdfast.functions.time import (
+    add_days,
+    as_instant,
+    calendar_between,
+    each_instant,
+    from_micros,
+)
 from holdfast.operators.features import with_features, with_revenue
-from holdfast.operators.folds import Fold, Stretch, count_by_date, temporal_folds
+from holdfast.operators.folds import DateRange, Fold, count_by_date, temporal_folds
+from holdfast.scratch import materialize
 from holdfast.settings import Settings
-from holdfast.sources.storage import materialize
-
-_FALLS_ON = {
-    "daily": lambda moment: True,
-    "weekly": lambda moment: moment.weekday() == 0,
-    "monthly": lambda moment: moment.day == 1,
-}
-
-
-def calendar_between(
-    first: date | datetime, last: date | datetime, frequency: str = "weekly"
-) -> list[datetime]:
-    """Every day, Monday or first of the month from ``first`` through ``last``, at its time of day."""
-    first, last = as_instant(first), as_instant(last)
-    days = (first + timedelta(days=passed) for passed in range((last - first).days + 1))
-    return [moment for moment in days if _FALLS_ON[frequency](moment)]
 
 
 class Panel:
@@ -42,24 +35,22 @@ class Panel:
     it at extraction time, and would leak the future into past dates.
     """
 
-    def __init__(
-        self, accounts: DataFrame, events: DataFrame, settings: Settings = Settings()
-    ) -> None:
+    def __init__(self, accounts: DataFrame, events: DataFrame, settings: Settings = Settings()) -> None:
         self.accounts = accounts
         self.events = events
         self.settings = settings
         self.features = feature_names(settings.flow_types, settings.windows_days)
 
-    @cached_property
-    def _activity(self) -> DataFrame:
-        """First and last event per id: one scan serves both the calendar and eligibility."""
-        extremes = F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
-        return materialize(self.events.groupBy("account_id").agg(*extremes))
+    def with_accounts(self, accounts: DataFrame) -> Panel:
+        """The same journal and calendar with another account table."""
+        other = Panel(accounts, self.events, self.settings)
+        other._journal_span = self._journal_span
+        return other
 
     @cached_property
     def _journal_span(self) -> tuple[datetime, datetime] | None:
-        extremes = F.unix_micros(F.min("first_seen")), F.unix_micros(F.max("last_seen"))
-        first, last = self._activity.agg(*extremes).first()
+        extremes = self.events.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))")
+        first, last = extremes.first()
         return None if first is None else (from_micros(first), from_micros(last))
 
     @cached_property
@@ -80,59 +71,76 @@ class Panel:
 
     @property
     def scoring_instant(self) -> datetime:
-        """The default scoring instant: the last one the journal allows."""
+        """The default scoring instant: the last one that the journal allows."""
         if not self.calendar:
             raise ValueError("the journal is too short for any observation date")
         return self.calendar[-1]
 
+    @cached_property
+    def _lifespans(self) -> DataFrame:
+        """Per id, its earliest start, its latest end and its first event, in a single shuffle."""
+        return (
+            self.accounts.select("account_id", "started_at", "ended_at")
+            .unionByName(self.events.select("account_id", "event_ts"), allowMissingColumns=True)
+            .where("account_id IS NOT NULL")
+            .groupBy("account_id")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.min("event_ts").alias("first_seen"),
+            )
+        )
+
     def eligible_pairs(self, calendar: Sequence[datetime] | None = None) -> DataFrame:
-        """Accounts that are old enough, have been seen and are not confirmed gone, per instant."""
-        t0 = F.col("t0")
-        confirmed_gone = add_days("ended_at", self.settings.confirmation_delay_days)
+        """Per instant, the accounts that are old enough, have been seen and are not confirmed gone."""
+        milestones = {
+            "old_enough_at": add_days("started_at", self.settings.min_age_days),
+            "confirmed_gone_at": add_days("ended_at", self.settings.confirmation_delay_days),
+        }
         return (
-            contract_spans(self.accounts)
-            .join(self._activity, "account_id")
+            self._lifespans.withColumns(milestones)
             .withColumn("t0", each_instant(self.calendar if calendar is None else calendar))
-            .where(t0 >= add_days("started_at", self.settings.min_age_days))
-            .where(t0 > F.col("first_seen"))
-            .where(F.col("ended_at").isNull() | (t0 < confirmed_gone))
+            .where("t0 >= old_enough_at AND t0 > first_seen AND (ended_at IS NULL OR t0 < confirmed_gone_at)")
             .select("account_id", "t0", "started_at", "ended_at")
         )
 
-    def _known(self, calendar: Sequence[datetime] | None) -> list[datetime]:
+    def _with_known_outcome(self, calendar: Sequence[datetime] | None) -> list[datetime]:
         known = self.labelled_calendar
         return known if calendar is None else sorted(set(known) & set(calendar))
 
     def labelled_pairs(self, calendar: Sequence[datetime] | None = None) -> DataFrame:
         """Eligible pairs with ``y``. A pair whose outcome is still open is left out, not called 0."""
-        ended, t0 = F.col("ended_at"), F.col("t0")
-        leaves = (ended > t0) & (ended <= add_days(t0, self.settings.horizon_days))
-        label = zero_if_null(leaves.cast("bigint"))
-        return self.eligible_pairs(self._known(calendar)).withColumn("y", label)
+        return (
+            self.eligible_pairs(self._with_known_outcome(calendar))
+            .withColumn("horizon", add_days("t0", self.settings.horizon_days))
+            .selectExpr("* EXCEPT (horizon)", "if(ended_at > t0 AND ended_at <= horizon, 1L, 0L) AS y")
+        )
 
     def labelled_grid(self) -> DataFrame:
         """``account_id``, ``t0``, ``y`` and ``mrr``, the revenue in force or 0 when unknown."""
-        pairs = self.labelled_pairs().select("account_id", "t0", "y")
-        priced = with_revenue(pairs, self.events, self.labelled_calendar)
-        return priced.select(*pairs.columns, zero_if_null("revenue").alias("mrr"))
+        priced = with_revenue(self.labelled_pairs(), self.events, self.labelled_calendar)
+        return priced.selectExpr("account_id", "t0", "y", "coalesce(revenue, 0D) AS mrr")
 
     def _with_features(
         self, pairs: DataFrame, calendar: Sequence[datetime], needed: Sequence[str] | None
     ) -> DataFrame:
-        kinds = {event_type_of(name) for name in needed or self.features}
-        flow_types = tuple(kind for kind in self.settings.flow_types if kind in kinds)
+        in_use = {event_type_of(name) for name in needed or self.features}
+        flow_types = tuple(event_type for event_type in self.settings.flow_types if event_type in in_use)
         settings = replace(self.settings, flow_types=flow_types)
-        return with_features(pairs, self.events, calendar, settings).drop("started_at", "ended_at")
+        return with_features(pairs.drop("ended_at"), self.events, calendar, settings)
 
     def training_set(
         self, calendar: Sequence[datetime] | None = None, needed: Sequence[str] | None = None
     ) -> DataFrame:
         """``account_id``, ``t0``, ``y`` and the features of every labelled pair.
 
-        ``calendar`` narrows the dates. ``needed`` names the features a model asks for, so that
-        event types it never looks at are not read.
+        Args:
+            calendar: the dates to compute, by default all whose outcomes are known.
+            needed: the features that a model asks for. Event types that it never looks at are
+                then not read.
         """
-        return self._with_features(self.labelled_pairs(calendar), self._known(calendar), needed)
+        known = self._with_known_outcome(calendar)
+        return self._with_features(self.labelled_pairs(known), known, needed)
 
     @cached_property
     def stored_training_set(self) -> DataFrame:
@@ -142,13 +150,18 @@ class Panel:
     def scoring_set(
         self, moments: Sequence[date | datetime] | None = None, needed: Sequence[str] | None = None
     ) -> DataFrame:
-        """``account_id``, ``t0`` and the features of the accounts eligible at the given instants."""
+        """``account_id``, ``t0`` and the features of the accounts eligible at the given instants.
+
+        Args:
+            moments: by default the journal's last observation instant. A date means midnight UTC.
+            needed: as for :meth:`training_set`.
+        """
         chosen = [self.scoring_instant] if moments is None else moments
         calendar = sorted({as_instant(moment) for moment in chosen})
         return self._with_features(self.eligible_pairs(calendar), calendar, needed)
 
     @cached_property
-    def history(self) -> Stretch:
+    def history(self) -> DateRange:
         """The dates of the labelled grid, with their numbers of rows and positives."""
         return count_by_date(self.labelled_pairs())
 
@@ -160,5 +173,5 @@ class Panel:
 
 def flow_types_present(events: DataFrame, settings: Settings = Settings()) -> tuple[str, ...]:
     """The flow types that occur in a journal; few sources fill the whole vocabulary."""
-    kinds = events.select("event_type").where(F.col("event_type").isin(*settings.flow_types))
-    return tuple(sorted(row.event_type for row in kinds.distinct().collect()))
+    flows = events.select("event_type").where(F.col("event_type").isin(*settings.flow_types))
+    return tuple(sorted(row.event_type for row in flows.distinct().collect()))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import nulls_last, zero_if_null
-from holdfast.functions.time import add_days, calendar_week, instant, utc_date
-from holdfast.layouts import EVENT_FAMILIES, JOURNAL, REVENUE_STATE
+from holdfast.functions.time import as_instant, instant, utc_date
+from holdfast.layouts import EVENT_FAMILIES, JOURNAL
 from holdfast.operators.accounts import contract_spans
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import STEP_ROWS, expand_copies, running_totals
@@ -19,66 +18,60 @@ ACTIVE_DAYS_WINDOW = 30
 RECENT_FINANCE_EVENTS = 15
 
 
-def known_before(
-    events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None
-) -> DataFrame:
+def known_before(events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None) -> DataFrame:
     """The events with an id strictly before the cutoff; ``only`` lists the ``account_id`` to keep."""
-    known = events.where(F.col("account_id").isNotNull() & (F.col("event_ts") < instant(cutoff)))
+    known = events.where("account_id IS NOT NULL").where(F.col("event_ts") < instant(cutoff))
     if only is None:
         return known
-    return lookup(known, only.select("account_id").distinct(), ["account_id"], "left_semi")
+    return lookup(known, only.select("account_id").distinct(), "account_id", "left_semi")
 
 
-def account_history(
-    events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None
-) -> DataFrame:
+def account_history(events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None) -> DataFrame:
     """Each account's events before the cutoff, numbered in time order by ``seq``."""
     event = ["event_ts", "event_type", "event_value"]
-    order = [
-        F.unix_micros("event_ts"),
-        *nulls_last(F.col("event_type")),
-        *nulls_last(-F.col("event_value")),
-    ]
+    order = ["event_ts", *nulls_last("event_type"), *nulls_last(F.negative("event_value"))]
     # Equal events travel as one row and take their consecutive numbers afterwards.
     known = known_before(events, cutoff, only)
     counted = running_totals(known, ["account_id"], event, {"so_far": F.lit(1)}, order)
-    seq = F.col("so_far") - F.col(STEP_ROWS) + F.col("copy")
-    return expand_copies(counted, STEP_ROWS, "copy").select(*JOURNAL.columns, seq.alias("seq"))
+    copies = expand_copies(counted, STEP_ROWS, "copy")
+    return copies.selectExpr(*JOURNAL.columns, f"so_far - {STEP_ROWS} + copy AS seq")
 
 
-def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | datetime) -> DataFrame:
-    """One line per account: tenure, last login, last invoice and the warnings it has given."""
-
-    def of_type(event_type: str) -> Column:
-        return F.col("event_type") == event_type
-
-    today = utc_date(instant(cutoff))
+def _habits(known: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per account, its logins and the warnings that it has given."""
+    is_login = F.col("event_type") == "login"
+    is_recent = F.col("event_ts") >= instant(cutoff - timedelta(days=ACTIVE_DAYS_WINDOW))
     day = utc_date("event_ts")
-    recent = F.col("event_ts") >= add_days(instant(cutoff), -ACTIVE_DAYS_WINDOW)
     # One bit per recent day counts distinct days without a second shuffle.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(today, day))
-    active_days = F.bit_count(F.bit_or(F.when(of_type("login") & recent, day_bit)))
-
-    known = known_before(events, cutoff)
-    habits = (
-        known.where(F.col("event_type").isin("login", "cancellation", "auto_renew_off"))
+    day_bit = F.call_function("shiftleft", F.expr("1L"), F.datediff(F.lit(cutoff.date()), day))
+    return (
+        known.where("event_type IN ('login', 'cancellation', 'auto_renew_off')")
         .groupBy("account_id")
         .agg(
-            F.max(F.when(of_type("login"), day)).alias("last_login"),
-            active_days.cast("bigint").alias("active_days"),
-            F.count_if(of_type("cancellation")).alias("cancellations"),
-            F.count_if(of_type("auto_renew_off")).alias("auto_renew_offs"),
+            F.max(F.when(is_login, day)).alias("last_login"),
+            F.bit_count(F.bit_or(F.when(is_login & is_recent, day_bit))).cast("bigint").alias("active_days"),
+            F.expr("count_if(event_type = 'cancellation') AS cancellations"),
+            F.expr("count_if(event_type = 'auto_renew_off') AS auto_renew_offs"),
         )
     )
-    invoices = (
-        known.where(of_type("invoice_issued"))
+
+
+def _last_invoices(known: DataFrame) -> DataFrame:
+    return (
+        known.where("event_type = 'invoice_issued'")
         .groupBy("account_id")
         .agg(F.max(F.struct("event_ts", "event_value")).alias("invoice"))
     )
+
+
+def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | datetime) -> DataFrame:
+    """One line per account: tenure, last login, last invoice and the warnings that it has given."""
+    cutoff = as_instant(cutoff)
+    known, today = known_before(events, cutoff), F.lit(cutoff.date())
     return (
         contract_spans(accounts)
-        .join(habits, "account_id", "left")
-        .join(invoices, "account_id", "left")
+        .join(_habits(known, cutoff), "account_id", "left")
+        .join(_last_invoices(known), "account_id", "left")
         .select(
             "account_id",
             utc_date("started_at").alias("registered"),
@@ -94,41 +87,6 @@ def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | date
     )
 
 
-def _attributable(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """The events of some types that have both an account and a time."""
-    located = F.col("account_id").isNotNull() & F.col("event_ts").isNotNull()
-    return events.where(located & F.col("event_type").isin(*event_types))
-
-
-def weekly_activity(
-    events: DataFrame, event_types: Sequence[str] = EVENT_FAMILIES["PRODUCT"]
-) -> DataFrame:
-    """Count and total per account, Monday-to-Sunday week and type. ``events`` may be a stream."""
-    return (
-        _attributable(events, event_types)
-        .groupBy("account_id", calendar_week("event_ts").alias("week_start"), "event_type")
-        .agg(F.count("*").alias("events"), zero_if_null(F.sum("event_value")).alias("total"))
-    )
-
-
-def current_revenue(events: DataFrame) -> DataFrame:
-    """Each account's latest revenue; the largest on a shared instant. ``events`` may be a stream."""
-    return (
-        _attributable(events, [REVENUE_STATE])
-        .where(F.col("event_value").isNotNull())
-        .groupBy("account_id")
-        .agg(F.max(F.struct("event_ts", "event_value")).alias("latest"))
-        .selectExpr("account_id", "latest.event_value AS revenue", "latest.event_ts AS known_since")
-    )
-
-
-def cumulative_journal(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """Running count and sum per account and type; the events of one instant enter together."""
-    amounts = {"running_count": F.lit(1), "running_sum": zero_if_null("event_value")}
-    flows = _attributable(events, event_types)
-    return running_totals(flows, ["account_id", "event_type"], ["event_ts"], amounts).drop(STEP_ROWS)
-
-
 def recent_finance_events(
     events: DataFrame, cutoff: date | datetime, limit: int = RECENT_FINANCE_EVENTS
 ) -> DataFrame:

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import zero_if_null
-from holdfast.functions.time import add_days, instant
+from holdfast.functions.time import instant, utc_date
 from holdfast.layouts import ACCOUNTS, CALL_LIST, FACTOR_COLUMNS, JOURNAL, Layout
-from holdfast.operators.joins import lookup
 from holdfast.operators.journal import with_contract
-from holdfast.session import concurrently, small_table
+from holdfast.scratch import materialize
+from holdfast.session import small_table
 from holdfast.settings import Settings
-from holdfast.sources.storage import materialize
 
 SAMPLE_IDS = 5
 
@@ -29,29 +26,46 @@ class ContractBreach(ValueError):
     """Raised by a blocking check. ``breaches`` holds the rows of its report."""
 
     def __init__(self, subject: str, breaches: Sequence[Row]) -> None:
-        lines = [", ".join(f"{k}={v}" for k, v in row.asDict().items()) for row in breaches]
+        lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in breaches]
         super().__init__("\n  ".join([f"{subject} breaks its contract:", *sorted(lines)]))
         self.breaches = list(breaches)
 
 
-class Rule(NamedTuple):
-    """A named requirement, what breaking it means, and the condition that finds such rows."""
+class Invariant(NamedTuple):
+    """A named requirement, what breaking it means, and the SQL condition that finds such rows."""
 
-    invariant: str
+    name: str
     message: str
-    broken: Column
+    broken: str
+
+
+_ACCOUNT_INVARIANTS = (
+    Invariant("ended_after_start", "the account ends at or before its start", "ended_at <= started_at"),
+    Invariant("started_at_not_in_future", "the start lies in the future", "started_at > checked_at"),
+    Invariant("ended_at_not_in_future", "the end lies in the future", "ended_at > checked_at"),
+    Invariant("mrr_non_negative", "the revenue is negative", "mrr < 0"),
+)
+_EVENT_INVARIANTS = (
+    Invariant("event_after_start", "the event precedes its account's start", "event_ts < started_at"),
+    Invariant("event_before_end", "the event follows its account's end", "event_ts > open_until"),
+)
+# These two can only be judged when the account table has its id column. Every row of an id is
+# counted for the first, and the count stands as a breach only above one.
+_UNIQUE_ID = Invariant("account_id_unique", "the id occurs more than once", "true")
+_KNOWN_ACCOUNT = Invariant(
+    "account_exists", "the event belongs to no account", "account_id IS NOT NULL AND is_known IS NULL"
+)
 
 
 def _unzoned(frame: DataFrame, layout: Layout) -> list[str]:
     """Declared instants that the frame holds as something else, such as zone-less timestamps."""
-    declared = layout.columns
-    return [n for n, kind in frame.dtypes if declared.get(n) == "timestamp" and kind != "timestamp"]
+    instants = [name for name, kind in layout.columns.items() if kind == "timestamp"]
+    return [name for name, kind in frame.dtypes if name in instants and kind != "timestamp"]
 
 
 def _schema_findings(frame: DataFrame, layout: Layout) -> DataFrame:
     """``invariant``, ``message`` and ``violations`` for what is wrong with the columns as such."""
-    core = [name for name in layout.columns if name not in layout.may_be_absent]
-    missing = [name for name in core if name not in frame.columns]
+    missing = [name for name in layout.core_columns if name not in frame.columns]
     extra = [name for name in frame.columns if name not in layout.columns]
     unzoned = _unzoned(frame, layout)
     rows = frame.count() if unzoned else 0
@@ -62,196 +76,160 @@ def _schema_findings(frame: DataFrame, layout: Layout) -> DataFrame:
     ]
     return small_table(
         frame.sparkSession,
-        [{"invariant": i, "message": m, "violations": count} for i, m, count in findings if count],
+        [{"invariant": name, "message": text, "violations": count} for name, text, count in findings if count],
         "invariant string, message string, violations bigint",
     )
 
 
-def _checkable(frame: DataFrame, layout: Layout) -> tuple[DataFrame, list[Rule]]:
-    """The frame in its declared layout, and the null and closed-set rules of its own columns.
+def _conformed(frame: DataFrame, layout: Layout) -> DataFrame:
+    """The frame in its declared layout, with ``<column>_is_null`` for each column that it has.
 
     Missing and zone-less columns become nulls, so that no comparison rests on a guess.
     """
     present = [name for name in layout.columns if name in frame.columns]
     usable = set(present) - set(_unzoned(frame, layout))
-    required = [name for name in present if name not in layout.may_be_null]
-    conformed = frame.select(
-        *[n if n in usable else F.lit(None).cast(t).alias(n) for n, t in layout.columns.items()],
-        *[F.col(name).isNull().alias(f"{name}_is_null") for name in required],
+    return frame.selectExpr(
+        *[name if name in usable else f"{kind}(NULL) AS {name}" for name, kind in layout.columns.items()],
+        *[f"{name} IS NULL AS {name}_is_null" for name in present],
     )
-    rules = [Rule(f"{n}_not_null", f"{n} is null", F.col(f"{n}_is_null")) for n in required]
-    rules += [
-        Rule(f"{name}_in_nomenclature", f"{name} is not a known value", ~F.col(name).isin(*values))
-        for name, values in layout.closed_sets.items()
-    ]
-    return conformed, rules
 
 
-def _tally(rules: Sequence[Rule]) -> list[Column]:
-    """Per rule, an aggregate of its name, its message and the number of rows that break it."""
-    return [_finding(rule.invariant, rule.message, F.count_if(rule.broken)) for rule in rules]
+def _column_invariants(frame: DataFrame, layout: Layout) -> list[Invariant]:
+    """The null and closed-set requirements of a layout, for rows of :func:`_conformed`."""
+    required = [name for name in layout.columns if name in frame.columns and name not in layout.may_be_null]
+    invariants = [Invariant(f"{name}_not_null", f"{name} is null", f"{name}_is_null") for name in required]
+    for name, values in layout.closed_sets.items():
+        unknown = f"{name} NOT IN ({', '.join(map(repr, values))})"
+        invariants.append(Invariant(f"{name}_in_nomenclature", f"{name} is not a known value", unknown))
+    return invariants
 
 
-def _finding(invariant: str, message: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(invariant).alias("invariant"),
-        F.lit(message).alias("message"),
-        violations.cast("bigint").alias("violations"),
-    )
+def _account_invariants(accounts: DataFrame) -> list[Invariant]:
+    by_id = [_UNIQUE_ID] if "account_id" in accounts.columns else []
+    return [*_column_invariants(accounts, ACCOUNTS), *_ACCOUNT_INVARIANTS, *by_id]
 
 
-def check_columns(frame: DataFrame, layout: Layout) -> DataFrame:
-    """Missing, undeclared and zone-less columns, nulls and unknown categories of one table."""
-    conformed, rules = _checkable(frame, layout)
-    by_value = conformed.agg(F.array(*_tally(rules)).alias("found")).select(F.inline("found"))
-    findings = _schema_findings(frame, layout).unionByName(by_value)
-    return findings.where(F.col("violations") > 0).drop("message")
+def _event_invariants(events: DataFrame, accounts: DataFrame) -> list[Invariant]:
+    by_id = [_KNOWN_ACCOUNT] if "account_id" in accounts.columns else []
+    return [*_column_invariants(events, JOURNAL), *_EVENT_INVARIANTS, *by_id]
 
 
-def check_accounts(accounts: DataFrame, now: datetime) -> DataFrame:
-    """Per broken rule and account id, the ``message`` and the number of offending rows."""
-    conformed, rules = _checkable(accounts, ACCOUNTS)
-    started, ended = F.col("started_at"), F.col("ended_at")
-    rules += [
-        Rule("ended_after_start", "the account ends at or before its start", ended <= started),
-        Rule("started_at_not_in_future", "the start lies in the future", started > instant(now)),
-        Rule("ended_at_not_in_future", "the end lies in the future", ended > instant(now)),
-        Rule("mrr_non_negative", "the revenue is negative", F.col("mrr") < 0),
-    ]
-    findings = _tally(rules)
-    if "account_id" in accounts.columns:
-        copies = F.when(F.count("*") > 1, F.count("*"))
-        findings.append(_finding("account_id_unique", "the id occurs more than once", copies))
+def _count_breaches(rows: DataFrame, invariants: Sequence[Invariant], keys: Sequence[str]) -> DataFrame:
+    """``violations`` per broken ``invariant`` and keys. Sound rows are dropped before the shuffle."""
+    any_broken = " OR ".join(f"({invariant.broken})" for invariant in invariants)
+    names = ", ".join(f"if({invariant.broken}, '{invariant.name}', NULL)" for invariant in invariants)
     return (
-        conformed.groupBy("account_id")
-        .agg(F.array(*findings).alias("found"))
-        .select("account_id", F.inline("found"))
-        .where(F.col("violations") > 0)
-        .select("invariant", "account_id", "violations", "message")
+        rows.where(any_broken)
+        .selectExpr(f"explode(array({names})) AS invariant", *keys)
+        .where("invariant IS NOT NULL")
+        .groupBy("invariant", *keys)
+        .agg(F.count("*").alias("violations"))
     )
 
 
-def event_breaches(events: DataFrame, accounts: DataFrame, grace_days: int = 0) -> DataFrame:
-    """One row per event and rule it breaks. ``events`` may be a stream."""
-    conformed, rules = _checkable(events, JOURNAL)
-    moment = F.col("event_ts")
-    rules += [
-        Rule("event_after_start", "the event precedes its account", moment < F.col("started_at")),
-        Rule(
-            "event_before_end",
-            "the event follows its account's end",
-            moment > add_days("ended_at", grace_days),
-        ),
-    ]
-    if "account_id" in accounts.columns:
-        orphan = F.col("account_id").isNotNull() & ~F.col("is_known")
-        rules.append(Rule("account_exists", "the event belongs to no account", orphan))
-    findings = F.array(*[_finding(*rule) for rule in rules])
-    return (
-        with_contract(conformed, _checkable(accounts, ACCOUNTS)[0])
-        .where(reduce(or_, [rule.broken for rule in rules]))
-        .select("account_id", "event_ts", F.inline(findings))
-        .where(F.col("violations") > 0)
-        .drop("violations")
-    )
+def _block_on(report: DataFrame, subject: str) -> None:
+    """Raise if a report, which has one row per invariant, shows any violation."""
+    breaches = report.where("violations > 0").collect()
+    if breaches:
+        raise ContractBreach(subject, breaches)
 
 
-def check_events(events: DataFrame, accounts: DataFrame, grace_days: int = 0) -> DataFrame:
-    """Per broken rule and account id, the ``message`` and the number of offending events."""
-    return (
-        event_breaches(events, accounts, grace_days)
-        .groupBy("invariant", "account_id", "message")
-        .agg(F.count("*").alias("violations"))
-        .select("invariant", "account_id", "violations", "message")
-    )
+def check_columns(frame: DataFrame, layout: Layout) -> DataFrame:
+    """Missing, undeclared and zone-less columns, nulls and unknown categories of one table."""
+    by_value = _count_breaches(_conformed(frame, layout), _column_invariants(frame, layout), [])
+    return _schema_findings(frame, layout).drop("message").unionByName(by_value)
+
+
+def check_accounts(accounts: DataFrame, now: datetime) -> DataFrame:
+    """The number of offending rows per broken invariant and account id."""
+    rows = _conformed(accounts, ACCOUNTS).withColumn("checked_at", instant(now))
+    counts = _count_breaches(rows, _account_invariants(accounts), ["account_id"])
+    return counts.where(f"invariant != '{_UNIQUE_ID.name}' OR violations > 1")
 
 
-def _per_rule(per_account: DataFrame) -> DataFrame:
-    """Total each rule's violations and name the few smallest offending ids."""
-    per_account = materialize(per_account)
-    place = F.row_number().over(Window.partitionBy("invariant").orderBy("account_id"))
+def check_events(
+    events: DataFrame, accounts: DataFrame, grace_days: int = 0, per: str = "account_id"
+) -> DataFrame:
+    """The number of offending events per broken invariant and ``account_id`` or UTC ``event_date``."""
+    rows = with_contract(_conformed(events, JOURNAL), _conformed(accounts, ACCOUNTS), grace_days)
+    rows = rows.withColumn("event_date", utc_date("event_ts"))
+    return _count_breaches(rows, _event_invariants(events, accounts), [per])
+
+
+def _per_invariant(per_account: DataFrame) -> DataFrame:
+    """Total each invariant's violations and name the few smallest offending ids."""
+    keys = ["table_name", "invariant", "message"]
+    # Spark applies this limit in every map task, so no invariant's ids are gathered in one place.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("account_id")))
     samples = (
-        per_account.where(F.col("account_id").isNotNull())
-        .withColumn("place", place)
-        .where(F.col("place") <= SAMPLE_IDS)
-        .groupBy("invariant")
+        per_account.withColumn("place", place)
+        .where(f"place <= {SAMPLE_IDS}")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("account_id")).alias("sample_ids"))
     )
-    totals = per_account.groupBy("invariant", "message").agg(F.sum("violations").alias("violations"))
-    return totals.join(samples, "invariant", "left")
+    return per_account.groupBy(*keys).agg(F.sum("violations").alias("violations")).join(samples, keys)
 
 
-def _block_on(report: DataFrame, subject: str) -> None:
-    breaches = report.where(F.col("violations") > 0).collect()
-    if breaches:
-        raise ContractBreach(subject, breaches)
+def _explained(counts: DataFrame, layout: Layout, invariants: Sequence[Invariant]) -> DataFrame:
+    """Add ``table_name`` and each invariant's ``message``."""
+    messages = F.create_map(*[F.lit(text) for one in invariants for text in (one.name, one.message)])
+    return counts.withColumns({"table_name": F.lit(layout.name), "message": messages[F.col("invariant")]})
 
 
 def validate_dataset(
-    accounts: DataFrame,
-    events: DataFrame,
-    now: datetime,
-    blocking: bool = False,
-    grace_days: int = 0,
+    accounts: DataFrame, events: DataFrame, now: datetime, blocking: bool = False, grace_days: int = 0
 ) -> DataFrame:
-    """One row per table and broken rule. With ``blocking``, any row raises ContractBreach."""
-
-    def table_report(frame: DataFrame, layout: Layout, per_account: DataFrame) -> DataFrame:
-        no_ids = F.array().cast("array<string>")
-        return (
-            _per_rule(per_account)
-            .unionByName(_schema_findings(frame, layout), allowMissingColumns=True)
-            .select(
-                F.lit(layout.name).alias("table_name"),
-                "invariant",
-                "message",
-                "violations",
-                F.coalesce("sample_ids", no_ids).alias("sample_ids"),
-            )
-        )
+    """One row per table and broken invariant, with its count and a few offending ids.
 
-    of_accounts, of_events = concurrently(
-        accounts.sparkSession,
-        [
-            lambda: table_report(accounts, ACCOUNTS, check_accounts(accounts, now)),
-            lambda: table_report(events, JOURNAL, check_events(events, accounts, grace_days)),
-        ],
+    Args:
+        now: the instant after which an account's dates lie in the future.
+        blocking: raise :class:`ContractBreach` with the full report if it has any row.
+        grace_days: how long after an account's end its events are still valid.
+    """
+    of_accounts = _explained(check_accounts(accounts, now), ACCOUNTS, _account_invariants(accounts))
+    of_events = _explained(
+        check_events(events, accounts, grace_days), JOURNAL, _event_invariants(events, accounts)
     )
-    report = of_accounts.union(of_events)
+    of_schemas = [
+        _schema_findings(frame, layout).withColumns(
+            {"table_name": F.lit(layout.name), "sample_ids": F.array().cast("array<string>")}
+        )
+        for frame, layout in ((accounts, ACCOUNTS), (events, JOURNAL))
+    ]
+    of_values = _per_invariant(materialize(of_accounts.union(of_events)))
+    report = reduce(DataFrame.unionByName, of_schemas, of_values)
     if blocking:
         _block_on(report, "the dataset")
     return report
 
 
-def _call_list_rules(settings: Settings) -> Mapping[str, Column]:
+def _call_list_requirements(settings: Settings) -> dict[str, str]:
     """What every row of a call list must satisfy; a null verdict is a breach too."""
-    longest_factor = F.greatest(*[F.length(name) for name in FACTOR_COLUMNS])
+    lengths = ", ".join(f"length({name})" for name in FACTOR_COLUMNS)
     return {
-        "batch_id": F.col("batch_run_id").rlike(_UUID),
-        "account_id": F.col("account_id") != "",
-        "model_version": F.col("model_version") != "",
-        "decile": F.col("risk_decile").between(1, 10),
-        "mrr": F.col("mrr") >= 0,
-        "label_length": zero_if_null(longest_factor) <= settings.max_label_length,
+        "batch_id": f"batch_run_id RLIKE r'{_UUID}'",
+        "account_id": "account_id != ''",
+        "model_version": "model_version != ''",
+        "decile": "risk_decile BETWEEN 1 AND 10",
+        "mrr": "mrr >= 0",
+        "label_length": f"greatest(0, {lengths}) <= {settings.max_label_length}",
     }
 
 
-def check_call_list(
-    rows: DataFrame, settings: Settings = Settings(), blocking: bool = False
-) -> DataFrame:
-    """The violations of each export rule, zeros included. Ranks are checked per scoring date.
+def check_call_list(rows: DataFrame, settings: Settings = Settings(), blocking: bool = False) -> DataFrame:
+    """The ``violations`` of each export ``invariant``, zeros included.
 
-    With ``blocking``, any violation raises ContractBreach.
+    Each scoring date's ranks must run from 1 to its number of rows. With ``blocking``, any
+    violation raises :class:`ContractBreach`.
     """
-    batches = _checkable(rows, CALL_LIST)[0].withColumn("batch", F.struct("scoring_date"))
-    sizes = batches.groupBy("batch").agg(F.count("*").alias("size"))
-    held_rank = F.when(
-        F.col("priority_rank").between(1, F.col("size")), F.struct("batch", "priority_rank")
-    )
-    counts = lookup(batches, sizes, ["batch"], "inner").agg(
-        F.lit(rows.columns != list(CALL_LIST.columns)).cast("bigint").alias("columns"),
-        (F.count("*") - F.count_distinct(held_rank)).alias("rank_sequence"),
-        *[F.count_if(~met.eqNullSafe(True)).alias(n) for n, met in _call_list_rules(settings).items()],
+    batches = _conformed(rows, CALL_LIST).withColumn("batch", F.struct("scoring_date"))
+    # One row per scoring date.
+    sizes = F.broadcast(batches.groupBy("batch").agg(F.count("*").alias("size")))
+    held_ranks = "count(DISTINCT batch, if(priority_rank BETWEEN 1 AND size, priority_rank, NULL))"
+    counts = batches.join(sizes, "batch").selectExpr(
+        f"{int(rows.columns != list(CALL_LIST.columns))}L AS columns",
+        f"count(*) - {held_ranks} AS rank_sequence",
+        *[f"count_if(({met}) IS NOT TRUE) AS {name}" for name, met in _call_list_requirements(settings).items()],
     )
     report = counts.unpivot([], None, "invariant", "violations")
     if blocking:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.time import period_start
-from holdfast.operators.ordering import with_row_numbers
+from holdfast.operators.ordering import SortKeys, with_row_numbers
 from holdfast.settings import Settings
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def call_order() -> list[Column]:
+def call_order() -> SortKeys:
     """Ascending sort keys over ``score``, ``mrr`` and ``account_id``."""
-    return [-F.col("score"), -F.col("mrr"), F.col("account_id")]
+    return [F.negative("score"), F.negative("mrr"), "account_id"]
 
 
 def first_calls(scored: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
@@ -25,35 +26,43 @@ def first_calls(scored: DataFrame, keys: Sequence[str], capacity: int) -> DataFr
     Up to its group-limit threshold Spark keeps only that many rows per group in every map task.
     Longer lists are numbered slice by slice, so a group is never sorted whole in one task.
     """
-    order = [*call_order(), F.col("t0")]
+    order = [*call_order(), "t0"]
     if capacity <= int(scored.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         ranked = scored.withColumn("priority_rank", place)
     else:
         ranked = with_row_numbers(scored, keys, order, "priority_rank")
-    rank = F.col("priority_rank")
-    return ranked.where(rank <= capacity).withColumn("priority_rank", rank.cast("bigint"))
+    head = ranked.where(f"priority_rank <= {capacity}")
+    return head.withColumn("priority_rank", F.expr("bigint(priority_rank)"))
 
 
-def calls_per_period(
-    scored: DataFrame, keys: Sequence[str] = (), settings: Settings = Settings()
-) -> DataFrame:
-    """The rows a team would call in each scoring period, with ``period_start`` and their rank."""
+def calls_per_period(scored: DataFrame, keys: Sequence[str] = (), settings: Settings = Settings()) -> DataFrame:
+    """The rows that a team would call in each scoring period, with ``period_start`` and their rank."""
     dated = scored.withColumn("period_start", period_start("t0", settings.scoring_period))
-    return first_calls(dated, [*keys, "period_start"], settings.capacity)
+    return first_calls(dated, ["period_start", *keys], settings.capacity)
+
 
+def of_scoring_date(values: Mapping[date, int | str]) -> Column:
+    """The one of ``values`` that belongs to a row's ``scoring_date``."""
+    if not values:
+        return F.lit(None)
+    return F.create_map(*[F.lit(part) for entry in values.items() for part in entry])[F.col("scoring_date")]
 
-def with_priority(scored: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Rank every account of each ``t0``, adding ``priority_rank``, ``risk_decile`` and ``is_top_k``.
 
-    ``scored`` is scanned several times and should be a stored table.
+def with_priority(
+    scored: DataFrame, settings: Settings = Settings(), populations: Mapping[date, int] | None = None
+) -> DataFrame:
+    """Rank all accounts of each ``scoring_date``: ``priority_rank``, ``risk_decile`` and ``is_top_k``.
+
+    Args:
+        scored: a stored table, as it is scanned several times.
+        populations: the number of rows of each date, where the caller already has them.
     """
-    # One row per scoring instant.
-    sizes = F.broadcast(scored.groupBy("t0").agg(F.count("*").alias("population")))
-    return (
-        with_row_numbers(scored, ["t0"], call_order(), "priority_rank")
-        .join(sizes, "t0")
-        .withColumn("risk_decile", F.expr("(10 * priority_rank + population - 1) div population"))
-        .withColumn("is_top_k", F.col("priority_rank") <= settings.capacity)
-        .drop("population")
+    if populations is None:
+        populations = dict(scored.groupBy("scoring_date").count().collect())
+    ranked = with_row_numbers(scored, ["scoring_date"], call_order(), "priority_rank", sum(populations.values()))
+    return ranked.withColumn("population", of_scoring_date(populations)).selectExpr(
+        *ranked.columns,
+        "(10 * priority_rank + population - 1) div population AS risk_decile",
+        f"priority_rank <= {settings.capacity} AS is_top_k",
     )

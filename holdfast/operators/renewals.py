@@ -111,6 +111,27 @@ def churn_labels(transactions: DataFrame, rules: BillingRules = BillingRules())
     )
 
 
+def label_calendar(transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
+    """Each label month with the period that it looks back on, and how its memberships were judged."""
+    months = F.sequence(F.lit(rules.first_label_month), F.lit(rules.last_label_month), F.expr("INTERVAL 1 MONTH"))
+    calendar = transactions.sparkSession.range(1, numPartitions=1).select(F.explode(months).alias("label_month"))
+    verdicts = (
+        renewal_gaps(transactions, rules)
+        .groupBy("label_month")
+        .agg(
+            F.count("*").alias("candidates"),
+            F.count_if("is_churn").alias("churned"),
+            F.count_if("is_censored").alias("censored"),
+        )
+    )
+    return (
+        calendar.withColumns({"history_start": F.add_months("label_month", -1), "cutoff": F.date_sub("label_month", 1)})
+        .join(verdicts, "label_month", "left")
+        .fillna(0)
+        .withColumn("churn_rate", F.try_divide("churned", "candidates"))
+    )
+
+
 def termination_dates(labels: DataFrame) -> DataFrame:
     """End each account on the expiry of its first churn month. A later return does not undo it."""
     return (

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import materialize
+from holdfast.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -23,42 +23,46 @@ class Screening:
     Attributes:
         stage: name of the stage in logs and reports.
         rows: every input row, with whatever the reasons need to look at.
-        reasons: conditions by name; a row is dropped for the first one it meets.
+        reasons: SQL conditions by name; a row is dropped for the first one that it meets.
         columns: the columns that kept rows go on with.
     """
 
     stage: str
     rows: DataFrame
-    reasons: Mapping[str, Column]
+    reasons: Mapping[str, str]
     columns: Sequence[str]
 
-    def _judged(self) -> DataFrame:
-        verdicts = [F.when(met, F.lit(reason)) for reason, met in self.reasons.items()]
-        return self.rows.withColumn("outcome", F.coalesce(*verdicts, F.lit(KEPT)))
+    def _with_outcome(self) -> DataFrame:
+        cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in self.reasons.items())
+        return self.rows.withColumn("outcome", F.expr(f"CASE {cases} ELSE '{KEPT}' END"))
 
     def _counts(self) -> list[Column]:
-        return [F.count_if(F.col("outcome") == name).alias(name) for name in (*self.reasons, KEPT)]
+        return [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in (*self.reasons, KEPT)]
 
-    def _kept(self, judged: DataFrame) -> DataFrame:
-        return judged.where(F.col("outcome") == KEPT).select(*self.columns)
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"outcome = '{KEPT}'").select(*self.columns)
 
     def kept(self) -> DataFrame:
         """The rows that meet no reason."""
-        return self._kept(self._judged())
+        return self._kept(self._with_outcome())
 
     def store_kept(self, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
         """Store the kept rows and log every outcome's count, taken during the same pass."""
         observation = Observation()
-        stored = store(self._kept(self._judged().observe(observation, *self._counts())))
+        stored = store(self._kept(self._with_outcome().observe(observation, *self._counts())))
         # Spark may plan the observed step away once it learns that nothing comes out of it.
         if stored.isEmpty():
-            counts = self._judged().agg(*self._counts()).first().asDict()
+            counts = self._with_outcome().agg(*self._counts()).first().asDict()
         else:
             counts = observation.get
         logger.info("%s rows by outcome: %s", self.stage, counts)
         return stored
 
+    def materialized(self) -> Screening:
+        """The same screening with its input rows stored, for when both kept rows and counts are read."""
+        return replace(self, rows=materialize(self.rows))
+
     def report(self) -> DataFrame:
         """``stage``, ``outcome`` and ``row_count``, also for outcomes that no row has."""
-        counts = self._judged().agg(*self._counts()).unpivot([], None, "outcome", "row_count")
+        counts = self._with_outcome().agg(*self._counts()).unpivot([], None, "outcome", "row_count")
         return counts.select(F.lit(self.stage).alias("stage"), "outcome", "row_count")

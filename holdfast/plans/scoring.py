@@ -7,68 +7,74 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.time import as_instant, utc_date
+from holdfast.functions.time import as_instant, calendar_between, utc_date
 from holdfast.layouts import CALL_LIST
 from holdfast.models.inference import explain_by_origin
 from holdfast.models.registry import Registry, SavedModel
 from holdfast.operators import factors
 from holdfast.operators.call_list import summarise_call_list
-from holdfast.operators.fingerprint import ROW_HASHES, digest, hash_totals, with_row_hashes
-from holdfast.operators.panel import Panel, calendar_between
+from holdfast.operators.fingerprint import ROW_HASH, digest, hash_totals, with_row_hash
+from holdfast.operators.panel import Panel
 from holdfast.operators.quality import check_call_list
-from holdfast.operators.ranking import with_priority
+from holdfast.operators.ranking import of_scoring_date, with_priority
+from holdfast.scratch import materialize
 from holdfast.session import concurrently
 from holdfast.settings import Settings
 from holdfast.sources.datasets import Dataset
 from holdfast.sources.exports import FORMATS, Batch, BatchIdentity, ExportFolder
-from holdfast.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 _BATCH_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_OID, "holdfast.call_list")
 
 
+def _store_by_date(frame: DataFrame, dates: int) -> DataFrame:
+    """Materialize a frame so that reading one of several dates does not scan the others."""
+    return materialize(frame, "scoring_date" if dates > 1 else None)
+
+
 @dataclass(frozen=True)
 class ScoredAccounts:
-    """The ranked and explained accounts of one or more scoring dates."""
+    """The scored and explained accounts of one or more scoring dates.
 
-    ranked: DataFrame
+    Attributes:
+        explained: a stored table with each account's score and contributions, per date.
+        identities: the batch identity of each date.
+        reasons: the wording of the model's origins.
+    """
+
+    explained: DataFrame
     identities: Sequence[BatchIdentity]
+    model: SavedModel
     reasons: Sequence[factors.Reason]
-    threshold: float
     settings: Settings
 
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        threshold = self.model.significance_threshold
+        listed = factors.with_factors(self.explained, self.reasons, threshold, actionable_only=True)
+        populations = {one.scoring_date: one.row_count for one in self.identities}
+        batch_ids = {one.scoring_date: one.batch_run_id for one in self.identities}
+        return with_priority(listed, self.settings, populations).withColumns(
+            {"batch_run_id": of_scoring_date(batch_ids), "model_version": F.lit(self.model.version)}
+        )
+
     @property
     def rows(self) -> DataFrame:
         """The call lists of all dates."""
-        return self.ranked.select(*CALL_LIST.columns)
+        return self._ranked.selectExpr(*CALL_LIST.columns)
 
     def suggested_actions(self) -> DataFrame:
         """Each reason shown in the lists, with what the caller can do about it."""
-        return factors.suggested_actions(self.ranked, self.reasons, self.threshold)
-
-    def batch(self, identity: BatchIdentity) -> Batch:
-        """The list and contributions of one date."""
-        ranked = self.ranked.where(F.col("scoring_date") == identity.scoring_date)
-        contributions = factors.contribution_rows(ranked, self.reasons)
-        return Batch(identity, ranked.select(*CALL_LIST.columns), contributions)
-
-    def export(self, exports: ExportFolder, formats: Sequence[str] = FORMATS) -> None:
-        """Check every list against the export contract, then publish each under its date."""
-        _, summaries = concurrently(
-            exports.spark,
-            [
-                partial(check_call_list, self.rows, self.settings, blocking=True),
-                summarise_call_list(self.rows, ["scoring_date"]).collect,
-            ],
-        )
-        writes = [partial(exports.write, self.batch(one), formats) for one in self.identities]
-        concurrently(exports.spark, writes)
+        return factors.suggested_actions(self._ranked, self.reasons)
+
+    def _log_summaries(self, rows: DataFrame) -> None:
+        summaries = summarise_call_list(rows, ["scoring_date"]).collect()
         figures = {day: rest for day, *rest in summaries}
         for identity in self.identities:
             logger.info(
@@ -77,22 +83,40 @@ class ScoredAccounts:
                 *figures.get(identity.scoring_date, (0, 0, 0.0)),
             )
 
+    @cached_property
+    def batches(self) -> list[Batch]:
+        """Each date's list and contributions, once the lists have passed the export contract."""
+        rows = _store_by_date(self.rows, len(self.identities)).selectExpr(*CALL_LIST.columns)
+        check = partial(check_call_list, rows, self.settings, blocking=True)
+        concurrently(rows.sparkSession, [check, partial(self._log_summaries, rows)])
+
+        contributions = factors.contribution_rows(self.explained, self.reasons, ["scoring_date"])
+        of_dates = [F.col("scoring_date") == identity.scoring_date for identity in self.identities]
+        return [
+            Batch(identity, rows.where(of_date), contributions.where(of_date).drop("scoring_date"))
+            for identity, of_date in zip(self.identities, of_dates)
+        ]
+
+    def export(self, exports: ExportFolder, formats: Sequence[str] = FORMATS) -> list[Batch]:
+        """Publish each date's batch, and return the batches as stored."""
+        return concurrently(exports.spark, [partial(exports.write, batch, formats) for batch in self.batches])
+
 
 def _identities(explained: DataFrame, days: Sequence[date], model: SavedModel) -> list[BatchIdentity]:
     """Name each date's batch after the model, the date and everything that was scored."""
     totals = explained.groupBy("scoring_date").agg(*hash_totals()).collect()
-    scored = {day: sums for day, *sums in totals}
+    scored = dict.fromkeys(days, (0, None)) | {day: (rows, hashed) for day, rows, hashed in totals}
     return [
         BatchIdentity(
-            batch_run_id=str(uuid.uuid5(_BATCH_NAMESPACE, digest(model.version, day, scored.get(day)))),
+            batch_run_id=str(uuid.uuid5(_BATCH_NAMESPACE, digest(model.version, day, rows, hashed))),
             scoring_date=day,
             model_version=model.version,
             significance_threshold=model.significance_threshold,
             source_label=model.source.label,
             is_synthetic=model.source.is_synthetic,
-            row_count=scored[day][0] if day in scored else 0,
+            row_count=rows,
         )
-        for day in days
+        for day, (rows, hashed) in scored.items()
     ]
 
 
@@ -103,34 +127,25 @@ def score_accounts(
     moments: Sequence[date | datetime] | None = None,
     settings: Settings = Settings(),
 ) -> ScoredAccounts:
-    """Score, explain and rank the accounts eligible at each of ``moments``, all in one pass.
+    """Score and explain the accounts eligible at each of ``moments``, all in one pass.
 
-    A date means midnight UTC. The default is the last observation instant of the journal.
+    Args:
+        mapping: the label and action of each origin.
+        moments: by default the journal's last observation instant. A date means midnight UTC.
+
+    Raises:
+        ValueError: if the model belongs to another source or one of its origins has no label.
     """
     model.require_source(dataset.source)
     reasons = factors.load_reasons(mapping, model.origins)
     panel = Panel(dataset.accounts, dataset.events, settings)
     instants = sorted({as_instant(moment) for moment in moments or [panel.scoring_instant]})
 
-    inputs = with_row_hashes(panel.scoring_set(instants, model.features))
-    explained = explain_by_origin(inputs, model.ensemble, ["account_id", "t0", "mrr", *ROW_HASHES])
-    explained = materialize(explained.withColumn("scoring_date", utc_date("t0")))
-    identities = _identities(explained, [moment.date() for moment in instants], model)
-
-    batch_ids = [F.lit(part) for one in identities for part in (one.scoring_date, one.batch_run_id)]
-    threshold = model.significance_threshold
-    ranked = factors.with_factors(
-        with_priority(explained.drop("margin", *ROW_HASHES), settings),
-        reasons,
-        threshold,
-        actionable_only=True,
-    ).withColumns(
-        {
-            "batch_run_id": F.create_map(*batch_ids)[F.col("scoring_date")],
-            "model_version": F.lit(model.version),
-        }
-    )
-    return ScoredAccounts(materialize(ranked, "scoring_date"), identities, reasons, threshold, settings)
+    inputs = with_row_hash(panel.scoring_set(instants, model.features))
+    explained = explain_by_origin(inputs, model.ensemble, ["account_id", "t0", "mrr", ROW_HASH])
+    stored = _store_by_date(explained.withColumn("scoring_date", utc_date("t0")), len(instants))
+    identities = _identities(stored, [moment.date() for moment in instants], model)
+    return ScoredAccounts(stored, identities, model, reasons, settings)
 
 
 def export_call_list(
@@ -143,13 +158,24 @@ def export_call_list(
     formats: Sequence[str] = FORMATS,
     settings: Settings = Settings(),
 ) -> Batch:
-    """Export one date's call list with the source's latest model, and return it as stored."""
+    """Export one date's call list under ``export_root``, and return it as stored.
+
+    Running it again replaces that date's export and leaves other dates alone.
+
+    Args:
+        scoring_date: by default the journal's last observation instant.
+        model_version: by default the source's latest model.
+        formats: text copies to write beside the Parquet tables.
+
+    Raises:
+        LookupError: if the registry has no such model.
+        ContractBreach: if the list breaks the export contract; nothing is written then.
+    """
     model = registry.model(dataset.source, model_version)
     moments = None if scoring_date is None else [scoring_date]
     scored = score_accounts(dataset, model, mapping, moments, settings)
-    exports = ExportFolder(mapping.sparkSession, export_root, dataset.source)
-    scored.export(exports, formats)
-    return exports.load(scored.identities[0].scoring_date)
+    [stored] = scored.export(ExportFolder(mapping.sparkSession, export_root, dataset.source), formats)
+    return stored
 
 
 def backfill_call_lists(
@@ -165,7 +191,8 @@ def backfill_call_lists(
 ) -> DataFrame:
     """Export the lists of every observation day from ``first`` through ``last``, and return them.
 
-    Dates that this model has already finished are kept. The others share one read of the journal.
+    Dates that this model has already finished are kept, and half-written ones are done again. All
+    pending dates share one read of the journal.
     """
     model = registry.model(dataset.source, model_version)
     exports = ExportFolder(mapping.sparkSession, export_root, dataset.source)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.inference import predict
-from holdfast.operators import audits, diagnostics
+from holdfast.operators import diagnostics, leakage, reconciliation
 from holdfast.queries.tables import Tables
 
 
@@ -48,22 +48,22 @@ def leakage_sentinel(
 ) -> DataFrame:
     """What changes when features are rebuilt from a cut journal, by default at each test start."""
     panel = Tables(spark, folder).panel
-    return audits.leakage_sentinel(panel, moments or [fold.test.start for fold in panel.folds])
+    return leakage.leakage_sentinel(panel, moments or [fold.test.start for fold in panel.folds])
 
 
 def snapshot_independence(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in the training set when extraction-time account columns are rewritten."""
-    return audits.snapshot_independence(Tables(spark, folder).panel)
+    return leakage.snapshot_independence(Tables(spark, folder).panel)
 
 
 def window_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every window count, sum and revenue set against an independent recount."""
-    return audits.window_reconciliation(Tables(spark, folder).panel)
+    return reconciliation.window_reconciliation(Tables(spark, folder).panel)
 
 
 def revenue_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How often the revenue recorded at extraction differs from the revenue in force."""
-    return audits.revenue_drift(Tables(spark, folder).panel)
+    return leakage.revenue_drift(Tables(spark, folder).panel)
 
 
 def confirmation_delay_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +71,4 @@ def confirmation_delay_exposure(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     training = tables.panel.training_set(needed=tables.model.features)
     scored = predict(training, tables.model.ensemble, ["account_id", "t0", "mrr"])
-    return audits.confirmation_delay_exposure(tables.panel, scored)
+    return leakage.confirmation_delay_exposure(tables.panel, scored)

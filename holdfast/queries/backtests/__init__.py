@@ -7,18 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import text_at_index
 from holdfast.functions.time import period_start
 from holdfast.models.backtest import Backtest, run_backtest
 from holdfast.models.inference import score_by_model, with_margins
 from holdfast.models.scorers import Learner, Scorer, revenue_scorer, saved_scorer
-from holdfast.operators import folds, metrics, ranking
+from holdfast.operators import comparison, folds, metrics, ranking
 from holdfast.operators.accounts import with_snapshot_revenue
-from holdfast.operators.features import at_place
 from holdfast.plans import evaluation
 from holdfast.queries.tables import BUSINESS, Tables
+from holdfast.scratch import materialize, scratch_folder
 from holdfast.session import small_table
 from holdfast.sources.reports import Report
-from holdfast.sources.storage import materialize, scratch_folder
 
 
 def temporal_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     ranked = grid.withColumns(scores).unpivot(metrics.RANKING_COLUMNS, list(scores), "scorer", "score")
     periods = metrics.precision_per_period(ranked, ["scorer"])
     scorers = small_table(spark, [{"scorer": name} for name in scores], "scorer string")
-    measured = metrics.ranking_metrics(ranked, periods, ["scorer"])
+    measured = metrics.ranking_metrics(periods, metrics.roc_auc(ranked, ["scorer"]), ["scorer"])
     return scorers.join(measured, "scorer", "left").fillna(0, ["weeks"])
 
 
@@ -82,7 +82,7 @@ def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each scorer against each other one, fold by fold and week by week."""
-    return metrics.compare_pairwise(_saved_backtest(spark, folder).periods)
+    return comparison.compare_pairwise(_saved_backtest(spark, folder).periods)
 
 
 def select_candidate(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,6 @@ def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     models = tables.registry.models(BUSINESS)
     training = tables.panel.training_set().withColumn("grid_month", period_start("t0", "monthly"))
     scored = with_margins(training, [model.ensemble for model in models], ["grid_month", "y"])
-    version = at_place([model.version for model in models])
+    version = text_at_index([model.version for model in models])
     ranked = score_by_model(materialize(scored)).withColumn("model_version", version)
     return metrics.roc_auc_approx(ranked, ["model_version", "grid_month"])

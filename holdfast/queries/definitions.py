@@ -1,16 +1,22 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect and a UTC session.
 
 They are written the naive way, with range joins and whole-table windows, so they share nothing
-with the Spark plans they are tested against. A file names the other definitions it reads in a
-``-- uses:`` line.
+with the Spark plans that are tested against them. Two kinds of comment tie the files together:
+
+- ``-- uses: a, b`` names the definitions that a statement reads.
+- ``-- with b as a`` makes those definitions read ``b`` wherever they would read ``a``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from importlib.resources import files
 
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_STAND_IN = re.compile(r"^-- with (\w+) as (\w+)$", re.MULTILINE)
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -23,20 +29,31 @@ def _statements() -> dict[str, str]:
     }
 
 
-def _prerequisites(statement: str) -> list[str]:
-    """The definitions a statement reads, directly or not, each after those it reads itself."""
-    declared = re.search(r"^-- uses: (.+)$", statement, re.MULTILINE)
-    direct = declared[1].split(", ") if declared else []
-    chains = [[*_prerequisites(_statements()[name]), name] for name in direct]
-    return list(dict.fromkeys(name for chain in chains for name in chain))
+def standalone(statement: str, given: Collection[str] = ()) -> str:
+    """A statement together with every definition that it uses, but for those ``given`` as tables."""
+    stand_ins = {name: stand_in for stand_in, name in _STAND_IN.findall(statement)}
+    included: dict[str, str] = {}
+
+    def uses(text: str) -> list[str]:
+        return [name for line in _USES.findall(text) for name in line.split(", ")]
 
+    def include(name: str) -> None:
+        if name in included or name in given:
+            return
+        text = _statements()[stand_ins.get(name, name)]
+        if _STAND_IN.search(text):
+            included[name] = standalone(text, given)
+            return
+        for used in uses(text):
+            include(used)
+        included[name] = text
 
-def standalone(statement: str) -> str:
-    """A statement together with every definition it uses."""
-    parts = [f"{name} AS (\n{_statements()[name]}\n)" for name in _prerequisites(statement)]
-    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{statement}\n)" if parts else statement
+    for name in [*stand_ins, *uses(statement)]:
+        include(name)
+    parts = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in included.items())
+    return f"WITH {parts}\nSELECT * FROM (\n{statement}\n)" if parts else statement
 
 
-def definition(name: str) -> str:
+def definition(name: str, given: Collection[str] = ()) -> str:
     """The standalone SQL of ``<name>.sql``."""
-    return standalone(_statements()[name])
+    return standalone(_statements()[name], given)

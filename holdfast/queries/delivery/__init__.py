@@ -10,13 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.time import utc_date
 from holdfast.layouts import FACTOR_COLUMNS
 from holdfast.operators import call_list
 from holdfast.operators.ranking import with_priority
 from holdfast.plans import scoring
 from holdfast.queries.tables import BUSINESS, SCORING_DATE, Tables
-from holdfast.sources.exports import ExportFolder
-from holdfast.sources.storage import materialize, scratch_folder
+from holdfast.scratch import materialize, scratch_folder
+from holdfast.sources.exports import Batch, ExportFolder
 
 SAVED_SEARCHES = {
     "head": {"top_only": True},
@@ -25,19 +26,18 @@ SAVED_SEARCHES = {
     "literal": {"text": "."},
 }
 
-# Two recent Mondays and one from before the journal, then a repeat of the first.
-CATALOG_RUNS = ((date(2026, 3, 23), SCORING_DATE, date(2020, 1, 6)), (date(2026, 3, 23),))
+# Two recent Mondays, and one from before the journal that gives an empty batch.
+CATALOG_DATES = (date(2026, 3, 23), SCORING_DATE, date(2020, 1, 6))
 
 
 def _scored(tables: Tables, days: Sequence[date] | None = None) -> scoring.ScoredAccounts:
     return scoring.score_accounts(tables.business, tables.model, tables.mapping, days)
 
 
-def _exported(spark: SparkSession, folder: str, *formats: str) -> tuple[ExportFolder, date]:
+def _exported(spark: SparkSession, folder: str, *formats: str) -> tuple[ExportFolder, Batch]:
     exports = ExportFolder(spark, scratch_folder(spark, "exports"), BUSINESS)
-    scored = _scored(Tables(spark, folder))
-    scored.export(exports, formats)
-    return exports, scored.identities[0].scoring_date
+    [stored] = _scored(Tables(spark, folder)).export(exports, formats)
+    return exports, stored
 
 
 def weekly_call_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +48,9 @@ def weekly_call_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def priority_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The whole scoring population ranked by revenue in force and cut into deciles."""
-    accounts = Tables(spark, folder).panel.scoring_set(needed=["mrr"]).drop("tenure_days")
-    ranked = with_priority(materialize(accounts).withColumn("score", F.col("mrr")))
+    accounts = Tables(spark, folder).panel.scoring_set(needed=["mrr"])
+    stored = materialize(accounts.select("account_id", "mrr", utc_date("t0").alias("scoring_date")))
+    ranked = with_priority(stored.withColumn("score", F.col("mrr")))
     return ranked.select("account_id", "mrr", "priority_rank", "risk_decile", "is_top_k")
 
 
@@ -70,8 +71,7 @@ def factor_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's full explanation sheet, answered from the written export."""
-    exports, day = _exported(spark, folder)
-    batch = exports.load(day)
+    _, batch = _exported(spark, folder)
     return call_list.account_contributions(batch.rows, batch.contributions)
 
 
@@ -79,11 +79,10 @@ def call_list_search(
     spark: SparkSession, folder: str, searches: Mapping[str, Mapping[str, Any]] = SAVED_SEARCHES
 ) -> DataFrame:
     """The matches of some named searches on the written export."""
-    exports, day = _exported(spark, folder)
-    rows = exports.load(day).rows
+    _, batch = _exported(spark, folder)
     shown = ["account_id", "priority_rank", "risk_decile", "mrr", *FACTOR_COLUMNS]
     matches = [
-        call_list.search_call_list(rows, **search).select(F.lit(name).alias("search_name"), *shown)
+        call_list.search_call_list(batch.rows, **search).select(F.lit(name).alias("search_name"), *shown)
         for name, search in searches.items()
     ]
     return reduce(DataFrame.union, matches)
@@ -91,24 +90,23 @@ def call_list_search(
 
 def export_spreadsheet(spark: SparkSession, folder: str) -> DataFrame:
     """The call list written as CSV with decimal commas, and read back line by line."""
-    exports, day = _exported(spark, folder, "csv")
-    return exports.load_spreadsheet(day)
+    exports, batch = _exported(spark, folder, "csv")
+    return exports.load_spreadsheet(batch.identity.scoring_date)
 
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
     """The call list written as JSON with its batch identity, and read back."""
-    exports, day = _exported(spark, folder, "json")
-    return exports.load_json(day)
+    exports, batch = _exported(spark, folder, "json")
+    return exports.load_json(batch.identity.scoring_date)
 
 
-def export_catalog(
-    spark: SparkSession, folder: str, runs: Sequence[Sequence[date]] = CATALOG_RUNS
-) -> DataFrame:
-    """Export the dates of each run into one folder, then list what it holds, latest first."""
-    tables = Tables(spark, folder)
+def export_catalog(spark: SparkSession, folder: str, days: Sequence[date] = CATALOG_DATES) -> DataFrame:
+    """Export some dates into one folder, the first of them twice, and list what the folder holds."""
     exports = ExportFolder(spark, scratch_folder(spark, "exports"), BUSINESS)
-    for days in runs:
-        _scored(tables, days).export(exports, formats=())
+    scored = _scored(Tables(spark, folder), days)
+    scored.export(exports, formats=())
+    [repeated] = [batch for batch in scored.batches if batch.identity.scoring_date == days[0]]
+    exports.write(repeated, formats=())
     return exports.catalog()
 
 

@@ -9,14 +9,14 @@ from holdfast.models.inference import explain_by_feature, explain_by_origin, pre
 from holdfast.operators import factors
 from holdfast.plans import training
 from holdfast.queries.tables import BUSINESS, Tables
+from holdfast.scratch import scratch_folder
 from holdfast.sources.model_store import ModelStore
-from holdfast.sources.storage import scratch_folder
 
 
 def latest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Put every model in a store, then ask it for each source's latest one."""
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    store.save(*Tables(spark, folder).registry.models())
+    store.add(Tables(spark, folder).registry)
     return store.registry().latest_per_source(BUSINESS)
 
 
@@ -54,21 +54,14 @@ def contributions_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 def significance_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The level a reason must exceed to be shown, exactly, over the whole training set."""
     tables = Tables(spark, folder)
-    explained = explain_by_origin(tables.panel.training_set(), tables.model.ensemble, [])
-    found = factors.significance_threshold(explained, tables.panel.settings.significance_quantile)
-    return found.select(F.lit(tables.model.version).alias("model_version"), "*")
+    return training.exact_threshold(tables.panel.training_set(), tables.model.ensemble, tables.model.version)
 
 
 def significance_threshold_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The same level estimated from a seeded sample, as training does it."""
     tables = Tables(spark, folder)
-    rows = tables.panel.history.rows
-    found = training.estimate_threshold(tables.panel.training_set(), rows, tables.model.ensemble)
-    return found.select(
-        F.lit(tables.model.version).alias("model_version"),
-        F.lit(rows).cast("bigint").alias("training_rows"),
-        "threshold",
-    )
+    panel, model = tables.panel, tables.model
+    return training.estimate_threshold(panel.training_set(), panel.history.rows, model.ensemble, model.version)
 
 
 def origin_importance(spark: SparkSession, folder: str) -> DataFrame:

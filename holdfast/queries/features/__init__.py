@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_names import FINANCE_FAMILIES, in_families
-from holdfast.functions.time import each_instant
-from holdfast.layouts import FLOW_TYPES
-from holdfast.operators import features, profiles
+from holdfast.functions.time import calendar_between, each_instant
+from holdfast.operators import activity, features
 from holdfast.operators.accounts import contract_spans
-from holdfast.operators.panel import calendar_between
 from holdfast.queries.tables import Tables
 from holdfast.session import small_table
 
@@ -40,7 +38,7 @@ def labelled_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts and sums per account and flow type, one row per instant."""
-    return profiles.cumulative_journal(Tables(spark, folder)["account_events"], FLOW_TYPES)
+    return activity.cumulative_journal(Tables(spark, folder)["account_events"])
 
 
 def asof_totals(spark: SparkSession, folder: str, offset_days: int = 30) -> DataFrame:

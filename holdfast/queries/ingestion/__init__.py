@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from holdfast.layouts import ACCOUNTS, JOURNAL
 from holdfast.operators import billing, journal
-from holdfast.plans import preparation
+from holdfast.plans import preparation, refresh
 from holdfast.queries.tables import BUSINESS, Tables
+from holdfast.scratch import scratch_folder
 from holdfast.settings import BillingRules
 from holdfast.sources.datasets import DatasetFolder
 from holdfast.sources.extracts import REQUIRED_EXTRACTS, USAGE_EXTRACTS, RawExtracts
-from holdfast.sources.storage import scratch_folder
 
 QUICK_SAMPLE_SIZE = 200
 
@@ -70,14 +70,14 @@ def refresh_accounts(spark: SparkSession, folder: str) -> DataFrame:
     members, (history, recent) = tables["members"], tables.billing
     target = scratch_folder(spark, "accounts")
     earlier = replace(rules, last_label_month=date(2017, 2, 1))
-    preparation.store_accounts(target, members, [history], earlier)
-    return preparation.refresh_accounts(target, members, [history], recent, rules)
+    refresh.store_accounts(target, members, [history], earlier)
+    return refresh.refresh_accounts(target, members, [history], recent, rules)
 
 
 def dataset_round_trip(spark: SparkSession, folder: str, resolution: str = "s") -> DataFrame:
     """Store the business dataset and return the rows of both tables as loaded again."""
     stored = DatasetFolder(spark, scratch_folder(spark, "datasets"), BUSINESS)
-    stored.write(Tables(spark, folder).business)
+    stored.write(Tables(spark, folder).business_as_delivered)
     loaded = stored.read(resolution)
     accounts = loaded.accounts.select(F.lit(ACCOUNTS.name).alias("table_name"), "*")
     events = loaded.events.select(F.lit(JOURNAL.name).alias("table_name"), "*")

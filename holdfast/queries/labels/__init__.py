@@ -29,6 +29,11 @@ def churn_labels(spark: SparkSession, folder: str) -> DataFrame:
     return renewals.churn_labels(Tables(spark, folder).transactions)
 
 
+def label_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label month with its number of expiring memberships and the share that churned."""
+    return renewals.label_calendar(Tables(spark, folder).transactions)
+
+
 def termination_dates(spark: SparkSession, folder: str) -> DataFrame:
     """When each churned account ended."""
     return renewals.termination_dates(churn_labels(spark, folder))

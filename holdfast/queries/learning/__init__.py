@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from holdfast.models import scorers
 from holdfast.models.backtest import run_backtest
 from holdfast.models.boosting import FULL_GRID, QUICK_GRID, Boosting
-from holdfast.operators import metrics
+from holdfast.operators import comparison
 from holdfast.plans import evaluation, training
 from holdfast.queries.tables import BUSINESS, Tables
+from holdfast.scratch import scratch_folder
 from holdfast.session import small_table
 from holdfast.sources.reports import Report
-from holdfast.sources.storage import scratch_folder
 
 Grid = Sequence[Boosting]
 
@@ -37,14 +37,14 @@ def leaderboard(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> Da
     reports = scratch_folder(spark, "reports")
     evaluation.compare_scorers(Tables(spark, folder).business, reports, grid)
     summary = Report(spark, reports, BUSINESS, evaluation.COMPARISON_REPORT).read("summary")
-    return metrics.leaderboard(summary)
+    return comparison.leaderboard(summary)
 
 
 def family_ablation(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """Per fold, the gain from trees over a linear model and from all data over finance data."""
     boosted = scorers.boosted_scorer(grid)
     learners = [scorers.logistic_scorer().on_finance_only(), boosted.on_finance_only(), boosted]
-    return metrics.family_ablation(run_backtest(Tables(spark, folder).panel, learners).fold_metrics)
+    return comparison.family_ablation(run_backtest(Tables(spark, folder).panel, learners).fold_metrics)
 
 
 def logistic_scorer(spark: SparkSession, folder: str) -> DataFrame:

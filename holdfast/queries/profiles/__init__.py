@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import profiles
+from holdfast.operators import activity, profiles
 from holdfast.queries.tables import SCORING_DATE, Tables
 
 
@@ -24,7 +24,7 @@ def account_profiles(spark: SparkSession, folder: str, cutoff: date = SCORING_DA
 def weekly_activity(spark: SparkSession, folder: str, cutoff: date = SCORING_DATE) -> DataFrame:
     """Each account's product events counted and totalled per calendar week."""
     events = Tables(spark, folder)["account_events"]
-    return profiles.weekly_activity(profiles.known_before(events, cutoff))
+    return activity.weekly_activity(profiles.known_before(events, cutoff))
 
 
 def recent_finance_events(

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import quality
 from holdfast.queries.tables import EXTRACTED_AT, Tables
+from holdfast.sources.datasets import read_table
 
 
 def check_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The account ids that break a rule, with their numbers of offending rows."""
-    return quality.check_accounts(Tables(spark, folder)["accounts"], EXTRACTED_AT).drop("message")
+    return quality.check_accounts(read_table(spark, folder, "accounts"), EXTRACTED_AT)
 
 
 def check_events(spark: SparkSession, folder: str) -> DataFrame:
     """The account ids whose events break a rule, with their numbers of offending events."""
     dataset = Tables(spark, folder).business
-    return quality.check_events(dataset.events, dataset.accounts).drop("message")
+    return quality.check_events(dataset.events, dataset.accounts)
 
 
 def validate_dataset(spark: SparkSession, folder: str, blocking: bool = False) -> DataFrame:
     """Every broken rule of both tables in one report, with a few offending ids."""
-    dataset = Tables(spark, folder).business
+    dataset = Tables(spark, folder).business_as_delivered
     return quality.validate_dataset(dataset.accounts, dataset.events, EXTRACTED_AT, blocking)

@@ -14,13 +14,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.layouts import ACCOUNTS, FACTOR_MAPPING, JOURNAL, MODEL_NODES, MODEL_REGISTRY
 from holdfast.models.registry import Registry, SavedModel
 from holdfast.operators.accounts import build_accounts
 from holdfast.operators.billing import merge_transactions, screen_transactions
 from holdfast.operators.panel import Panel
 from holdfast.settings import Source
 from holdfast.sources.datasets import Dataset, delivered_dataset, read_table
-from holdfast.sources.extracts import BILLING_EXTRACTS, USAGE_EXTRACTS
+from holdfast.sources.extracts import BILLING_EXTRACTS, EXTRACT_LAYOUTS, USAGE_EXTRACTS
 
 BUSINESS = Source("business")
 CONSUMER = Source("consumer")
@@ -29,6 +30,10 @@ CONSUMER = Source("consumer")
 EXTRACTED_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
 SCORING_DATE = date(2026, 3, 30)
 
+_LAYOUTS = EXTRACT_LAYOUTS | {
+    layout.name: layout for layout in (ACCOUNTS, JOURNAL, MODEL_REGISTRY, MODEL_NODES, FACTOR_MAPPING)
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -38,7 +43,7 @@ class Tables:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, _LAYOUTS.get(name))
 
     @cached_property
     def billing(self) -> list[DataFrame]:
@@ -64,6 +69,12 @@ class Tables:
 
     @cached_property
     def business(self) -> Dataset:
+        """The business source in its declared layout."""
+        return Dataset(BUSINESS, self[ACCOUNTS.name], self[JOURNAL.name])
+
+    @cached_property
+    def business_as_delivered(self) -> Dataset:
+        """The business source with whatever columns and types its files have."""
         return delivered_dataset(self.spark, self.folder, BUSINESS)
 
     @cached_property

@@ -1,31 +1,36 @@
-"""Spark session set-up and the few session-level helpers the jobs share."""
+"""Spark session set-up and the few session-level helpers that the jobs share."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Results never depend on these. Microsecond timestamps let Parquet skip data by time.
+# These only make the jobs faster or tidier. Results are the same in any session.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, microseconds let Parquet skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A scoring run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Model fitting runs many short Python tasks, which loopback TCP slows down.
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 _CONCURRENT_ACTIONS = 8
+_INPUT_BYTES_PER_TASK = 4 * 2**20
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,21 +40,34 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions the session is sized for."""
+    """The number of shuffle partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, taken from file sizes without running a job.
+
+    A frame of unknown size counts as huge.
+    """
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def expansion_tasks(source: DataFrame) -> int:
+    """How many tasks to give a step that turns narrow rows of ``source`` into far more data.
+
+    Adaptive execution sizes tasks by their input, and would leave such a step too few of them.
+    """
+    spark = source.sparkSession
+    by_size = min(shuffle_partitions(spark), estimated_bytes(source) // _INPUT_BYTES_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
     """Turn a few rows, such as folds or model metadata, into a DataFrame without running a job."""
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    """An array literal built in one call to the JVM instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

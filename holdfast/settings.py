@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -92,6 +93,8 @@ class Settings:
             raise ValueError("delay, minimum age and minimum history cannot be negative")
         if not 0 <= self.significance_quantile <= 1:
             raise ValueError("the significance quantile must lie between 0 and 1")
+        if not all(re.fullmatch("[a-z_]+", event_type) for event_type in self.flow_types):
+            raise ValueError("flow types name features, so they must be lower-case letters and underscores")
 
     @property
     def resolution_days(self) -> int:

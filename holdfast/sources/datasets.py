@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.files import exists, folder_name
 from holdfast.functions.time import RESOLUTION_MICROS, truncate
 from holdfast.layouts import ACCOUNTS, JOURNAL, Layout
 from holdfast.session import concurrently
 from holdfast.settings import Source
-from holdfast.sources.storage import Edition, current_edition, exists, folder_name, publish
+from holdfast.sources.editions import Edition, current_edition, publish
 
 
 @dataclass(frozen=True)
@@ -39,18 +40,18 @@ class Dataset:
 
         def conform(frame: DataFrame, layout: Layout) -> DataFrame:
             declared = frame.select(*[name for name in layout.columns if name in frame.columns])
-            instants = [n for n, kind in declared.dtypes if kind == "timestamp" and resolution != "us"]
+            instants = [name for name, kind in declared.dtypes if kind == "timestamp" and resolution != "us"]
             return declared.withColumns({name: truncate(name, resolution) for name in instants})
 
         return Dataset(self.source, conform(self.accounts, ACCOUNTS), conform(self.events, JOURNAL))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The delivered table ``<folder>/<name>.parquet``."""
+def read_table(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, read as ``layout`` declares it or else as it is stored."""
     path = f"{folder}/{name}.parquet"
     if not exists(spark, path):
         raise FileNotFoundError(f"table {name} is missing from {folder}")
-    return spark.read.parquet(path)
+    return (spark.read.schema(layout.ddl) if layout else spark.read).parquet(path)
 
 
 def delivered_dataset(spark: SparkSession, folder: str, source: Source) -> Dataset:

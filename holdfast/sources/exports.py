@@ -17,15 +17,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.layouts import BATCH_IDENTITY, CALL_LIST, CONTRIBUTIONS
+from holdfast.files import exists, folder_name, list_folder, write_text
+from holdfast.layouts import BATCH_IDENTITY, CALL_LIST, CONTRIBUTIONS, Layout
 from holdfast.operators.call_list import summarise_call_list
 from holdfast.session import concurrently, small_table
 from holdfast.settings import Source
-from holdfast.sources import storage
+from holdfast.sources.editions import current_edition, publish
 
 FORMATS = ("csv", "json")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DECIMAL_COLUMNS = [name for name, kind in CALL_LIST.columns.items() if kind == "double"]
 
 
@@ -72,7 +73,7 @@ class ExportFolder:
         self, spark: SparkSession, root: str, source: Source, dialect: Dialect = Dialect()
     ) -> None:
         self.spark, self.dialect = spark, dialect
-        self.path = f"{root}/{storage.folder_name(source.label)}"
+        self.path = f"{root}/{folder_name(source.label)}"
 
     def _in_rank_order(self, batch: Batch) -> DataFrame:
         """Partition ``n`` holds the ``n``-th run of ranks, in order."""
@@ -101,10 +102,13 @@ class ExportFolder:
     def _write_json(self, batch: Batch, path: str) -> None:
         self._in_rank_order(batch).write.json(f"{path}/{CALL_LIST.name}.json")
         identity = json.dumps(asdict(batch.identity), default=str, ensure_ascii=False)
-        storage.write_text(self.spark, f"{path}/{BATCH_IDENTITY.name}.json", identity)
+        write_text(self.spark, f"{path}/{BATCH_IDENTITY.name}.json", identity)
 
-    def write(self, batch: Batch, formats: Sequence[str] = FORMATS) -> None:
-        """Publish a batch, even an empty one, in place of any earlier export of its date."""
+    def write(self, batch: Batch, formats: Sequence[str] = FORMATS) -> Batch:
+        """Publish a batch, even an empty one, in place of any earlier export of its date.
+
+        Returns the batch as it is now stored.
+        """
         if not set(formats) <= set(FORMATS):
             raise ValueError(f"formats besides Parquet are {FORMATS}, not {formats}")
         copies = {"csv": self._write_csv, "json": self._write_json}
@@ -116,26 +120,34 @@ class ExportFolder:
         }
 
         def write(path: str) -> None:
-            records = [partial(t.write.parquet, f"{path}/{n}.parquet") for n, t in tables.items()]
-            concurrently(self.spark, [*records, *[partial(copies[f], batch, path) for f in formats]])
+            writes = [partial(table.write.parquet, f"{path}/{name}.parquet") for name, table in tables.items()]
+            writes += [partial(copies[name], batch, path) for name in formats]
+            concurrently(self.spark, writes)
 
         folder = f"{self.path}/{batch.identity.scoring_date}"
-        storage.publish(self.spark, folder, write, model_version=batch.identity.model_version)
+        path = publish(self.spark, folder, write, model_version=batch.identity.model_version).path
+        stored = [self._read(layout, [f"{path}/{layout.name}.parquet"]) for layout in (CALL_LIST, CONTRIBUTIONS)]
+        return Batch(batch.identity, *stored)
+
+    def _read(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], layout.ddl)
+        return self.spark.read.schema(layout.ddl).parquet(*paths)
 
     def model_version(self, day: date) -> str | None:
         """The model behind a date's finished export, or None when there is no such export."""
-        edition = storage.current_edition(self.spark, f"{self.path}/{day}")
+        edition = current_edition(self.spark, f"{self.path}/{day}")
         return edition and edition.note["model_version"]
 
     def dates(self) -> list[date]:
         """The dates with a finished export, latest first."""
-        names = [entry.name for entry in storage.list_folder(self.spark, self.path)]
+        names = [entry.name for entry in list_folder(self.spark, self.path)]
         days = [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
         return [day for day in reversed(days) if self.model_version(day) is not None]
 
     def _find(self, day: date, name: str) -> str | None:
-        edition = storage.current_edition(self.spark, f"{self.path}/{day}")
-        found = edition and storage.exists(self.spark, f"{edition.path}/{name}")
+        edition = current_edition(self.spark, f"{self.path}/{day}")
+        found = edition and exists(self.spark, f"{edition.path}/{name}")
         return f"{edition.path}/{name}" if found else None
 
     def _require(self, day: date, name: str) -> str:
@@ -152,19 +164,14 @@ class ExportFolder:
             raise ValueError(f"the export of {day} has the columns {rows.columns}")
         contributions = self._find(day, f"{CONTRIBUTIONS.name}.parquet")
         return Batch(
-            BatchIdentity(*self.spark.read.schema(BATCH_IDENTITY.ddl).parquet(identity).first()),
+            BatchIdentity(*self._read(BATCH_IDENTITY, [identity]).first()),
             rows,
-            self.spark.read.schema(CONTRIBUTIONS.ddl).parquet(contributions)
-            if contributions
-            else small_table(self.spark, [], CONTRIBUTIONS.ddl),
+            self._read(CONTRIBUTIONS, [contributions] if contributions else []),
         )
 
     def load_rows(self, days: Sequence[date]) -> DataFrame:
         """The call lists of several dates as one table."""
-        if not days:
-            return small_table(self.spark, [], CALL_LIST.ddl)
-        paths = [self._require(day, f"{CALL_LIST.name}.parquet") for day in days]
-        return self.spark.read.schema(CALL_LIST.ddl).parquet(*paths)
+        return self._read(CALL_LIST, [self._require(day, f"{CALL_LIST.name}.parquet") for day in days])
 
     def load_spreadsheet(self, day: date) -> DataFrame:
         """The CSV copy, typed again, with each ``line_number`` and its decimal cells as written."""
@@ -193,12 +200,11 @@ class ExportFolder:
     def load_json(self, day: date) -> DataFrame:
         """The JSON copy, with the rest of the batch identity beside each row."""
         rows, identity = (
-            self.spark.read.json(self._require(day, f"{t.name}.json"), t.ddl, mode="FAILFAST")
-            for t in (CALL_LIST, BATCH_IDENTITY)
+            self.spark.read.json(self._require(day, f"{layout.name}.json"), layout.ddl, mode="FAILFAST")
+            for layout in (CALL_LIST, BATCH_IDENTITY)
         )
-        stored = identity.first()
-        others = {n: kind for n, kind in BATCH_IDENTITY.columns.items() if n not in rows.columns}
-        return rows.withColumns({n: F.lit(stored[n]).cast(kind) for n, kind in others.items()})
+        rest = identity.drop(*rows.columns).first().asDict()
+        return rows.withColumns({name: F.lit(rest[name]).cast(BATCH_IDENTITY.columns[name]) for name in rest})
 
     def catalog(self) -> DataFrame:
         """One row per exported date: its identity, its ``recency`` and what was really stored."""

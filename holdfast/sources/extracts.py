@@ -10,12 +10,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.files import Entry, list_folder
+from holdfast.functions.arrays import quoted
 from holdfast.functions.time import compact_date
 from holdfast.layouts import BILLING, MEMBERS, SUPPLIED_LABELS, USAGE, Layout
 from holdfast.operators.fingerprint import table_fingerprint
 from holdfast.operators.joins import lookup
 from holdfast.session import concurrently
-from holdfast.sources.storage import Entry, list_folder
 
 logger = logging.getLogger(__name__)
 
@@ -64,10 +65,10 @@ def find_extracts(
 def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The declared columns of a CSV extract, matched by header name. An empty cell is null."""
     header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    missing = set(layout.columns) - set(layout.may_be_absent) - set(header)
+    missing = set(layout.core_columns) - set(header)
     if missing:
         raise ValueError(f"columns missing from {path}: {', '.join(sorted(missing))}")
-    schema = ", ".join(f"`{name}` {layout.columns.get(name, 'string')}" for name in header)
+    schema = ", ".join(f"{quoted(name)} {layout.columns.get(name, 'string')}" for name in header)
     rows = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
     return rows.select(*[name for name in layout.columns if name in header])
 
@@ -93,7 +94,7 @@ class RawExtracts:
     def only(self, accounts: DataFrame) -> RawExtracts:
         """The rows of the members whose id is an ``account_id`` of ``accounts``."""
         ids = accounts.select(F.col("account_id").alias("msno")).distinct()
-        kept = {name: lookup(rows, ids, ["msno"], "left_semi") for name, rows in self.tables.items()}
+        kept = {name: lookup(rows, ids, "msno", "left_semi") for name, rows in self.tables.items()}
         return replace(self, tables=kept)
 
     def control_figures(self) -> DataFrame:
@@ -104,14 +105,15 @@ class RawExtracts:
 def _figures(name: str, rows: DataFrame) -> DataFrame:
     dated = [column for column in _DATE_COLUMNS if column in rows.columns]
     day = compact_date(dated[0]) if dated else F.lit(None).cast("date")
-    return rows.withColumn("day", day).agg(
-        F.lit(name).alias("extract_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("msno").alias("accounts"),
-        sum(F.count("*") - F.count(column) for column in rows.columns).alias("null_cells"),
-        F.min("day").alias("first_date"),
-        F.max("day").alias("last_date"),
-        F.count_if(F.col("day").isNull() & bool(dated)).alias("bad_dates"),
+    null_cells = " + ".join(f"count_if({column} IS NULL)" for column in rows.columns)
+    return rows.withColumn("day", day).selectExpr(
+        f"'{name}' AS extract_name",
+        "count(*) AS row_count",
+        "count(DISTINCT msno) AS accounts",
+        f"{null_cells} AS null_cells",
+        "min(day) AS first_date",
+        "max(day) AS last_date",
+        "count_if(day IS NULL) AS bad_dates" if dated else "0L AS bad_dates",
     )
 
 
@@ -127,4 +129,4 @@ def read_extracts(spark: SparkSession, paths: Mapping[str, str]) -> RawExtracts:
 def delivery_signature(spark: SparkSession, paths: Mapping[str, str]) -> str:
     """A digest of the names, sizes and times of the extract files, which changes when they do."""
     files = spark.read.format("binaryFile").load(list(paths.values()))
-    return table_fingerprint(files.select("path", "length", "modificationTime"))[1]
+    return table_fingerprint(files.select("path", "length", "modificationTime")).digest

@@ -3,49 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.functions.time import utc_date
 from holdfast.layouts import BILLING, JOURNAL, USAGE
-from holdfast.operators import profiles
+from holdfast.operators import activity
 from holdfast.operators.billing import screen_transactions
 from holdfast.operators.journal import screen_events, usage_events
-from holdfast.operators.quality import event_breaches
+from holdfast.operators.quality import check_events
 from holdfast.settings import BillingRules
-from holdfast.streaming.tables import AppendTable, Feed, UpsertTable
+from holdfast.streaming.tables import Feed, LiveTable, sum_by, upsert_by
 
 
 def merged_transactions(
     spark: SparkSession, billing: Feed, folder: str, rules: BillingRules = BillingRules()
-) -> AppendTable:
+) -> LiveTable:
     """Each plausible billing row once, however many batches later its copies come."""
-    return AppendTable(screen_transactions([billing.read(spark, BILLING)], rules).kept(), folder)
+    return LiveTable(screen_transactions([billing.read(spark, BILLING)], rules).kept(), folder)
 
 
-def usage_journal(
-    accounts: DataFrame, usage: Feed, folder: str, rules: BillingRules = BillingRules()
-) -> AppendTable:
-    """The usage events that fall inside the contract of one of ``accounts``."""
+def usage_journal(accounts: DataFrame, usage: Feed, folder: str, rules: BillingRules = BillingRules()) -> LiveTable:
+    """The usage events that fall inside the contract of one of ``accounts``.
+
+    The join runs per batch, where it can find that batch's hot accounts and spread them out.
+    """
     events = usage_events(usage.read(accounts.sparkSession, USAGE))
-    return AppendTable(screen_events(events, accounts, rules).kept(), folder)
+    return LiveTable(events, folder, per_batch=lambda batch: screen_events(batch, accounts, rules).kept())
 
 
-def daily_breaches(accounts: DataFrame, events: Feed, folder: str) -> UpsertTable:
-    """How many events broke each rule of the contract, by the UTC date they claim."""
-    counts = (
-        event_breaches(events.read(accounts.sparkSession, JOURNAL), accounts)
-        .groupBy("invariant", utc_date("event_ts").alias("event_date"))
-        .agg(F.count("*").alias("violations"))
+def daily_breaches(accounts: DataFrame, events: Feed, folder: str) -> LiveTable:
+    """How many events broke each invariant of the contract, by the UTC date that they claim."""
+    return LiveTable(
+        events.read(accounts.sparkSession, JOURNAL),
+        folder,
+        per_batch=lambda batch: check_events(batch, accounts, per="event_date"),
+        merge=sum_by("invariant", "event_date"),
     )
-    return UpsertTable(counts, folder, ["invariant", "event_date"])
 
 
-def weekly_activity(spark: SparkSession, events: Feed, folder: str) -> UpsertTable:
+def weekly_activity(spark: SparkSession, events: Feed, folder: str) -> LiveTable:
     """Each account's product activity per week; a late event updates its own week."""
-    weeks = profiles.weekly_activity(events.read(spark, JOURNAL))
-    return UpsertTable(weeks, folder, ["account_id", "week_start", "event_type"])
+    weeks = activity.weekly_activity(events.read(spark, JOURNAL))
+    return LiveTable(weeks, folder, merge=upsert_by("account_id", "week_start", "event_type"))
 
 
-def current_revenue(spark: SparkSession, events: Feed, folder: str) -> UpsertTable:
+def current_revenue(spark: SparkSession, events: Feed, folder: str) -> LiveTable:
     """Each account's current revenue; an older event never overwrites a newer one."""
-    return UpsertTable(profiles.current_revenue(events.read(spark, JOURNAL)), folder, ["account_id"])
+    revenues = activity.current_revenue(events.read(spark, JOURNAL))
+    return LiveTable(revenues, folder, merge=upsert_by("account_id"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.files import list_folder
 from holdfast.layouts import Layout
-from holdfast.sources.storage import current_edition, publish
+from holdfast.session import small_table
+from holdfast.sources.editions import current_edition, publish
+
+Step = Callable[[DataFrame], DataFrame]
 
 _BATCH = "written_in_batch"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -31,84 +35,104 @@ class Feed:
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
 
-class LiveTable(ABC):
-    """A table in ``folder`` that a stream fills. Its progress is kept beside it, for restarts."""
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-    def __init__(self, updates: DataFrame, folder: str) -> None:
-        self.updates, self.folder, self.spark = updates, folder, updates.sparkSession
 
-    @abstractmethod
-    def _writer(self) -> DataStreamWriter: ...
+def _per_key(keys: Sequence[str], combine: Callable[[str], Column]) -> Step:
+    def merge(parts: DataFrame) -> DataFrame:
+        values = [combine(name).alias(name) for name in parts.columns if name not in (*keys, _BATCH)]
+        return parts.groupBy(*keys).agg(*values, F.max(_BATCH).alias(_BATCH))
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as it stands."""
+    return merge
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Follow the feed at an interval such as ``"1 minute"``, or only until it is drained.
 
-        No row is too late for these tables, so their state never expires. Unless the session
-        names a state store, it goes to RocksDB, which is not limited by executor memory.
-        """
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer().option("checkpointLocation", f"{self.folder}/progress")
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.trigger(**trigger).start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.trigger(**trigger).start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+def upsert_by(*keys: str) -> Step:
+    """Merge batches so that a key's row replaces the one from any earlier batch."""
+    return _per_key(keys, lambda name: F.max_by(name, _BATCH))
 
-    def catch_up(self) -> DataFrame:
-        """Take in every file that has arrived so far, and return the table."""
-        self.start().awaitTermination()
-        return self.read()
 
+def sum_by(*keys: str) -> Step:
+    """Merge batches so that a key's figures add up."""
+    return _per_key(keys, F.sum)
 
-class AppendTable(LiveTable):
-    """A table that only grows. Spark's file sink commits each batch exactly once."""
 
-    def _writer(self) -> DataStreamWriter:
-        return self.updates.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give queries started inside the block a RocksDB state store, unless the session names one."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.updates.schema).parquet(f"{self.folder}/rows")
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A table in ``folder`` that a stream keeps current, with its progress stored beside it.
 
-class UpsertTable(LiveTable):
-    """A table with one row per key, fed by a streaming aggregation.
+    Each batch publishes only the rows that it adds or changes, under its own number, so its cost
+    does not grow with the table. A batch that is replayed after a stop replaces its own part, and
+    no row is lost or doubled.
 
-    A batch appends only the rows it changed, stamped with its number, and readers take each key's
-    latest stamp. A batch that is replayed after a stop appends the same rows under the same stamp,
-    so it changes nothing.
+    Attributes:
+        stream: the streaming rows; of an aggregation, a batch gets the groups that it changed.
+        per_batch: batch operators to apply to each batch's rows.
+        merge: how the rows of different batches combine; by default they all stay.
     """
 
-    def __init__(self, updates: DataFrame, folder: str, keys: Sequence[str]) -> None:
-        super().__init__(updates, folder)
-        self.keys = list(keys)
+    stream: DataFrame
+    folder: str
+    per_batch: Step = _unchanged
+    merge: Step = _unchanged
 
-    def _log_path(self) -> str:
-        rows = f"{self.folder}/rows"
-        return (current_edition(self.spark, rows) or publish(self.spark, rows, lambda _: None)).path
+    @property
+    def _spark(self) -> SparkSession:
+        return self.stream.sparkSession
 
-    def _writer(self) -> DataStreamWriter:
-        path = self._log_path()
+    def _part(self, rows: DataFrame, batch: int) -> DataFrame:
+        return self.per_batch(rows).withColumn(_BATCH, F.lit(batch).cast("bigint"))
 
-        def append(changed: DataFrame, batch: int) -> None:
-            changed.withColumn(_BATCH, F.lit(batch).cast("bigint")).write.parquet(path, "append")
+    def _write_part(self, rows: DataFrame, batch: int) -> None:
+        publish(self._spark, f"{self.folder}/batches/{batch}", self._part(rows, batch).write.parquet)
 
-        return self.updates.writeStream.outputMode("update").foreachBatch(append)
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Follow the feed at an interval such as ``"1 minute"``, or only until it is drained.
 
-    def _latest(self) -> DataFrame:
-        schema = f"{self.updates.schema.toDDL()}, {_BATCH} bigint"
-        log = self.spark.read.schema(schema).parquet(self._log_path())
-        values = [name for name in log.columns if name not in self.keys]
-        return log.groupBy(*self.keys).agg(*[F.max_by(name, _BATCH).alias(name) for name in values])
+        No row is too late for these tables, so there is no watermark and state never expires.
+        It is kept on disk, where executor memory does not limit it.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._write_part)
+        with _state_on_disk(self._spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+
+    def _merged(self) -> tuple[DataFrame, int]:
+        """The last snapshot merged with every later part, and the number of the last batch in it."""
+        spark = self._spark
+        snapshot = current_edition(spark, f"{self.folder}/snapshot")
+        paths, last = ([snapshot.path], snapshot.note["last_batch"]) if snapshot else ([], -1)
+        for batch in sorted(int(entry.name) for entry in list_folder(spark, f"{self.folder}/batches")):
+            if batch > last and (part := current_edition(spark, f"{self.folder}/batches/{batch}")):
+                paths.append(part.path)
+                last = batch
+        if not paths:
+            return self.merge(self._part(small_table(spark, [], self.stream.schema.toDDL()), last)), last
+        return self.merge(spark.read.parquet(*paths)), last
 
     def read(self) -> DataFrame:
-        return self._latest().select(*self.updates.columns)
+        """The table as of the last finished batch."""
+        return self._merged()[0].drop(_BATCH)
+
+    def catch_up(self) -> DataFrame:
+        """Take in every file that has arrived so far, and return the table."""
+        self.start().awaitTermination()
+        return self.read()
 
     def compact(self) -> None:
-        """Publish the table without its superseded rows. Call it while the stream is stopped."""
-        publish(self.spark, f"{self.folder}/rows", self._latest().write.parquet)
+        """Fold the finished batches into a snapshot, so that readers have fewer parts to merge."""
+        rows, last = self._merged()
+        publish(self._spark, f"{self.folder}/snapshot", rows.write.parquet, last_batch=last)
