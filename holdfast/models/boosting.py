@@ -65,7 +65,14 @@ class Boosting:
         }
 
 
-FULL_GRID = tuple(Boosting(*point) for point in product((2, 3, 4, 6), (100, 300, 600), (0.05, 0.1)))
+def boosting_grid(
+    max_depth: Sequence[int], n_estimators: Sequence[int], learning_rate: Sequence[float], overlap: bool = True
+) -> tuple[Boosting, ...]:
+    """Every combination of the given values, in their order."""
+    return tuple(Boosting(*point, overlap) for point in product(max_depth, n_estimators, learning_rate))
+
+
+FULL_GRID = boosting_grid(max_depth=(2, 3, 4, 6), n_estimators=(100, 300, 600), learning_rate=(0.05, 0.1))
 QUICK_GRID = (Boosting(2, 20, 0.3), Boosting(3, 40, 0.1))
 
 

@@ -8,8 +8,6 @@ from typing import Any
 
 import numpy as np
 
-_MARGIN_DECIMALS = 12
-
 
 @dataclass
 class Node:
@@ -63,11 +61,11 @@ class TreeEnsemble:
     trees: Sequence[Node]
 
     def margins(self, values: np.ndarray) -> np.ndarray:
-        """The log-odds of each row, rounded so that noise in the last digits never breaks a tie."""
-        total = np.full(values.shape[1], self.base_margin)
+        """The log-odds of each row. Rows that reach the same leaves get identical margins."""
+        total = np.zeros(values.shape[1])
         for tree in self.trees:
             total += tree.predict(values)
-        return total.round(_MARGIN_DECIMALS)
+        return self.base_margin + total
 
 
 def trees_from_rows(rows: Iterable[Mapping[str, Any]], feature_names: Sequence[str]) -> list[Node]:

@@ -117,11 +117,6 @@ def count_by_date(labelled: DataFrame) -> DateRange:
 
 
 def _embargoed_folds(history: DateRange, tests: int, settings: Settings) -> list[Fold]:
-    if settings.embargo_days < settings.resolution_days:
-        raise ValueError(
-            f"an embargo of {settings.embargo_days} days is shorter than the "
-            f"{settings.resolution_days} days a label needs to resolve"
-        )
     if len(history.dates) <= tests:
         raise ValueError(f"{tests} test periods need {tests + 1} dates, not {len(history.dates)}")
     embargo = timedelta(days=settings.embargo_days)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.time import as_instant, calendar_between, utc_date
 from holdfast.layouts import CALL_LIST
 from holdfast.models.inference import explain_by_origin
-from holdfast.models.registry import Registry, SavedModel
+from holdfast.models.registry import SavedModel
 from holdfast.operators import factors
 from holdfast.operators.call_list import summarise_call_list
 from holdfast.operators.fingerprint import ROW_HASH, digest, hash_totals, with_row_hash
@@ -120,85 +120,64 @@ def _identities(explained: DataFrame, days: Sequence[date], model: SavedModel) -
     ]
 
 
-def score_accounts(
-    dataset: Dataset,
-    model: SavedModel,
-    mapping: DataFrame,
-    moments: Sequence[date | datetime] | None = None,
-    settings: Settings = Settings(),
-) -> ScoredAccounts:
-    """Score and explain the accounts eligible at each of ``moments``, all in one pass.
-
-    Args:
-        mapping: the label and action of each origin.
-        moments: by default the journal's last observation instant. A date means midnight UTC.
+@dataclass(frozen=True)
+class CallListJob:
+    """Turns one source's dataset into call lists with one of that source's models.
 
-    Raises:
-        ValueError: if the model belongs to another source or one of its origins has no label.
-    """
-    model.require_source(dataset.source)
-    reasons = factors.load_reasons(mapping, model.origins)
-    panel = Panel(dataset.accounts, dataset.events, settings)
-    instants = sorted({as_instant(moment) for moment in moments or [panel.scoring_instant]})
-
-    inputs = with_row_hash(panel.scoring_set(instants, model.features))
-    explained = explain_by_origin(inputs, model.ensemble, ["account_id", "t0", "mrr", ROW_HASH])
-    stored = _store_by_date(explained.withColumn("scoring_date", utc_date("t0")), len(instants))
-    identities = _identities(stored, [moment.date() for moment in instants], model)
-    return ScoredAccounts(stored, identities, model, reasons, settings)
-
-
-def export_call_list(
-    dataset: Dataset,
-    registry: Registry,
-    mapping: DataFrame,
-    export_root: str,
-    scoring_date: date | datetime | None = None,
-    model_version: str | None = None,
-    formats: Sequence[str] = FORMATS,
-    settings: Settings = Settings(),
-) -> Batch:
-    """Export one date's call list under ``export_root``, and return it as stored.
-
-    Running it again replaces that date's export and leaves other dates alone.
-
-    Args:
-        scoring_date: by default the journal's last observation instant.
-        model_version: by default the source's latest model.
-        formats: text copies to write beside the Parquet tables.
-
-    Raises:
-        LookupError: if the registry has no such model.
-        ContractBreach: if the list breaks the export contract; nothing is written then.
-    """
-    model = registry.model(dataset.source, model_version)
-    moments = None if scoring_date is None else [scoring_date]
-    scored = score_accounts(dataset, model, mapping, moments, settings)
-    [stored] = scored.export(ExportFolder(mapping.sparkSession, export_root, dataset.source), formats)
-    return stored
-
-
-def backfill_call_lists(
-    dataset: Dataset,
-    registry: Registry,
-    mapping: DataFrame,
-    export_root: str,
-    first: date,
-    last: date,
-    model_version: str | None = None,
-    formats: Sequence[str] = (),
-    settings: Settings = Settings(),
-) -> DataFrame:
-    """Export the lists of every observation day from ``first`` through ``last``, and return them.
-
-    Dates that this model has already finished are kept, and half-written ones are done again. All
-    pending dates share one read of the journal.
+    Attributes:
+        mapping: the label and action of each origin; it must cover all of the model's origins.
     """
-    model = registry.model(dataset.source, model_version)
-    exports = ExportFolder(mapping.sparkSession, export_root, dataset.source)
-    days = [moment.date() for moment in calendar_between(first, last, settings.frequency)]
-    pending = [day for day in days if exports.model_version(day) != model.version]
-    logger.info("backfilling %d of %d dates", len(pending), len(days))
-    if pending:
-        score_accounts(dataset, model, mapping, pending, settings).export(exports, formats)
-    return exports.load_rows(days)
+
+    dataset: Dataset
+    model: SavedModel
+    mapping: DataFrame
+    settings: Settings = Settings()
+
+    def __post_init__(self) -> None:
+        self.model.require_source(self.dataset.source)
+
+    def score(self, moments: Sequence[date | datetime] | None = None) -> ScoredAccounts:
+        """Score and explain the accounts eligible at each of ``moments``, all in one pass.
+
+        A date means midnight UTC. The default is the journal's last observation instant.
+        """
+        model = self.model
+        reasons = factors.load_reasons(self.mapping, model.origins)
+        panel = Panel(self.dataset.accounts, self.dataset.events, self.settings)
+        instants = sorted({as_instant(moment) for moment in moments or [panel.scoring_instant]})
+
+        inputs = with_row_hash(panel.scoring_set(instants, model.features))
+        explained = explain_by_origin(inputs, model.ensemble, ["account_id", "t0", "mrr", ROW_HASH])
+        stored = _store_by_date(explained.withColumn("scoring_date", utc_date("t0")), len(instants))
+        identities = _identities(stored, [moment.date() for moment in instants], model)
+        return ScoredAccounts(stored, identities, model, reasons, self.settings)
+
+    def export(
+        self, exports: ExportFolder, scoring_date: date | datetime | None = None, formats: Sequence[str] = FORMATS
+    ) -> Batch:
+        """Export one date's call list, and return it as stored.
+
+        Running it again replaces that date's export and leaves other dates alone.
+
+        Args:
+            scoring_date: by default the journal's last observation instant.
+            formats: text copies to write beside the Parquet tables.
+
+        Raises:
+            ContractBreach: if the list breaks the export contract; nothing is written then.
+        """
+        [stored] = self.score(None if scoring_date is None else [scoring_date]).export(exports, formats)
+        return stored
+
+    def backfill(self, exports: ExportFolder, first: date, last: date, formats: Sequence[str] = ()) -> DataFrame:
+        """Export the lists of every observation day from ``first`` through ``last``, and return them.
+
+        Dates that this model has already finished are kept, and half-written ones are done again.
+        All pending dates share one read of the journal.
+        """
+        days = [moment.date() for moment in calendar_between(first, last, self.settings.frequency)]
+        pending = [day for day in days if exports.model_version(day) != self.model.version]
+        logger.info("backfilling %d of %d dates", len(pending), len(days))
+        if pending:
+            self.score(pending).export(exports, formats)
+        return exports.load_rows(days)

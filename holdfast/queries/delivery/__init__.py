@@ -14,7 +14,7 @@ from holdfast.functions.time import utc_date
 from holdfast.layouts import FACTOR_COLUMNS
 from holdfast.operators import call_list
 from holdfast.operators.ranking import with_priority
-from holdfast.plans import scoring
+from holdfast.plans.scoring import ScoredAccounts
 from holdfast.queries.tables import BUSINESS, SCORING_DATE, Tables
 from holdfast.scratch import materialize, scratch_folder
 from holdfast.sources.exports import Batch, ExportFolder
@@ -30,20 +30,29 @@ SAVED_SEARCHES = {
 CATALOG_DATES = (date(2026, 3, 23), SCORING_DATE, date(2020, 1, 6))
 
 
-def _scored(tables: Tables, days: Sequence[date] | None = None) -> scoring.ScoredAccounts:
-    return scoring.score_accounts(tables.business, tables.model, tables.mapping, days)
+def _scored(spark: SparkSession, folder: str, days: Sequence[date] | None = None) -> ScoredAccounts:
+    return Tables(spark, folder).call_list_job().score(days)
+
+
+def _export_folder(spark: SparkSession, root: str | None = None) -> ExportFolder:
+    return ExportFolder(spark, root or scratch_folder(spark, "exports"), BUSINESS)
 
 
 def _exported(spark: SparkSession, folder: str, *formats: str) -> tuple[ExportFolder, Batch]:
-    exports = ExportFolder(spark, scratch_folder(spark, "exports"), BUSINESS)
-    [stored] = _scored(Tables(spark, folder)).export(exports, formats)
-    return exports, stored
+    exports = _export_folder(spark)
+    return exports, Tables(spark, folder).call_list_job().export(exports, formats=formats)
 
 
-def weekly_call_list(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_call_list(
+    spark: SparkSession,
+    folder: str,
+    scoring_date: date | None = None,
+    model_version: str | None = None,
+    export_root: str | None = None,
+) -> DataFrame:
     """The Monday job: every eligible account ranked, with up to three reasons, as exported."""
-    tables, exports = Tables(spark, folder), scratch_folder(spark, "exports")
-    return scoring.export_call_list(tables.business, tables.registry, tables.mapping, exports).rows
+    job = Tables(spark, folder).call_list_job(model_version)
+    return job.export(_export_folder(spark, export_root), scoring_date).rows
 
 
 def priority_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,17 +65,17 @@ def priority_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def call_list_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts scored, calls to make, and the share of those calls with no reason to give."""
-    return call_list.summarise_call_list(_scored(Tables(spark, folder)).rows)
+    return call_list.summarise_call_list(_scored(spark, folder).rows)
 
 
 def suggested_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Each reason shown for an account, with what the caller can do about it."""
-    return _scored(Tables(spark, folder)).suggested_actions()
+    return _scored(spark, folder).suggested_actions()
 
 
 def factor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many accounts get zero to three reasons, overall and among the week's calls."""
-    return call_list.factor_coverage(_scored(Tables(spark, folder)).rows)
+    return call_list.factor_coverage(_scored(spark, folder).rows)
 
 
 def account_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +111,8 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_catalog(spark: SparkSession, folder: str, days: Sequence[date] = CATALOG_DATES) -> DataFrame:
     """Export some dates into one folder, the first of them twice, and list what the folder holds."""
-    exports = ExportFolder(spark, scratch_folder(spark, "exports"), BUSINESS)
-    scored = _scored(Tables(spark, folder), days)
+    exports = _export_folder(spark)
+    scored = _scored(spark, folder, days)
     scored.export(exports, formats=())
     [repeated] = [batch for batch in scored.batches if batch.identity.scoring_date == days[0]]
     exports.write(repeated, formats=())
@@ -111,10 +120,11 @@ def export_catalog(spark: SparkSession, folder: str, days: Sequence[date] = CATA
 
 
 def call_list_backfill(
-    spark: SparkSession, folder: str, first: date = date(2026, 1, 5), last: date = SCORING_DATE
+    spark: SparkSession,
+    folder: str,
+    first: date = date(2026, 1, 5),
+    last: date = SCORING_DATE,
+    export_root: str | None = None,
 ) -> DataFrame:
     """The stored call lists of a whole quarter of past Mondays."""
-    tables, exports = Tables(spark, folder), scratch_folder(spark, "exports")
-    return scoring.backfill_call_lists(
-        tables.business, tables.registry, tables.mapping, exports, first, last
-    )
+    return Tables(spark, folder).call_list_job().backfill(_export_folder(spark, export_root), first, last)

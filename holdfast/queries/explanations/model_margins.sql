@@ -1,10 +1,8 @@
--- Each applied model's margin and score per pair. Decimals make the sum free of order.
+-- Each applied model's margin and score per pair.
 -- uses: tree_decisions, leaf_games, applied_models
-WITH reached AS (
-    SELECT model_version, tree_id, decisions, leaf_value::DECIMAL(18, 15) AS worth FROM leaf_games WHERE is_reached
-)
-SELECT account_id, t0, base_margin + sum(worth)::DOUBLE AS margin, 1 / (1 + exp(-margin)) AS score, model_version
+SELECT account_id, t0, base_margin + fsum(leaf_value) AS margin, 1 / (1 + exp(-margin)) AS score, model_version
 FROM tree_decisions
-JOIN reached USING (model_version, tree_id, decisions)
+JOIN leaf_games USING (model_version, tree_id, decisions)
 JOIN applied_models USING (model_version)
+WHERE is_reached
 GROUP BY account_id, t0, model_version, base_margin

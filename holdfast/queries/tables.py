@@ -19,6 +19,7 @@ from holdfast.models.registry import Registry, SavedModel
 from holdfast.operators.accounts import build_accounts
 from holdfast.operators.billing import merge_transactions, screen_transactions
 from holdfast.operators.panel import Panel
+from holdfast.plans.scoring import CallListJob
 from holdfast.settings import Source
 from holdfast.sources.datasets import Dataset, delivered_dataset, read_table
 from holdfast.sources.extracts import BILLING_EXTRACTS, EXTRACT_LAYOUTS, USAGE_EXTRACTS
@@ -93,3 +94,7 @@ class Tables:
     @cached_property
     def mapping(self) -> DataFrame:
         return self["factor_mapping"]
+
+    def call_list_job(self, model_version: str | None = None) -> CallListJob:
+        """The business source's call list job, by default with its latest model."""
+        return CallListJob(self.business, self.registry.model(BUSINESS, model_version), self.mapping)

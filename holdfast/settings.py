@@ -93,6 +93,11 @@ class Settings:
             raise ValueError("delay, minimum age and minimum history cannot be negative")
         if not 0 <= self.significance_quantile <= 1:
             raise ValueError("the significance quantile must lie between 0 and 1")
+        if self.embargo_days < self.resolution_days:
+            raise ValueError(
+                f"an embargo of {self.embargo_days} days is shorter than the "
+                f"{self.resolution_days} days that a label needs to resolve"
+            )
         if not all(re.fullmatch("[a-z_]+", event_type) for event_type in self.flow_types):
             raise ValueError("flow types name features, so they must be lower-case letters and underscores")
 
