@@ -1,7 +1,8 @@
 """Fitting, applying and explaining risk models on distributed feature tables.
 
 - ``scorers``, ``tuning`` and ``backtest`` say what is compared, and run the comparison.
-- ``logistic`` and ``boosting`` fit models from sums that Spark adds up over ``blocks`` of rows.
+- ``logistic`` and ``boosting`` fit models from sums that Spark adds up over ``blocks`` of rows;
+  ``bins`` and ``histograms`` are the sums that boosting needs.
 - ``inference`` applies and explains models inside Spark tasks.
 - ``registry`` keeps fitted ``trees`` as two ordinary tables.
 """

@@ -20,7 +20,8 @@ from holdfast.models.inference import feature_matrix, model_input
 
 T = TypeVar("T")
 
-BLOCK_ROWS = 2**15
+# Boosting relies on a block having fewer than 2**15 rows, so that its sums fit in 32 bits.
+BLOCK_ROWS = 30_000
 
 # Blocks are read at every pass, so they are kept uncompressed for as long as memory lasts.
 CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
@@ -99,6 +100,11 @@ def aggregate(blocks: RDD, measure: Callable[..., T], merge: Callable[[T, T], T]
     return blocks.map(measure).treeReduce(merge, depth)
 
 
+def merge_each(ours: Sequence, theirs: Sequence) -> list:
+    """Merge two equally long lists of results that have a ``merged`` method."""
+    return [one.merged(other) for one, other in zip(ours, theirs)]
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The probability of each margin, without overflow."""
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))

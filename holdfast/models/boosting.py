@@ -3,13 +3,10 @@
 The cost of boosting on a cluster is its number of passes over the data, so passes are shared:
 
 - Every candidate, fold and feature set of a search advances in the same pass.
-- Candidates that differ only in their number of trees are prefixes of one run.
+- Candidates that differ only in their number of trees are prefixes of one sequence.
 - Trees overlap. Each pass starts a new tree and deepens all unfinished ones by a level, so n
   trees of depth d take n + d - 1 passes instead of n * d. A tree's upper splits are thus chosen
   a few trees early, but its leaf values always come from the up-to-date gradients of all rows.
-
-Splits and leaf values follow the second-order rule of Chen and Guestrin (2016), with a learnt
-direction for missing values.
 """
 
 from __future__ import annotations
@@ -23,21 +20,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
+from holdfast.models.bins import find_bins
 from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, aggregate
-from holdfast.models.histograms import (
-    GRADIENT_SCALE,
-    HESSIAN_SCALE,
-    BinnedRows,
-    Bins,
-    find_bins,
-    unpacked,
-)
+from holdfast.models.histograms import BinnedRows, Splitter, add_histograms
 from holdfast.models.trees import Node, TreeEnsemble
 
-L2_PENALTY = 1.0
-MIN_CHILD_COVER = 1.0
-MIN_GAIN = 1e-6
-
 _PASSES_PER_CACHE = 10
 _PASSES_PER_CHECKPOINT = 100
 
@@ -76,176 +63,138 @@ FULL_GRID = boosting_grid(max_depth=(2, 3, 4, 6), n_estimators=(100, 300, 600),
 QUICK_GRID = (Boosting(2, 20, 0.3), Boosting(3, 40, 0.1))
 
 
-class _Splitter:
-    """Picks the best split of each leaf from its histogram."""
-
-    def __init__(self, bins: Bins) -> None:
-        self.bins = bins
-        self.options = [
-            (feature, code, missing_left)
-            for feature, (cuts, missing) in enumerate(zip(bins.cuts, bins.has_missing))
-            for missing_left in ((False, True) if missing else (False,))
-            for code in range(1, len(cuts) + 2)
-        ]
-        features, codes, missing_left = np.array(self.options).T
-        # The left child of an option holds the slots after ``before``, up to ``through``.
-        self._before = bins.starts[features] - missing_left
-        self._through = bins.starts[features] + codes
-
-    def grow(self, leaves: Sequence[Node], sums: np.ndarray, learning_rate: float) -> None:
-        """Refresh each leaf and split it if that helps. ``sums`` is 2 by leaves by slots."""
-        totals = sums[:, :, :1].copy()
-        starts = self.bins.starts
-        sums[:, :, starts + self.bins.usual] = totals - np.add.reduceat(sums, starts, axis=2)
-        reached = sums.cumsum(axis=2)
-        scales = np.array([1 / GRADIENT_SCALE, 1 / HESSIAN_SCALE])[:, None, None]
-        left = (reached.take(self._through, axis=2) - reached.take(self._before, axis=2)) * scales
-        whole = totals * scales
-        right = whole - left
-
-        def merit(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / (side[1] + L2_PENALTY)
-
-        def fitted(gradient: float, cover: float) -> tuple[float, float]:
-            return float(cover), float(-learning_rate * gradient / (cover + L2_PENALTY))
-
-        gains = merit(left) + merit(right) - merit(whole)
-        gains *= np.minimum(left[1], right[1]) >= MIN_CHILD_COVER
-        for at, (leaf, best) in enumerate(zip(leaves, gains.argmax(axis=1))):
-            leaf.cover, leaf.value = fitted(*whole[:, at, 0])
-            if gains[at, best] > MIN_GAIN:
-                leaf.feature, leaf.threshold, leaf.missing_left = self.options[best]
-                leaf.left = Node(*fitted(*left[:, at, best]))
-                leaf.right = Node(*fitted(*right[:, at, best]))
-
-    def decoded(self, node: Node) -> Node:
-        """A finished tree with feature values in place of bin codes."""
-        if node.is_leaf:
-            return node
-        left, right = self.decoded(node.left), self.decoded(node.right)
-        limit = float([*self.bins.cuts[node.feature], np.finfo(float).max][node.threshold - 1])
-        cover = left.cover + right.cover
-        return replace(node, cover=cover, value=0.0, threshold=limit, left=left, right=right)
-
-
-class _Order(NamedTuple):
-    """What a run asks of a pass: trees the cached margins still lack, and trees to measure."""
-
-    view: int
+class _Request(NamedTuple):
+    """What one sequence of trees asks of a pass.
+
+    Attributes:
+        subset: which of a block's binned subsets it learns from.
+        unapplied: finished trees that the cached margins do not include yet.
+        growing: unfinished trees, whose leaves need histograms.
+    """
+
+    subset: int
     unapplied: list[Node]
     growing: list[Node]
 
 
-class _Run:
-    """One sequence of trees under construction."""
+class _TreeSequence:
+    """One sequence of boosted trees under construction."""
 
-    def __init__(self, spec: Boosting, view: int, splitter: _Splitter) -> None:
-        self.spec, self.view, self.splitter = spec, view, splitter
-        self.finished: list[Node] = []
-        self.applied = 0
-        self._growing: list[tuple[Node, int]] = []
+    def __init__(self, spec: Boosting, subset: int, splitter: Splitter) -> None:
+        self.subset = subset
+        self._spec = spec
+        self._splitter = splitter
+        self._finished: list[Node] = []
+        self._unapplied: list[Node] = []
+        self._growing: list[tuple[Node, int]] = [(Node(), 0)]
 
-    def order(self) -> _Order:
-        """Plant the next tree if it is due, and say what the coming pass has to do."""
-        begun = len(self.finished) + len(self._growing)
-        if begun < self.spec.n_estimators and (self.spec.overlap or not self._growing):
-            self._growing.append((Node(), 0))
-        growing = [tree for tree, _ in self._growing]
-        return _Order(self.view, self.finished[self.applied :] if growing else [], growing)
+    @property
+    def is_done(self) -> bool:
+        return not self._growing
+
+    def request(self) -> _Request:
+        return _Request(self.subset, [] if self.is_done else [*self._unapplied], [tree for tree, _ in self._growing])
+
+    def hand_over(self) -> _Request:
+        """The unapplied trees, which the cached margins are taken to include from now on."""
+        request, self._unapplied = self.request(), []
+        return request._replace(growing=[])
 
-    def deepen(self, sums: np.ndarray) -> np.ndarray:
-        """Grow every unfinished tree by a level from the leading sums, and return the rest."""
+    def deepen(self, histograms: np.ndarray) -> np.ndarray:
+        """Grow every unfinished tree by a level from the leading histograms, and return the rest."""
+        if self.is_done:
+            return histograms
         leaves = [leaf for tree, _ in self._growing for leaf in tree.leaves()]
-        used = len(leaves) * self.splitter.bins.slots
-        if leaves:
-            ours = sums[:, :used].reshape(2, len(leaves), -1)
-            self.splitter.grow(leaves, ours, self.spec.learning_rate)
-            self._growing = [(tree, levels + 1) for tree, levels in self._growing]
-            if self._growing[0][1] == self.spec.max_depth:
-                self.finished.append(self._growing.pop(0)[0])
-        return sums[:, used:]
+        own, rest = np.split(histograms, [len(leaves) * self._splitter.bins.slots])
+        self._splitter.grow(leaves, own, self._spec.learning_rate)
+
+        self._growing = [(tree, depth + 1) for tree, depth in self._growing]
+        if self._growing[0][1] == self._spec.max_depth:
+            tree, _ = self._growing.pop(0)
+            self._finished.append(tree)
+            self._unapplied.append(tree)
+        begun = len(self._finished) + len(self._growing)
+        if begun < self._spec.n_estimators and (self._spec.overlap or not self._growing):
+            self._growing.append((Node(), 0))
+        return rest
+
+    def trees(self) -> list[Node]:
+        return [self._splitter.decoded(tree) for tree in self._finished]
 
 
 class _State(NamedTuple):
-    """A cached block: its rows binned for each subset, and the margins of each run."""
+    """A cached block: its rows binned for each subset, and the margins of each sequence."""
 
-    views: list[BinnedRows]
+    subsets: list[BinnedRows]
     margins: list[np.ndarray]
 
 
-def _caught_up(orders: Sequence[_Order], state: _State) -> _State:
+def _caught_up(requests: Sequence[_Request], state: _State) -> _State:
     margins = [
-        state.views[order.view].boosted(cached, order.unapplied)
-        for order, cached in zip(orders, state.margins)
+        state.subsets[request.subset].boosted(cached, request.unapplied)
+        for request, cached in zip(requests, state.margins)
     ]
-    return _State(state.views, margins)
+    return _State(state.subsets, margins)
 
 
-def _measured(orders: Sequence[_Order], state: _State) -> np.ndarray:
-    sums = []
-    for order, margins in zip(orders, _caught_up(orders, state).margins):
-        if order.growing:
-            sums += state.views[order.view].histograms(margins, order.growing)
-    return np.concatenate(sums)
+def _histograms(requests: Sequence[_Request], state: _State) -> np.ndarray:
+    found = [
+        state.subsets[request.subset].histograms(margins, request.growing)
+        for request, margins in zip(requests, _caught_up(requests, state).margins)
+        if request.growing
+    ]
+    return np.concatenate(found)
 
 
-def _boost(states: RDD[_State], runs: Sequence[_Run]) -> None:
-    """Make passes until every run is finished.
+def _boost(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> None:
+    """Make passes until every sequence is done.
 
     Margins are cached anew every few passes, and now and then checkpointed to shared storage, so
     that a lost executor only has a short history to replay.
     """
-    cached = [states.persist(CACHE_LEVEL)]
+    previous = states = states.persist(CACHE_LEVEL)
     try:
         for passes in count(1):
-            orders = [run.order() for run in runs]
-            if not any(order.growing for order in orders):
-                return
             if passes % _PASSES_PER_CACHE == 0:
-                fresh = cached[-1].map(partial(_caught_up, [o._replace(growing=[]) for o in orders]))
-                cached.append(fresh.persist(CACHE_LEVEL))
+                handed_over = [sequence.hand_over() for sequence in sequences]
+                states = states.map(partial(_caught_up, handed_over)).persist(CACHE_LEVEL)
                 if passes % _PASSES_PER_CHECKPOINT == 0:
-                    fresh.checkpoint()
-                for run in runs:
-                    run.applied = len(run.finished)
-                orders = [order._replace(unapplied=[]) for order in orders]
-            measure = partial(_measured, orders)
-            sums = unpacked(aggregate(cached[-1], measure, lambda a, b: unpacked(a) + unpacked(b)))
-            for run in runs:
-                sums = run.deepen(sums)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
+                    states.checkpoint()
+
+            requests = [sequence.request() for sequence in sequences]
+            histograms = aggregate(states, partial(_histograms, requests), add_histograms)
+            for sequence in sequences:
+                histograms = sequence.deepen(histograms)
+
+            if all(sequence.is_done for sequence in sequences):
+                return
+            if previous is not states:
+                previous.unpersist()
+                previous = states
     finally:
-        for state in cached:
-            state.unpersist()
+        previous.unpersist()
+        states.unpersist()
 
 
 def fit_boosted(blocks: RDD[Block], fits: Sequence[tuple[Boosting, Subset]]) -> list[TreeEnsemble]:
     """Fit several boosted models together. Each subset must hold both classes."""
     subsets = list(dict.fromkeys(subset for _, subset in fits))
     bins = find_bins(blocks, subsets)
-    splitters = [_Splitter(found) for found in bins]
-
-    def run_key(spec: Boosting, subset: Subset) -> tuple[Boosting, int]:
-        return replace(spec, n_estimators=1), subsets.index(subset)
+    splitters = list(map(Splitter, bins))
 
-    runs: dict[tuple[Boosting, int], _Run] = {}
-    for spec, subset in sorted(fits, key=lambda fit: fit[0].n_estimators):
-        view = subsets.index(subset)
-        runs[run_key(spec, subset)] = _Run(spec, view, splitters[view])
-    views = [run.view for run in runs.values()]
+    # Fits that differ only in their number of trees share the longest one's sequence.
+    keys = [(replace(spec, n_estimators=1), subsets.index(subset)) for spec, subset in fits]
+    longest = dict(sorted(zip(keys, (spec for spec, _ in fits)), key=lambda entry: entry[1].n_estimators))
+    sequences = {key: _TreeSequence(spec, key[1], splitters[key[1]]) for key, spec in longest.items()}
+    learnt_from = [sequence.subset for sequence in sequences.values()]
 
     def first_state(block: Block) -> _State:
-        binned = [found.encode(*subset.of(block)) for found, subset in zip(bins, subsets)]
-        return _State(binned, [np.full(len(binned[v].y), subsets[v].base_margin) for v in views])
+        binned = [BinnedRows.of(*subset.of(block), own_bins) for subset, own_bins in zip(subsets, bins)]
+        return _State(binned, [np.full(len(binned[at].y), subsets[at].base_margin) for at in learnt_from])
 
-    _boost(blocks.map(first_state), list(runs.values()))
-    trees = {key: [run.splitter.decoded(tree) for tree in run.finished] for key, run in runs.items()}
+    _boost(blocks.map(first_state), list(sequences.values()))
+    trees = {key: sequence.trees() for key, sequence in sequences.items()}
     return [
-        TreeEnsemble(
-            subset.feature_names,
-            subset.base_margin,
-            trees[run_key(spec, subset)][: spec.n_estimators],
-        )
-        for spec, subset in fits
+        TreeEnsemble(subset.feature_names, subset.base_margin, trees[key][: spec.n_estimators])
+        for key, (spec, subset) in zip(keys, fits)
     ]

@@ -1,154 +1,154 @@
-"""Feature bins and gradient histograms: all that boosting needs to learn from a block of rows.
+"""Gradient histograms: all that boosting needs to know of a block of rows, and the splits they imply.
 
 Gradients are scaled to whole numbers, so histograms add up exactly and a fitted model does not
-depend on row order, partitioning or retried tasks.
+depend on row order, partitioning or retried tasks. Splits and leaf values follow the second-order
+rule of Chen and Guestrin (2016), with a learnt direction for missing values.
+
+While a tree is being grown, its ``threshold`` is the last bin code that goes left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD
 
-from holdfast.models.blocks import Block, Subset, aggregate, sigmoid
+from holdfast.models.bins import MISSING_CODE, Bins
+from holdfast.models.blocks import sigmoid
 from holdfast.models.trees import Node
 
-MAX_BINS = 32
-
-# With these scales a block's sums of gradients and of Hessians each fit in 32 bits, and one
-# 64-bit addition accumulates both.
-GRADIENT_SCALE = 2**15
-HESSIAN_SCALE = 2**18
-
-# Values are tallied by their sign, exponent and first six binary digits.
-_COARSE_BITS = 18
-
-Tally = tuple[np.ndarray, np.ndarray]
-
-
-class Bins:
-    """The cut points of every feature, and where its bins lie in a flat histogram.
-
-    Slot 0 holds a node's total. Each feature then has a bin for missing values, code 0, and one
-    per interval. Most rows sit in a feature's ``usual`` bin, such as a count of zero, so that bin
-    is never accumulated and is inferred from the total instead.
-    """
+L2_PENALTY = 1.0
+MIN_CHILD_COVER = 1.0
+MIN_GAIN = 1e-6
 
-    def __init__(self, tally: Tally, features: int) -> None:
-        keys, counts = tally
-        owner = keys >> _COARSE_BITS
-        coarse = (keys.astype(np.uint64) << np.uint64(64 - _COARSE_BITS)).view(np.float64)
-        self.cuts, usual, self.has_missing = [], [], []
-        for feature in range(features):
-            values, weights = coarse[owner == feature], counts[owner == feature]
-            known = ~np.isnan(values)
-            self.cuts.append(_cut_points(values[known], weights[known]))
-            usual.append(np.bincount(_codes(values, self.cuts[-1]), weights).argmax())
-            self.has_missing.append(not known.all())
-        self.usual = np.array(usual, np.uint8)
-        edges = np.cumsum([1, *[len(cuts) + 2 for cuts in self.cuts]])
-        self.starts, self.slots = edges[:-1], int(edges[-1])
-
-    def encode(self, values: np.ndarray, y: np.ndarray) -> BinnedRows:
-        """Bin a features-by-rows matrix."""
-        codes = np.array([_codes(row, cuts) for row, cuts in zip(values, self.cuts)])
-        listed = np.vstack([np.ones(len(y), bool), codes != self.usual[:, None]]).T
-        starts = self.starts.astype(np.min_scalar_type(self.slots))
-        slots = np.vstack([np.zeros(len(y), starts.dtype), codes + starts[:, None]]).T[listed]
-        offsets = np.concatenate([[0], listed.sum(axis=1).cumsum()]).astype(np.int32)
-        return BinnedRows(y, codes, pa.ListArray.from_arrays(offsets, slots), self.slots)
-
-
-def _cut_points(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Cuts at even steps of weight; one very common value is not allowed to use up the bins."""
-    order = np.argsort(values)
-    values, weights = values[order], weights[order]
-    if len(values) <= MAX_BINS:
-        return values[1:]
-    reached = np.cumsum(np.minimum(weights, weights.sum() / MAX_BINS))
-    places = np.searchsorted(reached, reached[-1] * np.arange(1, MAX_BINS) / MAX_BINS) + 1
-    return values[np.unique(np.minimum(places, len(values) - 1))]
-
-
-def _codes(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    codes = np.searchsorted(cuts, values, side="right").astype(np.uint8) + 1
-    return np.where(np.isnan(values), np.uint8(0), codes)
-
-
-def _tally(values: np.ndarray) -> Tally:
-    coarse = ((values + 0.0).view(np.uint64) >> np.uint64(64 - _COARSE_BITS)).astype(np.uint32)
-    owners = np.arange(len(values), dtype=np.uint32)[:, None] << _COARSE_BITS
-    return np.unique(coarse | owners, return_counts=True)
-
-
-def _merge_tallies(one: Tally, other: Tally) -> Tally:
-    keys, places = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
-    return keys, np.bincount(places, np.concatenate([one[1], other[1]]))
-
-
-def find_bins(blocks: RDD[Block], subsets: Sequence[Subset]) -> list[Bins]:
-    """Bin each subset from its own rows, in one pass for all of them."""
-    tallies = aggregate(
-        blocks,
-        lambda block: [_tally(subset.of(block)[0]) for subset in subsets],
-        lambda ours, theirs: [_merge_tallies(*both) for both in zip(ours, theirs)],
-    )
-    return [Bins(tally, len(subset.columns)) for tally, subset in zip(tallies, subsets)]
+# With these scales a block's sums of Hessians and of gradients each fit in 32 bits, so one 64-bit
+# addition accumulates both. The Hessian, which is never negative, takes the lower half.
+_SCALES = np.array([2**18, 2**15])
+_SEGMENT_SLOTS = 8
 
 
 class BinnedRows(NamedTuple):
-    """A block's rows as bin codes. Trees over them hold the last left-hand code as threshold."""
+    """A block's rows as bin codes, twice: by feature to route rows, and by row to fill histograms.
+
+    Attributes:
+        codes: features by rows.
+        segments: each row's histogram slots, padded to whole segments of equal width. A feature's
+            usual bin is left out, as it can be inferred from the total.
+        owners: the row that each segment belongs to.
+        slots: the length of a histogram.
+    """
 
     y: np.ndarray
     codes: np.ndarray
-    row_slots: pa.ListArray
+    segments: np.ndarray
+    owners: np.ndarray
     slots: int
 
-    def _leaves(self, node: Node, rows: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
-        if node.is_leaf:
-            yield node, rows
-            return
-        codes = self.codes[node.feature].take(rows)
-        left = codes <= node.threshold
-        if not node.missing_left:
-            left &= codes > 0
-        yield from self._leaves(node.left, rows[left])
-        yield from self._leaves(node.right, rows[~left])
+    @classmethod
+    def of(cls, values: np.ndarray, y: np.ndarray, bins: Bins) -> BinnedRows:
+        codes = bins.codes(values)
+        unusual = codes != bins.usual[:, None]
+        listed = 1 + unusual.sum(axis=0)
+        padding = np.arange(_SEGMENT_SLOTS)[:, None] < -listed % _SEGMENT_SLOTS
+        wanted = np.vstack([np.ones(len(y), bool), unusual, padding])
+
+        slots = np.full(wanted.shape, bins.SPARE_SLOT, np.min_scalar_type(bins.slots))
+        slots[0], slots[1 : len(codes) + 1] = bins.TOTAL_SLOT, codes + bins.starts[:, None].astype(slots.dtype)
+        rows = np.arange(len(y), dtype=np.min_scalar_type(len(y)))
+        owners = rows.repeat(-(-listed // _SEGMENT_SLOTS))
+        return cls(y, codes, slots.T[wanted.T].reshape(-1, _SEGMENT_SLOTS), owners, bins.slots)
+
+    def _goes_left(self, split: Node) -> np.ndarray:
+        codes = self.codes[split.feature]
+        low = codes <= split.threshold
+        return low if split.missing_left else low & (codes != MISSING_CODE)
 
     def boosted(self, margins: np.ndarray, trees: Sequence[Node]) -> np.ndarray:
         """The margins after adding some finished trees."""
-        margins = margins.copy()
         for tree in trees:
-            for leaf, rows in self._leaves(tree, np.arange(len(margins))):
-                margins[rows] += leaf.value
+            margins = margins + tree.leaf_values().take(tree.leaf_numbers(self._goes_left))
         return margins
 
-    def histograms(self, margins: np.ndarray, trees: Sequence[Node]) -> list[np.ndarray]:
-        """A packed histogram for every leaf of the growing trees, from left to right."""
+    def histograms(self, margins: np.ndarray, trees: Sequence[Node]) -> np.ndarray:
+        """A row of Hessian sum and gradient sum per slot, for each leaf of the trees from left to right."""
         chance = sigmoid(margins)
-        gradients = np.rint((chance - self.y) * GRADIENT_SCALE).astype(np.int64)
-        hessians = np.rint(chance * (1 - chance) * HESSIAN_SCALE).astype(np.int64)
-        packed = (gradients << 32) + np.maximum(hessians, 1)
-
-        def histogram(row_slots: pa.ListArray, amounts: np.ndarray) -> np.ndarray:
-            sums = np.zeros(self.slots, np.int64)
-            lengths = np.diff(row_slots.offsets.to_numpy())
-            np.add.at(sums, row_slots.values.to_numpy(), np.repeat(amounts, lengths))
-            return sums
-
-        whole, found = histogram(self.row_slots, packed), []
-        for tree in trees:
-            members = [rows for _, rows in self._leaves(tree, np.arange(len(margins)))]
-            largest = int(np.argmax([len(rows) for rows in members]))
-            del members[largest]
-            others = [histogram(self.row_slots.take(rows), packed[rows]) for rows in members]
-            found += [*others[:largest], whole - sum(others), *others[largest:]]
-        return found
-
-
-def unpacked(sums: np.ndarray) -> np.ndarray:
-    """Gradient sums and Hessian sums as two rows, whether or not they still came packed."""
-    return sums if sums.ndim == 2 else np.stack([sums >> 32, sums & 0xFFFFFFFF])
+        scaled = np.rint(np.column_stack([chance * (1 - chance), chance - self.y]) * _SCALES)
+        scaled[:, 0] = np.maximum(scaled[:, 0], 1)
+        amounts = scaled.astype("<i4").view("<i8").ravel().take(self.owners)
+
+        whole = np.zeros(self.slots, "<i8")
+        np.add.at(whole, self.segments.ravel(), amounts.repeat(_SEGMENT_SLOTS))
+        by_leaf = [whole if tree.is_leaf else self._by_leaf(tree, amounts, whole) for tree in trees]
+        return np.concatenate(by_leaf).view("<i4").reshape(-1, 2)
+
+    def _by_leaf(self, tree: Node, amounts: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The histograms of a tree's leaves; that of the largest is what the others leave of the whole."""
+        leaf_of_row = tree.leaf_numbers(self._goes_left)
+        sizes = np.bincount(leaf_of_row, minlength=len(tree.leaves()))
+        largest, leaves = int(sizes.argmax()), leaf_of_row.take(self.owners)
+        others = np.flatnonzero(leaves != largest)
+
+        sums = np.zeros((len(sizes), self.slots), "<i8")
+        positions = (leaves.take(others).astype(np.intp) * self.slots).repeat(_SEGMENT_SLOTS)
+        positions += self.segments.take(others, axis=0).ravel()
+        np.add.at(sums.ravel(), positions, amounts.take(others).repeat(_SEGMENT_SLOTS))
+        sums[largest] = whole - sums.sum(axis=0)
+        return sums.ravel()
+
+
+def add_histograms(total: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Add two results of :meth:`BinnedRows.histograms` in 64 bits, reusing the first if it already is."""
+    total = total.astype(np.int64, copy=False)
+    total += more
+    return total
+
+
+class Splitter:
+    """Picks the best split of each leaf from its histogram."""
+
+    def __init__(self, bins: Bins) -> None:
+        self.bins = bins
+        self._options = [
+            (feature, code, missing_left)
+            for feature, (cuts, has_missing) in enumerate(zip(bins.cuts, bins.has_missing))
+            for missing_left in ((False, True) if has_missing else (False,))
+            for code in range(1, len(cuts) + 2)
+        ]
+        features, codes, missing_left = np.array(self._options).T
+        # The left child of an option holds the slots after ``before``, up to ``through``.
+        self._before = bins.starts[features] - missing_left
+        self._through = bins.starts[features] + codes
+
+    def grow(self, leaves: Sequence[Node], histograms: np.ndarray, learning_rate: float) -> None:
+        """Give each leaf its up-to-date value, and split it if that lowers the loss."""
+        sums = histograms.T.reshape(2, len(leaves), self.bins.slots).copy()
+        totals, starts = sums[:, :, [Bins.TOTAL_SLOT]], self.bins.starts
+        sums[:, :, starts + self.bins.usual] = totals - np.add.reduceat(sums, starts, axis=2)
+        reached = sums.cumsum(axis=2)
+        left = (reached.take(self._through, axis=2) - reached.take(self._before, axis=2)) / _SCALES[:, None, None]
+        whole = totals / _SCALES[:, None, None]
+        right = whole - left
+
+        def merit(cover: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+            return gradient**2 / (cover + L2_PENALTY)
+
+        def cover_and_value(cover: float, gradient: float) -> tuple[float, float]:
+            return float(cover), float(-learning_rate * gradient / (cover + L2_PENALTY))
+
+        gains = merit(*left) + merit(*right) - merit(*whole)
+        gains *= np.minimum(left[0], right[0]) >= MIN_CHILD_COVER
+        for at, (leaf, best) in enumerate(zip(leaves, gains.argmax(axis=1))):
+            leaf.cover, leaf.value = cover_and_value(*whole[:, at, 0])
+            if gains[at, best] > MIN_GAIN:
+                leaf.feature, leaf.threshold, leaf.missing_left = self._options[best]
+                leaf.left, leaf.right = (Node(*cover_and_value(*side[:, at, best])) for side in (left, right))
+
+    def decoded(self, node: Node) -> Node:
+        """A finished tree with feature values in place of bin codes."""
+        if node.is_leaf:
+            return node
+        left, right = self.decoded(node.left), self.decoded(node.right)
+        threshold = self.bins.upper_limit(node.feature, node.threshold)
+        return replace(node, cover=left.cover + right.cover, value=0.0, threshold=threshold, left=left, right=right)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from holdfast.models.blocks import Block, Subset, aggregate, sigmoid
+from holdfast.models.blocks import Block, Subset, aggregate, merge_each, sigmoid
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,11 @@ MAX_ITERATIONS = 2_000
 _RELATIVE_GAP = 1e-8
 
 # Keeps a Hessian summed in single precision positive definite, however many rows it covers.
-_DAMPING = 1e-7
+_HESSIAN_ROUNDING = 1e-7
+
+_DAMPING_FALL = 10
+_DAMPING_RISE = 30
+_DAMPING_AFTER_FAILURE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -150,67 +154,89 @@ class _Loss(NamedTuple):
         return _Loss(*(ours + theirs for ours, theirs in zip(self, other)))
 
 
-def _merge_each(ours: Sequence, theirs: Sequence) -> list:
-    return [one.merged(other) for one, other in zip(ours, theirs)]
+class _Descent:
+    """One fit by Newton steps with Levenberg-Marquardt damping.
 
+    Rare features make undamped steps overshoot wildly. So steps start short, lengthen after each
+    success and shorten after a failure.
 
-@dataclass
-class _Descent:
-    """The state of one fit: the ``best`` weights so far and the ``trial`` to measure next."""
+    Attributes:
+        weights: the best weights so far.
+        trial: the weights at which to measure the loss next.
+    """
+
+    def __init__(self, view: _View, scaling: Scaling, c: float) -> None:
+        self.view, self.scaling, self._c = view, scaling, c
+        self._penalised = np.append(np.ones(len(view.subset.columns)), 0.0)
+        self.weights = self.trial = np.append(np.zeros(len(view.subset.columns)), view.subset.base_margin)
+        self.converged = False
+        self._best: _Loss | None = None
+        # The intercept's curvature at the start, which sets the scale of all curvatures.
+        self._scale = c * view.subset.positives * (1 - view.subset.positives / view.subset.rows)
+        self._damping = _DAMPING_FALL
+
+    def _with_penalty(self, loss: _Loss) -> _Loss:
+        hessian = self._c * loss.hessian
+        return _Loss(
+            self._c * loss.value + self._penalised @ self.trial**2 / 2,
+            self._c * loss.gradient + self._penalised * self.trial,
+            hessian + np.diag(self._penalised + _HESSIAN_ROUNDING * hessian.diagonal()),
+        )
+
+    def advance(self, loss: _Loss) -> None:
+        """Keep the trial if it lowered the objective, and choose the next one."""
+        objective = self._with_penalty(loss)
+        if self._best is None or objective.value <= self._best.value:
+            self.weights, self._best = self.trial, objective
+            self._damping /= _DAMPING_FALL
+        else:
+            self._damping = max(self._damping * _DAMPING_RISE, _DAMPING_AFTER_FAILURE)
+
+        value, gradient, hessian = self._best
+        self.converged = gradient @ np.linalg.solve(hessian, gradient) / 2 <= _RELATIVE_GAP * value
+        damped = hessian + self._damping * self._scale * np.eye(len(gradient))
+        self.trial = self.weights - np.linalg.solve(damped, gradient)
+
+
+class _Probe(NamedTuple):
+    """Weights at which to measure the loss of a view."""
 
     view: _View
     scaling: Scaling
-    c: float
-    trial: np.ndarray
-    best: np.ndarray | None = None
-    objective: float = np.inf
-    converged: bool = False
+    weights: np.ndarray
 
-    def advance(self, loss: _Loss) -> None:
-        """Take a Newton step from the trial, or halve the last step if the trial was worse."""
-        penalised = np.append(np.ones(len(self.trial) - 1), 0.0)
-        objective = self.c * loss.value + penalised @ self.trial**2 / 2
-        if objective > self.objective:
-            self.trial = (self.best + self.trial) / 2
-            return
-        gradient = self.c * loss.gradient + penalised * self.trial
-        curvature = self.c * loss.hessian + np.diag(penalised)
-        step = np.linalg.solve(curvature + _DAMPING * np.diag(curvature.diagonal()), gradient)
-        self.best, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.converged = gradient @ step / 2 <= _RELATIVE_GAP * objective
-
-
-def _losses(descents: Sequence[_Descent], block: Block) -> list[_Loss]:
-    """The loss of each descent's trial on a block. Descents of one view share its design matrix."""
-    scalings = {descent.view: descent.scaling for descent in descents}
+
+def _losses(probes: Sequence[_Probe], block: Block) -> list[_Loss]:
+    """The loss of each probe on a block. Probes of one view share its design matrix."""
+    scalings = {probe.view: probe.scaling for probe in probes}
     losses = {}
     for (view, scaling), (values, y) in zip(scalings.items(), _inputs(list(scalings), block)):
         design = scaling.design(values)
-        losses |= {at: _Loss.at(one.trial, design, y) for at, one in enumerate(descents) if one.view == view}
-    return [losses[at] for at in range(len(descents))]
+        losses |= {at: _Loss.at(probe.weights, design, y) for at, probe in enumerate(probes) if probe.view == view}
+    return [losses[at] for at in range(len(probes))]
+
+
+def _moments(views: Sequence[_View], block: Block) -> list[_Moments]:
+    return [_Moments.of(values) for values, _ in _inputs(views, block)]
 
 
 def fit_logistic(blocks: RDD[Block], fits: Sequence[tuple[Logistic, Subset]]) -> list[LinearModel]:
     """Fit several logistic models together. Each subset must hold both classes."""
-    views = list(dict.fromkeys(_View(subset, spec.compress) for spec, subset in fits))
-    moments = aggregate(
-        blocks, lambda block: [_Moments.of(values) for values, _ in _inputs(views, block)], _merge_each
-    )
-    descents = []
-    for spec, subset in fits:
-        view = _View(subset, spec.compress)
-        intercept_only = np.append(np.zeros(len(subset.columns)), subset.base_margin)
-        descents.append(_Descent(view, moments[views.index(view)].scaling(), spec.c, intercept_only))
+    views = [_View(subset, spec.compress) for spec, subset in fits]
+    distinct = list(dict.fromkeys(views))
+    moments = dict(zip(distinct, aggregate(blocks, partial(_moments, distinct), merge_each)))
+    descents = [_Descent(view, moments[view].scaling(), spec.c) for view, (spec, _) in zip(views, fits)]
 
     for _ in range(MAX_ITERATIONS):
         running = [descent for descent in descents if not descent.converged]
         if not running:
             break
-        for descent, loss in zip(running, aggregate(blocks, partial(_losses, running), _merge_each)):
+        probes = [_Probe(descent.view, descent.scaling, descent.trial) for descent in running]
+        for descent, loss in zip(running, aggregate(blocks, partial(_losses, probes), merge_each)):
             descent.advance(loss)
     else:
         logger.warning("logistic regression stopped after %d iterations", MAX_ITERATIONS)
     return [
-        LinearModel(descent.view.subset.feature_names, descent.view.compress, descent.scaling, descent.best)
-        for descent in descents
+        LinearModel(view.subset.feature_names, view.compress, descent.scaling, descent.weights)
+        for view, descent in zip(views, descents)
     ]

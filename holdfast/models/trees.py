@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -38,18 +38,27 @@ class Node:
         column = values[self.feature]
         return ~(column >= self.threshold) if self.missing_left else column < self.threshold
 
-    def _leaf_numbers(self, values: np.ndarray, numbers: Iterator[np.integer]) -> np.ndarray | np.integer:
-        if self.is_leaf:
-            return next(numbers)
-        left, right = self.left._leaf_numbers(values, numbers), self.right._leaf_numbers(values, numbers)
-        # Arithmetic on small integers is several times faster than choosing between doubles.
-        return right - (right - left) * self.goes_left(values)
+    def leaf_values(self) -> np.ndarray:
+        """The values of the leaves, from left to right."""
+        return np.array([leaf.value for leaf in self.leaves()])
+
+    def leaf_numbers(self, goes_left: Callable[[Node], np.ndarray]) -> np.ndarray | np.integer:
+        """The position among the leaves that each row reaches, given which rows go left at a split."""
+        leaves = len(self.leaves())
+        numbers = iter(np.arange(leaves, dtype=np.min_scalar_type(leaves)))
+
+        def reached(node: Node) -> np.ndarray | np.integer:
+            if node.is_leaf:
+                return next(numbers)
+            left, right = reached(node.left), reached(node.right)
+            # Arithmetic on small integers is several times faster than choosing between doubles.
+            return right - (right - left) * goes_left(node).view(np.uint8)
+
+        return reached(self)
 
     def predict(self, values: np.ndarray) -> np.ndarray | float:
-        """The value of the leaf that each row reaches."""
-        worth = np.array([leaf.value for leaf in self.leaves()])
-        numbers = np.arange(len(worth), dtype=np.min_scalar_type(len(worth)))
-        return worth.take(self._leaf_numbers(values, iter(numbers)))
+        """The value of the leaf that each row of a features-by-rows matrix reaches."""
+        return self.leaf_values().take(self.leaf_numbers(lambda split: split.goes_left(values)))
 
 
 @dataclass(frozen=True)

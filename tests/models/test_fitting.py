@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from holdfast.models.boosting import L2_PENALTY, Boosting
+from holdfast.models.boosting import Boosting
 from holdfast.models.fitting import Fit, Fitter
+from holdfast.models.histograms import L2_PENALTY
 from holdfast.models.logistic import Logistic
 from holdfast.models.scorers import EstimatorScorer, Learner
 from holdfast.models.tuning import Choice, Search, Trial, Tuner
