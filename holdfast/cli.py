@@ -9,10 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from holdfast.config import Config, load_config
-from holdfast.layouts import FACTOR_MAPPING
 from holdfast.operators.comparison import summarise_folds
 from holdfast.operators.panel import flow_types_present
 from holdfast.operators.quality import ContractBreach, validate_dataset
@@ -21,6 +20,7 @@ from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset
 from holdfast.sources.exports import ExportFolder
+from holdfast.sources.extracts import read_factor_mapping
 from holdfast.sources.model_store import ModelStore
 
 logger = logging.getLogger(__name__)
@@ -32,10 +32,6 @@ def _dataset(spark: SparkSession, config: Config) -> Dataset:
     return DatasetFolder(spark, config.paths.datasets, config.source).read()
 
 
-def _mapping(spark: SparkSession, config: Config) -> DataFrame:
-    return spark.read.schema(FACTOR_MAPPING.ddl).parquet(config.paths.factor_mapping)
-
-
 def _learning_settings(dataset: Dataset, config: Config) -> Settings:
     """The settings, without the flow types that this source never records."""
     return replace(config.settings, flow_types=flow_types_present(dataset.events, config.settings))
@@ -43,7 +39,8 @@ def _learning_settings(dataset: Dataset, config: Config) -> Settings:
 
 def _call_list_job(spark: SparkSession, config: Config, options: Namespace) -> scoring.CallListJob:
     model = ModelStore(spark, config.paths.models).load(config.source, options.model)
-    return scoring.CallListJob(_dataset(spark, config), model, _mapping(spark, config), config.settings)
+    mapping = read_factor_mapping(spark, config.paths.factor_mapping)
+    return scoring.CallListJob(_dataset(spark, config), model, mapping, config.settings)
 
 
 def _exports(spark: SparkSession, config: Config) -> ExportFolder:
@@ -80,9 +77,9 @@ def evaluate(spark: SparkSession, config: Config, options: Namespace) -> None:
 def train(spark: SparkSession, config: Config, options: Namespace) -> None:
     """Tune and fit the boosted model, store it as a new version and report what it has learnt."""
     dataset, paths = _dataset(spark, config), config.paths
-    settings = _learning_settings(dataset, config)
+    mapping, settings = read_factor_mapping(spark, paths.factor_mapping), _learning_settings(dataset, config)
     training.train_and_explain(
-        dataset, _mapping(spark, config), paths.models, paths.reports, config.boosting, options.compare, settings
+        dataset, mapping, paths.models, paths.reports, config.boosting, compare_first=options.compare, settings=settings
     )
 
 

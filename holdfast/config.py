@@ -19,7 +19,7 @@ class Paths:
 
     Attributes:
         work: the folder under which datasets, models, reports and exports are kept.
-        factor_mapping: a Parquet table with the label, family and action of each origin.
+        factor_mapping: a CSV file or Parquet table with the label, family and action of each origin.
     """
 
     work: str

@@ -35,13 +35,22 @@ FACTOR_COLUMNS = ("factor_1", "factor_2", "factor_3")
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns in order, their SQL types, and what each of them may hold."""
+    """A table's columns and what each of them may hold.
+
+    Attributes:
+        columns: the SQL type of each column, in order.
+        may_be_absent: columns that a table need not have.
+        may_be_null: columns in which validation accepts nulls.
+        closed_sets: the only values that validation accepts in some columns.
+        other_headers: the column that another CSV header stands for.
+    """
 
     name: str
     columns: Mapping[str, str]
     may_be_absent: tuple[str, ...] = ()
     may_be_null: tuple[str, ...] = ()
     closed_sets: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    other_headers: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def core_columns(self) -> list[str]:
@@ -124,6 +133,7 @@ USAGE = Layout(
         "num_unq": "bigint",
         "total_secs": "double",
     },
+    other_headers={"date": "usage_date"},
 )
 
 SUPPLIED_LABELS = Layout("supplied_labels", {"msno": "string", "is_churn": "bigint"})

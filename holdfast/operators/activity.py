@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import calendar_week
 from holdfast.layouts import EVENT_FAMILIES, FLOW_TYPES, REVENUE_STATE
-from holdfast.operators.ordering import STEP_ROWS, running_totals
+from holdfast.operators.ordering import running_totals
 
 
 def _attributable(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -43,4 +43,4 @@ def cumulative_journal(events: DataFrame, event_types: Sequence[str] = FLOW_TYPE
     """Running count and sum per account and type; the events of one instant enter together."""
     amounts = {"running_count": F.lit(1), "running_sum": zero_if_null("event_value")}
     flows = _attributable(events, event_types)
-    return running_totals(flows, ["account_id", "event_type"], ["event_ts"], amounts).drop(STEP_ROWS)
+    return running_totals(flows, ["account_id", "event_type"], "event_ts", amounts)

@@ -18,6 +18,7 @@ DEFAULT_SAMPLE_SIZE = 50_000
 
 _DAYS_PER_MONTH = 30
 _PLAN_COLUMNS = ("plan_list_price", "payment_plan_days", "payment_method_id")
+_TIE_BREAKS = (*_PLAN_COLUMNS, "actual_amount_paid", "is_auto_renew")
 
 
 def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
@@ -46,19 +47,20 @@ def sample_accounts(
     return billed.orderBy(uniform_draw(seed, "account_id"), "account_id").limit(size)
 
 
-def transaction_order() -> SortKeys:
+def transaction_order(tie_breaks: Sequence[str] = _TIE_BREAKS) -> SortKeys:
     """Ascending keys that give one member's transactions the order that the renewal label relies on.
 
     Within a day, plan signatures go in descending text order, subscriptions come before
-    cancellations, subscriptions extend the expiry and cancellations shorten it.
+    cancellations, subscriptions extend the expiry and cancellations shorten it. A caller needs the
+    remaining ``tie_breaks`` only up to the last column that it reads.
     """
     signature = F.coalesce(F.concat(*_PLAN_COLUMNS), F.lit(""))
     # Mirroring the alphabet and closing with a high character turns descending text order into
     # ascending order, with a missing signature last. The keys then fit ``min`` and ``max``.
     mirrored = F.concat(F.translate(signature, "-0123456789", ":9876543210"), F.lit("~"))
     directed_expiry = F.expr("if(is_cancel = 1, ~membership_expire_date, membership_expire_date)")
-    tie_breaks = [directed_expiry, *_PLAN_COLUMNS, "actual_amount_paid", "is_auto_renew"]
-    return ["transaction_date", mirrored, "is_cancel", *[key for one in tie_breaks for key in nulls_last(one)]]
+    nullable = [key for value in (directed_expiry, *tie_breaks) for key in nulls_last(value)]
+    return ["transaction_date", mirrored, "is_cancel", *nullable]
 
 
 def order_transactions(transactions: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def latest_plan(transactions: DataFrame, rules: BillingRules = BillingRules()) -
         return F.expr(f"max_by({name}, position) FILTER (WHERE {name} IS NOT NULL)")
 
     return (
-        transactions.withColumn("position", sort_key(transaction_order()))
+        transactions.withColumn("position", sort_key(transaction_order(["plan_list_price", "payment_plan_days"])))
         .groupBy(F.col("msno").alias("account_id"))
         .agg(
             last_given("payment_plan_days").alias("plan_days"),

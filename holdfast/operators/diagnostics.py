@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import quoted, text_at_index
@@ -21,6 +21,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 _TOLERANCE = 1e-9
 
+# A KLL sketch of this size is within about 0.2 percent in rank, 99 times out of 100.
+_SKETCH_SIZE = 1600
+
 
 def target_rate_by_month(labelled: DataFrame) -> DataFrame:
     """Pairs, positives and their ratio for each calendar month of ``t0``."""
@@ -103,27 +106,18 @@ def class_distributions(training: DataFrame, features: Sequence[str]) -> DataFra
     )
 
 
-def class_quartiles_approx(
-    training: DataFrame, features: Sequence[str], rank_error: float = 0.002
-) -> DataFrame:
+def class_quartiles_approx(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, for every feature and class, in one pass."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-
-    def profile(name: str) -> Column:
-        value = f"double({quoted(name)})"
-        return F.expr(
-            f"struct(count({value}) AS n, min({value}) AS minimum, max({value}) AS maximum, "
-            f"percentile_approx({value}, array({shares}), {round(1 / rank_error)}) AS quartiles)"
-        )
-
-    quartiles = [F.col("profile.quartiles")[at].alias(name) for at, name in enumerate(QUARTILES)]
+    sketches = ", ".join(f"kll_sketch_agg_double(double({quoted(name)}), {_SKETCH_SIZE})" for name in features)
+    shares = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items()]
     # Grouping by class alone keeps every sketch in a hash aggregate; Spark would sort its input
     # first if there were a group per feature.
     return (
         training.groupBy("y")
-        .agg(F.array(*[profile(name) for name in features]).alias("profiles"))
-        .select("y", F.posexplode("profiles").alias("index", "profile"))
-        .where(F.col("profile.n") > 0)
-        .withColumn("feature", text_at_index(features))
-        .select("feature", "y", "profile.n", "profile.minimum", *quartiles, "profile.maximum")
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr("y", "posexplode(sketches) AS (index, sketch)")
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where("n > 0")
+        .select(text_at_index(features).alias("feature"), "y", "n", *quantiles)
     )

@@ -42,7 +42,7 @@ def _worded(mapping: DataFrame) -> DataFrame:
 def load_reasons(mapping: DataFrame, origins: Sequence[str]) -> list[Reason]:
     """The reason of each origin, in order. Fails naming every origin that has no label."""
     wanted = F.array_contains(constant_array(origins, "string"), F.col("origin"))
-    found = {row.origin: Reason(*row) for row in _worded(mapping).where(wanted).collect()}
+    found = {row.origin: Reason(*row) for row in _worded(mapping).where(wanted).dropna(subset="label").collect()}
     unlabelled = [origin for origin in origins if origin not in found]
     if unlabelled:
         raise ValueError(f"origins without a label: {', '.join(unlabelled)}")

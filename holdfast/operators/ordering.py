@@ -3,7 +3,9 @@
 A plain window sorts each group in a single task. Here the rows are first cut into *slices*:
 ranges of the sort order of about equal size, whose limits come from a small sample. A window runs
 inside each slice, and the few groups that span several slices add what their earlier slices held.
-The sample only balances the work; results are exact.
+A sort key that very many rows share turns up among the limits. Its rows get an odd-numbered slice
+of their own, which is counted instead of sorted. The sample only balances the work; results are
+exact.
 
 Every sort key is ascending. Inputs are scanned several times, so pass a stored table rather than
 a costly plan, and pass its number of ``rows`` where that is already known.
@@ -11,23 +13,22 @@ a costly plan, and pass its number of ``rows`` where that is already known.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from holdfast.functions.numeric import zero_if_null
 from holdfast.session import shuffle_partitions
 
 SLICE = "_slice"
-STEP_ROWS = "_step_rows"
 
 # Session setting for the size below which a slice is not worth a task of its own.
 MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
 
+_ALL_TIED = f"{SLICE} % 2 = 1"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -46,55 +47,56 @@ def _min_slice_rows(frame: DataFrame) -> int:
 
 
 def _cut(frame: DataFrame, order: SortKeys, rows: int | None) -> DataFrame | None:
-    """Add ``SLICE`` and the constant array ``_limits``, or give None if one slice is enough."""
+    """Add ``SLICE`` and the limits ``_lower`` and ``_upper`` around it; None if one slice is enough."""
     rows = frame.count() if rows is None else rows
     most = shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION
     slices = min(most, rows // _min_slice_rows(frame))
     if slices <= 1:
         return None
 
-    keyed = frame.withColumn("_key", sort_key(order))
-    sample = keyed.select("_key").sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
-    spaced = F.expr(
-        f"filter(sort_array(collect_list(_key)), (key, at) -> (at + 1) % {_SAMPLED_ROWS_PER_SLICE} = 0)"
-    )
+    key = sort_key(order)
+    key_type = frame.select(key).schema[0].dataType.simpleString()
+    sample = frame.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
     listed, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
-    limits = F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema[0].dataType)))
+    limits = F.sort_array(F.from_json(F.lit(listed), f"array<{key_type}>"))
 
-    # A bisection, unrolled into one projection per step so that it stays in generated code.
-    sliced = keyed.withColumns({"_limits": limits, SLICE: F.lit(0)})
+    # A bisection, unrolled into one projection per step so that it stays in generated code. The key
+    # takes the limits' nullable type once, or every comparison would convert it again.
+    found = frame.withColumns({"_key": key.cast(key_type), "_limits": limits, "_passed": F.lit(0)})
     for power in reversed(range(length.bit_length())):
-        ahead = f"{SLICE} + {2**power}"
-        sliced = sliced.withColumn(SLICE, F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, {SLICE})"))
+        ahead = f"_passed + {2**power}"
+        found = found.withColumn("_passed", F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, _passed)"))
     # The generator keeps the optimizer from inlining the steps, which would triple with each one.
-    return sliced.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_key")
+    return (
+        found.withColumn("_passed", F.explode(F.array("_passed")))
+        .selectExpr("*", "get(_limits, _passed - 1) AS _lower", "get(_limits, _passed) AS _upper")
+        .withColumn(SLICE, F.expr("2 * _passed - if(_lower >= _key, 1, 0)"))
+    )
 
 
 def with_slices(frame: DataFrame, order: SortKeys, rows: int | None = None) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order`` and is equal for equal keys."""
     sliced = _cut(frame, order, rows)
-    return frame.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.drop("_limits")
+    return frame.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.select(*frame.columns, SLICE)
 
 
 def _sliced_with_carry(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: SortKeys,
-    amounts: Mapping[str, Column],
-    rows: int | None = None,
+    frame: DataFrame, keys: Sequence[str], order: SortKeys, amounts: Mapping[str, Column], rows: int | None = None
 ) -> DataFrame:
     """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the group's earlier slices."""
     carried = {name: f"_before_{name}" for name in amounts}
-    sliced = _cut(frame.withColumn("_group", sort_key(keys)), ["_group", *order], rows)
+    # Groups may come in any order, and a hash is cheaper to compare than the keys.
+    sliced = _cut(frame, [F.xxhash64(*keys), *order], rows)
     if sliced is None:
         return frame.withColumns(dict.fromkeys([SLICE, *carried.values()], F.lit(0)))
 
-    # Only a group that holds a limit can span slices. So the carry has at most two rows per limit,
+    # Only a group that holds a limit can span slices. So the carry has at most three rows per limit,
     # however many groups there are.
-    holds_limit = f"_group IN (get(_limits, {SLICE} - 1).key_0, get(_limits, {SLICE}).key_0)"
+    sliced = sliced.withColumn("_group", F.struct(*keys))
     earlier = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        sliced.where(holds_limit)
+        sliced.where("_key.key_0 IN (_lower.key_0, _upper.key_0)")
         .groupBy("_group", SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select("_group", SLICE, *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
@@ -105,39 +107,45 @@ def _sliced_with_carry(
 
 
 def with_row_numbers(
-    frame: DataFrame, keys: Sequence[str], order: SortKeys, name: str, rows: int | None = None
-) -> DataFrame:
-    """Number each group's rows from 1 along ``order``, which should leave few ties."""
-    sliced = _sliced_with_carry(frame, keys, order, {"rows": F.lit(1)}, rows)
-    within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return sliced.select(*frame.columns, (F.expr("bigint(_before_rows)") + within).alias(name))
-
-
-def running_totals(
     frame: DataFrame,
     keys: Sequence[str],
-    steps: Sequence[str],
-    amounts: Mapping[str, Column],
-    order: SortKeys | None = None,
+    order: SortKeys,
+    name: str,
+    rows: int | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """One row per group and distinct value of ``steps``, with each amount summed up to it.
+    """Number each group's rows from 1 along ``order``.
 
-    Steps follow one another by ``order``, written over the step columns, or else ascending.
-    ``STEP_ROWS`` tells how many input rows each step stands for.
+    The order must tell a group's rows apart, except for exact copies where ``has_copies`` is set.
     """
-    order = order or steps
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = [(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in amounts]
-    return (
-        _sliced_with_carry(frame, keys, order, amounts)
-        .groupBy(*keys, SLICE, *steps, *[f"_before_{name}" for name in amounts])
-        .agg(F.count("*").alias(STEP_ROWS), *[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(*keys, *steps, *totals, STEP_ROWS)
+    sliced = _sliced_with_carry(frame, keys, order, {"rows": F.lit(1)}, rows)
+    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    if has_copies:
+        copies = expand_copies(sliced.where(_ALL_TIED).groupBy(*sliced.columns).count(), "count", name)
+        numbered = sliced.where(f"NOT {_ALL_TIED}").withColumn(name, in_slice).union(copies.drop("count"))
+    else:
+        numbered = sliced.withColumn(name, in_slice)
+    return numbered.select(*frame.columns, F.expr(f"bigint(_before_rows) + {name} AS {name}"))
+
+
+def running_totals(frame: DataFrame, keys: Sequence[str], step: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """One row per group and distinct value of the column ``step``, with each amount summed up to it."""
+    sliced = _sliced_with_carry(frame, keys, [step], amounts)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(step)
+
+    def totals(within: Callable[[Column], Column]) -> list[Column]:
+        return [(F.col(f"_before_{name}") + within(amount)).alias(name) for name, amount in amounts.items()]
+
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends_step = ~F.lead(F.struct(step)).over(in_slice).eqNullSafe(F.struct(step))
+    sorted_steps = (
+        sliced.where(f"NOT {_ALL_TIED}")
+        .select(*keys, step, *totals(lambda amount: F.sum(amount).over(so_far)), ends_step.alias("_ends_step"))
+        .where("_ends_step")
     )
+    carried = [f"_before_{name}" for name in amounts]
+    tied_steps = sliced.where(_ALL_TIED).groupBy(*keys, step, *carried).agg(*totals(F.sum))
+    return sorted_steps.drop("_ends_step").union(tied_steps.drop(*carried))
 
 
 def expand_copies(counted: DataFrame, copies: str, name: str) -> DataFrame:

@@ -11,19 +11,15 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.feature_names import event_type_of, feature_names
-from holdfast.functions.time import (
-    add_days,
-    as_instant,
-    calendar_between,
-    each_instant,
-    from_micros,
-)
+from holdfast.functions.numeric import uniform_draw
+from holdfast.functions.time import add_days, as_instant, calendar_between, each_instant, from_micros
 from holdfast.operators.features import with_features, with_revenue
 from holdfast.operators.folds import DateRange, Fold, count_by_date, temporal_folds
+from holdfast.operators.joins import lookup
 from holdfast.scratch import materialize
 from holdfast.settings import Settings
 
@@ -147,6 +143,21 @@ class Panel:
         """The whole training set, computed once for jobs that read it many times."""
         return materialize(self.training_set())
 
+    def training_sample(self, rows: int) -> DataFrame:
+        """A seeded uniform sample of about that many training rows.
+
+        Pairs are drawn first, so only the events of the drawn accounts are shuffled.
+        """
+        if self.history.rows <= rows:
+            return self.training_set()
+        pairs = materialize(self.labelled_pairs().where(self.is_drawn(rows)).drop("ended_at"))
+        events = lookup(self.events, pairs.select("account_id").distinct(), "account_id", "left_semi")
+        return with_features(pairs, events, self.labelled_calendar, self.settings)
+
+    def is_drawn(self, rows: int) -> Column:
+        """Whether a labelled pair belongs to the :meth:`training_sample` of that size."""
+        return uniform_draw(self.settings.seed, "account_id", "t0") < rows / max(self.history.rows, 1)
+
     def scoring_set(
         self, moments: Sequence[date | datetime] | None = None, needed: Sequence[str] | None = None
     ) -> DataFrame:

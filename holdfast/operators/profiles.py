@@ -12,7 +12,7 @@ from holdfast.functions.time import as_instant, instant, utc_date
 from holdfast.layouts import EVENT_FAMILIES, JOURNAL
 from holdfast.operators.accounts import contract_spans
 from holdfast.operators.joins import lookup
-from holdfast.operators.ordering import STEP_ROWS, expand_copies, running_totals
+from holdfast.operators.ordering import with_row_numbers
 
 ACTIVE_DAYS_WINDOW = 30
 RECENT_FINANCE_EVENTS = 15
@@ -28,13 +28,9 @@ def known_before(events: DataFrame, cutoff: date | datetime, only: DataFrame | N
 
 def account_history(events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None) -> DataFrame:
     """Each account's events before the cutoff, numbered in time order by ``seq``."""
-    event = ["event_ts", "event_type", "event_value"]
     order = ["event_ts", *nulls_last("event_type"), *nulls_last(F.negative("event_value"))]
-    # Equal events travel as one row and take their consecutive numbers afterwards.
-    known = known_before(events, cutoff, only)
-    counted = running_totals(known, ["account_id"], event, {"so_far": F.lit(1)}, order)
-    copies = expand_copies(counted, STEP_ROWS, "copy")
-    return copies.selectExpr(*JOURNAL.columns, f"so_far - {STEP_ROWS} + copy AS seq")
+    known = known_before(events.select(*JOURNAL.columns), cutoff, only)
+    return with_row_numbers(known, ["account_id"], order, "seq", has_copies=True)
 
 
 def _habits(known: DataFrame, cutoff: datetime) -> DataFrame:

@@ -21,24 +21,26 @@ from holdfast.settings import BillingRules
 def _milestones(transactions: DataFrame, rules: BillingRules) -> DataFrame:
     """Reduce each member-month to its subscriptions and one row per expiry it was cancelled to.
 
-    What is left of a member is bounded by the calendar, not by their number of transactions.
+    A row has the ``position`` and ``day`` of its first transaction, and in ``closing`` the position
+    and expiry of its last. What is left of a member is bounded by the calendar, not by their number
+    of transactions.
     """
     dated = transactions.select(
-        F.col("msno").alias("account_id"),
+        F.expr("msno AS account_id"),
         compact_date("transaction_date").alias("day"),
         compact_date("membership_expire_date").alias("expiry"),
-        (F.col("is_cancel") == 0).alias("subscribes"),
-        sort_key(transaction_order()).alias("position"),
+        F.expr("is_cancel = 0 AS subscribes"),
+        sort_key(transaction_order(tie_breaks=())).alias("position"),
     ).where(F.col("day") >= F.add_months(F.lit(rules.first_label_month), -1))
     return dated.groupBy(
         "account_id",
         F.least(F.trunc("day", "month"), F.lit(rules.last_label_month)).alias("month"),
         "subscribes",
-        F.when(~F.col("subscribes"), F.col("expiry")).alias("cancelled_to"),
+        F.expr("if(subscribes, NULL, expiry) AS cancelled_to"),
     ).agg(
         F.min("position").alias("position"),
         F.min("day").alias("day"),
-        F.max(F.when(F.col("expiry").isNotNull(), F.struct("position", "expiry"))).alias("closing"),
+        F.expr("max(struct(position, expiry)) FILTER (WHERE expiry IS NOT NULL) AS closing"),
     )
 
 

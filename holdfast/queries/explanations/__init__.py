@@ -54,14 +54,16 @@ def contributions_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 def significance_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The level a reason must exceed to be shown, exactly, over the whole training set."""
     tables = Tables(spark, folder)
-    return training.exact_threshold(tables.panel.training_set(), tables.model.ensemble, tables.model.version)
+    return training.reason_threshold(tables.panel.training_set(), tables.model.ensemble, tables.model.version)
 
 
 def significance_threshold_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The same level estimated from a seeded sample, as training does it."""
     tables = Tables(spark, folder)
     panel, model = tables.panel, tables.model
-    return training.estimate_threshold(panel.training_set(), panel.history.rows, model.ensemble, model.version)
+    sample = panel.training_sample(training.THRESHOLD_SAMPLE_ROWS)
+    estimate = training.reason_threshold(sample, model.ensemble, model.version)
+    return estimate.selectExpr("model_version", f"{panel.history.rows}L AS training_rows", "threshold")
 
 
 def origin_importance(spark: SparkSession, folder: str) -> DataFrame:

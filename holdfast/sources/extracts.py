@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.files import Entry, list_folder
 from holdfast.functions.arrays import quoted
 from holdfast.functions.time import compact_date
-from holdfast.layouts import BILLING, MEMBERS, SUPPLIED_LABELS, USAGE, Layout
+from holdfast.layouts import BILLING, FACTOR_MAPPING, MEMBERS, SUPPLIED_LABELS, USAGE, Layout
 from holdfast.operators.fingerprint import table_fingerprint
 from holdfast.operators.joins import lookup
 from holdfast.session import concurrently
@@ -65,12 +65,21 @@ def find_extracts(
 def read_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The declared columns of a CSV extract, matched by header name. An empty cell is null."""
     header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    missing = set(layout.core_columns) - set(header)
+    aliases = {other: name for other, name in layout.other_headers.items() if name not in header}
+    names = [aliases.get(title, title) for title in header]
+    missing = [name for name in layout.core_columns if name not in names]
     if missing:
-        raise ValueError(f"columns missing from {path}: {', '.join(sorted(missing))}")
-    schema = ", ".join(f"{quoted(name)} {layout.columns.get(name, 'string')}" for name in header)
-    rows = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
-    return rows.select(*[name for name in layout.columns if name in header])
+        raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
+    schema = ", ".join(f"{quoted(title)} {layout.columns.get(name, 'string')}" for title, name in zip(header, names))
+    rows = spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path).toDF(*names)
+    return rows.selectExpr(*[name for name in layout.columns if name in names])
+
+
+def read_factor_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """The label, family and action of each origin, from a hand-kept ``.csv`` file or a Parquet table."""
+    if path.endswith(".csv"):
+        return read_extract(spark, path, FACTOR_MAPPING).fillna("", ["action"])
+    return spark.read.schema(FACTOR_MAPPING.ddl).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -122,7 +131,7 @@ def read_extracts(spark: SparkSession, paths: Mapping[str, str]) -> RawExtracts:
     absent = [name for name in USAGE_EXTRACTS if name not in paths]
     if absent:
         logger.warning("going on without the usage extracts %s", ", ".join(absent))
-    reads = [partial(read_extract, spark, path, EXTRACT_LAYOUTS[n]) for n, path in paths.items()]
+    reads = [partial(read_extract, spark, path, EXTRACT_LAYOUTS[name]) for name, path in paths.items()]
     return RawExtracts(dict(zip(paths, concurrently(spark, reads))))
 
 

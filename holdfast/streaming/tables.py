@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,14 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.files import list_folder
 from holdfast.layouts import Layout
-from holdfast.session import small_table
+from holdfast.session import shuffle_partitions, small_table
 from holdfast.sources.editions import current_edition, publish
 
 Step = Callable[[DataFrame], DataFrame]
 
 _BATCH = "written_in_batch"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Used for whichever of these settings the session leaves unset.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -58,16 +65,19 @@ def sum_by(*keys: str) -> Step:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started inside the block a RocksDB state store, unless the session names one."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings while a query starts, which is when it takes its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -99,15 +109,20 @@ class LiveTable:
     def _write_part(self, rows: DataFrame, batch: int) -> None:
         publish(self._spark, f"{self.folder}/batches/{batch}", self._part(rows, batch).write.parquet)
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or only until it is drained.
 
         No row is too late for these tables, so there is no watermark and state never expires.
-        It is kept on disk, where executor memory does not limit it.
+        Unless the session names a state store it goes to RocksDB, where executor memory does not
+        limit it. ``state_partitions`` is fixed by the first start and defaults to the session's
+        shuffle partitions.
         """
+        spark = self._spark
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions or shuffle_partitions(spark))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._write_part)
-        with _state_on_disk(self._spark):
+        with _session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def _merged(self) -> tuple[DataFrame, int]:
@@ -127,9 +142,9 @@ class LiveTable:
         """The table as of the last finished batch."""
         return self._merged()[0].drop(_BATCH)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in every file that has arrived so far, and return the table."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def compact(self) -> None:

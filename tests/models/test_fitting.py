@@ -1,12 +1,16 @@
 """The learners against single-machine arithmetic, MLlib and held-out rows."""
 
+from itertools import count
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from holdfast.models import blocks, boosting
 from holdfast.models.boosting import Boosting
 from holdfast.models.fitting import Fit, Fitter
 from holdfast.models.histograms import L2_PENALTY
+from holdfast.models.inference import predict
 from holdfast.models.logistic import Logistic
 from holdfast.models.scorers import EstimatorScorer, Learner
 from holdfast.models.tuning import Choice, Search, Trial, Tuner
@@ -99,10 +103,25 @@ def test_trees_do_not_depend_on_row_order_partitioning_or_other_fits(spark, mode
     assert alone.trees == models["prefix"].trees == models["overlapped"].trees[:4]
 
 
+def test_losing_every_cached_block_during_a_fit_changes_nothing(spark, models, training, past, monkeypatch):
+    context, passes = spark.sparkContext._jsc, count(1)
+
+    def aggregate_after_a_loss(*arguments):
+        if next(passes) in (3, 10, 13):
+            for cached in context.getPersistentRDDs():
+                context.sc().env().blockManager().master().removeRdd(cached, True)
+        return blocks.aggregate(*arguments)
+
+    monkeypatch.setattr(boosting, "aggregate", aggregate_after_a_loss)
+    cached_before = set(context.getPersistentRDDs())
+    assert fit(training, [CANDIDATES["overlapped"]], past) == [models["overlapped"]]
+    assert set(context.getPersistentRDDs()) <= cached_before
+
+
 def test_one_training_class_gives_no_risk(training):
     kept = training.where("y = 0")
     for model in fit(kept, [Logistic(), Boosting(2, 2, 0.1)], count_by_date(kept)):
-        assert list(model.margins(np.zeros((0, 2)))) == [-np.inf] * 2
+        assert [row.score for row in predict(kept, model, []).distinct().collect()] == [0.0]
 
 
 def test_tuning_picks_the_better_candidate_or_falls_back_to_the_first(training, past, caplog):

@@ -67,6 +67,12 @@ def test_scoring_and_training_features_are_bit_identical(dirty_panel):
     assert_same_rows(shuffled.scoring_set([MONDAY]), trained, tolerance=0)
 
 
+def test_a_training_sample_holds_the_drawn_rows_unchanged(dirty_panel):
+    sample = dirty_panel.training_sample(12)
+    assert 4 < sample.count() < 24
+    assert_same_rows(sample, dirty_panel.training_set().where(dirty_panel.is_drawn(12)), tolerance=0)
+
+
 def test_a_window_includes_its_start_and_excludes_t0(spark):
     times = ["2025-05-25 23:59:59.999999", "2025-05-26", "2025-06-01 23:59:59.999999", "2025-06-02"]
     events = journal(spark, [("a", time, "login", value) for time, value in zip(times, (-1.0, 10.0, 100.0, 1000.0))])

@@ -28,6 +28,12 @@ def test_row_numbers_equal_those_of_a_plain_window(skewed):
     assert_same_rows(ordering.with_row_numbers(skewed, ["key"], ["value", "id"], "n"), skewed.withColumn("n", plain))
 
 
+def test_hundreds_of_exact_copies_take_consecutive_numbers(skewed):
+    copies = skewed.drop("id")
+    plain = copies.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("value")))
+    assert_same_rows(ordering.with_row_numbers(copies, ["key"], ["value"], "n", has_copies=True), plain)
+
+
 def test_no_slice_holds_much_of_a_hot_group(skewed):
     sizes = ordering.with_slices(skewed, ["key", "id"]).groupBy(ordering.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 250
@@ -45,9 +51,9 @@ def test_thousands_of_slices_keep_the_plan_small_and_the_result_exact(spark):
 
 
 def test_running_totals_take_equal_steps_together(skewed):
-    totals = ordering.running_totals(skewed, ["key"], ["value"], {"total": F.col("id")})
+    totals = ordering.running_totals(skewed, ["key"], "value", {"total": F.col("id")})
     plain = skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("value")))
-    assert_same_rows(totals.drop(ordering.STEP_ROWS), plain.drop("id").distinct())
+    assert_same_rows(totals, plain.drop("id").distinct())
 
 
 def test_quantiles_interpolate_like_numpy(skewed):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from holdfast.layouts import MEMBERS, SUPPLIED_LABELS
+from holdfast.layouts import FACTOR_MAPPING, MEMBERS, SUPPLIED_LABELS, USAGE
 from holdfast.sources import extracts
 from tests.samples import write_csv, write_extracts
 from tests.support import table, tuples
@@ -30,6 +30,17 @@ def test_every_missing_mandatory_extract_is_named(spark, tmp_path):
         extracts.find_extracts(spark, str(tmp_path), {"members": "people.csv"})
 
 
+def test_the_usage_date_may_simply_be_headed_date(spark, tmp_path):
+    headers = [name.removeprefix("usage_") for name in USAGE.columns]
+    write_csv(tmp_path / "usage.csv", headers, [{"msno": "a", "date": 20170101}])
+    assert extracts.read_extract(spark, f"{tmp_path}/usage.csv", USAGE).first().usage_date == 20170101
+
+
+def test_a_hand_kept_mapping_may_leave_actions_blank(spark, tmp_path):
+    write_csv(tmp_path / "mapping.csv", FACTOR_MAPPING.columns, [{"origin": "mrr", "label": 'é, "x"', "family": "F"}])
+    assert tuples(extracts.read_factor_mapping(spark, f"{tmp_path}/mapping.csv")) == [("mrr", 'é, "x"', "F", "")]
+
+
 def test_a_missing_column_or_a_cell_of_another_type_stops_the_read(spark, tmp_path):
     path = tmp_path / "labels.csv"
     write_csv(path, ["msno", "is_churn"], [{"msno": "a", "is_churn": "perhaps"}])
