@@ -34,9 +34,9 @@ class BinnedRows(NamedTuple):
 
     Attributes:
         codes: features by rows.
-        segments: each row's histogram slots, padded to whole segments of equal width. A feature's
+        segments: each row's histogram slots, padded to whole columns of equal height. A feature's
             usual bin is left out, as it can be inferred from the total.
-        owners: the row that each segment belongs to.
+        owners: the row that each column of ``segments`` belongs to.
         slots: the length of a histogram.
     """
 
@@ -58,7 +58,7 @@ class BinnedRows(NamedTuple):
         slots[0], slots[1 : len(codes) + 1] = bins.TOTAL_SLOT, codes + bins.starts[:, None].astype(slots.dtype)
         rows = np.arange(len(y), dtype=np.min_scalar_type(len(y)))
         owners = rows.repeat(-(-listed // _SEGMENT_SLOTS))
-        return cls(y, codes, slots.T[wanted.T].reshape(-1, _SEGMENT_SLOTS), owners, bins.slots)
+        return cls(y, codes, slots.T[wanted.T].reshape(-1, _SEGMENT_SLOTS).T.copy(), owners, bins.slots)
 
     def _goes_left(self, split: Node) -> np.ndarray:
         codes = self.codes[split.feature]
@@ -79,7 +79,8 @@ class BinnedRows(NamedTuple):
         amounts = scaled.astype("<i4").view("<i8").ravel().take(self.owners)
 
         whole = np.zeros(self.slots, "<i8")
-        np.add.at(whole, self.segments.ravel(), amounts.repeat(_SEGMENT_SLOTS))
+        for slots in self.segments:
+            np.add.at(whole, slots, amounts)
         by_leaf = [whole if tree.is_leaf else self._by_leaf(tree, amounts, whole) for tree in trees]
         return np.concatenate(by_leaf).view("<i4").reshape(-1, 2)
 
@@ -91,9 +92,9 @@ class BinnedRows(NamedTuple):
         others = np.flatnonzero(leaves != largest)
 
         sums = np.zeros((len(sizes), self.slots), "<i8")
-        positions = (leaves.take(others).astype(np.intp) * self.slots).repeat(_SEGMENT_SLOTS)
-        positions += self.segments.take(others, axis=0).ravel()
-        np.add.at(sums.ravel(), positions, amounts.take(others).repeat(_SEGMENT_SLOTS))
+        offsets, their_amounts = leaves.take(others).astype(np.intp) * self.slots, amounts.take(others)
+        for slots in self.segments:
+            np.add.at(sums.ravel(), offsets + slots.take(others), their_amounts)
         sums[largest] = whole - sums.sum(axis=0)
         return sums.ravel()
 
