@@ -18,6 +18,7 @@ from holdfast.operators.quality import ContractBreach, validate_dataset
 from holdfast.plans import evaluation, preparation, scoring, training
 from holdfast.session import build_session
 from holdfast.settings import Settings
+from holdfast.sources.batches import JsonLines
 from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset
 from holdfast.sources.exports import ExportFolder
 from holdfast.sources.extracts import read_factor_mapping
@@ -44,7 +45,7 @@ def _call_list_job(spark: SparkSession, config: Config, options: Namespace) -> s
 
 
 def _exports(spark: SparkSession, config: Config) -> ExportFolder:
-    return ExportFolder(spark, config.paths.exports, config.source, config.export)
+    return ExportFolder(spark, config.paths.exports, config.source, [config.spreadsheet, JsonLines()])
 
 
 def prepare(spark: SparkSession, config: Config, options: Namespace) -> None:

@@ -10,7 +10,7 @@ from typing import Any
 
 from holdfast.models.boosting import FULL_GRID, Boosting, boosting_grid
 from holdfast.settings import BillingRules, Settings, Source
-from holdfast.sources.exports import Dialect
+from holdfast.sources.batches import Spreadsheet
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Config:
     settings: Settings = Settings()
     billing: BillingRules = BillingRules()
     boosting: Sequence[Boosting] = FULL_GRID
-    export: Dialect = Dialect()
+    spreadsheet: Spreadsheet = Spreadsheet()
     extract_names: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -61,7 +61,7 @@ _SECTIONS = {
     "settings": Settings,
     "billing": BillingRules,
     "boosting": boosting_grid,
-    "export": Dialect,
+    "spreadsheet": Spreadsheet,
     "extract_names": dict,
 }
 

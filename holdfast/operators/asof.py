@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import constant_array
-from holdfast.functions.numeric import finite_or_zero
+from holdfast.functions.numeric import finite_or_zero, zero_if_null
 from holdfast.functions.time import DAY_MICROS, EPOCH, instant, to_micros
 from holdfast.session import expansion_tasks
 
@@ -27,6 +27,8 @@ from holdfast.session import expansion_tasks
 _BILLION = 10**9
 _PARTS = ("events", "units", "billionths")
 _TIMELINE = "PARTITION BY account_id ORDER BY _day"
+_SO_FAR = f"OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING)"
+_RUNNING_TOTAL = f"coalesce(sum(if(_type = {{number}}L, _{{part}}, 0D)) {_SO_FAR}, 0D)"
 
 
 @dataclass(frozen=True)
@@ -152,17 +154,18 @@ def read_as_of(
 
     pair_day = f"int((unix_micros(t0) - {to_micros(calendar[0])}) div {DAY_MICROS}) AS _day"
     timeline, running, reads = pairs.selectExpr("*", pair_day), [], []
+    if state_type:
+        timeline = timeline.unionByName(_state_cells(events, state_type, calendar), allowMissingColumns=True)
+        reads.append(f"{_last_before('_state', 0)} AS state")
     if flows and flows.event_types:
+        # Ruling out nulls at every step spares each of the many figures its null checks.
         timeline = timeline.unionByName(_flow_cells(events, flows, calendar), allowMissingColumns=True)
-        so_far = f"sum(if(_type = {{number}}L, _{{part}}, 0D)) OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING)"
-        running.append(f"{_totals(flows, so_far)} AS _totals")
+        timeline = timeline.withColumns({f"_{name}": zero_if_null(f"_{name}") for name in ("type", *_PARTS)})
+        running.append(f"{_totals(flows, _RUNNING_TOTAL)} AS _totals")
         reads += [
             f"coalesce({_last_before('_totals', offset)}, {_totals(flows, '0D')}) AS _totals_{offset}"
             for offset in flows.offsets
         ]
-    if state_type:
-        timeline = timeline.unionByName(_state_cells(events, state_type, calendar), allowMissingColumns=True)
-        reads.append(f"{_last_before('_state', 0)} AS state")
 
     # Sorting explicitly does it while the rows are still narrow.
     return (

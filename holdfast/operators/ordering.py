@@ -29,7 +29,7 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
 
 _ALL_TIED = f"{SLICE} % 2 = 1"
-_DEFAULT_MIN_SLICE_ROWS = 20_000
+_DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 16
 

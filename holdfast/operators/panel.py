@@ -164,10 +164,10 @@ class Panel:
         """``account_id``, ``t0`` and the features of the accounts eligible at the given instants.
 
         Args:
-            moments: by default the journal's last observation instant. A date means midnight UTC.
+            moments: by default the journal's last observation instant, if any. A date means midnight UTC.
             needed: as for :meth:`training_set`.
         """
-        chosen = [self.scoring_instant] if moments is None else moments
+        chosen = self.calendar[-1:] if moments is None else moments
         calendar = sorted({as_instant(moment) for moment in chosen})
         return self._with_features(self.eligible_pairs(calendar), calendar, needed)
 

@@ -25,8 +25,9 @@ from holdfast.operators.ranking import of_scoring_date, with_priority
 from holdfast.scratch import materialize
 from holdfast.session import concurrently
 from holdfast.settings import Settings
+from holdfast.sources.batches import Batch, BatchIdentity
 from holdfast.sources.datasets import Dataset
-from holdfast.sources.exports import FORMATS, Batch, BatchIdentity, ExportFolder
+from holdfast.sources.exports import ExportFolder
 
 logger = logging.getLogger(__name__)
 
@@ -97,9 +98,9 @@ class ScoredAccounts:
             for identity, of_date in zip(self.identities, of_dates)
         ]
 
-    def export(self, exports: ExportFolder, formats: Sequence[str] = FORMATS) -> list[Batch]:
+    def export(self, exports: ExportFolder) -> list[Batch]:
         """Publish each date's batch, and return the batches as stored."""
-        return concurrently(exports.spark, [partial(exports.write, batch, formats) for batch in self.batches])
+        return concurrently(exports.spark, [partial(exports.write, batch) for batch in self.batches])
 
 
 def _identities(explained: DataFrame, days: Sequence[date], model: SavedModel) -> list[BatchIdentity]:
@@ -152,24 +153,21 @@ class CallListJob:
         identities = _identities(stored, [moment.date() for moment in instants], model)
         return ScoredAccounts(stored, identities, model, reasons, self.settings)
 
-    def export(
-        self, exports: ExportFolder, scoring_date: date | datetime | None = None, formats: Sequence[str] = FORMATS
-    ) -> Batch:
+    def export(self, exports: ExportFolder, scoring_date: date | datetime | None = None) -> Batch:
         """Export one date's call list, and return it as stored.
 
         Running it again replaces that date's export and leaves other dates alone.
 
         Args:
             scoring_date: by default the journal's last observation instant.
-            formats: text copies to write beside the Parquet tables.
 
         Raises:
             ContractBreach: if the list breaks the export contract; nothing is written then.
         """
-        [stored] = self.score(None if scoring_date is None else [scoring_date]).export(exports, formats)
+        [stored] = self.score(None if scoring_date is None else [scoring_date]).export(exports)
         return stored
 
-    def backfill(self, exports: ExportFolder, first: date, last: date, formats: Sequence[str] = ()) -> DataFrame:
+    def backfill(self, exports: ExportFolder, first: date, last: date) -> DataFrame:
         """Export the lists of every observation day from ``first`` through ``last``, and return them.
 
         Dates that this model has already finished are kept, and half-written ones are done again.
@@ -179,5 +177,5 @@ class CallListJob:
         pending = [day for day in days if exports.model_version(day) != self.model.version]
         logger.info("backfilling %d of %d dates", len(pending), len(days))
         if pending:
-            self.score(pending).export(exports, formats)
+            self.score(pending).export(exports)
         return exports.load_rows(days)

@@ -17,7 +17,8 @@ from holdfast.operators.ranking import with_priority
 from holdfast.plans.scoring import ScoredAccounts
 from holdfast.queries.tables import BUSINESS, SCORING_DATE, Tables
 from holdfast.scratch import materialize, scratch_folder
-from holdfast.sources.exports import Batch, ExportFolder
+from holdfast.sources.batches import Batch, BatchFormat, JsonLines, Spreadsheet
+from holdfast.sources.exports import DEFAULT_COPIES, ExportFolder
 
 SAVED_SEARCHES = {
     "head": {"top_only": True},
@@ -34,13 +35,18 @@ def _scored(spark: SparkSession, folder: str, days: Sequence[date] | None = None
     return Tables(spark, folder).call_list_job().score(days)
 
 
-def _export_folder(spark: SparkSession, root: str | None = None) -> ExportFolder:
-    return ExportFolder(spark, root or scratch_folder(spark, "exports"), BUSINESS)
+def _export_folder(spark: SparkSession, root: str | None = None, copies: Sequence[BatchFormat] = ()) -> ExportFolder:
+    return ExportFolder(spark, root or scratch_folder(spark, "exports"), BUSINESS, copies)
 
 
-def _exported(spark: SparkSession, folder: str, *formats: str) -> tuple[ExportFolder, Batch]:
-    exports = _export_folder(spark)
-    return exports, Tables(spark, folder).call_list_job().export(exports, formats=formats)
+def _exported(spark: SparkSession, folder: str) -> Batch:
+    return Tables(spark, folder).call_list_job().export(_export_folder(spark))
+
+
+def _written_and_read(spark: SparkSession, folder: str, copy: Spreadsheet | JsonLines) -> DataFrame:
+    exports = _export_folder(spark, copies=[copy])
+    batch = Tables(spark, folder).call_list_job().export(exports)
+    return copy.read(spark, exports.folder_of(batch.identity.scoring_date))
 
 
 def weekly_call_list(
@@ -52,7 +58,7 @@ def weekly_call_list(
 ) -> DataFrame:
     """The Monday job: every eligible account ranked, with up to three reasons, as exported."""
     job = Tables(spark, folder).call_list_job(model_version)
-    return job.export(_export_folder(spark, export_root), scoring_date).rows
+    return job.export(_export_folder(spark, export_root, DEFAULT_COPIES), scoring_date).rows
 
 
 def priority_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +86,7 @@ def factor_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's full explanation sheet, answered from the written export."""
-    _, batch = _exported(spark, folder)
+    batch = _exported(spark, folder)
     return call_list.account_contributions(batch.rows, batch.contributions)
 
 
@@ -88,7 +94,7 @@ def call_list_search(
     spark: SparkSession, folder: str, searches: Mapping[str, Mapping[str, Any]] = SAVED_SEARCHES
 ) -> DataFrame:
     """The matches of some named searches on the written export."""
-    _, batch = _exported(spark, folder)
+    batch = _exported(spark, folder)
     shown = ["account_id", "priority_rank", "risk_decile", "mrr", *FACTOR_COLUMNS]
     matches = [
         call_list.search_call_list(batch.rows, **search).select(F.lit(name).alias("search_name"), *shown)
@@ -99,23 +105,21 @@ def call_list_search(
 
 def export_spreadsheet(spark: SparkSession, folder: str) -> DataFrame:
     """The call list written as CSV with decimal commas, and read back line by line."""
-    exports, batch = _exported(spark, folder, "csv")
-    return exports.load_spreadsheet(batch.identity.scoring_date)
+    return _written_and_read(spark, folder, Spreadsheet())
 
 
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
     """The call list written as JSON with its batch identity, and read back."""
-    exports, batch = _exported(spark, folder, "json")
-    return exports.load_json(batch.identity.scoring_date)
+    return _written_and_read(spark, folder, JsonLines())
 
 
 def export_catalog(spark: SparkSession, folder: str, days: Sequence[date] = CATALOG_DATES) -> DataFrame:
     """Export some dates into one folder, the first of them twice, and list what the folder holds."""
     exports = _export_folder(spark)
     scored = _scored(spark, folder, days)
-    scored.export(exports, formats=())
+    scored.export(exports)
     [repeated] = [batch for batch in scored.batches if batch.identity.scoring_date == days[0]]
-    exports.write(repeated, formats=())
+    exports.write(repeated)
     return exports.catalog()
 
 

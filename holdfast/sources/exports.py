@@ -1,138 +1,72 @@
-"""Exported call lists, one folder per source and scoring date.
-
-Parquet is the record. Spreadsheet CSV and JSON Lines are optional copies in rank order, cut into
-files of a million rows so that each opens in a spreadsheet and each has its own task.
-"""
+"""Exported call lists, one folder per source and scoring date."""
 
 from __future__ import annotations
 
-import json
-import math
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.files import exists, folder_name, list_folder, write_text
+from holdfast.files import exists, folder_name, list_folder
 from holdfast.layouts import BATCH_IDENTITY, CALL_LIST, CONTRIBUTIONS, Layout
 from holdfast.operators.call_list import summarise_call_list
+from holdfast.operators.ranking import of_scoring_date
 from holdfast.session import concurrently, small_table
 from holdfast.settings import Source
+from holdfast.sources.batches import Batch, BatchFormat, BatchIdentity, JsonLines, Spreadsheet
 from holdfast.sources.editions import current_edition, publish
 
-FORMATS = ("csv", "json")
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_DECIMAL_COLUMNS = [name for name, kind in CALL_LIST.columns.items() if kind == "double"]
-
-
-@dataclass(frozen=True)
-class BatchIdentity:
-    """What ties an export to the model and the data that produced it."""
-
-    batch_run_id: str
-    scoring_date: date
-    model_version: str
-    significance_threshold: float
-    source_label: str
-    is_synthetic: bool
-    row_count: int
-
+DEFAULT_COPIES = (Spreadsheet(), JsonLines())
 
-@dataclass(frozen=True)
-class Batch:
-    """The call list of one date, with each account's contribution per origin."""
+_ISO_DATE = r"\d{4}-\d\d-\d\d"
 
-    identity: BatchIdentity
-    rows: DataFrame
-    contributions: DataFrame
 
-
-@dataclass(frozen=True)
-class Dialect:
-    """How the text copies are laid out."""
-
-    separator: str = ";"
-    decimal_mark: str = ","
-    byte_order_mark: bool = True
-    rows_per_file: int = 1_000_000
-
-    def __post_init__(self) -> None:
-        if self.separator == self.decimal_mark:
-            raise ValueError("the decimal mark must differ from the separator")
+def _table_path(edition: str, layout: Layout) -> str:
+    return f"{edition}/{layout.name}.parquet"
 
 
 class ExportFolder:
-    """The exports of one source, under ``<root>/<source>/<scoring date>``."""
+    """The exports of one source, under ``<root>/<source>/<scoring date>``.
+
+    The list, its contributions and its identity are always kept as Parquet. ``copies`` are further
+    formats, which are published together with them.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, source: Source, dialect: Dialect = Dialect()
+        self, spark: SparkSession, root: str, source: Source, copies: Sequence[BatchFormat] = DEFAULT_COPIES
     ) -> None:
-        self.spark, self.dialect = spark, dialect
+        self.spark = spark
         self.path = f"{root}/{folder_name(source.label)}"
+        self.copies = copies
 
-    def _in_rank_order(self, batch: Batch) -> DataFrame:
-        """Partition ``n`` holds the ``n``-th run of ranks, in order."""
-        files = max(1, math.ceil(batch.identity.row_count / self.dialect.rows_per_file))
-        file = F.expr(f"int((priority_rank - 1) div {self.dialect.rows_per_file})")
-        return batch.rows.repartitionById(files, file).sortWithinPartitions("priority_rank")
-
-    def _write_csv(self, batch: Batch, path: str) -> None:
-        mark = self.dialect.decimal_mark
-        cells = self._in_rank_order(batch).withColumns(
-            {name: F.translate(F.col(name).cast("string"), ".", mark) for name in _DECIMAL_COLUMNS}
-        )
-        if self.dialect.byte_order_mark:
-            cells = cells.withColumnRenamed(cells.columns[0], _BYTE_ORDER_MARK + cells.columns[0])
-        cells.write.csv(
-            f"{path}/{CALL_LIST.name}.csv",
-            header=True,
-            sep=self.dialect.separator,
-            lineSep="\r\n",
-            escape='"',
-            emptyValue="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+    def _read(self, layout: Layout, editions: Sequence[str]) -> DataFrame:
+        if not editions:
+            return small_table(self.spark, [], layout.ddl)
+        return self.spark.read.schema(layout.ddl).parquet(*[_table_path(edition, layout) for edition in editions])
 
-    def _write_json(self, batch: Batch, path: str) -> None:
-        self._in_rank_order(batch).write.json(f"{path}/{CALL_LIST.name}.json")
-        identity = json.dumps(asdict(batch.identity), default=str, ensure_ascii=False)
-        write_text(self.spark, f"{path}/{BATCH_IDENTITY.name}.json", identity)
+    def _read_contributions(self, editions: Sequence[str]) -> DataFrame:
+        having = [edition for edition in editions if exists(self.spark, _table_path(edition, CONTRIBUTIONS))]
+        return self._read(CONTRIBUTIONS, having)
 
-    def write(self, batch: Batch, formats: Sequence[str] = FORMATS) -> Batch:
+    def write(self, batch: Batch) -> Batch:
         """Publish a batch, even an empty one, in place of any earlier export of its date.
 
         Returns the batch as it is now stored.
         """
-        if not set(formats) <= set(FORMATS):
-            raise ValueError(f"formats besides Parquet are {FORMATS}, not {formats}")
-        copies = {"csv": self._write_csv, "json": self._write_json}
         identity = small_table(self.spark, [asdict(batch.identity)], BATCH_IDENTITY.ddl)
-        tables = {
-            CALL_LIST.name: batch.rows,
-            CONTRIBUTIONS.name: batch.contributions,
-            BATCH_IDENTITY.name: identity,
-        }
+        tables = [(CALL_LIST, batch.rows), (CONTRIBUTIONS, batch.contributions), (BATCH_IDENTITY, identity)]
 
-        def write(path: str) -> None:
-            writes = [partial(table.write.parquet, f"{path}/{name}.parquet") for name, table in tables.items()]
-            writes += [partial(copies[name], batch, path) for name in formats]
-            concurrently(self.spark, writes)
+        def write(edition: str) -> None:
+            writes = [partial(table.write.parquet, _table_path(edition, layout)) for layout, table in tables]
+            concurrently(self.spark, writes + [partial(copy.write, batch, edition) for copy in self.copies])
 
         folder = f"{self.path}/{batch.identity.scoring_date}"
-        path = publish(self.spark, folder, write, model_version=batch.identity.model_version).path
-        stored = [self._read(layout, [f"{path}/{layout.name}.parquet"]) for layout in (CALL_LIST, CONTRIBUTIONS)]
-        return Batch(batch.identity, *stored)
-
-    def _read(self, layout: Layout, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], layout.ddl)
-        return self.spark.read.schema(layout.ddl).parquet(*paths)
+        edition = publish(self.spark, folder, write, model_version=batch.identity.model_version).path
+        return Batch(batch.identity, self._read(CALL_LIST, [edition]), self._read(CONTRIBUTIONS, [edition]))
 
     def model_version(self, day: date) -> str | None:
         """The model behind a date's finished export, or None when there is no such export."""
@@ -142,88 +76,48 @@ class ExportFolder:
     def dates(self) -> list[date]:
         """The dates with a finished export, latest first."""
         names = [entry.name for entry in list_folder(self.spark, self.path)]
-        days = [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+        days = [date.fromisoformat(name) for name in names if re.fullmatch(_ISO_DATE, name)]
         return [day for day in reversed(days) if self.model_version(day) is not None]
 
-    def _find(self, day: date, name: str) -> str | None:
+    def folder_of(self, day: date) -> str:
+        """The folder that holds the files of a date's current export."""
         edition = current_edition(self.spark, f"{self.path}/{day}")
-        found = edition and exists(self.spark, f"{edition.path}/{name}")
-        return f"{edition.path}/{name}" if found else None
-
-    def _require(self, day: date, name: str) -> str:
-        path = self._find(day, name)
-        if path is None:
-            raise FileNotFoundError(f"{self.path} has no {name} for {day}")
-        return path
+        if edition is None:
+            raise FileNotFoundError(f"{self.path} has no export for {day}")
+        if not exists(self.spark, _table_path(edition.path, BATCH_IDENTITY)):
+            raise FileNotFoundError(f"the export in {edition.path} has no identity")
+        return edition.path
 
     def load(self, day: date) -> Batch:
         """A date's export. It needs its identity and the declared columns, but no contributions."""
-        identity = self._require(day, f"{BATCH_IDENTITY.name}.parquet")
-        rows = self.spark.read.parquet(self._require(day, f"{CALL_LIST.name}.parquet"))
+        edition = self.folder_of(day)
+        rows = self.spark.read.parquet(_table_path(edition, CALL_LIST))
         if rows.columns != list(CALL_LIST.columns):
             raise ValueError(f"the export of {day} has the columns {rows.columns}")
-        contributions = self._find(day, f"{CONTRIBUTIONS.name}.parquet")
-        return Batch(
-            BatchIdentity(*self._read(BATCH_IDENTITY, [identity]).first()),
-            rows,
-            self._read(CONTRIBUTIONS, [contributions] if contributions else []),
-        )
+        identity = BatchIdentity(*self._read(BATCH_IDENTITY, [edition]).first())
+        return Batch(identity, rows, self._read_contributions([edition]))
 
     def load_rows(self, days: Sequence[date]) -> DataFrame:
         """The call lists of several dates as one table."""
-        return self._read(CALL_LIST, [self._require(day, f"{CALL_LIST.name}.parquet") for day in days])
-
-    def load_spreadsheet(self, day: date) -> DataFrame:
-        """The CSV copy, typed again, with each ``line_number`` and its decimal cells as written."""
-        as_written = dict(CALL_LIST.columns) | dict.fromkeys(_DECIMAL_COLUMNS, "string")
-        cells = self.spark.read.csv(
-            self._require(day, f"{CALL_LIST.name}.csv"),
-            schema=", ".join(f"{name} {kind}" for name, kind in as_written.items()),
-            header=True,
-            sep=self.dialect.separator,
-            escape='"',
-            multiLine=True,
-            mode="FAILFAST",
-        )
-        file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
-        line = F.row_number().over(Window.partitionBy("file").orderBy("position"))
-        mark = self.dialect.decimal_mark
-        return (
-            cells.withColumns({"file": file, "position": F.monotonically_increasing_id()})
-            .withColumn("line_number", F.col("file") * self.dialect.rows_per_file + line)
-            .withColumns({f"{name}_cell": F.col(name) for name in _DECIMAL_COLUMNS})
-            .withColumns({n: F.translate(n, mark, ".").cast("double") for n in _DECIMAL_COLUMNS})
-            .drop("file", "position")
-            .fillna("")
-        )
-
-    def load_json(self, day: date) -> DataFrame:
-        """The JSON copy, with the rest of the batch identity beside each row."""
-        rows, identity = (
-            self.spark.read.json(self._require(day, f"{layout.name}.json"), layout.ddl, mode="FAILFAST")
-            for layout in (CALL_LIST, BATCH_IDENTITY)
-        )
-        rest = identity.drop(*rows.columns).first().asDict()
-        return rows.withColumns({name: F.lit(rest[name]).cast(BATCH_IDENTITY.columns[name]) for name in rest})
+        return self._read(CALL_LIST, [self.folder_of(day) for day in days])
 
     def catalog(self) -> DataFrame:
-        """One row per exported date: its identity, its ``recency`` and what was really stored."""
-        batches = concurrently(self.spark, [partial(self.load, day) for day in self.dates()])
-        listed = [asdict(batch.identity) | {"recency": at} for at, batch in enumerate(batches, 1)]
-        catalog = small_table(self.spark, listed, f"recency int, {BATCH_IDENTITY.ddl}")
-        no_rows = self.load_rows([])
-        rows = reduce(DataFrame.union, [batch.rows for batch in batches], no_rows)
-        contributions = reduce(
-            DataFrame.union,
-            [batch.contributions.select(F.lit(batch.identity.scoring_date)) for batch in batches],
-            no_rows.select("scoring_date"),
-        )
+        """One row per exported date: its ``recency``, its identity and what was really stored."""
+        days = self.dates()
+        editions = [self.folder_of(day) for day in days]
+        date_in_path = F.regexp_extract("_metadata.file_path", rf"/({_ISO_DATE})(/[^/]+){{3}}$", 1)
+        contributions = self._read_contributions(editions)
+        date_of_file = date_in_path if contributions.inputFiles() else F.lit(None)
+        contribution_counts = contributions.groupBy(date_of_file.cast("date").alias("scoring_date")).count()
+        summaries = summarise_call_list(self._read(CALL_LIST, editions), ["scoring_date"])
         return (
-            catalog.join(summarise_call_list(rows, ["scoring_date"]), "scoring_date", "left")
-            .join(contributions.groupBy("scoring_date").count(), "scoring_date", "left")
+            self._read(BATCH_IDENTITY, editions)
+            .join(summaries, "scoring_date", "left")
+            .join(contribution_counts, "scoring_date", "left")
             .select(
                 "scoring_date",
-                *catalog.drop("scoring_date").columns,
+                of_scoring_date({day: recency for recency, day in enumerate(days, 1)}).cast("int").alias("recency"),
+                *[name for name in BATCH_IDENTITY.columns if name != "scoring_date"],
                 F.col("accounts").alias("loaded_rows"),
                 F.col("count").alias("contribution_rows"),
                 "head_rows",

@@ -1,7 +1,7 @@
 """Eligibility, labels and point-in-time features, at their boundaries and against brute force."""
 
 import random
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,9 +149,9 @@ def test_the_calendar_keeps_the_first_events_time_of_day_unless_told_otherwise(s
 
 def test_an_empty_journal_gives_no_rows_and_no_default_scoring_date(spark):
     panel = Panel(accounts(spark, account("a")), journal(spark, []), SETTINGS)
-    assert panel.training_set().isEmpty() and panel.scoring_set([date(2025, 6, 2)]).isEmpty()
+    assert panel.training_set().isEmpty() and panel.scoring_set().isEmpty()
     with pytest.raises(ValueError, match="too short"):
-        panel.scoring_set()
+        panel.scoring_set([panel.scoring_instant])
 
 
 def test_scaling_uses_training_rows_only(spark):

@@ -31,7 +31,7 @@ def job(spark):
 
 @pytest.fixture
 def exports(spark, tmp_path):
-    return ExportFolder(spark, str(tmp_path), SHOP)
+    return ExportFolder(spark, str(tmp_path), SHOP, copies=())
 
 
 def test_accounts_are_ranked_by_score_then_revenue_with_their_reasons(job, exports):
@@ -71,7 +71,7 @@ def test_a_date_without_eligible_accounts_is_exported_as_empty(job, exports):
 
 
 def test_a_resumed_backfill_keeps_finished_dates_and_redoes_half_written_ones(job, exports, tmp_path):
-    alone = job.export(exports, MONDAY, formats=())
+    alone = job.export(exports, MONDAY)
     (tmp_path / "shop" / "2025-05-26" / "edition-00001-0" / "call_list.parquet").mkdir(parents=True)
     lists = job.backfill(exports, date(2025, 5, 19), MONDAY)
 

@@ -100,7 +100,7 @@ def test_the_example_configuration_spells_out_the_defaults():
     assert example == Config(example.source, example.paths)
 
 
-@pytest.mark.parametrize("mistake", ["setings.capacity = 10", "billing.renewal = 10", "export.separator = ','"])
+@pytest.mark.parametrize("mistake", ["setings.capacity = 10", "billing.renewal = 10", "spreadsheet.separator = ','"])
 def test_a_mistake_in_the_configuration_is_refused(tmp_path, mistake):
     config = tmp_path / "holdfast.toml"
     config.write_text(CONFIG.format(folder=tmp_path) + mistake)

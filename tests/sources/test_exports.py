@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from holdfast.layouts import CALL_LIST, CONTRIBUTIONS
+from holdfast.sources.batches import Batch, BatchIdentity, JsonLines, Spreadsheet
 from holdfast.sources.editions import publish
-from holdfast.sources.exports import Batch, BatchIdentity, Dialect, ExportFolder
+from holdfast.sources.exports import ExportFolder
 from tests.samples import SHOP
 from tests.support import table, tuples
 
@@ -41,15 +42,16 @@ def test_the_spreadsheet_has_its_exact_dialect(spark, tmp_path):
 
 
 def test_long_lists_are_cut_into_files_in_rank_order_and_read_back_exactly(spark, tmp_path):
-    batch, exports = batch_of(spark, AWKWARD_IDS), ExportFolder(spark, str(tmp_path), SHOP, Dialect(rows_per_file=4))
+    copies = [Spreadsheet(rows_per_file=4), JsonLines(rows_per_file=4)]
+    batch, exports = batch_of(spark, AWKWARD_IDS), ExportFolder(spark, str(tmp_path), SHOP, copies)
     exports.write(batch)
     lines = [json.loads(line) for text in texts(tmp_path, "part-*.json") for line in text.splitlines()]
     assert [line["account_id"] for line in lines] == AWKWARD_IDS and lines[0]["factor_2"] == ""
     assert len(texts(tmp_path, "part-*.csv")) == 2
 
-    spreadsheet = exports.load_spreadsheet(DAY)
+    spreadsheet, json_rows = (copy.read(spark, exports.folder_of(DAY)) for copy in copies)
     assert spreadsheet.where("line_number != priority_rank").isEmpty()
-    for copy in (spreadsheet, exports.load_json(DAY), exports.load(DAY).rows):
+    for copy in (spreadsheet, json_rows, exports.load(DAY).rows):
         assert tuples(copy.select(*CALL_LIST.columns)) == tuples(batch.rows)
 
 
@@ -59,27 +61,27 @@ def test_an_empty_batch_still_gets_its_header_and_identity(spark, tmp_path):
     assert texts(tmp_path, "part-*.csv") == [HEADER]
     assert json.loads(texts(tmp_path, "identity.json")[0])["row_count"] == 0
     assert exports.load(DAY).identity == batch.identity
-    assert exports.load_spreadsheet(DAY).isEmpty() and exports.load_json(DAY).isEmpty()
+    assert [copy.read(spark, exports.folder_of(DAY)).count() for copy in exports.copies] == [0, 0]
 
 
 def test_exporting_a_date_again_replaces_it_and_leaves_the_others(spark, tmp_path):
-    exports = ExportFolder(spark, str(tmp_path), SHOP)
+    exports = ExportFolder(spark, str(tmp_path), SHOP, copies=())
     assert exports.catalog().isEmpty()
     for ids, day in [("abc", DAY), ("d", date(2025, 1, 13)), ("ef", DAY)]:
-        exports.write(batch_of(spark, ids, day), formats=())
+        exports.write(batch_of(spark, ids, day))
     listed = exports.catalog().select("recency", "scoring_date", "row_count", "loaded_rows", "contribution_rows")
     assert tuples(listed) == [(1, date(2025, 1, 13), 1, 1, 1), (2, DAY, 2, 2, 2)]
 
 
 def test_loading_needs_the_identity_and_the_declared_columns_but_no_contributions(spark, tmp_path):
-    batch, exports = batch_of(spark, "a"), ExportFolder(spark, str(tmp_path), SHOP)
-    exports.write(replace(batch, rows=batch.rows.drop("score")), formats=())
+    batch, exports = batch_of(spark, "a"), ExportFolder(spark, str(tmp_path), SHOP, copies=())
+    exports.write(replace(batch, rows=batch.rows.drop("score")))
     with pytest.raises(ValueError, match="has the columns"):
         exports.load(DAY)
 
     [identity] = tmp_path.rglob("identity.parquet")
     bare = publish(spark, f"{exports.path}/{DAY}", lambda path: batch.rows.write.parquet(f"{path}/call_list.parquet"))
-    with pytest.raises(FileNotFoundError, match="identity"):
+    with pytest.raises(FileNotFoundError, match="has no identity"):
         exports.load(DAY)
     spark.read.parquet(str(identity)).write.parquet(f"{bare.path}/identity.parquet")
     assert exports.load(DAY).contributions.isEmpty()
@@ -87,4 +89,4 @@ def test_loading_needs_the_identity_and_the_declared_columns_but_no_contribution
 
 def test_the_decimal_mark_must_differ_from_the_separator():
     with pytest.raises(ValueError, match="decimal mark"):
-        Dialect(separator=",")
+        Spreadsheet(separator=",")
