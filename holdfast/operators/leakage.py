@@ -11,10 +11,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arrays import constant_array, feature_array
+from holdfast.functions.arrays import feature_array
 from holdfast.functions.feature_names import STRUCTURAL_FEATURES
 from holdfast.functions.numeric import differs
-from holdfast.functions.time import add_days, instant, to_micros
+from holdfast.functions.time import add_days, instant
 from holdfast.operators.accounts import contract_spans, with_snapshot_revenue
 from holdfast.operators.features import with_features, with_revenue
 from holdfast.operators.fingerprint import ROW_HASH, with_row_hash
@@ -36,27 +36,6 @@ def _changed_cells(before: str, after: str) -> Column:
     return F.when(F.col(before) == F.col(after), 0).otherwise(F.array_size(disagreeing))
 
 
-def _rebuilt_from_cuts(panel: Panel, moments: Sequence[datetime], cuts_days: Sequence[int]) -> DataFrame:
-    """The features of each audited pair and ``cut_days``, from only the events before the cut.
-
-    Each instant and cut gets its own copy of every account, so that one rebuild serves them all.
-    """
-    journals = [
-        panel.events.where(F.col("event_ts") < instant(moment - timedelta(days=days))).withColumn(
-            "account_id", F.concat(F.lit(f"{to_micros(moment)}/{days}/"), "account_id")
-        )
-        for moment, days in product(moments, cuts_days)
-    ]
-    copy_id = F.expr("concat_ws('/', unix_micros(t0), cut_days, account_id)")
-    pairs = (
-        panel.labelled_pairs(moments)
-        .withColumn("cut_days", F.explode(constant_array(cuts_days, "int")))
-        .withColumns({"audited_id": F.col("account_id"), "account_id": copy_id})
-    )
-    events = reduce(DataFrame.union, journals, panel.events.limit(0))
-    return with_features(pairs, events, moments, panel.settings)
-
-
 def leakage_sentinel(panel: Panel, moments: Sequence[datetime], cuts_days: Sequence[int] = (0, 7)) -> DataFrame:
     """Rebuild the features of some dates from a journal cut short, and count what changes.
 
@@ -64,11 +43,24 @@ def leakage_sentinel(panel: Panel, moments: Sequence[datetime], cuts_days: Seque
     control that shows that the audit can fail.
     """
     values = feature_array(panel.features)
-    original = panel.training_set().where(F.col("t0").isin([instant(moment) for moment in moments]))
-    rebuilt = _rebuilt_from_cuts(panel, sorted(set(moments)), sorted(set(cuts_days)))
+    pairs = materialize(panel.labelled_pairs(moments))
+
+    def as_trained() -> DataFrame:
+        audited = panel.training_set().where(F.col("t0").isin([instant(moment) for moment in moments]))
+        return materialize(audited.select(*_PAIR, values.alias("before")))
+
+    def as_rebuilt(moment: datetime, days: int) -> DataFrame:
+        cut_journal = panel.events.where(F.col("event_ts") < instant(moment - timedelta(days=days)))
+        rebuilt = with_features(pairs.where(F.col("t0") == instant(moment)), cut_journal, [moment], panel.settings)
+        return materialize(rebuilt.select(*_PAIR, values.alias("after"))).withColumn("cut_days", F.lit(days))
+
+    rebuilds = [partial(as_rebuilt, *cut) for cut in product(set(moments), set(cuts_days))]
+    original, *rebuilt = concurrently(pairs.sparkSession, [as_trained, *rebuilds])
+    nothing = original.selectExpr(*_PAIR, "before AS after", "0 AS cut_days").limit(0)
+    # Feature arrays compress so well that their file size would wrongly pass for a broadcast.
     return (
-        rebuilt.select(F.col("audited_id").alias("account_id"), "t0", "cut_days", values.alias("after"))
-        .join(original.select(*_PAIR, values.alias("before")).hint("merge"), _PAIR)
+        reduce(DataFrame.union, rebuilt, nothing)
+        .join(original.hint("merge"), _PAIR)
         .withColumn("changed", _changed_cells("before", "after"))
         .groupBy("t0", "cut_days")
         .agg(

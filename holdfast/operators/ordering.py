@@ -54,16 +54,16 @@ def _cut(frame: DataFrame, order: SortKeys, rows: int | None) -> DataFrame | Non
     if slices <= 1:
         return None
 
-    key = sort_key(order)
-    key_type = frame.select(key).schema[0].dataType.simpleString()
-    sample = frame.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    keyed = frame.select("*", order[0] if len(order) == 1 else sort_key(order)).toDF(*frame.columns, "_key")
+    key, key_type = F.col("_key"), keyed.schema["_key"].dataType.simpleString()
+    sample = keyed.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
     spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
     listed, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
     limits = F.sort_array(F.from_json(F.lit(listed), f"array<{key_type}>"))
 
     # A bisection, unrolled into one projection per step so that it stays in generated code. The key
     # takes the limits' nullable type once, or every comparison would convert it again.
-    found = frame.withColumns({"_key": key.cast(key_type), "_limits": limits, "_passed": F.lit(0)})
+    found = keyed.withColumns({"_key": key.cast(key_type), "_limits": limits, "_passed": F.lit(0)})
     for power in reversed(range(length.bit_length())):
         ahead = f"_passed + {2**power}"
         found = found.withColumn("_passed", F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, _passed)"))
@@ -176,7 +176,7 @@ def exact_quantiles(
     Counting each slice tells which ones hold the wanted positions, and only those are sorted.
     This is for a fixed number of large groups, such as one per feature.
     """
-    sliced = with_slices(frame.select(*keys, value).dropna(subset=value), [*keys, value], rows)
+    sliced = with_slices(frame.select(*keys, value).dropna(subset=value), [value], rows)
     positions = {name: F.expr(f"{share}D * (n - 1)") for name, share in probabilities.items()}
 
     group = Window.partitionBy(*keys)
