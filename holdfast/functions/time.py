@@ -18,6 +18,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY_MICROS = 86_400_000_000
 RESOLUTION_MICROS = {"s": 1_000_000, "ms": 1_000, "us": 1}
 
+# Options under which Spark's CSV and JSON writers keep microseconds.
+LOSSLESS_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _FALLS_ON = {
     "daily": lambda moment: True,
     "weekly": lambda moment: moment.weekday() == 0,

@@ -40,11 +40,19 @@ def merge_transactions(extracts: Sequence[DataFrame], rules: BillingRules = Bill
 def sample_accounts(
     extracts: Sequence[DataFrame], size: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw ``size`` distinct billed ids, each with the same chance however many rows it has."""
+    """Draw ``size`` distinct billed ids, each with the same chance however many rows it has.
+
+    The sample is the ids with the smallest seeded draws. An estimate of the population tells how
+    small those will be, so that only a shortlist of about twice the size is shuffled and sorted.
+    """
     if size < 1:
         raise ValueError("the sample size must be positive")
-    billed = stack_extracts(extracts).selectExpr("msno AS account_id").distinct()
-    return billed.orderBy(uniform_draw(seed, "account_id"), "account_id").limit(size)
+    billed = stack_extracts(extracts).select(F.expr("msno AS account_id"), uniform_draw(seed, "msno").alias("draw"))
+    population = billed.agg(F.approx_count_distinct("account_id")).first()[0]
+    shortlist = billed.where(F.col("draw") < 2 * size / max(population, 1)).distinct()
+    if shortlist.count() < size:
+        shortlist = billed.distinct()
+    return shortlist.orderBy("draw", "account_id").limit(size).drop("draw")
 
 
 def transaction_order(tie_breaks: Sequence[str] = _TIE_BREAKS) -> SortKeys:

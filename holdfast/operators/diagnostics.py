@@ -111,12 +111,15 @@ def class_quartiles_approx(training: DataFrame, features: Sequence[str]) -> Data
     sketches = ", ".join(f"kll_sketch_agg_double(double({quoted(name)}), {_SKETCH_SIZE})" for name in features)
     shares = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
     quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items()]
-    # Grouping by class alone keeps every sketch in a hash aggregate; Spark would sort its input
-    # first if there were a group per feature.
+    # Each task sketches all features of a class in one group, as Spark would sort its input first if
+    # there were a group per feature. The tasks' sketches are then merged feature by feature.
     return (
-        training.groupBy("y")
+        training.withColumn("task", F.spark_partition_id())
+        .groupBy("task", "y")
         .agg(F.expr(f"array({sketches}) AS sketches"))
         .selectExpr("y", "posexplode(sketches) AS (index, sketch)")
+        .groupBy("index", "y")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {_SKETCH_SIZE}) AS sketch"))
         .withColumn("n", F.kll_sketch_get_n_double("sketch"))
         .where("n > 0")
         .select(text_at_index(features).alias("feature"), "y", "n", *quantiles)

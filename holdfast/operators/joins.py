@@ -11,7 +11,7 @@ from holdfast.session import estimated_bytes, shuffle_partitions
 
 _SALT = "_salt"
 _SAMPLED_SHARE = 0.01
-_HOT_SHARE = 0.002
+_HOT_KEYS = 500
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -21,9 +21,9 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """At most 500 keys, among them every one that holds over 0.2 percent of a sample of rows."""
-    sample = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
-    return sample.freqItems([key], _HOT_SHARE).first()[0]
+    """The 500 commonest keys of a sample of rows. Any other key holds about 0.2 percent at most."""
+    counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    return [row[key] for row in counts.where("count > 1").orderBy(F.desc("count"), key).take(_HOT_KEYS)]
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import zero_if_null
+from holdfast.functions.time import LOSSLESS_TIMESTAMPS
 from holdfast.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -46,25 +47,30 @@ def _min_slice_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
+def _sampled_limits(keyed: DataFrame, slices: int, rows: int) -> tuple[str, int]:
+    """Evenly spaced values of ``_key`` from a sample, as a JSON array, and their number."""
+    sample = keyed.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
+    return sample.agg(F.to_json(spaced, LOSSLESS_TIMESTAMPS), F.size(spaced)).first()
+
+
 def _cut(frame: DataFrame, order: SortKeys, rows: int | None) -> DataFrame | None:
-    """Add ``SLICE`` and the limits ``_lower`` and ``_upper`` around it; None if one slice is enough."""
+    """Add ``SLICE``, the ``_key`` and its limits ``_lower`` and ``_upper``; None if one slice will do."""
     rows = frame.count() if rows is None else rows
-    most = shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION
-    slices = min(most, rows // _min_slice_rows(frame))
+    slices = min(shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION, rows // _min_slice_rows(frame))
     if slices <= 1:
         return None
 
     keyed = frame.select("*", order[0] if len(order) == 1 else sort_key(order)).toDF(*frame.columns, "_key")
-    key, key_type = F.col("_key"), keyed.schema["_key"].dataType.simpleString()
-    sample = keyed.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
-    listed, length = sample.agg(F.to_json(spaced), F.size(spaced)).first()
+    key_type = keyed.schema["_key"].dataType.simpleString()
+    listed, count = _sampled_limits(keyed, slices, rows)
+    # The key takes the limits' nullable type once, or every comparison would convert it again.
     limits = F.sort_array(F.from_json(F.lit(listed), f"array<{key_type}>"))
+    found = keyed.withColumns({"_key": F.col("_key").cast(key_type), "_limits": limits, "_passed": F.lit(0)})
 
-    # A bisection, unrolled into one projection per step so that it stays in generated code. The key
-    # takes the limits' nullable type once, or every comparison would convert it again.
-    found = keyed.withColumns({"_key": key.cast(key_type), "_limits": limits, "_passed": F.lit(0)})
-    for power in reversed(range(length.bit_length())):
+    # Count the limits at or below the key by bisection, with one projection per step so that it
+    # stays in generated code.
+    for power in reversed(range(count.bit_length())):
         ahead = f"_passed + {2**power}"
         found = found.withColumn("_passed", F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, _passed)"))
     # The generator keeps the optimizer from inlining the steps, which would triple with each one.
@@ -151,13 +157,15 @@ def running_totals(frame: DataFrame, keys: Sequence[str], step: str, amounts: Ma
 def expand_copies(counted: DataFrame, copies: str, name: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the copies from 1.
 
-    A row with very many copies is dealt out to several tasks in chunks.
+    A row with very many copies is dealt out to several tasks in chunks. Their size grows with the
+    square root of the count, so that neither the list of chunks nor one chunk is ever huge.
     """
-    chunk = _min_slice_rows(counted)
-    few = counted.where(F.col(copies) <= chunk).withColumn("_first", F.expr("1L"))
+    limit = _min_slice_rows(counted)
+    chunk = f"greatest({limit}L, bigint(sqrt({copies})))"
+    few = counted.where(f"{copies} <= {limit}").withColumn("_first", F.expr("1L"))
     many = (
-        counted.where(F.col(copies) > chunk)
-        .withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {chunk}L))"))
+        counted.where(f"{copies} > {limit}")
+        .withColumn("_first", F.expr(f"explode(sequence(1L, {copies}, {chunk}))"))
         .repartition(shuffle_partitions(counted.sparkSession), "_first", *counted.columns)
     )
     numbers = F.expr(f"explode(sequence(_first, least({copies}, _first + {chunk} - 1)))")

@@ -39,6 +39,13 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 250
 
 
+def test_a_heavily_tied_instant_gets_a_slice_of_its_own(spark):
+    rows = spark.range(3000).selectExpr("id % 3 = 0 AS is_tied", "timestamp_micros(if(id % 3 = 0, 1500, id)) AS moment")
+    sliced = ordering.with_slices(rows, [F.lit("key"), "moment"])
+    [own] = sliced.where("is_tied").select(ordering.SLICE).distinct().first()
+    assert own % 2 == 1 and sliced.where(F.col(ordering.SLICE) == own).count() == 1000
+
+
 def test_thousands_of_slices_keep_the_plan_small_and_the_result_exact(spark):
     rows = spark.range(40_000).selectExpr("id % 2 AS key", "id")
     with (
