@@ -130,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     config = load_config(options.config)
     try:
-        options.job(SparkSession.getActiveSession() or build_session(), config, options)
+        options.job(SparkSession.getActiveSession() or build_session(conf=config.spark), config, options)
     except ContractBreach as breach:
         logger.error("%s", breach)
         return 1

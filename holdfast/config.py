@@ -53,6 +53,7 @@ class Config:
     boosting: Sequence[Boosting] = FULL_GRID
     spreadsheet: Spreadsheet = Spreadsheet()
     extract_names: Mapping[str, str] = field(default_factory=dict)
+    spark: Mapping[str, str] = field(default_factory=dict)
 
 
 _SECTIONS = {
@@ -63,6 +64,7 @@ _SECTIONS = {
     "boosting": boosting_grid,
     "spreadsheet": Spreadsheet,
     "extract_names": dict,
+    "spark": dict,
 }
 
 

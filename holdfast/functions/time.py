@@ -47,9 +47,7 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
-def calendar_between(
-    first: date | datetime, last: date | datetime, frequency: str = "weekly"
-) -> list[datetime]:
+def calendar_between(first: date | datetime, last: date | datetime, frequency: str = "weekly") -> list[datetime]:
     """Every day, Monday or first of the month from ``first`` through ``last``, at its time of day."""
     first, last = as_instant(first), as_instant(last)
     days = (first + timedelta(days=passed) for passed in range((last - first).days + 1))

@@ -78,9 +78,11 @@ def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One binary value per block, which reaches an RDD without a Python object per row."""
     for table in _regrouped(batches):
-        t0, y, features = (column.combine_chunks() for column in table.sort_by("t0").columns)
-        arrays = (t0.to_numpy(), y.to_numpy(), feature_matrix(features))
-        yield pa.record_batch([[pickle.dumps(arrays)]], ["block"])
+        t0, y = table["t0"].to_numpy(), table["y"].to_numpy()
+        values = np.hstack([feature_matrix(chunk) for chunk in table["features"].chunks if len(chunk)])
+        order = np.argsort(t0, kind="stable")
+        packed = pickle.dumps((t0[order], y[order], values.take(order, axis=1)), pickle.HIGHEST_PROTOCOL)
+        yield pa.record_batch([[packed]], ["block"])
 
 
 def cache_blocks(training: DataFrame, features: Sequence[str], rows: int) -> RDD[Block]:

@@ -102,9 +102,7 @@ class Registry(NamedTuple):
             "training_positives": model.training_positives,
         }
         nodes = [row | {"model_version": model.version} for row in trees_to_rows(model.ensemble)]
-        return cls(
-            small_table(spark, [entry], MODEL_REGISTRY.ddl), small_table(spark, nodes, MODEL_NODES.ddl)
-        )
+        return cls(small_table(spark, [entry], MODEL_REGISTRY.ddl), small_table(spark, nodes, MODEL_NODES.ddl))
 
     def _load(self, chosen: DataFrame) -> list[SavedModel]:
         entries = chosen.toArrow().to_pylist()

@@ -28,9 +28,7 @@ def _category(code: str, categories: Sequence[str]) -> Column:
     return F.get(F.lit(list(categories)), place)
 
 
-def screen_members(
-    members: DataFrame, transactions: DataFrame, rules: BillingRules = BillingRules()
-) -> Screening:
+def screen_members(members: DataFrame, transactions: DataFrame, rules: BillingRules = BillingRules()) -> Screening:
     """Every member as a would-be account, with the reasons for which some do not become one."""
     logger.info("member columns rejected: %s", ", ".join(REJECTED_MEMBER_COLUMNS))
     registered = members.select(
@@ -50,9 +48,7 @@ def screen_members(
     return Screening("members", candidates, reasons, ACCOUNTS.core_columns)
 
 
-def build_accounts(
-    members: DataFrame, transactions: DataFrame, rules: BillingRules = BillingRules()
-) -> DataFrame:
+def build_accounts(members: DataFrame, transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
     """One stored account per billed member, with its plan, categories and termination date."""
     return screen_members(members, transactions, rules).store_kept()
 

@@ -26,14 +26,23 @@ def stack_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [extract.select(*BILLING.columns) for extract in extracts])
 
 
+def _has_absurd_expiry(rules: BillingRules) -> str:
+    return f"membership_expire_date >= {rules.implausible_expiry}"
+
+
+def distinct_transactions(extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()) -> DataFrame:
+    """The billing rows without exact copies or implausible expiries. The extracts may be streams."""
+    return stack_extracts(extracts).where(f"({_has_absurd_expiry(rules)}) IS NOT TRUE").distinct()
+
+
 def screen_transactions(extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()) -> Screening:
-    """The distinct billing rows, of which those with an implausible expiry are dropped."""
-    reasons = {"absurd_expiry": f"membership_expire_date >= {rules.implausible_expiry}"}
-    return Screening("billing", stack_extracts(extracts).distinct(), reasons, list(BILLING.columns))
+    """:func:`distinct_transactions` with an account of the rows that it drops."""
+    counted = stack_extracts(extracts).groupBy(*BILLING.columns).count()
+    return Screening("billing", counted, {"absurd_expiry": _has_absurd_expiry(rules)}, list(BILLING.columns), "count")
 
 
 def merge_transactions(extracts: Sequence[DataFrame], rules: BillingRules = BillingRules()) -> DataFrame:
-    """Merge billing extracts into one stored table without copies or implausible expiries."""
+    """Store :func:`distinct_transactions` for several reads, and log how many rows were dropped."""
     return screen_transactions(extracts, rules).store_kept()
 
 

@@ -73,9 +73,7 @@ def account_contributions(rows: DataFrame, contributions: DataFrame) -> DataFram
         .when(F.col("actionable"), "not_shown")
         .otherwise("structural")
     )
-    sheet = rank_with_tolerance(
-        contributions, ["account_id"], "contribution", "origin", TIE_TOLERANCE, "strength_rank"
-    )
+    sheet = rank_with_tolerance(contributions, ["account_id"], "contribution", "origin", TIE_TOLERANCE, "strength_rank")
     return sheet.join(rows, "account_id").select(
         "account_id",
         "origin",

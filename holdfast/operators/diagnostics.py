@@ -50,9 +50,7 @@ def _class_moments(training: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_separation(
-    training: DataFrame, features: Sequence[str], limit: int = SHORTLIST
-) -> DataFrame:
+def feature_separation(training: DataFrame, features: Sequence[str], limit: int = SHORTLIST) -> DataFrame:
     """The features whose class means lie furthest apart, in standard deviations.
 
     With a single class nothing separates, and the first features are listed instead.

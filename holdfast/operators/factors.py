@@ -78,9 +78,7 @@ def contribution_rows(explained: DataFrame, reasons: Sequence[Reason], keep: Seq
     )
 
 
-def with_factors(
-    explained: DataFrame, reasons: Sequence[Reason], threshold: float, actionable_only: bool
-) -> DataFrame:
+def with_factors(explained: DataFrame, reasons: Sequence[Reason], threshold: float, actionable_only: bool) -> DataFrame:
     """Add the labels of each row's three strongest reasons; unused slots hold ''.
 
     A reason must lie strictly above both 0 and the threshold, and ties go to the smaller origin.

@@ -108,9 +108,7 @@ def feature_cells(frame: DataFrame, keys: Sequence[str], features: Sequence[str]
     return packed.select(*keys, explode("packed").alias("index", "value"))
 
 
-def features_by_family(
-    frame: DataFrame, features: Sequence[str], families: Collection[str] | None = None
-) -> DataFrame:
+def features_by_family(frame: DataFrame, features: Sequence[str], families: Collection[str] | None = None) -> DataFrame:
     """The features of the chosen families in long form, tagged with their origin and family."""
     kept = in_families(features, families)
     return feature_cells(frame, ["account_id"], kept).select(

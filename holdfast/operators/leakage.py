@@ -16,7 +16,7 @@ from holdfast.functions.feature_names import STRUCTURAL_FEATURES
 from holdfast.functions.numeric import differs
 from holdfast.functions.time import add_days, instant
 from holdfast.operators.accounts import contract_spans, with_snapshot_revenue
-from holdfast.operators.features import with_features, with_revenue
+from holdfast.operators.features import with_features, with_lifetime_totals, with_revenue
 from holdfast.operators.fingerprint import ROW_HASH, with_row_hash
 from holdfast.operators.panel import Panel
 from holdfast.operators.ranking import first_calls
@@ -157,6 +157,29 @@ def revenue_drift(panel: Panel) -> DataFrame:
     )
 
 
+def journal_trim_exposure(panel: Panel, trimmed: DataFrame) -> DataFrame:
+    """Per date, the eligible pairs whose features lack events that had already happened.
+
+    Preparation drops an account's events after its end, also during the days in which nobody knew
+    of that end yet. That is a small leak, which ``BillingRules.grace_days`` closes; this measures it.
+
+    Args:
+        trimmed: the events that were dropped from the panel's journal for following an end.
+    """
+    totals = with_lifetime_totals(panel.eligible_pairs(), trimmed, panel.calendar, settings=panel.settings)
+    lacking = " + ".join(f"count_{event_type}" for event_type in panel.settings.flow_types)
+    return (
+        totals.selectExpr("t0", f"{lacking} AS lacking")
+        .groupBy("t0")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.expr("count_if(lacking > 0) AS affected_pairs"),
+            F.sum("lacking").alias("missing_events"),
+        )
+        .withColumn("affected_share", F.expr("affected_pairs / pairs"))
+    )
+
+
 def confirmation_delay_exposure(panel: Panel, scored: DataFrame) -> DataFrame:
     """Per date, the scored pairs that have ended unconfirmed, and how many calls they take."""
     ends = contract_spans(panel.accounts).where("ended_at IS NOT NULL")

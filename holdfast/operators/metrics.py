@@ -19,9 +19,7 @@ RANKING_COLUMNS = ("account_id", "t0", "mrr", "y")
 TIE_TOLERANCE = 1e-12
 
 
-def precision_per_period(
-    ranking: DataFrame, keys: Sequence[str], settings: Settings = Settings()
-) -> DataFrame:
+def precision_per_period(ranking: DataFrame, keys: Sequence[str], settings: Settings = Settings()) -> DataFrame:
     """``calls``, ``hits`` and ``week_precision`` of each scoring period."""
     return (
         calls_per_period(ranking, keys, settings)
@@ -65,7 +63,7 @@ def roc_auc(ranking: DataFrame, keys: Sequence[str], rows: int | None = None) ->
     sorted in one task. ``ranking`` is scanned several times and should be a stored table; giving
     its number of ``rows`` saves one scan.
     """
-    sliced = with_slices(ranking.select(*keys, "score", "y"), ["score"], rows)
+    sliced = with_slices(ranking.select(*keys, "score", "y"), "score", rows)
     per_score = _tied(sliced.groupBy(*keys, SLICE, "score").agg(*_class_counts()))
     return _area(_merge_levels(_merge_levels(per_score, [*keys, SLICE], "score"), keys, SLICE))
 
@@ -78,9 +76,7 @@ def roc_auc_approx(ranking: DataFrame, keys: Sequence[str], max_error: float = 0
     """
     log_odds = F.log(F.col("score") + 1e-12) - F.log(1 + 1e-12 - F.col("score"))
     mixed = (F.min("score") < F.max("score")).alias("mixed")
-    bins = _tied(
-        ranking.groupBy(*keys, F.floor(log_odds / max_error).alias("bin")).agg(*_class_counts(), mixed)
-    )
+    bins = _tied(ranking.groupBy(*keys, F.floor(log_odds / max_error).alias("bin")).agg(*_class_counts(), mixed))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     doubtful = F.sum(F.when(F.col("mixed"), F.col("wins"))) > max_error * pairs
     too_coarse = bins.groupBy(*keys).agg(doubtful.alias("doubtful")).where("doubtful").select(*keys)

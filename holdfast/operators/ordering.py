@@ -13,6 +13,8 @@ a costly plan, and pass its number of ``rows`` where that is already known.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -20,6 +22,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import constant_array
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import LOSSLESS_TIMESTAMPS
 from holdfast.session import shuffle_partitions
@@ -29,7 +32,7 @@ SLICE = "_slice"
 # Session setting for the size below which a slice is not worth a task of its own.
 MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
 
-_ALL_TIED = f"{SLICE} % 2 = 1"
+_ALL_TIED = f"(_is_cut AND {SLICE} % 2 = 1)"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -47,68 +50,70 @@ def _min_slice_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _sampled_limits(keyed: DataFrame, slices: int, rows: int) -> tuple[str, int]:
-    """Evenly spaced values of ``_key`` from a sample, as a JSON array, and their number."""
-    sample = keyed.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list("_key")), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
-    return sample.agg(F.to_json(spaced, LOSSLESS_TIMESTAMPS), F.size(spaced)).first()
-
-
-def _cut(frame: DataFrame, order: SortKeys, rows: int | None) -> DataFrame | None:
-    """Add ``SLICE``, the ``_key`` and its limits ``_lower`` and ``_upper``; None if one slice will do."""
+def _sampled_limits(frame: DataFrame, key: Column, rows: int | None) -> list:
+    """Evenly spaced keys from a sample, as JSON values; none when one slice will do."""
     rows = frame.count() if rows is None else rows
     slices = min(shuffle_partitions(frame.sparkSession) * _SLICES_PER_PARTITION, rows // _min_slice_rows(frame))
     if slices <= 1:
-        return None
+        return []
+    sample = frame.sample(min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / rows), seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % _SAMPLED_ROWS_PER_SLICE == 0)
+    return json.loads(sample.agg(F.to_json(spaced, LOSSLESS_TIMESTAMPS)).first()[0])
+
 
-    keyed = frame.select("*", order[0] if len(order) == 1 else sort_key(order)).toDF(*frame.columns, "_key")
-    key_type = keyed.schema["_key"].dataType.simpleString()
-    listed, count = _sampled_limits(keyed, slices, rows)
+def _cut(frame: DataFrame, key: Column, limits: list) -> DataFrame:
+    """Add ``SLICE``: twice the number of limits at or below the key, less one if it is on a limit."""
+    if not limits:
+        return frame.withColumn(SLICE, F.lit(0))
     # The key takes the limits' nullable type once, or every comparison would convert it again.
-    limits = F.sort_array(F.from_json(F.lit(listed), f"array<{key_type}>"))
-    found = keyed.withColumns({"_key": F.col("_key").cast(key_type), "_limits": limits, "_passed": F.lit(0)})
+    key_type = frame.select(key).schema[0].dataType.simpleString()
+    ascending = F.sort_array(constant_array(limits, key_type))
+    found = frame.withColumns({"_key": key.cast(key_type), "_limits": ascending, "_passed": F.lit(0)})
 
-    # Count the limits at or below the key by bisection, with one projection per step so that it
-    # stays in generated code.
-    for power in reversed(range(count.bit_length())):
+    # A bisection, with one projection per step so that it stays in generated code.
+    for power in reversed(range(len(limits).bit_length())):
         ahead = f"_passed + {2**power}"
-        found = found.withColumn("_passed", F.expr(f"if(get(_limits, {ahead} - 1) <= _key, {ahead}, _passed)"))
+        found = found.withColumn("_passed", F.expr(f"if(_key >= get(_limits, {ahead} - 1), {ahead}, _passed)"))
     # The generator keeps the optimizer from inlining the steps, which would triple with each one.
-    return (
-        found.withColumn("_passed", F.explode(F.array("_passed")))
-        .selectExpr("*", "get(_limits, _passed - 1) AS _lower", "get(_limits, _passed) AS _upper")
-        .withColumn(SLICE, F.expr("2 * _passed - if(_lower >= _key, 1, 0)"))
-    )
+    number = "2 * _passed - if(_key <= get(_limits, _passed - 1), 1, 0)"
+    return found.select(*frame.columns, F.expr(f"explode(array({number})) AS {SLICE}"))
 
 
-def with_slices(frame: DataFrame, order: SortKeys, rows: int | None = None) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``order`` and is equal for equal keys."""
-    sliced = _cut(frame, order, rows)
-    return frame.withColumn(SLICE, F.lit(0)) if sliced is None else sliced.select(*frame.columns, SLICE)
+def with_slices(frame: DataFrame, column: str, rows: int | None = None) -> DataFrame:
+    """Add ``SLICE``, a number that never falls as a column rises and is equal for equal values."""
+    return _cut(frame, F.col(column), _sampled_limits(frame, F.col(column), rows))
 
 
 def _sliced_with_carry(
     frame: DataFrame, keys: Sequence[str], order: SortKeys, amounts: Mapping[str, Column], rows: int | None = None
 ) -> DataFrame:
-    """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the group's earlier slices."""
-    carried = {name: f"_before_{name}" for name in amounts}
+    """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the group's earlier slices.
+
+    Only a group that holds several limits is large enough to be cut, which ``_is_cut`` tells.
+    """
     # Groups may come in any order, and a hash is cheaper to compare than the keys.
-    sliced = _cut(frame, [F.xxhash64(*keys), *order], rows)
-    if sliced is None:
-        return frame.withColumns(dict.fromkeys([SLICE, *carried.values()], F.lit(0)))
+    group = F.xxhash64(*keys)
+    key = sort_key([group, *order])
+    sampled = _sampled_limits(frame, key, rows)
+    limits_held = Counter(limit["key_0"] for limit in sampled)
+    limits = [limit for limit in sampled if limits_held[limit["key_0"]] > 1]
+    flagged = frame.withColumn("_is_cut", group.isin({limit["key_0"] for limit in limits}))
+    sliced = _cut(flagged, F.when(F.col("_is_cut"), key), limits)
 
-    # Only a group that holds a limit can span slices. So the carry has at most three rows per limit,
-    # however many groups there are.
-    sliced = sliced.withColumn("_group", F.struct(*keys))
+    carried = {name: f"_before_{name}" for name in amounts}
+    if not limits:
+        return sliced.withColumns(dict.fromkeys(carried.values(), F.lit(0)))
+    grouped = sliced.withColumn("_group", F.when(F.col("_is_cut"), F.struct(*keys)))
     earlier = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # At most three rows per limit, however many groups there are.
     carry = (
-        sliced.where("_key.key_0 IN (_lower.key_0, _upper.key_0)")
+        grouped.where("_is_cut")
         .groupBy("_group", SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select("_group", SLICE, *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
     )
-    return sliced.join(F.broadcast(carry), ["_group", SLICE], "left").select(
-        *frame.columns, SLICE, *[zero_if_null(name).alias(name) for name in carried.values()]
+    return grouped.join(F.broadcast(carry), ["_group", SLICE], "left").select(
+        *sliced.columns, *[zero_if_null(name).alias(name) for name in carried.values()]
     )
 
 
@@ -184,7 +189,7 @@ def exact_quantiles(
     Counting each slice tells which ones hold the wanted positions, and only those are sorted.
     This is for a fixed number of large groups, such as one per feature.
     """
-    sliced = with_slices(frame.select(*keys, value).dropna(subset=value), [value], rows)
+    sliced = with_slices(frame.select(*keys, value).dropna(subset=value), value, rows)
     positions = {name: F.expr(f"{share}D * (n - 1)") for name, share in probabilities.items()}
 
     group = Window.partitionBy(*keys)

@@ -117,9 +117,7 @@ class Panel:
         priced = with_revenue(self.labelled_pairs(), self.events, self.labelled_calendar)
         return priced.selectExpr("account_id", "t0", "y", "coalesce(revenue, 0D) AS mrr")
 
-    def _with_features(
-        self, pairs: DataFrame, calendar: Sequence[datetime], needed: Sequence[str] | None
-    ) -> DataFrame:
+    def _with_features(self, pairs: DataFrame, calendar: Sequence[datetime], needed: Sequence[str] | None) -> DataFrame:
         in_use = {event_type_of(name) for name in needed or self.features}
         flow_types = tuple(event_type for event_type in self.settings.flow_types if event_type in in_use)
         settings = replace(self.settings, flow_types=flow_types)
@@ -141,7 +139,8 @@ class Panel:
     @cached_property
     def stored_training_set(self) -> DataFrame:
         """The whole training set, computed once for jobs that read it many times."""
-        return materialize(self.training_set())
+        # Building a dictionary for every feature takes longer than writing the bytes that it saves.
+        return materialize(self.training_set(), options={"parquet.enable.dictionary": "false"})
 
     def training_sample(self, rows: int) -> DataFrame:
         """A seeded uniform sample of about that many training rows.

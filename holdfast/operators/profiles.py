@@ -83,9 +83,7 @@ def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | date
     )
 
 
-def recent_finance_events(
-    events: DataFrame, cutoff: date | datetime, limit: int = RECENT_FINANCE_EVENTS
-) -> DataFrame:
+def recent_finance_events(events: DataFrame, cutoff: date | datetime, limit: int = RECENT_FINANCE_EVENTS) -> DataFrame:
     """Each account's latest finance events before the cutoff, numbered by ``recency``.
 
     Spark applies the limit in every map task, so a busy account is not shuffled whole.

@@ -147,9 +147,7 @@ def check_accounts(accounts: DataFrame, now: datetime) -> DataFrame:
     return counts.where(f"invariant != '{_UNIQUE_ID.name}' OR violations > 1")
 
 
-def check_events(
-    events: DataFrame, accounts: DataFrame, grace_days: int = 0, per: str = "account_id"
-) -> DataFrame:
+def check_events(events: DataFrame, accounts: DataFrame, grace_days: int = 0, per: str = "account_id") -> DataFrame:
     """The number of offending events per broken invariant and ``account_id`` or UTC ``event_date``."""
     rows = with_contract(_conformed(events, JOURNAL), _conformed(accounts, ACCOUNTS), grace_days)
     rows = rows.withColumn("event_date", utc_date("event_ts"))
@@ -187,9 +185,7 @@ def validate_dataset(
         grace_days: how long after an account's end its events are still valid.
     """
     of_accounts = _explained(check_accounts(accounts, now), ACCOUNTS, _account_invariants(accounts))
-    of_events = _explained(
-        check_events(events, accounts, grace_days), JOURNAL, _event_invariants(events, accounts)
-    )
+    of_events = _explained(check_events(events, accounts, grace_days), JOURNAL, _event_invariants(events, accounts))
     of_schemas = [
         _schema_findings(frame, layout).withColumns(
             {"table_name": F.lit(layout.name), "sample_ids": F.array().cast("array<string>")}

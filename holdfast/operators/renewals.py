@@ -76,9 +76,7 @@ def _month_ends(transactions: DataFrame, rules: BillingRules) -> DataFrame:
 def expiry_in_force(transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
     """Per label month, the expiry left by each member's last transaction of the month before."""
     cutoff = F.date_sub("label_month", 1).alias("cutoff")
-    return _month_ends(transactions, rules).select(
-        "account_id", "label_month", cutoff, "expiry", "is_candidate"
-    )
+    return _month_ends(transactions, rules).select("account_id", "label_month", cutoff, "expiry", "is_candidate")
 
 
 def renewal_gaps(transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
@@ -108,9 +106,7 @@ def renewal_gaps(transactions: DataFrame, rules: BillingRules = BillingRules())
 
 def churn_labels(transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
     """One verdict per member and month in which their membership expired."""
-    return renewal_gaps(transactions, rules).select(
-        "account_id", "label_month", "expiry", "renewal_gap", "is_churn"
-    )
+    return renewal_gaps(transactions, rules).select("account_id", "label_month", "expiry", "renewal_gap", "is_churn")
 
 
 def label_calendar(transactions: DataFrame, rules: BillingRules = BillingRules()) -> DataFrame:
@@ -149,9 +145,7 @@ def termination_dates(labels: DataFrame) -> DataFrame:
 def label_concordance(labels: DataFrame, supplied: DataFrame, month: date) -> DataFrame:
     """One row that tells how far a month's rebuilt labels agree with a provider's own."""
     ours, theirs = F.col("is_churn"), F.col("supplied_churn")
-    provided = supplied.select(
-        F.col("msno").alias("account_id"), (F.col("is_churn") == 1).alias("supplied_churn")
-    )
+    provided = supplied.select(F.col("msno").alias("account_id"), (F.col("is_churn") == 1).alias("supplied_churn"))
     shared = F.count_if(ours.isNotNull() & theirs.isNotNull())
     agreeing = F.count_if(ours == theirs)
     return (

@@ -25,19 +25,23 @@ class Screening:
         rows: every input row, with whatever the reasons need to look at.
         reasons: SQL conditions by name; a row is dropped for the first one that it meets.
         columns: the columns that kept rows go on with.
+        copies: a column that tells how many equal input rows a row stands for, if there is one.
+            All but the first count as the outcome ``repeat``.
     """
 
     stage: str
     rows: DataFrame
     reasons: Mapping[str, str]
     columns: Sequence[str]
+    copies: str | None = None
 
     def _with_outcome(self) -> DataFrame:
         cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in self.reasons.items())
         return self.rows.withColumn("outcome", F.expr(f"CASE {cases} ELSE '{KEPT}' END"))
 
     def _counts(self) -> list[Column]:
-        return [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in (*self.reasons, KEPT)]
+        repeats = [F.expr(f"coalesce(sum({self.copies} - 1), 0) AS repeat")] if self.copies else []
+        return repeats + [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in (*self.reasons, KEPT)]
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"outcome = '{KEPT}'").select(*self.columns)
@@ -46,6 +50,10 @@ class Screening:
         """The rows that meet no reason."""
         return self._kept(self._with_outcome())
 
+    def dropped_for(self, *reasons: str) -> DataFrame:
+        """The rows that are dropped for any of some reasons."""
+        return self._with_outcome().where(F.col("outcome").isin(*reasons)).select(*self.columns)
+
     def store_kept(self, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
         """Store the kept rows and log every outcome's count, taken during the same pass."""
         observation = Observation()

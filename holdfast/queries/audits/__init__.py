@@ -1,4 +1,4 @@
-"""Diagnostics and leak audits of the business source's training set."""
+"""Diagnostics and leak audits of the training set, on the business source unless they say otherwise."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.inference import predict
-from holdfast.operators import diagnostics, leakage, reconciliation
+from holdfast.operators import diagnostics, journal, leakage, reconciliation
+from holdfast.operators.panel import Panel
 from holdfast.queries.tables import Tables
 
 
@@ -43,9 +44,7 @@ def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.target_correlation(panel.training_set(), panel.features)
 
 
-def leakage_sentinel(
-    spark: SparkSession, folder: str, moments: Sequence[datetime] | None = None
-) -> DataFrame:
+def leakage_sentinel(spark: SparkSession, folder: str, moments: Sequence[datetime] | None = None) -> DataFrame:
     """What changes when features are rebuilt from a cut journal, by default at each test start."""
     panel = Tables(spark, folder).panel
     return leakage.leakage_sentinel(panel, moments or [fold.test.start for fold in panel.folds])
@@ -66,6 +65,15 @@ def revenue_drift(spark: SparkSession, folder: str) -> DataFrame:
     return leakage.revenue_drift(Tables(spark, folder).panel)
 
 
+def journal_trim_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of the consumer source, the pairs that lack events because the journal stops at their end."""
+    tables = Tables(spark, folder)
+    accounts = tables.consumer_accounts
+    events = journal.screen_events(journal.raw_events(tables.stored_transactions, tables.usage), accounts)
+    panel = Panel(accounts, events.kept())
+    return leakage.journal_trim_exposure(panel, events.dropped_for("unconfirmed_end", "after_end"))
+
+
 def confirmation_delay_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Per week, the accounts that have ended unconfirmed and the model's calls that they take."""
     tables = Tables(spark, folder)

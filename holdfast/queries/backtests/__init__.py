@@ -26,9 +26,7 @@ def temporal_folds(spark: SparkSession, folder: str) -> DataFrame:
     return folds.fold_table(spark, Tables(spark, folder).panel.folds)
 
 
-def fold_overlaps(
-    spark: SparkSession, folder: str, embargoes_days: Sequence[int] = (0, 30, 60)
-) -> DataFrame:
+def fold_overlaps(spark: SparkSession, folder: str, embargoes_days: Sequence[int] = (0, 30, 60)) -> DataFrame:
     """How many training labels would resolve inside each test period, under several embargoes."""
     panel = Tables(spark, folder).panel
     return folds.fold_overlaps(panel.labelled_pairs(), panel.folds, embargoes_days)

@@ -75,9 +75,7 @@ def scoring_set(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).panel.scoring_set()
 
 
-def feature_families(
-    spark: SparkSession, folder: str, families: Collection[str] = FINANCE_FAMILIES
-) -> DataFrame:
+def feature_families(spark: SparkSession, folder: str, families: Collection[str] = FINANCE_FAMILIES) -> DataFrame:
     """The scoring features of some families in long form, with their origin and family."""
     panel = Tables(spark, folder).panel
     scoring = panel.scoring_set(needed=in_families(panel.features, families))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.layouts import ACCOUNTS, JOURNAL
-from holdfast.operators import billing, journal
+from holdfast.operators import billing, extract_profile, journal
 from holdfast.plans import preparation, refresh
 from holdfast.queries.tables import BUSINESS, Tables
 from holdfast.scratch import scratch_folder
@@ -21,6 +21,16 @@ from holdfast.sources.extracts import REQUIRED_EXTRACTS, USAGE_EXTRACTS, RawExtr
 QUICK_SAMPLE_SIZE = 200
 
 
+def billing_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the recent billing rows that copy the history and those that add to it."""
+    return extract_profile.billing_overlap(*Tables(spark, folder).billing)
+
+
+def member_column_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each descriptive member column is missing or implausible."""
+    return extract_profile.member_column_quality(Tables(spark, folder)["members"])
+
+
 def sample_accounts(spark: SparkSession, folder: str, size: int = QUICK_SAMPLE_SIZE) -> DataFrame:
     """A repeatable uniform draw of billed ids."""
     return billing.sample_accounts(Tables(spark, folder).billing, size)

@@ -108,6 +108,4 @@ def train_final_model(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID)
 def train_and_explain(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """Train the final model and list its 50 riskiest accounts of the last labelled Monday."""
     tables, work = Tables(spark, folder), scratch_folder(spark, "training")
-    return training.train_and_explain(
-        tables.business, tables.mapping, f"{work}/models", f"{work}/reports", grid
-    )
+    return training.train_and_explain(tables.business, tables.mapping, f"{work}/models", f"{work}/reports", grid)

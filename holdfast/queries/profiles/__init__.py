@@ -27,8 +27,6 @@ def weekly_activity(spark: SparkSession, folder: str, cutoff: date = SCORING_DAT
     return activity.weekly_activity(profiles.known_before(events, cutoff))
 
 
-def recent_finance_events(
-    spark: SparkSession, folder: str, cutoff: date = SCORING_DATE
-) -> DataFrame:
+def recent_finance_events(spark: SparkSession, folder: str, cutoff: date = SCORING_DATE) -> DataFrame:
     """Each account's 15 latest finance events."""
     return profiles.recent_finance_events(Tables(spark, folder)["account_events"], cutoff)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.layouts import ACCOUNTS, FACTOR_MAPPING, JOURNAL, MODEL_NODES, MODEL_REGISTRY
 from holdfast.models.registry import Registry, SavedModel
 from holdfast.operators.accounts import build_accounts
-from holdfast.operators.billing import merge_transactions, screen_transactions
+from holdfast.operators.billing import distinct_transactions, merge_transactions
 from holdfast.operators.panel import Panel
 from holdfast.plans.scoring import CallListJob
 from holdfast.settings import Source
@@ -57,7 +57,7 @@ class Tables:
     @property
     def transactions(self) -> DataFrame:
         """The merged billing rows, for a single read."""
-        return screen_transactions(self.billing).kept()
+        return distinct_transactions(self.billing)
 
     @cached_property
     def stored_transactions(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +34,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return make_temporary_folder(spark, shared_folder(spark), purpose)
 
 
-def store_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
-    frame.write.parquet(path, partitionBy=partition_by)
+def store_table(
+    frame: DataFrame, path: str, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Write a new Parquet table, with any writer ``options``, and return it as read back."""
+    frame.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute a frame once into a scratch table, for plans that read it several times."""
-    return store_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows", partition_by)
+    return store_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows", partition_by, options)

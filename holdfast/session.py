@@ -21,22 +21,27 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A scoring run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Model fitting runs many short Python tasks, which loopback TCP slows down.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Both of these add a fixed cost to every expression or generated class.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# Model fitting runs many short Python tasks, which loopback TCP slows down. On a cluster this needs
+# a socket folder with a short path, so it is left to the operator there.
+_LOCAL_CONF = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _CONCURRENT_ACTIONS = 8
 _INPUT_BYTES_PER_TASK = 4 * 2**20
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended configuration, overridden by ``conf``."""
-    builder = SparkSession.builder.appName("holdfast").config(map=RECOMMENDED_CONF | dict(conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("holdfast").config(map=RECOMMENDED_CONF)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_CONF if master.startswith("local") else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

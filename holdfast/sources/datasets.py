@@ -19,7 +19,7 @@ from holdfast.functions.time import RESOLUTION_MICROS, truncate
 from holdfast.layouts import ACCOUNTS, JOURNAL, Layout
 from holdfast.session import concurrently
 from holdfast.settings import Source
-from holdfast.sources.editions import Edition, current_edition, publish
+from holdfast.sources.editions import Edition, current_edition, publish, superseded_editions
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,8 @@ class DatasetFolder:
     """Where the dataset of one source is kept."""
 
     def __init__(self, spark: SparkSession, root: str, source: Source) -> None:
-        self.spark, self.source = spark, source
+        self.spark = spark
+        self.source = source
         self.path = f"{root}/{folder_name(source.label)}"
         self.accounts = f"{self.path}/{ACCOUNTS.name}"
         self.events = f"{self.path}/{JOURNAL.name}"
@@ -94,10 +95,18 @@ class DatasetFolder:
             raise FileNotFoundError(f"no dataset has been released in {self.path}")
         return release
 
+    def _released_paths(self) -> list[str]:
+        return [f"{self.path}/{table}" for table in self.release().note["tables"]]
+
     def read(self, resolution: str = "us") -> Dataset:
         """The current release, in its declared shape."""
-        paths = [f"{self.path}/{table}" for table in self.release().note["tables"]]
+        paths = self._released_paths()
         for path in paths:
             if not exists(self.spark, path):
                 raise FileNotFoundError(f"table {path} is missing")
         return Dataset(self.source, *map(self.spark.read.parquet, paths)).conformed(resolution)
+
+    def superseded_editions(self) -> list[str]:
+        """Editions that may be removed. A released table is never among them, even if a newer one exists."""
+        folders, in_use = (self.accounts, self.events, self.releases), self._released_paths()
+        return [path for folder in folders for path in superseded_editions(self.spark, folder) if path not in in_use]

@@ -44,9 +44,7 @@ def _walk(spark: SparkSession, folder: str, names: set[str]) -> Iterator[Entry]:
             yield from _walk(spark, entry.path, names)
 
 
-def find_extracts(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
-) -> dict[str, str]:
+def find_extracts(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
     """The path of each extract, at any depth; of several, the first in sorted order.
 
     An extract is a file, or a folder of part files, called ``<extract>.csv`` unless

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.layouts import BILLING, JOURNAL, USAGE
 from holdfast.operators import activity
-from holdfast.operators.billing import screen_transactions
+from holdfast.operators.billing import distinct_transactions
 from holdfast.operators.journal import screen_events, usage_events
 from holdfast.operators.quality import check_events
 from holdfast.settings import BillingRules
@@ -17,7 +17,7 @@ def merged_transactions(
     spark: SparkSession, billing: Feed, folder: str, rules: BillingRules = BillingRules()
 ) -> LiveTable:
     """Each plausible billing row once, however many batches later its copies come."""
-    return LiveTable(screen_transactions([billing.read(spark, BILLING)], rules).kept(), folder)
+    return LiveTable(distinct_transactions([billing.read(spark, BILLING)], rules), folder)
 
 
 def usage_journal(accounts: DataFrame, usage: Feed, folder: str, rules: BillingRules = BillingRules()) -> LiveTable:

@@ -34,16 +34,18 @@ def test_hundreds_of_exact_copies_take_consecutive_numbers(skewed):
     assert_same_rows(ordering.with_row_numbers(copies, ["key"], ["value"], "n", has_copies=True), plain)
 
 
-def test_no_slice_holds_much_of_a_hot_group(skewed):
-    sizes = ordering.with_slices(skewed, ["key", "id"]).groupBy(ordering.SLICE).count()
-    assert sizes.agg(F.max("count")).first()[0] < 250
-
-
-def test_a_heavily_tied_instant_gets_a_slice_of_its_own(spark):
-    rows = spark.range(3000).selectExpr("id % 3 = 0 AS is_tied", "timestamp_micros(if(id % 3 = 0, 1500, id)) AS moment")
-    sliced = ordering.with_slices(rows, [F.lit("key"), "moment"])
-    [own] = sliced.where("is_tied").select(ordering.SLICE).distinct().first()
-    assert own % 2 == 1 and sliced.where(F.col(ordering.SLICE) == own).count() == 1000
+def test_no_task_sorts_much_of_a_hot_group(spark, skewed):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        numbered = ordering.with_row_numbers(skewed, ["key"], ["id"], "n")
+        tasks = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert tasks.task[tasks.key == "hot"].value_counts().max() < 500
+
+
+def test_slices_are_even_but_for_a_heavily_tied_value_which_gets_its_own(spark):
+    rows = spark.range(3000).selectExpr("timestamp_micros(if(id % 3 = 0, 1500, id)) AS moment")
+    sizes = ordering.with_slices(rows, "moment").groupBy(ordering.SLICE).count()
+    (tied, tied_rows), (_, next_largest), *_ = sizes.orderBy(F.desc("count")).collect()
+    assert (tied % 2, tied_rows) == (1, 1000) and next_largest < 250
 
 
 def test_thousands_of_slices_keep_the_plan_small_and_the_result_exact(spark):

@@ -64,6 +64,9 @@ def test_a_dataset_written_twice_loads_once_in_its_declared_shape(spark, tmp_pat
     assert tuples(loaded.events) == [("a", utc("2025-01-01 00:00:00.999"), "x", None)]
     assert loaded.accounts.dtypes == delivered.drop("note").dtypes
 
+    editions.publish(spark, folder.accounts, lambda _: {"released": False})
+    assert [Path(path).name[:13] for path in folder.superseded_editions()] == ["edition-00001"] * 3
+
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no dataset"):
