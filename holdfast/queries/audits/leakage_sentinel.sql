@@ -37,11 +37,14 @@ kept AS (
 ), compared AS (
     SELECT
         account_id, t0, cut_days,
-        count(*) FILTER (abs(new_value - value) > 1e-6 * greatest(abs(value), 1) OR (new_value IS NULL) != (value IS NULL))
-            AS changed
+        count(*) FILTER (
+            abs(new_value - value) > 1e-6 * greatest(abs(value), 1) OR (new_value IS NULL) != (value IS NULL)
+        ) AS changed
     FROM rebuilt JOIN feature_cells USING (account_id, t0, feature)
     GROUP BY ALL
 )
-SELECT t0, cut_days, count(*) AS pairs, count(*) FILTER (changed > 0) AS changed_pairs, sum(changed)::BIGINT AS changed_cells
+SELECT
+    t0, cut_days, count(*) AS pairs,
+    count(*) FILTER (changed > 0) AS changed_pairs, sum(changed)::BIGINT AS changed_cells
 FROM compared
 GROUP BY ALL

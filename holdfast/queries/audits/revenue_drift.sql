@@ -1,7 +1,10 @@
 -- How often the revenue recorded at extraction differs from the revenue in force.
 -- uses: labelled_grid, asof_revenue, contract_spans
 WITH scoped AS (
-    SELECT unnest(['all', if(y = 1, 'lost', 'kept')]) AS scope, mrr != snapshot_mrr AS differs, revenue IS NULL AS is_unknown
+    SELECT
+        unnest(['all', if(y = 1, 'lost', 'kept')]) AS scope,
+        mrr != snapshot_mrr AS differs,
+        revenue IS NULL AS is_unknown
     FROM labelled_grid
     JOIN asof_revenue USING (account_id, t0)
     JOIN contract_spans USING (account_id)

@@ -9,7 +9,8 @@ SELECT
     avg(test_positive_rate) AS base_rate,
     count(*) AS folds,
     avg(measured.precision_at_k)
-        / (SELECT nullif(avg(precision_at_k), 0) FROM backtest_saved_models WHERE scorer = 'revenue') AS lift_vs_revenue,
+        / (SELECT nullif(avg(precision_at_k), 0) FROM backtest_saved_models WHERE scorer = 'revenue')
+        AS lift_vs_revenue,
     'business' AS source_label,
     false AS is_synthetic
 FROM backtest_saved_models AS measured

@@ -17,7 +17,9 @@ WITH ranked AS (
     FROM ranked
     GROUP BY fold, scorer
 )
-SELECT fold, scorer, count(*) AS weeks, avg(week_precision) AS precision_at_k, sum(hits) / positives AS recall_at_k, roc_auc
+SELECT
+    fold, scorer, count(*) AS weeks,
+    avg(week_precision) AS precision_at_k, sum(hits) / positives AS recall_at_k, roc_auc
 FROM precision_per_period
 JOIN areas USING (fold, scorer)
 GROUP BY fold, scorer, positives, roc_auc

@@ -2,7 +2,8 @@
 -- uses: ranking_measures, precision_per_period
 WITH by_fold AS (
     SELECT
-        scorer, baseline, avg(gain) AS mean_gain, stddev_samp(gain) AS gain_std, count(*) FILTER (gain > 1e-12) AS folds_won
+        scorer, baseline, avg(gain) AS mean_gain, stddev_samp(gain) AS gain_std,
+        count(*) FILTER (gain > 1e-12) AS folds_won
     FROM (
         SELECT ours.scorer, theirs.scorer AS baseline, ours.precision_at_k - theirs.precision_at_k AS gain
         FROM ranking_measures AS ours

@@ -6,7 +6,9 @@ WITH halves AS (
 ), limits AS (
     SELECT fold, min(t0) FILTER (half = 2) - INTERVAL 60 DAY AS train_before FROM halves GROUP BY fold
 ), splits AS (
-    SELECT fold, count(DISTINCT y) FILTER (t0 < train_before) < 2 OR count(*) FILTER (half = 2 AND y = 1) = 0 AS fallback
+    SELECT
+        fold,
+        count(DISTINCT y) FILTER (t0 < train_before) < 2 OR count(*) FILTER (half = 2 AND y = 1) = 0 AS fallback
     FROM halves JOIN limits USING (fold) JOIN labelled_grid USING (t0)
     GROUP BY fold
 ), measured AS (

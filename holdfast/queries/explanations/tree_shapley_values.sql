@@ -2,7 +2,10 @@
 -- uses: leaf_games
 WITH coalitions AS (
     SELECT *, unnest(range(1 << len(players))) AS coalition
-    FROM (SELECT players, unnest(generate_series(1, len(players))) AS player FROM (SELECT DISTINCT players FROM leaf_games))
+    FROM (
+        SELECT players, unnest(generate_series(1, len(players))) AS player
+        FROM (SELECT DISTINCT players FROM leaf_games)
+    )
 ), unit_values AS (
     SELECT
         players,

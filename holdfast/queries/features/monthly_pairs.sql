@@ -2,6 +2,5 @@
 -- uses: contract_spans
 SELECT
     account_id,
-    unnest(generate_series(TIMESTAMPTZ '2024-04-01 00:00:00+00', TIMESTAMPTZ '2026-03-01 00:00:00+00', INTERVAL 1 MONTH))
-        AS t0
+    unnest(generate_series(TIMESTAMPTZ '2024-04-01', TIMESTAMPTZ '2026-03-01', INTERVAL 1 MONTH)) AS t0
 FROM contract_spans

@@ -1,5 +1,6 @@
 """Preparation and refresh: nothing unsound is released, and a restart repeats no finished work."""
 
+import logging
 from datetime import date
 
 import pytest
@@ -50,6 +51,14 @@ def test_a_restart_keeps_finished_tables_and_a_new_delivery_replaces_them(tmp_pa
     assert prepare().accounts.count() == 7
 
 
+def test_a_sampled_dataset_holds_only_the_drawn_accounts(prepare, caplog):
+    with caplog.at_level(logging.INFO, "holdfast"):
+        dataset = prepare(sample=preparation.Sample(size=2))
+    drawn = tuples(dataset.accounts.select("account_id"))
+    assert len(drawn) == 2 and tuples(dataset.events.select("account_id").distinct()) == drawn
+    assert "billing rows by outcome: {'repeat':" in caplog.text
+
+
 def test_a_refresh_overturns_terminations_and_can_be_repeated(spark, tmp_path):
     ids = ["revived", "lapses", "joins", "steady", "ends before start"]
     starts = dict.fromkeys(ids, 20150101) | {"ends before start": 20170320}

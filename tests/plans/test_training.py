@@ -1,6 +1,7 @@
 """Training, onboarding and the command line, on a small made-up population."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from holdfast.cli import main
 from holdfast.config import Config, load_config
 from holdfast.models.boosting import Boosting
-from holdfast.plans.onboarding import bootstrap_source
+from holdfast.models.registry import Registry
+from holdfast.plans.onboarding import bootstrap_source, call_list_from_extracts
+from holdfast.plans.preparation import prepare_dataset
 from holdfast.plans.training import train_final_model
 from holdfast.settings import Settings
 from holdfast.sources.datasets import DatasetFolder
 from holdfast.sources.exports import ExportFolder
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.reports import Report
-from tests.samples import SHOP, factor_mapping, write_extracts
+from tests.samples import SHOP, factor_mapping, stump_model, write_extracts
 from tests.support import account, accounts, journal
 
 GRID = [Boosting(2, 3, 0.5)]
@@ -58,6 +61,15 @@ def test_onboarding_again_repeats_no_stage(work, bootstrap, first_batch):
     assert sorted(work.rglob("edition-*")) == editions
 
 
+def test_a_saved_model_scores_the_tables_that_were_already_prepared(spark, tmp_path):
+    write_extracts(tmp_path / "raw", size=6)
+    prepare_dataset(spark, f"{tmp_path}/raw", f"{tmp_path}/datasets", SHOP)
+    registry = Registry.of(spark, stump_model())
+    batch = call_list_from_extracts(f"{tmp_path}/raw", str(tmp_path), SHOP, registry, factor_mapping(spark))
+    assert (batch.identity.model_version, batch.rows.count()) == ("v1", 3)
+    assert len(list(tmp_path.glob("datasets/shop/*/edition-*"))) == 3
+
+
 def test_nothing_is_stored_without_both_classes_or_without_labels(spark, work, first_batch, tmp_path):
     dataset, mapping = DatasetFolder(spark, f"{work}/datasets", SHOP).read(), factor_mapping(spark)
     nobody_left = replace(dataset, accounts=dataset.accounts.where(F.isnull("ended_at")))
@@ -77,13 +89,15 @@ def run(spark, tmp_path):
 
 def test_the_command_line_arrives_at_the_same_model_and_batch(spark, work, first_batch, tmp_path, run):
     factor_mapping(spark).write.parquet(f"{tmp_path}/mapping")
-    jobs = [("prepare", f"{work}/raw"), ("evaluate", "--baselines-only"), ("train",), ("score",)]
+    jobs = [("prepare", f"{work}/raw"), ("evaluate", "--baselines-only"), ("train", "--compare"), ("score",)]
     assert [run(*job) for job in [*jobs, ("backfill", "2016-10-03", "2016-10-09")]] == [0] * 5
 
     exports = ExportFolder(spark, f"{tmp_path}/work/exports", SHOP)
     latest, backfilled = exports.dates()
     assert exports.load(latest).identity == first_batch.identity and str(backfilled) == "2016-10-03"
-    assert Report(spark, f"{tmp_path}/work/reports", SHOP, "baselines").read("summary").count() == 3
+    report = partial(Report, spark, f"{tmp_path}/work/reports", SHOP)
+    assert [report(name).read("summary").count() for name in ("baselines", "comparison")] == [3, 8]
+    assert report("last_period").read("listing").first().source_label == "shop"
 
 
 def test_a_delivery_is_accepted_only_when_it_is_valid(spark, tmp_path, run):
