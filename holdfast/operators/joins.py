@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.session import estimated_bytes, shuffle_partitions
 
-_SALT = "_salt"
 _SAMPLED_SHARE = 0.01
 _HOT_KEYS = 500
 
@@ -21,9 +21,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The 500 commonest keys of a sample of rows. Any other key holds about 0.2 percent at most."""
-    counts = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
-    return [row[key] for row in counts.where("count > 1").orderBy(F.desc("count"), key).take(_HOT_KEYS)]
+    """The keys that fill over half of an average partition in a sample of rows; the 500 commonest at most."""
+    sample = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
+    # The grand total has a null key and comes first.
+    counts = sample.rollup(key).count().orderBy(F.desc("count"), key).take(_HOT_KEYS + 1)
+    halves = 2 * shuffle_partitions(facts.sparkSession)
+    return [row[key] for row in counts[1:] if row["count"] > max(1, counts[0]["count"] / halves)]
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
@@ -43,6 +46,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFr
     is_hot = F.col(key).isin(hot_keys(facts, key)) | F.isnull(key)
     salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
     # The input partition takes part in the salt so that exact copies of a row spread out too.
-    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), salts)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.withColumn(_SALT, salt).join(copies, [key, _SALT], how).drop(_SALT)
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
+    salt, name = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts), f"_salt_{uuid.uuid4().hex}"
+    copies = dimension.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return facts.withColumn(name, salt).join(copies, [key, name], how).drop(name)

@@ -3,34 +3,83 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.files import make_temporary_folder
+from holdfast.files import TemporaryFolder
+
+P = ParamSpec("P")
+T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_JOB_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the running job")
+
+
+@cache
+def _local_session_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="holdfast-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets a folder that goes with the process. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the whole cluster")
-        folder = tempfile.mkdtemp(prefix="holdfast-")
+        folder = _local_session_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared folder, which lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), purpose)
+    """Make a new folder under the shared folder. It lasts until a job releases it or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _JOB_FOLDERS.get([]).append(folder)
+    return folder.path
+
+
+def _files_read(result: object) -> list[str]:
+    """The files behind a DataFrame, or behind those in a tuple or in the attributes of an object."""
+    if isinstance(result, DataFrame):
+        return result.inputFiles()
+    parts = result if isinstance(result, tuple) else getattr(result, "__dict__", {}).values()
+    return [path for part in parts if isinstance(part, DataFrame) for path in part.inputFiles()]
+
+
+def releases_scratch(job: Callable[P, T]) -> Callable[P, T]:
+    """Make a job remove, as it ends or fails, the scratch folders that it made and its result does not read.
+
+    The folders that are still read pass to the calling job.
+    """
+
+    @wraps(job)
+    def scoped(*arguments: P.args, **options: P.kwargs) -> T:
+        made: list[TemporaryFolder] = []
+        result = None
+        outer = _JOB_FOLDERS.set(made)
+        try:
+            result = job(*arguments, **options)
+            return result
+        finally:
+            _JOB_FOLDERS.reset(outer)
+            in_use = {name for path in _files_read(result) for name in path.split("/")} if made else set()
+            for folder in made:
+                if folder.name in in_use:
+                    _JOB_FOLDERS.get([]).append(folder)
+                else:
+                    folder.remove()
+
+    return scoped
 
 
 def store_table(
