@@ -1,12 +1,15 @@
-"""Cut each feature into a few bins of about equal weight, from one pass over all training rows.
+"""Cut each feature into bins of about equal weight, from a few passes over all training rows.
 
-Values are tallied by their leading bits. Such tallies are small and add up exactly, so unlike a
-sample or a sketch they give the same bins whatever the row order or partitioning.
+Each pass counts the values in some intervals and notes the least and greatest in each. The next pass
+divides the intervals that still hold too many rows, until none of those holds two different values.
+Such tallies are small and add up exactly, so unlike a sample or a sketch they give the same bins
+whatever the row order or partitioning. Every cut is a value of the data, in full precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,51 +17,73 @@ from pyspark import RDD
 
 from holdfast.models.blocks import Block, Subset, aggregate, merge_each
 
-MAX_BINS = 32
 MISSING_CODE = 0
 
-# A double's sign, exponent and first six binary digits.
-_LEADING_BITS = 18
-_DROPPED_BITS = np.uint64(64 - _LEADING_BITS)
+_POWERS_OF_TWO = np.ldexp(1.0, np.arange(-1074, 1024))
+_FIRST_EDGES = np.concatenate([[-np.inf], -_POWERS_OF_TWO[::-1], [0.0], _POWERS_OF_TWO])
+_NEW_EDGES_PER_BIN = 8
+
+
+class Binning(NamedTuple):
+    """The rows and features to bin, and the most bins that a feature may get besides that for missing values."""
+
+    subset: Subset
+    max_bins: int
 
 
 class _Tally(NamedTuple):
-    """How often each key occurs. A key is a feature's number followed by a value's leading bits."""
+    """The intervals of one feature that hold values, in order, and the number of rows that lack it."""
 
-    keys: np.ndarray
+    intervals: np.ndarray
     counts: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+    missing: int
 
     @classmethod
-    def of(cls, values: np.ndarray) -> _Tally:
-        # Adding zero turns -0.0 into 0.0.
-        leading = ((values + 0.0).view(np.uint64) >> _DROPPED_BITS).astype(np.uint32)
-        features = np.arange(len(values), dtype=np.uint32)[:, None] << _LEADING_BITS
-        return cls(*np.unique(features | leading, return_counts=True))
+    def of(cls, values: np.ndarray, edges: np.ndarray) -> _Tally:
+        ascending = np.sort(values + 0.0)
+        bounds = np.searchsorted(ascending, np.append(edges, np.nan))
+        held = np.flatnonzero(np.diff(bounds))
+        starts, ends = bounds[held], bounds[held + 1]
+        return cls(held, ends - starts, ascending[starts], ascending[ends - 1], len(values) - int(bounds[-1]))
 
     def merged(self, other: _Tally) -> _Tally:
-        keys, positions = np.unique(np.concatenate([self.keys, other.keys]), return_inverse=True)
-        return _Tally(keys, np.bincount(positions, np.concatenate([self.counts, other.counts])))
-
-    def of_feature(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
-        """One feature's shortened values and their counts."""
-        own = self.keys >> _LEADING_BITS == feature
-        return (self.keys[own].astype(np.uint64) << _DROPPED_BITS).view(np.float64), self.counts[own]
-
-
-def _cut_points(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Cuts at even steps of weight; one very common value is not allowed to use up the bins."""
-    order = np.argsort(values)
-    values, counts = values[order], counts[order]
-    if len(values) <= MAX_BINS:
-        return values[1:]
-    reached = np.cumsum(np.minimum(counts, counts.sum() / MAX_BINS))
-    positions = np.searchsorted(reached, reached[-1] * np.arange(1, MAX_BINS) / MAX_BINS) + 1
-    return values[np.unique(np.minimum(positions, len(values) - 1))]
+        intervals, *figures = (np.concatenate(both) for both in zip(self[:-1], other[:-1]))
+        order = np.argsort(intervals, kind="stable")
+        firsts = np.flatnonzero(np.diff(intervals[order], prepend=-1))
+        combined = [how.reduceat(found[order], firsts) for how, found in zip((np.add, np.minimum, np.maximum), figures)]
+        return _Tally(intervals[order[firsts]], *combined, self.missing + other.missing)
+
+    def finer_edges(self, max_bins: int) -> np.ndarray | None:
+        """The edges to tally next, or None if no interval of several values weighs more than half a bin."""
+        weights = _weights(self.counts, max_bins)
+        too_heavy = (self.counts > weights.sum() / (2 * max_bins)) | (len(weights) <= max_bins)
+        coarse = np.flatnonzero(too_heavy & (self.lowest < self.highest))
+        if not len(coarse):
+            return None
+        parts = 2 + _NEW_EDGES_PER_BIN * max_bins * self.counts[coarse] // self.counts[coarse].sum()
+        inner = map(np.linspace, self.lowest[coarse], self.highest[coarse], parts)
+        return np.unique(np.concatenate([self.lowest, *inner]))
+
+
+def _weights(counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """The counts, limited so that one very common value does not use up the bins."""
+    return np.minimum(counts, counts.sum() / max_bins)
+
+
+def _cut_points(tally: _Tally, max_bins: int) -> np.ndarray:
+    """Cuts at even steps of weight, or between all values where there are few enough."""
+    if len(tally.lowest) <= max_bins:
+        return tally.lowest[1:]
+    reached = np.cumsum(_weights(tally.counts, max_bins))
+    positions = np.searchsorted(reached, reached[-1] * np.arange(1, max_bins) / max_bins) + 1
+    return tally.lowest[np.unique(np.minimum(positions, len(reached) - 1))]
 
 
 def _codes(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    codes = np.searchsorted(cuts, values, side="right").astype(np.uint8) + 1
-    return np.where(np.isnan(values), np.uint8(MISSING_CODE), codes)
+    codes = np.searchsorted(cuts, values, side="right") + 1
+    return np.where(np.isnan(values), MISSING_CODE, codes).astype(np.min_scalar_type(len(cuts) + 1))
 
 
 class Bins:
@@ -77,14 +102,14 @@ class Bins:
 
     TOTAL_SLOT, SPARE_SLOT = 0, 1
 
-    def __init__(self, tally: _Tally, features: int) -> None:
-        self.cuts, self.has_missing, usual = [], [], []
-        for values, counts in map(tally.of_feature, range(features)):
-            known = ~np.isnan(values)
-            self.cuts.append(_cut_points(values[known], counts[known]))
-            self.has_missing.append(not known.all())
-            usual.append(np.bincount(_codes(values, self.cuts[-1]), counts).argmax())
-        self.usual = np.array(usual, np.uint8)
+    def __init__(self, tallies: Sequence[_Tally], max_bins: int) -> None:
+        self.cuts = [_cut_points(tally, max_bins) for tally in tallies]
+        self.has_missing = [tally.missing > 0 for tally in tallies]
+        sizes = [
+            np.bincount(_codes(np.append(tally.lowest, np.nan), cuts), np.append(tally.counts, tally.missing))
+            for tally, cuts in zip(tallies, self.cuts)
+        ]
+        self.usual = np.array([by_code.argmax() for by_code in sizes], np.min_scalar_type(max_bins))
         edges = np.cumsum([self.SPARE_SLOT + 1, *[len(cuts) + 2 for cuts in self.cuts]])
         self.starts, self.slots = edges[:-1], int(edges[-1])
 
@@ -97,7 +122,18 @@ class Bins:
         return float([*self.cuts[feature], np.finfo(float).max][code - 1])
 
 
-def find_bins(blocks: RDD[Block], subsets: Sequence[Subset]) -> list[Bins]:
-    """Bin each subset from its own rows, in one pass for all of them."""
-    tallies = aggregate(blocks, lambda block: [_Tally.of(subset.of(block)[0]) for subset in subsets], merge_each)
-    return [Bins(tally, len(subset.columns)) for tally, subset in zip(tallies, subsets)]
+def _tallies(binnings: Sequence[Binning], edges: Mapping[tuple[int, int], np.ndarray], block: Block) -> list[_Tally]:
+    rows = [binning.subset.rows_in(block) for binning in binnings]
+    return [_Tally.of(block.values[column, : rows[at]], own) for (at, column), own in edges.items()]
+
+
+def find_bins(blocks: RDD[Block], binnings: Sequence[Binning]) -> list[Bins]:
+    """Bin each subset from its own rows. All share the passes, and those of equal rows share their features."""
+    alike = [(subset.until_micros, max_bins) for subset, max_bins in binnings]
+    features = [[(alike.index(key), column) for column in own.subset.columns] for key, own in zip(alike, binnings)]
+    edges, tallies = {feature: _FIRST_EDGES for own in features for feature in own}, {}
+    while edges:
+        tallies |= zip(edges, aggregate(blocks, partial(_tallies, binnings, edges), merge_each))
+        finer = {feature: tallies[feature].finer_edges(binnings[feature[0]].max_bins) for feature in edges}
+        edges = {feature: found for feature, found in finer.items() if found is not None}
+    return [Bins([tallies[feature] for feature in own], binning.max_bins) for own, binning in zip(features, binnings)]

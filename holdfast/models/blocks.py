@@ -98,8 +98,12 @@ def cache_blocks(training: DataFrame, features: Sequence[str], rows: int) -> RDD
 
 def aggregate(blocks: RDD, measure: Callable[..., T], merge: Callable[[T, T], T]) -> T:
     """Measure every block and merge the results in a tree, so that no one place receives many."""
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
-    return blocks.map(measure).treeReduce(merge, depth)
+    return merge_in_tree(blocks.map(measure), merge)
+
+
+def merge_in_tree(results: RDD[T], merge: Callable[[T, T], T]) -> T:
+    """Merge results in as many rounds as keep the number that meet in one place small."""
+    return results.treeReduce(merge, max(1, math.ceil(math.log(results.getNumPartitions(), _MERGE_FAN_IN))))
 
 
 def merge_each(ours: Sequence, theirs: Sequence) -> list:

@@ -1,46 +1,54 @@
 """Gradient-boosted trees with logistic loss, learnt from histograms that Spark adds up.
 
-The cost of boosting on a cluster is its number of passes over the data, so passes are shared:
+Every tree is grown level by level on the gradients left by all trees before it. A level takes one pass
+over the rows, so passes are shared and kept light:
 
 - Every candidate, fold and feature set of a search advances in the same pass.
 - Candidates that differ only in their number of trees are prefixes of one sequence.
-- Trees overlap. Each pass starts a new tree and deepens all unfinished ones by a level, so n
-  trees of depth d take n + d - 1 passes instead of n * d. A tree's upper splits are thus chosen
-  a few trees early, but its leaf values always come from the up-to-date gradients of all rows.
+- Only the lighter child of a split is summed. The other is what its parent has left.
+
+For a training set of checked, small size a job per level would cost far more than the level. Its binned
+rows are then copied to one task per sequence instead. The sums are exact, so both plans give the same trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, product
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
-from holdfast.models.bins import find_bins
-from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, aggregate
-from holdfast.models.histograms import BinnedRows, Splitter, add_histograms
+from holdfast.models.bins import Binning, find_bins
+from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, merge_in_tree
+from holdfast.models.histograms import MIN_CHILD_COVER, BinnedRows, Splitter
 from holdfast.models.trees import Node, TreeEnsemble
 
-_PASSES_PER_CACHE = 10
-_PASSES_PER_CHECKPOINT = 100
+DEFAULT_BINS = 256
+
+# The most rows times features that are copied to a task, at about four bytes each.
+MAX_COPIED_CELLS = 2**25
+
+_PASSES_PER_CACHE = 20
+_PASSES_PER_CHECKPOINT = 200
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """One point of the boosting grid. Without ``overlap``, each tree waits for the one before."""
+    """One point of the boosting grid. A feature can be split in ``max_bins - 1`` places at most."""
 
     max_depth: int
     n_estimators: int
     learning_rate: float
-    overlap: bool = True
+    max_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
-        if min(self.max_depth, self.n_estimators, self.learning_rate) <= 0:
-            raise ValueError("depth, number of trees and learning rate must be positive")
+        if min(self.max_depth, self.n_estimators, self.learning_rate) <= 0 or self.max_bins < 2:
+            raise ValueError("depth, number of trees and learning rate must be positive, with two bins or more")
 
     @property
     def params(self) -> dict[str, float]:
@@ -53,10 +61,10 @@ class Boosting:
 
 
 def boosting_grid(
-    max_depth: Sequence[int], n_estimators: Sequence[int], learning_rate: Sequence[float], overlap: bool = True
+    max_depth: Sequence[int], n_estimators: Sequence[int], learning_rate: Sequence[float], max_bins: int = DEFAULT_BINS
 ) -> tuple[Boosting, ...]:
     """Every combination of the given values, in their order."""
-    return tuple(Boosting(*point, overlap) for point in product(max_depth, n_estimators, learning_rate))
+    return tuple(Boosting(*point, max_bins) for point in product(max_depth, n_estimators, learning_rate))
 
 
 FULL_GRID = boosting_grid(max_depth=(2, 3, 4, 6), n_estimators=(100, 300, 600), learning_rate=(0.05, 0.1))
@@ -67,55 +75,76 @@ class _Request(NamedTuple):
     """What one sequence of trees asks of a pass.
 
     Attributes:
-        subset: which of a block's binned subsets it learns from.
+        binning: which of a block's binnings it learns from.
         unapplied: finished trees that the cached margins do not include yet.
-        growing: unfinished trees, whose leaves need histograms.
+        tree: the tree being grown.
+        wanted: the positions of its leaves that need histograms.
+        slots: the length of those histograms together.
     """
 
-    subset: int
+    binning: int
     unapplied: list[Node]
-    growing: list[Node]
+    tree: Node
+    wanted: list[int]
+    slots: int
+
+
+class _Bud(NamedTuple):
+    """A leaf to sum up next, with the sibling whose histogram then follows from that of their parent."""
+
+    leaf: Node
+    sibling: Node | None = None
+    of_parent: np.ndarray | None = None
 
 
 class _TreeSequence:
     """One sequence of boosted trees under construction."""
 
-    def __init__(self, spec: Boosting, subset: int, splitter: Splitter) -> None:
-        self.subset = subset
+    def __init__(self, spec: Boosting, binning: int, splitter: Splitter) -> None:
+        self.binning = binning
         self._spec = spec
         self._splitter = splitter
         self._finished: list[Node] = []
         self._unapplied: list[Node] = []
-        self._growing: list[tuple[Node, int]] = [(Node(), 0)]
+        self._begin_tree()
+
+    def _begin_tree(self) -> None:
+        self._tree, self._depth = Node(), 0
+        self._buds = [_Bud(self._tree)] if len(self._finished) < self._spec.n_estimators else []
 
     @property
     def is_done(self) -> bool:
-        return not self._growing
+        return not self._buds
 
     def request(self) -> _Request:
-        return _Request(self.subset, [] if self.is_done else [*self._unapplied], [tree for tree, _ in self._growing])
+        positions = {id(leaf): position for position, leaf in enumerate(self._tree.leaves())}
+        wanted = [positions[id(bud.leaf)] for bud in self._buds]
+        unapplied = [] if self.is_done else [*self._unapplied]
+        return _Request(self.binning, unapplied, self._tree, wanted, len(wanted) * self._splitter.bins.slots)
 
     def hand_over(self) -> _Request:
         """The unapplied trees, which the cached margins are taken to include from now on."""
         request, self._unapplied = self.request(), []
-        return request._replace(growing=[])
+        return request._replace(tree=Node())
 
     def deepen(self, histograms: np.ndarray) -> np.ndarray:
-        """Grow every unfinished tree by a level from the leading histograms, and return the rest."""
+        """Grow the tree by a level from the leading histograms, and return the rest."""
         if self.is_done:
             return histograms
-        leaves = [leaf for tree, _ in self._growing for leaf in tree.leaves()]
-        own, rest = np.split(histograms, [len(leaves) * self._splitter.bins.slots])
-        self._splitter.grow(leaves, own, self._spec.learning_rate)
-
-        self._growing = [(tree, depth + 1) for tree, depth in self._growing]
-        if self._growing[0][1] == self._spec.max_depth:
-            tree, _ = self._growing.pop(0)
-            self._finished.append(tree)
-            self._unapplied.append(tree)
-        begun = len(self._finished) + len(self._growing)
-        if begun < self._spec.n_estimators and (self._spec.overlap or not self._growing):
-            self._growing.append((Node(), 0))
+        *own, rest = np.split(histograms, self._splitter.bins.slots * np.arange(1, len(self._buds) + 1))
+        level = [(bud.leaf, summed) for bud, summed in zip(self._buds, own)]
+        level += [(bud.sibling, bud.of_parent - summed) for bud, summed in zip(self._buds, own) if bud.sibling]
+
+        self._buds, self._depth = [], self._depth + 1
+        for node, histogram in level:
+            if node is self._tree or node.cover >= 2 * MIN_CHILD_COVER:
+                self._splitter.grow(node, histogram, self._spec.learning_rate)
+            if not node.is_leaf and self._depth < self._spec.max_depth:
+                self._buds.append(_Bud(*sorted((node.left, node.right), key=lambda child: child.cover), histogram))
+        if not self._buds:
+            self._finished.append(self._tree)
+            self._unapplied.append(self._tree)
+            self._begin_tree()
         return rest
 
     def trees(self) -> list[Node]:
@@ -123,37 +152,44 @@ class _TreeSequence:
 
 
 class _State(NamedTuple):
-    """A cached block: its rows binned for each subset, and the margins of each sequence."""
+    """A block's rows under each binning, and the margins of each sequence."""
 
-    subsets: list[BinnedRows]
+    binned: dict[int, BinnedRows]
     margins: list[np.ndarray]
 
 
 def _caught_up(requests: Sequence[_Request], state: _State) -> _State:
     margins = [
-        state.subsets[request.subset].boosted(cached, request.unapplied)
+        state.binned[request.binning].boosted(cached, request.unapplied)
         for request, cached in zip(requests, state.margins)
     ]
-    return _State(state.subsets, margins)
+    return _State(state.binned, margins)
 
 
-def _histograms(requests: Sequence[_Request], state: _State) -> np.ndarray:
-    found = [
-        state.subsets[request.subset].histograms(margins, request.growing)
-        for request, margins in zip(requests, _caught_up(requests, state).margins)
-        if request.growing
-    ]
-    return np.concatenate(found)
+def _histograms(requests: Sequence[_Request], states: Iterable[_State]) -> list[np.ndarray]:
+    """The requested histograms of some blocks, end to end in one buffer."""
+    ends = np.cumsum([request.slots for request in requests])
+    totals = np.zeros((ends[-1], 2), np.int64)
+    for state in states:
+        for request, margins, own in zip(requests, _caught_up(requests, state).margins, np.split(totals, ends)):
+            if request.wanted:
+                state.binned[request.binning].add_histograms(margins, request.tree, request.wanted, own)
+    return [totals]
 
 
-def _boost(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> None:
-    """Make passes until every sequence is done.
+def _boost_in_passes(
+    states: RDD[_State], sequences: Sequence[_TreeSequence], release: Callable[[], None]
+) -> list[list[Node]]:
+    """Grow all sequences together, with one job for each level.
 
-    Margins are cached anew every few passes, and now and then checkpointed to shared storage, so
-    that a lost executor only has a short history to replay.
+    Margins are cached anew every few passes, and checkpointed to shared storage at the start and now
+    and then, so that a lost executor only has a short history to replay.
     """
     previous = states = states.persist(CACHE_LEVEL)
     try:
+        states.checkpoint()
+        states.count()
+        release()
         for passes in count(1):
             if passes % _PASSES_PER_CACHE == 0:
                 handed_over = [sequence.hand_over() for sequence in sequences]
@@ -162,12 +198,12 @@ def _boost(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> None:
                     states.checkpoint()
 
             requests = [sequence.request() for sequence in sequences]
-            histograms = aggregate(states, partial(_histograms, requests), add_histograms)
+            histograms = merge_in_tree(states.mapPartitions(partial(_histograms, requests)), iadd)
             for sequence in sequences:
                 histograms = sequence.deepen(histograms)
 
             if all(sequence.is_done for sequence in sequences):
-                return
+                return [sequence.trees() for sequence in sequences]
             if previous is not states:
                 previous.unpersist()
                 previous = states
@@ -176,24 +212,48 @@ def _boost(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> None:
         states.unpersist()
 
 
-def fit_boosted(blocks: RDD[Block], fits: Sequence[tuple[Boosting, Subset]]) -> list[TreeEnsemble]:
-    """Fit several boosted models together. Each subset must hold both classes."""
-    subsets = list(dict.fromkeys(subset for _, subset in fits))
-    bins = find_bins(blocks, subsets)
+def _boost_in_tasks(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> list[list[Node]]:
+    """Grow each sequence in a task of its own, which receives a copy of the rows that it learns from."""
+
+    def copies(state: _State) -> Iterator[tuple[int, _State]]:
+        for at, (sequence, margins) in enumerate(zip(sequences, state.margins)):
+            yield at, _State({sequence.binning: state.binned[sequence.binning]}, [margins])
+
+    def grow(at: int, received: Iterable[tuple[int, _State]]) -> list[list[Node]]:
+        sequence, held = sequences[at], [state for _, state in received]
+        while not sequence.is_done:
+            held = list(map(partial(_caught_up, [sequence.hand_over()]), held))
+            sequence.deepen(*_histograms([sequence.request()], held))
+        return [sequence.trees()]
+
+    return states.flatMap(copies).partitionBy(len(sequences), int).mapPartitionsWithIndex(grow).collect()
+
+
+def fit_boosted(
+    blocks: RDD[Block], fits: Sequence[tuple[Boosting, Subset]], release: Callable[[], None]
+) -> list[TreeEnsemble]:
+    """Fit several boosted models together. Each subset must hold both classes.
+
+    ``release`` may be called before the end, once ``blocks`` will not be read again.
+    """
+    binnings = list(dict.fromkeys(Binning(subset, spec.max_bins) for spec, subset in fits))
+    bins, subsets = find_bins(blocks, binnings), [binning.subset for binning in binnings]
     splitters = list(map(Splitter, bins))
 
     # Fits that differ only in their number of trees share the longest one's sequence.
-    keys = [(replace(spec, n_estimators=1), subsets.index(subset)) for spec, subset in fits]
+    keys = [(replace(spec, n_estimators=1), binnings.index(Binning(subset, spec.max_bins))) for spec, subset in fits]
     longest = dict(sorted(zip(keys, (spec for spec, _ in fits)), key=lambda entry: entry[1].n_estimators))
-    sequences = {key: _TreeSequence(spec, key[1], splitters[key[1]]) for key, spec in longest.items()}
-    learnt_from = [sequence.subset for sequence in sequences.values()]
+    sequences = [_TreeSequence(spec, at, splitters[at]) for (_, at), spec in longest.items()]
+    learnt_from = [sequence.binning for sequence in sequences]
 
     def first_state(block: Block) -> _State:
-        binned = [BinnedRows.of(*subset.of(block), own_bins) for subset, own_bins in zip(subsets, bins)]
+        binned = {at: BinnedRows.of(*subset.of(block), bins[at]) for at, subset in enumerate(subsets)}
         return _State(binned, [np.full(len(binned[at].y), subsets[at].base_margin) for at in learnt_from])
 
-    _boost(blocks.map(first_state), list(sequences.values()))
-    trees = {key: sequence.trees() for key, sequence in sequences.items()}
+    if max(subset.rows * len(subset.columns) for subset in subsets) <= MAX_COPIED_CELLS:
+        trees = dict(zip(longest, _boost_in_tasks(blocks.map(first_state), sequences)))
+    else:
+        trees = dict(zip(longest, _boost_in_passes(blocks.map(first_state), sequences, release)))
     return [
         TreeEnsemble(subset.feature_names, subset.base_margin, trees[key][: spec.n_estimators])
         for key, (spec, subset) in zip(keys, fits)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
@@ -69,8 +69,11 @@ class Fitter:
         until = to_micros(fit.train.end)
         return fit.candidate, Subset(until, fit.train.rows, fit.train.positives, columns, tuple(fit.features))
 
-    def fit(self, fits: Sequence[Fit]) -> list[Model]:
-        """One model per request. A saved model is returned as it is."""
+    def fit(self, fits: Sequence[Fit], more_to_come: bool = False) -> list[Model]:
+        """One model per request. A saved model is returned as it is.
+
+        Unless there are ``more_to_come``, the cached rows go as soon as every solver has its own form of them.
+        """
         models: dict[int, Model] = {}
         by_solver = defaultdict(dict)
         for index, fit in enumerate(fits):
@@ -81,7 +84,17 @@ class Fitter:
             else:
                 models[index] = _NO_RISK
 
-        solves = [partial(solve, self._cached_blocks(), list(group.values())) for solve, group in by_solver.items()]
+        reading = set(by_solver)
+
+        def release(solver: Callable) -> None:
+            reading.discard(solver)
+            if not reading and not more_to_come:
+                self._blocks.unpersist()
+
+        solves = [
+            partial(solve, self._cached_blocks(), list(group.values()), partial(release, solve))
+            for solve, group in by_solver.items()
+        ]
         for group, fitted in zip(by_solver.values(), concurrently(self.training.sparkSession, solves)):
             models |= zip(group, fitted)
         return [models[index] for index in range(len(fits))]

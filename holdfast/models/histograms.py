@@ -71,39 +71,28 @@ class BinnedRows(NamedTuple):
             margins = margins + tree.leaf_values().take(tree.leaf_numbers(self._goes_left))
         return margins
 
-    def histograms(self, margins: np.ndarray, trees: Sequence[Node]) -> np.ndarray:
-        """A row of Hessian sum and gradient sum per slot, for each leaf of the trees from left to right."""
+    def add_histograms(self, margins: np.ndarray, tree: Node, wanted: Sequence[int], totals: np.ndarray) -> None:
+        """Add the sums of Hessians and of gradients by slot to ``totals``, for the ``wanted`` leaves of a tree."""
         chance = sigmoid(margins)
         scaled = np.rint(np.column_stack([chance * (1 - chance), chance - self.y]) * _SCALES)
         scaled[:, 0] = np.maximum(scaled[:, 0], 1)
-        amounts = scaled.astype("<i4").view("<i8").ravel().take(self.owners)
-
-        whole = np.zeros(self.slots, "<i8")
-        for slots in self.segments:
-            np.add.at(whole, slots, amounts)
-        by_leaf = [whole if tree.is_leaf else self._by_leaf(tree, amounts, whole) for tree in trees]
-        return np.concatenate(by_leaf).view("<i4").reshape(-1, 2)
-
-    def _by_leaf(self, tree: Node, amounts: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """The histograms of a tree's leaves; that of the largest is what the others leave of the whole."""
-        leaf_of_row = tree.leaf_numbers(self._goes_left)
-        sizes = np.bincount(leaf_of_row, minlength=len(tree.leaves()))
-        largest, leaves = int(sizes.argmax()), leaf_of_row.take(self.owners)
-        others = np.flatnonzero(leaves != largest)
-
-        sums = np.zeros((len(sizes), self.slots), "<i8")
-        offsets, their_amounts = leaves.take(others).astype(np.intp) * self.slots, amounts.take(others)
-        for slots in self.segments:
-            np.add.at(sums.ravel(), offsets + slots.take(others), their_amounts)
-        sums[largest] = whole - sums.sum(axis=0)
-        return sums.ravel()
-
-
-def add_histograms(total: np.ndarray, more: np.ndarray) -> np.ndarray:
-    """Add two results of :meth:`BinnedRows.histograms` in 64 bits, reusing the first if it already is."""
-    total = total.astype(np.int64, copy=False)
-    total += more
-    return total
+        amounts = scaled.astype("<i4").view("<i8").ravel()
+
+        sums = np.zeros(len(wanted) * self.slots, "<i8")
+        if tree.is_leaf:
+            amounts = amounts.take(self.owners)
+            for slots in self.segments:
+                np.add.at(sums, slots, amounts)
+        else:
+            offset_of_leaf = np.full(len(tree.leaves()), -1)
+            offset_of_leaf[wanted] = self.slots * np.arange(len(wanted))
+            offsets = offset_of_leaf.take(tree.leaf_numbers(self._goes_left))
+            inside = np.flatnonzero((offsets >= 0).take(self.owners))
+            rows = self.owners.take(inside)
+            offsets, amounts = offsets.take(rows), amounts.take(rows)
+            for slots in self.segments:
+                np.add.at(sums, offsets + slots.take(inside), amounts)
+        totals += sums.view("<i4").reshape(-1, 2)
 
 
 class Splitter:
@@ -122,14 +111,14 @@ class Splitter:
         self._before = bins.starts[features] - missing_left
         self._through = bins.starts[features] + codes
 
-    def grow(self, leaves: Sequence[Node], histograms: np.ndarray, learning_rate: float) -> None:
-        """Give each leaf its up-to-date value, and split it if that lowers the loss."""
-        sums = histograms.T.reshape(2, len(leaves), self.bins.slots).copy()
-        totals, starts = sums[:, :, [Bins.TOTAL_SLOT]], self.bins.starts
-        sums[:, :, starts + self.bins.usual] = totals - np.add.reduceat(sums, starts, axis=2)
-        reached = sums.cumsum(axis=2)
-        left = (reached.take(self._through, axis=2) - reached.take(self._before, axis=2)) / _SCALES[:, None, None]
-        whole = totals / _SCALES[:, None, None]
+    def grow(self, leaf: Node, histogram: np.ndarray, learning_rate: float) -> None:
+        """Give a leaf its value, and split it if that lowers the loss."""
+        sums, starts = histogram.T.copy(), self.bins.starts
+        totals = sums[:, [Bins.TOTAL_SLOT]]
+        sums[:, starts + self.bins.usual] = totals - np.add.reduceat(sums, starts, axis=1)
+        reached = sums.cumsum(axis=1)
+        left = (reached.take(self._through, axis=1) - reached.take(self._before, axis=1)) / _SCALES[:, None]
+        whole = totals / _SCALES[:, None]
         right = whole - left
 
         def merit(cover: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -140,11 +129,11 @@ class Splitter:
 
         gains = merit(*left) + merit(*right) - merit(*whole)
         gains *= np.minimum(left[0], right[0]) >= MIN_CHILD_COVER
-        for at, (leaf, best) in enumerate(zip(leaves, gains.argmax(axis=1))):
-            leaf.cover, leaf.value = cover_and_value(*whole[:, at, 0])
-            if gains[at, best] > MIN_GAIN:
-                leaf.feature, leaf.threshold, leaf.missing_left = self._options[best]
-                leaf.left, leaf.right = (Node(*cover_and_value(*side[:, at, best])) for side in (left, right))
+        best = gains.argmax()
+        leaf.cover, leaf.value = cover_and_value(*whole[:, 0])
+        if gains[best] > MIN_GAIN:
+            leaf.feature, leaf.threshold, leaf.missing_left = self._options[best]
+            leaf.left, leaf.right = (Node(*cover_and_value(*side[:, best])) for side in (left, right))
 
     def decoded(self, node: Node) -> Node:
         """A finished tree with feature values in place of bin codes."""

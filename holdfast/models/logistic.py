@@ -8,7 +8,7 @@ method needs about ten, and every fold and penalty of a backtest shares the same
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from holdfast.models.blocks import Block, Subset, aggregate, merge_each, sigmoid
+from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, aggregate, merge_each, sigmoid
 
 logger = logging.getLogger(__name__)
 
@@ -62,11 +62,16 @@ class Scaling(NamedTuple):
     centre: np.ndarray
     deviation: np.ndarray
 
-    def design(self, filled: np.ndarray) -> np.ndarray:
-        """Standardised features with a last row of ones; a constant feature is divided by 1."""
-        design = np.empty((len(filled) + 1, filled.shape[1]))
+    @property
+    def factors(self) -> np.ndarray:
+        """What standardises each centred feature. One that was constant in training counts as 0."""
+        return np.divide(1, self.deviation, out=np.zeros(len(self.deviation)), where=self.deviation > 0)
+
+    def design(self, filled: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+        """Standardised features with a last row of ones."""
+        design = np.empty((len(filled) + 1, filled.shape[1]), dtype)
         np.subtract(filled, self.centre[:, None], out=design[:-1])
-        design[:-1] *= 1 / np.where(self.deviation > 0, self.deviation, 1.0)[:, None]
+        design[:-1] *= self.factors.astype(dtype)[:, None]
         design[-1] = 1.0
         return design
 
@@ -94,12 +99,19 @@ class _View(NamedTuple):
     subset: Subset
     compress: bool
 
+    def of(self, filled: dict[bool, Block]) -> tuple[np.ndarray, np.ndarray]:
+        """The values and labels in a filled block. Only a choice of its features makes a copy."""
+        block = filled[self.compress]
+        if self.subset.columns != tuple(range(len(block.values))):
+            return self.subset.of(block)
+        rows = self.subset.rows_in(block)
+        return block.values[:, :rows], block.y[:rows]
+
 
-def _inputs(views: Sequence[_View], block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each view's filled values and labels in a block; filling is done once for all of them."""
-    needed = block.values[:, : max(view.subset.rows_in(block) for view in views)]
-    filled = {compress: _filled(needed, compress) for compress in {view.compress for view in views}}
-    return (view.subset.of(block._replace(values=filled[view.compress])) for view in views)
+def _filled_blocks(views: Collection[_View], block: Block) -> dict[bool, Block]:
+    """The rows that any view needs, filled once plainly and once compressed as far as either is asked for."""
+    rows = {view.compress: view.subset.rows_in(block) for view in sorted(views)}
+    return {compress: block._replace(values=_filled(block.values[:, :end], compress)) for compress, end in rows.items()}
 
 
 class _Moments(NamedTuple):
@@ -142,13 +154,15 @@ class _Loss(NamedTuple):
     hessian: np.ndarray
 
     @classmethod
-    def at(cls, weights: np.ndarray, design: np.ndarray, y: np.ndarray) -> _Loss:
-        margins = weights @ design
+    def at(cls, weights: np.ndarray, scaling: Scaling, values: np.ndarray, design: np.ndarray, y: np.ndarray) -> _Loss:
+        """The scaling is folded into the weights. Only the Hessian needs ``design``, the standardised values."""
+        slopes = weights[:-1] * scaling.factors
+        margins = slopes @ values + (weights[-1] - slopes @ scaling.centre)
         chance = sigmoid(margins)
-        # The Hessian only steers the steps and does not move the optimum: single precision will do.
-        weighted = np.multiply(design, np.sqrt(chance * (1 - chance)), dtype=np.float32)
-        hessian = (weighted @ weighted.T).astype(np.float64)
-        return cls((np.logaddexp(0, margins) - y * margins).sum(), design @ (chance - y), hessian)
+        error = (chance - y).sum()
+        gradient = np.append((values @ (chance - y) - error * scaling.centre) * scaling.factors, error)
+        weighted = design * np.sqrt(chance * (1 - chance)).astype(np.float32)
+        return cls((np.logaddexp(0, margins) - y * margins).sum(), gradient, (weighted @ weighted.T).astype(np.float64))
 
     def merged(self, other: _Loss) -> _Loss:
         return _Loss(*(ours + theirs for ours, theirs in zip(self, other)))
@@ -206,36 +220,49 @@ class _Probe(NamedTuple):
     weights: np.ndarray
 
 
-def _losses(probes: Sequence[_Probe], block: Block) -> list[_Loss]:
+def _losses(probes: Sequence[_Probe], filled: dict[bool, Block]) -> list[_Loss]:
     """The loss of each probe on a block. Probes of one view share its design matrix."""
-    scalings = {probe.view: probe.scaling for probe in probes}
     losses = {}
-    for (view, scaling), (values, y) in zip(scalings.items(), _inputs(list(scalings), block)):
-        design = scaling.design(values)
-        losses |= {at: _Loss.at(probe.weights, design, y) for at, probe in enumerate(probes) if probe.view == view}
+    for view, scaling in {probe.view: probe.scaling for probe in probes}.items():
+        values, y = view.of(filled)
+        # The Hessian only steers the steps and does not move the optimum: single precision will do.
+        measure = partial(_Loss.at, scaling=scaling, values=values, design=scaling.design(values, np.float32), y=y)
+        losses |= {at: measure(probe.weights) for at, probe in enumerate(probes) if probe.view == view}
     return [losses[at] for at in range(len(probes))]
 
 
-def _moments(views: Sequence[_View], block: Block) -> list[_Moments]:
-    return [_Moments.of(values) for values, _ in _inputs(views, block)]
+def _moments(views: Sequence[_View], filled: dict[bool, Block]) -> list[_Moments]:
+    return [_Moments.of(view.of(filled)[0]) for view in views]
 
 
-def fit_logistic(blocks: RDD[Block], fits: Sequence[tuple[Logistic, Subset]]) -> list[LinearModel]:
-    """Fit several logistic models together. Each subset must hold both classes."""
-    views = [_View(subset, spec.compress) for spec, subset in fits]
-    distinct = list(dict.fromkeys(views))
-    moments = dict(zip(distinct, aggregate(blocks, partial(_moments, distinct), merge_each)))
-    descents = [_Descent(view, moments[view].scaling(), spec.c) for view, (spec, _) in zip(views, fits)]
-
+def _descend(filled: RDD[dict[bool, Block]], descents: Sequence[_Descent]) -> None:
     for _ in range(MAX_ITERATIONS):
         running = [descent for descent in descents if not descent.converged]
         if not running:
-            break
+            return
         probes = [_Probe(descent.view, descent.scaling, descent.trial) for descent in running]
-        for descent, loss in zip(running, aggregate(blocks, partial(_losses, probes), merge_each)):
+        for descent, loss in zip(running, aggregate(filled, partial(_losses, probes), merge_each)):
             descent.advance(loss)
-    else:
-        logger.warning("logistic regression stopped after %d iterations", MAX_ITERATIONS)
+    logger.warning("logistic regression stopped after %d iterations", MAX_ITERATIONS)
+
+
+def fit_logistic(
+    blocks: RDD[Block], fits: Sequence[tuple[Logistic, Subset]], release: Callable[[], None]
+) -> list[LinearModel]:
+    """Fit several logistic models together. Each subset must hold both classes.
+
+    ``release`` is called once the filled form of ``blocks`` is cached.
+    """
+    views = [_View(subset, spec.compress) for spec, subset in fits]
+    distinct = list(dict.fromkeys(views))
+    filled = blocks.map(partial(_filled_blocks, distinct)).persist(CACHE_LEVEL)
+    try:
+        moments = dict(zip(distinct, aggregate(filled, partial(_moments, distinct), merge_each)))
+        release()
+        descents = [_Descent(view, moments[view].scaling(), spec.c) for view, (spec, _) in zip(views, fits)]
+        _descend(filled, descents)
+    finally:
+        filled.unpersist()
     return [
         LinearModel(view.subset.feature_names, view.compress, descent.scaling, descent.weights)
         for view, descent in zip(views, descents)

@@ -7,8 +7,9 @@ compared on the later half of the training dates, behind the usual embargo.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -103,7 +104,11 @@ class Tuner:
         return [Trial(precisions.get(index), areas.get(index)) for index in range(len(models))]
 
     def _choose(
-        self, fitter: Fitter, searches: Sequence[Search], splits: Sequence[InnerSplit], with_auc: bool = False
+        self,
+        fit_all: Callable[[Sequence[Fit]], list[Model]],
+        searches: Sequence[Search],
+        splits: Sequence[InnerSplit],
+        with_auc: bool = False,
     ) -> list[Choice]:
         entrants = [
             (self._fit(search.learner, candidate, split.fold.train), split.fold.test)
@@ -111,7 +116,7 @@ class Tuner:
             if split.fold
             for candidate in search.learner.candidates
         ]
-        models = fitter.fit([fit for fit, _ in entrants])
+        models = fit_all([fit for fit, _ in entrants])
         trials = iter(self._measure(models, [period for _, period in entrants], with_auc))
 
         choices = []
@@ -127,7 +132,7 @@ class Tuner:
         splits = [inner_split(search.train, self.settings) for search in searches]
         inner_ranges = [split.fold.train for split in splits if split.fold]
         with Fitter(self.training, self.features, inner_ranges) as fitter:
-            return self._choose(fitter, searches, splits, with_auc)
+            return self._choose(fitter.fit, searches, splits, with_auc)
 
     def tune_and_fit(self, searches: Sequence[Search]) -> list[tuple[Choice, Model]]:
         """Pick each search's best candidate and refit it on all of the search's dates.
@@ -139,7 +144,7 @@ class Tuner:
             for search in searches
         ]
         with Fitter(self.training, self.features, [search.train for search in searches]) as fitter:
-            choices = self._choose(fitter, searches, splits)
+            choices = self._choose(partial(fitter.fit, more_to_come=True), searches, splits)
             winners = [
                 self._fit(search.learner, choice.candidate, search.train)
                 for search, choice in zip(searches, choices)

@@ -62,6 +62,23 @@ def exact_logistic(design: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
     raise AssertionError("the single-machine fit did not converge")
 
 
+def split_gain(left: np.ndarray, chance: np.ndarray, y: np.ndarray) -> float:
+    """The second-order gain of a split under a penalty of 1; none if a side has a cover below 1."""
+    sides = (left, ~left, np.ones(len(y), bool))
+    gradients, covers = np.array([[(chance - y)[rows].sum(), (chance * (1 - chance))[rows].sum()] for rows in sides]).T
+    return float(gradients**2 / (covers + 1) @ [1, 1, -1]) if covers.min() >= 1 else 0.0
+
+
+def best_split_gain(values: np.ndarray, chance: np.ndarray, y: np.ndarray) -> float:
+    """The highest gain over every feature, every value of it and both ways for missing values."""
+    return max(
+        split_gain((feature <= value) | (np.isnan(feature) & missing_left), chance, y)
+        for feature in values
+        for value in np.unique(feature)
+        for missing_left in (False, True)
+    )
+
+
 def _worth(node: Node, row: Sequence[float], known: set[int]) -> float:
     if node.is_leaf:
         return node.value

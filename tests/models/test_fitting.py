@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from holdfast.models import blocks, boosting
+from holdfast.models.bins import Binning, find_bins
 from holdfast.models.boosting import Boosting
 from holdfast.models.fitting import Fit, Fitter
 from holdfast.models.histograms import L2_PENALTY
@@ -15,16 +16,16 @@ from holdfast.models.logistic import Logistic
 from holdfast.models.scorers import EstimatorScorer, Learner
 from holdfast.models.tuning import Choice, Search, Trial, Tuner
 from holdfast.operators.folds import DateRange, count_by_date
-from tests.brute_force import exact_logistic, pairwise_auc, standardised
+from tests.brute_force import best_split_gain, exact_logistic, pairwise_auc, split_gain, standardised
 from tests.samples import LEARNABLE_FEATURES, learnable_rows, stored
 
 FEATURES = LEARNABLE_FEATURES
 CANDIDATES = {
     "plain": Logistic(1.0),
     "penalised": Logistic(0.001),
-    "overlapped": Boosting(3, 15, 0.3),
+    "boosted": Boosting(3, 15, 0.3),
     "prefix": Boosting(3, 4, 0.3),
-    "sequential": Boosting(3, 15, 0.3, overlap=False),
+    "coarse": Boosting(3, 15, 0.3, max_bins=4),
     "long": Boosting(1, 105, 0.1),
 }
 
@@ -67,7 +68,7 @@ def test_logistic_weights_are_the_optimum_on_the_training_rows_alone(models, row
     assert list(models[name].scaling.deviation[-2:]) == list(models[name].weights[-3:-1]) == [0, 0]
 
 
-@pytest.mark.parametrize("name", ["overlapped", "long"])
+@pytest.mark.parametrize("name", ["boosted", "long"])
 def test_every_leaf_holds_the_newton_step_for_the_trees_before_it(models, rows, past, name):
     known, ensemble = rows[rows.t0 <= past.end], models[name]
     values, margins = matrix(known), np.full(len(known), ensemble.base_margin)
@@ -82,40 +83,79 @@ def test_every_leaf_holds_the_newton_step_for_the_trees_before_it(models, rows,
         margins += reached
 
 
-def test_boosting_ranks_unseen_rows_as_well_as_sequential_trees_and_mllib(models, rows, training, past):
+def test_boosting_ranks_unseen_rows_as_well_as_mllib(models, rows, training, past):
     unseen = rows[rows.t0 > past.end]
     areas = {name: pairwise_auc(model.margins(matrix(unseen)), unseen.y) for name, model in models.items()}
     mllib = EstimatorScorer("mllib", GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3))
     scores = mllib.fit_and_score(training.where(past.holds()), training.where(~past.holds()), FEATURES)
     by_mllib = scores.join(training, ["account_id", "t0"]).select("score", "y").toPandas()
 
-    assert areas["overlapped"] > max(areas["sequential"], pairwise_auc(by_mllib.score, by_mllib.y)) - 0.005
-    assert areas["overlapped"] > areas["plain"] + 0.05
+    assert areas["boosted"] > pairwise_auc(by_mllib.score, by_mllib.y) - 0.005
+    assert areas["boosted"] > areas["plain"] + 0.05
+
+
+def test_every_split_is_the_best_one_for_the_gradients_after_all_earlier_trees(spark, rows):
+    # Few enough distinct values for each to have a bin of its own.
+    known = rows.round({"mrr": 1, "tenure_days": -2, "count_login_7d": 1})
+    training = stored(spark, known)
+    [ensemble] = fit(training, [Boosting(4, 6, 0.5)], count_by_date(training))
+    values, margins = matrix(known), np.full(len(known), ensemble.base_margin)
+    for tree in ensemble.trees:
+        chance = 1 / (1 + np.exp(-margins))
+        pending = [(tree, np.arange(len(known)))]
+        for node, inside in pending:
+            if not node.is_leaf:
+                left, derivatives = node.goes_left(values[:, inside]), (chance[inside], known.y.to_numpy()[inside])
+                best = best_split_gain(values[:, inside], *derivatives)
+                assert split_gain(left, *derivatives) == pytest.approx(best, rel=1e-3)
+                pending += [(node.left, inside[left]), (node.right, inside[~left])]
+        margins += tree.predict(values)
+
+
+@pytest.mark.parametrize("higher", [1007.0, np.nextafter(1000.0, 2000.0)])
+def test_values_are_told_apart_however_close_they_lie(spark, rows, higher):
+    known = rows.assign(mrr=np.where(rows.y, higher, 1000.0))
+    training = stored(spark, known)
+    [ensemble] = fit(training, [Boosting(1, 1, 1.0)], count_by_date(training))
+    assert (ensemble.trees[0].feature, ensemble.trees[0].threshold) == (FEATURES.index("mrr"), higher)
+
+
+def test_bins_are_even_also_for_values_that_differ_only_in_late_digits(spark):
+    values = 1e9 + np.random.default_rng(0).exponential(size=(1, 20_000))
+    parts = [blocks.Block(np.zeros(5000), np.zeros(5000), part) for part in np.split(values, 4, axis=1)]
+    binning = Binning(blocks.Subset(0, 20_000, 1, (0,), ("mrr",)), 256)
+    [bins] = find_bins(spark.sparkContext.parallelize(parts, 2), [binning])
+    sizes = np.bincount(bins.codes(values)[0])[1:]
+    assert len(sizes) == 256 and sizes.max() < 1.6 * sizes.mean() and np.isin(bins.cuts[0], values).all()
 
 
 def test_a_missing_value_is_not_taken_for_zero(models):
-    zero, missing = models["overlapped"].margins(np.array([[0, 900, 0, value, 0.1] for value in (0.0, np.nan)]).T)
+    zero, missing = models["boosted"].margins(np.array([[0, 900, 0, value, 0.1] for value in (0.0, np.nan)]).T)
     assert missing > zero + 2
 
 
 def test_trees_do_not_depend_on_row_order_partitioning_or_other_fits(spark, models, rows, past):
     [alone] = fit(stored(spark, rows.sample(frac=1, random_state=1), files=2), [CANDIDATES["prefix"]], past)
-    assert alone.trees == models["prefix"].trees == models["overlapped"].trees[:4]
+    assert alone.trees == models["prefix"].trees == models["boosted"].trees[:4]
 
 
-def test_losing_every_cached_block_during_a_fit_changes_nothing(spark, models, training, past, monkeypatch):
+def test_boosting_in_passes_gives_the_same_trees_even_when_every_cache_is_lost(
+    spark, models, training, past, monkeypatch
+):
     context, passes = spark.sparkContext._jsc, count(1)
 
-    def aggregate_after_a_loss(*arguments):
-        if next(passes) in (3, 10, 13):
+    def merge_after_a_loss(*arguments):
+        if next(passes) in (3, 20, 23, 42):
             for cached in context.getPersistentRDDs():
                 context.sc().env().blockManager().master().removeRdd(cached, True)
-        return blocks.aggregate(*arguments)
-
-    monkeypatch.setattr(boosting, "aggregate", aggregate_after_a_loss)
-    cached_before = set(context.getPersistentRDDs())
-    assert fit(training, [CANDIDATES["overlapped"]], past) == [models["overlapped"]]
-    assert set(context.getPersistentRDDs()) <= cached_before
+        return blocks.merge_in_tree(*arguments)
+
+    monkeypatch.setattr(boosting, "merge_in_tree", merge_after_a_loss)
+    monkeypatch.setattr(boosting, "MAX_COPIED_CELLS", 0)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 40)
+    cached_before, names = set(context.getPersistentRDDs()), ["boosted", "coarse"]
+    assert fit(training, [CANDIDATES[name] for name in names], past) == [models[name] for name in names]
+    assert next(passes) == 3 * 15 + 1 and set(context.getPersistentRDDs()) <= cached_before
 
 
 def test_one_training_class_gives_no_risk(training):
