@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import constant_array
@@ -32,6 +32,7 @@ SLICE = "_slice"
 # Session setting for the size below which a slice is not worth a task of its own.
 MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
 
+_TASK = "_task"
 _ALL_TIED = f"(_is_cut AND {SLICE} % 2 = 1)"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
@@ -89,7 +90,8 @@ def _sliced_with_carry(
 ) -> DataFrame:
     """Add ``SLICE`` and, as ``_before_<name>``, each amount's total over the group's earlier slices.
 
-    Only a group that holds several limits is large enough to be cut, which ``_is_cut`` tells.
+    Only a group that holds several limits is large enough to be cut, which ``_is_cut`` tells. If there
+    is such a group, ``_TASK`` deals its slices to the tasks in turn; left to a hash, several would collide.
     """
     # Groups may come in any order, and a hash is cheaper to compare than the keys.
     group = F.xxhash64(*keys)
@@ -112,11 +114,21 @@ def _sliced_with_carry(
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select("_group", SLICE, *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
     )
+    turn = F.when(F.col("_is_cut"), F.expr(f"{SLICE} div 2")).otherwise(group)
+    task = F.pmod(turn, F.lit(shuffle_partitions(frame.sparkSession))).cast("int")
     return grouped.join(F.broadcast(carry), ["_group", SLICE], "left").select(
-        *sliced.columns, *[zero_if_null(name).alias(name) for name in carried.values()]
+        *sliced.columns, *[zero_if_null(name).alias(name) for name in carried.values()], task.alias(_TASK)
     )
 
 
+def _by_slice(sliced: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """The rows sent to their tasks, and a window over each slice that needs no further shuffle."""
+    if _TASK not in sliced.columns:
+        return sliced, Window.partitionBy(*keys, SLICE)
+    placed = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), F.col(_TASK))
+    return placed, Window.partitionBy(*keys, SLICE, _TASK)
+
+
 def with_row_numbers(
     frame: DataFrame,
     keys: Sequence[str],
@@ -130,30 +142,27 @@ def with_row_numbers(
     The order must tell a group's rows apart, except for exact copies where ``has_copies`` is set.
     """
     sliced = _sliced_with_carry(frame, keys, order, {"rows": F.lit(1)}, rows)
-    in_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    to_sort, in_slice = _by_slice(sliced.where(f"NOT {_ALL_TIED}") if has_copies else sliced, keys)
+    numbered = to_sort.withColumn(name, F.row_number().over(in_slice.orderBy(*order)))
     if has_copies:
         copies = expand_copies(sliced.where(_ALL_TIED).groupBy(*sliced.columns).count(), "count", name)
-        numbered = sliced.where(f"NOT {_ALL_TIED}").withColumn(name, in_slice).union(copies.drop("count"))
-    else:
-        numbered = sliced.withColumn(name, in_slice)
+        numbered = numbered.union(copies.drop("count"))
     return numbered.select(*frame.columns, F.expr(f"bigint(_before_rows) + {name} AS {name}"))
 
 
 def running_totals(frame: DataFrame, keys: Sequence[str], step: str, amounts: Mapping[str, Column]) -> DataFrame:
     """One row per group and distinct value of the column ``step``, with each amount summed up to it."""
     sliced = _sliced_with_carry(frame, keys, [step], amounts)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(step)
+    to_sort, of_slice = _by_slice(sliced.where(f"NOT {_ALL_TIED}"), keys)
+    in_slice = of_slice.orderBy(step)
 
     def totals(within: Callable[[Column], Column]) -> list[Column]:
         return [(F.col(f"_before_{name}") + within(amount)).alias(name) for name, amount in amounts.items()]
 
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends_step = ~F.lead(F.struct(step)).over(in_slice).eqNullSafe(F.struct(step))
-    sorted_steps = (
-        sliced.where(f"NOT {_ALL_TIED}")
-        .select(*keys, step, *totals(lambda amount: F.sum(amount).over(so_far)), ends_step.alias("_ends_step"))
-        .where("_ends_step")
-    )
+    running = totals(lambda amount: F.sum(amount).over(so_far))
+    sorted_steps = to_sort.select(*keys, step, *running, ends_step.alias("_ends_step")).where("_ends_step")
     carried = [f"_before_{name}" for name in amounts]
     tied_steps = sliced.where(_ALL_TIED).groupBy(*keys, step, *carried).agg(*totals(F.sum))
     return sorted_steps.drop("_ends_step").union(tied_steps.drop(*carried))

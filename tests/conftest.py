@@ -18,7 +18,7 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     """A session far from UTC and with tiny slices, so that every test also exercises both."""
     session = build_session(
-        "local[*]",
+        f"local[{os.environ.get('TEST_CORES', 8)}]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folder():
     """The tables to query: sf0.01, unless TEST_TABLES names another folder of TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables' folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01"))
 
 

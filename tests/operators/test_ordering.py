@@ -41,6 +41,20 @@ def test_no_task_sorts_much_of_a_hot_group(spark, skewed):
     assert tasks.task[tasks.key == "hot"].value_counts().max() < 500
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: ordering.with_row_numbers(rows, ["key"], ["id"], "n"),
+        lambda rows: ordering.running_totals(rows, ["key"], "id", {"n": F.lit(1)}),
+    ],
+    ids=["row numbers", "running totals"],
+)
+def test_the_busiest_task_holds_under_twice_its_share_of_a_hot_group(spark, operator):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert tasks.task[tasks.key == -1].value_counts().max() < 2 * 20_000 / 8
+
+
 def test_slices_are_even_but_for_a_heavily_tied_value_which_gets_its_own(spark):
     rows = spark.range(3000).selectExpr("timestamp_micros(if(id % 3 = 0, 1500, id)) AS moment")
     sizes = ordering.with_slices(rows, "moment").groupBy(ordering.SLICE).count()
@@ -98,6 +112,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
         assert_same_rows(lookup(skewed, dimension, "key", how), skewed.join(dimension, "key", how))
 
 
+def test_keys_are_hot_by_their_share_and_not_by_their_count(spark):
+    assert hot_keys(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key"), "key") == [-1]
+
+
 def test_a_hot_key_is_spread_over_tasks_when_the_dimension_is_too_large_to_broadcast(spark, skewed):
     assert "hot" in hot_keys(skewed, "key")
     with (
