@@ -3,6 +3,7 @@
 The game splits into one game per leaf, played by the distinct features on its path. All that
 matters of a row is its *pattern*: which way it would go at each split of that path. So a leaf's
 values are tabulated once per pattern, and explaining a batch of rows is only table look-ups.
+A table doubles with each level, so the same formula is applied row by row to leaves that lie very deep.
 """
 
 from __future__ import annotations
@@ -16,32 +17,38 @@ import numpy as np
 
 from holdfast.models.trees import Node, TreeEnsemble
 
-# A leaf's table doubles with each level.
-MAX_DEPTH = 12
+_TABULATED_DEPTH = 12
 
-# Gauss-Legendre points on [-1, 1], exact for the polynomials that paths of that depth give.
-_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(MAX_DEPTH // 2)
 
+def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on [0, 1], exact for a game of twice as many players."""
+    places, weights = np.polynomial.legendre.leggauss(points)
+    return (places[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
-def _leaf_values(path: Sequence[Node]) -> dict[int, np.ndarray]:
-    """Each feature's Shapley value per pattern, for the leaf that ends a path from the root.
+
+_USUAL_QUADRATURES = {points: _quadrature(points) for points in range(1, _TABULATED_DEPTH + 1)}
+
+
+def _leaf_values(path: Sequence[Node], turns_left: Sequence[np.ndarray]) -> dict[int, np.ndarray]:
+    """Each feature's Shapley value for the leaf that ends a path, given which way some rows go at its splits.
 
     The leaf's game is a product with one factor per feature: whether the row follows the path on
     it if the feature is present, and else the share of cover that does. A player's value is then
     an integral over the chance that each other player is present.
     """
-    patterns = np.arange(2 ** (len(path) - 1))
     follows, shares = {}, {}
-    for depth, (split, child) in enumerate(pairwise(path)):
-        agrees = (patterns >> depth & 1) == (child is split.left)
+    for (split, child), goes_left in zip(pairwise(path), turns_left):
+        agrees = goes_left == (child is split.left)
         follows[split.feature] = follows.get(split.feature, True) & agrees
         shares[split.feature] = shares.get(split.feature, 1.0) * child.cover / split.cover
 
     absent = np.array(list(shares.values()))[:, None]
     gain = np.array(list(follows.values())) - absent
-    factors = absent + (_POINTS[:, None, None] + 1) / 2 * gain
+    needed = (len(shares) + 1) // 2
+    points, weights = _USUAL_QUADRATURES.get(needed) or _quadrature(needed)
+    factors = absent + points * gain
     others = factors.prod(axis=1, keepdims=True) / factors
-    integral = (_WEIGHTS[:, None, None] / 2 * others).sum(axis=0)
+    integral = (weights * others).sum(axis=0)
     return dict(zip(shares, path[-1].value * gain * integral))
 
 
@@ -69,15 +76,17 @@ class Explainer:
 
     def __init__(self, ensemble: TreeEnsemble, groups: Sequence[int]) -> None:
         self._groups = groups
+        self._deep_paths: list[list[Node]] = []
         self._roots = [self._tabulate([tree]) for tree in ensemble.trees if not tree.is_leaf]
 
     def _tabulate(self, path: list[Node]) -> _Split:
-        if len(path) > MAX_DEPTH:
-            raise ValueError(f"cannot explain trees deeper than {MAX_DEPTH}")
         split = _Split(path[-1], defaultdict(float), [])
         for child in (split.node.left, split.node.right):
-            if child.is_leaf:
-                for feature, values in _leaf_values([*path, child]).items():
+            if len(path) > _TABULATED_DEPTH:
+                self._deep_paths.append([*path, child])
+            elif child.is_leaf:
+                patterns = np.arange(2 ** len(path)) >> np.arange(len(path))[:, None] & 1
+                for feature, values in _leaf_values([*path, child], patterns).items():
                     split.tables[self._groups[feature]] += values
             else:
                 split.below.append(self._tabulate([*path, child]))
@@ -93,4 +102,13 @@ class Explainer:
             for group, table in split.tables.items():
                 sums[group] += table.take(patterns)
             pending += [(child, patterns, 2 * bit) for child in split.below]
+
+        paths = [*self._deep_paths]
+        while paths:
+            *splits, last = path = paths.pop()
+            if last.is_leaf:
+                for feature, found in _leaf_values(path, [split.goes_left(values) for split in splits]).items():
+                    sums[self._groups[feature]] += found
+            else:
+                paths += [[*path, last.left], [*path, last.right]]
         return sums

@@ -22,10 +22,16 @@ from holdfast.functions.numeric import finite_or_zero, zero_if_null
 from holdfast.functions.time import DAY_MICROS, EPOCH, instant, to_micros
 from holdfast.session import expansion_tasks
 
-# Values are summed as whole units plus whole billionths. Sums of whole numbers are exact, so a
-# total never depends on row order and the difference of two totals loses no digits.
+# Values are summed as whole units, whole billionths, and the rest in whole binary fractions of those,
+# which is as fine as any double above 0.005. Sums of whole numbers are exact, so a total never depends on
+# row order and the difference of two totals loses no digits.
 _BILLION = 10**9
-_PARTS = ("events", "units", "billionths")
+_FRACTIONS = 2**30
+_PARTS = ("events", "units", "billionths", "rest")
+
+# From here on, doubles lie more than a billionth apart and leave no rest.
+_COARSE_VALUES = 2**23
+
 _TIMELINE = "PARTITION BY account_id ORDER BY _day"
 _SO_FAR = f"OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING)"
 _RUNNING_TOTAL = f"coalesce(sum(if(_type = {{number}}L, _{{part}}, 0D)) {_SO_FAR}, 0D)"
@@ -61,9 +67,8 @@ class Flows:
 
     def sum(self, event_type: str, until: int, since: int | None = None) -> str:
         """The total value of the events that :meth:`count` counts."""
-        units = self._part("units", event_type, until, since)
-        billionths = self._part("billionths", event_type, until, since)
-        return f"(({units} * {_BILLION}D + {billionths}) / {_BILLION}D)"
+        units, billionths, rest = (self._part(part, event_type, until, since) for part in _PARTS[1:])
+        return f"(({units} * {_BILLION}D + {billionths} + {rest} * {1 / _FRACTIONS!r}D) / {_BILLION}D)"
 
 
 def _by_next_bound(events: DataFrame, calendar: Sequence[datetime], offsets: Sequence[int]) -> DataFrame:
@@ -86,15 +91,19 @@ def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -
         earliest_bound = calendar[0] - timedelta(days=max(flows.offsets))
         events = events.where(F.col("event_ts") >= instant(earliest_bound))
     type_number = F.array_position(constant_array(flows.event_types, "string"), F.col("event_type"))
+    left_over = f"if(abs(value) < {_COARSE_VALUES}, value - (rint(value) * {_BILLION}D + billionths) / {_BILLION}D, 0D)"
     return (
         _by_next_bound(events, calendar, flows.offsets)
         .withColumn("value", finite_or_zero("event_value"))
+        .withColumn("billionths", F.expr(f"rint((value - rint(value)) * {_BILLION}D)"))
         .groupBy("account_id", "_day", type_number.alias("_type"))
         .agg(
             F.expr("count(*) AS events"),
             F.expr("sum(rint(value)) AS units"),
-            F.expr(f"sum(bigint(rint((value - rint(value)) * {_BILLION}D))) AS billionths"),
+            F.expr("sum(bigint(billionths)) AS billionths"),
+            F.expr(f"sum(bigint(rint({left_over} * {_BILLION * _FRACTIONS}D))) AS rest"),
         )
+        .withColumn("billionths", F.expr(f"billionths + rest div {_FRACTIONS}"))
         .selectExpr(
             "account_id",
             "_day",
@@ -102,6 +111,7 @@ def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -
             "double(events) AS _events",
             f"units + billionths div {_BILLION} AS _units",
             f"double(billionths % {_BILLION}) AS _billionths",
+            f"double(rest % {_FRACTIONS}) AS _rest",
         )
     )
 

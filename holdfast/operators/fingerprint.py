@@ -33,8 +33,8 @@ def digest(*parts: object) -> str:
 
 def with_row_hash(frame: DataFrame) -> DataFrame:
     """Add ``ROW_HASH``, which depends on every value of the row."""
-    # Spark's hash skips nulls, so each value is preceded by its position.
-    cells = ", ".join(f"{position}, {quoted(name)}" for position, name in enumerate(frame.columns))
+    # Spark's hash skips nulls, so each value is preceded by whether it is one.
+    cells = ", ".join(f"isnull({name}), {name}" for name in map(quoted, frame.columns))
     return frame.selectExpr("*", f"xxhash64({cells}) AS {ROW_HASH}")
 
 

@@ -61,7 +61,7 @@ def significance_threshold_approx(spark: SparkSession, folder: str) -> DataFrame
     """The same level estimated from a seeded sample, as training does it."""
     tables = Tables(spark, folder)
     panel, model = tables.panel, tables.model
-    sample = panel.training_sample(training.THRESHOLD_SAMPLE_ROWS)
+    sample = panel.training_sample(panel.settings.threshold_sample_rows or panel.history.rows)
     estimate = training.reason_threshold(sample, model.ensemble, model.version)
     return estimate.selectExpr("model_version", f"{panel.history.rows}L AS training_rows", "threshold")
 

@@ -64,6 +64,7 @@ class Settings:
         scoring_period: what one call list covers; weekly periods run Tuesday through Monday.
         test_folds: number of test periods in a backtest.
         significance_quantile: quantile of absolute contributions a shown reason must exceed.
+        threshold_sample_rows: about how many training rows a stored threshold is taken from; 0 for all.
         max_label_length: longest factor text an export may hold.
         seed: seed of every repeatable draw.
     """
@@ -81,6 +82,7 @@ class Settings:
     scoring_period: str = "weekly"
     test_folds: int = 4
     significance_quantile: float = 0.75
+    threshold_sample_rows: int = 50_000
     max_label_length: int = 255
     seed: int = DEFAULT_SEED
 
@@ -89,8 +91,8 @@ class Settings:
             raise ValueError(f"frequency and scoring_period must be one of {FREQUENCIES}")
         if min(self.horizon_days, self.capacity, self.test_folds, *self.windows_days) < 1:
             raise ValueError("horizon, capacity, folds and windows must be positive")
-        if min(self.confirmation_delay_days, self.min_age_days, self.min_history_days) < 0:
-            raise ValueError("delay, minimum age and minimum history cannot be negative")
+        if min(self.confirmation_delay_days, self.min_age_days, self.min_history_days, self.threshold_sample_rows) < 0:
+            raise ValueError("delay, minimum age, minimum history and sample size cannot be negative")
         if not 0 <= self.significance_quantile <= 1:
             raise ValueError("the significance quantile must lie between 0 and 1")
         if self.embargo_days < self.resolution_days:

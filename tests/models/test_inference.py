@@ -38,6 +38,18 @@ def test_contributions_are_the_exact_shapley_values(seed):
     assert expected_margin(ensemble) == pytest.approx(coalition_worth(ensemble, rows[0], set()))
 
 
+@pytest.mark.parametrize("depth", [13, 70])
+def test_trees_of_any_depth_are_explained_exactly(depth):
+    draw, tree = random.Random(depth), Node(cover=1.0, value=1.0)
+    for level in range(depth):
+        twig = random_tree(draw, min(level, 2))
+        tree = Node(twig.cover + tree.cover, feature=level % 4, threshold=-float(level), left=twig, right=tree)
+    ensemble = TreeEnsemble(FEATURES, 0.0, [tree])
+    rows = [[draw.choice([1.0, 1.0, -1.5, -9.0, math.nan]) for _ in FEATURES] for _ in range(6)]
+    found = Explainer(ensemble, range(len(FEATURES))).contributions(np.array(rows).T)
+    np.testing.assert_allclose(found.T, [shapley_values(ensemble, row) for row in rows], atol=1e-12)
+
+
 def test_trees_survive_their_table_form_in_any_row_order():
     ensemble, _ = random_case(0)
     assert trees_from_rows(reversed(trees_to_rows(ensemble)), FEATURES) == ensemble.trees

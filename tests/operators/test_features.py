@@ -36,7 +36,7 @@ def dirty_events():
             draw.choice(["hot", "hot", "a", "A", None]),
             utc("2025-01-02") + timedelta(days=draw.randrange(250)) + draw.choice(nudges),
             draw.choice([*TYPES, "Login", None]),
-            draw.choice([None, -1.0, 0.1, 0.2, -0.3, 1e6 + 0.07]),
+            draw.choice([None, -1.0, 0.1, 0.2, -0.3, 1e6 + 0.07, 1 / 3, -1 / 7]),
         )
         for _ in range(500)
     ]
@@ -81,6 +81,18 @@ def test_a_window_includes_its_start_and_excludes_t0(spark):
     assert tuples(built.drop("t0", "event_type")) == [("a", 2, 1.5, 110.0, None), ("silent", 0, 1.0, 0.0, 1.0)]
 
 
+def test_tiny_values_and_late_digits_survive_a_sum(spark):
+    values = {"tiny": [4e-10] * 3, "thirds": [1 / 3] * 3, "cancelled": [0.1, 0.2, -0.3], "huge": [1e15 + 0.5, 1e290]}
+    events = journal(spark, [(who, "2025-06-01", "login", value) for who, some in values.items() for value in some])
+    totals = features.with_lifetime_totals(pairs_on_monday(spark, *values), events, [MONDAY], settings=SETTINGS)
+    assert dict(tuples(totals.select("account_id", "sum_login"))) == {
+        "tiny": pytest.approx(1.2e-9, rel=1e-8, abs=0),
+        "thirds": pytest.approx(1, abs=2e-16),
+        "cancelled": 0,
+        "huge": pytest.approx(1e290),
+    }
+
+
 def test_lifetime_totals_stop_strictly_before_the_offset(spark):
     times = ["1999-01-01", "2025-05-02 23:59:59", "2025-05-03", "2025-06-01"]
     events = journal(spark, [("a", time, "login", 2.5) for time in times])

@@ -108,3 +108,4 @@ def test_a_fingerprint_notices_every_change_but_row_order(spark):
     assert digest(rows) == digest(rows[::-1])
     changed = [[(1.0, 0.0), rows[1]], [(None, 1.0), rows[1]], [(1.0, 3.0), (2.0, None)], rows + rows[:1] * 2, []]
     assert len({digest(rows), digest(rows, "a double, c double"), *map(digest, changed)}) == 7
+    assert digest([(None, 1)], "a int, b int") != digest([(1, None)], "a int, b int")
