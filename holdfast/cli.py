@@ -15,7 +15,7 @@ from holdfast.config import Config, load_config
 from holdfast.operators.comparison import summarise_folds
 from holdfast.operators.panel import flow_types_present
 from holdfast.operators.quality import ContractBreach, validate_dataset
-from holdfast.plans import evaluation, preparation, scoring, training
+from holdfast.plans import evaluation, follow_up, preparation, scoring, training
 from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.batches import JsonLines
@@ -94,6 +94,21 @@ def backfill(spark: SparkSession, config: Config, options: Namespace) -> None:
     _call_list_job(spark, config, options).backfill(_exports(spark, config), options.first, options.last)
 
 
+def sheet(spark: SparkSession, config: Config, options: Namespace) -> None:
+    """Print what a caller needs about some accounts as of an exported list, one JSON object each."""
+    dataset = DatasetFolder(spark, config.paths.datasets, config.source).read(missing_ok=True)
+    mapping = read_factor_mapping(spark, config.paths.factor_mapping)
+    sheets = follow_up.look_up_accounts(dataset, _exports(spark, config), mapping, options.date, options.ids)
+    print(*sheets.orderBy("account_id").toJSON().collect(), sep="\n")
+
+
+def outcomes(spark: SparkSession, config: Config, options: Namespace) -> None:
+    """Show the departures that followed each exported list, by risk decile."""
+    exports = _exports(spark, config)
+    judged = follow_up.judge_exports(_dataset(spark, config), exports, config.settings)
+    judged.orderBy("scoring_date", "risk_decile").show(10 * len(exports.dates()))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="holdfast", description=__doc__)
     parser.add_argument("--config", default="holdfast.toml", help="the source's TOML file (default: %(default)s)")
@@ -120,6 +135,11 @@ def _parser() -> ArgumentParser:
     options.add_argument("first", type=date.fromisoformat)
     options.add_argument("last", type=date.fromisoformat)
     options.add_argument("--model", metavar="VERSION", help="default: the source's latest model")
+
+    options = command(sheet)
+    options.add_argument("date", type=date.fromisoformat)
+    options.add_argument("ids", nargs="+", metavar="account_id")
+    command(outcomes)
     return parser
 
 

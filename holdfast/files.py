@@ -62,19 +62,35 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new folder with a fresh name inside ``parent``, removed when the application ends at the latest."""
+class OwnFolder(NamedTuple):
+    """A folder that this run has made, which is the only kind that it ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.name = f"{prefix}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def make(cls, spark: SparkSession, path: str) -> OwnFolder | None:
+        """Make a folder. One that was there already is not ours, and gives None."""
+        file_system, location = _locate(spark, path)
+        return cls(spark, path) if not file_system.exists(location) and file_system.mkdirs(location) else None
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
+        """Make a folder with a fresh name inside ``parent``. It goes when the application ends, at the latest."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return cls(spark, path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        file_system, location = _locate(self.spark, self.path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def folder_name(text: str) -> str:

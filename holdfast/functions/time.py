@@ -6,6 +6,7 @@ through epoch microseconds instead, so a job gives the same answer in any sessio
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
@@ -64,6 +65,21 @@ def each_instant(moments: Sequence[datetime]) -> Column:
     return F.explode(constant_array(map(as_instant, moments), "timestamp"))
 
 
+def each_instant_around(moments: Sequence[datetime], start: Column, end: Column) -> Column:
+    """The same for the moments from ``start`` to ``end``, give or take a day. A null is no limit."""
+    ascending = sorted(map(as_instant, moments))
+    days = [to_micros(moment) // DAY_MICROS for moment in ascending]
+    covered = range(days[0], days[-1] + 2) if days else range(1)
+    passed_by_day = constant_array([bisect_left(days, day) for day in covered], "int")
+
+    def passed(limit: Column, days_later: int, without_limit: int) -> Column:
+        day = F.coalesce(F.floor(F.unix_micros(limit) / DAY_MICROS) + days_later, F.lit(without_limit))
+        return F.get(passed_by_day, F.greatest(F.least(day, F.lit(covered[-1])) - covered[0], F.lit(0)).cast("int"))
+
+    skipped, reached = passed(start, 0, covered[0]), passed(end, 1, covered[-1])
+    return F.explode(F.slice(constant_array(ascending, "timestamp"), skipped + 1, F.greatest(reached - skipped, F.lit(0))))
+
+
 def add_days(timestamp: str, days: int) -> Column:
     """The instant ``days`` times 24 hours after a timestamp column."""
     return F.expr(f"timestamp_micros(unix_micros({timestamp}) + {days * DAY_MICROS})")

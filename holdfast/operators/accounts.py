@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,16 @@ from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import compact_date, utc_midnight
 from holdfast.layouts import ACCOUNTS, CHANNELS, SEGMENTS
 from holdfast.operators.billing import latest_plan
+from holdfast.operators.joins import lookup
 from holdfast.operators.renewals import churn_labels, termination_dates
 from holdfast.operators.screening import Screening
 from holdfast.settings import BillingRules
 
 logger = logging.getLogger(__name__)
 
+# Some accounts, as a list of ids or as a table with an ``account_id`` column.
+AccountIds = Collection[str] | DataFrame
+
 # Member columns that never reach an account: ages are mostly 0 and gender is mostly missing.
 REJECTED_MEMBER_COLUMNS = ("bd", "gender")
 
@@ -53,6 +57,13 @@ def build_accounts(members: DataFrame, transactions: DataFrame, rules: BillingRu
     return screen_members(members, transactions, rules).store_kept()
 
 
+def of_accounts(rows: DataFrame, only: AccountIds | None) -> DataFrame:
+    """The rows of some accounts, or all for None. A list of ids is pushed into the scan, and a table is joined."""
+    if isinstance(only, DataFrame):
+        return lookup(rows, only.select("account_id").distinct(), "account_id", "left_semi").select(*rows.columns)
+    return rows if only is None else rows.where(F.col("account_id").isin(sorted(set(only))))
+
+
 def contract_spans(accounts: DataFrame) -> DataFrame:
     """One row per non-null id: rows that share it give their earliest start and latest end."""
     return (

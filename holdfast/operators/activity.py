@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import calendar_week
 from holdfast.layouts import EVENT_FAMILIES, FLOW_TYPES, REVENUE_STATE
+from holdfast.operators.accounts import AccountIds, of_accounts
 from holdfast.operators.ordering import running_totals
 
 
@@ -19,10 +20,12 @@ def _attributable(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
     return located.where(F.col("event_type").isin(*event_types))
 
 
-def weekly_activity(events: DataFrame, event_types: Sequence[str] = EVENT_FAMILIES["PRODUCT"]) -> DataFrame:
+def weekly_activity(
+    events: DataFrame, event_types: Sequence[str] = EVENT_FAMILIES["PRODUCT"], only: AccountIds | None = None
+) -> DataFrame:
     """Count and total per account, Monday-to-Sunday week and type. ``events`` may be a stream."""
     return (
-        _attributable(events, event_types)
+        _attributable(of_accounts(events, only), event_types)
         .groupBy("account_id", calendar_week("event_ts").alias("week_start"), "event_type")
         .agg(F.count("*").alias("events"), zero_if_null(F.sum("event_value")).alias("total"))
     )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import constant_array
 from holdfast.functions.numeric import finite_or_zero, zero_if_null
-from holdfast.functions.time import DAY_MICROS, EPOCH, instant, to_micros
+from holdfast.functions.time import DAY_MICROS, EPOCH, to_micros
+from holdfast.operators.journal_index import events_before, events_from, events_of_types
 from holdfast.session import expansion_tasks
 
 # Values are summed as whole units, whole billionths, and the rest in whole binary fractions of those,
@@ -78,18 +79,17 @@ def _by_next_bound(events: DataFrame, calendar: Sequence[datetime], offsets: Seq
     eve = to_micros(calendar[0]) + (bounds[0] - 1) * DAY_MICROS
     days_passed = F.expr(f"int(greatest(unix_micros(event_ts) - {eve}, 0) div {DAY_MICROS})")
     return (
-        events.where("account_id IS NOT NULL")
-        .where(F.col("event_ts") < instant(calendar[0] + timedelta(days=bounds[-1])))
+        events_before(events, calendar[0] + timedelta(days=bounds[-1]))
+        .where("account_id IS NOT NULL")
         .withColumn("_day", F.get(constant_array(by_day, "int"), days_passed))
     )
 
 
 def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -> DataFrame:
     """The count and sum of each account, bound and ``_type``, which numbers the types from 1."""
-    events = events.where(F.col("event_type").isin(*flows.event_types))
+    events = events_of_types(events, *flows.event_types)
     if not flows.lifetime:
-        earliest_bound = calendar[0] - timedelta(days=max(flows.offsets))
-        events = events.where(F.col("event_ts") >= instant(earliest_bound))
+        events = events_from(events, calendar[0] - timedelta(days=max(flows.offsets)))
     type_number = F.array_position(constant_array(flows.event_types, "string"), F.col("event_type"))
     left_over = f"if(abs(value) < {_COARSE_VALUES}, value - (rint(value) * {_BILLION}D + billionths) / {_BILLION}D, 0D)"
     return (
@@ -118,7 +118,7 @@ def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -
 
 def _state_cells(events: DataFrame, state_type: str, calendar: Sequence[datetime]) -> DataFrame:
     """The last value before each instant; the largest one when several share the last moment."""
-    readings = events.where(F.col("event_type") == state_type).where("event_value IS NOT NULL")
+    readings = events_of_types(events, state_type).where("event_value IS NOT NULL")
     return (
         _by_next_bound(readings, calendar, [0])
         .groupBy("account_id", "_day")

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import zero_if_null
+from holdfast.functions.time import add_days, instant, utc_midnight
 from holdfast.layouts import FACTOR_COLUMNS
+from holdfast.operators.accounts import AccountIds, contract_spans, of_accounts
 from holdfast.operators.metrics import TIE_TOLERANCE
 from holdfast.operators.ordering import rank_with_tolerance
+from holdfast.settings import Settings
 
 
 def summarise_call_list(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -66,8 +70,9 @@ def factor_coverage(rows: DataFrame) -> DataFrame:
     return per_first_factor.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
-def account_contributions(rows: DataFrame, contributions: DataFrame) -> DataFrame:
+def account_contributions(rows: DataFrame, contributions: DataFrame, only: AccountIds | None = None) -> DataFrame:
     """Each account's contributions, strongest first, marked shown, not_shown or structural."""
+    rows, contributions = of_accounts(rows, only), of_accounts(contributions, only)
     status = (
         F.when(F.array_contains(F.array(*FACTOR_COLUMNS), F.col("label")), "shown")
         .when(F.col("actionable"), "not_shown")
@@ -83,3 +88,30 @@ def account_contributions(rows: DataFrame, contributions: DataFrame) -> DataFram
         "strength_rank",
         status.alias("status"),
     )
+
+
+def call_list_outcomes(
+    rows: DataFrame, accounts: DataFrame, known_until: datetime | None, settings: Settings = Settings()
+) -> DataFrame:
+    """Per ``scoring_date`` and ``risk_decile`` of some lists, the departures that followed and the hits among the calls.
+
+    A date is ``resolved`` once all its departures would be confirmed by ``known_until``. Before that, its
+    ``departures``, ``hits``, ``departure_rate`` and ``cumulative_recall`` are null rather than too low.
+    """
+    resolved = F.lit(False) if known_until is None else add_days("t0", settings.resolution_days) <= instant(known_until)
+    leaves = (F.col("ended_at") > F.col("t0")) & (F.col("ended_at") <= add_days("t0", settings.horizon_days))
+    of_date = Window.partitionBy("scoring_date")
+    recall = F.try_divide(F.sum("departures").over(of_date.orderBy("risk_decile")), F.sum("departures").over(of_date))
+    return (
+        rows.join(contract_spans(accounts), "account_id", "left")
+        .withColumn("t0", utc_midnight("scoring_date"))
+        .groupBy("scoring_date", "risk_decile")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if("is_top_k").alias("calls"),
+            F.every(resolved).alias("resolved"),
+            F.when(F.every(resolved), F.count_if(leaves)).alias("departures"),
+            F.when(F.every(resolved), F.count_if(leaves & F.col("is_top_k"))).alias("hits"),
+        )
+        .withColumns({"departure_rate": F.expr("departures / accounts"), "cumulative_recall": recall})
+    )

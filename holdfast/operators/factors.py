@@ -30,7 +30,8 @@ class Reason(NamedTuple):
     actionable: bool
 
 
-def _worded(mapping: DataFrame) -> DataFrame:
+def worded(mapping: DataFrame) -> DataFrame:
+    """The factor mapping with the columns of :class:`Reason`."""
     return mapping.selectExpr(
         "origin",
         "concat('[', family, '] ', label) AS label",
@@ -42,7 +43,7 @@ def _worded(mapping: DataFrame) -> DataFrame:
 def load_reasons(mapping: DataFrame, origins: Sequence[str]) -> list[Reason]:
     """The reason of each origin, in order. Fails naming every origin that has no label."""
     wanted = F.array_contains(constant_array(origins, "string"), F.col("origin"))
-    found = {row.origin: Reason(*row) for row in _worded(mapping).where(wanted).dropna(subset="label").collect()}
+    found = {row.origin: Reason(*row) for row in worded(mapping).where(wanted).dropna(subset="label").collect()}
     unlabelled = [origin for origin in origins if origin not in found]
     if unlabelled:
         raise ValueError(f"origins without a label: {', '.join(unlabelled)}")
@@ -55,7 +56,7 @@ def mapping_coverage(entries: DataFrame, mapping: DataFrame) -> DataFrame:
         entries.select("model_version", F.explode("feature_names").alias("feature"))
         .groupBy("model_version", origin_column("feature").alias("origin"))
         .agg(F.count("*").alias("features"))
-        .join(_worded(mapping).withColumn("mapped", F.lit(True)), "origin", "left")
+        .join(worded(mapping).withColumn("mapped", F.lit(True)), "origin", "left")
         .select("model_version", "origin", "features", "mapped", "label", "actionable")
         .fillna(False)
     )

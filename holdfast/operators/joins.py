@@ -20,6 +20,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is estimated to lie within the session's broadcast limit."""
+    return estimated_bytes(frame) <= _broadcast_limit(frame.sparkSession)
+
+
 def hot_keys(facts: DataFrame, key: str) -> list:
     """The keys that fill over half of an average partition in a sample of rows; the 500 commonest at most."""
     sample = facts.select(key).dropna().sample(_SAMPLED_SHARE, seed=0)
@@ -40,7 +45,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFr
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     spark = facts.sparkSession
-    if estimated_bytes(dimension) <= _broadcast_limit(spark):
+    if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
 
     is_hot = F.col(key).isin(hot_keys(facts, key)) | F.isnull(key)

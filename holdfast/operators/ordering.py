@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.arrays import constant_array
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import LOSSLESS_TIMESTAMPS
+from holdfast.scratch import materialize
 from holdfast.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -150,6 +151,19 @@ def with_row_numbers(
     return numbered.select(*frame.columns, F.expr(f"bigint(_before_rows) + {name} AS {name}"))
 
 
+def with_stored_position(stored: DataFrame, name: str) -> DataFrame:
+    """Number from 1 the rows of a table that was just read from one folder, through its files in order."""
+    file = F.col("_metadata.file_name")
+    place = {
+        "_part": F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("bigint"),
+        "_file": file,
+        "_split": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    located = materialize(stored.withColumns(place | {"_table": F.lit(0)}))
+    return with_row_numbers(located, ["_table"], list(place), name).drop("_table", *place)
+
+
 def running_totals(frame: DataFrame, keys: Sequence[str], step: str, amounts: Mapping[str, Column]) -> DataFrame:
     """One row per group and distinct value of the column ``step``, with each amount summed up to it."""
     sliced = _sliced_with_carry(frame, keys, [step], amounts)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.feature_names import event_type_of, feature_names
 from holdfast.functions.numeric import uniform_draw
-from holdfast.functions.time import add_days, as_instant, calendar_between, each_instant, from_micros
+from holdfast.functions.time import add_days, as_instant, calendar_between, each_instant_around
 from holdfast.operators.features import with_features, with_revenue
 from holdfast.operators.folds import DateRange, Fold, count_by_date, temporal_folds
 from holdfast.operators.joins import lookup
+from holdfast.operators.journal_index import JournalIndex, Span, journal_span
 from holdfast.scratch import materialize
 from holdfast.settings import Settings
 
@@ -29,32 +30,37 @@ class Panel:
 
     Only an account's start and end are taken from the account table. Its other columns describe
     it at extraction time, and would leak the future into past dates.
+
+    With the ``index`` of a stored journal, only the months that the features reach back to are read.
     """
 
-    def __init__(self, accounts: DataFrame, events: DataFrame, settings: Settings = Settings()) -> None:
+    def __init__(
+        self, accounts: DataFrame, events: DataFrame, settings: Settings = Settings(), index: JournalIndex | None = None
+    ) -> None:
         self.accounts = accounts
         self.events = events
         self.settings = settings
         self.features = feature_names(settings.flow_types, settings.windows_days)
+        self._index = index
+        self._prunable_events = index.partitioned if index else events
 
     def with_accounts(self, accounts: DataFrame) -> Panel:
         """The same journal and calendar with another account table."""
-        other = Panel(accounts, self.events, self.settings)
-        other._journal_span = self._journal_span
+        other = Panel(accounts, self.events, self.settings, self._index)
+        other.journal_span = self.journal_span
         return other
 
     @cached_property
-    def _journal_span(self) -> tuple[datetime, datetime] | None:
-        extremes = self.events.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))")
-        first, last = extremes.first()
-        return None if first is None else (from_micros(first), from_micros(last))
+    def journal_span(self) -> Span | None:
+        """The journal's first and last instant, if it has any."""
+        return self._index.span if self._index else journal_span(self.events)
 
     @cached_property
     def calendar(self) -> list[datetime]:
         """The observation instants, from the minimum history through the journal's last event."""
-        if self._journal_span is None:
+        if self.journal_span is None:
             return []
-        first, last = self._journal_span
+        first, last = self.journal_span
         start = first + timedelta(days=self.settings.min_history_days)
         anchor = start.date() if self.settings.observe_at_midnight else start
         return [t0 for t0 in calendar_between(anchor, last, self.settings.frequency) if t0 >= start]
@@ -63,7 +69,7 @@ class Panel:
     def labelled_calendar(self) -> list[datetime]:
         """The observation instants whose outcomes are all confirmed by the end of the journal."""
         wait = timedelta(days=self.settings.resolution_days)
-        return [t0 for t0 in self.calendar if t0 <= self._journal_span[1] - wait]
+        return [t0 for t0 in self.calendar if t0 <= self.journal_span[1] - wait]
 
     @property
     def scoring_instant(self) -> datetime:
@@ -75,9 +81,10 @@ class Panel:
     @cached_property
     def _lifespans(self) -> DataFrame:
         """Per id, its earliest start, its latest end and its first event, in a single shuffle."""
+        sightings = self._index.first_events if self._index else self.events.select("account_id", "event_ts")
         return (
             self.accounts.select("account_id", "started_at", "ended_at")
-            .unionByName(self.events.select("account_id", "event_ts"), allowMissingColumns=True)
+            .unionByName(sightings, allowMissingColumns=True)
             .where("account_id IS NOT NULL")
             .groupBy("account_id")
             .agg(
@@ -93,9 +100,10 @@ class Panel:
             "old_enough_at": add_days("started_at", self.settings.min_age_days),
             "confirmed_gone_at": add_days("ended_at", self.settings.confirmation_delay_days),
         }
+        lifespan = F.greatest("old_enough_at", "first_seen"), F.col("confirmed_gone_at")
         return (
             self._lifespans.withColumns(milestones)
-            .withColumn("t0", each_instant(self.calendar if calendar is None else calendar))
+            .withColumn("t0", each_instant_around(self.calendar if calendar is None else calendar, *lifespan))
             .where("t0 >= old_enough_at AND t0 > first_seen AND (ended_at IS NULL OR t0 < confirmed_gone_at)")
             .select("account_id", "t0", "started_at", "ended_at")
         )
@@ -114,14 +122,14 @@ class Panel:
 
     def labelled_grid(self) -> DataFrame:
         """``account_id``, ``t0``, ``y`` and ``mrr``, the revenue in force or 0 when unknown."""
-        priced = with_revenue(self.labelled_pairs(), self.events, self.labelled_calendar)
+        priced = with_revenue(self.labelled_pairs(), self._prunable_events, self.labelled_calendar)
         return priced.selectExpr("account_id", "t0", "y", "coalesce(revenue, 0D) AS mrr")
 
     def _with_features(self, pairs: DataFrame, calendar: Sequence[datetime], needed: Sequence[str] | None) -> DataFrame:
         in_use = {event_type_of(name) for name in needed or self.features}
         flow_types = tuple(event_type for event_type in self.settings.flow_types if event_type in in_use)
         settings = replace(self.settings, flow_types=flow_types)
-        return with_features(pairs.drop("ended_at"), self.events, calendar, settings)
+        return with_features(pairs.drop("ended_at"), self._prunable_events, calendar, settings)
 
     def training_set(
         self, calendar: Sequence[datetime] | None = None, needed: Sequence[str] | None = None
@@ -173,6 +181,8 @@ class Panel:
     @cached_property
     def history(self) -> DateRange:
         """The dates of the labelled grid, with their numbers of rows and positives."""
+        # Whoever counts the grid goes on to build it, so the lifespans are stored for both.
+        self._lifespans = materialize(self._lifespans)
         return count_by_date(self.labelled_pairs())
 
     @cached_property

@@ -1,4 +1,4 @@
-"""What a caller may know about accounts on the scoring date, for all accounts at once."""
+"""What a caller may know about accounts on the scoring date, for all accounts or for ``only`` some."""
 
 from __future__ import annotations
 
@@ -10,23 +10,19 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import nulls_last, zero_if_null
 from holdfast.functions.time import as_instant, instant, utc_date
 from holdfast.layouts import EVENT_FAMILIES, JOURNAL
-from holdfast.operators.accounts import contract_spans
-from holdfast.operators.joins import lookup
+from holdfast.operators.accounts import AccountIds, contract_spans, of_accounts
 from holdfast.operators.ordering import with_row_numbers
 
 ACTIVE_DAYS_WINDOW = 30
 RECENT_FINANCE_EVENTS = 15
 
 
-def known_before(events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None) -> DataFrame:
-    """The events with an id strictly before the cutoff; ``only`` lists the ``account_id`` to keep."""
-    known = events.where("account_id IS NOT NULL").where(F.col("event_ts") < instant(cutoff))
-    if only is None:
-        return known
-    return lookup(known, only.select("account_id").distinct(), "account_id", "left_semi")
+def known_before(events: DataFrame, cutoff: date | datetime, only: AccountIds | None = None) -> DataFrame:
+    """The events with an id strictly before the cutoff."""
+    return of_accounts(events.where("account_id IS NOT NULL").where(F.col("event_ts") < instant(cutoff)), only)
 
 
-def account_history(events: DataFrame, cutoff: date | datetime, only: DataFrame | None = None) -> DataFrame:
+def account_history(events: DataFrame, cutoff: date | datetime, only: AccountIds | None = None) -> DataFrame:
     """Each account's events before the cutoff, numbered in time order by ``seq``."""
     order = ["event_ts", *nulls_last("event_type"), *nulls_last(F.negative("event_value"))]
     known = known_before(events.select(*JOURNAL.columns), cutoff, only)
@@ -60,12 +56,14 @@ def _last_invoices(known: DataFrame) -> DataFrame:
     )
 
 
-def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | datetime) -> DataFrame:
+def account_profiles(
+    accounts: DataFrame, events: DataFrame, cutoff: date | datetime, only: AccountIds | None = None
+) -> DataFrame:
     """One line per account: tenure, last login, last invoice and the warnings that it has given."""
     cutoff = as_instant(cutoff)
-    known, today = known_before(events, cutoff), F.lit(cutoff.date())
+    known, today = known_before(events, cutoff, only), F.lit(cutoff.date())
     return (
-        contract_spans(accounts)
+        contract_spans(of_accounts(accounts, only))
         .join(_habits(known, cutoff), "account_id", "left")
         .join(_last_invoices(known), "account_id", "left")
         .select(
@@ -83,7 +81,9 @@ def account_profiles(accounts: DataFrame, events: DataFrame, cutoff: date | date
     )
 
 
-def recent_finance_events(events: DataFrame, cutoff: date | datetime, limit: int = RECENT_FINANCE_EVENTS) -> DataFrame:
+def recent_finance_events(
+    events: DataFrame, cutoff: date | datetime, limit: int = RECENT_FINANCE_EVENTS, only: AccountIds | None = None
+) -> DataFrame:
     """Each account's latest finance events before the cutoff, numbered by ``recency``.
 
     Spark applies the limit in every map task, so a busy account is not shuffled whole.
@@ -92,7 +92,7 @@ def recent_finance_events(events: DataFrame, cutoff: date | datetime, limit: int
         F.desc("event_ts"), "event_type", F.desc_nulls_last("event_value")
     )
     return (
-        known_before(events, cutoff)
+        known_before(events, cutoff, only)
         .where(F.col("event_type").isin(*EVENT_FAMILIES["FINANCE"]))
         .withColumn("recency", F.row_number().over(latest_first))
         .where(F.col("recency") <= limit)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.time import instant, utc_date
 from holdfast.layouts import ACCOUNTS, CALL_LIST, FACTOR_COLUMNS, JOURNAL, Layout
 from holdfast.operators.journal import with_contract
+from holdfast.operators.ordering import sort_key, with_stored_position
+from holdfast.operators.ranking import call_order
 from holdfast.scratch import materialize
 from holdfast.session import small_table
 from holdfast.settings import Settings
@@ -231,3 +233,33 @@ def check_call_list(rows: DataFrame, settings: Settings = Settings(), blocking:
     if blocking:
         _block_on(report, "the call list")
     return report
+
+
+def check_call_list_order(stored: DataFrame, blocking: bool = False) -> DataFrame:
+    """One row on whether the ranks of a list, as just read from its files, follow those files and the scores.
+
+    ``misplaced`` counts the rows whose rank is not their position, and ``inversions`` the ranks whose row
+    belongs after that of the next rank. With ``blocking``, either raises :class:`ContractBreach`.
+    """
+    rows = with_stored_position(stored, "position").select("position", "priority_rank", sort_key(call_order()).alias("key"))
+    # Each row stands in for its own rank, and as the successor of the rank before.
+    by_rank = (
+        rows.selectExpr("*", "stack(2, priority_rank, true, priority_rank - 1, false) AS (rank, is_own)")
+        .withColumn("astray", F.expr("if(is_own AND NOT priority_rank <=> position, position, NULL)"))
+        .groupBy("rank")
+        .agg(
+            F.count_if("is_own").alias("rows"),
+            F.count("astray").alias("misplaced"),
+            F.min("astray").alias("first_misplaced"),
+            F.expr("max(key) FILTER (WHERE is_own) > min(key) FILTER (WHERE NOT is_own) AS is_inverted"),
+        )
+    )
+    report = by_rank.selectExpr(
+        "coalesce(sum(rows), 0) AS row_count",
+        "coalesce(sum(misplaced), 0) AS misplaced",
+        "min(first_misplaced) AS first_misplaced",
+        "count_if(is_inverted AND rank IS NOT NULL) AS inversions",
+    ).withColumn("passed", F.expr("misplaced + inversions = 0"))
+    if blocking:
+        _block_on(report.unpivot([], ["misplaced", "inversions"], "invariant", "violations"), "the call list")
+    return report

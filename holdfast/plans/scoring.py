@@ -19,10 +19,9 @@ from holdfast.models.registry import SavedModel
 from holdfast.operators import factors
 from holdfast.operators.call_list import summarise_call_list
 from holdfast.operators.fingerprint import ROW_HASH, digest, hash_totals, with_row_hash
-from holdfast.operators.panel import Panel
 from holdfast.operators.quality import check_call_list
 from holdfast.operators.ranking import of_scoring_date, with_priority
-from holdfast.scratch import materialize
+from holdfast.scratch import materialize, releases_scratch
 from holdfast.session import concurrently
 from holdfast.settings import Settings
 from holdfast.sources.batches import Batch, BatchIdentity
@@ -144,7 +143,7 @@ class CallListJob:
         """
         model = self.model
         reasons = factors.load_reasons(self.mapping, model.origins)
-        panel = Panel(self.dataset.accounts, self.dataset.events, self.settings)
+        panel = self.dataset.panel(self.settings)
         instants = sorted({as_instant(moment) for moment in moments or [panel.scoring_instant]})
 
         inputs = with_row_hash(panel.scoring_set(instants, model.features))
@@ -153,6 +152,7 @@ class CallListJob:
         identities = _identities(stored, [moment.date() for moment in instants], model)
         return ScoredAccounts(stored, identities, model, reasons, self.settings)
 
+    @releases_scratch
     def export(self, exports: ExportFolder, scoring_date: date | datetime | None = None) -> Batch:
         """Export one date's call list, and return it as stored.
 
@@ -163,10 +163,12 @@ class CallListJob:
 
         Raises:
             ContractBreach: if the list breaks the export contract; nothing is written then.
+            ValueError: if no date is given and the journal is too short for any; nor is anything written then.
         """
         [stored] = self.score(None if scoring_date is None else [scoring_date]).export(exports)
         return stored
 
+    @releases_scratch
     def backfill(self, exports: ExportFolder, first: date, last: date) -> DataFrame:
         """Export the lists of every observation day from ``first`` through ``last``, and return them.
 

@@ -14,6 +14,7 @@ from holdfast.functions.time import utc_date
 from holdfast.layouts import FACTOR_COLUMNS
 from holdfast.operators import call_list
 from holdfast.operators.ranking import with_priority
+from holdfast.plans.follow_up import judge_exports
 from holdfast.plans.scoring import ScoredAccounts
 from holdfast.queries.tables import BUSINESS, SCORING_DATE, Tables
 from holdfast.scratch import materialize, scratch_folder
@@ -27,6 +28,8 @@ SAVED_SEARCHES = {
     "literal": {"text": "."},
 }
 
+QUARTER_START = date(2026, 1, 5)
+
 # Two recent Mondays, and one from before the journal that gives an empty batch.
 CATALOG_DATES = (date(2026, 3, 23), SCORING_DATE, date(2020, 1, 6))
 
@@ -126,9 +129,17 @@ def export_catalog(spark: SparkSession, folder: str, days: Sequence[date] = CATA
 def call_list_backfill(
     spark: SparkSession,
     folder: str,
-    first: date = date(2026, 1, 5),
+    first: date = QUARTER_START,
     last: date = SCORING_DATE,
     export_root: str | None = None,
 ) -> DataFrame:
     """The stored call lists of a whole quarter of past Mondays."""
     return Tables(spark, folder).call_list_job().backfill(_export_folder(spark, export_root), first, last)
+
+
+def call_list_outcomes(spark: SparkSession, folder: str, export_root: str | None = None) -> DataFrame:
+    """Departures and hits per risk decile of the lists under ``export_root``; by default, of a backfilled quarter."""
+    tables, exports = Tables(spark, folder), _export_folder(spark, export_root)
+    if export_root is None:
+        tables.call_list_job().backfill(exports, QUARTER_START, SCORING_DATE)
+    return judge_exports(tables.business, exports)

@@ -13,7 +13,7 @@ from holdfast.models.boosting import FULL_GRID, QUICK_GRID, Boosting
 from holdfast.operators import comparison
 from holdfast.plans import evaluation, training
 from holdfast.queries.tables import BUSINESS, Tables
-from holdfast.scratch import scratch_folder
+from holdfast.scratch import releases_scratch, scratch_folder
 from holdfast.session import small_table
 from holdfast.sources.reports import Report
 
@@ -40,6 +40,7 @@ def leaderboard(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> Da
     return comparison.leaderboard(summary)
 
 
+@releases_scratch
 def family_ablation(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """Per fold, the gain from trees over a linear model and from all data over finance data."""
     boosted = scorers.boosted_scorer(grid)
@@ -47,11 +48,13 @@ def family_ablation(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -
     return comparison.family_ablation(run_backtest(Tables(spark, folder).panel, learners).fold_metrics)
 
 
+@releases_scratch
 def logistic_scorer(spark: SparkSession, folder: str) -> DataFrame:
     """The latest test period scored by plain logistic regression."""
     return evaluation.score_last_fold(Tables(spark, folder).panel, scorers.logistic_scorer())[1]
 
 
+@releases_scratch
 def tuned_logistic_scorer(spark: SparkSession, folder: str) -> DataFrame:
     """The latest test period scored by logistic regression with a tuned penalty."""
     panel = Tables(spark, folder).panel
@@ -60,6 +63,7 @@ def tuned_logistic_scorer(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumns({name: F.lit(value) for name, value in chosen.items()})
 
 
+@releases_scratch
 def boosted_scorer(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """The latest test period scored by tuned boosted trees."""
     panel = Tables(spark, folder).panel
@@ -68,16 +72,19 @@ def boosted_scorer(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) ->
     return scored.withColumns({name: F.lit(value) for name, value in chosen.items()})
 
 
+@releases_scratch
 def boosted_grid_search(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """The validation precision and ROC area of all 24 points of the full boosting grid."""
     return evaluation.search_boosting_grid(Tables(spark, folder).panel, grid)
 
 
+@releases_scratch
 def logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The scaling and weights of the logistic model fitted on the whole grid."""
     return evaluation.logistic_weights(Tables(spark, folder).panel)
 
 
+@releases_scratch
 def train_final_model(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
     """Train and store the final model, and describe it in one row as reloaded."""
     tables = Tables(spark, folder)

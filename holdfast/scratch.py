@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.files import TemporaryFolder
+from holdfast.files import OwnFolder
 
 P = ParamSpec("P")
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_JOB_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the running job")
+_JOB_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the running job")
 
 
 @cache
@@ -42,8 +42,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under the shared folder. It lasts until a job releases it or the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    """Make a new folder under the shared folder, which lasts as long as the application."""
+    return OwnFolder.temporary(spark, shared_folder(spark), purpose).path
+
+
+def job_folder(spark: SparkSession, purpose: str) -> str:
+    """The same for intermediate data, which the running job releases as it ends."""
+    folder = OwnFolder.temporary(spark, shared_folder(spark), purpose)
     _JOB_FOLDERS.get([]).append(folder)
     return folder.path
 
@@ -57,14 +62,14 @@ def _files_read(result: object) -> list[str]:
 
 
 def releases_scratch(job: Callable[P, T]) -> Callable[P, T]:
-    """Make a job remove, as it ends or fails, the scratch folders that it made and its result does not read.
+    """Make a job remove, as it ends or fails, the intermediate tables that it made and its result does not read.
 
     The folders that are still read pass to the calling job.
     """
 
     @wraps(job)
     def scoped(*arguments: P.args, **options: P.kwargs) -> T:
-        made: list[TemporaryFolder] = []
+        made: list[OwnFolder] = []
         result = None
         outer = _JOB_FOLDERS.set(made)
         try:
@@ -83,7 +88,7 @@ def releases_scratch(job: Callable[P, T]) -> Callable[P, T]:
 
 
 def store_table(
-    frame: DataFrame, path: str, partition_by: str | None = None, options: Mapping[str, str] | None = None
+    frame: DataFrame, path: str, partition_by: Sequence[str] | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Write a new Parquet table, with any writer ``options``, and return it as read back."""
     frame.write.options(**options or {}).parquet(path, partitionBy=partition_by)
@@ -94,4 +99,4 @@ def materialize(
     frame: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Compute a frame once into a scratch table, for plans that read it several times."""
-    return store_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows", partition_by, options)
+    return store_table(frame, f"{job_folder(frame.sparkSession, 'table')}/rows", partition_by, options)

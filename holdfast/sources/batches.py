@@ -1,7 +1,7 @@
 """A batch, the call list of one date, and the text formats in which it is handed to people.
 
-Both formats are in rank order and cut into files of a million rows, so that each file opens in a
-spreadsheet and is written by a task of its own.
+Lists are written in parallel, as parts in rank order. Joined in the order of their names, the parts of
+either format are one file.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.files import write_text
 from holdfast.layouts import BATCH_IDENTITY, CALL_LIST
+from holdfast.operators.ordering import with_stored_position
+from holdfast.session import small_table
 
 ROWS_PER_FILE = 1_000_000
 
@@ -51,21 +53,30 @@ class BatchFormat(Protocol):
     def write(self, batch: Batch, folder: str) -> None: ...
 
 
-def _in_rank_order(batch: Batch, rows_per_file: int) -> DataFrame:
-    """Partition ``n`` holds the ``n``-th run of ranks, in order."""
-    files = max(1, math.ceil(batch.identity.row_count / rows_per_file))
-    file = F.expr(f"int((priority_rank - 1) div {rows_per_file})")
-    return batch.rows.repartitionById(files, file).sortWithinPartitions("priority_rank")
+def _in_parts(rows: DataFrame, rank: str, row_count: int, rows_per_file: int) -> DataFrame:
+    files = max(1, math.ceil(row_count / rows_per_file))
+    file = F.expr(f"int(greatest({rank} - 1, 0) div {rows_per_file})")
+    return rows.repartitionById(files, file).sortWithinPartitions(rank)
+
+
+def in_rank_order(batch: Batch, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The list with the ``n``-th run of ranks in partition ``n``, in order."""
+    return _in_parts(batch.rows, "priority_rank", batch.identity.row_count, rows_per_file)
 
 
 @dataclass(frozen=True)
 class Spreadsheet:
-    """UTF-8 CSV with CRLF line ends, by default for a spreadsheet that expects decimal commas."""
+    """UTF-8 CSV with CRLF line ends, by default for a spreadsheet that expects decimal commas.
+
+    Only the first part has the byte order mark and the header, unless ``header_per_file`` makes every
+    part a sheet of its own.
+    """
 
     separator: str = ";"
     decimal_mark: str = ","
     byte_order_mark: bool = True
     rows_per_file: int = ROWS_PER_FILE
+    header_per_file: bool = False
 
     def __post_init__(self) -> None:
         if self.separator == self.decimal_mark:
@@ -73,14 +84,16 @@ class Spreadsheet:
 
     def write(self, batch: Batch, folder: str) -> None:
         """Write ``call_list.csv``. An empty batch still gets its header."""
-        cells = _in_rank_order(batch, self.rows_per_file).withColumns(
-            {name: F.translate(F.col(name).cast("string"), ".", self.decimal_mark) for name in _DECIMAL_COLUMNS}
-        )
-        if self.byte_order_mark:
-            cells = cells.withColumnRenamed(cells.columns[0], "\N{BYTE ORDER MARK}" + cells.columns[0])
-        cells.write.csv(
+        names = batch.rows.columns
+        titles = ["\N{BYTE ORDER MARK}" * self.byte_order_mark + names[0], *names[1:]]
+        lines = batch.rows.select(F.col("priority_rank").alias("line"), *[F.col(name).cast("string") for name in names])
+        lines = lines.withColumns({name: F.translate(name, ".", self.decimal_mark) for name in _DECIMAL_COLUMNS})
+        if not self.header_per_file:
+            header = dict(zip(lines.columns, [0, *titles]))
+            lines = lines.union(small_table(lines.sparkSession, [header], lines.schema.toDDL()))
+        _in_parts(lines, "line", batch.identity.row_count, self.rows_per_file).drop("line").toDF(*titles).write.csv(
             f"{folder}/{CALL_LIST.name}.csv",
-            header=True,
+            header=self.header_per_file,
             sep=self.separator,
             lineSep="\r\n",
             escape='"',
@@ -90,25 +103,26 @@ class Spreadsheet:
         )
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The rows typed again, each with its ``line_number`` and its decimal cells as written."""
-        as_written = dict(CALL_LIST.columns) | dict.fromkeys(_DECIMAL_COLUMNS, "string")
-        cells = spark.read.csv(
+        """The rows typed again, each with its counted ``line_number`` and its decimal cells as written."""
+        lines = spark.read.csv(
             f"{folder}/{CALL_LIST.name}.csv",
-            schema=", ".join(f"{name} {kind}" for name, kind in as_written.items()),
-            header=True,
+            schema=", ".join(f"{name} string" for name in CALL_LIST.columns),
+            header=self.header_per_file,
             sep=self.separator,
             escape='"',
             multiLine=True,
             mode="FAILFAST",
         )
-        file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("bigint")
-        line_in_file = F.row_number().over(Window.partitionBy("file").orderBy("position"))
-        numbers = {name: F.translate(name, self.decimal_mark, ".").cast("double") for name in _DECIMAL_COLUMNS}
+        header_lines = 0 if self.header_per_file else 1
+        numbers = {name: F.translate(name, self.decimal_mark, ".") for name in _DECIMAL_COLUMNS}
         return (
-            cells.withColumns({"file": file, "position": F.monotonically_increasing_id()})
-            .withColumn("line_number", F.col("file") * self.rows_per_file + line_in_file)
-            .withColumns({f"{name}_cell": F.col(name) for name in _DECIMAL_COLUMNS} | numbers)
-            .drop("file", "position")
+            with_stored_position(lines, "line")
+            .where(F.col("line") > header_lines)
+            .select(
+                *[numbers.get(name, F.col(name)).cast(kind).alias(name) for name, kind in CALL_LIST.columns.items()],
+                (F.col("line") - header_lines).alias("line_number"),
+                *[F.col(name).alias(f"{name}_cell") for name in _DECIMAL_COLUMNS],
+            )
             .fillna("")
         )
 
@@ -121,7 +135,7 @@ class JsonLines:
 
     def write(self, batch: Batch, folder: str) -> None:
         """Write ``call_list.json`` and ``identity.json``. An empty batch still gets its identity."""
-        _in_rank_order(batch, self.rows_per_file).write.json(f"{folder}/{CALL_LIST.name}.json")
+        in_rank_order(batch, self.rows_per_file).write.json(f"{folder}/{CALL_LIST.name}.json")
         identity = json.dumps(asdict(batch.identity), default=date.isoformat, ensure_ascii=False)
         write_text(batch.rows.sparkSession, f"{folder}/{BATCH_IDENTITY.name}.json", identity)
 

@@ -1,26 +1,34 @@
 """Datasets: an account table and its journal, stored as Parquet in one folder per source.
 
 The two tables are written separately and become visible together, through a *release* that names
-one edition of each::
+one edition of each. The journal is partitioned by month, and the release also holds its time span and
+each account's first event::
 
     <root>/<source>/accounts/<edition>
-    <root>/<source>/account_events/<edition>
-    <root>/<source>/releases/<edition>
+    <root>/<source>/account_events/<edition>/event_month=<yyyyMM>/is_revenue=<0 or 1>
+    <root>/<source>/releases/<edition>/first_events
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.files import exists, folder_name
-from holdfast.functions.time import RESOLUTION_MICROS, truncate
+from holdfast.functions.time import RESOLUTION_MICROS, from_micros, truncate
 from holdfast.layouts import ACCOUNTS, JOURNAL, Layout
-from holdfast.session import concurrently
-from holdfast.settings import Source
+from holdfast.operators.journal_index import PARTITIONS, JournalIndex, with_partitions
+from holdfast.operators.panel import Panel
+from holdfast.scratch import store_table
+from holdfast.session import concurrently, small_table
+from holdfast.settings import Settings, Source
 from holdfast.sources.editions import Edition, current_edition, publish, superseded_editions
 
+_FIRST_EVENTS = "first_events"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -29,6 +37,12 @@ class Dataset:
     source: Source
     accounts: DataFrame
     events: DataFrame
+    index: JournalIndex | None = None
+
+    def panel(self, settings: Settings = Settings()) -> Panel:
+        """The dataset observed on a calendar. An index is only used for the very journal that it describes."""
+        is_indexed = self.index is not None and self.index.events is self.events
+        return Panel(self.accounts, self.events, settings, self.index if is_indexed else None)
 
     def conformed(self, resolution: str = "us") -> Dataset:
         """Only the declared columns, in order, with instants cut to ``s``, ``ms`` or ``us``.
@@ -46,22 +60,46 @@ class Dataset:
         return Dataset(self.source, conform(self.accounts, ACCOUNTS), conform(self.events, JOURNAL))
 
 
+def _open(spark: SparkSession, path: str, stand_in: Layout | None = None, schema: str | None = None) -> DataFrame:
+    """A Parquet table as it is stored. A missing one is an error, or an empty table of the layout ``stand_in``."""
+    if exists(spark, path):
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if stand_in is None:
+        raise FileNotFoundError(f"table {path} is missing")
+    return small_table(spark, [], stand_in.ddl)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, read as ``layout`` declares it or else as it is stored."""
+    """The table ``<folder>/<name>.parquet``, read as ``layout`` declares it or else as it is stored.
+
+    Raises:
+        ValueError: if it lacks a core column of the layout, which would otherwise be read as nulls.
+    """
     path = f"{folder}/{name}.parquet"
-    if not exists(spark, path):
-        raise FileNotFoundError(f"table {name} is missing from {folder}")
-    return (spark.read.schema(layout.ddl) if layout else spark.read).parquet(path)
+    stored = _open(spark, path)
+    if layout is None:
+        return stored
+    if missing := [column for column in layout.core_columns if column not in stored.columns]:
+        raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
+    return stored if stored.dtypes == list(layout.columns.items()) else _open(spark, path, schema=layout.ddl)
+
 
+def delivered_dataset(spark: SparkSession, folder: str, source: Source, missing_ok: bool = False) -> Dataset:
+    """``accounts.parquet`` and ``account_events.parquet`` of a folder, exactly as delivered.
 
-def delivered_dataset(spark: SparkSession, folder: str, source: Source) -> Dataset:
-    """``accounts.parquet`` and ``account_events.parquet`` of a folder, exactly as delivered."""
-    return Dataset(source, *[read_table(spark, folder, table.name) for table in (ACCOUNTS, JOURNAL)])
+    With ``missing_ok``, an absent table reads as empty.
+    """
+    tables = [_open(spark, f"{folder}/{one.name}.parquet", one if missing_ok else None) for one in (ACCOUNTS, JOURNAL)]
+    return Dataset(source, *tables)
 
 
-def clustered(events: DataFrame) -> DataFrame:
-    """Order each task's events by type and time, so that readers can skip most of a file."""
-    return events.sortWithinPartitions("event_type", "event_ts")
+def store_journal(events: DataFrame, path: str) -> DataFrame:
+    """Write a journal in its partitions, and return it as read back with their columns."""
+    stored = store_table(with_partitions(events), path, PARTITIONS)
+    if not stored.inputFiles():
+        # Without rows there is no partition, so one empty file is left to say what the columns are.
+        stored.write.parquet(path, mode="append")
+    return stored
 
 
 class DatasetFolder:
@@ -75,18 +113,31 @@ class DatasetFolder:
         self.events = f"{self.path}/{JOURNAL.name}"
         self.releases = f"{self.path}/releases"
 
-    def release_note(self, accounts: Edition, events: Edition) -> dict[str, list[str]]:
-        """What a release records. Paths are relative, so the folder can be copied elsewhere."""
-        return {"tables": [table.path.removeprefix(f"{self.path}/") for table in (accounts, events)]}
+    def describe_release(self, path: str, accounts: Edition, events: Edition) -> dict[str, Any]:
+        """Store the journal's first events in the release at ``path``, and return what its note records.
+
+        Paths are relative, so the folder can be copied elsewhere.
+        """
+        note = {"tables": [table.path.removeprefix(f"{self.path}/") for table in (accounts, events)]}
+        journal = self.spark.read.parquet(events.path)
+        if dict(journal.dtypes)["event_ts"] != "timestamp":
+            return note
+        extremes = journal.groupBy("account_id").agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+        stored = store_table(extremes, f"{path}/{_FIRST_EVENTS}")
+        return note | {"span_micros": stored.selectExpr("unix_micros(min(first))", "unix_micros(max(last))").first()}
 
     def write(self, dataset: Dataset) -> None:
         """Store both tables unchanged and release them in place of any earlier ones."""
+
+        def write_journal(path: str) -> None:
+            store_journal(dataset.events, path)
+
         writes = [
             lambda: publish(self.spark, self.accounts, dataset.accounts.write.parquet),
-            lambda: publish(self.spark, self.events, clustered(dataset.events).write.parquet),
+            lambda: publish(self.spark, self.events, write_journal),
         ]
         tables = concurrently(self.spark, writes)
-        publish(self.spark, self.releases, lambda _: self.release_note(*tables))
+        publish(self.spark, self.releases, lambda path: self.describe_release(path, *tables))
 
     def release(self) -> Edition:
         """The current release."""
@@ -95,18 +146,27 @@ class DatasetFolder:
             raise FileNotFoundError(f"no dataset has been released in {self.path}")
         return release
 
-    def _released_paths(self) -> list[str]:
-        return [f"{self.path}/{table}" for table in self.release().note["tables"]]
-
-    def read(self, resolution: str = "us") -> Dataset:
-        """The current release, in its declared shape."""
-        paths = self._released_paths()
-        for path in paths:
-            if not exists(self.spark, path):
-                raise FileNotFoundError(f"table {path} is missing")
-        return Dataset(self.source, *map(self.spark.read.parquet, paths)).conformed(resolution)
+    def _table_paths(self, release: Edition) -> list[str]:
+        return [f"{self.path}/{table}" for table in release.note["tables"]]
+
+    def read(self, resolution: str = "us", missing_ok: bool = False) -> Dataset:
+        """The current release, in its declared shape. With ``missing_ok``, whatever is absent reads as empty."""
+        if missing_ok and current_edition(self.spark, self.releases) is None:
+            return Dataset(self.source, *[small_table(self.spark, [], table.ddl) for table in (ACCOUNTS, JOURNAL)])
+        release = self.release()
+        accounts, events = (
+            _open(self.spark, path, layout if missing_ok else None)
+            for path, layout in zip(self._table_paths(release), (ACCOUNTS, JOURNAL))
+        )
+        dataset = Dataset(self.source, accounts, events).conformed(resolution)
+        first, last = release.note.get("span_micros", (None, None))
+        if first is None or resolution != "us":
+            return dataset
+        first_events = _open(self.spark, f"{release.path}/{_FIRST_EVENTS}", schema="account_id string, first timestamp")
+        span = from_micros(first), from_micros(last)
+        return replace(dataset, index=JournalIndex(dataset.events, events, span, first_events.toDF("account_id", "event_ts")))
 
     def superseded_editions(self) -> list[str]:
         """Editions that may be removed. A released table is never among them, even if a newer one exists."""
-        folders, in_use = (self.accounts, self.events, self.releases), self._released_paths()
+        folders, in_use = (self.accounts, self.events, self.releases), self._table_paths(self.release())
         return [path for folder in folders for path in superseded_editions(self.spark, folder) if path not in in_use]

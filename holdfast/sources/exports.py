@@ -17,7 +17,7 @@ from holdfast.operators.call_list import summarise_call_list
 from holdfast.operators.ranking import of_scoring_date
 from holdfast.session import concurrently, small_table
 from holdfast.settings import Source
-from holdfast.sources.batches import Batch, BatchFormat, BatchIdentity, JsonLines, Spreadsheet
+from holdfast.sources.batches import Batch, BatchFormat, BatchIdentity, JsonLines, Spreadsheet, in_rank_order
 from holdfast.sources.editions import current_edition, publish
 
 DEFAULT_COPIES = (Spreadsheet(), JsonLines())
@@ -48,9 +48,18 @@ class ExportFolder:
             return small_table(self.spark, [], layout.ddl)
         return self.spark.read.schema(layout.ddl).parquet(*[_table_path(edition, layout) for edition in editions])
 
-    def _read_contributions(self, editions: Sequence[str]) -> DataFrame:
+    def _load(self, layout: Layout, editions: Sequence[str]) -> DataFrame:
+        """A table of several exports, each of which must have stored exactly the declared columns."""
+        paths = [_table_path(edition, layout) for edition in editions]
+        tables = concurrently(self.spark, [partial(self.spark.read.parquet, path) for path in paths])
+        for path, stored in zip(paths, tables):
+            if stored.columns != list(layout.columns):
+                raise ValueError(f"{path} has the columns {stored.columns}")
+        return self._read(layout, editions)
+
+    def _load_contributions(self, editions: Sequence[str]) -> DataFrame:
         having = [edition for edition in editions if exists(self.spark, _table_path(edition, CONTRIBUTIONS))]
-        return self._read(CONTRIBUTIONS, having)
+        return self._load(CONTRIBUTIONS, having)
 
     def write(self, batch: Batch) -> Batch:
         """Publish a batch, even an empty one, in place of any earlier export of its date.
@@ -58,7 +67,7 @@ class ExportFolder:
         Returns the batch as it is now stored.
         """
         identity = small_table(self.spark, [asdict(batch.identity)], BATCH_IDENTITY.ddl)
-        tables = [(CALL_LIST, batch.rows), (CONTRIBUTIONS, batch.contributions), (BATCH_IDENTITY, identity)]
+        tables = [(CALL_LIST, in_rank_order(batch)), (CONTRIBUTIONS, batch.contributions), (BATCH_IDENTITY, identity)]
 
         def write(edition: str) -> None:
             writes = [partial(table.write.parquet, _table_path(edition, layout)) for layout, table in tables]
@@ -90,28 +99,25 @@ class ExportFolder:
 
     def load(self, day: date) -> Batch:
         """A date's export. It needs its identity and the declared columns, but no contributions."""
-        edition = self.folder_of(day)
-        rows = self.spark.read.parquet(_table_path(edition, CALL_LIST))
-        if rows.columns != list(CALL_LIST.columns):
-            raise ValueError(f"the export of {day} has the columns {rows.columns}")
-        identity = BatchIdentity(*self._read(BATCH_IDENTITY, [edition]).first())
-        return Batch(identity, rows, self._read_contributions([edition]))
+        editions = [self.folder_of(day)]
+        identity = BatchIdentity(*self._load(BATCH_IDENTITY, editions).first())
+        return Batch(identity, self._load(CALL_LIST, editions), self._load_contributions(editions))
 
     def load_rows(self, days: Sequence[date]) -> DataFrame:
         """The call lists of several dates as one table."""
-        return self._read(CALL_LIST, [self.folder_of(day) for day in days])
+        return self._load(CALL_LIST, [self.folder_of(day) for day in days])
 
     def catalog(self) -> DataFrame:
         """One row per exported date: its ``recency``, its identity and what was really stored."""
         days = self.dates()
         editions = [self.folder_of(day) for day in days]
         date_in_path = F.regexp_extract("_metadata.file_path", rf"/({_ISO_DATE})(/[^/]+){{3}}$", 1)
-        contributions = self._read_contributions(editions)
+        contributions = self._load_contributions(editions)
         date_of_file = date_in_path if contributions.inputFiles() else F.lit(None)
         contribution_counts = contributions.groupBy(date_of_file.cast("date").alias("scoring_date")).count()
-        summaries = summarise_call_list(self._read(CALL_LIST, editions), ["scoring_date"])
+        summaries = summarise_call_list(self._load(CALL_LIST, editions), ["scoring_date"])
         return (
-            self._read(BATCH_IDENTITY, editions)
+            self._load(BATCH_IDENTITY, editions)
             .join(summaries, "scoring_date", "left")
             .join(contribution_counts, "scoring_date", "left")
             .select(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.files import list_folder
+from holdfast.files import OwnFolder, list_folder
 from holdfast.layouts import Layout
 from holdfast.session import shuffle_partitions, small_table
 from holdfast.sources.editions import current_edition, publish
@@ -80,6 +81,14 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
                 spark.conf.set(key, value)
 
 
+class _Part(NamedTuple):
+    """The published rows of the batches from ``first`` through ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table in ``folder`` that a stream keeps current, with its progress stored beside it.
@@ -88,6 +97,10 @@ class LiveTable:
     does not grow with the table. A batch that is replayed after a stop replaces its own part, and
     no row is lost or doubled.
 
+    Every ``fan_in`` parts of one size are folded into one of the next, so the parts that a read
+    touches, and the times that a row is rewritten, grow with the logarithm of the number of batches.
+    Folded parts that this run wrote are removed at the following fold, which leaves readers time to finish.
+
     Attributes:
         stream: the streaming rows; of an aggregation, a batch gets the groups that it changed.
         per_batch: batch operators to apply to each batch's rows.
@@ -98,6 +111,12 @@ class LiveTable:
     folder: str
     per_batch: Step = _unchanged
     merge: Step = _unchanged
+    fan_in: int = 8
+    _written: dict[tuple[int, int], OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("it takes at least two parts to fold")
 
     @property
     def _spark(self) -> SparkSession:
@@ -106,8 +125,19 @@ class LiveTable:
     def _part(self, rows: DataFrame, batch: int) -> DataFrame:
         return self.per_batch(rows).withColumn(_BATCH, F.lit(batch).cast("bigint"))
 
+    def _publish(self, first: int, last: int, rows: DataFrame) -> None:
+        folder = f"{self.folder}/batches/{first}" + (f"-{last}" if last > first else "")
+        if made := OwnFolder.make(self._spark, folder):
+            self._written[first, last] = made
+        publish(self._spark, folder, rows.write.parquet)
+
     def _write_part(self, rows: DataFrame, batch: int) -> None:
-        publish(self._spark, f"{self.folder}/batches/{batch}", self._part(rows, batch).write.parquet)
+        self._publish(batch, batch, self._part(rows, batch))
+        completed = 1
+        while (batch + 1) % (completed * self.fan_in) == 0:
+            completed *= self.fan_in
+        if completed > 1:
+            self.compact(since=batch + 1 - completed)
 
     def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"1 minute"``, or only until it is drained.
@@ -125,29 +155,50 @@ class LiveTable:
         with _session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
-    def _merged(self) -> tuple[DataFrame, int]:
-        """The last snapshot merged with every later part, and the number of the last batch in it."""
-        spark = self._spark
-        snapshot = current_edition(spark, f"{self.folder}/snapshot")
-        paths, last = ([snapshot.path], snapshot.note["last_batch"]) if snapshot else ([], -1)
-        for batch in sorted(int(entry.name) for entry in list_folder(spark, f"{self.folder}/batches")):
-            if batch > last and (part := current_edition(spark, f"{self.folder}/batches/{batch}")):
-                paths.append(part.path)
-                last = batch
-        if not paths:
-            return self.merge(self._part(small_table(spark, [], self.stream.schema.toDDL()), last)), last
-        return self.merge(spark.read.parquet(*paths)), last
+    def _folders(self) -> list[_Part]:
+        """The folder of every part that was begun, by first batch and with the longer of two first."""
+        entries = [(entry.name.split("-"), entry.path) for entry in list_folder(self._spark, f"{self.folder}/batches")]
+        begun = [_Part(int(batches[0]), int(batches[-1]), path) for batches, path in entries]
+        return sorted(begun, key=lambda part: (part.first, -part.last))
+
+    def _parts(self) -> list[_Part]:
+        """The fewest published parts that hold every finished batch once."""
+        parts: list[_Part] = []
+        for part in self._folders():
+            if (not parts or part.first > parts[-1].last) and (edition := current_edition(self._spark, part.path)):
+                parts.append(part._replace(path=edition.path))
+        return parts
+
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
+            return self.merge(self._part(small_table(self._spark, [], self.stream.schema.toDDL()), -1))
+        return self.merge(self._spark.read.parquet(*[part.path for part in parts]))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._merged()[0].drop(_BATCH)
+        return self._merged(self._parts()).drop(_BATCH)
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in every file that has arrived so far, and return the table."""
         self.start(state_partitions=state_partitions).awaitTermination()
         return self.read()
 
-    def compact(self) -> None:
-        """Fold the finished batches into a snapshot, so that readers have fewer parts to merge."""
-        rows, last = self._merged()
-        publish(self._spark, f"{self.folder}/snapshot", rows.write.parquet, last_batch=last)
+    def superseded_parts(self) -> list[str]:
+        """Folders that no read needs any more. Those left by earlier runs are for a retention policy to remove."""
+        return [part.path for part in self._superseded(self._parts())]
+
+    def _superseded(self, current: Sequence[_Part]) -> list[_Part]:
+        def is_folded(part: _Part) -> bool:
+            return any(other.first <= part.first <= part.last <= other.last and other[:2] != part[:2] for other in current)
+
+        return list(filter(is_folded, self._folders()))
+
+    def compact(self, since: int = 0) -> None:
+        """Fold the parts from a batch on into one. A running stream does this by itself."""
+        current = self._parts()
+        for first, last, _ in self._superseded(current):
+            if own := self._written.pop((first, last), None):
+                own.remove()
+        folded = [part for part in current if part.first >= since]
+        if len(folded) > 1:
+            self._publish(folded[0].first, folded[-1].last, self._merged(folded))

@@ -94,17 +94,20 @@ def coalition_worth(ensemble: TreeEnsemble, row: Sequence[float], known: set[int
     return ensemble.base_margin + sum(_worth(tree, row, known) for tree in ensemble.trees)
 
 
+def _features_used(node: Node) -> set[int]:
+    return set() if node.is_leaf else {node.feature} | _features_used(node.left) | _features_used(node.right)
+
+
 def shapley_values(ensemble: TreeEnsemble, row: Sequence[float]) -> list[float]:
-    """Each feature's Shapley value, by listing every coalition of the others."""
-    players = len(row)
-
-    def value_of(feature: int) -> float:
-        others = [other for other in range(players) if other != feature]
-        return sum(
-            factorial(size) * factorial(players - size - 1) / factorial(players)
-            * (coalition_worth(ensemble, row, {*group, feature}) - coalition_worth(ensemble, row, set(group)))
-            for size in range(players)
-            for group in combinations(others, size)
-        )
-
-    return [value_of(feature) for feature in range(players)]
+    """Each feature's Shapley value, by listing in each tree every coalition of the others that it uses."""
+    values = [0.0] * len(row)
+    for tree in ensemble.trees:
+        players = _features_used(tree)
+        for feature in players:
+            values[feature] += sum(
+                factorial(size) * factorial(len(players) - size - 1) / factorial(len(players))
+                * (_worth(tree, row, {*group, feature}) - _worth(tree, row, set(group)))
+                for size in range(len(players))
+                for group in combinations(players - {feature}, size)
+            )
+    return values

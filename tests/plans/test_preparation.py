@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 
 from holdfast.layouts import MEMBERS
+from holdfast.operators import joins
 from holdfast.operators.quality import ContractBreach
 from holdfast.plans import preparation, refresh
 from holdfast.settings import BillingRules
 from holdfast.sources.datasets import DatasetFolder
 from tests.samples import SHOP, write_extracts
-from tests.support import billing, table, transaction, tuples, utc
+from tests.support import billing, scratch_folders, session_setting, table, transaction, tuples, utc
 
 
 @pytest.fixture
@@ -32,16 +33,14 @@ def test_a_breach_releases_nothing(spark, tmp_path, prepare):
 
 
 def test_a_restart_keeps_finished_tables_and_a_new_delivery_replaces_them(tmp_path, prepare, monkeypatch):
-    store_table = preparation.store_table
+    store_journal = preparation.store_journal
 
-    def stop_after_writing_the_journal(frame, path):
-        stored = store_table(frame, path)
-        if "event_ts" in frame.columns:
-            raise OSError("stopped")
-        return stored
+    def stop_after_writing_the_journal(events, path):
+        store_journal(events, path)
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(preparation, "store_table", stop_after_writing_the_journal)
+        patch.setattr(preparation, "store_journal", stop_after_writing_the_journal)
         prepare()
     events = prepare().events
     assert events.count() == events.distinct().count() == prepare().events.count() > 0
@@ -51,6 +50,15 @@ def test_a_restart_keeps_finished_tables_and_a_new_delivery_replaces_them(tmp_pa
     assert prepare().accounts.count() == 7
 
 
+def test_looking_for_hot_accounts_parses_no_usage_again_and_no_scratch_is_left(spark, prepare, monkeypatch):
+    sampled, before = [], scratch_folders(spark)
+    monkeypatch.setattr(joins, "hot_keys", lambda facts, key: sampled.extend(facts.inputFiles()) or [])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert not prepare().events.where("event_type = 'login'").isEmpty()
+    assert sampled and all(path.endswith(".parquet") for path in sampled)
+    assert scratch_folders(spark) == before
+
+
 def test_a_sampled_dataset_holds_only_the_drawn_accounts(prepare, caplog):
     with caplog.at_level(logging.INFO, "holdfast"):
         dataset = prepare(sample=preparation.Sample(size=2))

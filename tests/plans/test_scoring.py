@@ -1,5 +1,6 @@
 """The weekly job on a model simple enough to follow by hand."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -8,10 +9,10 @@ import pytest
 from holdfast.operators.quality import ContractBreach
 from holdfast.plans.scoring import CallListJob
 from holdfast.settings import Settings, Source
-from holdfast.sources.datasets import Dataset
+from holdfast.sources.datasets import Dataset, DatasetFolder
 from holdfast.sources.exports import ExportFolder
 from tests.samples import SHOP, factor_mapping, stump_model
-from tests.support import account, accounts, journal, tuples
+from tests.support import account, accounts, journal, scans, scratch_folders, tuples
 
 MONDAY = date(2025, 6, 2)
 EVENTS = [
@@ -70,6 +71,30 @@ def test_a_date_without_eligible_accounts_is_exported_as_empty(job, exports):
     assert exports.load(date(2020, 1, 6)).identity.row_count == 0
 
 
+def test_a_journal_too_short_for_any_monday_needs_a_date(spark, job, exports):
+    short = replace(job, dataset=replace(job.dataset, events=journal(spark, EVENTS[1:3])))
+    with pytest.raises(ValueError, match="too short"):
+        short.export(exports)
+    assert exports.dates() == []
+    assert short.export(exports, MONDAY).identity.row_count == 1
+
+
+def test_a_stored_dataset_is_scored_from_recent_months_alone(spark, job, exports, tmp_path):
+    undated = replace(job.dataset, events=journal(spark, [*EVENTS, ("quiet", None, "login", 1.0)]))
+    folder = DatasetFolder(spark, f"{tmp_path}/datasets", SHOP)
+    folder.write(undated)
+    stored, before = folder.read(), scratch_folders(spark)
+    assert tuples(stored.events) == tuples(undated.events)
+    assert replace(job, dataset=stored).export(exports).identity == job.export(exports).identity
+    assert scratch_folders(spark) == before
+
+    plans = [re.sub(r"#\d+", "", scan) for scan in scans(stored.panel().scoring_set(), "account_events")]
+    revenue, flows = (re.search(r"PartitionFilters: \[(.*?)\]", plan)[1] for plan in plans)
+    assert "is_revenue = 1" in revenue
+    assert all(part in flows for part in ("is_revenue = 0", "event_month >= 202412", "event_month <= 202506"))
+    assert replace(stored, events=journal(spark, [])).panel().calendar == []
+
+
 def test_a_resumed_backfill_keeps_finished_dates_and_redoes_half_written_ones(job, exports, tmp_path):
     alone = job.export(exports, MONDAY)
     (tmp_path / "shop" / "2025-05-26" / "edition-00001-0" / "call_list.parquet").mkdir(parents=True)

@@ -1,5 +1,6 @@
 """Training, onboarding and the command line, on a small made-up population."""
 
+import json
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -11,6 +12,7 @@ from holdfast.cli import main
 from holdfast.config import Config, load_config
 from holdfast.models.boosting import Boosting
 from holdfast.models.registry import Registry
+from holdfast.operators.panel import flow_types_present
 from holdfast.plans.onboarding import bootstrap_source, call_list_from_extracts
 from holdfast.plans.preparation import prepare_dataset
 from holdfast.plans.training import train_final_model
@@ -70,6 +72,17 @@ def test_a_saved_model_scores_the_tables_that_were_already_prepared(spark, tmp_p
     assert len(list(tmp_path.glob("datasets/shop/*/edition-*"))) == 3
 
 
+def test_the_sample_behind_the_threshold_can_be_sized_or_turned_off(spark, work, first_batch, tmp_path):
+    dataset = DatasetFolder(spark, f"{work}/datasets", SHOP).read()
+
+    def threshold(rows):
+        settings = replace(SETTINGS, flow_types=flow_types_present(dataset.events), threshold_sample_rows=rows)
+        outcome = train_final_model(dataset, factor_mapping(spark), str(tmp_path), GRID, settings=settings)
+        return outcome.model.significance_threshold
+
+    assert threshold(20) != threshold(0) == ModelStore(spark, f"{work}/models").load(SHOP).significance_threshold
+
+
 def test_nothing_is_stored_without_both_classes_or_without_labels(spark, work, first_batch, tmp_path):
     dataset, mapping = DatasetFolder(spark, f"{work}/datasets", SHOP).read(), factor_mapping(spark)
     nobody_left = replace(dataset, accounts=dataset.accounts.where(F.isnull("ended_at")))
@@ -87,7 +100,7 @@ def run(spark, tmp_path):
     return lambda *arguments: main(["--config", str(config), *arguments])
 
 
-def test_the_command_line_arrives_at_the_same_model_and_batch(spark, work, first_batch, tmp_path, run):
+def test_the_command_line_arrives_at_the_same_model_and_batch(spark, work, first_batch, tmp_path, run, capsys):
     factor_mapping(spark).write.parquet(f"{tmp_path}/mapping")
     jobs = [("prepare", f"{work}/raw"), ("evaluate", "--baselines-only"), ("train", "--compare"), ("score",)]
     assert [run(*job) for job in [*jobs, ("backfill", "2016-10-03", "2016-10-09")]] == [0] * 5
@@ -99,6 +112,10 @@ def test_the_command_line_arrives_at_the_same_model_and_batch(spark, work, first
     assert [report(name).read("summary").count() for name in ("baselines", "comparison")] == [3, 8]
     assert report("last_period").read("listing").first().source_label == "shop"
 
+    assert (run("outcomes"), run("sheet", "2016-10-03", "m1+/=")) == (0, 0)
+    *shown, sheet = capsys.readouterr().out.splitlines()
+    assert "cumulative_recall" in "".join(shown) and json.loads(sheet)["history_events"] > 0
+
 
 def test_a_delivery_is_accepted_only_when_it_is_valid(spark, tmp_path, run):
     for name, who in (("unsound", "stranger"), ("sound", "a")):

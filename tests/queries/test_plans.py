@@ -2,13 +2,9 @@
 
 import re
 
+from holdfast.layouts import JOURNAL
 from holdfast.queries import features, ingestion, labels, profiles
-from tests.support import physical_plan, session_setting
-
-
-def journal_scans(spark, frame):
-    with session_setting(spark, "spark.sql.maxMetadataStringLength", 10_000):
-        return [line for line in physical_plan(frame).splitlines() if "account_events.parquet" in line]
+from tests.support import physical_plan, scans
 
 
 def test_all_features_come_from_one_sorted_timeline_without_python_or_joins(spark, folder):
@@ -20,12 +16,12 @@ def test_all_features_come_from_one_sorted_timeline_without_python_or_joins(spar
 
 
 def test_scoring_reads_only_recent_flows(spark, folder):
-    [flows] = [scan for scan in journal_scans(spark, features.scoring_set(spark, folder)) if "In(event_type" in scan]
+    [flows] = [scan for scan in scans(features.scoring_set(spark, folder), JOURNAL.name) if "In(event_type" in scan]
     assert "GreaterThanOrEqual(event_ts" in flows and "LessThan(event_ts" in flows
 
 
 def test_eligibility_reads_neither_types_nor_values(spark, folder):
-    [scan] = journal_scans(spark, features.eligible_pairs(spark, folder))
+    [scan] = scans(features.eligible_pairs(spark, folder), JOURNAL.name)
     assert scan.endswith("ReadSchema: struct<account_id:string,event_ts:timestamp>")
 
 

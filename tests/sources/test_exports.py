@@ -55,6 +55,24 @@ def test_long_lists_are_cut_into_files_in_rank_order_and_read_back_exactly(spark
         assert tuples(copy.select(*CALL_LIST.columns)) == tuples(batch.rows)
 
 
+@pytest.mark.parametrize("rows_per_file", [1, 4])
+def test_the_parts_of_a_spreadsheet_join_into_one_file_and_lines_are_counted(spark, tmp_path, rows_per_file):
+    batch = batch_of(spark, AWKWARD_IDS)
+    Spreadsheet().write(batch, f"{tmp_path}/whole")
+    Spreadsheet(rows_per_file=rows_per_file).write(batch, f"{tmp_path}/parts")
+    parts = texts(tmp_path / "parts", "part-*.csv")
+    assert len(parts) > 1 and ["".join(parts)] == texts(tmp_path / "whole", "part-*.csv")
+    lines = Spreadsheet().read(spark, f"{tmp_path}/parts").select("line_number", "account_id")
+    assert tuples(lines) == list(enumerate(AWKWARD_IDS, 1))
+
+
+def test_each_part_can_be_a_sheet_with_its_own_header(spark, tmp_path):
+    sheets = Spreadsheet(rows_per_file=4, header_per_file=True)
+    sheets.write(batch_of(spark, AWKWARD_IDS), str(tmp_path))
+    assert [part.startswith(HEADER) for part in texts(tmp_path, "part-*.csv")] == [True, True]
+    assert tuples(sheets.read(spark, str(tmp_path)).select("line_number", "account_id")) == [*enumerate(AWKWARD_IDS, 1)]
+
+
 def test_an_empty_batch_still_gets_its_header_and_identity(spark, tmp_path):
     batch, exports = batch_of(spark, []), ExportFolder(spark, str(tmp_path), SHOP)
     exports.write(batch)
@@ -76,10 +94,12 @@ def test_exporting_a_date_again_replaces_it_and_leaves_the_others(spark, tmp_pat
 def test_loading_needs_the_identity_and_the_declared_columns_but_no_contributions(spark, tmp_path):
     batch, exports = batch_of(spark, "a"), ExportFolder(spark, str(tmp_path), SHOP, copies=())
     exports.write(replace(batch, rows=batch.rows.drop("score")))
-    with pytest.raises(ValueError, match="has the columns"):
-        exports.load(DAY)
+    exports.write(batch_of(spark, "b", date(2025, 1, 13)))
+    for read in (lambda: exports.load(DAY), lambda: exports.load_rows(exports.dates()), exports.catalog):
+        with pytest.raises(ValueError, match="has the columns"):
+            read()
 
-    [identity] = tmp_path.rglob("identity.parquet")
+    [identity] = tmp_path.rglob(f"{DAY}/*/identity.parquet")
     bare = publish(spark, f"{exports.path}/{DAY}", lambda path: batch.rows.write.parquet(f"{path}/call_list.parquet"))
     with pytest.raises(FileNotFoundError, match="has no identity"):
         exports.load(DAY)

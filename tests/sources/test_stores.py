@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.files import folder_name
+from holdfast.layouts import ACCOUNTS
 from holdfast.operators.fingerprint import table_fingerprint
-from holdfast.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from holdfast.scratch import CHECKPOINT_SETTING, materialize, releases_scratch, shared_folder
+from holdfast.session import concurrently
 from holdfast.settings import Source
 from holdfast.sources import editions
-from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset
+from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset, read_table
 from holdfast.sources.model_store import ModelStore
 from holdfast.sources.reports import REPORT_TABLES, Report
 from tests.samples import SHOP, stump_model
-from tests.support import account, accounts, journal, table, tuples, utc
+from tests.support import account, accounts, journal, scratch_folders, table, tuples, utc
 
 
 def test_scratch_tables_live_in_the_shared_folder(spark):
@@ -23,6 +25,24 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    @releases_scratch
+    def inner():
+        [needless] = concurrently(spark, [lambda: materialize(spark.range(3))])
+        return materialize(needless.union(earlier))
+
+    @releases_scratch
+    def failing():
+        inner()
+        raise OSError("stopped")
+
+    earlier, before = materialize(spark.range(2)), scratch_folders(spark)
+    with pytest.raises(OSError):
+        failing()
+    assert scratch_folders(spark) == before
+    assert inner().count() == 5 and len(scratch_folders(spark) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -75,6 +95,21 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         delivered_dataset(spark, str(tmp_path), SHOP)
 
 
+@pytest.mark.parametrize("events", [[], [("a", None, None, None)]], ids=["empty", "undated"])
+def test_a_journal_without_any_month_is_stored_too(spark, tmp_path, events):
+    folder = DatasetFolder(spark, str(tmp_path), SHOP)
+    folder.write(Dataset(SHOP, accounts(spark), journal(spark, events)))
+    assert tuples(folder.read().events) == events and folder.read().panel().calendar == []
+
+
+def test_a_table_without_a_core_column_is_refused_and_not_read_as_nulls(spark, tmp_path):
+    for lacking in ("seats", "ended_at"):
+        accounts(spark, account("a")).drop(lacking).write.parquet(f"{tmp_path}/{lacking}.parquet")
+    assert read_table(spark, str(tmp_path), "seats", ACCOUNTS).first().seats is None
+    with pytest.raises(ValueError, match="missing.*ended_at"):
+        read_table(spark, str(tmp_path), "ended_at", ACCOUNTS)
+
+
 def test_the_latest_model_goes_by_time_then_version_and_reloads_exactly(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(LookupError):

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.layouts import ACCOUNTS, BILLING, JOURNAL
 from holdfast.queries.definitions import definition, standalone
+from holdfast.scratch import shared_folder
 from holdfast.session import small_table
 
 
@@ -66,6 +67,16 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans(frame: DataFrame, folder_name: str) -> list[str]:
+    """The lines of a plan that read from a folder, with their filters in full."""
+    with session_setting(frame.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
+        return [line for line in physical_plan(frame).splitlines() if "FileScan" in line and f"/{folder_name}" in line]
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("table-*"))
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     before = spark.conf.get(key)

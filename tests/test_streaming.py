@@ -2,11 +2,12 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast.layouts import USAGE
+from holdfast.layouts import USAGE, Layout
 from holdfast.streaming import jobs, tables
 from tests.support import account, accounts, billing, journal, table, transaction, tuples, utc
 
@@ -64,6 +65,32 @@ def test_breach_counts_add_up_across_a_replay_and_a_compaction(spark, tmp_path,
     assert tuples(live.catch_up()) == [("account_exists", date(2025, 1, 1), 2), ("event_ts_not_null", None, 2)]
 
 
+def test_fifty_batches_and_a_stop_during_a_fold_leave_few_parts(spark, tmp_path, feed, monkeypatch):
+    spark.range(0, 50, numPartitions=50).write.parquet(f"{feed.folder}/numbers")
+    publish = tables.publish
+
+    def stop_before_publishing_a_fold(session, folder, write):
+        def write_then_stop(path):
+            write(path)
+            raise OSError("stopped")
+
+        return publish(session, folder, write_then_stop if folder.endswith("/0-15") else write)
+
+    def live():
+        return tables.LiveTable(feed.read(spark, Layout("numbers", {"id": "bigint"})), f"{tmp_path}/out", fan_in=4)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(tables, "publish", stop_before_publishing_a_fold)
+        live().catch_up()
+    assert live().read().count() == 16
+
+    rows = live().catch_up()
+    assert tuples(rows) == [(number,) for number in range(50)]
+    assert {Path(file).parts[-3] for file in rows.inputFiles()} == {"0-15", "16-31", "32-47", "48", "49"}
+    # Seven parts are the stopped run's, and seven wait for the next fold.
+    assert len(live().superseded_parts()) == len(list((tmp_path / "out" / "batches").iterdir())) - 5 == 14
+
+
 def test_a_late_event_updates_its_own_week(spark, tmp_path, feed, arrive, monkeypatch):
     live = jobs.weekly_activity(spark, feed, f"{tmp_path}/out")
     arrive(journal(spark, [("a", "2020-01-06", "login", 1.0), ("a", "2025-01-06", "login", None)]))
