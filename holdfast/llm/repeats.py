@@ -50,7 +50,7 @@ from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
 from holdfast.llm.spill import Workspace
 from holdfast.llm.texts import Texts, string_hashes
 from holdfast.llm.workers import per_worker
-from holdfast.scratch import materialize, releases_scratch, scratch_folder
+from holdfast.scratch import job_folder, materialize, releases_scratch
 
 # A range of consecutive windows of one text. Rows that share an id are told apart by a hash of their text.
 _PLACE = ("doc_id", "variant", "start", "windows")
@@ -97,7 +97,7 @@ class RepeatSearch:
     def workspace(self, spark: SparkSession) -> Workspace:
         if self.spill_folder:
             return Workspace(self.spill_folder, self.memory_bytes)
-        shared = urlsplit(qualified(spark, scratch_folder(spark, "spill")))
+        shared = urlsplit(qualified(spark, job_folder(spark, "spill")))
         return Workspace(shared.path if shared.scheme == "file" else None, self.memory_bytes)
 
 
