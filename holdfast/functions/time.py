@@ -77,7 +77,8 @@ def each_instant_around(moments: Sequence[datetime], start: Column, end: Column)
         return F.get(passed_by_day, F.greatest(F.least(day, F.lit(covered[-1])) - covered[0], F.lit(0)).cast("int"))
 
     skipped, reached = passed(start, 0, covered[0]), passed(end, 1, covered[-1])
-    return F.explode(F.slice(constant_array(ascending, "timestamp"), skipped + 1, F.greatest(reached - skipped, F.lit(0))))
+    length = F.greatest(reached - skipped, F.lit(0))
+    return F.explode(F.slice(constant_array(ascending, "timestamp"), skipped + 1, length))
 
 
 def add_days(timestamp: str, days: int) -> Column:

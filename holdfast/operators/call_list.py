@@ -93,7 +93,7 @@ def account_contributions(rows: DataFrame, contributions: DataFrame, only: Accou
 def call_list_outcomes(
     rows: DataFrame, accounts: DataFrame, known_until: datetime | None, settings: Settings = Settings()
 ) -> DataFrame:
-    """Per ``scoring_date`` and ``risk_decile`` of some lists, the departures that followed and the hits among the calls.
+    """Per ``scoring_date`` and ``risk_decile``, the departures that followed and the hits among the calls.
 
     A date is ``resolved`` once all its departures would be confirmed by ``known_until``. Before that, its
     ``departures``, ``hits``, ``departure_rate`` and ``cumulative_recall`` are null rather than too low.

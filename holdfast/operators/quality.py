@@ -241,7 +241,7 @@ def check_call_list_order(stored: DataFrame, blocking: bool = False) -> DataFram
     ``misplaced`` counts the rows whose rank is not their position, and ``inversions`` the ranks whose row
     belongs after that of the next rank. With ``blocking``, either raises :class:`ContractBreach`.
     """
-    rows = with_stored_position(stored, "position").select("position", "priority_rank", sort_key(call_order()).alias("key"))
+    rows = with_stored_position(stored, "position").withColumn("key", sort_key(call_order()))
     # Each row stands in for its own rank, and as the successor of the rank before.
     by_rank = (
         rows.selectExpr("*", "stack(2, priority_rank, true, priority_rank - 1, false) AS (rank, is_own)")

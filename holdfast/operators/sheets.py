@@ -71,7 +71,11 @@ def account_sheets(
             ["week_start", "event_type"],
             ["week_start", "event_type", "events", "total"],
         ),
-        "finance_events": (recent_finance_events(known, cutoff), ["recency"], ["event_ts", "event_type", "event_value"]),
+        "finance_events": (
+            recent_finance_events(known, cutoff),
+            ["recency"],
+            ["event_ts", "event_type", "event_value"],
+        ),
     }
     parts = [
         rows.select("account_id", "priority_rank", "risk_decile", "is_top_k", "mrr"),

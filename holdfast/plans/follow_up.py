@@ -17,7 +17,7 @@ from holdfast.sources.exports import ExportFolder
 def look_up_accounts(
     dataset: Dataset, exports: ExportFolder, mapping: DataFrame, scoring_date: date, ids: Collection[str]
 ) -> DataFrame:
-    """The sheets of some accounts, as of one date's list. Read the dataset with ``missing_ok`` to do without a table."""
+    """The sheets of some accounts, as of one date's list. A dataset read with ``missing_ok`` will do."""
     batch = exports.load(scoring_date)
     return account_sheets(dataset.accounts, dataset.events, batch.rows, batch.contributions, mapping, scoring_date, ids)
 

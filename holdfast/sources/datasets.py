@@ -162,9 +162,9 @@ class DatasetFolder:
         first, last = release.note.get("span_micros", (None, None))
         if first is None or resolution != "us":
             return dataset
-        first_events = _open(self.spark, f"{release.path}/{_FIRST_EVENTS}", schema="account_id string, first timestamp")
-        span = from_micros(first), from_micros(last)
-        return replace(dataset, index=JournalIndex(dataset.events, events, span, first_events.toDF("account_id", "event_ts")))
+        firsts = _open(self.spark, f"{release.path}/{_FIRST_EVENTS}", schema="account_id string, first timestamp")
+        span, first_events = (from_micros(first), from_micros(last)), firsts.toDF("account_id", "event_ts")
+        return replace(dataset, index=JournalIndex(dataset.events, events, span, first_events))
 
     def superseded_editions(self) -> list[str]:
         """Editions that may be removed. A released table is never among them, even if a newer one exists."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.files import OwnFolder, list_folder
 from holdfast.layouts import Layout
-from holdfast.session import shuffle_partitions, small_table
+from holdfast.session import session_settings, shuffle_partitions, small_table
 from holdfast.sources.editions import current_edition, publish
 
 Step = Callable[[DataFrame], DataFrame]
@@ -65,22 +64,6 @@ def sum_by(*keys: str) -> Step:
     return _per_key(keys, F.sum)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a query starts, which is when it takes its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class _Part(NamedTuple):
     """The published rows of the batches from ``first`` through ``last``."""
 
@@ -152,7 +135,8 @@ class LiveTable:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions or shuffle_partitions(spark))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self._write_part)
-        with _session_settings(spark, settings):
+        # A query takes its own copy of the settings as it starts.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def _folders(self) -> list[_Part]:
@@ -188,10 +172,10 @@ class LiveTable:
         return [part.path for part in self._superseded(self._parts())]
 
     def _superseded(self, current: Sequence[_Part]) -> list[_Part]:
-        def is_folded(part: _Part) -> bool:
-            return any(other.first <= part.first <= part.last <= other.last and other[:2] != part[:2] for other in current)
+        def is_inside(part: _Part, other: _Part) -> bool:
+            return other.first <= part.first and part.last <= other.last and other[:2] != part[:2]
 
-        return list(filter(is_folded, self._folders()))
+        return [part for part in self._folders() if any(is_inside(part, other) for other in current)]
 
     def compact(self, since: int = 0) -> None:
         """Fold the parts from a batch on into one. A running stream does this by itself."""

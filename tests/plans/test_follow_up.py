@@ -17,7 +17,11 @@ from tests.samples import SHOP
 from tests.support import account, accounts, journal, records, scans, table, tuples, utc
 
 DAY = date(2025, 6, 2)
-CONTRIBUTED = [("a", "mrr", "[F] size", 0.9, False), ("a", "login", "[F] use", 0.2, True), ("a", "trend", "[F] use", 0.5, True)]
+CONTRIBUTED = [
+    ("a", "mrr", "[F] size", 0.9, False),
+    ("a", "login", "[F] use", 0.2, True),
+    ("a", "trend", "[F] use", 0.5, True),
+]
 MAPPING = [("mrr", "size", "F", " "), ("login", "use", "F", "train"), ("trend", "use", "F", "ask why")]
 EVENTS = [
     ("a", "2025-05-27", "login", 2.0),
@@ -39,7 +43,8 @@ def listed(spark, ranks_and_scores, day=DAY):
 
 def batch_of(spark, day=DAY):
     rows = listed(spark, [(1, 0.9), (2, 0.5), (3, 0.5), (4, 0.1)], day)
-    return Batch(BatchIdentity("id", day, "v", 0.1, SHOP.label, False, 4), rows, table(spark, CONTRIBUTIONS.ddl, CONTRIBUTED))
+    identity = BatchIdentity("id", day, "v", 0.1, SHOP.label, False, 4)
+    return Batch(identity, rows, table(spark, CONTRIBUTIONS.ddl, CONTRIBUTED))
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +86,8 @@ def test_a_sheet_holds_everything_about_its_account_in_order(dataset, exports):
 def test_a_sheet_needs_neither_tables_nor_contributions(spark, exports, tmp_path):
     absent = delivered_dataset(spark, str(tmp_path), SHOP, missing_ok=True)
     [sheet] = sheets(absent, exports, date(2025, 6, 3), ["a"])
-    assert (sheet["priority_rank"], sheet["history_events"], sheet["contributions"], len(sheet["actions"])) == (1, 0, [], 2)
+    assert (sheet["priority_rank"], sheet["history_events"], sheet["contributions"]) == (1, 0, [])
+    assert len(sheet["actions"]) == 2
     assert DatasetFolder(spark, str(tmp_path), SHOP).read(missing_ok=True).events.isEmpty()
 
 
