@@ -20,6 +20,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_INLINE_WRAPPERS = frozenset("a ins small span".split())
 _ENDS_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
 
 # Tags, roles and words in class names that announce something other than the article.
@@ -79,8 +80,8 @@ def _hint(tag: str, attributes: dict[str, str | None]) -> Hint:
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(style and _HIDDEN_STYLE.search(style))
+    by_style = "style" in attributes and _HIDDEN_STYLE.search(attributes["style"] or "") is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 class LineReader(HTMLParser):
@@ -117,7 +118,8 @@ class LineReader(HTMLParser):
 
         parent, attributes = self._current, dict(attrs)
         hint = _hint(tag, attributes)
-        silent = parent.silent or tag in _NOT_TEXT or _is_hidden(attributes) or (hint is Hint.FURNITURE and not is_block)
+        is_inline_furniture = hint is Hint.FURNITURE and tag in _INLINE_WRAPPERS and not self._open["pre"]
+        silent = parent.silent or tag in _NOT_TEXT or is_inline_furniture or _is_hidden(attributes)
         self._current = element = Element(tag, parent, attributes.get("class") or "", hint, silent, len(self.lines))
         element.block = element if is_block else parent.block
         element.container = element if tag in CONTAINERS else parent.container

@@ -8,6 +8,7 @@ dense cluster lies. Its whole text is kept, so that headings and closing lines a
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,8 +20,13 @@ from holdfast.llm.columns import text_function, utf8, with_fields
 from holdfast.llm.html_lines import HEADINGS, Element, Hint, LineReader
 from holdfast.llm.texts import Texts
 
-_LANDMARK_BONUS = 3
-_HEADLINE_REACH = 4
+# How much the text of a sparse line counts, and that of a container marked as an article or by a main heading.
+_SPARSE_WEIGHT = 0.25
+_LANDMARK_WEIGHT = 3
+
+_HEADLINE_REACH_LINES = 4
+_LABEL_CHARACTERS = 40
+_WHOLE_PAGE = ("html", "body")
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -67,64 +73,72 @@ class _Page:
         hints: dict[Element, Hint] = {}
         for block in self._blocks:
             own, outer = block.hint, hints[block.parent.block] if block.parent else Hint.NONE
-            if own is Hint.HEADER and block.parent.container.tag in ("html", "body"):
+            if own is Hint.HEADER and block.parent.container.tag in _WHOLE_PAGE:
                 own = Hint.FURNITURE
             if own is Hint.FURNITURE and block.tag != "header":
                 held = characters_before[block.end] - characters_before[block.first]
-                if 2 * held > characters_before[-1] and np.ptp(np.searchsorted(landmarks, [block.first, block.end])):
+                has_landmark = bisect_left(landmarks, block.first) < bisect_left(landmarks, block.end)
+                if has_landmark and 2 * held > characters_before[-1]:
                     own = Hint.NONE
             hints[block] = own if own.value > outer.value else outer
         return hints
 
     def _headline(self, region: Element) -> int | None:
-        """The line of the last main heading that lies in a region or shortly before it."""
-        place = np.searchsorted(self._headlines, region.end) - 1
-        return self._headlines[place] if place >= 0 and self._headlines[place] >= region.first - _HEADLINE_REACH else None
+        """The line of the last main heading in a region, or shortly before it unless that is the site's own name."""
+        place = bisect_left(self._headlines, region.end)
+        number = self._headlines[place - 1] if place else None
+        if number is None or number < region.first - _HEADLINE_REACH_LINES:
+            return None
+        above_menu = any(line.link_share > 0.5 for line in self._lines[number : region.first])
+        is_beside = region.parent is not None and self._lines[number].block.container is region.parent.container
+        return None if above_menu and not is_beside else number
 
     def _region(self) -> Element:
-        """The container with most dense text, widened to its article, or to its parent if it is one of several parts."""
+        """The container with most dense text, widened to its article, or to its parent if it is one part of several."""
+        weights = self._characters * np.where(self._dense, 1, _SPARSE_WEIGHT)
         votes: Counter[Element] = Counter()
-        for number in np.flatnonzero(self._dense):
+        for number in np.flatnonzero(weights):
             for share, container in zip((1, 0.5), _enclosing(self._lines[number].block)):
-                votes[container] += share * self._characters[number]
+                votes[container] += share * weights[number]
 
         def strength(container: Element) -> float:
-            is_part = container.tag not in ("html", "body")
-            landmarks = (container.tag in ("article", "main")) + (is_part and self._headline(container) is not None)
-            return votes[container] * _LANDMARK_BONUS**landmarks
+            is_titled = container.tag not in _WHOLE_PAGE and self._headline(container) is not None
+            return votes[container] * _LANDMARK_WEIGHT ** (is_titled + (container.tag == "article"))
 
         core = max(votes, key=strength)
         if article := next((outer for outer in _enclosing(core) if outer.tag == "article"), None):
             return article
-        alike = [other for other in votes if (other.parent, other.tag, other.classes) == (core.parent, core.tag, core.classes)]
-        is_part = len(alike) > 1 and (core.classes or core.tag == "section" or core.end - core.first == 1)
-        return core.parent.container if is_part else core
+        siblings = [(other.tag, other.classes) for other in votes if other.parent is core.parent and other is not core]
+        may_be_part = core.classes or core.tag == "section" or core.end - core.first == 1
+        return core.parent.container if may_be_part and (core.tag, core.classes) in siblings else core
 
     def article(self) -> list[str]:
         if not self._dense.any():
             return []
         region = self._region()
         numbers = range(region.first, region.end)
-        dense = [number for number in numbers if self._dense[number]]
-        in_paragraphs = sum(self._characters[number] for number in dense if self._lines[number].block.tag == "p")
-        uses_paragraphs = 2 * in_paragraphs > self._characters[dense].sum()
+        content = [number for number in numbers if self._characters[number]]
+        in_paragraphs = sum(self._characters[number] for number in content if self._lines[number].block.tag == "p")
+        uses_paragraphs = 2 * in_paragraphs > self._characters[content].sum()
 
         def belongs(number: int) -> bool:
             line, hint = self._lines[number], self._hints[self._lines[number].block]
-            if hint is Hint.FURNITURE or line.block.tag == "h1":
-                return hint is not Hint.FURNITURE
-            if hint is Hint.HEADER and line.block.tag not in HEADINGS:
-                return False
+            if hint is not Hint.NONE or line.block.tag == "h1":
+                return hint is not Hint.FURNITURE and line.block.tag in HEADINGS
             if line.link_share > 0.5:
-                return line.block.tag in HEADINGS | {"p"} and dense[0] <= number <= dense[-1]
-            if region.tag in ("html", "body") and line.block.container is not region:
+                return line.block.tag in HEADINGS | {"p"} and content[0] <= number <= content[-1]
+            if region.tag in _WHOLE_PAGE and line.block.container is not region:
                 return self._dense[number] and not uses_paragraphs
-            # A heading after the last content titles something that was dropped.
-            return number < dense[-1] or line.block.tag not in HEADINGS
+            is_label = line.link_share > 0 or len(line.text) < _LABEL_CHARACTERS
+            return not (uses_paragraphs and is_label and line.block.tag == "div" and line.block is not region)
 
+        kept = [self._lines[number] for number in filter(belongs, numbers)]
+        # A closing heading that was followed by dropped lines was theirs.
+        while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1] is not self._lines[region.end - 1]:
+            kept.pop()
         headline = self._headline(region)
-        above = [headline] if headline is not None and headline < region.first else []
-        return [self._lines[number].text for number in [*above, *filter(belongs, numbers)]]
+        above = [self._lines[headline]] if headline is not None and headline < region.first else []
+        return [line.text for line in above + kept]
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

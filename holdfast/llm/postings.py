@@ -43,7 +43,7 @@ def common_keys(
         keys_of: Gives the keys of a batch, and for each the number of its text.
 
     Returns:
-        Each ``key`` in ascending order, its ``count`` in the sample, and as ``source`` a hash of one text that holds it.
+        Each ``key`` in ascending order, its ``count`` in the sample, and as ``source`` the hash of a text with it.
     """
 
     def sampled(batch: Texts, sources: pa.RecordBatch) -> dict:

@@ -24,9 +24,9 @@ LATIN_PROSE_LIMITS = (
     (128, 0.560, 1.000),
     (256, 0.540, 0.860),
     (512, 0.510, 0.760),
-    (1024, 0.480, 0.700),
-    (2048, 0.450, 0.660),
-    (4096, 0.428, 0.630),
+    (1024, 0.490, 0.700),
+    (2048, 0.458, 0.660),
+    (4096, 0.432, 0.630),
     (8192, 0.408, 0.610),
     (16384, 0.390, 0.600),
     (65536, 0.360, 0.580),

@@ -99,7 +99,8 @@ def host_reputation(
     Returns its ``domain``, ``suffix``, ``n_labelled`` and ``n_bad``, the posterior mean ``bad_rate``, and
     ``bad_rate_low`` and ``bad_rate_high``: one-sided bounds at ``confidence``, from the posterior's variance.
     """
-    hosts = outcomes.groupBy(_host().alias("host")).agg(F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad"))
+    counts = F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad")
+    hosts = outcomes.groupBy(_host().alias("host")).agg(*counts)
     nodes = materialize(hosts.withColumns(_ancestors(F.col("host"), suffixes)))
 
     # Upwards. However many labels a child has, it tells its parent no more than one draw from the prior can.
@@ -109,7 +110,8 @@ def host_reputation(
         children = nodes.withColumn("weight", (strength + 1) / (strength + F.greatest("pages", F.lit(1))))
         steps.append((children, parent, strength))
         pooled = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in ("pages", "bad")]
-        nodes = materialize(children.groupBy(parent).agg(*pooled, *[F.min(name).alias(name) for name in _LEVELS[level + 1 :]]))
+        ancestors = [F.min(name).alias(name) for name in _LEVELS[level + 1 :]]
+        nodes = materialize(children.groupBy(parent).agg(*pooled, *ancestors))
 
     # Downwards, from a uniform prior. A parent's own uncertainty weakens the prior that it hands on.
     nodes = nodes.withColumns({"alpha": 1 + F.col("bad"), "total": 2 + F.col("pages")})

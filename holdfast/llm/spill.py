@@ -58,7 +58,9 @@ class Workspace:
                 file.write(chunk.astype(dtype, copy=False).tobytes())
             size = file.tell()
             file.seek(0)
-            return np.asarray(np.memmap(file, dtype, "r") if self.must_spill(size) else np.frombuffer(file.read(), dtype))
+            if self.must_spill(size):
+                return np.asarray(np.memmap(file, dtype, "r"))
+            return np.frombuffer(file.read(), dtype)
 
 
 class SpillQueue:

@@ -149,7 +149,8 @@ class Encoder:
         """The ids of some strings end to end, and how many each has."""
         ids, lengths = [np.zeros(0, np.uint32)], []
         for step in bounded_slices(np.fromiter(map(len, strings), np.int64), _CHARACTERS_PER_CALL):
-            encoded = [found.ids for found in self._tokenizer.encode_batch_fast(strings[step], add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(strings[step], add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             lengths.extend(map(len, encoded))
         return np.concatenate(ids), np.array(lengths, np.int64)

@@ -59,7 +59,8 @@ def near_duplicate_components(rows: list[tuple], shingle_words: int = 5, percent
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, found) for doc_id, found in sets if doc_id is not None and found]
-    links = [(one, other) for (one, a), (other, b) in combinations(linkable, 2) if 100 * len(a & b) >= percent * len(a | b)]
+    pairs = combinations(linkable, 2)
+    links = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
     labels = smallest_connected({doc_id for doc_id, _ in rows}, links)
     return Counter((doc_id, len(found), labels[doc_id]) for doc_id, found in sets)
 

@@ -14,7 +14,7 @@ from tests.support import physical_plan, records, table
 EITHER_JOIN = pytest.mark.parametrize("limit", [10**6, 0], ids=["broadcast", "shuffled"])
 
 PASSAGE = prose(1, 40)
-ITEMS = [(10, PASSAGE), (9, PASSAGE), (9, PASSAGE), (2, "Two, WORDS!"), (3, None), (4, "?!"), (None, "漢字"), (5, "a " * 30)]
+ITEMS = [(10, PASSAGE), (9, PASSAGE), (9, PASSAGE), (2, "Two, WORDS!"), (3, None), (4, "?!"), (None, "漢字")]
 
 
 def benchmark(spark, items=ITEMS):
@@ -24,9 +24,10 @@ def benchmark(spark, items=ITEMS):
 @EITHER_JOIN
 def test_hits_match_brute_force(spark, limit):
     draw, words = random.Random(0), PASSAGE.split()
-    items = [*ITEMS, *[(20 + size, " ".join(draw.choices("pq", k=size))) for size in range(6, 14)]]
-    texts = [*ODD_TEXTS, "a " * 9, "a " * 500, " ".join(words[:5]), " ".join(words[5:10]), prose(2, 90_000) + " " + PASSAGE]
-    texts += [f"x {'-'.join(words[start : start + size]).upper()} y" for start in range(0, 30, 4) for size in (9, 10, 11)]
+    items = [*ITEMS, (5, "a " * 30), *[(20 + size, " ".join(draw.choices("pq", k=size))) for size in range(6, 14)]]
+    texts = [*ODD_TEXTS, "a " * 9, "a " * 500, " ".join(words[:5]), " ".join(words[5:10])]
+    texts += [f"{prose(2, 90_000)} {PASSAGE}"]
+    texts += [f"x {'-'.join(words[at : at + size]).upper()} y" for at in range(0, 30, 4) for size in (9, 10, 11)]
     texts += [" ".join(draw.choices("pq", k=40)) for _ in range(30)]
     rows = [*enumerate(texts), (0, PASSAGE), (0, PASSAGE), (None, PASSAGE)]
     frame = with_clashing_columns(documents(spark, rows), "n_hit", "contaminated", "size", "row", "item_id")

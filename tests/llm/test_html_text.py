@@ -21,8 +21,9 @@ REMARKS = "".join(f"<div><b>reader</b><p>{prose(20 + number, 70)}</p><a href=#>R
 DESIGNS = {
     "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{TITLE}{BODY}</article></main>"
     f"<aside>{BLURB}</aside><section id=comments>{REMARKS}</section><footer>{BLURB}</footer>",
-    "classes": f"<div class='cookie-notice'>{BLURB}</div><div class='page has-sidebar'><div class=post>{TITLE}{BODY}</div>"
-    f"<div class=rightSidebar>{BLURB}{LINKS}</div></div><div id=footer>{BLURB}</div>",
+    "classes": f"<div class='cookie-notice'>{BLURB}</div><div class='page has-sidebar'>"
+    f"<div class=post>{TITLE}{BODY}</div><div class=rightSidebar>{BLURB}{LINKS}</div></div>"
+    f"<div id=footer>{BLURB}</div>",
     "unnamed": f"<div>{LINKS}</div><div>{BLURB}</div><div><div>{TITLE}{BODY}</div><div>{LINKS}{BLURB}</div></div>"
     f"<div><h3>Readers say</h3>{REMARKS}</div><div>{BLURB}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(PARAGRAPHS)}<td>{BLURB}</table>",
@@ -32,7 +33,10 @@ DESIGNS = {
     "interrupted": f"<article>{TITLE}"
     + BODY.replace("</p>", f"</p><div class=ad>{BLURB}</div><script>'</p>'</script><p hidden>x</p>", 2)
     + f"<h3>More</h3>{LINKS}<form>Your name <button>Send</button></form></article>",
-    "in parts": f"<div>{TITLE}" + "".join(f"<div class=text><p>{text}</p></div>" for text in PARAGRAPHS) + f"</div>{LINKS}",
+    "in parts": f"{LINKS}<div>{TITLE}" + "".join(f"<div class=text><p>{text}</p></div>" for text in PARAGRAPHS),
+    "unnamed advert": f"<main><div>{TITLE}"
+    + BODY.replace("</p>", "</p><div>Advertisement</div>", 1)
+    + f"</div><div>{REMARKS}</div></main>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></form>",
     "unclosed": f"<nav>{LINKS}</nav><article>{TITLE}" + "".join(f"<p><b>{text}<br>" for text in PARAGRAPHS),
 }
@@ -46,13 +50,20 @@ def test_only_the_article_is_kept(design):
 
 def test_text_is_decoded_and_tidied_but_not_cut():
     page = (
-        "<article><h2>Fish &amp; chips</h2><p> One\n\t<i>t</i>wo&nbsp;&#233; <a href=x>a link</a> &lt;b&gt; <!-- no --></p>"
-        f"<ul><li>First<li>Second</ul><blockquote><p>Quoted</p></blockquote><p>{PARAGRAPHS[0]}</p></article>"
+        "<article><h2>Fish &amp; chips</h2><p> One\n\t<i>t</i>wo&nbsp;&#233; <a href=x>a link</a> &lt;b&gt; <!-- no -->"
+        f"</p><ul><li>First<li>Second</ul><blockquote><p>Quoted</p></blockquote><p>{PARAGRAPHS[0]}</p></article>"
     )
     expected = ["Fish & chips", "One two é a link <b>", "First", "Second", "Quoted", PARAGRAPHS[0]]
     assert main_text(page).split("\n") == expected
 
 
+def test_a_short_article_beats_long_remarks_and_a_site_name_is_no_title():
+    assert main_text(f"{LINKS}<article>{TITLE}<p>{prose(1, 25)}</p></article>{LINKS}<div>{REMARKS}</div>") == (
+        f"A title\n{prose(1, 25)}"
+    )
+    assert main_text(f"<div><h1>Site</h1><a href=/>Home</a></div><div>{BODY}</div>") == "\n".join(PARAGRAPHS)
+
+
 def test_smoothing_holds_a_short_line_in_the_dense_cluster():
     ratios = np.array([0, 0, 1, 0, 0, 0, 6, 5, 1, 6, 5, 0, 0, 0.0])
     assert np.flatnonzero(upper_cluster(smooth(ratios, 1.0))).tolist() == [6, 7, 8, 9, 10]

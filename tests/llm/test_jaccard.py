@@ -16,6 +16,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import records, session_setting, table, tuples
 
+SMALL_SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40)
+
 
 def tree_over(sets: list[set], percent: int) -> SignatureTree:
     tokens = np.array([token for members in sets for token in members], np.uint64)
@@ -27,11 +29,11 @@ def numbered(first: int, count: int) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40), st.sampled_from([30, 80, 100]), st.data())
+@given(SMALL_SETS, st.sampled_from([30, 80, 100]), st.data())
 def test_tree_connects_exactly_the_similar_sets(small_sets, percent, data):
     # Large sets among many small ones overflow the bitmaps, so that several tokens share a bit.
     spans = data.draw(st.lists(st.integers(0, 900), max_size=3))
-    sets = [*small_sets, *[set(range(start, start + 2000)) for start in spans], *[{10**6 + alone} for alone in range(60)]]
+    sets = [*small_sets, *[set(range(at, at + 2000)) for at in spans], *[{10**6 + alone} for alone in range(60)]]
     pairs = combinations(enumerate(sets), 2)
     links = [(one, other) for (one, a), (other, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
     classes = tree_over(sets, percent).connect().tolist()
@@ -55,7 +57,8 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 def test_odd_rows_match_brute_force(spark):
     long = prose(0, 60_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "two\n\nWORDS", "two words more", long, edited(long, 1, 900), edited(long, 2, 2500)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "two\n\nWORDS", "two words more"]
+    texts += [long, edited(long, 1, 900), edited(long, 2, 2500)]
     on_threshold = [numbered(0, 12), numbered(0, 14), numbered(100, 11), numbered(100, 13)]
     chain = [numbered(1000 + 8 * step, 104) for step in range(6)]
     rows = [(2**40 - 7 * number, text) for number, text in enumerate([*texts, *on_threshold, *chain])]

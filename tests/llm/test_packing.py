@@ -34,7 +34,8 @@ def test_each_piece_goes_where_the_squares_are_smallest(lengths, opens_freely):
 
 def test_sequences_hold_every_token_once_and_are_nearly_full(spark):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000), *[prose(seed, draw.randint(1, 40)) for seed in range(900)]]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000)]
+    texts += [prose(seed, draw.randint(1, 40)) for seed in range(900)]
     rows = [*enumerate(texts), (None, "no id"), *[(0, "the same row")] * 800]
     frame = with_clashing_columns(documents(spark, rows), "length", "group", "offset", "ids")
     packed = pack_documents(frame, tokenizer_file(WORD_TOKENIZER), capacity=64, group_documents=300)
@@ -44,7 +45,8 @@ def test_sequences_hold_every_token_once_and_are_nearly_full(spark):
     for doc_id, text in rows:
         ids = [*token_ids(WORD_TOKENIZER, text), 0]
         for start in range(0, len(ids), 64):
-            expected[doc_id, start // 64, start, len(ids[start : start + 64]), little_endian(ids[start : start + 64])] += 1
+            own = ids[start : start + 64]
+            expected[doc_id, start // 64, start, len(own), little_endian(own)] += 1
     assert Counter(tuple(piece.values())[:5] for piece in pieces) == expected
 
     sequences = {row["sequence_id"]: row for row in records(assemble_sequences(packed))}

@@ -51,7 +51,8 @@ def test_each_stage_keeps_the_columns_and_drops_its_own_cases(spark, tables):
         counts.append(docs.count())
     assert counts == [9, 6, 6, 5]
     assert {row["doc_id"]: row["text"] for row in records(docs)} == SURVIVORS
-    assert all(row["n_chars"] == len(row["text"]) and row["kept"] == row["n_words"] == "theirs" for row in records(docs))
+    assert all(row["n_chars"] == len(row["text"]) for row in records(docs))
+    assert all(row["kept"] == row["n_words"] == "theirs" for row in records(docs))
 
 
 def test_run_packs_the_survivors_and_leaves_only_its_result(spark, tables):
@@ -59,7 +60,8 @@ def test_run_packs_the_survivors_and_leaves_only_its_result(spark, tables):
     packed = dict.fromkeys(SURVIVORS, b"")
     for piece in records(corpus_pipeline.run(spark, tables).orderBy("piece")):
         packed[piece["doc_id"]] += piece["ids"]
-    assert packed == {doc_id: little_endian([*token_ids(WORD_TOKENIZER, text), 0]) for doc_id, text in SURVIVORS.items()}
+    for doc_id, text in SURVIVORS.items():
+        assert packed[doc_id] == little_endian([*token_ids(WORD_TOKENIZER, text), 0])
     assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
 
 

@@ -1,10 +1,10 @@
 """The ready-made corpus queries, on the shared tables."""
 
-import hashlib
 import html
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 from math import ceil
 
 import numpy as np
@@ -67,9 +67,10 @@ def test_near_duplicate_groups_match_their_sql(spark, folder, sql):
 
 
 def test_repeated_passages_match_brute_force(spark, folder, texts):
+    expected = brute_force.without_repeats(list(texts.items()))
     assert tuples(queries.repeated_passages(spark, folder)) == [
-        (doc_id, row["n_bytes"], row["n_removed"], len(row["removed_spans"]), hashlib.sha256(row["remainder"]).hexdigest())
-        for doc_id, row in brute_force.without_repeats(list(texts.items())).items()
+        (doc_id, row["n_bytes"], row["n_removed"], len(row["removed_spans"]), sha256(row["remainder"]).hexdigest())
+        for doc_id, row in expected.items()
     ]
 
 
@@ -88,7 +89,8 @@ def test_packed_pieces_come_close_to_the_fewest_sequences(spark, folder, texts):
 def test_held_out_languages_are_recognised(spark, folder):
     found = by_id(queries.predicted_languages(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
-    tested = [row for row in stored_rows(spark, folder) if found[row["doc_id"]]["held_out"] and row["text"] and row["lang"]]
+    labelled = [row for row in stored_rows(spark, folder) if row["text"] and row["lang"]]
+    tested = [row for row in labelled if found[row["doc_id"]]["held_out"]]
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in tested]) > 0.98
 
 

@@ -32,7 +32,8 @@ def test_suffixes_and_common_prefixes_match_plain_sorting(spill_folder, piece, c
     order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
     heads = [text[start : start + 12] for start in order]
     assert [start for starts, _ in batches for start in starts] == order
-    assert [size for _, sizes in batches for size in sizes] == [len(commonprefix(two)) for two in zip([b"", *heads], heads)]
+    common = [len(commonprefix(neighbours)) for neighbours in zip([b"", *heads], heads)]
+    assert [size for _, sizes in batches for size in sizes] == common
 
 
 def test_queue_is_stable_across_spills(spill_folder):
@@ -58,7 +59,11 @@ def test_sorting_needs_less_memory_than_the_suffix_array(tmp_path):
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(shard_bytes=3000, common_occurrences=4, memory_bytes=2**17), RepeatSearch(min_bytes=17)],
+    [
+        RepeatSearch(),
+        RepeatSearch(shard_bytes=3000, common_occurrences=4, memory_bytes=2**17),
+        RepeatSearch(min_bytes=17),
+    ],
     ids=["usual", "common anchors and spills", "short windows"],
 )
 def test_removal_matches_brute_force(spark, search):
