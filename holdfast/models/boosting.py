@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
+from pyspark.sql import SparkSession
 
 from holdfast.models.bins import Binning, find_bins
 from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, merge_in_tree
@@ -30,9 +31,10 @@ from holdfast.models.trees import Node, TreeEnsemble
 
 DEFAULT_BINS = 256
 
-# The most rows times features that are copied to a task, at about four bytes each.
-MAX_COPIED_CELLS = 2**25
+# Session setting for the most rows times features that are copied to a task, at about four bytes each.
+MAX_COPIED_CELLS_SETTING = "spark.holdfast.maxCopiedCells"
 
+_DEFAULT_MAX_COPIED_CELLS = 2**25
 _PASSES_PER_CACHE = 20
 _PASSES_PER_CHECKPOINT = 200
 
@@ -250,7 +252,8 @@ def fit_boosted(
         binned = {at: BinnedRows.of(*subset.of(block), bins[at]) for at, subset in enumerate(subsets)}
         return _State(binned, [np.full(len(binned[at].y), subsets[at].base_margin) for at in learnt_from])
 
-    if max(subset.rows * len(subset.columns) for subset in subsets) <= MAX_COPIED_CELLS:
+    limit = int(SparkSession.active().conf.get(MAX_COPIED_CELLS_SETTING, str(_DEFAULT_MAX_COPIED_CELLS)))
+    if max(subset.rows * len(subset.columns) for subset in subsets) <= limit:
         trees = dict(zip(longest, _boost_in_tasks(blocks.map(first_state), sequences)))
     else:
         trees = dict(zip(longest, _boost_in_passes(blocks.map(first_state), sequences, release)))

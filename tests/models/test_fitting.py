@@ -16,6 +16,7 @@ from holdfast.models.logistic import Logistic
 from holdfast.models.scorers import EstimatorScorer, Learner
 from holdfast.models.tuning import Choice, Search, Trial, Tuner
 from holdfast.operators.folds import DateRange, count_by_date
+from holdfast.session import session_settings
 from tests.brute_force import best_split_gain, exact_logistic, pairwise_auc, split_gain, standardised
 from tests.samples import LEARNABLE_FEATURES, learnable_rows, stored
 
@@ -151,10 +152,10 @@ def test_boosting_in_passes_gives_the_same_trees_even_when_every_cache_is_lost(
         return blocks.merge_in_tree(*arguments)
 
     monkeypatch.setattr(boosting, "merge_in_tree", merge_after_a_loss)
-    monkeypatch.setattr(boosting, "MAX_COPIED_CELLS", 0)
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 40)
     cached_before, names = set(context.getPersistentRDDs()), ["boosted", "coarse"]
-    assert fit(training, [CANDIDATES[name] for name in names], past) == [models[name] for name in names]
+    with session_settings(spark, {boosting.MAX_COPIED_CELLS_SETTING: "0"}):
+        assert fit(training, [CANDIDATES[name] for name in names], past) == [models[name] for name in names]
     assert next(passes) == 3 * 15 + 1 and set(context.getPersistentRDDs()) <= cached_before
 
 

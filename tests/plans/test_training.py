@@ -12,10 +12,10 @@ from holdfast.cli import main
 from holdfast.config import Config, load_config
 from holdfast.models.boosting import Boosting
 from holdfast.models.registry import Registry
-from holdfast.operators.panel import flow_types_present
+from holdfast.plans import training
 from holdfast.plans.onboarding import bootstrap_source, call_list_from_extracts
 from holdfast.plans.preparation import prepare_dataset
-from holdfast.plans.training import train_final_model
+from holdfast.plans.training import reason_threshold, train_final_model
 from holdfast.settings import Settings
 from holdfast.sources.datasets import DatasetFolder
 from holdfast.sources.exports import ExportFolder
@@ -72,15 +72,18 @@ def test_a_saved_model_scores_the_tables_that_were_already_prepared(spark, tmp_p
     assert len(list(tmp_path.glob("datasets/shop/*/edition-*"))) == 3
 
 
-def test_the_sample_behind_the_threshold_can_be_sized_or_turned_off(spark, work, first_batch, tmp_path):
-    dataset = DatasetFolder(spark, f"{work}/datasets", SHOP).read()
+def test_the_sample_behind_the_threshold_can_be_sized_or_turned_off(spark, work, first_batch, tmp_path, monkeypatch):
+    dataset, explained = DatasetFolder(spark, f"{work}/datasets", SHOP).read(), []
 
-    def threshold(rows):
-        settings = replace(SETTINGS, flow_types=flow_types_present(dataset.events), threshold_sample_rows=rows)
-        outcome = train_final_model(dataset, factor_mapping(spark), str(tmp_path), GRID, settings=settings)
-        return outcome.model.significance_threshold
+    def counting_rows(rows, *others):
+        explained.append(rows.count())
+        return reason_threshold(rows, *others)
 
-    assert threshold(20) != threshold(0) == ModelStore(spark, f"{work}/models").load(SHOP).significance_threshold
+    monkeypatch.setattr(training, "reason_threshold", counting_rows)
+    for sample_rows in (20, 0):
+        settings = replace(SETTINGS, flow_types=("login",), threshold_sample_rows=sample_rows)
+        model = train_final_model(dataset, factor_mapping(spark), str(tmp_path), GRID, settings=settings).model
+    assert 10 < explained[0] < 30 < explained[1] == model.training_rows
 
 
 def test_nothing_is_stored_without_both_classes_or_without_labels(spark, work, first_batch, tmp_path):
