@@ -2,8 +2,10 @@
 
 1. Documents with the same shingles are reduced to one, so that copies cost nothing further.
 2. One tree over a whole corpus would have every bit set in its upper nodes, so the corpus is cut into
-   *blocks* first. With all shingles in one order, rare ones first, two similar sets share a shingle
-   among the first few of each. The holders of such a shingle join the block of one of them. No link is lost.
+   *blocks* first. With all shingles in one order, rare ones first, two similar sets share several among
+   the leading quarter of each. The holders of a leading shingle join the block of one of them. As one
+   shared shingle would do, each set can spare a few, and leaves the blocks that it met by chance.
+   No link is lost.
 3. Blocks are dealt into *tiles* of bounded size, and a ``SignatureTree`` joins each tile. It yields one
    link per document that it connects, never all pairs.
 4. A block too large for one tile is tiled twice at random, which connects a crowd of near copies in
@@ -21,7 +23,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import HashIndex, binary_array, list_array, offsets_of, owners_of, ranges, run_starts, runs
@@ -41,6 +43,9 @@ _SUMMARY_FIELDS = "n_shingles long, digest binary, rare_lead binary, common_bloc
 _DOCUMENT_WEIGHT = 32
 _SHARED_TILE_FILL = 0.25
 
+# A set can spare one leading shingle for this many of the overlap that it needs.
+_OVERLAP_PER_SPARE = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -90,7 +95,8 @@ class _ShingleOrder:
         """Each set's size and digest, its rare leading shingles, and the blocks of its common leading ones."""
         shingles, owners = shingle_sets(texts, self._similarity.shingle_words)
         sizes = np.bincount(owners, minlength=len(texts))
-        leading = np.minimum(sizes, sizes * (100 - self._similarity.percent) // 100 + 1)
+        overlap = (sizes * self._similarity.percent + 99) // 100
+        leading = np.minimum(sizes, sizes - overlap + 1 + 2 * (overlap // _OVERLAP_PER_SPARE))
 
         places, slots = self._index.find(shingles)
         common = np.bincount(owners[places], minlength=len(texts))
@@ -125,8 +131,9 @@ def _rare_blocks(postings: np.ndarray, percent: int) -> dict:
 
     members = np.flatnonzero(np.repeat(holders > 1, holders))
     members = members[np.lexsort((postings["doc_id"][members], blocks[members]))]
-    members = members[run_starts(blocks[members], postings["doc_id"][members])]
-    return {"block": blocks[members], "doc_id": postings["doc_id"][members], "n_shingles": sizes[members]}
+    firsts, votes = runs(run_starts(blocks[members], postings["doc_id"][members]))
+    members = members[firsts]
+    return {"block": blocks[members], "doc_id": postings["doc_id"][members], "size": sizes[members], "votes": votes}
 
 
 def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,13 +141,24 @@ def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similar
     distinct = summaries.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("n_shingles", "rare_lead")]
     )
-    leading = classes.agg(F.sum(F.col("n_shingles") * (100 - similarity.percent) / 100 + 1)).first()[0] or 0
+    leading_share = 1 - similarity.percent / 100 * (1 - 2 / _OVERLAP_PER_SPARE)
+    postings = classes.agg(F.sum(F.ceil(leading_share * F.col("n_shingles")))).first()[0] or 0
     resolve = partial(_rare_blocks, percent=similarity.percent)
-    fields = "block long, doc_id long, n_shingles long"
-    by_rare = meet_by_key(distinct, _lead_postings, _POSTING, int(leading), resolve, fields)
-    by_common = classes.select(F.explode("common_blocks").alias("block"), "doc_id", "n_shingles")
-    weight = F.max("n_shingles") + _DOCUMENT_WEIGHT
-    return by_rare.union(by_common).groupBy("block", "doc_id").agg(weight.alias("weight"))
+    fields = "block long, doc_id long, size long, votes long"
+    by_rare = meet_by_key(distinct, _lead_postings, _POSTING, postings, resolve, fields)
+    by_common = classes.select(F.explode("common_blocks"), "doc_id", "n_shingles", F.lit(1))
+
+    weakest_first = Window.partitionBy("doc_id", "size").orderBy("votes", "block")
+    spare = F.expr(f"(size * {similarity.percent} + 99) div {100 * _OVERLAP_PER_SPARE}")
+    return (
+        by_rare.union(by_common)
+        .repartition("doc_id")
+        .groupBy("block", "doc_id", "size")
+        .agg(F.sum("votes").alias("votes"))
+        .withColumn("is_needed", F.sum("votes").over(weakest_first) > spare)
+        .where("is_needed")
+        .select("block", "doc_id", (F.col("size") + _DOCUMENT_WEIGHT).alias("weight"))
+    )
 
 
 def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> list[dict]:
@@ -232,7 +250,7 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     summaries = with_fields(texts, text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)("text"))
 
     linkable = "doc_id IS NOT NULL AND n_shingles > 0"
-    sets = materialize(summaries.withColumn("common_blocks", F.array_distinct("common_blocks")).drop("text", "rare_lead"))
+    sets = materialize(summaries.drop("text", "rare_lead"))
     first = F.min(F.struct("doc_id", "n_shingles", "common_blocks"))
     classes = materialize(sets.where(linkable).groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
     nodes = lookup(sets, classes.selectExpr("digest", "doc_id AS first"), "digest", "left")
