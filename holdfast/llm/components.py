@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.steps import store_step
 from holdfast.operators.joins import lookup
-from holdfast.scratch import materialize, releases_scratch
+from holdfast.scratch import releases_scratch
 
 
 def _with_least_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -22,20 +23,22 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 @releases_scratch
-def _contract(edges: DataFrame) -> DataFrame:
-    raised = materialize(_with_least_parent(edges, "parent").selectExpr("node", "coalesce(least, parent) AS parent"))
-    joined = _with_least_parent(raised, "node")
-    return materialize(joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct())
+def _contract(edges: DataFrame, nodes: int) -> DataFrame:
+    raised = _with_least_parent(edges, "parent").selectExpr("node", "coalesce(least, parent) AS parent")
+    joined = _with_least_parent(store_step(raised, nodes), "node")
+    starred = joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
+    return store_step(starred.distinct(), nodes)
 
 
 @releases_scratch
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, nodes: int) -> DataFrame:
     """Each ``node`` that reaches a smaller one over links (``left``, ``right``), with the smallest as ``parent``.
 
-    The number of steps grows with the logarithm of a component's size. Each step is stored in the shared folder.
+    The number of steps grows with the logarithm of a component's size. Each step is stored in the shared
+    folder, in as many files as suit about that many ``nodes``.
     """
     directed = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS parent")
-    edges = materialize(directed.where("node <> parent").distinct())
+    edges = store_step(directed.where("node <> parent").distinct(), nodes)
     while not _are_stars(edges):
-        edges = _contract(edges)
+        edges = _contract(edges, nodes)
     return edges

@@ -31,10 +31,11 @@ from holdfast.llm.columns import fresh_name, map_groups, text_function, utf8, wi
 from holdfast.llm.components import smallest_reachable
 from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
 from holdfast.llm.signature_tree import SignatureTree
+from holdfast.llm.steps import store_step
 from holdfast.llm.texts import NOT_SPACE, Texts, Words, text_batches
 from holdfast.llm.workers import per_worker
 from holdfast.operators.joins import lookup
-from holdfast.scratch import materialize, releases_scratch
+from holdfast.scratch import releases_scratch
 
 _POSTING = np.dtype([TAG, ("doc_id", "<i8"), ("size", "<u4")])
 _SUMMARY_FIELDS = "n_shingles long, digest binary, rare_lead binary, common_blocks array<long>"
@@ -121,7 +122,7 @@ def _lead_postings(batches: Iterator[pa.RecordBatch]) -> Postings:
 
 
 def _rare_blocks(postings: np.ndarray, percent: int) -> dict:
-    """Put the holders of each shingle into the block of the first of them, split where their sizes lie too far apart."""
+    """Put the holders of each shingle into the block of the first of them, parted where sizes lie too far apart."""
     postings = postings.take(np.argsort(postings["tag"].astype(np.uint64) << np.uint64(32) | postings["size"]))
     sizes = postings["size"].astype(np.int64)
     opens = run_starts(postings["tag"])
@@ -177,7 +178,7 @@ def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> lis
 
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join the documents of each tile. ``seats`` has a row per ``doc_id`` and ``tile``, with the known ``component``."""
+    """Join the documents of each tile. ``seats`` lists each ``doc_id``, ``tile`` and known ``component``."""
     tiles = seats.groupBy("doc_id").agg(F.min("component").alias("component"), F.collect_set("tile").alias("tiles"))
     seated = texts.join(tiles, "doc_id").select(F.explode("tiles").alias("tile"), "component", "text")
     return map_groups(seated.groupBy("tile"), partial(_link_tile, similarity=similarity), "left long, right long")
@@ -195,13 +196,10 @@ def _first_seats(members: DataFrame, shared_tiles: int) -> DataFrame:
     return members.select("doc_id", F.col("doc_id").alias("component"), tile.alias("tile"))
 
 
-def _remaining_seats(members: DataFrame, parents: DataFrame, tile_shingles: int) -> DataFrame:
+def _remaining_seats(members: DataFrame, parents: DataFrame, tile_shingles: int, rows: int) -> DataFrame:
     """Seat every two members of a large block together, unless both lie in its main component."""
-    placed = materialize(
-        members.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "block", "doc_id", "weight", F.coalesce("parent", "doc_id").alias("component")
-        )
-    )
+    known = members.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = store_step(known.selectExpr("block", "doc_id", "weight", "coalesce(parent, doc_id) AS component"), rows)
     layouts = (
         placed.groupBy("block", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -217,7 +215,7 @@ def _remaining_seats(members: DataFrame, parents: DataFrame, tile_shingles: int)
     part = F.when(is_main, F.col("outer") + _draw("inner")).otherwise(_draw("outer"))
     partners = F.when(is_main, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
     return (
-        lookup(placed, materialize(layouts.where(F.col("outer") > 0)), "block", "inner")
+        lookup(placed, store_step(layouts.where(F.col("outer") > 0), rows), "block", "inner")
         .withColumn("part", part)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .where("part <> partner")
@@ -231,6 +229,26 @@ def _shared_id_links(sets: DataFrame) -> DataFrame:
     return by_id.where("doc_id IS NOT NULL AND size(nodes) > 1").select("doc_id", F.explode("nodes"))
 
 
+def _join_blocks(
+    members: DataFrame, texts: DataFrame, given: DataFrame, similarity: Similarity, rows: int
+) -> DataFrame:
+    """The components that the links inside all blocks form together with the ``given`` ones."""
+    weights = members.groupBy("block").agg(F.sum("weight").alias("total"), F.count("*").alias("members"))
+    tiles = F.ceil(F.col("total") / similarity.tile_shingles)
+    blocks = store_step(weights.where("members > 1").withColumn("tiles", tiles), rows)
+    small_weight, large_blocks = blocks.selectExpr("sum(total) FILTER (WHERE tiles = 1)", "count_if(tiles > 1)").first()
+    members = lookup(members, blocks.select("block", "tiles"), "block", "inner")
+    if large_blocks:
+        texts = store_step(texts.join(members, "doc_id", "left_semi"))
+
+    seats = _first_seats(members, ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles)))
+    parents = smallest_reachable(_links(seats, texts, similarity).union(given), rows)
+    if not large_blocks:
+        return parents
+    seats = _remaining_seats(members.where("tiles > 1"), parents, similarity.tile_shingles, rows)
+    return smallest_reachable(_links(seats, texts, similarity).union(parents), rows)
+
+
 @releases_scratch
 def near_duplicate_components(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``documents``: its ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -244,32 +262,20 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     whose component is null. Rows that share an id share a component. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    shingles = partial(shingle_sets, shingle_words=similarity.shingle_words)
-    common = common_keys(texts, shingles, texts.count(), similarity.common_documents)
+    rows, shingles = texts.count(), partial(shingle_sets, shingle_words=similarity.shingle_words)
+    common = common_keys(texts, shingles, rows, similarity.common_documents)
     order = per_worker(texts.sparkSession, partial(_ShingleOrder, similarity=similarity), common)
     summaries = with_fields(texts, text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)("text"))
 
     linkable = "doc_id IS NOT NULL AND n_shingles > 0"
-    sets = materialize(summaries.drop("text", "rare_lead"))
-    first = F.min(F.struct("doc_id", "n_shingles", "common_blocks"))
-    classes = materialize(sets.where(linkable).groupBy("digest").agg(first.alias("first")).select("digest", "first.*"))
+    sets = store_step(summaries.drop("text", "rare_lead"))
+    firsts = sets.where(linkable).groupBy("digest").agg(F.expr("min(struct(doc_id, n_shingles, common_blocks)) AS own"))
+    classes = store_step(firsts.select("digest", "own.*"), rows)
     nodes = lookup(sets, classes.selectExpr("digest", "doc_id AS first"), "digest", "left")
-    nodes = materialize(nodes.selectExpr("doc_id", "n_shingles", f"if({linkable}, first, doc_id) AS node"))
-
-    members = materialize(_block_members(summaries.where(linkable), classes, similarity))
-    weights = members.groupBy("block").agg(F.sum("weight").alias("total"), F.count("*").alias("members"))
-    blocks = materialize(weights.where("members > 1").withColumn("tiles", F.ceil(F.col("total") / similarity.tile_shingles)))
-    small_weight, most_tiles = blocks.selectExpr("nvl(sum(total) FILTER (WHERE tiles = 1), 1)", "nvl(max(tiles), 1)").first()
-    members = lookup(members, blocks.select("block", "tiles"), "block", "inner")
-
-    seats = _first_seats(members, ceil(small_weight / (_SHARED_TILE_FILL * similarity.tile_shingles)))
-    if most_tiles > 1:
-        texts = materialize(texts.join(members, "doc_id", "left_semi"))
-    parents = smallest_reachable(_links(seats, texts, similarity).union(_shared_id_links(nodes)))
-    if most_tiles > 1:
-        seats = _remaining_seats(members.where("tiles > 1"), parents, similarity.tile_shingles)
-        parents = smallest_reachable(_links(seats, texts, similarity).union(parents))
+    nodes = store_step(nodes.selectExpr("doc_id", "n_shingles", f"if({linkable}, first, doc_id) AS node"), rows)
 
+    members = store_step(_block_members(summaries.where(linkable), classes, similarity), rows)
+    parents = _join_blocks(members, texts, _shared_id_links(nodes), similarity, rows)
     component = F.coalesce("parent", "node").alias("component_id")
     return lookup(nodes, parents, "node", "left").select("doc_id", "n_shingles", component)
 

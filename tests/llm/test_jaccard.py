@@ -51,7 +51,7 @@ def test_tree_compares_few_pairs():
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
     links = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 400)], (7, 7), (900, 900)]
-    found = smallest_reachable(table(spark, "left long, right long", links))
+    found = smallest_reachable(table(spark, "left long, right long", links), nodes=400)
     assert dict(tuples(found)) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 500], 100)
 
 
