@@ -94,11 +94,12 @@ class RepeatSearch:
         """How many strings of the anchor's length a window holds."""
         return self.min_bytes - self.anchor_bytes + 1
 
-    def workspace(self, spark: SparkSession) -> Workspace:
-        if self.spill_folder:
-            return Workspace(self.spill_folder, self.memory_bytes)
-        shared = urlsplit(qualified(spark, job_folder(spark, "spill")))
-        return Workspace(shared.path if shared.scheme == "file" else None, self.memory_bytes)
+
+def _workspace(spark: SparkSession, search: RepeatSearch) -> Workspace:
+    if search.spill_folder:
+        return Workspace(search.spill_folder, search.memory_bytes)
+    shared = urlsplit(qualified(spark, job_folder(spark, "spill")))
+    return Workspace(shared.path if shared.scheme == "file" else None, search.memory_bytes)
 
 
 class _Shard:
@@ -313,7 +314,7 @@ def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()
     texts = documents.select(F.col("doc_id").cast("long"), F.hash(utf8()).alias("variant"), utf8().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= width))
     rows, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
-    workspace = search.workspace(spark)
+    workspace = _workspace(spark, search)
 
     common = common_keys(texts, partial(_anchor_keys, search=search), rows, search.common_occurrences)
     emit = partial(
