@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            # Workers then cannot import the library from the working folder, just as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             MIN_SLICE_ROWS_SETTING: "50",
         },
