@@ -34,6 +34,8 @@ def length_histogram(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     - ``truncated_tokens``: what the corpus keeps if every document is cut off at that length.
     - ``quantile``: the share of documents that are no longer.
     - ``total_documents`` and ``total_tokens``.
+
+    Texts of any length are encoded whole. Ids and other columns are ignored, and no documents give no rows.
     """
     lengths = with_token_counts(documents.select("text"), tokenizer_path)
     counts = materialize(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents")))

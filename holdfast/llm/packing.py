@@ -61,7 +61,7 @@ def _fewest_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return min(packings, key=lambda packing: packing[0].max())
 
 
-def _rounds(batches: Iterator[pa.RecordBatch], capacity: int, most: int) -> Iterator[list[pa.RecordBatch]]:
+def _sets_to_pack(batches: Iterator[pa.RecordBatch], capacity: int, most: int) -> Iterator[list[pa.RecordBatch]]:
     """Sets of pieces to pack together. Full pieces pass at once, and about ``most`` others wait at a time."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -78,7 +78,7 @@ def _rounds(batches: Iterator[pa.RecordBatch], capacity: int, most: int) -> Iter
 
 def _pack_group(batches: Iterator[pa.RecordBatch], capacity: int, most: int) -> Iterator[dict]:
     numbered = 0
-    for parts in _rounds(batches, capacity, most):
+    for parts in _sets_to_pack(batches, capacity, most):
         if not any(map(len, parts)):
             continue
         sequences, offsets = _fewest_sequences(np.concatenate([part["length"] for part in parts]), capacity)

@@ -141,7 +141,8 @@ def judge_quality(
     - ``kept``: the base rules pass and the text is within its bands.
 
     A null or empty text has no words and a ratio of 1, and is not kept. Texts of any length are measured
-    whole, and each row is judged by itself, so repeated rows get the same verdict.
+    whole, and each row is judged by itself, so repeated rows get the same verdict. A figure exactly on
+    its limit passes.
     """
     measure = text_function(
         lambda texts: _word_statistics(texts) | _compression_statistics(texts, bands),
