@@ -62,6 +62,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one Parquet file, without running a job."""
+    _, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(file)
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    finally:
+        reader.close()
+
+
 class OwnFolder(NamedTuple):
     """A folder that this run has made, which is the only kind that it ever removes."""
 

@@ -102,7 +102,7 @@ def aggregate(blocks: RDD, measure: Callable[..., T], merge: Callable[[T, T], T]
 
 
 def merge_in_tree(results: RDD[T], merge: Callable[[T, T], T]) -> T:
-    """Merge results in as many rounds as keep the number that meet in one place small."""
+    """Merge results in as many levels as keep the number that meet in one place small."""
     return results.treeReduce(merge, max(1, math.ceil(math.log(results.getNumPartitions(), _MERGE_FAN_IN))))
 
 

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.files import exists, folder_name
+from holdfast.files import exists, folder_name, parquet_columns
 from holdfast.functions.time import RESOLUTION_MICROS, from_micros, truncate
 from holdfast.layouts import ACCOUNTS, JOURNAL, Layout
 from holdfast.operators.journal_index import PARTITIONS, JournalIndex, with_partitions
@@ -69,19 +69,25 @@ def _open(spark: SparkSession, path: str, stand_in: Layout | None = None, schema
     return small_table(spark, [], stand_in.ddl)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, read as ``layout`` declares it or else as it is stored.
+def read_declared(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A Parquet table as ``layout`` declares it.
 
     Raises:
-        ValueError: if it lacks a core column of the layout, which would otherwise be read as nulls.
+        ValueError: if it lacks a core column, which would otherwise be read as nulls.
     """
+    declared = _open(spark, path, schema=layout.ddl)
+    for file in declared.inputFiles()[:1]:
+        missing = set(layout.core_columns) - set(parquet_columns(spark, file))
+        # A column that a file lacks may still be one that the table is partitioned by.
+        if missing and (missing := missing - set(_open(spark, path).columns)):
+            raise ValueError(f"columns missing from {path}: {', '.join(sorted(missing))}")
+    return declared
+
+
+def read_table(spark: SparkSession, folder: str, name: str, layout: Layout | None = None) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, read as ``layout`` declares it or else as it is stored."""
     path = f"{folder}/{name}.parquet"
-    stored = _open(spark, path)
-    if layout is None:
-        return stored
-    if missing := [column for column in layout.core_columns if column not in stored.columns]:
-        raise ValueError(f"columns missing from {path}: {', '.join(missing)}")
-    return stored if stored.dtypes == list(layout.columns.items()) else _open(spark, path, schema=layout.ddl)
+    return read_declared(spark, path, layout) if layout else _open(spark, path)
 
 
 def delivered_dataset(spark: SparkSession, folder: str, source: Source, missing_ok: bool = False) -> Dataset:

@@ -17,6 +17,7 @@ from holdfast.layouts import BILLING, FACTOR_MAPPING, MEMBERS, SUPPLIED_LABELS,
 from holdfast.operators.fingerprint import table_fingerprint
 from holdfast.operators.joins import lookup
 from holdfast.session import concurrently
+from holdfast.sources.datasets import read_declared
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +78,7 @@ def read_factor_mapping(spark: SparkSession, path: str) -> DataFrame:
     """The label, family and action of each origin, from a hand-kept ``.csv`` file or a Parquet table."""
     if path.endswith(".csv"):
         return read_extract(spark, path, FACTOR_MAPPING).fillna("", ["action"])
-    return spark.read.schema(FACTOR_MAPPING.ddl).parquet(path)
+    return read_declared(spark, path, FACTOR_MAPPING)
 
 
 @dataclass(frozen=True)

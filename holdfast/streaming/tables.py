@@ -178,7 +178,7 @@ class LiveTable:
         return [part for part in self._folders() if any(is_inside(part, other) for other in current)]
 
     def compact(self, since: int = 0) -> None:
-        """Fold the parts from a batch on into one. A running stream does this by itself."""
+        """Fold the parts from a batch on into one. A running stream does this by itself, and must be left to."""
         current = self._parts()
         for first, last, _ in self._superseded(current):
             if own := self._written.pop((first, last), None):
