@@ -6,10 +6,12 @@
    the leading quarter of each. The holders of a leading shingle join the block of one of them. As one
    shared shingle would do, each set can spare a few, and leaves the blocks that it met by chance.
    No link is lost.
-3. Blocks are dealt into *tiles* of bounded size, and a ``SignatureTree`` joins each tile. It yields one
-   link per document that it connects, never all pairs.
-4. A block too large for one tile is tiled twice at random, which connects a crowd of near copies in
-   linear time. Only the members that stay outside its main component then meet all of its tiles.
+3. A member goes if its greatest possible overlap is too small even for the block's smallest set. The rest
+   are dealt into *tiles* of bounded size, and a ``SignatureTree`` joins each tile. It yields one link per
+   document that it connects, never all pairs.
+4. A block too large for one tile is tiled twice at random, and its most typical member meets all others.
+   That connects a crowd of near copies in linear time. Only members that still lie outside the block's
+   main component then meet all of its tiles.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from holdfast.llm.steps import store_step
 from holdfast.llm.texts import NOT_SPACE, Texts, Words, text_batches
 from holdfast.llm.workers import per_worker
 from holdfast.operators.joins import lookup
+from holdfast.operators.ordering import expand_copies
 from holdfast.scratch import releases_scratch
 
 _POSTING = np.dtype([TAG, ("doc_id", "<i8"), ("size", "<u4")])
@@ -138,7 +141,7 @@ def _rare_blocks(postings: np.ndarray, percent: int) -> dict:
 
 
 def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per ``block`` and ``doc_id`` in it, with the document's ``weight``."""
+    """One row per ``block`` and ``doc_id`` in it, with the set's ``size``, ``weight`` and ``largest_partner``."""
     distinct = summaries.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("n_shingles", "rare_lead")]
     )
@@ -149,16 +152,25 @@ def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similar
     by_rare = meet_by_key(distinct, _lead_postings, _POSTING, postings, resolve, fields)
     by_common = classes.select(F.explode("common_blocks"), "doc_id", "n_shingles", F.lit(1))
 
-    weakest_first = Window.partitionBy("doc_id", "size").orderBy("votes", "block")
-    spare = F.expr(f"(size * {similarity.percent} + 99) div {100 * _OVERLAP_PER_SPARE}")
+    of_set, percent = Window.partitionBy("doc_id", "size"), similarity.percent
+    spare = f"(overlap div {_OVERLAP_PER_SPARE})"
+    unshared = f"greatest(size - overlap + 1 + 2 * {spare} - all_votes, 0)"
     return (
         by_rare.union(by_common)
         .repartition("doc_id")
         .groupBy("block", "doc_id", "size")
         .agg(F.sum("votes").alias("votes"))
-        .withColumn("is_needed", F.sum("votes").over(weakest_first) > spare)
-        .where("is_needed")
-        .select("block", "doc_id", (F.col("size") + _DOCUMENT_WEIGHT).alias("weight"))
+        .withColumn("overlap", F.expr(f"(size * {percent} + 99) div 100"))
+        .withColumn("weaker_votes", F.sum("votes").over(of_set.orderBy("votes", "block")))
+        .withColumn("all_votes", F.sum("votes").over(of_set))
+        .where(f"weaker_votes > {spare}")
+        .selectExpr(
+            "block",
+            "doc_id",
+            "size",
+            f"size + {_DOCUMENT_WEIGHT} AS weight",
+            f"(size - {unshared}) * {100 + percent} div {percent} - size AS largest_partner",
+        )
     )
 
 
@@ -179,8 +191,7 @@ def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> lis
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Join the documents of each tile. ``seats`` lists each ``doc_id``, ``tile`` and known ``component``."""
-    tiles = seats.groupBy("doc_id").agg(F.min("component").alias("component"), F.collect_set("tile").alias("tiles"))
-    seated = texts.join(tiles, "doc_id").select(F.explode("tiles").alias("tile"), "component", "text")
+    seated = texts.join(seats.select("doc_id", "component", "tile").distinct(), "doc_id").drop("doc_id")
     return map_groups(seated.groupBy("tile"), partial(_link_tile, similarity=similarity), "left long, right long")
 
 
@@ -188,12 +199,14 @@ def _draw(choices: Column | str, *salt: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", *salt), choices)
 
 
-def _first_seats(members: DataFrame, shared_tiles: int) -> DataFrame:
-    """Small blocks share tiles. A member of a large one is drawn into two of the block's own tiles."""
+def _first_seats(members: DataFrame, blocks: DataFrame, shared_tiles: int) -> DataFrame:
+    """Small blocks share tiles. A large one draws each member into two of its own, and puts its hub into half."""
     shared = F.array(F.pmod(F.xxhash64("block"), F.lit(shared_tiles)))
     drawn = F.array(*[F.xxhash64("block", F.lit(turn), _draw("tiles", F.lit(turn))) for turn in range(2)])
-    tile = F.explode(F.when(F.col("tiles") == 1, shared).otherwise(drawn))
-    return members.select("doc_id", F.col("doc_id").alias("component"), tile.alias("tile"))
+    seats = members.select("doc_id", F.explode(F.when(F.col("tiles") == 1, shared).otherwise(drawn)).alias("tile"))
+    hubs = expand_copies(blocks.where("tiles > 1").select("block", "hub", "tiles"), "tiles", "number")
+    hub_seats = hubs.select("hub", F.xxhash64("block", F.lit(0), F.col("number") - 1))
+    return seats.union(hub_seats).withColumn("component", F.col("doc_id"))
 
 
 def _remaining_seats(members: DataFrame, parents: DataFrame, tile_shingles: int, rows: int) -> DataFrame:
@@ -233,15 +246,20 @@ def _join_blocks(
     members: DataFrame, texts: DataFrame, given: DataFrame, similarity: Similarity, rows: int
 ) -> DataFrame:
     """The components that the links inside all blocks form together with the ``given`` ones."""
-    weights = members.groupBy("block").agg(F.sum("weight").alias("total"), F.count("*").alias("members"))
+    summaries = members.groupBy("block").agg(
+        F.sum("weight").alias("total"),
+        F.count("*").alias("members"),
+        F.min("size").alias("smallest"),
+        F.expr("max(struct(largest_partner / size, doc_id)).doc_id AS hub"),
+    )
     tiles = F.ceil(F.col("total") / similarity.tile_shingles)
-    blocks = store_step(weights.where("members > 1").withColumn("tiles", tiles), rows)
+    blocks = store_step(summaries.where("members > 1").withColumn("tiles", tiles), rows)
     small_weight, large_blocks = blocks.selectExpr("sum(total) FILTER (WHERE tiles = 1)", "count_if(tiles > 1)").first()
-    members = lookup(members, blocks.select("block", "tiles"), "block", "inner")
+    members = lookup(members, blocks, "block", "inner").where("largest_partner >= smallest")
     if large_blocks:
         texts = store_step(texts.join(members, "doc_id", "left_semi"))
 
-    seats = _first_seats(members, ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles)))
+    seats = _first_seats(members, blocks, ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles)))
     parents = smallest_reachable(_links(seats, texts, similarity).union(given), rows)
     if not large_blocks:
         return parents

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import jaccard
 from holdfast.llm.components import smallest_reachable
 from holdfast.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components
 from holdfast.llm.signature_tree import SignatureTree
@@ -82,6 +83,24 @@ def test_crowds_that_span_many_tiles_match_brute_force(spark, similarity):
     assert found == brute_force.near_duplicate_components(rows, similarity.shingle_words, similarity.percent)
 
 
+def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatch):
+    draw, base, seats, links = random.Random(2), numbered(0, 150).split(), [], jaccard._links
+
+    def counting_seats(seated, *others):
+        seats.append(seated.count())
+        return links(seated, *others)
+
+    def with_own_words(doc_id: int) -> str:
+        places = draw.sample(range(150), doc_id % 7)
+        return " ".join(f"own{doc_id}" if place in places else word for place, word in enumerate(base))
+
+    monkeypatch.setattr(jaccard, "_links", counting_seats)
+    rows = [(doc_id, with_own_words(doc_id)) for doc_id in range(700)]
+    found = near_duplicate_components(documents(spark, rows), Similarity(tile_shingles=2000))
+    assert Counter(tuples(found)) == brute_force.near_duplicate_components(rows)
+    assert sum(seats) < 4 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (2, edited(text, 0, 1)), (9, text), (7, "alone"), (7, "alone"), (8, None), (None, text)]
