@@ -48,9 +48,10 @@ from holdfast.llm.columns import fresh_name, map_groups, map_texts, row_batches,
 from holdfast.llm.induced_sort import descending_suffixes
 from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
 from holdfast.llm.spill import Workspace
+from holdfast.llm.steps import store_step
 from holdfast.llm.texts import Texts, string_hashes
 from holdfast.llm.workers import per_worker
-from holdfast.scratch import job_folder, materialize, releases_scratch
+from holdfast.scratch import job_folder, releases_scratch
 
 # A range of consecutive windows of one text. Rows that share an id are told apart by a hash of their text.
 _PLACE = ("doc_id", "variant", "start", "windows")
@@ -322,7 +323,7 @@ def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()
     )
     anchors = 2 * (size or 0) // (search.anchor_choices + 1)
     route = partial(_route, shard_bytes=search.shard_bytes)
-    routed = materialize(meet_by_key(texts, emit, _RECORD, anchors, route, f"{_PLACE_FIELDS}, home int"))
+    routed = store_step(meet_by_key(texts, emit, _RECORD, anchors, route, f"{_PLACE_FIELDS}, home int"))
 
     sought = routed.where("home IS NOT NULL")
     windows = sought.agg(F.sum("windows")).first()[0] or 0
@@ -331,7 +332,7 @@ def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()
     passages = map_texts(wanted, partial(_cut_passages, width=width), f"{_PLACE_FIELDS}, home int, text binary")
     by_shard = passages.withColumn("shard", F.pmod("home", F.lit(shards))).groupBy("shard")
     repeats = map_groups(by_shard, partial(_sort_shard, width=width, workspace=workspace), _PLACE_FIELDS)
-    return materialize(repeats.union(routed.where("home IS NULL").drop("home")))
+    return store_step(repeats.union(routed.where("home IS NULL").drop("home")))
 
 
 def _without_repeats(texts: Texts, repeats: pa.Array, width: int, as_text: bool) -> dict:
