@@ -26,7 +26,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.files import qualified
@@ -52,6 +52,7 @@ from holdfast.llm.steps import store_step
 from holdfast.llm.texts import Texts, string_hashes
 from holdfast.llm.workers import per_worker
 from holdfast.scratch import job_folder, releases_scratch
+from holdfast.session import shuffle_partitions
 
 # A range of consecutive windows of one text. Rows that share an id are told apart by a hash of their text.
 _PLACE = ("doc_id", "variant", "start", "windows")
@@ -62,6 +63,7 @@ _RECORD = np.dtype([TAG, ("start", "<i4"), ("windows", "<i2"), ("state", "i1"),
 # What is known of a record's windows: nothing, that they may repeat each other, or that they are repeats.
 _OPEN, _SELF_SIMILAR, _REPEATED = range(3)
 
+_TASKS_PER_PARTITION = 4
 _PASSAGE_WINDOWS = 2**12
 _HASHED_BYTES = 2**16
 _POSITION_MASK = np.uint64(2 * _HASHED_BYTES - 1)
@@ -308,6 +310,13 @@ def _by_text(ranges_of_texts: DataFrame, name: str) -> DataFrame:
     return grouped.agg(F.collect_list(fields).alias(name))
 
 
+def _by_shard(passages: DataFrame, shards: int) -> GroupedData:
+    """Shards are dealt to the tasks in turn. Each is long work, and left to a hash several would collide."""
+    tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(passages.sparkSession))
+    numbered = passages.withColumn("shard", F.pmod("home", F.lit(shards))).withColumn("task", F.col("shard") % tasks)
+    return numbered.repartitionById(tasks, F.col("task")).groupBy("task", "shard")
+
+
 @releases_scratch
 def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The ranges (``doc_id``, ``variant``, ``start``, ``windows``) of windows that also start earlier in the corpus."""
@@ -330,8 +339,8 @@ def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()
     shards = max(spark.sparkContext.defaultParallelism, ceil(windows / search.shard_bytes))
     wanted = texts.join(_by_text(sought, "sought"), ["doc_id", "variant"])
     passages = map_texts(wanted, partial(_cut_passages, width=width), f"{_PLACE_FIELDS}, home int, text binary")
-    by_shard = passages.withColumn("shard", F.pmod("home", F.lit(shards))).groupBy("shard")
-    repeats = map_groups(by_shard, partial(_sort_shard, width=width, workspace=workspace), _PLACE_FIELDS)
+    sort = partial(_sort_shard, width=width, workspace=workspace)
+    repeats = map_groups(_by_shard(passages, shards), sort, _PLACE_FIELDS)
     return store_step(repeats.union(routed.where("home IS NULL").drop("home")))
 
 
