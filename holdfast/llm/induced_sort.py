@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -44,6 +45,21 @@ class _Prefixes:
         return np.minimum(differs.argmax(axis=1), self._length - np.maximum(first, second))
 
 
+class _Batch(NamedTuple):
+    """Consecutive suffixes of a sweep.
+
+    Attributes:
+        common: The common prefix of each with the suffix before it.
+        induced: Which of them came from the queue. The others are the sweep's seeds.
+        targets: The block into which each induces the suffix that starts a symbol earlier.
+    """
+
+    positions: np.ndarray
+    common: np.ndarray
+    induced: np.ndarray
+    targets: np.ndarray
+
+
 class _Induction:
     """Both sweeps over a text. A queue's priorities are *blocks*: the symbols between two ``bounds``.
 
@@ -58,102 +74,99 @@ class _Induction:
         symbols = (np.arange(some.start, some.stop) for some in workspace.slices(self._bounds[-1]))
         blocks = (np.searchsorted(bounds, some, "right") - 1 for some in symbols)
         self._block_of = workspace.collect(blocks, np.min_scalar_type(len(bounds)))
+        self._no_block = self._block_of.dtype.type(len(bounds))
+
+    def valleys(self, seeds: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The valleys by descending piece, given all of them in any order."""
+        for positions, _, induced, targets in self.suffixes(seeds, complete=False):
+            yield positions.compress(induced & (targets == self._no_block) & (positions > 0))
 
-    def run(self, descending_valleys: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All suffixes in descending order: positions, common prefixes, and whether the next suffix is larger."""
+    def suffixes(self, descending_valleys: Iterable[np.ndarray], complete: bool = True) -> Iterator[_Batch]:
+        """The suffixes in descending order. Unless ``complete``, those that lead to no valley may be left out."""
         with SpillQueue(self._workspace) as valleys, SpillQueue(self._workspace) as falling:
             for positions in descending_valleys:
-                blocks = self._block_of.take(self._text[positions])
+                blocks = self._block_of.take(self._text.take(positions))
                 order = np.argsort(blocks, kind="stable")
-                valleys.push_grouped(blocks[order], positions[order] << _PREFIX_BITS | _UNKNOWN)
-            for block, positions, common, induced in self._sweep(valleys, ascending=True):
+                valleys.push_grouped(blocks.take(order), positions.take(order) << _PREFIX_BITS | _UNKNOWN)
+            for block, (positions, common, induced, targets) in self._sweep(valleys, ascending=True):
                 # These are read backwards, so each takes along its common prefix with the next one.
-                tuples = positions << _PREFIX_BITS | np.append(common[1:], _UNKNOWN)
-                falling.push(block, tuples[induced])
-            for _, *batch in self._sweep(falling, ascending=False):
+                tuples = positions << _PREFIX_BITS | np.append(common[1:], np.uint16(_UNKNOWN))
+                falling.push(block, tuples.compress(induced if complete else induced & (targets == self._no_block)))
+            for _, batch in self._sweep(falling, ascending=False):
                 yield batch
 
-    def _sweep(self, seeds: SpillQueue, ascending: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of seeds and induced suffixes in order: block, positions, common prefixes, and which are induced."""
+    def _sweep(self, seeds: SpillQueue, ascending: bool) -> Iterator[tuple[int, _Batch]]:
+        """The seeds and all that they induce, in order and block by block."""
         last = len(self._text)
         with SpillQueue(self._workspace) as queue:
             if ascending:
                 queue.push(int(self._block_of[self._text[-1]]), np.array([(last - 1) << _PREFIX_BITS | _UNKNOWN]))
             for block in range(len(self._bounds) - 1)[:: 1 if ascending else -1]:
-                for tuples, induced in self._batches(block, queue, seeds, ascending):
-                    positions, common = tuples >> _PREFIX_BITS, tuples.astype(np.uint16)
+                is_streamed = self._bounds[block + 1] - self._bounds[block] == 1
+                arrange = self._stream_block if is_streamed else self._order_block
+                for batch in arrange(block, queue.drain(block), seeds.drain(block, newest_first=True), ascending):
                     if self._prefixes:
-                        unknown = np.flatnonzero(common == _UNKNOWN)
-                        before = np.where(unknown > 0, positions[unknown - 1], last)
-                        common[unknown], last = self._prefixes.between(before, positions[unknown]), positions[-1]
-                    self._push_earlier(queue, block, positions, common, induced, ascending)
-                    yield block, positions, common, induced
-
-    def _is_streamed(self, block: int) -> bool:
-        return self._bounds[block + 1] - self._bounds[block] == 1
-
-    def _earlier(self, positions: np.ndarray, induced: np.ndarray, ascending: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Which of some suffixes induce the suffix before them in this sweep, and the blocks of those."""
-        symbols, before = self._text[positions], self._text[positions - 1]
-        further = before > symbols if ascending else before < symbols
-        sources = np.flatnonzero((further | (induced & (before == symbols))) & (positions > 0))
-        return sources, self._block_of.take(before[sources])
-
-    def _push_earlier(
-        self,
-        queue: SpillQueue,
-        block: int,
-        positions: np.ndarray,
-        common: np.ndarray,
-        induced: np.ndarray,
-        ascending: bool,
-    ) -> None:
-        sources, targets = self._earlier(positions, induced, ascending)
-        if not self._is_streamed(block):
-            sources, targets = sources[targets != block], targets[targets != block]
-        order = np.argsort(targets, kind="stable")
-        sources, targets = sources[order], targets[order]
-        carried = np.full(len(sources), _UNKNOWN, np.uint16)
+                        unknown = np.flatnonzero(batch.common == _UNKNOWN)
+                        before = np.where(unknown > 0, batch.positions[unknown - 1], last)
+                        batch.common[unknown] = self._prefixes.between(before, batch.positions[unknown])
+                        last = batch.positions[-1]
+                    leaves = (batch.targets != self._no_block) & (is_streamed or batch.targets != block)
+                    self._push_earlier(queue, batch, np.flatnonzero(leaves))
+                    yield block, batch
+
+    def _push_earlier(self, queue: SpillQueue, batch: _Batch, sources: np.ndarray) -> None:
+        sources = sources.take(np.argsort(batch.targets.take(sources), kind="stable"))
+        targets, carried = batch.targets.take(sources), np.full(len(sources), _UNKNOWN, np.uint16)
         if self._prefixes and len(sources):
-            least = np.minimum.reduceat(np.append(common, common[:1]), sources + 1)[:-1]
+            least = np.minimum.reduceat(np.append(batch.common, batch.common[:1]), sources + 1)[:-1]
             np.minimum(least + 1, self._prefixes.limit, out=carried[1:], where=targets[1:] == targets[:-1])
-        queue.push_grouped(targets, (positions[sources] - 1) << _PREFIX_BITS | carried)
-
-    def _batches(
-        self, block: int, queue: SpillQueue, seeds: SpillQueue, ascending: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The tuples of a block in order, and which are induced. Under one symbol those come before the seeds."""
-        streams = queue.drain(block), seeds.drain(block, newest_first=True)
-        if self._is_streamed(block):
-            for stream, induced in zip(streams, (True, False)):
-                yield from ((tuples, np.full(len(tuples), induced)) for tuples in stream)
-        else:
-            queued, seeded = (np.concatenate([_NOTHING, *stream]) >> _PREFIX_BITS for stream in streams)
-            if len(queued) + len(seeded):
-                yield self._order_block(block, queued, seeded, ascending)
+        queue.push_grouped(targets, (batch.positions.take(sources) - 1) << _PREFIX_BITS | carried)
 
-    def _order_block(
-        self, block: int, queued: np.ndarray, seeded: np.ndarray, ascending: bool
+    def _look_back(
+        self, positions: np.ndarray, symbols: np.ndarray | int, induced: np.ndarray, ascending: bool
     ) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol before each of some suffixes, and their targets."""
+        before = self._text.take(positions - 1)
+        further = before > symbols if ascending else before < symbols
+        stops = ~(further | (induced & (before == symbols))) | (positions == 0)
+        return before, np.maximum(self._block_of.take(before), stops * self._no_block)
+
+    def _stream_block(
+        self, block: int, queued: Iterator[np.ndarray], seeded: Iterator[np.ndarray], ascending: bool
+    ) -> Iterator[_Batch]:
+        """Under one symbol, the induced suffixes come before the seeds, and both are in order already."""
+        for stream in (queued, seeded):
+            for tuples in stream:
+                positions, induced = tuples >> _PREFIX_BITS, np.full(len(tuples), stream is queued)
+                _, targets = self._look_back(positions, self._bounds[block], induced, ascending)
+                yield _Batch(positions, tuples.astype(np.uint16), induced, targets)
+
+    def _order_block(
+        self, block: int, queued: Iterator[np.ndarray], seeded: Iterator[np.ndarray], ascending: bool
+    ) -> Iterator[_Batch]:
         """Order a block of several symbols, together with the suffixes that its own members induce into it."""
-        front, places = np.concatenate([queued, seeded]), np.r_[: len(queued), -len(seeded) : 0]
-        inner, sources, induced = [], [np.arange(len(queued))], len(queued)
+        seeds = np.concatenate([_NOTHING, *seeded])
+        front = np.concatenate([seeds, *queued]) >> _PREFIX_BITS
+        symbols, sources, generations, count = self._text.take(front), np.arange(len(front)), [], 0
         while len(front):
-            inducing, targets = self._earlier(front, places >= 0, ascending)
-            inducing = inducing[targets == block]
-            front = front[inducing] - 1
-            inner.append(front)
-            sources.append(places[inducing])
-            places, induced = np.arange(induced, induced + len(front)), induced + len(front)
-
-        positions = np.concatenate([queued, *inner, seeded])
-        low, high, symbols = self._bounds[block], self._bounds[block + 1] - 1, self._text[positions]
-        keys = (symbols - low if ascending else high - symbols).astype(np.min_scalar_type(high - low))
+            places = np.arange(count, count := count + len(front))
+            before, targets = self._look_back(front, symbols, places >= len(seeds), ascending)
+            generations.append((front, symbols, targets, sources))
+            staying = np.flatnonzero(targets == block)
+            front, symbols, sources = front[staying] - 1, before[staying], places[staying]
+        if not generations:
+            return
+
+        positions, symbols, targets, sources = map(np.concatenate, zip(*generations))
+        low, high = self._bounds[block], self._bounds[block + 1] - 1
+        keys = 2 * (symbols - low if ascending else high - symbols).astype(np.min_scalar_type(2 * (high - low) + 1))
+        keys[: len(seeds)] += 1
         order = np.argsort(keys, kind="stable")
-        slots = np.flatnonzero((order >= len(queued)) & (order < induced))
-        if len(slots) > 1:
-            _follow_sources(order, slots, keys, np.concatenate([*sources, np.arange(induced, len(positions))]))
-        return positions[order] << _PREFIX_BITS, order < induced
+        inner = np.flatnonzero(order >= len(generations[0][0]))
+        if len(inner) > 1:
+            _follow_sources(order, inner, keys, sources)
+        unknown = np.full(count, _UNKNOWN, np.uint16)
+        yield _Batch(positions.take(order), unknown, order >= len(seeds), targets.take(order))
 
 
 def _follow_sources(order: np.ndarray, slots: np.ndarray, keys: np.ndarray, sources: np.ndarray) -> None:
@@ -216,8 +229,7 @@ def _rank_pieces(
 def _descending_valleys(text: np.ndarray, induction: _Induction, workspace: Workspace) -> Iterator[np.ndarray]:
     valleys = workspace.collect(_valleys(text, workspace), np.int64)
     if len(valleys):
-        rough = induction.run(valleys[some] for some in workspace.slices(len(valleys)))
-        by_piece = (at.compress(rises & (at > 0) & (text[at - 1] > text[at])) for at, _, rises in rough)
+        by_piece = induction.valleys(valleys[some] for some in workspace.slices(len(valleys)))
         ranks, alphabet = _rank_pieces(text, valleys, by_piece, workspace)
         yield from (valleys[numbers] for numbers in _descending_positions(ranks, alphabet, workspace))
 
@@ -229,7 +241,7 @@ def _descending_positions(text: np.ndarray, alphabet: int, workspace: Workspace)
             order[alphabet - 1 - text[some]] = np.arange(some.start, some.stop)
         return (order[some] for some in workspace.slices(len(text)))
     induction = _Induction(text, _block_bounds(text, alphabet, workspace.batch), workspace)
-    return (positions for positions, _, _ in induction.run(_descending_valleys(text, induction, workspace)))
+    return (batch.positions for batch in induction.suffixes(_descending_valleys(text, induction, workspace)))
 
 
 def descending_suffixes(text: np.ndarray, limit: int, workspace: Workspace) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -242,5 +254,5 @@ def descending_suffixes(text: np.ndarray, limit: int, workspace: Workspace) -> I
     if len(text):
         rough = _Induction(text, _block_bounds(text, 256, workspace.batch), workspace)
         final = _Induction(text, np.arange(257), workspace, _Prefixes(text, limit, workspace))
-        for positions, common, _ in final.run(_descending_valleys(text, rough, workspace)):
-            yield positions, common
+        for batch in final.suffixes(_descending_valleys(text, rough, workspace)):
+            yield batch.positions, batch.common
