@@ -90,7 +90,7 @@ class RepeatSearch:
 
     @property
     def anchor_bytes(self) -> int:
-        return max(1, min(32, self.min_bytes // 3))
+        return max(1, min(48, self.min_bytes // 2))
 
     @property
     def anchor_choices(self) -> int:
