@@ -37,6 +37,9 @@ _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The parser fails on a number of thousands of digits. Eight already lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Hint(Enum):
     """What an element's markup says about it."""
@@ -97,7 +100,7 @@ class LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._linked = self._tags = 0
 
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_line()
         while self._current is not root:

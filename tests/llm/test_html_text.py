@@ -57,6 +57,10 @@ def test_text_is_decoded_and_tidied_but_not_cut():
     assert main_text(page).split("\n") == expected
 
 
+def test_references_of_any_length_are_decoded():
+    assert main_text(f"<p>&#{'0' * 5000}233; &#{'9' * 5000};</p>") == "é \N{REPLACEMENT CHARACTER}"
+
+
 def test_a_short_article_beats_long_remarks_and_a_site_name_is_no_title():
     assert main_text(f"{LINKS}<article>{TITLE}<p>{prose(1, 25)}</p></article>{LINKS}<div>{REMARKS}</div>") == (
         f"A title\n{prose(1, 25)}"
