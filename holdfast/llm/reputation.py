@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.beta import beta_quantile
 from holdfast.llm.columns import fresh_name, with_fields
 from holdfast.operators.joins import lookup
 from holdfast.scratch import materialize, releases_scratch
@@ -90,6 +91,13 @@ def _prior_strength(nodes: DataFrame, parent: str) -> float:
     return min(max(within / max(between - within, 1e-12), _WEAKEST_PRIOR), _STRONGEST_PRIOR)
 
 
+def _posterior_quantile(probability: float) -> Column:
+    def quantile(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(probability, alpha.to_numpy(), beta.to_numpy()))
+
+    return F.arrow_udf(quantile, "double")("alpha", F.expr("total - alpha"))
+
+
 @releases_scratch
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = TWO_LABEL_SUFFIXES
@@ -97,7 +105,7 @@ def host_reputation(
     """The reputation of every ``host`` among the pages (``url``, ``is_bad``). A null ``is_bad`` is no label.
 
     Returns its ``domain``, ``suffix``, ``n_labelled`` and ``n_bad``, the posterior mean ``bad_rate``, and
-    ``bad_rate_low`` and ``bad_rate_high``: one-sided bounds at ``confidence``, from the posterior's variance.
+    ``bad_rate_low`` and ``bad_rate_high``: one-sided bounds at ``confidence``, as quantiles of the posterior.
     """
     counts = F.count("is_bad").alias("pages"), F.count_if("is_bad").alias("bad")
     hosts = outcomes.groupBy(_host().alias("host")).agg(*counts)
@@ -122,15 +130,13 @@ def host_reputation(
         posterior = {"alpha": shrink * others_alpha + F.col("bad"), "total": shrink * others + F.col("pages")}
         nodes = lookup(children, parents, parent, "inner").withColumns(posterior)
 
-    mean = F.col("alpha") / F.col("total")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(F.greatest(mean * (1 - mean), F.lit(0)) / (F.col("total") + 1))
     return nodes.select(
         *_LEVELS[:-1],
         F.col("pages").alias("n_labelled"),
         F.col("bad").alias("n_bad"),
-        mean.alias("bad_rate"),
-        F.greatest(mean - margin, F.lit(0)).alias("bad_rate_low"),
-        F.least(mean + margin, F.lit(1)).alias("bad_rate_high"),
+        F.expr("alpha / total AS bad_rate"),
+        _posterior_quantile(1 - confidence).alias("bad_rate_low"),
+        _posterior_quantile(confidence).alias("bad_rate_high"),
     )
 
 

@@ -1,7 +1,13 @@
 """Rules come first, and reputations borrow from related hosts. All addresses are made up."""
 
 import random
+from math import comb
+from statistics import NormalDist
 
+import numpy as np
+import pytest
+
+from holdfast.llm.beta import beta_quantile
 from holdfast.llm.queries import URL_RULES
 from holdfast.llm.reputation import Rule, host_reputation, judge_urls
 from tests.llm.corpus import by_id, with_clashing_columns
@@ -18,6 +24,21 @@ def outcomes(spark, tallies: dict[str, tuple[int, int]]):
     return table(spark, "url string, is_bad boolean", rows)
 
 
+@pytest.mark.parametrize("probability", [0.001, 0.05, 0.5, 0.95])
+def test_beta_quantiles_match_binomial_sums_and_closed_forms(probability):
+    def quantile(alpha: float, beta: float) -> float:
+        return beta_quantile(probability, np.array([alpha]), np.array([beta]))[0]
+
+    shapes = [(1, 1), (2, 9), (40, 3), (2, 9), (150, 170)]
+    for (a, b), x in zip(shapes, beta_quantile(probability, *np.array(shapes).T)):
+        below = sum(comb(a + b - 1, hits) * x**hits * (1 - x) ** (a + b - 1 - hits) for hits in range(a, a + b))
+        assert below == pytest.approx(probability, abs=1e-8)
+    assert quantile(0.5, 0.5) == pytest.approx(np.sin(np.pi * probability / 2) ** 2, abs=1e-9)
+    assert quantile(1, 0.05) == pytest.approx(1 - (1 - probability) ** 20, abs=1e-9)
+    assert quantile(2e9, 8e9) == pytest.approx(NormalDist(0.2, 4e-6).inv_cdf(probability), abs=1e-8)
+    assert quantile(0, 3) == pytest.approx(0, abs=1e-9)
+
+
 def test_urls_are_split_and_the_longest_rule_decides(spark):
     expected = {
         "https://WWW.Example.org/es/1?x=/y#z": ("www.example.org", "/es/1", "example.org/es/", "block"),
