@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import HashIndex, binary_array, list_array, offsets_of, owners_of, ranges, run_starts, runs
 from holdfast.llm.columns import fresh_name, map_groups, text_function, utf8, with_fields
 from holdfast.llm.components import smallest_reachable
+from holdfast.llm.copies import distinct_texts
 from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
 from holdfast.llm.signature_tree import SignatureTree
 from holdfast.llm.steps import store_step
@@ -293,7 +294,7 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     nodes = store_step(nodes.selectExpr("doc_id", "n_shingles", f"if({linkable}, first, doc_id) AS node"), rows)
 
     members = store_step(_block_members(summaries.where(linkable), classes, similarity), rows)
-    parents = _join_blocks(members, texts, _shared_id_links(nodes), similarity, rows)
+    parents = _join_blocks(members, distinct_texts(documents), _shared_id_links(nodes), similarity, rows)
     component = F.coalesce("parent", "node").alias("component_id")
     return lookup(nodes, parents, "node", "left").select("doc_id", "n_shingles", component)
 

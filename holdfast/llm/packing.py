@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_array, owners_of, ranges
-from holdfast.llm.columns import map_batches, map_texts, utf8
+from holdfast.llm.columns import map_batches, map_texts
+from holdfast.llm.copies import numbered_texts
 from holdfast.llm.texts import Texts
 from holdfast.llm.tokens import ENCODING_BATCH_BYTES, shared_encoder
 
@@ -93,7 +94,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
     """Encode each ``text``, append ``end_id``, and cut only what exceeds ``capacity`` tokens.
 
     Each piece has its ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens in the
-    document, and those ``ids`` as little-endian 32-bit integers.
+    document, and those ``ids`` as little-endian 32-bit integers. ``copy`` numbers repeated rows from 1.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
@@ -108,10 +109,10 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
             "start": numbers * capacity,
             "length": np.diff(bounds),
             "ids": binary_array(ids.astype("<u4", copy=False), 4 * bounds),
+            "copy": rows["copy"].take(owners),
         }
 
-    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    return map_texts(texts, cut, _PIECE_FIELDS, ENCODING_BATCH_BYTES)
+    return map_texts(numbered_texts(documents), cut, f"{_PIECE_FIELDS}, copy long", ENCODING_BATCH_BYTES)
 
 
 def pack_documents(
@@ -128,7 +129,7 @@ def pack_documents(
     groups = max(1, ceil(documents.count() / group_documents))
     pieces = (
         cut_pieces(documents, tokenizer_path, capacity, end_id)
-        .withColumn("draw", F.xxhash64("doc_id", "piece", "ids"))
+        .withColumn("draw", F.xxhash64("doc_id", "copy", "piece", "ids"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .repartitionById(groups, F.col("group").cast("int"))
         .sortWithinPartitions("draw")

@@ -45,6 +45,7 @@ from holdfast.llm.arrays import (
     struct_array,
 )
 from holdfast.llm.columns import fresh_name, map_groups, map_texts, row_batches, text_function, utf8, with_fields
+from holdfast.llm.copies import distinct_texts
 from holdfast.llm.induced_sort import descending_suffixes
 from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
 from holdfast.llm.spill import Workspace
@@ -321,7 +322,7 @@ def _by_shard(passages: DataFrame, shards: int) -> GroupedData:
 def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """The ranges (``doc_id``, ``variant``, ``start``, ``windows``) of windows that also start earlier in the corpus."""
     spark, width = documents.sparkSession, search.min_bytes
-    texts = documents.select(F.col("doc_id").cast("long"), F.hash(utf8()).alias("variant"), utf8().alias("text"))
+    texts = distinct_texts(documents).select("doc_id", F.hash("text").alias("variant"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= width))
     rows, size = texts.agg(F.count("*"), F.sum(F.length("text"))).first()
     workspace = _workspace(spark, search)

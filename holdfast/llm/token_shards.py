@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_array, offsets_of, ranges
-from holdfast.llm.columns import map_batches, row_batches, utf8
+from holdfast.llm.columns import map_batches, row_batches
+from holdfast.llm.copies import numbered_texts
 from holdfast.llm.tokens import ENCODING_BATCH_BYTES, Encoder, shared_encoder
 from holdfast.llm.wavelet import WaveletMatrix
 
@@ -94,9 +95,10 @@ class TokenShards:
                 yield {name: [value] for name, value in row.items()}
                 start += matrix.length
 
-        order = [F.asc_nulls_last("doc_id"), F.asc("tie")]
+        order = [F.asc_nulls_last("doc_id"), F.asc("tie"), F.asc("copy")]
         in_order = (
-            documents.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.xxhash64(utf8()).alias("tie"))
+            numbered_texts(documents)
+            .withColumn("tie", F.xxhash64("text"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
             .withColumn("part", F.spark_partition_id())
