@@ -12,6 +12,9 @@
 4. A block too large for one tile is tiled twice at random, and its most typical member meets all others.
    That connects a crowd of near copies in linear time. Only members that still lie outside the block's
    main component then meet all of its tiles.
+
+``jaccard_join`` is for callers who need the links themselves. It walks the same blocks and trees, but
+skips no pair for being connected already, so its work grows with the number of links.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,7 @@ from holdfast.scratch import releases_scratch
 
 _POSTING = np.dtype([TAG, ("doc_id", "<i8"), ("size", "<u4")])
 _SUMMARY_FIELDS = "n_shingles long, digest binary, rare_lead binary, common_blocks array<long>"
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
 # Counted in shingles: what a document weighs beyond its own, and the share of a tile that small blocks fill together.
 _DOCUMENT_WEIGHT = 32
@@ -89,6 +94,10 @@ def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     return shingles[distinct], owners[distinct]
 
 
+def _digests(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets_of(sizes)[1:-1])]
+
+
 class _ShingleOrder:
     """Orders all shingles: the rare ones by hash, and then the common ones by their count in a sample."""
 
@@ -111,7 +120,7 @@ class _ShingleOrder:
         common_lead = slots[ranges(offsets_of(common)[:-1], leading - rare)]
         return {
             "n_shingles": sizes,
-            "digest": [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets_of(sizes)[1:-1])],
+            "digest": _digests(shingles, sizes),
             "rare_lead": binary_array(rare_lead, 8 * offsets_of(rare)),
             "common_blocks": list_array(offsets_of(leading - rare), self._blocks[common_lead]),
         }
@@ -175,16 +184,22 @@ def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similar
     )
 
 
-def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> list[dict]:
-    shingles, sizes, components = [], [], []
+def _tile_sets(batches: Iterator[pa.RecordBatch], label: str, similarity: Similarity) -> Iterator[np.ndarray]:
+    """The shingles of a tile's documents end to end, the sizes of their sets, and one more of their columns."""
+    shingles, sizes, labels = [], [], []
     for batch in batches:
-        components.append(batch["component"].to_numpy())
+        labels.append(batch[label].to_numpy())
         for _, texts in text_batches(batch["text"]):
             found, owners = shingle_sets(texts, similarity.shingle_words)
             shingles.append(found)
             sizes.append(np.bincount(owners, minlength=len(texts)))
-    known, firsts, classes = np.unique(np.concatenate(components), return_index=True, return_inverse=True)
-    merged = SignatureTree(np.concatenate(shingles), np.concatenate(sizes), classes, similarity.percent).connect()
+    return map(np.concatenate, (shingles, sizes, labels))
+
+
+def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> list[dict]:
+    shingles, sizes, components = _tile_sets(batches, "component", similarity)
+    known, firsts, classes = np.unique(components, return_index=True, return_inverse=True)
+    merged = SignatureTree(shingles, sizes, classes, similarity.percent).connect()
     _, smallest, groups = np.unique(merged[firsts], return_index=True, return_inverse=True)
     parents = known[smallest[groups]]
     return [{"left": known[known != parents], "right": parents[known != parents]}]
@@ -243,26 +258,60 @@ def _shared_id_links(sets: DataFrame) -> DataFrame:
     return by_id.where("doc_id IS NOT NULL AND size(nodes) > 1").select("doc_id", F.explode("nodes"))
 
 
-def _join_blocks(
-    members: DataFrame, texts: DataFrame, given: DataFrame, similarity: Similarity, rows: int
-) -> DataFrame:
-    """The components that the links inside all blocks form together with the ``given`` ones."""
-    summaries = members.groupBy("block").agg(
+class _Blocking(NamedTuple):
+    """A corpus cut into blocks.
+
+    Attributes:
+        sets: The ``doc_id``, ``n_shingles`` and ``digest`` of each of its ``rows``.
+        classes: Each distinct ``digest``, with the smallest ``doc_id`` that has it.
+        members: The ids of those in each ``block``, with that block's row of ``blocks``.
+        shared_tiles: How many tiles the blocks that fit into one fill together.
+    """
+
+    rows: int
+    sets: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    blocks: DataFrame
+    shared_tiles: int
+    has_large_blocks: bool
+
+
+def _cut_into_blocks(documents: DataFrame, similarity: Similarity) -> _Blocking:
+    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
+    rows, shingles = texts.count(), partial(shingle_sets, shingle_words=similarity.shingle_words)
+    common = common_keys(texts, shingles, rows, similarity.common_documents)
+    order = per_worker(texts.sparkSession, partial(_ShingleOrder, similarity=similarity), common)
+    summaries = with_fields(texts, text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)("text"))
+
+    sets = store_step(summaries.drop("text", "rare_lead"))
+    first = F.expr("min(struct(doc_id, n_shingles, common_blocks)) AS own")
+    classes = store_step(sets.where(_LINKABLE).groupBy("digest").agg(first).select("digest", "own.*"), rows)
+    members = store_step(_block_members(summaries.where(_LINKABLE), classes, similarity), rows)
+
+    totals = members.groupBy("block").agg(
         F.sum("weight").alias("total"),
         F.count("*").alias("members"),
         F.min("size").alias("smallest"),
         F.expr("max(struct(largest_partner / size, doc_id)).doc_id AS hub"),
     )
     tiles = F.ceil(F.col("total") / similarity.tile_shingles)
-    blocks = store_step(summaries.where("members > 1").withColumn("tiles", tiles), rows)
+    blocks = store_step(totals.where("members > 1").withColumn("tiles", tiles), rows)
     small_weight, large_blocks = blocks.selectExpr("sum(total) FILTER (WHERE tiles = 1)", "count_if(tiles > 1)").first()
     members = lookup(members, blocks, "block", "inner").where("largest_partner >= smallest")
-    if large_blocks:
+    shared_tiles = ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles))
+    return _Blocking(rows, sets, classes, members, blocks, shared_tiles, large_blocks > 0)
+
+
+def _join_blocks(blocking: _Blocking, texts: DataFrame, given: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components that the links inside all blocks form together with the ``given`` ones."""
+    members, rows = blocking.members, blocking.rows
+    if blocking.has_large_blocks:
         texts = store_step(texts.join(members, "doc_id", "left_semi"))
 
-    seats = _first_seats(members, blocks, ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles)))
+    seats = _first_seats(members, blocking.blocks, blocking.shared_tiles)
     parents = smallest_reachable(_links(seats, texts, similarity).union(given), rows)
-    if not large_blocks:
+    if not blocking.has_large_blocks:
         return parents
     seats = _remaining_seats(members.where("tiles > 1"), parents, similarity.tile_shingles, rows)
     return smallest_reachable(_links(seats, texts, similarity).union(parents), rows)
@@ -280,21 +329,11 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     A null or wordless text has an empty set and links with nothing. Neither does a row with a null id,
     whose component is null. Rows that share an id share a component. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    rows, shingles = texts.count(), partial(shingle_sets, shingle_words=similarity.shingle_words)
-    common = common_keys(texts, shingles, rows, similarity.common_documents)
-    order = per_worker(texts.sparkSession, partial(_ShingleOrder, similarity=similarity), common)
-    summaries = with_fields(texts, text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)("text"))
-
-    linkable = "doc_id IS NOT NULL AND n_shingles > 0"
-    sets = store_step(summaries.drop("text", "rare_lead"))
-    firsts = sets.where(linkable).groupBy("digest").agg(F.expr("min(struct(doc_id, n_shingles, common_blocks)) AS own"))
-    classes = store_step(firsts.select("digest", "own.*"), rows)
-    nodes = lookup(sets, classes.selectExpr("digest", "doc_id AS first"), "digest", "left")
-    nodes = store_step(nodes.selectExpr("doc_id", "n_shingles", f"if({linkable}, first, doc_id) AS node"), rows)
-
-    members = store_step(_block_members(summaries.where(linkable), classes, similarity), rows)
-    parents = _join_blocks(members, distinct_texts(documents), _shared_id_links(nodes), similarity, rows)
+    blocking = _cut_into_blocks(documents, similarity)
+    nodes = lookup(blocking.sets, blocking.classes.selectExpr("digest", "doc_id AS first"), "digest", "left")
+    nodes = nodes.selectExpr("doc_id", "n_shingles", f"if({_LINKABLE}, first, doc_id) AS node")
+    nodes = store_step(nodes, blocking.rows)
+    parents = _join_blocks(blocking, distinct_texts(documents), _shared_id_links(nodes), similarity)
     component = F.coalesce("parent", "node").alias("component_id")
     return lookup(nodes, parents, "node", "left").select("doc_id", "n_shingles", component)
 
@@ -309,3 +348,82 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     identified = documents.where(F.col("doc_id").isNotNull()).join(later, "doc_id", "left_anti")
     numbered = identified.withColumn(number, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text)"))
     return documents.where(F.isnull("doc_id")).unionByName(numbered.where(F.col(number) == 1).drop(number))
+
+
+def _pair_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
+    """The links between the two sides of a tile, or within it if it has only one."""
+    shingles, sizes, sides = _tile_sets(batches, "side", similarity)
+    digests = np.array(_digests(shingles, sizes), object)
+    classes = np.where(sides < 0, np.arange(len(sizes)), sides)
+    for left, right, shared in SignatureTree(shingles, sizes, classes, similarity.percent).links():
+        yield {
+            "one": np.minimum(digests[left], digests[right]),
+            "other": np.maximum(digests[left], digests[right]),
+            "n_shared": shared,
+            "n_union": sizes[left] + sizes[right] - shared,
+        }
+
+
+def _all_seats(blocking: _Blocking) -> DataFrame:
+    """Seat every two members of a block together. A large block is dealt into parts, and a tile holds one or two."""
+    shared = F.pmod(F.xxhash64("block"), F.lit(blocking.shared_tiles))
+    of_parts = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
+    return (
+        blocking.members.withColumn("part", _draw("tiles"))
+        .withColumn("partner", F.expr("explode(sequence(0L, tiles - 1))"))
+        .withColumn("tile", F.when(F.col("tiles") == 1, shared).otherwise(of_parts))
+        .selectExpr("doc_id", "tile", "if(part = partner, -1, part) AS side")
+        .distinct()
+    )
+
+
+class JaccardJoin(NamedTuple):
+    """All links of a corpus. Documents with the same shingles are represented by the smallest id among them.
+
+    Attributes:
+        links: Every two similar representatives, ``left`` and ``right`` in ascending order, with the
+            ``n_shared`` and ``n_union`` of their shingles and the ``jaccard`` similarity.
+        members: Each row's ``doc_id``, ``n_shingles``, ``representative``, and ``n_links``: how many other rows
+            it is similar to, its own copies included.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+@releases_scratch
+def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
+    """Every link behind ``near_duplicate_components`` with its similarity. Copies are counted, never paired.
+
+    A row with a null id, or with a null or wordless text, has no representative and no links. Repeated
+    rows are copies of each other, and different texts under one id are each compared by themselves.
+    """
+    blocking = _cut_into_blocks(documents, similarity)
+    seated = distinct_texts(documents).join(_all_seats(blocking), "doc_id").drop("doc_id")
+    fields = "one binary, other binary, n_shared long, n_union long"
+    pairs = map_groups(seated.groupBy("tile"), partial(_pair_tile, similarity=similarity), fields)
+    pairs = store_step(pairs.where("one <> other").distinct())
+
+    rows = blocking.sets.selectExpr("doc_id", "n_shingles", f"if({_LINKABLE}, digest, NULL) AS digest")
+    holders = F.expr("struct(min(doc_id) AS first, count(*) AS copies) AS holders")
+    classes = store_step(rows.where("digest IS NOT NULL").groupBy("digest").agg(holders), blocking.rows)
+    for end in ("one", "other"):
+        pairs = store_step(lookup(pairs, classes.toDF(end, f"of_{end}"), end, "inner"))
+
+    ends = pairs.selectExpr("stack(2, one, of_other.copies, other, of_one.copies) AS (digest, partners)")
+    degrees = classes.join(ends.groupBy("digest").agg(F.sum("partners").alias("partners")), "digest", "left")
+    return JaccardJoin(
+        links=pairs.selectExpr(
+            "least(of_one.first, of_other.first) AS left",
+            "greatest(of_one.first, of_other.first) AS right",
+            "n_shared",
+            "n_union",
+            "n_shared / n_union AS jaccard",
+        ),
+        members=lookup(rows, store_step(degrees, blocking.rows), "digest", "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "holders.first AS representative",
+            "coalesce(holders.copies - 1, 0) + coalesce(partners, 0) AS n_links",
+        ),
+    )

@@ -7,6 +7,7 @@ a pair of nodes is dropped once that bound is too small, or once all their sets
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,7 +54,8 @@ class _Nodes(NamedTuple):
 class SignatureTree:
     """A tree over sets of token hashes, which are given end to end with their sizes.
 
-    ``classes`` numbers the sets so that those known to be connected have the same number.
+    ``classes`` numbers the sets so that those known to be connected have the same number. An empty set
+    is similar to no other.
     """
 
     def __init__(self, tokens: np.ndarray, sizes: np.ndarray, classes: np.ndarray, percent: int) -> None:
@@ -76,7 +78,7 @@ class SignatureTree:
 
         # Neighbours are alike in class, in size and in how much they share, which keeps the bounds of nodes tight.
         order = np.lexsort((shared, sizes, np.where(np.bincount(classes)[classes] > _FAN_OUT, classes, -1)))
-        self._leaves = order[100 * shared[order] >= percent * sizes[order]]
+        self._leaves = order[100 * shared[order] >= np.maximum(percent * sizes[order], 1)]
         self._levels = [_Nodes(*[field[self._leaves] for field in (bitmaps, sizes, sizes, shared, hidden)])]
         while len(self._levels[-1].bitmaps) > 1:
             self._levels.append(self._levels[-1].parents())
@@ -84,27 +86,42 @@ class SignatureTree:
         self._percent, self._sizes, self._classes = percent, sizes, classes.copy()
         self._shared_tokens = np.split(numbers, offsets_of(shared)[1:-1])
         self._marks = np.zeros(len(repeated), bool)
+        self._class_of = self._node_classes()
         self.compared_pairs = 0
 
     def connect(self) -> np.ndarray:
         """The classes after merging those of every two sets that are similar enough."""
+        for left, right in self._candidates():
+            if self._merge_similar(left, right):
+                self._class_of = self._node_classes()
+        return self._classes
+
+    def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In batches, every two sets of different classes that are similar enough, with their overlap."""
+        for left, right in self._candidates():
+            overlaps = np.fromiter(map(self._overlap, left.tolist(), right.tolist()), np.int64, len(left))
+            similar = self._is_enough(overlaps, left, right)
+            yield left[similar], right[similar], overlaps[similar]
+
+    def _candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Traverse the tree against itself, and yield the pairs of sets that no bound rules out."""
         root = np.zeros(min(1, len(self._leaves)), np.int64)
-        pending, class_of = [(len(self._levels) - 1, root, root)], self._node_classes()
+        pending = [(len(self._levels) - 1, root, root)]
         step = max(1, _WORDS_PER_STEP // self._levels[0].bitmaps.shape[1])
         while pending:
             level, left, right = pending.pop()
-            apart = (class_of[level][left] != class_of[level][right]) | (class_of[level][left] < 0)
+            class_of = self._class_of[level]
+            apart = (class_of[left] != class_of[right]) | (class_of[left] < 0)
             left, right = self._levels[level].promising(left[apart], right[apart], self._percent)
             if level > 0:
                 left = (_FAN_OUT * left[:, None] + _LEFT_CHILD).ravel()
                 right = (_FAN_OUT * right[:, None] + _RIGHT_CHILD).ravel()
-                once = (left <= right) & (right < len(class_of[level - 1]))
+                once = (left <= right) & (right < len(self._class_of[level - 1]))
                 left, right = left[once], right[once]
                 steps = [slice(at, at + step) for at in range(0, len(left), step)]
                 pending.extend((level - 1, left[some], right[some]) for some in steps)
-            elif self._merge_similar(self._leaves[left], self._leaves[right]):
-                class_of = self._node_classes()
-        return self._classes
+            else:
+                yield self._leaves[left], self._leaves[right]
 
     def _node_classes(self) -> list[np.ndarray]:
         """By level, the class of all sets below each node, or -1 where they differ."""
@@ -118,14 +135,17 @@ class SignatureTree:
     def _merge_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         classes, merged = self._classes, False
         for one, other in zip(left.tolist(), right.tolist()):
-            if classes[one] != classes[other] and self._are_similar(one, other):
+            if classes[one] != classes[other] and self._is_enough(self._overlap(one, other), one, other):
                 classes[classes == classes[other]] = classes[one]
                 merged = True
         return merged
 
-    def _are_similar(self, one: int, other: int) -> bool:
+    def _overlap(self, one: int, other: int) -> int:
         self.compared_pairs += 1
         self._marks[self._shared_tokens[one]] = True
         overlap = np.count_nonzero(self._marks[self._shared_tokens[other]])
         self._marks[self._shared_tokens[one]] = False
+        return overlap
+
+    def _is_enough(self, overlap: np.ndarray | int, one: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
         return 100 * overlap >= self._percent * (self._sizes[one] + self._sizes[other] - overlap)

@@ -52,13 +52,33 @@ def smallest_connected(nodes: set, links: list[tuple]) -> dict:
     return labels
 
 
-def near_duplicate_components(rows: list[tuple], shingle_words: int = 5, percent: int = 80) -> Counter:
-    def shingles(text: str | None) -> set:
-        words = tuple((text or "").encode().lower().split())
-        return {words[start : start + shingle_words] for start in range(max(1, len(words) - shingle_words + 1))} - {()}
+def shingles(text: str | None, size: int = 5) -> frozenset:
+    words = tuple((text or "").encode().lower().split())
+    return frozenset(words[start : start + size] for start in range(max(1, len(words) - size + 1))) - {()}
+
+
+def jaccard_join(rows: list[tuple]) -> tuple[Counter, Counter]:
+    """The links between representatives, and each row's membership."""
+
+    def similar(a: frozenset, b: frozenset) -> bool:
+        return 100 * len(a & b) >= 80 * len(a | b)
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, found) for doc_id, found in sets if doc_id is not None and found]
+    first = {found: doc_id for doc_id, found in sorted(linkable, key=lambda row: -row[0])}
+    links = Counter(
+        (*sorted((first[a], first[b])), len(a & b), len(a | b), len(a & b) / len(a | b))
+        for a, b in combinations(first, 2)
+        if similar(a, b)
+    )
+    members = [(doc_id, len(a), first[a], sum(similar(a, b) for _, b in linkable) - 1) for doc_id, a in linkable]
+    members += [(doc_id, len(found), None, 0) for doc_id, found in sets if doc_id is None or not found]
+    return links, Counter(members)
+
+
+def near_duplicate_components(rows: list[tuple], shingle_words: int = 5, percent: int = 80) -> Counter:
+    sets = [(doc_id, shingles(text, shingle_words)) for doc_id, text in rows]
+    linkable = [(doc_id, found) for doc_id, found in sets if doc_id is not None and found]
     pairs = combinations(linkable, 2)
     links = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
     labels = smallest_connected({doc_id for doc_id, _ in rows}, links)

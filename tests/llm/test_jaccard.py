@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from holdfast.llm import jaccard
 from holdfast.llm.components import smallest_reachable
-from holdfast.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_components
+from holdfast.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_components
 from holdfast.llm.signature_tree import SignatureTree
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -39,6 +39,12 @@ def test_tree_connects_exactly_the_similar_sets(small_sets, percent, data):
     links = [(one, other) for (one, a), (other, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
     classes = tree_over(sets, percent).connect().tolist()
     assert dict(enumerate(map(classes.index, classes))) == brute_force.smallest_connected(set(range(len(sets))), links)
+    found = [(min(pair), max(pair), n) for batch in tree_over(sets, percent).links() for *pair, n in zip(*batch)]
+    assert sorted(found) == [(one, other, len(sets[one] & sets[other])) for one, other in links]
+
+
+def test_empty_sets_in_a_tree_link_with_nothing():
+    assert len(set(tree_over([set(), {1}, set(), {2}], 80).connect())) == 4
 
 
 def test_tree_compares_few_pairs():
@@ -101,6 +107,17 @@ def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatc
     assert sum(seats) < 4 * len(rows)
 
 
+def test_join_gives_every_link_and_counts_copies(spark):
+    draw, base, long = random.Random(3), prose(1, 70), prose(0, 20_000)
+    texts = [edited(base, seed, draw.randint(0, 3)) for seed in range(200)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 1, 90), numbered(0, 12), numbered(0, 14), numbered(0, 15)]
+    rows = list(zip(draw.sample(range(10, 10**6), len(texts)), texts))
+    rows += [(None, base), *[(4, base)] * 500, (4, edited(base, 999, 1)), (4, None), (5, long), (5, None)]
+    frame = with_clashing_columns(documents(spark, rows), "left", "side", "n_links")
+    links, members = jaccard_join(frame, Similarity(tile_shingles=3000, common_documents=8))
+    assert (Counter(tuples(links)), Counter(tuples(members))) == brute_force.jaccard_join(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (2, edited(text, 0, 1)), (9, text), (7, "alone"), (7, "alone"), (8, None), (None, text)]
@@ -112,3 +129,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_components(spark):
     assert records(near_duplicate_components(documents(spark, []))) == []
+    assert list(map(records, jaccard_join(documents(spark, [])))) == [[], []]
