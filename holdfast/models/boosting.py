@@ -1,43 +1,29 @@
 """Gradient-boosted trees with logistic loss, learnt from histograms that Spark adds up.
 
-Every tree is grown level by level on the gradients left by all trees before it. A level takes one pass
-over the rows, so passes are shared and kept light:
+Every tree is grown level by level on the gradients left by all trees before it. At any size of training
+set a level is one job of ``levels``, so levels are shared and kept light:
 
-- Every candidate, fold and feature set of a search advances in the same pass.
+- Every candidate, fold and feature set of a search advances in the same job.
 - Candidates that differ only in their number of trees are prefixes of one sequence.
 - Only the lighter child of a split is summed. The other is what its parent has left.
-
-For a training set of checked, small size a job per level would cost far more than the level. Its binned
-rows are then copied to one task per sequence instead. The sums are exact, so both plans give the same trees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count, product
-from operator import iadd
-from typing import NamedTuple
+from itertools import product
 
-import numpy as np
 from pyspark import RDD
-from pyspark.sql import SparkSession
 
-from holdfast.models.bins import Binning, find_bins
-from holdfast.models.blocks import CACHE_LEVEL, Block, Subset, merge_in_tree
-from holdfast.models.histograms import MIN_CHILD_COVER, BinnedRows, Splitter
+from holdfast.models.bins import Binning, Bins, find_bins
+from holdfast.models.blocks import Block, Subset
+from holdfast.models.histograms import L2_PENALTY, MIN_CHILD_COVER, MIN_GAIN, Fork, Offer
+from holdfast.models.levels import BoostedRows
 from holdfast.models.trees import Node, TreeEnsemble
 
 DEFAULT_BINS = 256
 
-# Session setting for the most rows times features that are copied to a task, at about four bytes each.
-MAX_COPIED_CELLS_SETTING = "spark.holdfast.maxCopiedCells"
-
-_DEFAULT_MAX_COPIED_CELLS = 2**25
-_PASSES_PER_CACHE = 20
-_PASSES_PER_CHECKPOINT = 200
-
 
 @dataclass(frozen=True)
 class Boosting:
@@ -73,162 +59,65 @@ FULL_GRID = boosting_grid(max_depth=(2, 3, 4, 6), n_estimators=(100, 300, 600),
 QUICK_GRID = (Boosting(2, 20, 0.3), Boosting(3, 40, 0.1))
 
 
-class _Request(NamedTuple):
-    """What one sequence of trees asks of a pass.
+class _GrowingTree:
+    """One tree under construction, with its nodes numbered as in ``histograms``.
 
     Attributes:
-        binning: which of a block's binnings it learns from.
-        unapplied: finished trees that the cached margins do not include yet.
-        tree: the tree being grown.
-        wanted: the positions of its leaves that need histograms.
-        slots: the length of those histograms together.
+        summed: the nodes whose histograms the next level takes from the rows.
+        searched: the nodes that the next level tries to split. The tree is finished when there are none.
     """
 
-    binning: int
-    unapplied: list[Node]
-    tree: Node
-    wanted: list[int]
-    slots: int
-
-
-class _Bud(NamedTuple):
-    """A leaf to sum up next, with the sibling whose histogram then follows from that of their parent."""
-
-    leaf: Node
-    sibling: Node | None = None
-    of_parent: np.ndarray | None = None
-
-
-class _TreeSequence:
-    """One sequence of boosted trees under construction."""
-
-    def __init__(self, spec: Boosting, binning: int, splitter: Splitter) -> None:
-        self.binning = binning
-        self._spec = spec
-        self._splitter = splitter
-        self._finished: list[Node] = []
-        self._unapplied: list[Node] = []
-        self._begin_tree()
-
-    def _begin_tree(self) -> None:
-        self._tree, self._depth = Node(), 0
-        self._buds = [_Bud(self._tree)] if len(self._finished) < self._spec.n_estimators else []
+    def __init__(self, spec: Boosting) -> None:
+        self.forks: list[Fork] = []
+        self.summed, self.searched = [0], [0]
+        self._spec, self._depth = spec, 0
+        self._nodes: list[Node] = []
+
+    def _add_leaf(self, cover: float, gradient: float) -> int:
+        self._nodes.append(Node(cover, -self._spec.learning_rate * gradient / (cover + L2_PENALTY)))
+        return len(self._nodes) - 1
+
+    def deepen(self, offers: Sequence[Offer]) -> None:
+        """Split each searched node whose best split lowers the loss."""
+        level, self.summed, self.searched = self.searched, [], []
+        self._depth += 1
+        for node, (gain, (feature, code, missing_left), left, right) in zip(level, offers):
+            if not self._nodes:
+                self._add_leaf(left[0] + right[0], left[1] + right[1])
+            if gain <= MIN_GAIN:
+                continue
+            self.forks.append((node, feature, code, bool(missing_left)))
+            covers = {self._add_leaf(*side): side[0] for side in (left, right)}
+            divisible = [child for child, cover in covers.items() if cover >= 2 * MIN_CHILD_COVER]
+            if divisible and self._depth < self._spec.max_depth:
+                self.summed.append(min(covers, key=covers.get))
+                self.searched += divisible
 
     @property
-    def is_done(self) -> bool:
-        return not self._buds
-
-    def request(self) -> _Request:
-        positions = {id(leaf): position for position, leaf in enumerate(self._tree.leaves())}
-        wanted = [positions[id(bud.leaf)] for bud in self._buds]
-        unapplied = [] if self.is_done else [*self._unapplied]
-        return _Request(self.binning, unapplied, self._tree, wanted, len(wanted) * self._splitter.bins.slots)
-
-    def hand_over(self) -> _Request:
-        """The unapplied trees, which the cached margins are taken to include from now on."""
-        request, self._unapplied = self.request(), []
-        return request._replace(tree=Node())
-
-    def deepen(self, histograms: np.ndarray) -> np.ndarray:
-        """Grow the tree by a level from the leading histograms, and return the rest."""
-        if self.is_done:
-            return histograms
-        *own, rest = np.split(histograms, self._splitter.bins.slots * np.arange(1, len(self._buds) + 1))
-        level = [(bud.leaf, summed) for bud, summed in zip(self._buds, own)]
-        level += [(bud.sibling, bud.of_parent - summed) for bud, summed in zip(self._buds, own) if bud.sibling]
-
-        self._buds, self._depth = [], self._depth + 1
-        for node, histogram in level:
-            if node is self._tree or node.cover >= 2 * MIN_CHILD_COVER:
-                self._splitter.grow(node, histogram, self._spec.learning_rate)
-            if not node.is_leaf and self._depth < self._spec.max_depth:
-                self._buds.append(_Bud(*sorted((node.left, node.right), key=lambda child: child.cover), histogram))
-        if not self._buds:
-            self._finished.append(self._tree)
-            self._unapplied.append(self._tree)
-            self._begin_tree()
-        return rest
-
-    def trees(self) -> list[Node]:
-        return [self._splitter.decoded(tree) for tree in self._finished]
-
-
-class _State(NamedTuple):
-    """A block's rows under each binning, and the margins of each sequence."""
-
-    binned: dict[int, BinnedRows]
-    margins: list[np.ndarray]
-
-
-def _caught_up(requests: Sequence[_Request], state: _State) -> _State:
-    margins = [
-        state.binned[request.binning].boosted(cached, request.unapplied)
-        for request, cached in zip(requests, state.margins)
-    ]
-    return _State(state.binned, margins)
-
-
-def _histograms(requests: Sequence[_Request], states: Iterable[_State]) -> list[np.ndarray]:
-    """The requested histograms of some blocks, end to end in one buffer."""
-    ends = np.cumsum([request.slots for request in requests])
-    totals = np.zeros((ends[-1], 2), np.int64)
-    for state in states:
-        for request, margins, own in zip(requests, _caught_up(requests, state).margins, np.split(totals, ends)):
-            if request.wanted:
-                state.binned[request.binning].add_histograms(margins, request.tree, request.wanted, own)
-    return [totals]
-
-
-def _boost_in_passes(
-    states: RDD[_State], sequences: Sequence[_TreeSequence], release: Callable[[], None]
-) -> list[list[Node]]:
-    """Grow all sequences together, with one job for each level.
-
-    Margins are cached anew every few passes, and checkpointed to shared storage at the start and now
-    and then, so that a lost executor only has a short history to replay.
-    """
-    previous = states = states.persist(CACHE_LEVEL)
-    try:
-        states.checkpoint()
-        states.count()
-        release()
-        for passes in count(1):
-            if passes % _PASSES_PER_CACHE == 0:
-                handed_over = [sequence.hand_over() for sequence in sequences]
-                states = states.map(partial(_caught_up, handed_over)).persist(CACHE_LEVEL)
-                if passes % _PASSES_PER_CHECKPOINT == 0:
-                    states.checkpoint()
-
-            requests = [sequence.request() for sequence in sequences]
-            histograms = merge_in_tree(states.mapPartitions(partial(_histograms, requests)), iadd)
-            for sequence in sequences:
-                histograms = sequence.deepen(histograms)
-
-            if all(sequence.is_done for sequence in sequences):
-                return [sequence.trees() for sequence in sequences]
-            if previous is not states:
-                previous.unpersist()
-                previous = states
-    finally:
-        previous.unpersist()
-        states.unpersist()
-
-
-def _boost_in_tasks(states: RDD[_State], sequences: Sequence[_TreeSequence]) -> list[list[Node]]:
-    """Grow each sequence in a task of its own, which receives a copy of the rows that it learns from."""
-
-    def copies(state: _State) -> Iterator[tuple[int, _State]]:
-        for at, (sequence, margins) in enumerate(zip(sequences, state.margins)):
-            yield at, _State({sequence.binning: state.binned[sequence.binning]}, [margins])
-
-    def grow(at: int, received: Iterable[tuple[int, _State]]) -> list[list[Node]]:
-        sequence, held = sequences[at], [state for _, state in received]
-        while not sequence.is_done:
-            held = list(map(partial(_caught_up, [sequence.hand_over()]), held))
-            sequence.deepen(*_histograms([sequence.request()], held))
-        return [sequence.trees()]
-
-    return states.flatMap(copies).partitionBy(len(sequences), int).mapPartitionsWithIndex(grow).collect()
+    def values(self) -> list[float]:
+        return [node.value for node in self._nodes]
+
+    def decoded(self, bins: Bins) -> Node:
+        """The finished tree, with feature values in place of bin codes."""
+        nodes = [*self._nodes]
+        for node, feature, code, missing_left in reversed(self.forks):
+            right, left, threshold = nodes.pop(), nodes.pop(), bins.upper_limit(feature, code)
+            nodes[node] = Node(left.cover + right.cover, 0.0, feature, threshold, missing_left, left, right)
+        return nodes[0]
+
+
+def _boost(rows: BoostedRows, specs: Sequence[Boosting], bins: Sequence[Bins]) -> list[list[Node]]:
+    """Grow all sequences side by side, one tree each at a time."""
+    sequences: list[list[Node]] = [[] for _ in specs]
+    for number in range(max(spec.n_estimators for spec in specs)):
+        trees = {at: _GrowingTree(spec) for at, spec in enumerate(specs) if number < spec.n_estimators}
+        while requests := {at: (tree.forks, tree.summed, tree.searched) for at, tree in trees.items() if tree.searched}:
+            for at, offers in rows.best_splits(requests).items():
+                trees[at].deepen(offers)
+        rows.add_trees({at: (tree.forks, tree.values) for at, tree in trees.items()})
+        for at, tree in trees.items():
+            sequences[at].append(tree.decoded(bins[at]))
+    return sequences
 
 
 def fit_boosted(
@@ -236,27 +125,20 @@ def fit_boosted(
 ) -> list[TreeEnsemble]:
     """Fit several boosted models together. Each subset must hold both classes.
 
-    ``release`` may be called before the end, once ``blocks`` will not be read again.
+    ``release`` is called before the end, once ``blocks`` will not be read again.
     """
     binnings = list(dict.fromkeys(Binning(subset, spec.max_bins) for spec, subset in fits))
-    bins, subsets = find_bins(blocks, binnings), [binning.subset for binning in binnings]
-    splitters = list(map(Splitter, bins))
+    bins = find_bins(blocks, binnings)
 
     # Fits that differ only in their number of trees share the longest one's sequence.
     keys = [(replace(spec, n_estimators=1), binnings.index(Binning(subset, spec.max_bins))) for spec, subset in fits]
     longest = dict(sorted(zip(keys, (spec for spec, _ in fits)), key=lambda entry: entry[1].n_estimators))
-    sequences = [_TreeSequence(spec, at, splitters[at]) for (_, at), spec in longest.items()]
-    learnt_from = [sequence.binning for sequence in sequences]
+    learnt_from = [at for _, at in longest]
 
-    def first_state(block: Block) -> _State:
-        binned = {at: BinnedRows.of(*subset.of(block), bins[at]) for at, subset in enumerate(subsets)}
-        return _State(binned, [np.full(len(binned[at].y), subsets[at].base_margin) for at in learnt_from])
-
-    limit = int(SparkSession.active().conf.get(MAX_COPIED_CELLS_SETTING, str(_DEFAULT_MAX_COPIED_CELLS)))
-    if max(subset.rows * len(subset.columns) for subset in subsets) <= limit:
-        trees = dict(zip(longest, _boost_in_tasks(blocks.map(first_state), sequences)))
-    else:
-        trees = dict(zip(longest, _boost_in_passes(blocks.map(first_state), sequences, release)))
+    with BoostedRows(blocks, [binning.subset for binning in binnings], bins, learnt_from) as rows:
+        rows.store()
+        release()
+        trees = dict(zip(longest, _boost(rows, list(longest.values()), [bins[at] for at in learnt_from])))
     return [
         TreeEnsemble(subset.feature_names, subset.base_margin, trees[key][: spec.n_estimators])
         for key, (spec, subset) in zip(keys, fits)

@@ -4,20 +4,18 @@ Gradients are scaled to whole numbers, so histograms add up exactly and a fitted
 depend on row order, partitioning or retried tasks. Splits and leaf values follow the second-order
 rule of Chen and Guestrin (2016), with a learnt direction for missing values.
 
-While a tree is being grown, its ``threshold`` is the last bin code that goes left.
+A growing tree is a list of forks. The root is node 0, and fork ``k`` makes the nodes ``2k + 1`` and ``2k + 2``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 
 from holdfast.models.bins import MISSING_CODE, Bins
 from holdfast.models.blocks import sigmoid
-from holdfast.models.trees import Node
 
 L2_PENALTY = 1.0
 MIN_CHILD_COVER = 1.0
@@ -26,8 +24,15 @@ MIN_GAIN = 1e-6
 # With these scales a block's sums of Hessians and of gradients each fit in 32 bits, so one 64-bit
 # addition accumulates both. The Hessian, which is never negative, takes the lower half.
 _SCALES = np.array([2**18, 2**15])
+_UNITS = 1 / _SCALES[:, None]
 _SEGMENT_SLOTS = 8
 
+# The node that is split, its feature, the last bin code that goes left, and whether missing values do.
+Fork = tuple[int, int, int, bool]
+
+# A node's best split: its gain, the rest of its fork, and the cover and gradient on its left and on its right.
+Offer = tuple[float, list[int], list[float], list[float]]
+
 
 class BinnedRows(NamedTuple):
     """A block's rows as bin codes, twice: by feature to route rows, and by row to fill histograms.
@@ -60,85 +65,77 @@ class BinnedRows(NamedTuple):
         owners = rows.repeat(-(-listed // _SEGMENT_SLOTS))
         return cls(y, codes, slots.T[wanted.T].reshape(-1, _SEGMENT_SLOTS).T.copy(), owners, bins.slots)
 
-    def _goes_left(self, split: Node) -> np.ndarray:
-        codes = self.codes[split.feature]
-        low = codes <= split.threshold
-        return low if split.missing_left else low & (codes != MISSING_CODE)
-
-    def boosted(self, margins: np.ndarray, trees: Sequence[Node]) -> np.ndarray:
-        """The margins after adding some finished trees."""
-        for tree in trees:
-            margins = margins + tree.leaf_values().take(tree.leaf_numbers(self._goes_left))
-        return margins
-
-    def add_histograms(self, margins: np.ndarray, tree: Node, wanted: Sequence[int], totals: np.ndarray) -> None:
-        """Add the sums of Hessians and of gradients by slot to ``totals``, for the ``wanted`` leaves of a tree."""
+    def reached(self, forks: Sequence[Fork]) -> np.ndarray:
+        """The node at which each row ends."""
+        nodes = np.zeros(len(self.y), np.min_scalar_type(2 * len(forks)))
+        for number, (node, feature, code, missing_left) in enumerate(forks):
+            codes = self.codes[feature]
+            goes_left = codes <= code if missing_left else (codes <= code) & (codes != MISSING_CODE)
+            nodes += (nodes == node) * (nodes.dtype.type(2 * number + 2 - node) - goes_left)
+        return nodes
+
+    def histograms(self, margins: np.ndarray, forks: Sequence[Fork], wanted: Sequence[int]) -> np.ndarray:
+        """The sums of Hessians and of gradients, by ``wanted`` node and by slot."""
         chance = sigmoid(margins)
         scaled = np.rint(np.column_stack([chance * (1 - chance), chance - self.y]) * _SCALES)
         scaled[:, 0] = np.maximum(scaled[:, 0], 1)
         amounts = scaled.astype("<i4").view("<i8").ravel()
 
         sums = np.zeros(len(wanted) * self.slots, "<i8")
-        if tree.is_leaf:
+        if not forks:
             amounts = amounts.take(self.owners)
             for slots in self.segments:
                 np.add.at(sums, slots, amounts)
         else:
-            offset_of_leaf = np.full(len(tree.leaves()), -1)
-            offset_of_leaf[wanted] = self.slots * np.arange(len(wanted))
-            offsets = offset_of_leaf.take(tree.leaf_numbers(self._goes_left))
+            offset_of_node = np.full(2 * len(forks) + 1, -1)
+            offset_of_node[wanted] = self.slots * np.arange(len(wanted))
+            offsets = offset_of_node.take(self.reached(forks))
             inside = np.flatnonzero((offsets >= 0).take(self.owners))
             rows = self.owners.take(inside)
             offsets, amounts = offsets.take(rows), amounts.take(rows)
             for slots in self.segments:
                 np.add.at(sums, offsets + slots.take(inside), amounts)
-        totals += sums.view("<i4").reshape(-1, 2)
+        return sums.view("<i4").reshape(len(wanted), self.slots, 2)
 
 
 class Splitter:
-    """Picks the best split of each leaf from its histogram."""
-
-    def __init__(self, bins: Bins) -> None:
-        self.bins = bins
-        self._options = [
-            (feature, code, missing_left)
-            for feature, (cuts, has_missing) in enumerate(zip(bins.cuts, bins.has_missing))
-            for missing_left in ((False, True) if has_missing else (False,))
-            for code in range(1, len(cuts) + 2)
-        ]
-        features, codes, missing_left = np.array(self._options).T
+    """Finds the best splits among a stripe of consecutive features.
+
+    Attributes:
+        slots: the part of a histogram that it needs: the total, and then the slots of its features.
+    """
+
+    def __init__(self, bins: Bins, features: np.ndarray) -> None:
+        first, end = np.append(bins.starts, bins.slots)[[features[0], features[-1] + 1]]
+        self.slots = np.append(Bins.TOTAL_SLOT, np.arange(first, end))
+        starts = bins.starts - first + 1
+        self._starts, self._usual = starts[features], (starts + bins.usual)[features]
+        self._options = np.array(
+            [
+                (feature, code, missing_left)
+                for feature in features.tolist()
+                for missing_left in range(1 + bins.has_missing[feature])
+                for code in range(1, len(bins.cuts[feature]) + 2)
+            ]
+        )
+        feature, code, missing_left = self._options.T
         # The left child of an option holds the slots after ``before``, up to ``through``.
-        self._before = bins.starts[features] - missing_left
-        self._through = bins.starts[features] + codes
-
-    def grow(self, leaf: Node, histogram: np.ndarray, learning_rate: float) -> None:
-        """Give a leaf its value, and split it if that lowers the loss."""
-        sums, starts = histogram.T.copy(), self.bins.starts
-        totals = sums[:, [Bins.TOTAL_SLOT]]
-        sums[:, starts + self.bins.usual] = totals - np.add.reduceat(sums, starts, axis=1)
+        self._before, self._through = starts[feature] - missing_left, starts[feature] + code
+
+    def offer(self, histogram: np.ndarray) -> Offer:
+        """The best split of a node, given its part of the node's histogram. A tie goes to the first option."""
+        sums = histogram.copy()
+        totals = sums[:, :1]
+        sums[:, self._usual] = totals - np.add.reduceat(sums, self._starts, axis=1)
         reached = sums.cumsum(axis=1)
-        left = (reached.take(self._through, axis=1) - reached.take(self._before, axis=1)) / _SCALES[:, None]
-        whole = totals / _SCALES[:, None]
+        left = (reached.take(self._through, axis=1) - reached.take(self._before, axis=1)) * _UNITS
+        whole = totals * _UNITS
         right = whole - left
 
         def merit(cover: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             return gradient**2 / (cover + L2_PENALTY)
 
-        def cover_and_value(cover: float, gradient: float) -> tuple[float, float]:
-            return float(cover), float(-learning_rate * gradient / (cover + L2_PENALTY))
-
         gains = merit(*left) + merit(*right) - merit(*whole)
         gains *= np.minimum(left[0], right[0]) >= MIN_CHILD_COVER
         best = gains.argmax()
-        leaf.cover, leaf.value = cover_and_value(*whole[:, 0])
-        if gains[best] > MIN_GAIN:
-            leaf.feature, leaf.threshold, leaf.missing_left = self._options[best]
-            leaf.left, leaf.right = (Node(*cover_and_value(*side[:, best])) for side in (left, right))
-
-    def decoded(self, node: Node) -> Node:
-        """A finished tree with feature values in place of bin codes."""
-        if node.is_leaf:
-            return node
-        left, right = self.decoded(node.left), self.decoded(node.right)
-        threshold = self.bins.upper_limit(node.feature, node.threshold)
-        return replace(node, cover=left.cover + right.cover, value=0.0, threshold=threshold, left=left, right=right)
+        return float(gains[best]), self._options[best].tolist(), left[:, best].tolist(), right[:, best].tolist()

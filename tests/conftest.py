@@ -10,8 +10,11 @@ from holdfast.scratch import CHECKPOINT_SETTING
 from holdfast.session import build_session
 from tests.support import SqlDefinitions
 
-# Tests run many short queries, for which the optimizing compiler never pays off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run many short queries, for which neither the optimizing compiler nor a large young generation pays off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

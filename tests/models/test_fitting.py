@@ -6,17 +6,17 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from holdfast.models import blocks, boosting
+from holdfast.models import blocks, levels
 from holdfast.models.bins import Binning, find_bins
-from holdfast.models.boosting import Boosting
+from holdfast.models.boosting import Boosting, fit_boosted
 from holdfast.models.fitting import Fit, Fitter
 from holdfast.models.histograms import L2_PENALTY
 from holdfast.models.inference import predict
+from holdfast.models.levels import BoostedRows
 from holdfast.models.logistic import Logistic
 from holdfast.models.scorers import EstimatorScorer, Learner
 from holdfast.models.tuning import Choice, Search, Trial, Tuner
 from holdfast.operators.folds import DateRange, count_by_date
-from holdfast.session import session_settings
 from tests.brute_force import best_split_gain, exact_logistic, pairwise_auc, split_gain, standardised
 from tests.samples import LEARNABLE_FEATURES, learnable_rows, stored
 
@@ -140,25 +140,51 @@ def test_trees_do_not_depend_on_row_order_partitioning_or_other_fits(spark, mode
     assert alone.trees == models["prefix"].trees == models["boosted"].trees[:4]
 
 
-def test_boosting_in_passes_gives_the_same_trees_even_when_every_cache_is_lost(
+def test_boosting_gives_the_same_trees_even_when_every_cache_and_shuffle_file_is_lost(
     spark, models, training, past, monkeypatch
 ):
-    context, passes = spark.sparkContext._jsc, count(1)
+    context, passes, run_level = spark.sparkContext._jsc, count(1), BoostedRows.best_splits
 
-    def merge_after_a_loss(*arguments):
-        if next(passes) in (3, 20, 23, 42):
+    def after_a_loss(rows, requests):
+        if next(passes) in (3, 20, 23, 31, 42):
             for cached in context.getPersistentRDDs():
                 context.sc().env().blockManager().master().removeRdd(cached, True)
-        return blocks.merge_in_tree(*arguments)
+            context.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+        return run_level(rows, requests)
 
-    monkeypatch.setattr(boosting, "merge_in_tree", merge_after_a_loss)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 40)
+    monkeypatch.setattr(BoostedRows, "best_splits", after_a_loss)
     cached_before, names = set(context.getPersistentRDDs()), ["boosted", "coarse"]
-    with session_settings(spark, {boosting.MAX_COPIED_CELLS_SETTING: "0"}):
-        assert fit(training, [CANDIDATES[name] for name in names], past) == [models[name] for name in names]
+    assert fit(training, [CANDIDATES[name] for name in names], past) == [models[name] for name in names]
     assert next(passes) == 3 * 15 + 1 and set(context.getPersistentRDDs()) <= cached_before
 
 
+@pytest.mark.parametrize(("parts", "partitions"), [(1, 1), (9, 2), (7, 10)], ids=["one", "many blocks", "some empty"])
+def test_trees_do_not_depend_on_how_rows_and_features_are_dealt_to_tasks(spark, models, rows, past, parts, partitions):
+    known = rows[rows.t0 <= past.end]
+    # The last feature copies the first, so that their splits tie, also when they lie in different stripes.
+    values, y = matrix(known)[[0, 1, 2, 3, 0]], known.y.to_numpy()
+    dealt = [blocks.Block(0 * y[at::parts], y[at::parts], values[:, at::parts]) for at in range(parts)]
+    subset = blocks.Subset(0, len(y), int(y.sum()), tuple(range(5)), tuple(FEATURES))
+    table = spark.sparkContext.parallelize(dealt, partitions)
+    assert fit_boosted(table, [(CANDIDATES["prefix"], subset)], release=lambda: None) == [models["prefix"]]
+
+
+def test_each_tree_is_applied_to_each_row_once(spark, training, past, monkeypatch):
+    applied, apply = spark.sparkContext.accumulator(0), levels._Tasks.boosted
+
+    class Counting(levels._Tasks):
+        def boosted(self, trees, state):
+            applied.add(len(trees) * len(state[1][0]))
+            return apply(self, trees, state)
+
+    monkeypatch.setattr(levels, "_Tasks", Counting)
+    monkeypatch.setattr(levels, "once_per_worker", lambda context, build: build)
+    monkeypatch.setattr(levels, "_TREES_PER_CHECKPOINT", 3)
+    fit(training, [Boosting(2, 5, 0.3)], past)
+    # Nothing is learnt from the margins after the last tree.
+    assert applied.value == 4 * past.rows
+
+
 def test_one_training_class_gives_no_risk(training):
     kept = training.where("y = 0")
     for model in fit(kept, [Logistic(), Boosting(2, 2, 0.1)], count_by_date(kept)):

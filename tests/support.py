@@ -1,5 +1,7 @@
 """Builders of small tables, and comparison of results with their SQL definitions."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -73,6 +75,33 @@ def scans(frame: DataFrame, folder_name: str) -> list[str]:
         return [line for line in physical_plan(frame).splitlines() if "FileScan" in line and f"/{folder_name}" in line]
 
 
+def scanned(frame: DataFrame) -> Counter:
+    """Run a frame, and add up the metrics of its file scans, such as ``numFiles`` and ``numOutputRows``."""
+    with session_setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        fresh = frame.select("*")
+        fresh.collect()
+    leaves, totals = fresh._jdf.queryExecution().executedPlan().collectLeaves(), Counter()
+    for metrics in (leaves.apply(at).metrics() for at in range(leaves.size())):
+        if metrics.contains("numFiles"):
+            totals.update({name: metrics.apply(name).value() for name in ("numFiles", "numOutputRows")})
+    return totals
+
+
+@contextmanager
+def finished_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each stage that its thread has run."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = sorted({stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds})
+    counts += [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
 def scratch_folders(spark: SparkSession) -> set[Path]:
     return set(Path(shared_folder(spark)).glob("table-*"))
 
