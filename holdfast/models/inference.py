@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -16,6 +17,7 @@ from holdfast.functions.arrays import feature_array, text_at_index
 from holdfast.functions.feature_names import origin_of, origins_of
 from holdfast.functions.time import to_micros
 from holdfast.models.shapley import Explainer, expected_margin
+from holdfast.models.shipping import once_per_worker
 from holdfast.models.trees import TreeEnsemble
 from holdfast.operators.folds import DateRange
 
@@ -106,13 +108,13 @@ def score_by_model(scored: DataFrame) -> DataFrame:
 
 
 def _explain(frame: DataFrame, ensemble: TreeEnsemble, keep: Sequence[str], groups: Sequence[int]) -> DataFrame:
+    explainer = once_per_worker(frame.sparkSession.sparkContext, partial(Explainer, ensemble, groups))
+
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explainer = None
         for batch in batches:
-            explainer = explainer or Explainer(ensemble, groups)
             *kept, packed = batch.columns
             values = feature_matrix(packed)
-            added = [pa.array(ensemble.margins(values)), _row_lists(explainer.contributions(values))]
+            added = [pa.array(explainer().ensemble.margins(values)), _row_lists(explainer().contributions(values))]
             yield pa.record_batch([*kept, *added], [*keep, "margin", "contributions"])
 
     schema = _kept_schema(frame, keep).add("margin", DoubleType()).add("contributions", ArrayType(DoubleType()))

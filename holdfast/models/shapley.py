@@ -75,6 +75,7 @@ class Explainer:
     """Computes contributions and sums them by group; ``groups[f]`` is the group of feature f."""
 
     def __init__(self, ensemble: TreeEnsemble, groups: Sequence[int]) -> None:
+        self.ensemble = ensemble
         self._groups = groups
         self._deep_paths: list[list[Node]] = []
         self._roots = [self._tabulate([tree]) for tree in ensemble.trees if not tree.is_leaf]

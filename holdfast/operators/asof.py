@@ -4,7 +4,12 @@ A calendar and its offsets fix a short list of *bounds*, the instants ``t0 - off
 anything is read. Events that fall between the same two bounds need not be told apart, so the
 journal is first reduced to one cell per account, type and bound. That step combines on the map
 side, and leaves no account with more rows than the calendar allows, however many events it had.
-Cells and pairs are then sorted together once, and every offset is read from that one timeline.
+
+Three reads start from those cells, and all give the same values to the last bit:
+
+- ``read_as_of`` sorts cells and pairs together once, and reads every offset from that one timeline.
+- ``read_lifetime_totals`` has a single offset and no differences to take, so its timeline is far narrower.
+- ``read_one_date`` needs no timeline at all, only conditional sums.
 """
 
 from __future__ import annotations
@@ -38,38 +43,38 @@ _SO_FAR = f"OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING)"
 _RUNNING_TOTAL = f"coalesce(sum(if(_type = {{number}}L, _{{part}}, 0D)) {_SO_FAR}, 0D)"
 
 
+def _assembled(units: str, billionths: str, rest: str) -> str:
+    return f"(({units} * {_BILLION}D + {billionths} + {rest} * {1 / _FRACTIONS!r}D) / {_BILLION}D)"
+
+
 @dataclass(frozen=True)
 class Flows:
     """Which flow totals :func:`read_as_of` attaches, and SQL expressions to read them.
 
     Attributes:
         event_types: the types to count and sum.
-        offsets: the bounds at which totals are read, in days before ``t0``.
-        lifetime: whether totals start at the account's first event. Otherwise only differences
-            between two offsets have a meaning, and older events are not scanned at all.
+        offsets: the bounds at which totals are read, in days before ``t0``. Only differences between
+            two offsets have a meaning, as events before the earliest are not scanned at all.
     """
 
     event_types: Sequence[str]
     offsets: Sequence[int]
-    lifetime: bool = False
 
     def __post_init__(self) -> None:
         if min(self.offsets) < 0:
             raise ValueError("a negative offset would read the future")
 
-    def _part(self, part: str, event_type: str, until: int, since: int | None) -> str:
+    def _part(self, part: str, event_type: str, until: int, since: int) -> str:
         field = f"{part}_{self.event_types.index(event_type) + 1}"
-        total = f"_totals_{until}.{field}"
-        return total if since is None else f"({total} - _totals_{since}.{field})"
+        return f"(_totals_{until}.{field} - _totals_{since}.{field})"
 
-    def count(self, event_type: str, until: int, since: int | None = None) -> str:
+    def count(self, event_type: str, until: int, since: int) -> str:
         """Events from ``since`` days before ``t0``, included, to ``until`` days before, excluded."""
         return self._part("events", event_type, until, since)
 
-    def sum(self, event_type: str, until: int, since: int | None = None) -> str:
+    def sum(self, event_type: str, until: int, since: int) -> str:
         """The total value of the events that :meth:`count` counts."""
-        units, billionths, rest = (self._part(part, event_type, until, since) for part in _PARTS[1:])
-        return f"(({units} * {_BILLION}D + {billionths} + {rest} * {1 / _FRACTIONS!r}D) / {_BILLION}D)"
+        return _assembled(*[self._part(part, event_type, until, since) for part in _PARTS[1:]])
 
 
 def _by_next_bound(events: DataFrame, calendar: Sequence[datetime], offsets: Sequence[int]) -> DataFrame:
@@ -88,8 +93,6 @@ def _by_next_bound(events: DataFrame, calendar: Sequence[datetime], offsets: Seq
 def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -> DataFrame:
     """The count and sum of each account, bound and ``_type``, which numbers the types from 1."""
     events = events_of_types(events, *flows.event_types)
-    if not flows.lifetime:
-        events = events_from(events, calendar[0] - timedelta(days=max(flows.offsets)))
     type_number = F.array_position(constant_array(flows.event_types, "string"), F.col("event_type"))
     left_over = f"if(abs(value) < {_COARSE_VALUES}, value - (rint(value) * {_BILLION}D + billionths) / {_BILLION}D, 0D)"
     return (
@@ -116,6 +119,10 @@ def _flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -
     )
 
 
+def _recent_flow_cells(events: DataFrame, flows: Flows, calendar: Sequence[datetime]) -> DataFrame:
+    return _flow_cells(events_from(events, calendar[0] - timedelta(days=max(flows.offsets))), flows, calendar)
+
+
 def _state_cells(events: DataFrame, state_type: str, calendar: Sequence[datetime]) -> DataFrame:
     """The last value before each instant; the largest one when several share the last moment."""
     readings = events_of_types(events, state_type).where("event_value IS NOT NULL")
@@ -141,6 +148,18 @@ def _last_before(column: str, offset: int) -> str:
     return f"last({column}, true) OVER ({_TIMELINE} {frame})"
 
 
+def _checked(calendar: Sequence[datetime]) -> list[datetime]:
+    ascending = sorted(calendar) or [EPOCH]
+    if any((moment - ascending[0]) % timedelta(days=1) for moment in ascending):
+        raise ValueError("observation instants must share one time of day")
+    return ascending
+
+
+def _with_day(pairs: DataFrame, calendar: Sequence[datetime], offset: int = 0) -> DataFrame:
+    days = f"int((unix_micros(t0) - {to_micros(calendar[0])}) div {DAY_MICROS})"
+    return pairs.selectExpr("*", f"{days} - {offset} AS _day")
+
+
 def read_as_of(
     pairs: DataFrame,
     events: DataFrame,
@@ -158,18 +177,14 @@ def read_as_of(
         state_type: a state to attach as the struct ``state`` (``since``, ``value``); it is null
             when no value is known yet.
     """
-    calendar = sorted(calendar) or [EPOCH]
-    if any((moment - calendar[0]) % timedelta(days=1) for moment in calendar):
-        raise ValueError("observation instants must share one time of day")
-
-    pair_day = f"int((unix_micros(t0) - {to_micros(calendar[0])}) div {DAY_MICROS}) AS _day"
-    timeline, running, reads = pairs.selectExpr("*", pair_day), [], []
+    calendar = _checked(calendar)
+    timeline, running, reads = _with_day(pairs, calendar), [], []
     if state_type:
         timeline = timeline.unionByName(_state_cells(events, state_type, calendar), allowMissingColumns=True)
         reads.append(f"{_last_before('_state', 0)} AS state")
     if flows and flows.event_types:
         # Ruling out nulls at every step spares each of the many figures its null checks.
-        timeline = timeline.unionByName(_flow_cells(events, flows, calendar), allowMissingColumns=True)
+        timeline = timeline.unionByName(_recent_flow_cells(events, flows, calendar), allowMissingColumns=True)
         timeline = timeline.withColumns({f"_{name}": zero_if_null(f"_{name}") for name in ("type", *_PARTS)})
         running.append(f"{_totals(flows, _RUNNING_TOTAL)} AS _totals")
         reads += [
@@ -185,3 +200,70 @@ def read_as_of(
         .selectExpr(*pairs.columns, *reads)
         .where("t0 IS NOT NULL")
     )
+
+
+def read_lifetime_totals(
+    pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], event_types: Sequence[str], offset: int
+) -> DataFrame:
+    """Attach ``count_<type>`` and ``sum_<type>`` of all events strictly before ``t0`` minus ``offset`` days.
+
+    Sums are run up exactly and finished while each row holds one type. Only one value per total is
+    then carried forward to the pairs.
+    """
+    calendar = _checked(calendar)
+    cells = _flow_cells(events, Flows(event_types, [offset]), calendar)
+    of_type = "OVER (PARTITION BY account_id, _type ORDER BY _day ROWS UNBOUNDED PRECEDING)"
+    count, *parts = (f"sum(_{part}) {of_type}" for part in _PARTS)
+    cells_first = f"OVER ({_TIMELINE}, _type NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    carried = [
+        f"coalesce(last(if(_type = {number}L, _{total}, NULL), true) {cells_first}, 0) AS {total}_{event_type}"
+        for number, event_type in enumerate(event_types, 1)
+        for total in ("count", "sum")
+    ]
+    return (
+        _with_day(pairs, calendar, offset)
+        .unionByName(cells, allowMissingColumns=True)
+        .repartition(expansion_tasks(events), "account_id")
+        .selectExpr(*pairs.columns, "_day", "_type", f"bigint({count}) AS _count", f"{_assembled(*parts)} AS _sum")
+        .selectExpr(*pairs.columns, *carried)
+        .where("t0 IS NOT NULL")
+    )
+
+
+def read_one_date(
+    pairs: DataFrame, events: DataFrame, t0: datetime, flows: Flows, figures: str, state_type: str
+) -> DataFrame:
+    """Attach ``state`` and ``figures`` to pairs that all have the same ``t0``, without a window or a join.
+
+    Args:
+        figures: SQL for what is wanted of one type, in the expressions that ``flows`` gives for its first.
+            It is computed for each type with recent events, and attached as a map from the type's number from 1.
+    """
+
+    def totals_at(offset: int) -> str:
+        sums = [f"sum(if(_day <= {-offset}, _{part}, 0D)) AS {part}_1" for part in _PARTS]
+        return f"struct({', '.join(sums)}) AS _totals_{offset}"
+
+    tasks = expansion_tasks(events)
+    by_type = (
+        _recent_flow_cells(events, flows, [t0])
+        .repartition(tasks, "account_id")
+        .groupBy("account_id", "_type")
+        .agg(*[F.expr(totals_at(offset)) for offset in flows.offsets])
+        .selectExpr("account_id", f"struct(_type, {figures}) AS _figures")
+    )
+    others = pairs.select("account_id", F.struct(*pairs.columns).alias("_pair")).unionByName(
+        _state_cells(events, state_type, [t0]).drop("_day"), allowMissingColumns=True
+    )
+    # Both sides are partitioned alike, so their union is grouped where it lies.
+    return (
+        others.repartition(tasks, "account_id")
+        .unionByName(by_type, allowMissingColumns=True)
+        .groupBy("account_id")
+        .agg(
+            F.expr("collect_list(_pair) AS _pairs"),
+            F.expr("get(collect_list(_state), 0) AS state"),
+            F.expr("map_from_entries(collect_list(_figures)) AS figures"),
+        )
+        .select(F.inline("_pairs"), "state", "figures")
+    )

@@ -13,9 +13,11 @@ from holdfast.functions.feature_names import family_of, in_families, origin_of,
 from holdfast.functions.numeric import finite_or_zero, signed_log1p
 from holdfast.functions.time import DAY_MICROS
 from holdfast.layouts import REVENUE_STATE
-from holdfast.operators.asof import Flows, read_as_of
+from holdfast.operators.asof import Flows, read_as_of, read_lifetime_totals, read_one_date
 from holdfast.settings import Settings
 
+_WITHOUT_EVENTS = {"count": "0L", "trend_count": "1D", "sum": "0D", "trend_sum": "1D"}
+
 
 def with_revenue(pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime]) -> DataFrame:
     """Add the ``revenue`` in force before ``t0`` and ``known_since``, both null when unknown."""
@@ -32,12 +34,7 @@ def with_lifetime_totals(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Add ``count_<type>`` and ``sum_<type>`` over all events before ``t0`` minus the offset."""
-    flows = Flows(sorted(settings.flow_types), [offset_days], lifetime=True)
-    totals = []
-    for event_type in flows.event_types:
-        totals.append(f"bigint({flows.count(event_type, offset_days)}) AS count_{event_type}")
-        totals.append(f"{flows.sum(event_type, offset_days)} AS sum_{event_type}")
-    return read_as_of(pairs, events, calendar, flows).selectExpr(*pairs.columns, *totals)
+    return read_lifetime_totals(pairs, events, calendar, sorted(settings.flow_types), offset_days)
 
 
 def _window_flows(settings: Settings) -> Flows:
@@ -57,6 +54,43 @@ def _window_measures(flows: Flows, event_type: str, days: int) -> dict[str, str]
     }
 
 
+def _rolling_on_many_dates(
+    pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], settings: Settings
+) -> tuple[DataFrame, list[str]]:
+    """The pairs with what the journal held before them, and the SQL of each rolling feature."""
+    flows = _window_flows(settings)
+    return read_as_of(pairs, events, calendar, flows, REVENUE_STATE), [
+        f"{figure} AS {window_feature(measure, event_type, days)}"
+        for days in settings.windows_days
+        for event_type in flows.event_types
+        for measure, figure in _window_measures(flows, event_type, days).items()
+    ]
+
+
+def _rolling_on_one_date(
+    pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], settings: Settings
+) -> tuple[DataFrame, list[str]]:
+    """The same for a single date, whose measures are taken for one type at a time while the rows are narrow."""
+    flows = _window_flows(settings)
+    measured, of_silence = [], []
+    for days in settings.windows_days:
+        for measure, figure in _window_measures(flows, flows.event_types[0], days).items():
+            measured.append(f"{figure} AS {measure}_{days}")
+            of_silence.append(f"{_WITHOUT_EVENTS[measure]} AS {measure}_{days}")
+
+    read = read_one_date(pairs, events, calendar[0], flows, f"struct({', '.join(measured)})", REVENUE_STATE)
+    by_type = [
+        f"coalesce(figures[{number}L], struct({', '.join(of_silence)})) AS _of_{event_type}"
+        for number, event_type in enumerate(flows.event_types, 1)
+    ]
+    return read.selectExpr(*pairs.columns, "state", *by_type), [
+        f"_of_{event_type}.{measure}_{days} AS {window_feature(measure, event_type, days)}"
+        for days in settings.windows_days
+        for event_type in flows.event_types
+        for measure in _WITHOUT_EVENTS
+    ]
+
+
 def with_features(
     pairs: DataFrame, events: DataFrame, calendar: Sequence[datetime], settings: Settings = Settings()
 ) -> DataFrame:
@@ -66,14 +100,9 @@ def with_features(
     other dates are computed with it. ``started_at`` gives way to ``tenure_days``, and unknown
     revenue is 0.
     """
-    flows = _window_flows(settings)
-    rolling = [
-        f"{figure} AS {window_feature(measure, event_type, days)}"
-        for days in settings.windows_days
-        for event_type in flows.event_types
-        for measure, figure in _window_measures(flows, event_type, days).items()
-    ]
-    return read_as_of(pairs, events, calendar, flows, REVENUE_STATE).selectExpr(
+    plan = _rolling_on_one_date if len(calendar) == 1 and settings.flow_types else _rolling_on_many_dates
+    read, rolling = plan(pairs, events, calendar, settings)
+    return read.selectExpr(
         *[name for name in pairs.columns if name != "started_at"],
         *rolling,
         f"(unix_micros(t0) - unix_micros(started_at)) / {DAY_MICROS} AS tenure_days",

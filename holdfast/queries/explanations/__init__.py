@@ -10,6 +10,7 @@ from holdfast.operators import factors
 from holdfast.plans import training
 from holdfast.queries.tables import BUSINESS, Tables
 from holdfast.scratch import scratch_folder
+from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelStore
 
 
@@ -27,7 +28,8 @@ def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scoring_set(tables: Tables) -> DataFrame:
-    return tables.panel.scoring_set(needed=tables.model.features)
+    model, calendar = concurrently(tables.spark, [lambda: tables.model, lambda: tables.panel.calendar])
+    return tables.panel.scoring_set(calendar[-1:], model.features)
 
 
 def batch_predict(spark: SparkSession, folder: str) -> DataFrame:

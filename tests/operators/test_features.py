@@ -93,6 +93,14 @@ def test_tiny_values_and_late_digits_survive_a_sum(spark):
     }
 
 
+def test_lifetime_totals_equal_a_window_that_spans_the_journal_to_the_last_bit(dirty_panel):
+    pairs, events, calendar = dirty_panel.eligible_pairs().drop("ended_at"), dirty_panel.events, dirty_panel.calendar
+    totals = features.with_lifetime_totals(pairs.drop("started_at"), events, calendar, settings=SETTINGS)
+    windows = features.with_features(pairs, events, calendar, Settings(flow_types=TYPES, windows_days=(400,)))
+    expected = windows.selectExpr("account_id", "t0", *[f"{name}_400d AS {name}" for name in totals.columns[2:]])
+    assert_same_rows(totals, expected, tolerance=0)
+
+
 def test_lifetime_totals_stop_strictly_before_the_offset(spark):
     times = ["1999-01-01", "2025-05-02 23:59:59", "2025-05-03", "2025-06-01"]
     events = journal(spark, [("a", time, "login", 2.5) for time in times])

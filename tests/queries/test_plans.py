@@ -2,9 +2,9 @@
 
 import re
 
-from holdfast.layouts import JOURNAL
+from holdfast.layouts import FLOW_TYPES, JOURNAL
 from holdfast.queries import features, ingestion, labels, profiles
-from tests.support import physical_plan, scans
+from tests.support import physical_plan, scans, session_setting
 
 
 def test_all_features_come_from_one_sorted_timeline_without_python_or_joins(spark, folder):
@@ -15,6 +15,16 @@ def test_all_features_come_from_one_sorted_timeline_without_python_or_joins(spar
     assert not re.search("Python|Arrow|Join|SinglePartition", plan)
 
 
+def test_the_features_of_one_date_need_no_window_and_no_join(spark, folder):
+    assert not re.search("Window|Python|Arrow|Join|SinglePartition", physical_plan(features.scoring_set(spark, folder)))
+
+
+def test_lifetime_totals_carry_one_value_each_along_the_timeline(spark, folder):
+    with session_setting(spark, "spark.sql.debug.maxToStringFields", 1000):
+        wide, narrow = re.findall(r"Window \[.*", physical_plan(features.asof_totals(spark, folder)))
+    assert (wide.count("windowspecdefinition"), narrow.count("windowspecdefinition")) == (2 * len(FLOW_TYPES), 4)
+
+
 def test_scoring_reads_only_recent_flows(spark, folder):
     [flows] = [scan for scan in scans(features.scoring_set(spark, folder), JOURNAL.name) if "In(event_type" in scan]
     assert "GreaterThanOrEqual(event_ts" in flows and "LessThan(event_ts" in flows
