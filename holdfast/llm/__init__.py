@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training.
 
-- Cleaning: ``html_text``, ``reputation``, ``quality`` and ``language``.
-- Removing what is known already: ``jaccard``, ``repeats`` and ``decontamination``.
-- Tokens: ``length_histogram``, ``packing`` and ``token_shards``.
+- Cleaning: ``html_text``, ``reputation``, ``quality``, ``periodic_runs`` and ``language``.
+- Removing what is known already: ``jaccard``, ``minhash``, ``repeats`` and ``decontamination``.
+- Training examples: ``fill_in_middle``, ``length_histogram``, ``packing`` and ``token_shards``.
 
 Operators take a DataFrame with the columns that they name, mostly ``doc_id`` and ``text``. Those that
 add columns keep all others, and replace any that has the name of one they add. An empty table gives an

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import find_contamination
+from holdfast.llm.fill_in_middle import fill_in_middle, restored_text
 from holdfast.llm.html_text import extract_main_text
 from holdfast.llm.jaccard import near_duplicate_components
 from holdfast.llm.language import identify_languages, train_language_model
 from holdfast.llm.length_histogram import length_histogram
+from holdfast.llm.minhash import minhash_components
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import judge_quality
 from holdfast.llm.repeats import find_repeats
@@ -118,3 +120,21 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{scratch_folder(spark, 'tokens')}/shards"
     shards = TokenShards.write(_table(spark, folder), tokenizer_file(BYTE_TOKENIZER), target)
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates at a similarity of 0.85 on three-word shingles, and whether it stays."""
+    return minhash_components(_table(spark, folder))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    return fill_in_middle(_table(spark, folder)).select(
+        "doc_id",
+        F.col("n_code_points").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("transformed", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )

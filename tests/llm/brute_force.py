@@ -3,9 +3,12 @@
 import re
 import struct
 from collections import Counter
+from fractions import Fraction
 from functools import cache
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from holdfast.llm.tokens import tokenizer_file
@@ -79,7 +82,7 @@ def jaccard_join(rows: list[tuple]) -> tuple[Counter, Counter]:
 def near_duplicate_components(rows: list[tuple], shingle_words: int = 5, percent: int = 80) -> Counter:
     sets = [(doc_id, shingles(text, shingle_words)) for doc_id, text in rows]
     linkable = [(doc_id, found) for doc_id, found in sets if doc_id is not None and found]
-    pairs = combinations(linkable, 2)
+    pairs = (pair for pair in combinations(linkable, 2) if not pair[0][1].isdisjoint(pair[1][1]))
     links = [(one, other) for (one, a), (other, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
     labels = smallest_connected({doc_id for doc_id, _ in rows}, links)
     return Counter((doc_id, len(found), labels[doc_id]) for doc_id, found in sets)
@@ -114,3 +117,40 @@ def token_ids(name: str, text: str | None) -> list[int]:
 
 def little_endian(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def periodic_runs(words: list, min_words: int = 6, min_periods: int = 4) -> list[tuple]:
+    """The start, length and period of every run, from comparing all words at every distance."""
+    numbers, found = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_periods + 1):
+        needed = max(min_words, min_periods * period) - period
+        for match in re.finditer(b"\1+", (numbers[period:] == numbers[:-period]).tobytes()):
+            if len(match[0]) >= needed:
+                found.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_runs(text: str | None) -> dict:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    runs = [dict(zip(("start", "length", "period"), run)) for run in periodic_runs(words)]
+    dropped = {at for run in runs for at in range(run["start"] + run["period"], run["start"] + run["length"])}
+    return {
+        "n_words": len(words),
+        "n_dropped_words": len(dropped),
+        "runs": runs,
+        "strongest_run": max(runs, key=lambda run: Fraction(run["length"], run["period"]), default=None),
+        "collapsed": " ".join(word for at, word in enumerate(words) if at not in dropped),
+    }
+
+
+def infilled(doc_id: int | None, text: str | None, seed: int = 1, percent: int = 90) -> dict:
+    text, draws = text or "", struct.unpack(">4I", sha256(f"{seed}:{doc_id}".encode()).digest()[:16])
+    start, end = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    prefix, suffix, middle = f"<P>{text[:start]}", f"<S>{text[end:]}", f"<M>{text[start:end]}"
+    if doc_id is None or not text or re.search("<[PSM]>", text) or draws[2] % 100 >= percent:
+        found = ("plain", None, None, text)
+    elif draws[3] % 100 < 20:
+        found = ("spm", start, end - start, suffix + prefix + middle)
+    else:
+        found = ("psm", start, end - start, prefix + suffix + middle)
+    return dict(zip(("n_code_points", "form", "prefix_chars", "middle_chars", "transformed"), (len(text), *found)))

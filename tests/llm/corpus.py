@@ -38,6 +38,16 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def numbered(first: int, count: int) -> str:
+    return " ".join(f"w{number}" for number in range(first, first + count))
+
+
+def templated(seed: int, words: int = 400) -> str:
+    """One template in which every tenth word is drawn from three, so that any two texts are about half alike."""
+    draw = random.Random(seed)
+    return " ".join(f"slot{place}-{draw.randrange(3)}" if place % 10 == 5 else f"w{place}" for place in range(words))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return table(spark, "doc_id long, text string", rows).repartition(3)
 

@@ -101,3 +101,16 @@ def test_stored_tokens_survive_the_round_trip(spark, folder, texts):
         expected.append((doc_id, start, len(ids), zlib.crc32(brute_force.little_endian(ids))))
         start += len(ids)
     assert tuples(queries.stored_tokens(spark, folder)) == expected
+
+
+def test_minhash_groups_match_brute_force(spark, folder, texts):
+    expected = brute_force.near_duplicate_components(list(texts.items()), shingle_words=3, percent=85)
+    assert tuples(queries.minhash_groups(spark, folder)) == [(*row, row[0] == row[2]) for row in expected]
+
+
+def test_infilling_examples_match_plain_slicing_and_restore_every_text(spark, folder, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        *figures, transformed = brute_force.infilled(doc_id, text).values()
+        expected.append((doc_id, *figures, *[sha256(some.encode()).hexdigest() for some in (transformed, text or "")]))
+    assert tuples(queries.infilling_examples(spark, folder)) == expected
