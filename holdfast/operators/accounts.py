@@ -13,6 +13,7 @@ from holdfast.functions.time import compact_date, utc_midnight
 from holdfast.layouts import ACCOUNTS, CHANNELS, SEGMENTS
 from holdfast.operators.billing import latest_plan
 from holdfast.operators.joins import lookup
+from holdfast.operators.journal_index import in_buckets_of
 from holdfast.operators.renewals import churn_labels, termination_dates
 from holdfast.operators.screening import Screening
 from holdfast.settings import BillingRules
@@ -25,6 +26,9 @@ AccountIds = Collection[str] | DataFrame
 # Member columns that never reach an account: ages are mostly 0 and gender is mostly missing.
 REJECTED_MEMBER_COLUMNS = ("bd", "gender")
 
+_IDS_PER_LIST = 10
+_MAX_PAGE_SKIPPING_IDS = 1000
+
 
 def _category(code: str, categories: Sequence[str]) -> Column:
     """Map an opaque code onto the categories by its remainder, which is never negative."""
@@ -57,11 +61,20 @@ def build_accounts(members: DataFrame, transactions: DataFrame, rules: BillingRu
     return screen_members(members, transactions, rules).store_kept()
 
 
+def _is_one_of(ids: Sequence[str]) -> Column:
+    """Parquet skips pages by each value of a short list, but only by the range of a long one."""
+    if not _IDS_PER_LIST < len(ids) <= _MAX_PAGE_SKIPPING_IDS:
+        return F.col("account_id").isin(ids)
+    return _is_one_of(ids[: len(ids) // 2]) | _is_one_of(ids[len(ids) // 2 :])
+
+
 def of_accounts(rows: DataFrame, only: AccountIds | None) -> DataFrame:
     """The rows of some accounts, or all for None. A list of ids is pushed into the scan, and a table is joined."""
+    if only is None:
+        return rows
     if isinstance(only, DataFrame):
         return lookup(rows, only.select("account_id").distinct(), "account_id", "left_semi").select(*rows.columns)
-    return rows if only is None else rows.where(F.col("account_id").isin(sorted(set(only))))
+    return in_buckets_of(rows, only).where(_is_one_of(sorted(set(only))))
 
 
 def contract_spans(accounts: DataFrame) -> DataFrame:

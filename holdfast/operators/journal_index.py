@@ -1,19 +1,44 @@
-"""A journal stored in monthly partitions, and the facts about it that every job would otherwise scan it for."""
+"""How a journal is laid out on disk, and the facts about it that every job would otherwise scan it for.
+
+The weekly job wants all accounts over a few months, and a caller wants a few accounts over all months.
+So folders divide the journal by month and by a *bucket* of accounts, and each file is in account order.
+A look-up opens its accounts' buckets, and within their files only reads the pages that hold those ids.
+"""
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.numeric import nulls_last, zero_if_null
 from holdfast.functions.time import as_instant, from_micros, instant, utc_date
 from holdfast.layouts import REVENUE_STATE
+from holdfast.operators.ordering import sort_key
+from holdfast.session import shuffle_partitions, source_bytes
 
 # Revenue readings of all months are needed for any date, so they get files of their own.
-MONTH, IS_REVENUE = "event_month", "is_revenue"
-PARTITIONS = (MONTH, IS_REVENUE)
+MONTH, IS_REVENUE, BUCKET = "event_month", "is_revenue", "account_bucket"
+PARTITIONS = (MONTH, IS_REVENUE, BUCKET)
+FILE_ORDER = ("account_id", "event_ts", "event_type")
+
+# A journal with n buckets numbers them from n to 2n - 1, so a reader need not know which n it has.
+BUCKET_COUNTS = tuple(2**power for power in range(11))
+_BUCKET_BYTES = 2**32
+
+# Writer options for a table in account order. Parquet only writes the Bloom filter of a row group whose ids
+# outgrow their dictionary, as a complete dictionary already tells whether an id is there.
+LOOK_UP_OPTIONS = {
+    "parquet.block.size": str(2**25),
+    "parquet.page.row.count.limit": "1000",
+    "parquet.dictionary.page.size": str(2**17),
+    "parquet.bloom.filter.enabled#account_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
 Span = tuple[datetime, datetime]
 
@@ -25,13 +50,13 @@ class JournalIndex:
     Attributes:
         events: the journal that this describes.
         partitioned: the same rows with the ``PARTITIONS`` columns.
-        span: its first and last instant.
-        first_events: the ``account_id`` and ``event_ts`` of each account's first event.
+        span: its first and last instant, if it has any.
+        first_events: an ``account_id`` and ``event_ts`` for each account's first event, and perhaps for later ones.
     """
 
     events: DataFrame
     partitioned: DataFrame
-    span: Span
+    span: Span | None
     first_events: DataFrame
 
 
@@ -41,19 +66,36 @@ def journal_span(events: DataFrame) -> Span | None:
     return None if first is None else (from_micros(first), from_micros(last))
 
 
-def with_partitions(events: DataFrame) -> DataFrame:
+def _suitable_buckets(events: DataFrame) -> int:
+    wanted = min(shuffle_partitions(events.sparkSession), source_bytes(events) // _BUCKET_BYTES)
+    return max(count for count in BUCKET_COUNTS if count <= max(wanted, 1))
+
+
+def with_partitions(events: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add the ``PARTITIONS`` columns and arrange the rows for writing. Events without a time get a null month.
 
-    Each task's events are ordered by type and time, so that readers can also skip most of a file.
+    Spark cuts a folder that is too large for one task into several files, so a busy account spans several.
+
+    Args:
+        buckets: one of ``BUCKET_COUNTS``; by default one bucket for every few gigabytes of input.
     """
+    buckets = buckets or _suitable_buckets(events)
+    if buckets not in BUCKET_COUNTS:
+        raise ValueError(f"the number of buckets must be a power of two up to {BUCKET_COUNTS[-1]}")
     day = utc_date("event_ts") if dict(events.dtypes)["event_ts"] == "timestamp" else F.lit(None).cast("date")
-    partitions = {MONTH: 100 * F.year(day) + F.month(day), IS_REVENUE: F.expr(f"int(event_type <=> '{REVENUE_STATE}')")}
-    balanced = events.withColumns(partitions).hint("rebalance", *PARTITIONS)
-    return balanced.sortWithinPartitions(*PARTITIONS, "event_type", "event_ts")
+    partitions = {
+        MONTH: 100 * F.year(day) + F.month(day),
+        IS_REVENUE: F.expr(f"int(event_type <=> '{REVENUE_STATE}')"),
+        BUCKET: F.expr(f"int({buckets} + crc32(coalesce(string(account_id), '')) % {buckets})"),
+    }
+    # The generator hides constant columns from the optimizer. Knowing of one, it would drop the sort when writing.
+    hidden = F.inline(F.array(F.struct(*[value.alias(name) for name, value in partitions.items()])))
+    balanced = events.drop(*PARTITIONS).select("*", hidden).hint("rebalance", *PARTITIONS)
+    return balanced.sortWithinPartitions(*PARTITIONS, *map(F.asc_nulls_last, FILE_ORDER))
 
 
-def _where(events: DataFrame, of_rows: Column, of_partitions: Column) -> DataFrame:
-    return events.where(of_rows & of_partitions if set(PARTITIONS) <= set(events.columns) else of_rows)
+def _in_folders(rows: DataFrame, partition: str, wanted: Column) -> DataFrame:
+    return rows.where(wanted) if partition in rows.columns else rows
 
 
 def _month_of(moment: datetime) -> int:
@@ -62,15 +104,44 @@ def _month_of(moment: datetime) -> int:
 
 def events_from(events: DataFrame, start: datetime) -> DataFrame:
     """The events at or after an instant. Earlier months of a partitioned journal are not opened."""
-    return _where(events, F.col("event_ts") >= instant(start), F.col(MONTH) >= _month_of(start))
+    return _in_folders(events, MONTH, F.col(MONTH) >= _month_of(start)).where(F.col("event_ts") >= instant(start))
 
 
 def events_before(events: DataFrame, end: datetime) -> DataFrame:
     """The events strictly before an instant. Later months of a partitioned journal are not opened."""
-    return _where(events, F.col("event_ts") < instant(end), F.col(MONTH) <= _month_of(end))
+    return _in_folders(events, MONTH, F.col(MONTH) <= _month_of(end)).where(F.col("event_ts") < instant(end))
 
 
 def events_of_types(events: DataFrame, *event_types: str) -> DataFrame:
     """The events of some types. A partitioned journal opens revenue files and other files only as needed."""
     kinds = {int(event_type == REVENUE_STATE) for event_type in event_types}
-    return _where(events, F.col("event_type").isin(*event_types), F.col(IS_REVENUE).isin(*kinds))
+    return _in_folders(events, IS_REVENUE, F.col(IS_REVENUE).isin(*kinds)).where(F.col("event_type").isin(*event_types))
+
+
+def in_buckets_of(rows: DataFrame, ids: Collection[str]) -> DataFrame:
+    """Of a partitioned journal, only the buckets that may hold some accounts. Any other table stays as it is."""
+    hashes = {zlib.crc32(account_id.encode()) for account_id in ids}
+    buckets = sorted({count + hashed % count for hashed in hashes for count in BUCKET_COUNTS})
+    return _in_folders(rows, BUCKET, F.expr(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"))
+
+
+def stored_months(stored: DataFrame) -> DataFrame:
+    """Control figures per account and ``event_month`` of a journal that was just read from its files.
+
+    ``misordered`` counts the rows that sort before the row above them in their file.
+    """
+    place = sort_key([part for name in FILE_ORDER for part in nulls_last(name)])
+    above = F.lag(place).over(Window.partitionBy("_file").orderBy("_row"))
+    located = ["xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row"]
+    return (
+        stored.selectExpr(*FILE_ORDER, "event_value", *located)
+        .withColumn("is_misordered", place < above)
+        .groupBy("account_id", F.trunc(utc_date("event_ts"), "month").alias("event_month"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_ts").alias("first_event"),
+            F.max("event_ts").alias("last_event"),
+            zero_if_null(F.sum("event_value")).alias("value_total"),
+            F.count_if("is_misordered").alias("misordered"),
+        )
+    )

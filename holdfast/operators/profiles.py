@@ -11,6 +11,7 @@ from holdfast.functions.numeric import nulls_last, zero_if_null
 from holdfast.functions.time import as_instant, instant, utc_date
 from holdfast.layouts import EVENT_FAMILIES, JOURNAL
 from holdfast.operators.accounts import AccountIds, contract_spans, of_accounts
+from holdfast.operators.journal_index import PARTITIONS, events_before
 from holdfast.operators.ordering import with_row_numbers
 
 ACTIVE_DAYS_WINDOW = 30
@@ -18,14 +19,15 @@ RECENT_FINANCE_EVENTS = 15
 
 
 def known_before(events: DataFrame, cutoff: date | datetime, only: AccountIds | None = None) -> DataFrame:
-    """The events with an id strictly before the cutoff."""
-    return of_accounts(events.where("account_id IS NOT NULL").where(F.col("event_ts") < instant(cutoff)), only)
+    """The events with an id strictly before the cutoff. Of a partitioned journal, only their folders are opened."""
+    known = events_before(events, as_instant(cutoff)).where("account_id IS NOT NULL")
+    return of_accounts(known, only).drop(*PARTITIONS)
 
 
 def account_history(events: DataFrame, cutoff: date | datetime, only: AccountIds | None = None) -> DataFrame:
     """Each account's events before the cutoff, numbered in time order by ``seq``."""
     order = ["event_ts", *nulls_last("event_type"), *nulls_last(F.negative("event_value"))]
-    known = known_before(events.select(*JOURNAL.columns), cutoff, only)
+    known = known_before(events, cutoff, only).select(*JOURNAL.columns)
     return with_row_numbers(known, ["account_id"], order, "seq", has_copies=True)
 
 

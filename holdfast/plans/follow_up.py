@@ -18,8 +18,8 @@ def look_up_accounts(
     dataset: Dataset, exports: ExportFolder, mapping: DataFrame, scoring_date: date, ids: Collection[str]
 ) -> DataFrame:
     """The sheets of some accounts, as of one date's list. A dataset read with ``missing_ok`` will do."""
-    batch = exports.load(scoring_date)
-    return account_sheets(dataset.accounts, dataset.events, batch.rows, batch.contributions, mapping, scoring_date, ids)
+    batch, events = exports.load(scoring_date), dataset.prunable_events
+    return account_sheets(dataset.accounts, events, batch.rows, batch.contributions, mapping, scoring_date, ids)
 
 
 def judge_exports(dataset: Dataset, exports: ExportFolder, settings: Settings = Settings()) -> DataFrame:

@@ -94,6 +94,12 @@ def dataset_round_trip(spark: SparkSession, folder: str, resolution: str = "s")
     return accounts.unionByName(events, allowMissingColumns=True)
 
 
+def cluster_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the business journal in account order, and sum up the stored files per account and month."""
+    events = Tables(spark, folder)["account_events"]
+    return preparation.cluster_journal(events, scratch_folder(spark, "datasets"), BUSINESS)
+
+
 def perturb_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The business journal with seeded repeats, blank values and gaps."""
     return journal.perturb_journal(Tables(spark, folder)["account_events"])

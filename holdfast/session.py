@@ -75,6 +75,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads. Unlike the estimate above, a join does not inflate it."""
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+
+
 def expansion_tasks(source: DataFrame) -> int:
     """How many tasks to give a step that turns narrow rows of ``source`` into far more data.
 

@@ -1,11 +1,11 @@
 """Datasets: an account table and its journal, stored as Parquet in one folder per source.
 
 The two tables are written separately and become visible together, through a *release* that names
-one edition of each. The journal is partitioned by month, and the release also holds its time span and
-each account's first event::
+one edition of each. Both are stored in account order, the journal as ``journal_index`` describes. The
+release also holds the journal's time span and each account's first event::
 
     <root>/<source>/accounts/<edition>
-    <root>/<source>/account_events/<edition>/event_month=<yyyyMM>/is_revenue=<0 or 1>
+    <root>/<source>/account_events/<edition>/event_month=<yyyyMM>/is_revenue=<0 or 1>/account_bucket=<number>
     <root>/<source>/releases/<edition>/first_events
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from holdfast.files import exists, folder_name, parquet_columns
 from holdfast.functions.time import RESOLUTION_MICROS, from_micros, truncate
 from holdfast.layouts import ACCOUNTS, JOURNAL, Layout
-from holdfast.operators.journal_index import PARTITIONS, JournalIndex, with_partitions
+from holdfast.operators.journal_index import LOOK_UP_OPTIONS, PARTITIONS, JournalIndex, with_partitions
 from holdfast.operators.panel import Panel
 from holdfast.scratch import store_table
 from holdfast.session import concurrently, small_table
@@ -39,10 +39,19 @@ class Dataset:
     events: DataFrame
     index: JournalIndex | None = None
 
+    @property
+    def _own_index(self) -> JournalIndex | None:
+        """An index is only used for the very journal that it describes."""
+        return self.index if self.index and self.index.events is self.events else None
+
+    @property
+    def prunable_events(self) -> DataFrame:
+        """The journal with any columns that it is partitioned by, for readers of some months or accounts."""
+        return self._own_index.partitioned if self._own_index else self.events
+
     def panel(self, settings: Settings = Settings()) -> Panel:
-        """The dataset observed on a calendar. An index is only used for the very journal that it describes."""
-        is_indexed = self.index is not None and self.index.events is self.events
-        return Panel(self.accounts, self.events, settings, self.index if is_indexed else None)
+        """The dataset observed on a calendar."""
+        return Panel(self.accounts, self.events, settings, self._own_index)
 
     def conformed(self, resolution: str = "us") -> Dataset:
         """Only the declared columns, in order, with instants cut to ``s``, ``ms`` or ``us``.
@@ -99,9 +108,14 @@ def delivered_dataset(spark: SparkSession, folder: str, source: Source, missing_
     return Dataset(source, *tables)
 
 
-def store_journal(events: DataFrame, path: str) -> DataFrame:
+def store_account_table(accounts: DataFrame, path: str) -> DataFrame:
+    """Write an account table so that a look-up can skip most of it, and return it as read back."""
+    return store_table(accounts.sortWithinPartitions("account_id"), path, options=LOOK_UP_OPTIONS)
+
+
+def store_journal(events: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
     """Write a journal in its partitions, and return it as read back with their columns."""
-    stored = store_table(with_partitions(events), path, PARTITIONS)
+    stored = store_table(with_partitions(events, buckets), path, PARTITIONS, LOOK_UP_OPTIONS)
     if not stored.inputFiles():
         # Without rows there is no partition, so one empty file is left to say what the columns are.
         stored.write.parquet(path, mode="append")
@@ -132,19 +146,36 @@ class DatasetFolder:
         stored = store_table(extremes, f"{path}/{_FIRST_EVENTS}")
         return note | {"span_micros": stored.selectExpr("unix_micros(min(first))", "unix_micros(max(last))").first()}
 
-    def write(self, dataset: Dataset) -> None:
+    def _publish_journal(self, events: DataFrame, buckets: int | None) -> Edition:
+        def write(path: str) -> None:
+            store_journal(events, path, buckets)
+
+        return publish(self.spark, self.events, write)
+
+    def write(self, dataset: Dataset, buckets: int | None = None) -> None:
         """Store both tables unchanged and release them in place of any earlier ones."""
 
-        def write_journal(path: str) -> None:
-            store_journal(dataset.events, path)
+        def write_accounts(path: str) -> None:
+            store_account_table(dataset.accounts, path)
 
         writes = [
-            lambda: publish(self.spark, self.accounts, dataset.accounts.write.parquet),
-            lambda: publish(self.spark, self.events, write_journal),
+            lambda: publish(self.spark, self.accounts, write_accounts),
+            lambda: self._publish_journal(dataset.events, buckets),
         ]
         tables = concurrently(self.spark, writes)
         publish(self.spark, self.releases, lambda path: self.describe_release(path, *tables))
 
+    def write_journal(self, events: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Store a journal unchanged, release it in place of any earlier one, and return its files as read back.
+
+        The released account table stays. If there is none yet, the dataset can only be read with ``missing_ok``.
+        ``events`` may be this folder's own journal, which is then laid out anew.
+        """
+        journal, release = self._publish_journal(events, buckets), current_edition(self.spark, self.releases)
+        accounts = Edition(self._table_paths(release)[0] if release else f"{self.accounts}/none", {})
+        publish(self.spark, self.releases, lambda path: self.describe_release(path, accounts, journal))
+        return self.spark.read.parquet(journal.path)
+
     def release(self) -> Edition:
         """The current release."""
         release = current_edition(self.spark, self.releases)
