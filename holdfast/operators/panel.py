@@ -25,6 +25,21 @@ from holdfast.scratch import materialize
 from holdfast.settings import Settings
 
 
+def lifespans(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Per id, its earliest start, its latest end and its first event, in a single shuffle."""
+    return (
+        accounts.select("account_id", "started_at", "ended_at")
+        .unionByName(events.select("account_id", "event_ts"), allowMissingColumns=True)
+        .where("account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.min("event_ts").alias("first_seen"),
+        )
+    )
+
+
 class Panel:
     """An account table and its journal, observed on a regular calendar.
 
@@ -80,19 +95,7 @@ class Panel:
 
     @cached_property
     def _lifespans(self) -> DataFrame:
-        """Per id, its earliest start, its latest end and its first event, in a single shuffle."""
-        sightings = self._index.first_events if self._index else self.events.select("account_id", "event_ts")
-        return (
-            self.accounts.select("account_id", "started_at", "ended_at")
-            .unionByName(sightings, allowMissingColumns=True)
-            .where("account_id IS NOT NULL")
-            .groupBy("account_id")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.min("event_ts").alias("first_seen"),
-            )
-        )
+        return lifespans(self.accounts, self._index.first_events if self._index else self.events)
 
     def eligible_pairs(self, calendar: Sequence[datetime] | None = None) -> DataFrame:
         """Per instant, the accounts that are old enough, have been seen and are not confirmed gone."""
