@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.inference import predict
 from holdfast.operators import diagnostics, journal, leakage, reconciliation
 from holdfast.operators.panel import Panel
+from holdfast.plans.monitoring import measure_drift
 from holdfast.queries.tables import Tables
 
 
@@ -18,6 +19,11 @@ def target_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.target_rate_by_month(Tables(spark, folder).panel.labelled_pairs())
 
 
+def feature_drift(spark: SparkSession, folder: str, scoring_date: date | None = None) -> DataFrame:
+    """How far each feature of the accounts to score has moved from the training data."""
+    return measure_drift(Tables(spark, folder).business, scoring_date)
+
+
 def feature_separation(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve features that best tell leaving from staying accounts."""
     panel = Tables(spark, folder).panel
