@@ -12,17 +12,22 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from holdfast.config import Config, load_config
+from holdfast.files import folder_name
+from holdfast.layouts import JOURNAL
 from holdfast.operators.comparison import summarise_folds
 from holdfast.operators.panel import flow_types_present
 from holdfast.operators.quality import ContractBreach, validate_dataset
 from holdfast.plans import evaluation, follow_up, preparation, scoring, training
+from holdfast.plans.monitoring import measure_drift
+from holdfast.plans.training_refresh import refresh_training_table
 from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.batches import JsonLines
-from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset
+from holdfast.sources.datasets import Dataset, DatasetFolder, delivered_dataset, read_declared
 from holdfast.sources.exports import ExportFolder
 from holdfast.sources.extracts import read_factor_mapping
 from holdfast.sources.model_store import ModelStore
+from holdfast.sources.training_tables import TrainingTable
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +38,10 @@ def _dataset(spark: SparkSession, config: Config) -> Dataset:
     return DatasetFolder(spark, config.paths.datasets, config.source).read()
 
 
+def _training_folder(config: Config) -> str:
+    return f"{config.paths.training_tables}/{folder_name(config.source.label)}"
+
+
 def _learning_settings(dataset: Dataset, config: Config) -> Settings:
     """The settings, without the flow types that this source never records."""
     return replace(config.settings, flow_types=flow_types_present(dataset.events, config.settings))
@@ -64,6 +73,20 @@ def accept(spark: SparkSession, config: Config, options: Namespace) -> None:
     DatasetFolder(spark, config.paths.datasets, config.source).write(delivered)
 
 
+def cluster(spark: SparkSession, config: Config, options: Namespace) -> None:
+    """Rewrite the source's journal in account order, or put another journal in its place."""
+    events = read_declared(spark, options.journal, JOURNAL) if options.journal else _dataset(spark, config).events
+    months = preparation.cluster_journal(events, config.paths.datasets, config.source, options.buckets)
+    months.selectExpr("sum(events) AS events", "sum(misordered) AS misordered").show()
+
+
+def refresh(spark: SparkSession, config: Config, options: Namespace) -> None:
+    """Bring the source's stored training table up to date with new events and the current account table."""
+    delivered, folder = delivered_dataset(spark, options.folder, config.source), _training_folder(config)
+    changes = refresh_training_table(folder, delivered.events, delivered.accounts, config.settings).changes()
+    changes.groupBy("change_type").count().orderBy("change_type").show()
+
+
 def evaluate(spark: SparkSession, config: Config, options: Namespace) -> None:
     """Backtest the scorers on embargoed time folds and write the report."""
     dataset = _dataset(spark, config)
@@ -84,6 +107,13 @@ def train(spark: SparkSession, config: Config, options: Namespace) -> None:
     )
 
 
+def drift(spark: SparkSession, config: Config, options: Namespace) -> None:
+    """Show how far each feature of the accounts to score has moved from the training data, farthest first."""
+    stored = TrainingTable.open(spark, _training_folder(config), config.settings).rows() if options.stored else None
+    measured = measure_drift(_dataset(spark, config), options.date, config.settings, stored)
+    measured.orderBy("distance", "feature", ascending=[False, True]).show(measured.count(), truncate=False)
+
+
 def score(spark: SparkSession, config: Config, options: Namespace) -> None:
     """Score every eligible account on one date and export the call list."""
     _call_list_job(spark, config, options).export(_exports(spark, config), options.date)
@@ -124,9 +154,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--sample", type=int, metavar="ACCOUNTS", help="prepare only a seeded draw of this size")
 
     command(accept).add_argument("folder", help="holds accounts.parquet and account_events.parquet")
+
+    options = command(cluster)
+    options.add_argument("--journal", metavar="PATH", help="a Parquet journal; default: the source's own")
+    options.add_argument("--buckets", type=int, help="folders of accounts per month, a power of two; default: by size")
+
+    command(refresh).add_argument("folder", help="holds accounts.parquet, and the new events as account_events.parquet")
     command(evaluate).add_argument("--baselines-only", action="store_true", help="random, revenue and logistic only")
     command(train).add_argument("--compare", action="store_true", help="backtest all scorers first")
 
+    options = command(drift)
+    options.add_argument("--date", type=date.fromisoformat, help="default: the journal's last observation date")
+    options.add_argument("--stored", action="store_true", help="compare with the table that refresh keeps")
+
     options = command(score)
     options.add_argument("--date", type=date.fromisoformat, help="default: the journal's last observation date")
     options.add_argument("--model", metavar="VERSION", help="default: the source's latest model")

@@ -18,7 +18,7 @@ class Paths:
     """Where the jobs read and write, on any file system that Spark can reach.
 
     Attributes:
-        work: the folder under which datasets, models, reports and exports are kept.
+        work: the folder under which datasets, training tables, models, reports and exports are kept.
         factor_mapping: a CSV file or Parquet table with the label, family and action of each origin.
     """
 
@@ -29,6 +29,10 @@ class Paths:
     def datasets(self) -> str:
         return f"{self.work}/datasets"
 
+    @property
+    def training_tables(self) -> str:
+        return f"{self.work}/training_tables"
+
     @property
     def models(self) -> str:
         return f"{self.work}/models"

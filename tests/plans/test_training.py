@@ -120,6 +120,16 @@ def test_the_command_line_arrives_at_the_same_model_and_batch(spark, work, first
     assert "cumulative_recall" in "".join(shown) and json.loads(sheet)["history_events"] > 0
 
 
+def test_the_command_line_clusters_refreshes_and_measures_drift(spark, tmp_path, run, capsys):
+    events = [("a", f"2021-{month:02d}-01", "login", 1.0) for month in range(1, 9)]
+    accounts(spark, account("a")).write.parquet(f"{tmp_path}/new/accounts.parquet")
+    journal(spark, events).write.parquet(f"{tmp_path}/new/account_events.parquet")
+    jobs = [("accept", f"{tmp_path}/new"), ("cluster", "--buckets", "2"), ("refresh", f"{tmp_path}/new")]
+    assert [run(*job) for job in [*jobs, ("drift", "--stored")]] == [0] * 4
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(line in shown for line in ("|8|0|", "|inserted|9|", "|tenure_days|9|1|"))
+
+
 def test_a_delivery_is_accepted_only_when_it_is_valid(spark, tmp_path, run):
     for name, who in (("unsound", "stranger"), ("sound", "a")):
         accounts(spark, account("a")).write.parquet(f"{tmp_path}/{name}/accounts.parquet")
