@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+WHOLE_PAGE = ("html", "body")
 
 # Elements that group lines, and those that are lines or parts of one passage.
 CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
@@ -20,33 +20,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_INLINE_WRAPPERS = frozenset("a ins small span".split())
 _ENDS_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
 
-# Tags, roles and words in class names that announce something other than the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus "
-    "foot footer gdpr menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond responses search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget".split()
-)
-_HEADER_WORDS = frozenset("header masthead topbar".split())
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
-_CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The parser fails on a number of thousands of digits. Eight already lie beyond every code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Hint(Enum):
-    """What an element's markup says about it."""
-
-    NONE, HEADER, FURNITURE = range(3)
-
-
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, which holds the page's lines from ``first`` up to ``end``."""
@@ -54,7 +35,8 @@ class Element:
     tag: str
     parent: Element | None = None
     classes: str = ""
-    hint: Hint = Hint.NONE
+    anchor: str = ""
+    role: str = ""
     silent: bool = False
     first: int = 0
     end: int = 0
@@ -64,7 +46,7 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block tags, with the number of tags since the line before."""
+    """The text between two block tags, with the number of inline elements that open in it."""
 
     text: str
     link_share: float
@@ -72,16 +54,6 @@ class Line:
     block: Element
 
 
-def _hint(tag: str, attributes: dict[str, str | None]) -> Hint:
-    words: set[str] = set()
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _CLASS_WORD.findall(_STATE_CLASS.sub("", names))}
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return Hint.FURNITURE
-    return Hint.HEADER if tag == "header" or words & _HEADER_WORDS and tag not in HEADINGS else Hint.NONE
-
-
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     by_style = "style" in attributes and _HIDDEN_STYLE.search(attributes["style"] or "") is not None
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -115,15 +87,14 @@ class LineReader(HTMLParser):
             self._close("p")
         if tag in _ENDS_ITS_LIKE and tag in (self._current.tag, self._current.block.tag):
             self._close(tag)
-        self._tags += 1
+        self._tags += not is_block and not self._current.silent
         if tag in _VOID:
             return
 
         parent, attributes = self._current, dict(attrs)
-        hint = _hint(tag, attributes)
-        is_inline_furniture = hint is Hint.FURNITURE and tag in _INLINE_WRAPPERS and not self._open["pre"]
-        silent = parent.silent or tag in _NOT_TEXT or is_inline_furniture or _is_hidden(attributes)
-        self._current = element = Element(tag, parent, attributes.get("class") or "", hint, silent, len(self.lines))
+        silent = parent.silent or tag in _NOT_TEXT or _is_hidden(attributes)
+        names = [attributes.get(name) or "" for name in ("class", "id", "role")]
+        self._current = element = Element(tag, parent, *names, silent, len(self.lines))
         element.block = element if is_block else parent.block
         element.container = element if tag in CONTAINERS else parent.container
         self._open[tag] += 1
@@ -131,7 +102,6 @@ class LineReader(HTMLParser):
             self.blocks.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
         if tag in _BLOCKS and not self._current.silent:
             self._end_line()
         if self._open[tag]:
@@ -160,5 +130,5 @@ class LineReader(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self.lines.append(Line(text, min(1.0, self._linked / len(text)), self._tags, self._current.block))
-                self._tags = 0
             self._pieces, self._linked = [], 0
+        self._tags = 0

@@ -1,9 +1,11 @@
 """Extracting the article of a web page by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Each line's ratio is its unlinked characters per tag; text in announced furniture, such as a menu or a
-comment, counts as none. The ratios are smoothed with a Gaussian kernel, so that a short line among long
-ones stays, and split by a threshold into two clusters. The content region is the element in which the
-dense cluster lies. Its whole text is kept, so that headings and closing lines are not lost to the smoothing.
+1. A line's ratio of text to tags becomes a *density* from 0 to 1, so that a plain line is dense however short.
+2. Densities are smoothed with a Gaussian kernel. A link amid prose then rises, and a word amid links falls.
+   What ``html_hints`` makes of the markup around a line is a factor on the result.
+3. Two-means clustering finds a threshold. The runs of lines above it are the page's content regions.
+4. The article is the regions around the strongest one: those that share its element or headline, and
+   substantial ones that follow without a break. Headings go with the text that they announce.
 """
 
 from __future__ import annotations
@@ -15,32 +17,40 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from holdfast.llm.arrays import offsets_of
 from holdfast.llm.columns import text_function, utf8, with_fields
-from holdfast.llm.html_lines import HEADINGS, Element, Hint, LineReader
+from holdfast.llm.html_hints import trust
+from holdfast.llm.html_lines import CONTAINERS, HEADINGS, WHOLE_PAGE, Element, LineReader
 from holdfast.llm.texts import Texts
 
-# How much the text of a sparse line counts, and that of a container marked as an article or by a main heading.
-_SPARSE_WEIGHT = 0.25
+# A line has a density of one half at this many characters per element.
+_CHARACTERS_PER_TAG = 20
+
+# A long line is prose however it is marked up, so elements beyond this number do not count against it.
+_MOST_TAGS = 8
+
+# In the smoothing, a line counts for itself once more with every so many characters.
+_CHARACTERS_PER_VOTE = 80
+
+# How much more the text of a container counts for being an article, and for having a headline.
 _LANDMARK_WEIGHT = 3
 
-_HEADLINE_REACH_LINES = 4
-_LABEL_CHARACTERS = 40
-_WHOLE_PAGE = ("html", "body")
+# The share of an article's text that a region after it needs to be its continuation.
+_CONTINUATION_SHARE = 0.25
 
 
-def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
-    """A Gaussian moving average. Near the ends it is taken over the values that there are."""
+def smooth(values: np.ndarray, sigma: float, extra_votes: np.ndarray | float = 0.0) -> np.ndarray:
+    """A Gaussian moving average, in which a value may count extra for itself. The ends use the values there are."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return (np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel))[radius:-radius]
+    totals, weights = (np.convolve(some, kernel)[radius:-radius] for some in (values, np.ones(len(values))))
+    return (totals + extra_votes * values) / (weights + extra_votes)
 
 
 def upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Two-means with one centre held at zero: flags the values nearer to the mean of the flagged ones."""
-    upper = values > 0
-    while upper.any() and (dropped := upper & (values < values[upper].mean() / 2)).any():
-        upper &= ~dropped
+    """Two-means with one centre held at zero and the other starting at the maximum: flags the values near that one."""
+    upper = values > values.max() / 2
+    while upper.any() and (joining := ~upper & (values > values[upper].mean() / 2)).any():
+        upper |= joining
     return upper
 
 
@@ -51,94 +61,110 @@ def _enclosing(element: Element) -> Iterator[Element]:
         element = element.container.parent
 
 
+def _before(values: np.ndarray) -> np.ndarray:
+    return np.append(0, values.cumsum())
+
+
 class _Page:
     """The lines of a page, measured and clustered."""
 
     def __init__(self, reader: LineReader, sigma: float) -> None:
-        self._lines, self._blocks = reader.lines, reader.blocks
-        unlinked = np.array([round(len(line.text) * (1 - line.link_share)) for line in self._lines])
-        self._hints = self._inherited_hints(offsets_of(unlinked))
-        self._characters = unlinked * [self._hints[line.block] is Hint.NONE for line in self._lines]
-        ratios = np.log1p(self._characters / np.maximum([line.tags for line in self._lines], 1))
-        self._dense = upper_cluster(smooth(ratios, sigma)) & (ratios > 0)
-        self._headlines = [
-            number
-            for number, line in enumerate(self._lines)
-            if line.block.tag == "h1" and self._hints[line.block] is not Hint.FURNITURE
-        ]
-
-    def _inherited_hints(self, characters_before: np.ndarray) -> dict[Element, Hint]:
-        """Hints hold for all that an element contains, unless it wraps a landmark and most of the page's text."""
-        landmarks = [block.first for block in self._blocks if block.tag in ("h1", "main") and block.end > block.first]
-        hints: dict[Element, Hint] = {}
+        self._lines, self._blocks = lines, blocks = reader.lines, reader.blocks
+        lengths, link_shares = np.array([(len(line.text), line.link_share) for line in lines]).T
+        # The links within a sentence are part of it, so they count for less than their share.
+        prose = lengths * np.sqrt(1 - link_shares)
+        densities = prose / (lengths + _CHARACTERS_PER_TAG * self._tags())
+
+        self._factors, scores = trust(lines, blocks, prose), np.zeros(len(lines))
+        if (judged := self._factors > 0).any():
+            scores[judged] = smooth(densities[judged], sigma, prose[judged] / _CHARACTERS_PER_VOTE)
+        # Its neighbours cannot speak for a box that holds nothing but links.
+        prose_before, boxes = _before(prose), [line.block.container for line in lines]
+        amid_prose = [prose_before[box.end] > prose_before[box.first] for box in boxes]
+        self._dense = upper_cluster(scores * self._factors * amid_prose)
+
+        self._content_before = _before(lengths * self._dense)
+        self._menus_before = _before((link_shares > 0.5) & ~self._dense)
+        self._headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and self._factors[at] > 0.5]
+
+    def _tags(self) -> np.ndarray:
+        """Each line's inline elements but for one, and its share of each box around it. Table cells are no boxes."""
+        tags = np.maximum([line.tags - 1.0 for line in self._lines], 0)
         for block in self._blocks:
-            own, outer = block.hint, hints[block.parent.block] if block.parent else Hint.NONE
-            if own is Hint.HEADER and block.parent.container.tag in _WHOLE_PAGE:
-                own = Hint.FURNITURE
-            if own is Hint.FURNITURE and block.tag != "header":
-                held = characters_before[block.end] - characters_before[block.first]
-                has_landmark = bisect_left(landmarks, block.first) < bisect_left(landmarks, block.end)
-                if has_landmark and 2 * held > characters_before[-1]:
-                    own = Hint.NONE
-            hints[block] = own if own.value > outer.value else outer
-        return hints
-
-    def _headline(self, region: Element) -> int | None:
-        """The line of the last main heading in a region, or shortly before it unless that is the site's own name."""
-        place = bisect_left(self._headlines, region.end)
-        number = self._headlines[place - 1] if place else None
-        if number is None or number < region.first - _HEADLINE_REACH_LINES:
+            if block.tag in CONTAINERS and block.tag not in (*WHOLE_PAGE, "td") and block.end > block.first:
+                tags[block.first : block.end] += 1 / (block.end - block.first)
+        return np.minimum(tags, _MOST_TAGS)
+
+    def _content(self, first: int, end: int) -> float:
+        return self._content_before[end] - self._content_before[first]
+
+    def _headline(self, box: Element) -> int | None:
+        """The first main heading in a box, or else the last before it, unless a menu shows that to name the site."""
+        place = bisect_left(self._headlines, box.first)
+        if place < len(self._headlines) and self._headlines[place] < box.end:
+            return self._headlines[place]
+        if not place:
             return None
-        above_menu = any(line.link_share > 0.5 for line in self._lines[number : region.first])
-        is_beside = region.parent is not None and self._lines[number].block.container is region.parent.container
-        return None if above_menu and not is_beside else number
+        number = self._headlines[place - 1]
+        holder = self._lines[number].block.container
+        is_beside = holder.tag not in WHOLE_PAGE and holder.end >= box.end
+        return number if is_beside or self._menus_before[box.first] == self._menus_before[number] else None
 
-    def _region(self) -> Element:
-        """The container with most dense text, widened to its article, or to its parent if it is one part of several."""
-        weights = self._characters * np.where(self._dense, 1, _SPARSE_WEIGHT)
+    def _core(self) -> Element:
+        """The container with most dense text. A line counts for its own, and half for the one around that."""
         votes: Counter[Element] = Counter()
-        for number in np.flatnonzero(weights):
-            for share, container in zip((1, 0.5), _enclosing(self._lines[number].block)):
-                votes[container] += share * weights[number]
-
-        def strength(container: Element) -> float:
-            is_titled = container.tag not in _WHOLE_PAGE and self._headline(container) is not None
-            return votes[container] * _LANDMARK_WEIGHT ** (is_titled + (container.tag == "article"))
-
-        core = max(votes, key=strength)
-        if article := next((outer for outer in _enclosing(core) if outer.tag == "article"), None):
-            return article
-        siblings = [(other.tag, other.classes) for other in votes if other.parent is core.parent and other is not core]
-        may_be_part = core.classes or core.tag == "section" or core.end - core.first == 1
-        return core.parent.container if may_be_part and (core.tag, core.classes) in siblings else core
+        for number in np.flatnonzero(self._dense):
+            for share, box in zip((1, 0.5), _enclosing(self._lines[number].block)):
+                votes[box] += share * len(self._lines[number].text)
+
+        def strength(box: Element) -> float:
+            headline = None if box.tag in WHOLE_PAGE else self._headline(box)
+            is_titled = headline is not None and self._content(headline, box.first) < votes[box]
+            return votes[box] * _LANDMARK_WEIGHT ** (int(is_titled) + (box.tag == "article"))
+
+        return max(votes, key=strength)
+
+    def _extent(self, core: Element) -> range:
+        """The lines from the first of the article's regions to the last."""
+        around = [box for box in _enclosing(core) if box.tag not in WHOLE_PAGE]
+        article = next((box for box in around if box.tag == "article"), None)
+        headline = self._headline(article or core)
+        if article:
+            return range(article.first if headline is None else min(headline, article.first), article.end)
+
+        frames = (box for box in around if (box.tag == "main" if headline is None else box.first <= headline))
+        frame = next(frames, core)
+        loose = [at for at in np.flatnonzero(self._dense) if self._lines[at].block.container is frame]
+        first, end = (loose[0], loose[-1] + 1) if loose and not around else (frame.first, frame.end)
+        if headline is not None:
+            first = min(headline, max(first, core.first))
+        elif frame.tag != "main" and around:
+            while first > frame.parent.container.first and self._dense[first - 1]:
+                first -= 1
+
+        while frame.tag != "main" and end < len(self._lines) and self._dense[end]:
+            block = self._lines[end].block
+            *_, following = block, *[box for box in _enclosing(block) if box.first == end]
+            is_alike = core.classes and (following.tag, following.classes) == (core.tag, core.classes)
+            if not is_alike and self._content(end, following.end) < _CONTINUATION_SHARE * self._content(first, end):
+                break
+            end = following.end
+        return range(first, end)
 
     def article(self) -> list[str]:
         if not self._dense.any():
             return []
-        region = self._region()
-        numbers = range(region.first, region.end)
-        content = [number for number in numbers if self._characters[number]]
-        in_paragraphs = sum(self._characters[number] for number in content if self._lines[number].block.tag == "p")
-        uses_paragraphs = 2 * in_paragraphs > self._characters[content].sum()
-
-        def belongs(number: int) -> bool:
-            line, hint = self._lines[number], self._hints[self._lines[number].block]
-            if hint is not Hint.NONE or line.block.tag == "h1":
-                return hint is not Hint.FURNITURE and line.block.tag in HEADINGS
-            if line.link_share > 0.5:
-                return line.block.tag in HEADINGS | {"p"} and content[0] <= number <= content[-1]
-            if region.tag in _WHOLE_PAGE and line.block.container is not region:
-                return self._dense[number] and not uses_paragraphs
-            is_label = line.link_share > 0 or len(line.text) < _LABEL_CHARACTERS
-            return not (uses_paragraphs and is_label and line.block.tag == "div" and line.block is not region)
-
-        kept = [self._lines[number] for number in filter(belongs, numbers)]
-        # A closing heading that was followed by dropped lines was theirs.
-        while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1] is not self._lines[region.end - 1]:
-            kept.pop()
-        headline = self._headline(region)
-        above = [self._lines[headline]] if headline is not None and headline < region.first else []
-        return [line.text for line in above + kept]
+        kept, next_is_kept = [], None
+        for number in reversed(self._extent(self._core())):
+            line, is_kept = self._lines[number], self._dense[number]
+            if line.block.tag in HEADINGS and next_is_kept is not None:
+                is_kept = self._factors[number] > 0.5 and (next_is_kept or line.block.tag == "h1")
+            # An advert between a heading and its text does not part them.
+            if is_kept or self._factors[number] > 0.5 or next_is_kept is None:
+                next_is_kept = is_kept
+            if is_kept:
+                kept.append(line.text)
+        return kept[::-1]
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

@@ -1,10 +1,13 @@
 """The article is found in pages of several designs. All pages are made up."""
 
+from math import exp, sqrt
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import html_text
 from holdfast.llm.html_text import extract_main_text, main_text, smooth, upper_cluster
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import records, table
@@ -48,6 +51,90 @@ def test_only_the_article_is_kept(design):
     assert main_text(page) == ARTICLE
 
 
+MORE, LEAD = prose(30, 35), prose(31, 40)
+PARTS_OF_ARTICLES = {
+    "discussion": (f"<section id=discussion><h2>Discussion</h2><p>{MORE}</p></section>", ["Discussion", MORE]),
+    "related work": (f"<div id=related-work><h2>Others</h2><p>{MORE}</p><p>So.</p></div>", ["Others", MORE, "So."]),
+    "cookies": ("<section id=cookies><h2>Cookies</h2><p>Bake them.</p></section>", ["Cookies", "Bake them."]),
+    "heading": (f"<h2 id=binary-search class=menu>Search</h2><p>{MORE}</p>", ["Search", MORE]),
+    "term": ("<p>Look for <span class='search-term ad'>this</span> one.</p>", ["Look for this one."]),
+    "linked item": ("<ul><li>One<li>See <a href=x>the complete report</a></ul>", ["One", "See the complete report"]),
+    "box with a link": (f"<div>{MORE} <a href=x>here</a> {MORE}</div>", [f"{MORE} here {MORE}"]),
+    "short box": ("<div>It was over by noon.</div>", ["It was over by noon."]),
+    "short items": ("<ul>" + "<li>egg" * 30 + "</ul>", ["egg"] * 30),
+    "table": ("<table>" + "<tr><td>1<td><b>2</b>" * 9 + "</table>", ["1", "2"] * 9),
+    "code": ("<pre>" + "<span class=comment>step one</span> " * 40 + "</pre>", [" ".join(["step one"] * 40)]),
+    "misnamed prose": (f"<div class=notice><p>{prose(32, 200)}</p></div>", [prose(32, 200)]),
+    "heading above an advert": (f"<h2>Next</h2><div class=ad>Buy</div><p>{MORE}</p>", ["Next", MORE]),
+}
+CLUTTER = {
+    "comments in German": "<div id=kommentare>" + f"<p>{prose(33, 30)}</p>" * 12 + "</div>",
+    "unnamed comments": f"<div id=x7><h3>Readers say</h3>{REMARKS}</div>",
+    "signed comments": "<ol>" + f"<li><span>ann</span> <time>May 3</time><p>{MORE}</p></li>" * 12 + "</ol>",
+    "tag-heavy words": "<div><span><i><b>word</b></i></span></div>" * 15,
+    "tag-heavy paragraphs": "<p><span><i><b>word</b></i></span></p>" * 15,
+    "links": LINKS,
+    "box of one link": "<div><a href=x>Buy now</a></div>",
+    "short advert": "<p class=ad-slot>Buy now</p>",
+}
+
+
+@pytest.mark.parametrize("part", PARTS_OF_ARTICLES)
+def test_no_part_of_an_article_is_lost(part):
+    markup, lines = PARTS_OF_ARTICLES[part]
+    assert main_text(f"{LINKS}<article>{TITLE}{BODY}{markup}</article>") == "\n".join([ARTICLE, *lines])
+    assert main_text(f"{LINKS}<div>{TITLE}{BODY}{markup}{BODY}</div>") == "\n".join([ARTICLE, *lines, *PARAGRAPHS])
+
+
+@pytest.mark.parametrize("frame", ["{}", "<div>{}</div>", "<main>{}</main>", "<article>{}</article>"])
+def test_an_article_may_span_several_regions(frame):
+    regions = f"<div class=lead>{LEAD}</div><div class=body>{BODY}</div><div class=end>{BODY}</div>"
+    expected = [LEAD, *PARAGRAPHS, *PARAGRAPHS]
+    assert main_text(LINKS + frame.format(regions) + LINKS).split("\n") == expected
+    assert main_text(LINKS + frame.format(TITLE + regions) + LINKS).split("\n") == ["A title", *expected]
+
+
+def test_a_lead_in_the_articles_header_stays_and_its_byline_goes():
+    page = f"<article><header>{TITLE}<p>By someone</p><p>{LEAD}</p></header>{BODY}</article>"
+    assert main_text(page).split("\n") == ["A title", LEAD, *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("clutter", CLUTTER)
+def test_it_is_the_clustering_that_removes_clutter_inside_an_article(clutter, monkeypatch):
+    page = f"<article>{TITLE}{BODY}{CLUTTER[clutter]}</article>"
+    assert main_text(page) == ARTICLE
+    monkeypatch.setattr(html_text, "upper_cluster", lambda values: np.ones(len(values), bool))
+    assert main_text(page) != ARTICLE
+
+
+def plainly_dense(lines: list[tuple[int, int, int]]) -> list[bool]:
+    """Ratio, smoothing and threshold for lines of so many plain and linked characters and empty inline elements."""
+    texts = [sqrt(plain * (plain + linked)) for plain, linked, _ in lines]
+    densities = [
+        text / (plain + linked + 20 * min(8, max(inline + (linked > 0) - 1, 0) + 1 / len(lines)))
+        for text, (plain, linked, inline) in zip(texts, lines)
+    ]
+    smoothed = []
+    for at, text in enumerate(texts):
+        weights = {near: exp(-((near - at) ** 2) / 2) for near in range(len(lines)) if abs(near - at) <= 3}
+        weights[at] += text / 80
+        smoothed.append(sum(weight * densities[near] for near, weight in weights.items()) / sum(weights.values()))
+    centre = max(smoothed)
+    for _ in lines:
+        upper = [value for value in smoothed if abs(value - centre) < value]
+        centre = sum(upper) / len(upper)
+    return [value > centre / 2 for value in smoothed]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_lines_of_an_unnamed_article_are_those_of_a_plain_ratio_clustering(seed):
+    draw = np.random.default_rng(seed)
+    lines = list(zip(draw.choice([1, 3, 9, 40, 300], 40), draw.choice([0, 0, 25], 40), draw.choice([0, 1, 4, 12], 40)))
+    markup = "".join(f"<p>{'<i></i>' * inline}{'x' * plain}<a>{'y' * linked}</a>" for plain, linked, inline in lines)
+    expected = ["x" * plain + "y" * linked for (plain, linked, _), dense in zip(lines, plainly_dense(lines)) if dense]
+    assert main_text("<article>" + markup.replace("<a></a>", "")).split("\n") == expected and len(expected) < 40
+
+
 def test_text_is_decoded_and_tidied_but_not_cut():
     page = (
         "<article><h2>Fish &amp; chips</h2><p> One\n\t<i>t</i>wo&nbsp;&#233; <a href=x>a link</a> &lt;b&gt; <!-- no -->"
