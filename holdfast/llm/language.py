@@ -1,8 +1,9 @@
 """Language identification in two steps: the family first, and then the language within it.
 
-Every two families, and every two languages of one family, are separated by a linear support vector
-machine of their own. A machine between close relatives thus spends all its weight on what tells just
-those two apart. Features are the frequencies of hashed byte n-grams over the whole text.
+One linear support vector machine per family sets it apart from all others, so their number grows only with
+the number of families. Within a family, every two languages have a machine of their own, which spends all
+its weight on what tells just those two apart. Features are the frequencies of hashed byte n-grams over the
+whole text.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import combinations
+from functools import cached_property, partial
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ FAMILIES = {
 _FEATURE_BITS = 14
 _FEATURES = 2**_FEATURE_BITS
 _LONGEST_GRAM = 4
-_MAX_MACHINES = 4096
+_PANELS_PER_STEP = 16
+_SPARE_ROWS = 20
 _SNIPPET_WORDS = (1, 2, 4, 12)
 _BATCH_BYTES = 2**16
 
@@ -49,6 +51,9 @@ _BATCH_BYTES = 2**16
 _MULTIPLIER = np.uint32(2654435761)
 _LETTERS_ONLY = bytes(value if kept else 32 for value, kept in enumerate(byte_class(rb"[A-Za-z\x80-\xFF]")))
 
+# The languages that a machine's positive margin favours, and the one that it weighs them against; None for all others.
+_Contest = tuple[tuple[str, ...], str | None]
+
 
 def _features(texts: list[bytes]) -> np.ndarray:
     """A row of unit length per text: the square roots of the shares of its n-grams of one to four bytes."""
@@ -74,7 +79,7 @@ class LanguageModel:
 
     Attributes:
         families: The languages of each family.
-        weights: A row per machine, in the order of ``_contests``. A positive margin favours the first side.
+        weights: A row per machine, in the order of ``_contests``.
     """
 
     families: dict[str, tuple[str, ...]]
@@ -84,23 +89,36 @@ class LanguageModel:
         families, languages = np.full((2, len(texts)), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.families:
-            margins = iter(self.weights @ _features(list(texts)).T)
-            winners, certainty = _vote(len(self.families), margins, len(texts))
-            for number, (family, members) in enumerate(self.families.items()):
-                within, inner_certainty = _vote(len(members), margins, len(texts))
+            features, names = _features(list(texts)), list(self.families)
+            winners, certainty = _best_family(self._weights_by_step[0] @ features.T)
+            for number in np.unique(winners):
                 own = (winners == number) & has_letter.to_numpy(zero_copy_only=False)
-                families[own], languages[own] = family, np.array(members, object)[within[own]]
+                members, margins = self.families[names[number]], self._weights_by_step[1 + number] @ features.T
+                within, inner_certainty = _vote(len(members), margins, len(texts))
+                families[own], languages[own] = names[number], np.array(members, object)[within[own]]
                 scores[own] = (certainty * inner_certainty)[own]
         return {"lang_pred": languages, "score": scores, "family": families}
 
+    @cached_property
+    def _weights_by_step(self) -> list[np.ndarray]:
+        return np.split(self.weights, np.cumsum([len(step) for step in _contests(self.families)])[:-1])
+
+
+def _contests(families: Mapping[str, tuple[str, ...]]) -> list[list[_Contest]]:
+    """The machines of each step: first those that choose a family, and then those within each family."""
+    of_families = [(members, None) for members in families.values() if len(families) > 1]
+    return [of_families, *[[((one,), other) for one, other in combinations(own, 2)] for own in families.values()]]
+
 
-def _contests(families: Mapping[str, tuple[str, ...]]) -> list[tuple[tuple[str, ...], tuple[str, ...]]]:
-    """The languages on the two sides of each machine: first those between families, then those within each."""
-    within = [((one,), (other,)) for members in families.values() for one, other in combinations(members, 2)]
-    return [*combinations(families.values(), 2), *within]
+def _best_family(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the family with the widest margin, and a certainty that grows with its lead over the next."""
+    if not len(margins):
+        return np.zeros(margins.shape[1], int), np.ones(margins.shape[1])
+    second, best = np.sort(margins, axis=0)[-2:]
+    return margins.argmax(axis=0), (1 + np.tanh(best - second)) / 2
 
 
-def _vote(candidates: int, margins: Iterator[np.ndarray], texts: int) -> tuple[np.ndarray, np.ndarray]:
+def _vote(candidates: int, margins: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """The candidate that wins most of its duels, and a certainty that grows with its narrowest margin."""
     wins, narrowest = np.zeros((candidates, texts)), np.full((candidates, texts), np.inf)
     for pair, margin in zip(combinations(range(candidates), 2), margins):
@@ -129,25 +147,40 @@ def _examples(texts: Texts, rows: pa.RecordBatch) -> dict:
     }
 
 
-def _fit_machine(batches: Iterator[pa.RecordBatch], cost: float, epochs: int) -> list[dict]:
+def _fit_machine(examples: list[tuple[int, np.ndarray, np.ndarray]], cost: float, epochs: int) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = []
-    for batch in batches:
-        machine = batch["machine"][0].as_py()
-        columns = [batch[name].to_numpy(zero_copy_only=False) for name in ("draw", "side", "slots", "values")]
-        examples += zip(*columns)
-    examples.sort(key=lambda example: example[:2])
-
     weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(examples), 1 / (2 * cost)
     shuffler = np.random.default_rng(0)
     for _ in range(epochs):
         for number in shuffler.permutation(len(examples)).tolist():
-            _, side, slots, values = examples[number]
-            slope = int(side) * float(weights.take(slots) @ values) - 1 + ridge * duals[number]
+            side, slots, values = examples[number]
+            slope = side * float(weights.take(slots) @ values) - 1 + ridge * duals[number]
             if step := max(-duals[number], -slope / (1 + ridge)):
                 duals[number] += step
-                weights[slots] += int(side) * step * values
-    return [{"machine": [machine], "weights": [weights]}]
+                weights[slots] += side * step * values
+    return weights
+
+
+def _fit_panel(
+    batches: Iterator[pa.RecordBatch], panels: list[dict[int, _Contest]], cost: float, epochs: int
+) -> Iterator[dict]:
+    """Fit some machines one after the other, from one copy of the examples that any of them needs."""
+    rows = pa.concat_batches(list(batches)).sort_by([("draw", "ascending"), ("lang", "ascending")])
+    examples = list(zip(*[rows[name].to_numpy(zero_copy_only=False) for name in ("lang", "slots", "values")]))
+    for machine, (favoured, rival) in panels[rows["panel"][0].as_py()].items():
+        sided = [
+            (1 if language in favoured else -1, slots, values)
+            for language, slots, values in examples
+            if language in favoured or rival in (None, language)
+        ]
+        yield {"machine": [machine], "weights": [_fit_machine(sided, cost, epochs)]}
+
+
+def _panels(families: Mapping[str, tuple[str, ...]]) -> list[dict[int, _Contest]]:
+    """The numbered machines, with those of each step dealt into a few panels."""
+    numbers = count()
+    steps = [[(next(numbers), contest) for contest in step] for step in _contests(families)]
+    return [dict(step[at::_PANELS_PER_STEP]) for step in steps for at in range(min(len(step), _PANELS_PER_STEP))]
 
 
 def train_language_model(
@@ -157,29 +190,29 @@ def train_language_model(
     cost: float = 2.0,
     epochs: int = 8,
 ) -> LanguageModel:
-    """Fit all machines, one per task, on the ``text`` and ``lang`` of at most ``max_training_rows`` rows.
+    """Fit all machines on the ``text`` and ``lang`` of ``max_training_rows`` rows, or of one per label if that is more.
 
     The rows are shared equally between the languages, and drawn by a hash of their text, so that copies
     count once and equal tables give equal models. Rows with a null label or without a letter are ignored.
+    There may be any number of labels. The model takes 64 KB per machine, whatever the size of the corpus.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), utf8().alias("text"), F.xxhash64("text").alias("draw"))
-    distinct = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(_MAX_MACHINES + 1))
+    distinct = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).collect())
 
     family_of = {language: family for family, members in families.items() for language in members}
     present: dict[str, tuple[str, ...]] = {}
     for language in sorted(distinct):
         family = family_of.get(language, language)
         present[family] = (*present.get(family, ()), language)
-    contests = _contests(present)
-    if len(contests) > _MAX_MACHINES or len(distinct) > max_training_rows:
-        raise ValueError(f"{len(distinct)} labels need more training rows, or to be grouped into fewer families")
-    if not contests:
+    panels = _panels(present)
+    if not panels:
         return LanguageModel(present, np.zeros((0, _FEATURES), np.float32))
 
     # A first, generous draw on the map side leaves the exact one only a few rows to sort.
-    quota = max_training_rows // len(distinct)
-    shares = F.create_map(*[F.lit(part) for name, rows in distinct.items() for part in (name, 1.5 * quota / rows)])
+    quota = max(1, max_training_rows // len(distinct))
+    drawn = 1.5 * quota + _SPARE_ROWS
+    shares = F.create_map(*[F.lit(part) for name, rows in distinct.items() for part in (name, drawn / rows)])
     sample = (
         usable.where(F.col("draw") / 2.0**64 + 0.5 < shares[F.col("lang")])
         .distinct()
@@ -187,19 +220,20 @@ def train_language_model(
         .where(F.col("number") <= quota)
     )
     entries = [
-        {"lang": language, "machine": machine, "side": side}
-        for machine, sides in enumerate(contests)
-        for side, languages in zip((1, -1), sides)
-        for language in languages
+        {"lang": language, "panel": number}
+        for number, panel in enumerate(panels)
+        for language in distinct
+        if any(language in favoured or rival in (None, language) for favoured, rival in panel.values())
     ]
     examples = (
         map_texts(sample, _examples, "lang string, slots array<short>, values array<float>", _BATCH_BYTES // 4)
-        .join(F.broadcast(small_table(labelled.sparkSession, entries, "lang string, machine int, side int")), "lang")
+        .join(small_table(labelled.sparkSession, entries, "lang string, panel int"), "lang")
         .withColumn("draw", F.xxhash64("slots", "values"))
+        .repartitionById(len(panels), F.col("panel"))
     )
-    fit = partial(_fit_machine, cost=cost, epochs=epochs)
-    fitted = map_groups(examples.groupBy("machine"), fit, "machine int, weights array<float>").toArrow()
-    weights = np.zeros((len(contests), _FEATURES), np.float32)
+    fit = partial(_fit_panel, panels=panels, cost=cost, epochs=epochs)
+    fitted = map_groups(examples.groupBy("panel"), fit, "machine int, weights array<float>").toArrow()
+    weights = np.zeros((sum(map(len, panels)), _FEATURES), np.float32)
     weights[fitted["machine"]] = fitted["weights"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
     return LanguageModel(present, weights)
 

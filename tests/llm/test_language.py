@@ -1,10 +1,20 @@
 """Families and their members are told apart on unseen text. The languages are made up."""
 
+import random
+import re
+import zlib
+from collections import Counter
+from itertools import combinations
+from math import tanh
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from holdfast.llm.language import identify_languages, train_language_model
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from holdfast.llm import language, queries
+from holdfast.llm.language import LanguageModel, identify_languages, train_language_model
+from holdfast.llm.texts import Texts
+from tests.llm.corpus import VARIED, documents, prose, with_clashing_columns
 from tests.support import records, table
 
 NORTH, SOUTH = "ka ro sti ven ul dra ek mor".split(), "la mi ção ré bo ne zu fa".split()
@@ -64,3 +74,70 @@ def test_fewer_than_two_labels_need_no_machine(spark, rows, expected):
     trivial = train_language_model(table(spark, "text string, lang string", rows))
     [row] = records(identify_languages(documents(spark, [(0, "words")]), trivial))
     assert (row["lang_pred"], row["score"]) == expected
+
+
+def plain_features(text: str) -> np.ndarray:
+    data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()}   ".encode())
+    grams = [data[start : start + size] for start in range(len(data) - 3) for size in (1, 2, 3, 4)]
+    counts = Counter(int.from_bytes(gram, "little") * 2654435761 % 2**32 >> 18 for gram in grams)
+    return np.sqrt([counts[slot] / len(grams) for slot in range(2**14)])
+
+
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    margins = iter(model.weights @ plain_features(text))
+    of_family = {family: next(margins) for family in model.families}
+    duels = {pair: next(margins) for members in model.families.values() for pair in combinations(members, 2)}
+    duels |= {(other, one): -margin for (one, other), margin in duels.items()}
+    family, runner_up = sorted(of_family, key=lambda name: -of_family[name])[:2]
+    members = model.families[family]
+    results = {one: [duels[one, other] for other in members if other != one] or [np.inf] for one in members}
+    winner = max(members, key=lambda one: (sum(margin > 0 for margin in results[one]), min(results[one])))
+    return winner, (1 + tanh(of_family[family] - of_family[runner_up])) * (1 + tanh(2 * min(results[winner]))) / 4
+
+
+def test_features_and_votes_equal_a_plain_version(spark, model):
+    for row in records(identify_languages(labelled(spark, range(500, 512), 2), model)):
+        assert (row["lang_pred"], row["score"]) == pytest.approx(plain_prediction(model, row["text"]), abs=1e-4)
+
+
+def test_a_machine_reaches_the_minimum_of_its_loss():
+    sides = np.array([1, -1] * 20)
+    rows = np.array([plain_features(prose(seed, 5, LANGUAGES[lang])) for seed, lang in enumerate(["n1", "n2"] * 20)])
+    examples = [(int(side), np.flatnonzero(row), row[row > 0].astype(np.float32)) for side, row in zip(sides, rows)]
+    weights = language._fit_machine(examples, cost=2.0, epochs=100)
+    gradient = weights - 2 * 2.0 * (sides * np.maximum(0, 1 - sides * (rows @ weights))) @ rows
+    assert np.abs(gradient).max() < 1e-3
+
+
+@pytest.mark.parametrize(
+    ("margins", "expected"),
+    [((0, 0, 0, 0, 0), "a"), ((1, 0, 3, -2, 1), "c"), ((1, 0, 1, -1, 1), "a"), ((0, 1, 1, 1, 1), "z")],
+    ids=["all equal", "one win each", "one win each by equal margins", "other family"],
+)
+def test_a_tied_vote_goes_to_the_wider_margin_and_then_to_the_first_label(margins, expected):
+    tied = LanguageModel({"abc": ("a", "b", "c"), "z": ("z",)}, np.outer(margins, plain_features("text")))
+    assert list(tied.predict(Texts.of(pa.array(["text"])), pa.array([True]))["lang_pred"]) == [expected]
+
+
+def test_two_hundred_labels_are_learnt(spark):
+    syllables = {f"l{number}": random.Random(number).sample(VARIED, 5) for number in range(200)}
+
+    def texts(seeds: range):
+        rows = [(prose(seed, 20, own), label) for label, own in syllables.items() for seed in seeds]
+        return table(spark, "text string, lang string", rows)
+
+    many = train_language_model(texts(range(3)), {"close": ("l0", "l1", "l2")}, max_training_rows=150, epochs=3)
+    rows = records(identify_languages(texts(range(10, 12)), many))
+    assert len(many.weights) == 198 + 3 and np.mean([row["lang_pred"] == row["lang"] for row in rows]) > 0.95
+
+
+def test_held_out_texts_and_labels_leave_the_model_unchanged(spark, tmp_path, monkeypatch):
+    models, identify = [], queries.identify_languages
+    monkeypatch.setattr(queries, "identify_languages", lambda *given: models.append(given[1]) or identify(*given))
+    rows = [(doc_id, prose(doc_id, 20, LANGUAGES[lang]), lang) for doc_id, lang in enumerate([*LANGUAGES] * 8)]
+    altered = [(row[0], "other words", "new") if zlib.crc32(str(row[0]).encode()) % 4 == 2 else row for row in rows]
+    for name, own in (("given", rows), ("altered", altered)):
+        table(spark, "doc_id long, text string, lang string", own).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        queries.predicted_languages(spark, f"{tmp_path}/{name}")
+    assert altered != rows and models[0].families == models[1].families
+    np.testing.assert_array_equal(models[0].weights, models[1].weights)
