@@ -6,7 +6,7 @@
 
 Operators take a DataFrame with the columns that they name, mostly ``doc_id`` and ``text``. Those that
 add columns keep all others, and replace any that has the name of one they add. An empty table gives an
-empty result. ``queries`` applies each operator to a folder of tables.
+empty result. ``queries`` applies each operator to a folder of tables, and ``stages`` chains five of them.
 """
 
 import sys

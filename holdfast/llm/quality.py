@@ -19,7 +19,8 @@ from holdfast.llm.arrays import HashIndex
 from holdfast.llm.columns import text_function, utf8, with_fields
 from holdfast.llm.texts import NOT_SPACE, Texts, Words, byte_class
 
-# Length in bytes, with the lowest and highest compressed share of prose in Latin script.
+# Length in bytes, with the lowest and highest compressed share of generated prose in Latin script. Real prose
+# repeats itself more, technical prose above all, so measure bands for it with ``fit_bands``.
 LATIN_PROSE_LIMITS = (
     (128, 0.560, 1.000),
     (256, 0.540, 0.860),

@@ -51,7 +51,10 @@ _WORD_WISE_STEPS = (
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return f"{folder or os.environ[TOKENIZER_FOLDER_VARIABLE]}/{name}"
+    folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE)
+    if not folder:
+        raise LookupError(f"set {TOKENIZER_FOLDER_VARIABLE} to the folder that holds {name}")
+    return f"{folder}/{name}"
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:

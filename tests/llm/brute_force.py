@@ -2,7 +2,7 @@
 
 import re
 import struct
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from hashlib import sha256
@@ -35,11 +35,18 @@ def contamination(text: str | None, items: list[tuple], window_words: int = 10)
     def words_of(some: str | None) -> tuple:
         return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (some or "").encode().lower()))
 
+    @cache
+    def starts_by_window(size: int) -> dict[tuple, list[int]]:
+        starts = defaultdict(list)
+        for start in range(len(words)):
+            starts[words[start : start + size]].append(start)
+        return starts
+
     words, hit, found = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
         size = min(len(item), window_words)
         windows = {item[start : start + size] for start in range(len(item) - size + 1)} - {()}
-        for start in (start for start in range(len(words)) if words[start : start + size] in windows):
+        for start in (start for window in windows for start in starts_by_window(size).get(window, ())):
             hit.update(range(start, start + size))
             found.add(item_id)
     item_ids = sorted(map(str, found - {None}))

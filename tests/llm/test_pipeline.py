@@ -67,3 +67,14 @@ def test_run_packs_the_survivors_and_leaves_only_its_result(spark, tables):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))) == []
+
+
+def test_the_later_stages_take_null_empty_and_emptied_texts(spark, tmp_path):
+    rows = [(1, f"{CLEAN[0]} {SHARED}"), (2, SHARED), (3, None), (4, None), (5, ""), (6, ""), (None, None)]
+    tables = write_tables(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, tables))
+    assert {row["doc_id"]: row["text"] for row in records(docs)} == dict(rows) | {2: ""}
+    pieces = records(corpus_pipeline.STAGES[-1][1](spark, docs, tables).where("doc_id IS DISTINCT FROM 1"))
+    assert [piece["ids"] for piece in pieces] == [little_endian([0])] * 6

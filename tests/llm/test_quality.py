@@ -2,8 +2,11 @@
 
 import base64
 import random
+from itertools import pairwise, product
+from math import log, nextafter
 
 import pytest
+import zstandard
 
 from holdfast.llm.quality import CompressionBands, fit_bands, judge_quality
 from tests.llm import brute_force
@@ -73,3 +76,44 @@ def test_every_row_and_other_columns_stay(spark, rows):
 
 def test_filtering_on_the_verdict_measures_once(spark):
     assert physical_plan(judge_quality(documents(spark, [(0, "a")])).where("kept")).count("ArrowEvalPython") == 1
+
+
+def plain_verdict(text: str, bands: CompressionBands) -> dict:
+    def side(data: bytes) -> int:
+        """Below, within or above the band that lies between the two nearest limits."""
+        size = min(max(len(data), bands.limits[0][0]), bands.limits[-1][0])
+        lower, upper = next(pair for pair in pairwise(bands.limits) if size <= pair[1][0])
+        along = log(size / lower[0], upper[0] / lower[0])
+        lowest, highest = (low + along * (high - low) for low, high in zip(lower[1:], upper[1:]))
+        return (ratio(data) > highest) - (ratio(data) < lowest)
+
+    data = text.encode()
+    chunks = [side(data[: start + 1024][-1024:]) for start in range(0, len(data), 1024) if len(data) >= 1024]
+    is_within = side(data) == 0 and len(chunks) - chunks.count(0) <= 0.4 * len(chunks)
+    return {
+        "compression_ratio": ratio(data),
+        "n_chunks": len(chunks),
+        "n_repetitive_chunks": chunks.count(-1),
+        "n_incompressible_chunks": chunks.count(1),
+        "kept": is_within and not brute_force.word_statistics(text)["base_failed"],
+    }
+
+
+def ratio(data: bytes) -> float:
+    return len(zstandard.compress(data, 3)) / len(data)
+
+
+def test_ratios_chunks_and_verdicts_equal_a_plain_version(spark):
+    sizes = product((30, 200, 900), (0, 20, 150), (0, 20, 150))
+    texts = [f"{prose(clean, clean, VARIED)} {noise(noisy)} {listing(listed)}" for clean, noisy, listed in sizes]
+    rows = records(judge_quality(documents(spark, enumerate([*texts, "x" * 1024, "x" * 2048]))))
+    assert all(row.items() >= plain_verdict(row["text"], CompressionBands()).items() for row in rows)
+    assert {row["band"] for row in rows} == {"within", "repetitive", "incompressible"}
+
+
+def test_a_ratio_exactly_on_its_limit_passes(spark):
+    text = prose(1, 100, VARIED)
+    own, frame = ratio(text.encode()), documents(spark, [(1, text)])
+    limits = {"within": (own, own), "repetitive": (nextafter(own, 1), 1), "incompressible": (0, nextafter(own, 0))}
+    for band, pair in limits.items():
+        assert judge_quality(frame, CompressionBands(((128, *pair),))).first().band == band

@@ -58,12 +58,19 @@ def test_token_lengths_count_every_document(spark, folder, texts):
     assert dict(tuples(queries.token_lengths(spark, folder).select("n_tokens", "n_documents"))) == expected
 
 
-def test_benchmark_overlap_matches_its_sql(spark, folder, sql):
-    assert_same_rows(queries.benchmark_overlap(spark, folder), sql.run(BENCHMARK_OVERLAP_SQL))
-
-
-def test_near_duplicate_groups_match_their_sql(spark, folder, sql):
-    assert_same_rows(queries.near_duplicate_groups(spark, folder), sql.run(NEAR_DUPLICATE_GROUPS_SQL))
+def test_benchmark_overlap_matches_its_sql_and_brute_force(spark, folder, sql, texts):
+    overlap = queries.benchmark_overlap(spark, folder)
+    assert_same_rows(overlap, sql.run(BENCHMARK_OVERLAP_SQL))
+    items = [(row["item_id"], row["text"]) for row in stored_rows(spark, folder, "benchmark")]
+    for doc_id, *figures in tuples(overlap):
+        n_words, n_hit, item_ids, contaminated = brute_force.contamination(texts[doc_id], items).values()
+        assert figures == [n_words, n_hit, len(item_ids), sha256(",".join(item_ids).encode()).hexdigest(), contaminated]
+
+
+def test_near_duplicate_groups_match_their_sql_and_brute_force(spark, folder, sql, texts):
+    groups = queries.near_duplicate_groups(spark, folder)
+    assert_same_rows(groups, sql.run(NEAR_DUPLICATE_GROUPS_SQL))
+    assert Counter(tuples(groups)) == brute_force.near_duplicate_components(list(texts.items()))
 
 
 def test_repeated_passages_match_brute_force(spark, folder, texts):
