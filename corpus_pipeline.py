@@ -1,71 +1,18 @@
-"""From raw documents to packed training sequences. This module is part of ``holdfast.llm``.
-
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All read texts of any length whole, give no rows for no rows, and leave other columns as they are
-whatever their names.
-"""
+"""From raw documents to packed training sequences, by the stages of ``holdfast.llm.stages``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.llm.columns import keep_where
-from holdfast.llm.decontamination import find_contamination
-from holdfast.llm.jaccard import drop_near_duplicates
-from holdfast.llm.packing import pack_documents
-from holdfast.llm.quality import judge_quality
-from holdfast.llm.queries import WORD_TOKENIZER
-from holdfast.llm.repeats import remove_repeats
-from holdfast.llm.tokens import tokenizer_file
+from holdfast.llm import stages
 from holdfast.scratch import materialize, releases_scratch
 
-
-def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them. Ids play no part."""
-    return keep_where(docs, judge_quality, F.col("kept"))
-
-
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies, and one of any repeated rows.
-
-    A row with a null id, or with a null or empty text, is a copy of no other document.
-    """
-    return drop_near_duplicates(docs)
-
-
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the later occurrences of long passages out of the texts, and bring ``n_chars`` up to date.
-
-    Every row stays, even if its text becomes empty. Null texts and rows with a null id are not changed,
-    and repeated rows are cut alike.
-    """
-    trimmed = remove_repeats(docs)
-    return trimmed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else trimmed
-
-
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none; ids play no part."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return keep_where(docs, lambda texts: find_contamination(texts, benchmark), ~F.col("contaminated"))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
-
-    Every row is packed, whatever its id. A null or empty text is the end token alone.
-    """
-    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
-
-
 STAGES = [
-    ("quality_rules", keep_prose),
-    ("jaccard_join", keep_one_of_each_group),
-    ("suffix_array_dedup", cut_repeated_passages),
-    ("decontamination", drop_contaminated),
-    ("packing", pack_sequences),
+    ("quality_rules", stages.keep_prose),
+    ("jaccard_join", stages.keep_one_of_each_group),
+    ("suffix_array_dedup", stages.cut_repeated_passages),
+    ("decontamination", stages.drop_contaminated),
+    ("packing", stages.pack_sequences),
 ]
 
 
