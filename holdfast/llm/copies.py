@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.columns import utf8
+from holdfast.functions.time import LOSSLESS_TIMESTAMPS
+from holdfast.llm.columns import fresh_name, utf8
 from holdfast.llm.steps import store_step
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import expand_copies
 
 
+def _repeated_ids(documents: DataFrame) -> DataFrame:
+    return documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+
+
 def counted_texts(documents: DataFrame) -> DataFrame:
     """Each distinct ``doc_id`` and ``text``, as bytes, with its number of ``copies``.
 
     The ids alone are scanned first. Only the texts of null and repeated ids are then compared.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.expr("1L AS copies"))
-    repeated = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = _repeated_ids(texts)
     if repeated.isEmpty():
         return texts
     repeated, identified = store_step(repeated), texts.where("doc_id IS NOT NULL")
@@ -34,3 +39,21 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
 def numbered_texts(documents: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, with a ``copy`` number from 1 that tells repeated rows apart."""
     return expand_copies(counted_texts(documents), "copies", "copy").select("doc_id", "text", "copy")
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, keep the first by ``text`` and then by all columns. Null ids all stay.
+
+    Only the rows of repeated ids are sorted, and each task passes on just one of each.
+    """
+    repeated = _repeated_ids(documents).dropna()
+    if repeated.isEmpty():
+        return documents
+    repeated, content, number = store_step(repeated), fresh_name(), fresh_name()
+    firsts = (
+        lookup(documents, repeated, "doc_id", "left_semi")
+        .withColumn(content, F.to_json(F.struct("*"), LOSSLESS_TIMESTAMPS))
+        .withColumn(number, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", content)))
+        .where(F.col(number) == 1)
+    )
+    return lookup(documents, repeated, "doc_id", "left_anti").union(firsts.drop(content, number))

@@ -62,8 +62,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages = _table(spark, folder, "pages")
     shown = F.regexp_extract("url", r"://[^?#]*/(\d+)(?:\.html?|/)?(?:[?#]|$)", 1).try_cast("long")
-    labelled = pages.select("url", shown.alias("doc_id")).join(_table(spark, folder, "labels"), "doc_id")
-    judged = judge_urls(pages, labelled.selectExpr("url", "toxic = 1 OR quality = 0 AS is_bad"), URL_RULES)
+    labels = _table(spark, folder, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS is_bad")
+    judged = judge_urls(pages, pages.select("url", shown.alias("doc_id")).join(labels, "doc_id"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
 
 

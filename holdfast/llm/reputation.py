@@ -157,7 +157,7 @@ def judge_urls(
 
     A null URL or one without ``://`` has an empty host and path, and all of those share one reputation.
     Without any label every host has a rate of one half and is allowed. Repeated outcomes all count, and
-    repeated pages get the same verdict.
+    repeated pages get the same verdict. A URL of any length is read whole.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("is_bad"))
     reputation = host_reputation(unlabelled.unionByName(outcomes.select("url", "is_bad")), confidence, suffixes)

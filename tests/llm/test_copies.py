@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from holdfast.llm.copies import distinct_texts, numbered_texts
+from holdfast.llm.copies import distinct_texts, numbered_texts, one_row_per_id
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from holdfast.llm.token_shards import TokenShards
@@ -28,6 +28,13 @@ def test_texts_with_unique_ids_are_not_shuffled(spark):
     assert "Exchange" not in physical_plan(numbered_texts(frame))
 
 
+def test_the_row_that_stands_for_an_id_does_not_depend_on_row_order(spark):
+    rows = [(1, "b", "first"), (1, "a", "second"), (1, "a", "third"), (2, None, None), *[(None, "a", None)] * 2]
+    for ordered in (rows, rows[::-1]):
+        kept = one_row_per_id(table(spark, "doc_id long, text string, source string", ordered).coalesce(1))
+        assert tuples(kept) == [*rows[4:], rows[1], rows[3]]
+
+
 def test_hot_rows_are_dealt_to_all_packing_groups(spark):
     pieces = records(pack_documents(documents(spark, HOT_ROWS), tokenizer_file(WORD_TOKENIZER), group_documents=225))
     by_group = Counter(piece["sequence_id"] >> 32 for piece in pieces)

@@ -1,6 +1,7 @@
 """Rules come first, and reputations borrow from related hosts. All addresses are made up."""
 
 import random
+from itertools import permutations, product
 from math import comb
 from statistics import NormalDist
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm.beta import beta_quantile
-from holdfast.llm.queries import URL_RULES
+from holdfast.llm.queries import URL_RULES, url_verdicts
 from holdfast.llm.reputation import Rule, host_reputation, judge_urls
 from tests.llm.corpus import by_id, with_clashing_columns
 from tests.support import records, session_setting, table
@@ -98,3 +99,46 @@ def test_shrunken_rates_beat_raw_ones_and_bounds_cover_the_truth(spark):
 
 def test_no_pages_give_no_verdicts(spark):
     assert records(judge_urls(table(spark, "url string", []), outcomes(spark, {}))) == []
+
+
+def plain_posteriors(nodes: dict[tuple, tuple[float, float]]) -> dict[tuple, tuple[float, float]]:
+    """Alpha and alpha plus beta, for the bad and labelled pages of nodes that are named by their path from the root."""
+    if list(nodes) == [()]:
+        return {(): (1 + nodes[()][0], 2 + nodes[()][1])}
+    within = between = 0.0
+    for parent in {path[:-1] for path in nodes}:
+        rates = [(bad / pages, pages) for path, (bad, pages) in nodes.items() if path[:-1] == parent and pages > 1]
+        if len(rates) > 1:
+            within += sum(rate * (1 - rate) * pages / (pages - 1) for rate, pages in rates)
+            between += sum(one * (1 - other) for (one, _), (other, _) in permutations(rates, 2)) / (len(rates) - 1)
+    strength = min(max(within / max(between - within, 1e-12), 1), 200) if between else 10
+
+    told = {path: np.array(own) * (strength + 1) / (strength + max(own[1], 1)) for path, own in nodes.items()}
+    parents = plain_posteriors({path[:-1]: sum(told[own] for own in nodes if own[:-1] == path[:-1]) for path in nodes})
+    others = {path: parents[path[:-1]] - told[path] for path in nodes}
+    return {path: strength / (strength + others[path][1] + 1) * others[path] + nodes[path] for path in nodes}
+
+
+def test_posteriors_bounds_and_verdicts_equal_a_plain_version(spark):
+    draw, tallies = random.Random(4), {}
+    for suffix, domain, host in product(("net", "co.uk", "info"), "abcd", ("www", "m", "blog")):
+        labelled, rate = draw.choice([0, 1, 4, 30]), 0.9 if domain == "a" or suffix == "info" else 0.2
+        tallies[suffix, domain, host] = sum(draw.random() < rate for _ in range(labelled)), labelled
+    pages = outcomes(spark, {".".join(path[::-1]): tally for path, tally in tallies.items()})
+    found = by_id(judge_urls(pages, pages), "host")
+    for path, (alpha, total) in plain_posteriors(tallies).items():
+        row, sample = found[".".join(path[::-1])], np.random.default_rng(0).beta(alpha, total - alpha, 200_000)
+        assert row["bad_rate"] == pytest.approx(alpha / total)
+        assert np.mean(sample < row["bad_rate_low"]) == pytest.approx(0.05, abs=0.003)
+        assert row["verdict"] == ("block" if np.quantile(sample, 0.05) > 0.5 else "allow")
+    assert {row["verdict"] for row in found.values()} == {"allow", "block"}
+
+
+def test_the_query_ignores_clashing_columns_of_its_labels_and_reads_long_urls_whole(spark, tmp_path):
+    path = f"/{'x/' * 50_000}7"
+    pages = table(spark, "page_id long, url string", [(1, f"http://a.net{path}")])
+    labels = table(spark, "doc_id long, quality long, toxic long", [(7, 0, 0)])
+    with_clashing_columns(pages, "doc_id", "quality").write.parquet(f"{tmp_path}/pages.parquet")
+    with_clashing_columns(labels, "url", "is_bad").write.parquet(f"{tmp_path}/labels.parquet")
+    [row] = records(url_verdicts(spark, str(tmp_path)))
+    assert row["path"] == path and row["bad_rate"] > 0.5
