@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import binary_array, offsets_of, ranges
 from holdfast.llm.columns import map_groups, text_function, utf8, with_fields
 from holdfast.llm.components import smallest_reachable
-from holdfast.llm.copies import distinct_texts
+from holdfast.llm.copies import texts_of
 from holdfast.llm.lsh_forest import Forest, forest_regions
 from holdfast.llm.seating import open_seats
 from holdfast.llm.shingles import DOCUMENT_WEIGHT, Bitmaps, as_sets, is_similar, set_digests, shingle_sets, unpacked
@@ -141,7 +141,7 @@ def _followers(memberships: DataFrame, nodes: DataFrame, tile_shingles: int, row
 def _connect(nodes: DataFrame, documents: DataFrame, rows: int, search: MinHashSearch) -> DataFrame:
     """Each ``node`` that confirmed links connect to a smaller one, with the smallest as ``parent``."""
     followers = _followers(_memberships(nodes, rows, search.forest), nodes, search.tile_shingles, rows)
-    texts = distinct_texts(documents).withColumn("variant", F.xxhash64("text"))
+    texts = texts_of(documents, followers).withColumn("variant", F.xxhash64("text"))
     theirs = texts.join(followers, ["doc_id", "variant"]).select("node", "regions", "text")
     sets = store_step(as_sets(theirs, search.shingle_words))
 
