@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import quoted
 from holdfast.functions.time import LOSSLESS_TIMESTAMPS
 from holdfast.llm.columns import fresh_name, utf8
 from holdfast.llm.steps import store_step
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import expand_copies
 
-# A Bloom filter has a 64-bit word for every eight ids. The largest takes about 40 MB as a broadcast table.
-_IDS_PER_WORD = 8
-_MAX_FILTER_WORDS = 2**20
-
 
 def _repeated_ids(documents: DataFrame) -> DataFrame:
     return documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
@@ -40,21 +37,6 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return counted_texts(documents).drop("copies")
 
 
-def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``distinct_texts`` of the ids in a stored table, and of a few others, for a caller to join to it.
-
-    Up to some tens of millions of ids, a Bloom filter turns most other texts away before that join moves them.
-    """
-    texts, words = distinct_texts(documents), wanted.count() // _IDS_PER_WORD + 1
-    if words > 4 * _MAX_FILTER_WORDS:
-        return texts
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(min(words, _MAX_FILTER_WORDS)))
-    own_bits = F.expr(" | ".join(f"shiftleft(1L, hash(doc_id, {turn}) & 63)" for turn in range(3)))
-    known = wanted.groupBy(word.alias("word")).agg(F.bit_or(own_bits).alias("bits"))
-    is_known = (word == F.col("word")) & (F.col("bits").bitwiseAND(own_bits) == own_bits)
-    return texts.join(F.broadcast(known), is_known, "left_semi")
-
-
 def numbered_texts(documents: DataFrame) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, with a ``copy`` number from 1 that tells repeated rows apart."""
     return expand_copies(counted_texts(documents), "copies", "copy").select("doc_id", "text", "copy")
@@ -75,4 +57,5 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         .withColumn(number, F.row_number().over(Window.partitionBy("doc_id").orderBy("text", content)))
         .where(F.col(number) == 1)
     )
-    return lookup(documents, repeated, "doc_id", "left_anti").union(firsts.drop(content, number))
+    kept = lookup(documents, repeated, "doc_id", "left_anti").union(firsts.drop(content, number))
+    return kept.select(*map(quoted, documents.columns))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import binary_array, offsets_of, ranges
 from holdfast.llm.columns import map_groups, text_function, utf8, with_fields
 from holdfast.llm.components import smallest_reachable
-from holdfast.llm.copies import texts_of
+from holdfast.llm.copies import distinct_texts
 from holdfast.llm.lsh_forest import Forest, forest_regions
 from holdfast.llm.seating import open_seats
 from holdfast.llm.shingles import DOCUMENT_WEIGHT, Bitmaps, as_sets, is_similar, set_digests, shingle_sets, unpacked
+from holdfast.llm.sieve import maybe_listed
 from holdfast.llm.steps import store_step
 from holdfast.llm.texts import Texts
 from holdfast.operators.joins import lookup
+from holdfast.operators.ordering import expand_copies
 from holdfast.scratch import releases_scratch
 
 _FIRST_TRIES = 8
@@ -108,20 +111,48 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> list[dict]:
     return [{"left": given[given != merged], "right": merged[given != merged]}]
 
 
-def _links(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    seated = seats.select("tile", "node", "component").join(sets, "node").drop("node")
-    return map_groups(seated.groupBy("tile"), partial(_confirm, percent=percent), "left long, right long")
+def _links(seated: DataFrame, percent: int) -> DataFrame:
+    tiles = seated.select("tile", "component", "regions", "size", "shingles", "bitmap").groupBy("tile")
+    return map_groups(tiles, partial(_confirm, percent=percent), "left long, right long")
 
 
-def _memberships(nodes: DataFrame, rows: int, forest: Forest) -> DataFrame:
-    """Each ``region`` and ``node`` in it, with the ``digits`` that the node shares there and in all its regions."""
-    found = forest_regions(nodes, rows, forest).repartition("node")
-    counted = found.groupBy("region", "node").agg(F.sum("depth").alias("digits"))
-    return store_step(counted.withColumn("all_digits", F.sum("digits").over(Window.partitionBy("node"))))
+class _Candidates(NamedTuple):
+    """What is kept of a corpus of so many ``rows`` once its signatures have been through the forest.
+
+    Attributes:
+        sketches: Each row's ``doc_id`` and ``n_shingles``, and the ``digest`` of its set if it can link.
+        nodes: Each distinct digest as a ``node``, with the first row that has it and that text's hash ``variant``.
+        memberships: Each ``region`` and node in it, with the ``digits`` that it shares there and ``all_digits``.
+    """
+
+    rows: int
+    sketches: DataFrame
+    nodes: DataFrame
+    memberships: DataFrame
 
 
-def _followers(memberships: DataFrame, nodes: DataFrame, tile_shingles: int, rows: int) -> DataFrame:
-    """One row per ``node`` with a candidate: its ``regions``, ``weight``, ``leader``, ``part`` and document."""
+@releases_scratch
+def _find_candidates(documents: DataFrame, search: MinHashSearch) -> _Candidates:
+    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.xxhash64(utf8()).alias("variant"))
+    sketch = text_function(partial(_sketch, search=search), "n_shingles long, digest binary, signature binary")
+    linkable = F.when(F.isnotnull("doc_id") & (F.col("n_shingles") > 0), F.col("digest"))
+    sketches = store_step(with_fields(texts, sketch("text")).drop("text").withColumn("digest", linkable))
+    rows = sketches.count()
+
+    first = F.expr("min(struct(doc_id, variant, n_shingles, signature)) AS first")
+    distinct = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first).select("digest", "first.*")
+    # The numbers are fixed once they are stored, whichever attempt of a task wrote them.
+    nodes = store_step(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+    regions = forest_regions(nodes, rows, search.forest).repartition("node")
+    counted = regions.groupBy("region", "node").agg(F.sum("depth").alias("digits"))
+    memberships = store_step(counted.withColumn("all_digits", F.sum("digits").over(Window.partitionBy("node"))))
+    return _Candidates(rows, *[store_step(table.drop("signature"), rows) for table in (sketches, nodes)], memberships)
+
+
+def _followers(candidates: _Candidates, tile_shingles: int) -> DataFrame:
+    """Each ``node`` with a candidate: its document, ``regions``, ``weight``, ``part`` and how many it ``leads``."""
+    rows, _, nodes, memberships = candidates
     leaders = memberships.groupBy("region").agg(F.max_by("node", F.struct("all_digits", "node")).alias("leader"))
     choices = store_step(
         lookup(memberships, store_step(leaders, rows), "region", "inner")
@@ -132,27 +163,28 @@ def _followers(memberships: DataFrame, nodes: DataFrame, tile_shingles: int, row
         .join(nodes.selectExpr("node", "doc_id", "variant", f"n_shingles + {DOCUMENT_WEIGHT} AS weight"), "node"),
         rows,
     )
-    sizes = choices.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts")).where("parts > 1")
-    part = F.expr("xxhash64(leader, pmod(xxhash64(node, leader), coalesce(parts, 1)))")
-    return store_step(lookup(choices, store_step(sizes, rows), "leader", "left").withColumn("part", part), rows)
+    sizes = store_step(choices.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts")), rows)
+    placed = lookup(choices, sizes, "leader", "inner").join(sizes.toDF("node", "leads"), "node", "left")
+    return store_step(placed.withColumn("part", F.expr("xxhash64(leader, pmod(xxhash64(node, leader), parts))")), rows)
 
 
 @releases_scratch
-def _connect(nodes: DataFrame, documents: DataFrame, rows: int, search: MinHashSearch) -> DataFrame:
+def _connect(candidates: _Candidates, documents: DataFrame, search: MinHashSearch) -> DataFrame:
     """Each ``node`` that confirmed links connect to a smaller one, with the smallest as ``parent``."""
-    followers = _followers(_memberships(nodes, rows, search.forest), nodes, search.tile_shingles, rows)
-    texts = texts_of(documents, followers).withColumn("variant", F.xxhash64("text"))
-    theirs = texts.join(followers, ["doc_id", "variant"]).select("node", "regions", "text")
+    rows, followers = candidates.rows, _followers(candidates, search.tile_shingles)
+    texts = maybe_listed(distinct_texts(documents), followers, "doc_id").withColumn("variant", F.xxhash64("text"))
+    theirs = texts.join(followers, ["doc_id", "variant"]).select("node", "regions", "part", "leads", "text")
     sets = store_step(as_sets(theirs, search.shingle_words))
 
-    at_home = followers.selectExpr("part AS tile", "explode(array(node, leader)) AS node").distinct()
-    parents = smallest_reachable(_links(at_home.withColumn("component", F.col("node")), sets, search.percent), rows)
+    leading = expand_copies(sets, "leads", "tile").withColumn("tile", F.xxhash64("node", F.col("tile") - 1))
+    at_home = sets.withColumn("tile", F.col("part")).union(leading.where("tile <> part"))
+    parents = smallest_reachable(_links(at_home.withColumn("component", F.col("node")), search.percent), rows)
 
     placed = followers.join(parents, "node", "left").selectExpr(
         "explode(regions) AS group", "node", "weight", "part", "coalesce(parent, node) AS component"
     )
-    seats = store_step(open_seats(store_step(placed), sets, search.percent, search.tile_shingles, rows), rows)
-    return parents if seats.isEmpty() else smallest_reachable(_links(seats, sets, search.percent).union(parents), rows)
+    seated = open_seats(store_step(placed), sets, search.percent, search.tile_shingles, rows)
+    return parents if seated is None else smallest_reachable(_links(seated, search.percent).union(parents), rows)
 
 
 @releases_scratch
@@ -168,18 +200,8 @@ def minhash_components(documents: DataFrame, search: MinHashSearch = MinHashSear
     kept and has a null component. Repeated rows get the same result, and different texts under one id are each
     linked by themselves. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.xxhash64(utf8()).alias("variant"))
-    sketch = text_function(partial(_sketch, search=search), "n_shingles long, digest binary, signature binary")
-    linkable = F.when(F.isnotnull("doc_id") & (F.col("n_shingles") > 0), F.col("digest"))
-    sketches = store_step(with_fields(texts, sketch("text")).drop("text").withColumn("digest", linkable))
-    rows = sketches.count()
-
-    first = F.expr("min(struct(doc_id, variant, n_shingles, signature)) AS first")
-    distinct = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first).select("digest", "first.*")
-    # The numbers are fixed once they are stored, whichever attempt of a task wrote them.
-    nodes = store_step(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    rooted = nodes.join(_connect(nodes, documents, rows, search), "node", "left")
+    rows, sketches, nodes, _ = candidates = _find_candidates(documents, search)
+    rooted = nodes.join(_connect(candidates, documents, search), "node", "left")
     rooted = store_step(rooted.selectExpr("digest", "doc_id", "coalesce(parent, node) AS root"), rows)
     firsts = store_step(rooted.groupBy("root").agg(F.min("doc_id").alias("first")), rows)
     named = store_step(lookup(rooted, firsts, "root", "inner").select("digest", "first"), rows)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.columns import map_groups
 from holdfast.llm.shingles import Bitmaps
+from holdfast.llm.sieve import maybe_listed
 from holdfast.llm.steps import store_step
 from holdfast.operators.joins import lookup
 
@@ -69,22 +70,23 @@ def _screens(members: DataFrame, slice_shingles: int, rows: int) -> DataFrame:
     )
 
 
-def open_seats(members: DataFrame, sets: DataFrame, percent: int, tile_shingles: int, rows: int) -> DataFrame:
+def open_seats(members: DataFrame, sets: DataFrame, percent: int, tile_shingles: int, rows: int) -> DataFrame | None:
     """Seat together every two members of a group that may be similar, and share neither a part nor a component.
 
     Args:
         members: A stored table of each ``group`` and ``node`` in it, with the node's ``weight``, its ``part``
             and its known ``component``.
-        sets: The ``size`` and ``bitmap`` of each ``node``.
+        sets: A stored table with the ``size`` and ``bitmap`` of each ``node``.
         rows: About how many nodes there are.
 
     Returns:
-        Each ``tile`` and ``node`` in it, with the node's ``component``, and its ``side``: which of the two
-        parts it comes from. There is never a row per pair of nodes.
+        The rows of ``sets`` once for each ``tile`` in which they sit, with their ``component`` and their ``side``:
+        which of the two parts they come from. There is never a row per pair of nodes. None if no set needs a seat.
     """
     screens = _screens(members, _TILES_PER_SLICE * tile_shingles, rows)
     screened = screens.join(sets.select("node", "size", "bitmap"), "node").groupBy("screen")
     fields = "node long, component long, part long, visited long"
     seats = map_groups(screened, partial(_screen, percent=percent), fields)
     tile = "xxhash64(least(part, visited), greatest(part, visited)) AS tile"
-    return seats.selectExpr(tile, "node", "component", "int(part < visited) AS side").distinct()
+    seats = store_step(seats.selectExpr(tile, "node", "component", "int(part < visited) AS side").distinct(), rows)
+    return None if seats.isEmpty() else maybe_listed(sets, seats, "node").join(seats, "node")
