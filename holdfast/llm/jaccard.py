@@ -6,12 +6,12 @@
    the leading quarter of each. The holders of a leading shingle join the block of one of them. As one
    shared shingle would do, each set can spare a few, and leaves the blocks that it met by chance.
    No link is lost.
-3. A member goes if its greatest possible overlap is too small even for the block's smallest set. The rest
-   are dealt into *tiles* of bounded size, and a ``SignatureTree`` joins each tile. It yields one link per
-   document that it connects, never all pairs.
+3. A member goes if its greatest possible overlap is too small even for the block's smallest set. The sets
+   of the rest are stored, and dealt as hashes into *tiles* of bounded size. A ``SignatureTree`` joins each
+   tile. It yields one link per document that it connects, never all pairs.
 4. A block too large for one tile is tiled twice at random, and its most typical member meets all others.
-   That connects a crowd of near copies in linear time. Only members that still lie outside the block's
-   main component then meet all of its tiles.
+   That connects a crowd of near copies in linear time. For members that are still apart, ``seating``
+   prunes the pairs of tiles by bitmaps before any set moves again.
 
 ``jaccard_join`` is for callers who need the links themselves. It walks the same blocks and trees, but
 skips no pair for being connected already, so its work grows with the number of links.
@@ -22,24 +22,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import HashIndex, binary_array, list_array, offsets_of, owners_of, ranges, run_starts, runs
-from holdfast.llm.columns import fresh_name, map_groups, text_function, utf8, with_fields
+from holdfast.llm.arrays import HashIndex, binary_array, list_array, offsets_of, ranges, run_starts, runs
+from holdfast.llm.columns import map_groups, text_function, utf8, with_fields
 from holdfast.llm.components import smallest_reachable
-from holdfast.llm.copies import distinct_texts
+from holdfast.llm.copies import distinct_texts, one_row_per_id
 from holdfast.llm.postings import TAG, Postings, common_keys, meet_by_key
+from holdfast.llm.seating import open_seats
+from holdfast.llm.shingles import DOCUMENT_WEIGHT, as_sets, set_digests, shingle_sets, unpacked
+from holdfast.llm.sieve import maybe_listed, not_listed
 from holdfast.llm.signature_tree import SignatureTree
 from holdfast.llm.steps import store_step
-from holdfast.llm.texts import NOT_SPACE, Texts, Words, text_batches
+from holdfast.llm.texts import Texts, text_batches
 from holdfast.llm.workers import per_worker
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import expand_copies
@@ -49,8 +50,7 @@ _POSTING = np.dtype([TAG, ("doc_id", "<i8"), ("size", "<u4")])
 _SUMMARY_FIELDS = "n_shingles long, digest binary, rare_lead binary, common_blocks array<long>"
 _LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
-# Counted in shingles: what a document weighs beyond its own, and the share of a tile that small blocks fill together.
-_DOCUMENT_WEIGHT = 32
+# The share of a tile that small blocks fill together.
 _SHARED_TILE_FILL = 0.25
 
 # A set can spare one leading shingle for this many of the overlap that it needs.
@@ -78,26 +78,6 @@ class Similarity:
             raise ValueError("percent must lie between 1 and 100, and a shingle needs a word")
 
 
-def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and for each the number of its text."""
-    words = Words.of(texts.lower(), NOT_SPACE)
-    counts = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-    owners, starts = owners_of(counts), ranges(words.offsets[:-1], counts)
-    sizes = np.minimum(words.counts, shingle_words)
-    shingles = np.zeros(len(starts), np.uint64)
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        own = np.flatnonzero(np.repeat(sizes == size, counts))
-        shingles[own] = words.gram_hashes(size, starts[own])
-    for start, end in pairwise(offsets_of(counts).tolist()):
-        shingles[start:end].sort()
-    distinct = run_starts(shingles, owners)
-    return shingles[distinct], owners[distinct]
-
-
-def _digests(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    return [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets_of(sizes)[1:-1])]
-
-
 class _ShingleOrder:
     """Orders all shingles: the rare ones by hash, and then the common ones by their count in a sample."""
 
@@ -120,7 +100,7 @@ class _ShingleOrder:
         common_lead = slots[ranges(offsets_of(common)[:-1], leading - rare)]
         return {
             "n_shingles": sizes,
-            "digest": _digests(shingles, sizes),
+            "digest": set_digests(shingles, sizes),
             "rare_lead": binary_array(rare_lead, 8 * offsets_of(rare)),
             "common_blocks": list_array(offsets_of(leading - rare), self._blocks[common_lead]),
         }
@@ -178,26 +158,15 @@ def _block_members(summaries: DataFrame, classes: DataFrame, similarity: Similar
             "block",
             "doc_id",
             "size",
-            f"size + {_DOCUMENT_WEIGHT} AS weight",
+            f"size + {DOCUMENT_WEIGHT} AS weight",
             f"(size - {unshared}) * {100 + percent} div {percent} - size AS largest_partner",
         )
     )
 
 
-def _tile_sets(batches: Iterator[pa.RecordBatch], label: str, similarity: Similarity) -> Iterator[np.ndarray]:
-    """The shingles of a tile's documents end to end, the sizes of their sets, and one more of their columns."""
-    shingles, sizes, labels = [], [], []
-    for batch in batches:
-        labels.append(batch[label].to_numpy())
-        for _, texts in text_batches(batch["text"]):
-            found, owners = shingle_sets(texts, similarity.shingle_words)
-            shingles.append(found)
-            sizes.append(np.bincount(owners, minlength=len(texts)))
-    return map(np.concatenate, (shingles, sizes, labels))
-
-
 def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> list[dict]:
-    shingles, sizes, components = _tile_sets(batches, "component", similarity)
+    rows = pa.concat_batches(list(batches))
+    (shingles, sizes), components = unpacked(rows["shingles"]), rows["component"].to_numpy()
     known, firsts, classes = np.unique(components, return_index=True, return_inverse=True)
     merged = SignatureTree(shingles, sizes, classes, similarity.percent).connect()
     _, smallest, groups = np.unique(merged[firsts], return_index=True, return_inverse=True)
@@ -205,51 +174,51 @@ def _link_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> lis
     return [{"left": known[known != parents], "right": parents[known != parents]}]
 
 
-def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Join the documents of each tile. ``seats`` lists each ``doc_id``, ``tile`` and known ``component``."""
-    seated = texts.join(seats.select("doc_id", "component", "tile").distinct(), "doc_id").drop("doc_id")
-    return map_groups(seated.groupBy("tile"), partial(_link_tile, similarity=similarity), "left long, right long")
+def _links(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join the sets of each tile. ``seated`` lists each ``tile``, ``shingles`` in it and known ``component``."""
+    tiles = seated.select("tile", "component", "shingles").groupBy("tile")
+    return map_groups(tiles, partial(_link_tile, similarity=similarity), "left long, right long")
 
 
-def _draw(choices: Column | str, *salt: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", *salt), choices)
+def _drawn_tile(turn: int) -> Column:
+    return F.xxhash64("block", F.lit(turn), F.pmod(F.xxhash64("doc_id", F.lit(turn)), "tiles"))
 
 
-def _first_seats(members: DataFrame, blocks: DataFrame, shared_tiles: int) -> DataFrame:
-    """Small blocks share tiles. A large one draws each member into two of its own, and puts its hub into half."""
-    shared = F.array(F.pmod(F.xxhash64("block"), F.lit(shared_tiles)))
-    drawn = F.array(*[F.xxhash64("block", F.lit(turn), _draw("tiles", F.lit(turn))) for turn in range(2)])
-    seats = members.select("doc_id", F.explode(F.when(F.col("tiles") == 1, shared).otherwise(drawn)).alias("tile"))
-    hubs = expand_copies(blocks.where("tiles > 1").select("block", "hub", "tiles"), "tiles", "number")
-    hub_seats = hubs.select("hub", F.xxhash64("block", F.lit(0), F.col("number") - 1))
-    return seats.union(hub_seats).withColumn("component", F.col("doc_id"))
+def _member_sets(documents: DataFrame, members: DataFrame, shared_tiles: int, words: int, rows: int) -> DataFrame:
+    """The set of each member as a ``node``, with its tiles: a ``home`` in every block and a ``second`` in large ones.
 
+    The sets of the whole corpus would take more room than its texts, so only these are ever stored.
+    """
+    is_large = F.col("tiles") > 1
+    home = F.when(is_large, _drawn_tile(0)).otherwise(F.pmod(F.xxhash64("block"), F.lit(shared_tiles)))
+    tiles = F.collect_set(home).alias("home"), F.collect_set(F.when(is_large, _drawn_tile(1))).alias("second")
+    placed = store_step(members.groupBy("doc_id").agg(*tiles), rows)
+    theirs = maybe_listed(distinct_texts(documents), placed, "doc_id").join(placed, "doc_id")
+    return store_step(as_sets(theirs.withColumnRenamed("doc_id", "node"), words))
+
+
+def _first_seats(blocking: _Blocking) -> DataFrame:
+    """Each set in its own tiles, and the hub of a large block in all of that block's homes."""
+    sets = blocking.member_sets
+    seated = sets.select("node", "shingles", F.explode(F.concat("home", "second")).alias("tile"))
+    if blocking.has_large_blocks:
+        hubs = blocking.blocks.where("tiles > 1").selectExpr("hub AS node", "block", "tiles")
+        hubs = store_step(maybe_listed(sets, hubs, "node").join(hubs, "node"))
+        home = F.xxhash64("block", F.lit(0), F.col("number") - 1)
+        seated = seated.union(expand_copies(hubs, "tiles", "number").select("node", "shingles", home))
+    return seated.withColumnRenamed("node", "component")
 
-def _remaining_seats(members: DataFrame, parents: DataFrame, tile_shingles: int, rows: int) -> DataFrame:
-    """Seat every two members of a large block together, unless both lie in its main component."""
-    known = members.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = store_step(known.selectExpr("block", "doc_id", "weight", "coalesce(parent, doc_id) AS component"), rows)
-    layouts = (
-        placed.groupBy("block", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("block")
-        .agg(
-            F.max(F.struct("weight", "component")).component.alias("main"),
-            F.ceil(F.max("weight") / tile_shingles).alias("inner"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("outer"),
-        )
-    )
-    # The outsiders fill the first `outer` parts of a block, and a tile holds two parts.
-    is_main = F.col("component") == F.col("main")
-    part = F.when(is_main, F.col("outer") + _draw("inner")).otherwise(_draw("outer"))
-    partners = F.when(is_main, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
-    return (
-        lookup(placed, store_step(layouts.where(F.col("outer") > 0), rows), "block", "inner")
-        .withColumn("part", part)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .where("part <> partner")
-        .withColumn("tile", F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner")))
+
+def _remaining_seats(blocking: _Blocking, parents: DataFrame | None, similarity: Similarity) -> DataFrame | None:
+    """Seat together the members of a large block that may be similar, unless a home tile or ``parents`` unites them."""
+    if not blocking.has_large_blocks:
+        return None
+    members = blocking.members.where("tiles > 1").select(
+        F.col("block").alias("group"), F.col("doc_id").alias("node"), "weight", _drawn_tile(0).alias("part")
     )
+    known = members.withColumn("parent", F.col("node")) if parents is None else members.join(parents, "node", "left")
+    placed = store_step(known.withColumn("component", F.coalesce("parent", "node")).drop("parent"), blocking.rows)
+    return open_seats(placed, blocking.member_sets, similarity.percent, similarity.tile_shingles, blocking.rows)
 
 
 def _shared_id_links(sets: DataFrame) -> DataFrame:
@@ -265,30 +234,36 @@ class _Blocking(NamedTuple):
         sets: The ``doc_id``, ``n_shingles`` and ``digest`` of each of its ``rows``.
         classes: Each distinct ``digest``, with the smallest ``doc_id`` that has it.
         members: The ids of those in each ``block``, with that block's row of ``blocks``.
-        shared_tiles: How many tiles the blocks that fit into one fill together.
+        member_sets: The sets of those ids, each as a ``node``.
     """
 
     rows: int
     sets: DataFrame
     classes: DataFrame
     members: DataFrame
+    member_sets: DataFrame
     blocks: DataFrame
-    shared_tiles: int
     has_large_blocks: bool
 
 
-def _cut_into_blocks(documents: DataFrame, similarity: Similarity) -> _Blocking:
+@releases_scratch
+def _sets_and_members(documents: DataFrame, similarity: Similarity) -> tuple[int, DataFrame, DataFrame, DataFrame]:
+    """The first four parts of a ``_Blocking``, from shingling the corpus once. Its leading shingles are then let go."""
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     rows, shingles = texts.count(), partial(shingle_sets, shingle_words=similarity.shingle_words)
     common = common_keys(texts, shingles, rows, similarity.common_documents)
     order = per_worker(texts.sparkSession, partial(_ShingleOrder, similarity=similarity), common)
-    summaries = with_fields(texts, text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)("text"))
+    summarise = text_function(lambda batch: order().summarise(batch), _SUMMARY_FIELDS)
+    summaries = store_step(with_fields(texts, summarise("text")).drop("text"))
 
-    sets = store_step(summaries.drop("text", "rare_lead"))
     first = F.expr("min(struct(doc_id, n_shingles, common_blocks)) AS own")
-    classes = store_step(sets.where(_LINKABLE).groupBy("digest").agg(first).select("digest", "own.*"), rows)
+    classes = store_step(summaries.where(_LINKABLE).groupBy("digest").agg(first).select("digest", "own.*"), rows)
     members = store_step(_block_members(summaries.where(_LINKABLE), classes, similarity), rows)
+    return rows, store_step(summaries.select("doc_id", "n_shingles", "digest"), rows), classes, members
+
 
+def _cut_into_blocks(documents: DataFrame, similarity: Similarity) -> _Blocking:
+    rows, sets, classes, members = _sets_and_members(documents, similarity)
     totals = members.groupBy("block").agg(
         F.sum("weight").alias("total"),
         F.count("*").alias("members"),
@@ -300,21 +275,15 @@ def _cut_into_blocks(documents: DataFrame, similarity: Similarity) -> _Blocking:
     small_weight, large_blocks = blocks.selectExpr("sum(total) FILTER (WHERE tiles = 1)", "count_if(tiles > 1)").first()
     members = lookup(members, blocks, "block", "inner").where("largest_partner >= smallest")
     shared_tiles = ceil((small_weight or 1) / (_SHARED_TILE_FILL * similarity.tile_shingles))
-    return _Blocking(rows, sets, classes, members, blocks, shared_tiles, large_blocks > 0)
+    member_sets = _member_sets(documents, members, shared_tiles, similarity.shingle_words, rows)
+    return _Blocking(rows, sets, classes, members, member_sets, blocks, large_blocks > 0)
 
 
-def _join_blocks(blocking: _Blocking, texts: DataFrame, given: DataFrame, similarity: Similarity) -> DataFrame:
+def _join_blocks(blocking: _Blocking, given: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that the links inside all blocks form together with the ``given`` ones."""
-    members, rows = blocking.members, blocking.rows
-    if blocking.has_large_blocks:
-        texts = store_step(texts.join(members, "doc_id", "left_semi"))
-
-    seats = _first_seats(members, blocking.blocks, blocking.shared_tiles)
-    parents = smallest_reachable(_links(seats, texts, similarity).union(given), rows)
-    if not blocking.has_large_blocks:
-        return parents
-    seats = _remaining_seats(members.where("tiles > 1"), parents, similarity.tile_shingles, rows)
-    return smallest_reachable(_links(seats, texts, similarity).union(parents), rows)
+    parents = smallest_reachable(_links(_first_seats(blocking), similarity).union(given), blocking.rows)
+    seated = _remaining_seats(blocking, parents, similarity)
+    return parents if seated is None else smallest_reachable(_links(seated, similarity).union(parents), blocking.rows)
 
 
 @releases_scratch
@@ -324,7 +293,7 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its distinct
     shingles, compared by 64-bit hash; a text of fewer words is one shingle. ``component_id`` is the
     smallest ``doc_id`` that links reach, the document's own included. A similarity exactly on the
-    threshold links.
+    threshold links. A text of any length is read whole; a tile grows to hold it.
 
     A null or wordless text has an empty set and links with nothing. Neither does a row with a null id,
     whose component is null. Rows that share an id share a component. Other columns are ignored.
@@ -333,27 +302,25 @@ def near_duplicate_components(documents: DataFrame, similarity: Similarity = Sim
     nodes = lookup(blocking.sets, blocking.classes.selectExpr("digest", "doc_id AS first"), "digest", "left")
     nodes = nodes.selectExpr("doc_id", "n_shingles", f"if({_LINKABLE}, first, doc_id) AS node")
     nodes = store_step(nodes, blocking.rows)
-    parents = _join_blocks(blocking, distinct_texts(documents), _shared_id_links(nodes), similarity)
+    parents = _join_blocks(blocking, _shared_id_links(nodes), similarity)
     component = F.coalesce("parent", "node").alias("component_id")
     return lookup(nodes, parents, "node", "left").select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each component, with all its columns: that of the smallest id, and then the smallest text.
+    """Keep one row of each component, with all its columns: that of the smallest id.
 
-    Rows with a null id all stay.
+    Of rows that share that id, ``one_row_per_id`` chooses. Rows with a null id all stay.
     """
-    components = near_duplicate_components(documents, similarity)
-    later, number = components.where("doc_id <> component_id").select("doc_id"), fresh_name()
-    identified = documents.where(F.col("doc_id").isNotNull()).join(later, "doc_id", "left_anti")
-    numbered = identified.withColumn(number, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text)"))
-    return documents.where(F.isnull("doc_id")).unionByName(numbered.where(F.col(number) == 1).drop(number))
+    later = near_duplicate_components(documents, similarity).where("doc_id <> component_id").select("doc_id")
+    return not_listed(one_row_per_id(documents), store_step(later.distinct()), "doc_id")
 
 
 def _pair_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
     """The links between the two sides of a tile, or within it if it has only one."""
-    shingles, sizes, sides = _tile_sets(batches, "side", similarity)
-    digests = np.array(_digests(shingles, sizes), object)
+    rows = pa.concat_batches(list(batches))
+    (shingles, sizes), sides = unpacked(rows["shingles"]), rows["side"].to_numpy()
+    digests = np.array(set_digests(shingles, sizes), object)
     classes = np.where(sides < 0, np.arange(len(sizes)), sides)
     for left, right, shared in SignatureTree(shingles, sizes, classes, similarity.percent).links():
         yield {
@@ -364,17 +331,11 @@ def _pair_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
         }
 
 
-def _all_seats(blocking: _Blocking) -> DataFrame:
-    """Seat every two members of a block together. A large block is dealt into parts, and a tile holds one or two."""
-    shared = F.pmod(F.xxhash64("block"), F.lit(blocking.shared_tiles))
-    of_parts = F.xxhash64("block", F.least("part", "partner"), F.greatest("part", "partner"))
-    return (
-        blocking.members.withColumn("part", _draw("tiles"))
-        .withColumn("partner", F.expr("explode(sequence(0L, tiles - 1))"))
-        .withColumn("tile", F.when(F.col("tiles") == 1, shared).otherwise(of_parts))
-        .selectExpr("doc_id", "tile", "if(part = partner, -1, part) AS side")
-        .distinct()
-    )
+def _all_seats(blocking: _Blocking, similarity: Similarity) -> DataFrame:
+    """Seat together every two members of a block that may be similar. A home tile has no sides."""
+    at_home = blocking.member_sets.selectExpr("explode(home) AS tile", "shingles", "-1 AS side")
+    visiting = _remaining_seats(blocking, None, similarity)
+    return at_home if visiting is None else at_home.union(visiting.select(*at_home.columns))
 
 
 class JaccardJoin(NamedTuple):
@@ -399,9 +360,9 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     rows are copies of each other, and different texts under one id are each compared by themselves.
     """
     blocking = _cut_into_blocks(documents, similarity)
-    seated = distinct_texts(documents).join(_all_seats(blocking), "doc_id").drop("doc_id")
+    tiles = _all_seats(blocking, similarity).groupBy("tile")
     fields = "one binary, other binary, n_shared long, n_union long"
-    pairs = map_groups(seated.groupBy("tile"), partial(_pair_tile, similarity=similarity), fields)
+    pairs = map_groups(tiles, partial(_pair_tile, similarity=similarity), fields)
     pairs = store_step(pairs.where("one <> other").distinct())
 
     rows = blocking.sets.selectExpr("doc_id", "n_shingles", f"if({_LINKABLE}, digest, NULL) AS digest")

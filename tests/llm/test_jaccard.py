@@ -14,8 +14,8 @@ from holdfast.llm.components import smallest_reachable
 from holdfast.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_components
 from holdfast.llm.signature_tree import SignatureTree
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import records, session_setting, table, tuples
+from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose, templated, with_clashing_columns
+from tests.support import physical_plan, records, session_setting, table, tuples
 
 SMALL_SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=40)
 
@@ -25,10 +25,6 @@ def tree_over(sets: list[set], percent: int) -> SignatureTree:
     return SignatureTree(tokens, np.array([len(members) for members in sets]), np.arange(len(sets)), percent)
 
 
-def numbered(first: int, count: int) -> str:
-    return " ".join(f"w{number}" for number in range(first, first + count))
-
-
 @settings(deadline=None)
 @given(SMALL_SETS, st.sampled_from([30, 80, 100]), st.data())
 def test_tree_connects_exactly_the_similar_sets(small_sets, percent, data):
@@ -107,6 +103,17 @@ def test_a_crowd_of_near_copies_takes_a_few_seats_per_document(spark, monkeypatc
     assert sum(seats) < 4 * len(rows)
 
 
+def test_templated_texts_move_a_bounded_number_of_times_and_lose_no_link(spark, monkeypatch):
+    seats, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", lambda *given: seats.append(given[0].count()) or links(*given))
+    texts = [templated(seed) for seed in range(600)]
+    rows = list(enumerate([*texts, *[edited(text, 0, 8) for text in texts[:30]]]))
+    # With eight documents to a tile, pairing all tiles of every block would take over a hundred seats for each.
+    found = near_duplicate_components(documents(spark, rows), Similarity(tile_shingles=3500))
+    assert Counter(tuples(found)) == brute_force.near_duplicate_components(rows)
+    assert seats[0] < 25 * len(rows) and sum(seats[1:]) < len(rows)
+
+
 def test_join_gives_every_link_and_counts_copies(spark):
     draw, base, long = random.Random(3), prose(1, 70), prose(0, 20_000)
     texts = [edited(base, seed, draw.randint(0, 3)) for seed in range(200)]
@@ -127,6 +134,11 @@ def test_one_row_of_each_group_stays(spark):
     assert tuples(kept.select("doc_id", "component_id")) == [(doc_id, "theirs") for doc_id in (None, 2, 7, 8)]
 
 
+def test_unique_ids_need_no_window(spark):
+    kept = drop_near_duplicates(table(spark, "text string, doc_id long", zip("aabb", (1, 2, None, None))))
+    assert tuples(kept) == [("a", 1), ("b", None), ("b", None)] and "Window" not in physical_plan(kept)
+
+
 def test_no_documents_give_no_components(spark):
     assert records(near_duplicate_components(documents(spark, []))) == []
     assert list(map(records, jaccard_join(documents(spark, [])))) == [[], []]
