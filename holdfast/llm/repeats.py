@@ -10,8 +10,9 @@ still exact for the whole corpus because equal windows always meet in one shard:
 3. Each shard is sorted by ``induced_sort``. Of neighbouring suffixes with a whole window in common, all
    but the earliest are repeats.
 
-A very common anchor would swell its shard. Its windows are sorted where they are read instead. Only the
-first of each kind in that task travels on, with the hash of the whole window as its anchor.
+A very common anchor would swell its shard. Its windows are sorted where they are read instead, a shard's
+worth at a time. Only the first of each kind travels on, with the hash of the whole window as its anchor.
+So no shard grows with the corpus or with a partition of it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from holdfast.files import qualified
 from holdfast.llm.arrays import (
     GOLDEN,
     HashIndex,
+    bounded_slices,
     list_array,
     merge_spans,
     mix,
@@ -80,7 +82,8 @@ class RepeatSearch:
         common_occurrences: From about this many occurrences on, an anchor is very common.
         memory_bytes: What any one array or queue of the sorter may hold in memory before it spills.
         spill_folder: A folder that is mounted on every executor. The default is the cluster's shared folder
-            if that is mounted. If it is an object store, shards are sorted in memory.
+            if that is mounted. On HDFS or an object store, shards are sorted in memory, which takes
+            about twenty times ``shard_bytes``.
     """
 
     min_bytes: int = 100
@@ -164,11 +167,22 @@ class _Shard:
             edges = np.flatnonzero(np.diff(self._repeated[some], prepend=False, append=False))
             yield self._records(some.start + edges[::2], edges[1::2] - edges[::2], _REPEATED)
 
+    def first_passages(self) -> Iterator[tuple[np.ndarray, bytes]]:
+        """The ranges of the other windows, with their bytes."""
+        for some in _steps(len(self._text) - self._width):
+            positions = self._first_positions(some)
+            firsts, windows = runs(run_starts(positions - np.arange(len(positions))))
+            data = self._text[ranges(positions[firsts], windows + self._width - 1)].tobytes()
+            yield self._records(positions[firsts], windows, _OPEN), data
+
+    def _first_positions(self, some: slice) -> np.ndarray:
+        positions = some.start + np.flatnonzero(~self._repeated[some])
+        return positions[positions < self._window_ends[self._passages_at(positions)]]
+
     def firsts(self) -> Postings:
         """A record of each other window, with the hash of its bytes."""
         for some in _steps(len(self._text) - self._width):
-            positions = some.start + np.flatnonzero(~self._repeated[some])
-            positions = positions[positions < self._window_ends[self._passages_at(positions)]]
+            positions = self._first_positions(some)
             hashes = string_hashes(self._text[some.start : some.stop + self._width].tobytes(), self._width)
             yield hashes[positions - some.start], self._records(positions, 1, _OPEN)
 
@@ -194,6 +208,12 @@ class _Ranges(NamedTuple):
         owners, starts, windows = self.take(sources)
         return _Ranges(owners, starts + skipped, np.minimum(windows - skipped, _PASSAGE_WINDOWS)), sources
 
+    def joined(self) -> _Ranges:
+        """The same windows with neighbouring ranges made one, as far as their bounded length allows."""
+        apart = (self.owners << 32) + self.starts
+        starts, ends = merge_spans(apart, apart + self.windows)
+        return _Ranges(*np.divmod(starts, 1 << 32), ends - starts).cut()[0]
+
     def places(self, rows: pa.RecordBatch) -> dict:
         identities = {name: rows[name].take(self.owners) for name in ("doc_id", "variant")}
         return identities | {"start": self.starts, "windows": self.windows}
@@ -240,25 +260,56 @@ def _anchor_keys(texts: Texts, search: RepeatSearch) -> tuple[np.ndarray, np.nda
     return anchors, found.owners
 
 
+class _CommonPassages:
+    """The passages with very common anchors that a task has read, sorted whenever they fill a shard.
+
+    The first windows of each kind go into the next shard as long as they are few. So however many shards a
+    task fills with copies, it passes each window on about once.
+    """
+
+    def __init__(self, search: RepeatSearch, workspace: Workspace) -> None:
+        self._search, self._workspace = search, workspace
+        self._held: list[tuple[np.ndarray, bytes]] = []
+        self._held_bytes = 0
+
+    def _hold(self, places: np.ndarray, data: bytes) -> None:
+        self._held.append((places, data))
+        self._held_bytes += len(data)
+
+    def add(self, found: _Ranges, texts: Texts, rows: pa.RecordBatch) -> Postings:
+        width, limit = self._search.min_bytes, self._search.shard_bytes
+        for some in map(found.take, bounded_slices(found.windows + width, limit // 4)):
+            self._hold(_as_records(some.places(rows)), b"".join(some.passages(texts, width)))
+            if self._held_bytes >= limit:
+                yield from self.sort(room=limit // 2)
+
+    def sort(self, room: int = 0) -> Postings:
+        """Records of the repeats among the held passages, and of their first windows unless those fit into ``room``."""
+        shard = _Shard(self._held, self._search.min_bytes, self._workspace)
+        self._held, self._held_bytes = [], 0
+        for records in shard.repeats():
+            yield records["doc_id"].astype(np.uint64) * GOLDEN + records["start"].astype(np.uint64), records
+        for passages in shard.first_passages():
+            self._hold(*passages)
+            if self._held_bytes > room:
+                self._held, self._held_bytes = [], 0
+                yield from shard.firsts()
+                return
+
+
 def _anchor_postings(
     batches: Iterator[pa.RecordBatch], common: Callable[[], HashIndex], search: RepeatSearch, workspace: Workspace
 ) -> Postings:
-    with workspace.file() as held:
-        crowded = []
-        for texts, rows in row_batches(batches):
-            anchors, found, self_similar = _anchored_ranges(texts, search)
-            records = _as_records(found.places(rows))
-            records["state"] = np.where(self_similar, _SELF_SIMILAR, _OPEN)
-            local, _ = common().find(anchors)
-            passages = found.take(local).passages(texts, search.min_bytes)
-            crowded.append((records.take(local), held.write(b"".join(passages))))
-            others = np.delete(np.arange(len(anchors)), local)
-            yield anchors[others], records.take(others)
-        held.seek(0)
-        shard = _Shard(((places, held.read(size)) for places, size in crowded), search.min_bytes, workspace)
-    yield from shard.firsts()
-    for records in shard.repeats():
-        yield records["doc_id"].astype(np.uint64) * GOLDEN + records["start"].astype(np.uint64), records
+    crowded = _CommonPassages(search, workspace)
+    for texts, rows in row_batches(batches):
+        anchors, found, self_similar = _anchored_ranges(texts, search)
+        records = _as_records(found.places(rows))
+        records["state"] = np.where(self_similar, _SELF_SIMILAR, _OPEN)
+        local, _ = common().find(anchors)
+        others = np.delete(np.arange(len(anchors)), local)
+        yield anchors[others], records.take(others)
+        yield from crowded.add(found.take(local).joined(), texts, rows)
+    yield from crowded.sort()
 
 
 def _route(records: np.ndarray, shard_bytes: int) -> dict:
@@ -336,8 +387,9 @@ def repeated_windows(documents: DataFrame, search: RepeatSearch = RepeatSearch()
     routed = store_step(meet_by_key(texts, emit, _RECORD, anchors, route, f"{_PLACE_FIELDS}, home int"))
 
     sought = routed.where("home IS NOT NULL")
-    windows = sought.agg(F.sum("windows")).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, ceil(windows / search.shard_bytes))
+    # Most ranges join their neighbours, but a window that travels alone takes all its bytes along.
+    sought_bytes = sought.selectExpr(f"sum(if(windows = 1, {width}, windows))").first()[0] or 0
+    shards = max(spark.sparkContext.defaultParallelism, ceil(sought_bytes / search.shard_bytes))
     wanted = texts.join(_by_text(sought, "sought"), ["doc_id", "variant"])
     passages = map_texts(wanted, partial(_cut_passages, width=width), f"{_PLACE_FIELDS}, home int, text binary")
     sort = partial(_sort_shard, width=width, workspace=workspace)

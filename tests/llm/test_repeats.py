@@ -5,16 +5,20 @@ import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from holdfast.llm import repeats
+from holdfast.llm.arrays import HashIndex
 from holdfast.llm.induced_sort import descending_suffixes
 from holdfast.llm.repeats import RepeatSearch, find_repeats, remove_repeats
 from holdfast.llm.spill import SpillQueue, Workspace
+from holdfast.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
-from tests.support import records, tuples
+from tests.support import records, table, tuples
 
 FEW_SYMBOLS = st.lists(st.sampled_from([b"a", b"b", b"ab", b"\x00", b"\xff", b"aab"]), max_size=120).map(b"".join)
 
@@ -78,6 +82,37 @@ def test_removal_matches_brute_force(spark, search):
         assert {name: found[doc_id][name] for name in expected} == expected
 
 
+def test_a_partition_full_of_copies_is_sorted_in_bounded_memory_without_a_spill_folder():
+    text, search, copies = prose(1, 300).encode(), RepeatSearch(shard_bytes=2**17), 800
+    anchors, _ = repeats._anchor_keys(Texts.of(pa.array([text])), search)
+    common, windows = HashIndex(np.unique(anchors)), np.zeros(3, np.int64)
+    batches = (
+        pa.record_batch({"doc_id": range(first, first + 50), "variant": [0] * 50, "text": [text] * 50})
+        for first in reversed(range(0, copies, 50))
+    )
+    tracemalloc.start()
+    try:
+        for _, found in repeats._anchor_postings(batches, lambda: common, search, Workspace(folder=None)):
+            np.add.at(windows, found["state"], found["windows"])
+            assert ((found["doc_id"] == 0) == (found["state"] == 0)).all()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert windows.tolist() == [len(text) - 99, 0, (copies - 1) * (len(text) - 99)]
+    assert peak < 16 * 2**20
+
+
+def test_copies_that_fill_many_shards_of_one_task_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "qualified", lambda spark, path: f"s3a://bucket/{path}")
+    draw, passages = random.Random(1), [prose(seed, 90) for seed in range(12)]
+    # One passage at first, whose first windows are carried along, and then too many for that.
+    texts = [edited(passages[max(0, seed - 150) % 12], seed, seed % 7 // 6) for seed in range(400)]
+    rows = list(zip(draw.sample(range(10**6), len(texts)), texts))
+    frame = table(spark, "doc_id long, text string", rows).coalesce(1)
+    found = by_id(find_repeats(frame, RepeatSearch(shard_bytes=9000, common_occurrences=4)))
+    assert all(found[doc_id].items() >= own.items() for doc_id, own in brute_force.without_repeats(rows).items())
+
+
 def test_repeated_rows_are_one_document_and_null_ids_stay_apart(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text)]
