@@ -30,9 +30,13 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Model fitting runs many short Python tasks, which loopback TCP slows down. On a cluster this needs
-# a socket folder with a short path, so it is left to the operator there.
-_LOCAL_CONF = {"spark.python.unix.domain.socket.enabled": "true"}
+_LOCAL_CONF = {
+    # Model fitting runs many short Python tasks, which loopback TCP slows down. On a cluster this needs
+    # a socket folder with a short path, so it is left to the operator there.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Local files open cheaply, so even a small table is worth reading on several cores.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 _CONCURRENT_ACTIONS = 8
 _INPUT_BYTES_PER_TASK = 4 * 2**20
