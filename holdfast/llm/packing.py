@@ -22,8 +22,10 @@ from holdfast.llm.columns import map_batches, map_texts
 from holdfast.llm.copies import numbered_texts
 from holdfast.llm.texts import Texts
 from holdfast.llm.tokens import ENCODING_BATCH_BYTES, shared_encoder
+from holdfast.session import shuffle_partitions
 
-_PIECE_FIELDS = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE_FIELDS = "doc_id long, piece int, start long, length long"
+_GROUPS_PER_PARTITION = 4
 _PIECES_PER_STEP = 512
 
 
@@ -112,30 +114,41 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
             "copy": rows["copy"].take(owners),
         }
 
-    return map_texts(numbered_texts(documents), cut, f"{_PIECE_FIELDS}, copy long", ENCODING_BATCH_BYTES)
+    return map_texts(numbered_texts(documents), cut, f"{_PIECE_FIELDS}, ids binary, copy long", ENCODING_BATCH_BYTES)
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, group_documents: int = 8192
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    group_documents: int = 8192,
+    with_ids: bool = True,
 ) -> DataFrame:
     """The pieces of ``cut_pieces``, each with its ``sequence_id`` and its gapless ``offset`` in that sequence.
 
     Pieces are dealt by hash to groups of about ``group_documents`` documents, which are packed apart. Each
-    group has the corpus's mix of lengths, whatever the sources, and a rerun packs it in the same way.
+    group has the corpus's mix of lengths, whatever the sources, and a rerun packs it in the same way. There
+    are no more groups than suit the session's partitions; a larger one is packed a bounded set at a time.
+    Unless ``with_ids``, a piece's ids give way to their ``ids_crc32`` before it moves, and the packing is the same.
 
     A null or empty text is one piece that holds only ``end_id``. Every row is packed, also one with a null
     or repeated ``doc_id``. Other columns are ignored.
     """
-    groups = max(1, ceil(documents.count() / group_documents))
+    most_groups = _GROUPS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
+    groups = max(1, min(ceil(documents.count() / group_documents), most_groups))
+    payload, needless = ("ids binary", "ids_crc32") if with_ids else ("ids_crc32 long", "ids")
     pieces = (
         cut_pieces(documents, tokenizer_path, capacity, end_id)
-        .withColumn("draw", F.xxhash64("doc_id", "copy", "piece", "ids"))
+        .withColumn("ids_crc32", F.crc32("ids"))
+        .withColumn("draw", F.xxhash64("doc_id", "copy", "piece", "ids_crc32"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
+        .drop(needless)
         .repartitionById(groups, F.col("group").cast("int"))
         .sortWithinPartitions("draw")
     )
     pack = partial(_pack_group, capacity=capacity, most=2 * group_documents)
-    return map_batches(pieces, pack, f"{_PIECE_FIELDS}, sequence_id long, offset long")
+    return map_batches(pieces, pack, f"{_PIECE_FIELDS}, {payload}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

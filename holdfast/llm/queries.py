@@ -102,9 +102,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = pack_documents(_table(spark, folder), tokenizer_file(WORD_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pack_documents(_table(spark, folder), tokenizer_file(WORD_TOKENIZER), with_ids=False)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

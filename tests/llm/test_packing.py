@@ -5,8 +5,10 @@ from collections import Counter
 from math import ceil
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from holdfast.llm.packing import assemble_sequences, pack_documents, place_pieces
 from holdfast.llm.queries import WORD_TOKENIZER
@@ -61,3 +63,21 @@ def test_sequences_hold_every_token_once_and_are_nearly_full(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert records(assemble_sequences(pack_documents(documents(spark, []), tokenizer_file(WORD_TOKENIZER)))) == []
+
+
+def test_a_tie_goes_to_the_tightest_gap():
+    # Gaps of 5 and 4 are open, and the last piece leaves the squares the same in either.
+    sequences, offsets = place_pieces(np.array([7, 8, 2]), 12, opens_freely=True)
+    assert (sequences.tolist(), offsets.tolist()) == ([0, 1, 1], [0, 0, 8])
+
+
+def test_checksums_in_place_of_ids_give_the_same_packing(spark):
+    frame, path = documents(spark, [(seed, prose(seed, seed)) for seed in range(60)]), tokenizer_file(WORD_TOKENIZER)
+    whole = pack_documents(frame, path, capacity=64).withColumn("ids", F.crc32("ids"))
+    assert tuples(pack_documents(frame, path, capacity=64, with_ids=False)) == tuples(whole)
+
+
+def test_a_missing_tokenizer_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(LookupError, match="set TOKENIZER_DIR"):
+        tokenizer_file(WORD_TOKENIZER)
