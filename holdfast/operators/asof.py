@@ -207,24 +207,31 @@ def read_lifetime_totals(
 ) -> DataFrame:
     """Attach ``count_<type>`` and ``sum_<type>`` of all events strictly before ``t0`` minus ``offset`` days.
 
-    Sums are run up exactly and finished while each row holds one type. Only one value per total is
-    then carried forward to the pairs.
+    Sums are run up exactly and finished while each row holds one type, and before the pairs join the
+    timeline. Only one value per total is then carried forward to them.
     """
-    calendar = _checked(calendar)
-    cells = _flow_cells(events, Flows(event_types, [offset]), calendar)
-    of_type = "OVER (PARTITION BY account_id, _type ORDER BY _day ROWS UNBOUNDED PRECEDING)"
+    calendar, tasks = _checked(calendar), expansion_tasks(events)
+
+    # Ids often begin alike. Sorting by their hash first settles most comparisons without reading the rows.
+    def by_account(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "account_id").selectExpr("*", "xxhash64(account_id) AS _hash")
+
+    of_type = "OVER (PARTITION BY _hash, account_id, _type ORDER BY _day ROWS UNBOUNDED PRECEDING)"
     count, *parts = (f"sum(_{part}) {of_type}" for part in _PARTS)
-    cells_first = f"OVER ({_TIMELINE}, _type NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    totals = by_account(_flow_cells(events, Flows(event_types, [offset]), calendar)).selectExpr(
+        "account_id", "_hash", "_day", "_type", f"bigint({count}) AS _count", f"{_assembled(*parts)} AS _sum"
+    )
+
+    cells_first = "OVER (PARTITION BY _hash, account_id ORDER BY _day, _type NULLS LAST ROWS UNBOUNDED PRECEDING)"
     carried = [
         f"coalesce(last(if(_type = {number}L, _{total}, NULL), true) {cells_first}, 0) AS {total}_{event_type}"
         for number, event_type in enumerate(event_types, 1)
         for total in ("count", "sum")
     ]
+    # Both sides are partitioned alike, so their union is sorted where it lies.
     return (
-        _with_day(pairs, calendar, offset)
-        .unionByName(cells, allowMissingColumns=True)
-        .repartition(expansion_tasks(events), "account_id")
-        .selectExpr(*pairs.columns, "_day", "_type", f"bigint({count}) AS _count", f"{_assembled(*parts)} AS _sum")
+        by_account(_with_day(pairs, calendar, offset))
+        .unionByName(totals, allowMissingColumns=True)
         .selectExpr(*pairs.columns, *carried)
         .where("t0 IS NOT NULL")
     )

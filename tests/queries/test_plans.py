@@ -25,6 +25,11 @@ def test_lifetime_totals_carry_one_value_each_along_the_timeline(spark, folder):
     assert (wide.count("windowspecdefinition"), narrow.count("windowspecdefinition")) == (2 * len(FLOW_TYPES), 4)
 
 
+def test_lifetime_totals_are_run_up_before_the_pairs_join_them_where_they_lie(spark, folder):
+    plan = physical_plan(features.asof_totals(spark, folder))
+    assert plan.index("Window [") < plan.index("Union") < plan.index("Exchange") < plan.rindex("Window [")
+
+
 def test_scoring_reads_only_recent_flows(spark, folder):
     [flows] = [scan for scan in scans(features.scoring_set(spark, folder), JOURNAL.name) if "In(event_type" in scan]
     assert "GreaterThanOrEqual(event_ts" in flows and "LessThan(event_ts" in flows
