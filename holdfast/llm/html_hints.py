@@ -2,13 +2,14 @@
 
 Only tags and roles whose meaning HTML defines, such as ``nav``, rule a line out. A class or id is weak
 evidence, because a page may well be about comments or cookies: the longer the prose inside, the less it counts.
+Reader comments may be of any length, so they are also told by their place, which is after the article's text.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -44,6 +45,9 @@ _LABEL_CHARACTERS = 40
 _RECORD_TAGS = frozenset("article div li section".split())
 _THREAD_RECORDS, _THREAD_TRUST = 3, 0.25
 
+# A question or the name of a step, which opens a record of the article's own rather than signing a comment.
+_CAPTION = re.compile(r"\?$|^(?:step|part|day|q|question|answer)\b", re.IGNORECASE)
+
 
 def _words(name: str) -> set[str]:
     return set() if _STATE_CLASS.match(name) else {word.lower() for word in _NAME_WORD.findall(name)}
@@ -62,7 +66,8 @@ def _is_plain(words: set[str]) -> bool:
 def _is_label(line: Line) -> bool:
     """Whether a line looks like the author, date or reply link of a comment."""
     is_running_text = line.block.tag in HEADINGS or line.block.tag == "p" or line.block.tag == "li" and not line.tags
-    return len(line.text) < _LABEL_CHARACTERS and (line.link_share > 0.5 or not is_running_text)
+    is_short = len(line.text) < _LABEL_CHARACTERS
+    return is_short and (line.link_share > 0.5 or not is_running_text) and not _CAPTION.search(line.text)
 
 
 def _threads(lines: list[Line], blocks: list[Element]) -> list[Element]:
@@ -80,11 +85,47 @@ def _threads(lines: list[Line], blocks: list[Element]) -> list[Element]:
     ]
 
 
+def _is_called_comments(block: Element, names: list[set[str]], opening: Line) -> bool:
+    """Whether a name, or a heading such as "3 comments", says nothing but that an element holds comments."""
+    if block.tag in _RECORD_TAGS and opening.block.tag in HEADINGS and len(opening.text) < _LABEL_CHARACTERS:
+        names = [*names, _words(opening.text)]
+    return any(words & _COMMENT_WORDS and _is_plain(words) for words in names)
+
+
+def _repeats_a_link(lines: list[Line]) -> bool:
+    """Whether one short link recurs, as that for replying does."""
+    links = Counter(line.text for line in lines if line.link_share > 0.5 and _is_label(line))
+    return max(links.values(), default=0) >= _THREAD_RECORDS
+
+
+def _is_same_text(earlier: Line, later: Line) -> bool:
+    """Whether two paragraphs share their container, or lie in neighbouring ones of a kind."""
+    one, other = earlier.block.container, later.block.container
+    are_alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+    return one is other or are_alike and bool(one.tag == "section" or one.classes)
+
+
+def _comments(lines: list[Line], suspects: list[Element], is_paragraph: np.ndarray) -> np.ndarray:
+    """Flags the lines of the suspects that have a text before them to comment on, and do not interrupt it."""
+    is_paragraph, is_comment = is_paragraph.copy(), np.zeros(len(lines), bool)
+    first_paragraph = np.append(is_paragraph, True).argmax()
+    suspects = [suspect for suspect in suspects if suspect.first > first_paragraph]
+    for suspect in suspects:
+        is_paragraph[suspect.first : suspect.end] = False
+    paragraphs = np.flatnonzero(is_paragraph)
+    for suspect in suspects:
+        own, place = slice(suspect.first, suspect.end), np.searchsorted(paragraphs, suspect.first)
+        interrupts = place < len(paragraphs) and _is_same_text(lines[paragraphs[place - 1]], lines[paragraphs[place]])
+        is_comment[own] |= not interrupts or _repeats_a_link(lines[own])
+    return is_comment
+
+
 def trust(lines: list[Line], blocks: list[Element], prose: np.ndarray) -> np.ndarray:
     """The factor of each line, given its characters of ``prose``. Evidence holds for all that an element contains."""
     factors, prose_before = np.ones(len(lines)), np.append(0, prose.cumsum())
     is_heading = np.array([line.block.tag in HEADINGS for line in lines])
     landmarks = [block.first for block in blocks if block.tag in ("h1", "main") and block.end > block.first]
+    suspects = _threads(lines, blocks)
     for block in blocks:
         if block.end == block.first or block.tag in HEADINGS or block.tag in (*WHOLE_PAGE, "main"):
             continue
@@ -100,15 +141,14 @@ def trust(lines: list[Line], blocks: list[Element], prose: np.ndarray) -> np.nda
         opening = lines[block.first]
         if block.tag in CONTAINERS and opening.block is block and _is_plain(said := set(opening.text.lower().split())):
             names.append(said)
-        if block.tag in _FURNITURE_TAGS or block.role in _FURNITURE_ROLES:
+        if _is_called_comments(block, names, opening):
+            suspects.append(block)
+        # The footer of a quotation names its source.
+        if block.tag in _FURNITURE_TAGS and block.parent.tag != "blockquote" or block.role in _FURNITURE_ROLES:
             factors[own] = 0
         elif any(words & _FURNITURE_WORDS for words in names):
             longest = prose[own].max()
             factors[own] *= longest / (longest + (_PLAIN_DOUBT if any(map(_is_plain, names)) else _FAINT_DOUBT))
 
-    # Records are comments only if there is something before them to comment on.
-    paragraphs = np.flatnonzero((prose * factors > _LABEL_CHARACTERS) & ~is_heading)
-    for thread in _threads(lines, blocks) if len(paragraphs) else []:
-        if paragraphs[0] < thread.first:
-            factors[thread.first : thread.end] *= _THREAD_TRUST
+    factors[_comments(lines, suspects, (prose * factors > _LABEL_CHARACTERS) & ~is_heading)] *= _THREAD_TRUST
     return factors

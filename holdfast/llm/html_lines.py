@@ -20,7 +20,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NOT_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_ENDS_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
+_EMPHASIS = frozenset("abbr b cite code dfn em i kbd mark q s samp strong sub sup u var".split())
+
+# The elements that a start tag closes if they were left open, innermost first.
+_IMPLIED_ENDS = {
+    "a": ("a",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "option": ("option",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -46,11 +58,12 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block tags, with the number of inline elements that open in it."""
+    """The text between two block tags, the inline elements that open in it, and how many of those stress words."""
 
     text: str
     link_share: float
     tags: int
+    stressed: int
     block: Element
 
 
@@ -70,7 +83,9 @@ class LineReader(HTMLParser):
         self.blocks = [root]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._tags = 0
+        self._unlinked: list[str] = []
+        self._stressed: set[Element] = set()
+        self._linked = self._links = self._tags = 0
 
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
@@ -85,9 +100,12 @@ class LineReader(HTMLParser):
             self._end_line()
         if is_block and tag != "br" and self._open["p"]:
             self._close("p")
-        if tag in _ENDS_ITS_LIKE and tag in (self._current.tag, self._current.block.tag):
-            self._close(tag)
-        self._tags += not is_block and not self._current.silent
+        for ended in _IMPLIED_ENDS.get(tag, ()):
+            if ended in (self._current.tag, self._current.block.tag):
+                self._close(ended)
+        if not is_block and not self._current.silent:
+            self._tags += 1
+            self._links += tag == "a"
         if tag in _VOID:
             return
 
@@ -112,6 +130,10 @@ class LineReader(HTMLParser):
             self._pieces.append(data)
             if self._open["a"]:
                 self._linked += len(" ".join(data.split()))
+            else:
+                self._unlinked.append(data)
+                if self._current.tag in _EMPHASIS and not data.isspace():
+                    self._stressed.add(self._current)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         return self.parse_bogus_comment(i, report)
@@ -126,9 +148,15 @@ class LineReader(HTMLParser):
             if closed.tag == tag:
                 return
 
+    def _link_share(self, text: str) -> float:
+        """The spaces and marks that only separate a row of links belong to them."""
+        is_row_of_links = self._links > 1 and not any(map(str.isalnum, "".join(self._unlinked)))
+        return 1.0 if is_row_of_links else min(1.0, self._linked / len(text))
+
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, min(1.0, self._linked / len(text)), self._tags, self._current.block))
-            self._pieces, self._linked = [], 0
-        self._tags = 0
+                line = Line(text, self._link_share(text), self._tags, len(self._stressed), self._current.block)
+                self.lines.append(line)
+            self._pieces, self._unlinked, self._stressed, self._linked = [], [], set(), 0
+        self._links = self._tags = 0

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.llm.columns import text_function, utf8, with_fields
 from holdfast.llm.html_hints import trust
-from holdfast.llm.html_lines import CONTAINERS, HEADINGS, WHOLE_PAGE, Element, LineReader
+from holdfast.llm.html_lines import CONTAINERS, HEADINGS, WHOLE_PAGE, Element, Line, LineReader
 from holdfast.llm.texts import Texts
 
 # A line has a density of one half at this many characters per element.
@@ -65,6 +65,13 @@ def _before(values: np.ndarray) -> np.ndarray:
     return np.append(0, values.cumsum())
 
 
+def _inline_tags(line: Line) -> int:
+    """The elements that count against a line. One is free, as are all that stress words or style a table's value."""
+    if line.block.tag in ("td", "th") and line.block.end - line.block.first == 1 and not line.link_share:
+        return 0
+    return max(line.tags - max(line.stressed, 1), 0)
+
+
 class _Page:
     """The lines of a page, measured and clustered."""
 
@@ -88,8 +95,8 @@ class _Page:
         self._headlines = [at for at, line in enumerate(lines) if line.block.tag == "h1" and self._factors[at] > 0.5]
 
     def _tags(self) -> np.ndarray:
-        """Each line's inline elements but for one, and its share of each box around it. Table cells are no boxes."""
-        tags = np.maximum([line.tags - 1.0 for line in self._lines], 0)
+        """Each line's inline elements, and its share of each box around it. Table cells are no boxes."""
+        tags = np.array([_inline_tags(line) for line in self._lines], float)
         for block in self._blocks:
             if block.tag in CONTAINERS and block.tag not in (*WHOLE_PAGE, "td") and block.end > block.first:
                 tags[block.first : block.end] += 1 / (block.end - block.first)

@@ -65,12 +65,21 @@ PARTS_OF_ARTICLES = {
     "table": ("<table>" + "<tr><td>1<td><b>2</b>" * 9 + "</table>", ["1", "2"] * 9),
     "code": ("<pre>" + "<span class=comment>step one</span> " * 40 + "</pre>", [" ".join(["step one"] * 40)]),
     "misnamed prose": (f"<div class=notice><p>{prose(32, 200)}</p></div>", [prose(32, 200)]),
+    "styled table": ("<table>" + "<tr><th><b><i>a</i></b><td><span><b>2</b></span>" * 9 + "</table>", ["a", "2"] * 9),
+    "stressed words": ("<p><b>One</b> <i>by</i> <em>one</em>, H<sub>2</sub>O</p>" * 5, ["One by one, H2O"] * 5),
+    "questions": ("<div>" + f"<div><div>Why so?</div><p>{MORE}</p></div>" * 4 + "</div>", ["Why so?", MORE] * 4),
+    "steps": ("<ol>" + f"<li><b>Step</b><p>{MORE}</p></li>" * 4 + "</ol>", ["Step", MORE] * 4),
+    "signed quotation": (f"<blockquote><p>{MORE}</p><footer>A poet</footer></blockquote>", [MORE, "A poet"]),
     "heading above an advert": (f"<h2>Next</h2><div class=ad>Buy</div><p>{MORE}</p>", ["Next", MORE]),
 }
 CLUTTER = {
     "comments in German": "<div id=kommentare>" + f"<p>{prose(33, 30)}</p>" * 12 + "</div>",
     "unnamed comments": f"<div id=x7><h3>Readers say</h3>{REMARKS}</div>",
     "signed comments": "<ol>" + f"<li><span>ann</span> <time>May 3</time><p>{MORE}</p></li>" * 12 + "</ol>",
+    "one long comment": f"<div id=comments><div><b>ann</b><p>{prose(34, 600)}</p></div></div>",
+    "long comments in a row": f"<div class=comment><p>{prose(35, 300)}</p></div>" * 3,
+    "announced comments": f"<div><h3>2 Comments</h3><p>{MORE}</p><p>{LEAD}</p></div>",
+    "row of links": "<div><a href=x>Share</a> | <a href=y>Print</a> | <a href=z>Mail</a></div>",
     "tag-heavy words": "<div><span><i><b>word</b></i></span></div>" * 15,
     "tag-heavy paragraphs": "<p><span><i><b>word</b></i></span></p>" * 15,
     "links": LINKS,
@@ -94,6 +103,14 @@ def test_an_article_may_span_several_regions(frame):
     assert main_text(LINKS + frame.format(TITLE + regions) + LINKS).split("\n") == ["A title", *expected]
 
 
+@pytest.mark.parametrize("frame", ["{body}{records}{body}", "<section>{body}{records}</section><section>{body}"])
+def test_labelled_records_amid_the_text_belong_to_it_unless_they_can_be_replied_to(frame):
+    glossary = "<ul>" + f"<li><b>Oak</b><p>{MORE}</p></li>" * 4 + "</ul>"
+    for records_between, lines in {glossary: ["Oak", MORE] * 4, f"<div>{REMARKS}</div>": []}.items():
+        page = f"<article>{TITLE}{frame.format(body=BODY, records=records_between)}</article>"
+        assert main_text(page) == "\n".join([ARTICLE, *lines, *PARAGRAPHS])
+
+
 def test_a_lead_in_the_articles_header_stays_and_its_byline_goes():
     page = f"<article><header>{TITLE}<p>By someone</p><p>{LEAD}</p></header>{BODY}</article>"
     assert main_text(page).split("\n") == ["A title", LEAD, *PARAGRAPHS]
