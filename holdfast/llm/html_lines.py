@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,7 +42,11 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, which holds the page's lines from ``first`` up to ``end``."""
+    """An element, which holds the page's lines from ``first`` up to ``end``.
+
+    ``block`` and ``container`` are the nearest of their kind, and ``inline`` the outermost element within
+    that block. Each may be the element itself.
+    """
 
     tag: str
     parent: Element | None = None
@@ -54,6 +58,7 @@ class Element:
     end: int = 0
     block: Element | None = None
     container: Element | None = None
+    inline: Element | None = None
 
 
 @dataclass(slots=True)
@@ -73,7 +78,10 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class LineReader(HTMLParser):
-    """Reads a page into ``lines`` and the ``blocks`` around them. Unclosed and stray tags are tolerated."""
+    """Reads a page into ``lines`` and the ``blocks`` around them. Unclosed and stray tags are tolerated.
+
+    An inline element that makes a whole line by itself, outside any paragraph, serves as a block and counts as one.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
@@ -85,6 +93,7 @@ class LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._unlinked: list[str] = []
         self._stressed: set[Element] = set()
+        self._holders: set[Element | None] = set()
         self._linked = self._links = self._tags = 0
 
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
@@ -115,6 +124,7 @@ class LineReader(HTMLParser):
         self._current = element = Element(tag, parent, *names, silent, len(self.lines))
         element.block = element if is_block else parent.block
         element.container = element if tag in CONTAINERS else parent.container
+        element.inline = None if is_block else parent.inline or element
         self._open[tag] += 1
         if is_block:
             self.blocks.append(element)
@@ -128,6 +138,8 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.silent:
             self._pieces.append(data)
+            if not data.isspace():
+                self._holders.add(self._current.inline)
             if self._open["a"]:
                 self._linked += len(" ".join(data.split()))
             else:
@@ -153,10 +165,16 @@ class LineReader(HTMLParser):
         is_row_of_links = self._links > 1 and not any(map(str.isalnum, "".join(self._unlinked)))
         return 1.0 if is_row_of_links else min(1.0, self._linked / len(text))
 
+    def _add_line(self, text: str) -> None:
+        block, holder = self._current.block, self._holders.pop()
+        if holder and not self._holders and block.tag in CONTAINERS:
+            self.blocks.append(replace(holder, first=len(self.lines), end=len(self.lines) + 1))
+        self._holders.clear()
+        self.lines.append(Line(text, self._link_share(text), self._tags, len(self._stressed), block))
+
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                line = Line(text, self._link_share(text), self._tags, len(self._stressed), self._current.block)
-                self.lines.append(line)
+                self._add_line(text)
             self._pieces, self._unlinked, self._stressed, self._linked = [], [], set(), 0
         self._links = self._tags = 0

@@ -71,6 +71,9 @@ PARTS_OF_ARTICLES = {
     "steps": ("<ol>" + f"<li><b>Step</b><p>{MORE}</p></li>" * 4 + "</ol>", ["Step", MORE] * 4),
     "signed quotation": (f"<blockquote><p>{MORE}</p><footer>A poet</footer></blockquote>", [MORE, "A poet"]),
     "heading above an advert": (f"<h2>Next</h2><div class=ad>Buy</div><p>{MORE}</p>", ["Next", MORE]),
+    "inline line": (f"<span class=summary>{MORE}</span>", [MORE]),
+    "loose term": ("Not <span class=ad>this</span> one.", ["Not this one."]),
+    "remark in code": ("<pre><span class=comment># step one</span></pre>", ["# step one"]),
 }
 CLUTTER = {
     "comments in German": "<div id=kommentare>" + f"<p>{prose(33, 30)}</p>" * 12 + "</div>",
@@ -85,6 +88,8 @@ CLUTTER = {
     "links": LINKS,
     "box of one link": "<div><a href=x>Buy now</a></div>",
     "short advert": "<p class=ad-slot>Buy now</p>",
+    "inline advert": "<span class=advert>Buy <b>two</b> and pay for one</span>",
+    "inline advert of two lines": "<ins id=sponsored>Buy two<br>and pay for one</ins>",
 }
 
 
