@@ -8,7 +8,7 @@ still exact for the whole corpus because equal windows always meet in one shard:
 2. Windows whose anchor occurs nowhere else cannot repeat. The others go to the shard of their anchor's
    first occurrence, where a copied passage therefore arrives in one piece, next to its original.
 3. Each shard is sorted by ``induced_sort``. Of neighbouring suffixes with a whole window in common, all
-   but the earliest are repeats.
+   but the earliest are repeats. Passages that are equal to the last byte are sorted once for all of them.
 
 A very common anchor would swell its shard. Its windows are sorted where they are read instead, a shard's
 worth at a time. Only the first of each kind travels on, with the hash of the whole window as its anchor.
@@ -27,7 +27,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.files import qualified
@@ -350,8 +350,17 @@ def _cut_passages(texts: Texts, rows: pa.RecordBatch, width: int) -> dict:
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch], width: int, workspace: Workspace) -> Iterator[dict]:
-    shard = _Shard(((_as_records(rows), texts.data) for texts, rows in row_batches(batches)), width, workspace)
-    repeats = np.concatenate(list(shard.repeats()))
+    """The repeats among a shard's passages. One that comes without its bytes copies an earlier one whole."""
+    copies = []
+
+    def originals() -> Iterator[tuple[np.ndarray, bytes]]:
+        for texts, rows in row_batches(batches):
+            places, is_copy = _as_records(rows), texts.lengths == 0
+            copies.append(places[is_copy])
+            yield places[~is_copy], texts.data
+
+    shard = _Shard(originals(), width, workspace)
+    repeats = np.concatenate([*shard.repeats(), *copies])
     yield {name: np.ascontiguousarray(repeats[name]) for name in _PLACE}
 
 
@@ -363,10 +372,18 @@ def _by_text(ranges_of_texts: DataFrame, name: str) -> DataFrame:
 
 
 def _by_shard(passages: DataFrame, shards: int) -> GroupedData:
-    """Shards are dealt to the tasks in turn. Each is long work, and left to a hash several would collide."""
+    """The passages of each shard, where only the earliest of equal ones keeps its bytes.
+
+    Shards are dealt to the tasks in turn. Each is long work, and left to a hash several would collide.
+    """
     tasks = min(shards, _TASKS_PER_PARTITION * shuffle_partitions(passages.sparkSession))
     numbered = passages.withColumn("shard", F.pmod("home", F.lit(shards))).withColumn("task", F.col("shard") % tasks)
-    return numbered.repartitionById(tasks, F.col("task")).groupBy("task", "shard")
+    among_equals = Window.partitionBy("task", "shard", "home", "text").orderBy("doc_id", "variant", "start")
+    return (
+        numbered.repartitionById(tasks, F.col("task"))
+        .withColumn("text", F.when(F.rank().over(among_equals) == 1, F.col("text")).otherwise(F.lit(b"")))
+        .groupBy("task", "shard")
+    )
 
 
 @releases_scratch

@@ -113,6 +113,21 @@ def test_copies_that_fill_many_shards_of_one_task_match_brute_force(spark, monke
     assert all(found[doc_id].items() >= own.items() for doc_id, own in brute_force.without_repeats(rows).items())
 
 
+def test_equal_passages_are_sorted_once_and_all_but_the_earliest_are_removed(spark, monkeypatch):
+    sorted_bytes = spark.sparkContext.accumulator(0)
+
+    def counting(text, *settings, sort=descending_suffixes):
+        sorted_bytes.add(len(text))
+        return sort(text, *settings)
+
+    monkeypatch.setattr(repeats, "descending_suffixes", counting)
+    text = prose(1, 300)
+    rows = list(zip(random.Random(2).sample(range(-500, 500), 40), [text] * 40))
+    found = by_id(find_repeats(documents(spark, rows)))
+    assert all(found[doc_id].items() >= own.items() for doc_id, own in brute_force.without_repeats(rows).items())
+    assert len(text) <= sorted_bytes.value < 2 * len(text)
+
+
 def test_repeated_rows_are_one_document_and_null_ids_stay_apart(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(1, text), (1, text), (2, text), (2, text), (2, other), (None, text)]
