@@ -2,27 +2,42 @@
 
 Features are differences of running totals. The recount works the other way about: it sends each
 day's events to every observation date whose window covers that day, and adds them up there.
+
+That multiplies the rows many times over, so it happens after the only shuffle. Each account's days meet
+its training rows in one task, which recounts a few accounts at a time and passes on nothing but totals.
 """
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial, reduce
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import constant_array
 from holdfast.functions.feature_names import window_feature
-from holdfast.functions.numeric import differs
 from holdfast.functions.time import DAY_MICROS, EPOCH, to_micros
 from holdfast.layouts import REVENUE_STATE
 from holdfast.operators.panel import Panel
 from holdfast.session import expansion_tasks, small_table
 
-_FIGURE = ["event_type", "window_days"]
+# The code that runs inside tasks travels with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TOLERANCE = 1e-6
+
+# The kinds of rows that meet in a task. Each concerns the dates from ``first``, included, to ``stop``, excluded.
+_FLOW, _REVENUE, _OBSERVED, _BUILT = range(4)
+_FIELDS = {"type": "int", "day": "int", "first": "int", "stop": "int", "count": "bigint", "sum": "double"}
+_TOTALS = "figure bigint, count_total bigint, sum_total double, mismatches bigint"
 
 
 class _Dates:
@@ -30,7 +45,7 @@ class _Dates:
 
     def __init__(self, calendar: Sequence[datetime]) -> None:
         self._origin = calendar[0] if calendar else EPOCH
-        days = [(moment - self._origin).days for moment in calendar]
+        self.days = days = [(moment - self._origin).days for moment in calendar]
         self._following = [bisect_right(days, day) for day in range(-1, max(days, default=0) + 1)]
 
     def day_of(self, timestamp: str) -> Column:
@@ -46,17 +61,25 @@ class _Dates:
         return self.first_after(self.day_of(timestamp) - 1)
 
 
-def _flow_spans(panel: Panel, dates: _Dates) -> DataFrame:
-    """Each day's count and sum per window, with the dates ``first`` to ``stop`` that it counts for."""
-    day = F.col("day")
+def _of_kind(rows: DataFrame, kind: int) -> DataFrame:
+    """Rows in the layout that all kinds share, with 0 for what they lack."""
+    fields = [
+        f"{sql_type}({f'coalesce(`{name}`, 0)' if name in rows.columns else 0}) AS `{name}`"
+        for name, sql_type in _FIELDS.items()
+    ]
+    figures = "figures" if kind == _BUILT else "cast(NULL AS array<double>) AS figures"
+    return rows.selectExpr("account_id", f"{kind} AS kind", *fields, figures)
+
+
+def _daily_flows(panel: Panel, dates: _Dates) -> DataFrame:
+    """Each day's count and sum of each ``type``, which numbers the flow types from 0."""
+    types = panel.settings.flow_types
+    number = F.array_position(constant_array(types, "string"), F.col("event_type")) - 1
     return (
-        panel.events.where(F.col("event_type").isin(*panel.settings.flow_types) & F.isnotnull("event_ts"))
-        .groupBy("account_id", "event_type", dates.day_of("event_ts").alias("day"))
+        panel.events.where(F.col("event_type").isin(*types) & F.isnotnull("event_ts") & F.isnotnull("account_id"))
+        .groupBy("account_id", number.alias("type"), dates.day_of("event_ts").alias("day"))
         .agg(F.count("*").alias("count"), F.sum("event_value").alias("sum"))
-        .repartition(expansion_tasks(panel.events), "account_id")
-        .withColumn("window_days", F.explode(constant_array(panel.settings.windows_days, "int")))
-        .withColumns({"first": dates.first_after(day), "stop": dates.first_after(day + F.col("window_days"))})
-        .drop("day")
+        .withColumn("first", dates.first_after(F.col("day")))
     )
 
 
@@ -66,46 +89,86 @@ def _revenue_spans(panel: Panel, dates: _Dates) -> DataFrame:
     return (
         panel.events.where(F.col("event_type") == REVENUE_STATE)
         .dropna()
-        .groupBy("account_id", "event_type", dates.first_after(dates.day_of("event_ts")).alias("first"))
+        .groupBy("account_id", dates.first_after(dates.day_of("event_ts")).alias("first"))
         .agg(F.expr("max(struct(event_ts, event_value)).event_value AS sum"))
         .withColumn("stop", superseded.over(Window.partitionBy("account_id").orderBy("first")))
-        .withColumns({"window_days": F.lit(0), "count": F.expr("1L")})
+        .withColumn("count", F.expr("1L"))
     )
 
 
-def _recounted(panel: Panel, dates: _Dates) -> DataFrame:
-    """Amounts that add up to the ``count`` and ``sum`` of each labelled pair and figure."""
-    # An account is eligible on consecutive dates, so its first and last one say it all.
-    observed = (
-        panel.labelled_pairs()
-        .groupBy("account_id")
-        .agg(F.min(dates.number_of("t0")).alias("earliest"), F.max(dates.number_of("t0")).alias("latest"))
-    )
-    return (
-        _flow_spans(panel, dates)
-        .unionByName(_revenue_spans(panel, dates))
-        .join(observed, "account_id")
-        .withColumns({"first": F.greatest("first", "earliest"), "last": F.expr("least(stop - 1, latest)")})
-        .where("first <= last")
-        .selectExpr("account_id", "explode(sequence(first, last)) AS date", *_FIGURE, "count", "sum")
-    )
+def _observed(panel: Panel, dates: _Dates) -> DataFrame:
+    """The dates of each account's labelled pairs. They are consecutive, so the first and the last say it all."""
+    date = dates.number_of("t0")
+    return panel.labelled_pairs().groupBy("account_id").agg(F.min(date).alias("first"), F.max(date + 1).alias("stop"))
 
 
 def _built(training: DataFrame, windows: Sequence[tuple[str, int]], dates: _Dates) -> DataFrame:
-    """The training set's own figures that are not zero. A null becomes NaN, which matches nothing."""
-
-    def figure(event_type: str, days: int, count: str, total: str) -> str:
-        return (
-            f"struct('{event_type}' AS event_type, {days} AS window_days, "
-            f"coalesce({count}, double('nan')) AS built_count, coalesce({total}, double('nan')) AS built_sum)"
-        )
-
-    figures = [figure(*one, window_feature("count", *one), window_feature("sum", *one)) for one in windows]
-    packed = F.expr(f"array({', '.join([*figures, figure(REVENUE_STATE, 0, '0', 'mrr')])})")
-    return (
-        training.select("account_id", dates.number_of("t0").alias("date"), packed.alias("figures"))
-        .select("account_id", "date", F.inline_outer("figures"))
-        .where("built_count != 0 OR built_sum != 0")
+    """The training set's own counts, sums and revenue. A null becomes NaN, which matches nothing."""
+    names = [*[window_feature(measure, *one) for measure in ("count", "sum") for one in windows], "mrr"]
+    figures = ", ".join(f"coalesce({name}, double('nan'))" for name in names)
+    return training.select("account_id", dates.number_of("t0").alias("first"), F.expr(f"array({figures}) AS figures"))
+
+
+def _whole_accounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup batches in the order of ``account_hash`` so that no account is divided."""
+    pending = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*pending, batch])
+        hashes = rows["account_hash"].to_numpy()
+        complete = int(np.searchsorted(hashes, hashes[-1]))
+        if complete:
+            yield rows.slice(0, complete)
+        pending = rows.slice(complete).to_batches()
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def _spread(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in some half-open spans, which span it lies in and how far from that span's start."""
+    lengths = np.maximum(stop - first, 0)
+    spans = np.repeat(np.arange(len(lengths)), lengths)
+    return spans, np.arange(len(spans)) - (np.cumsum(lengths) - lengths)[spans]
+
+
+def _compared(rows: pa.Table, days: Sequence[int], types: int, windows_days: Sequence[int]) -> pa.RecordBatch:
+    """The recounted totals and the mismatches of some accounts, by ``figure``: each type's windows, then revenue."""
+    kind, flow_type, day, first, stop, count, amount = (rows[name].to_numpy() for name in ("kind", *_FIELDS))
+    flows, revenues, observed, built = (np.flatnonzero(kind == one) for one in (_FLOW, _REVENUE, _OBSERVED, _BUILT))
+    account = rows["account_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+    earliest, end = np.zeros((2, account.max() + 1), np.int64)
+    earliest[account[observed]], end[account[observed]] = first[observed], stop[observed]
+
+    # Every pair that should be in the training set or is there, numbered by account and date.
+    origin, revenue = account * (len(days) + 1), types * len(windows_days)
+    spans, steps = _spread(first[observed], stop[observed])
+    pairs = np.union1d((origin + first)[observed][spans] + steps, (origin + first)[built])
+    counts, sums = np.zeros((2, len(pairs), revenue + 1))
+
+    def send(sources: np.ndarray, figures: np.ndarray, until: np.ndarray) -> None:
+        since = np.maximum(first[sources], earliest[account[sources]])
+        spans, steps = _spread(since, np.minimum(until, end[account[sources]]))
+        cells = (np.searchsorted(pairs, origin[sources] + since)[spans] + steps) * (revenue + 1) + figures[spans]
+        np.add.at(counts.ravel(), cells, count[sources].astype(float)[spans])
+        np.add.at(sums.ravel(), cells, amount[sources][spans])
+
+    for number, length in enumerate(windows_days):
+        send(flows, flow_type[flows] * len(windows_days) + number, np.searchsorted(days, day[flows] + length, "right"))
+    send(revenues, np.full(len(revenues), revenue), stop[revenues])
+
+    theirs = np.zeros((len(pairs), 2 * revenue + 1))
+    cells = np.searchsorted(pairs, (origin + first)[built])[:, None] * theirs.shape[1] + np.arange(theirs.shape[1])
+    np.add.at(theirs.ravel(), cells.ravel(), rows["figures"].combine_chunks().flatten().to_numpy())
+
+    # A recount that is not a number cannot judge anything.
+    wrong = ~(np.abs(sums - theirs[:, revenue:]) <= _TOLERANCE * np.maximum(np.abs(sums), 1)) & ~np.isnan(sums)
+    wrong[:, :revenue] |= counts[:, :revenue] != theirs[:, :revenue]
+    return pa.record_batch(
+        {
+            "figure": np.arange(revenue + 1),
+            "count_total": counts.sum(axis=0).astype(np.int64),
+            "sum_total": sums.sum(axis=0),
+            "mismatches": wrong.sum(axis=0),
+        }
     )
 
 
@@ -115,30 +178,30 @@ def window_reconciliation(panel: Panel, training: DataFrame | None = None) -> Da
     The revenue in force is listed with a window of 0 days, and its count is the number of pairs
     whose revenue is known. ``training`` defaults to the panel's own training set.
     """
-    dates = _Dates(panel.labelled_calendar)
-    windows = list(product(panel.settings.flow_types, panel.settings.windows_days))
-    built = _built(panel.training_set() if training is None else training, windows, dates)
-
-    amounts = ["count", "sum", "built_count", "built_sum"]
-    mismatch = F.expr("window_days > 0 AND count != built_count") | differs(F.col("sum"), F.col("built_sum"))
+    dates, settings, tasks = _Dates(panel.labelled_calendar), panel.settings, expansion_tasks(panel.events)
+    windows = list(product(settings.flow_types, settings.windows_days))
+    built = _of_kind(_built(panel.training_set() if training is None else training, windows, dates), _BUILT)
+    sources = {_FLOW: _daily_flows, _REVENUE: _revenue_spans, _OBSERVED: _observed}
+    journal = reduce(DataFrame.union, [_of_kind(read(panel, dates), kind) for kind, read in sources.items()])
+
+    compare = partial(_compared, days=dates.days, types=len(settings.flow_types), windows_days=settings.windows_days)
+    # A training set that is built here is partitioned like this already, so its rows stay where they are.
     totals = (
-        _recounted(panel, dates)
-        .unionByName(built, allowMissingColumns=True)
-        .groupBy("account_id", "date", *_FIGURE)
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts])
-        .groupBy(*_FIGURE)
-        .agg(
-            F.sum("count").alias("count_total"),
-            F.sum("sum").alias("sum_total"),
-            F.count_if(mismatch).alias("mismatches"),
-        )
+        journal.repartition(tasks, "account_id")
+        .union(built.repartition(tasks, "account_id"))
+        .repartition(tasks, "account_id")
+        .withColumn("account_hash", F.xxhash64("account_id"))
+        .sortWithinPartitions("account_hash")
+        .mapInArrow(lambda batches: map(compare, _whole_accounts(batches)), _TOTALS)
+        .groupBy("figure")
+        .agg(*[F.sum(name).alias(name) for name in ("count_total", "sum_total", "mismatches")])
     )
     figures = small_table(
         panel.events.sparkSession,
         [
-            {"event_type": event_type, "window_days": days, "pairs": panel.history.rows}
-            for event_type, days in [*windows, (REVENUE_STATE, 0)]
+            {"figure": figure, "event_type": event_type, "window_days": days, "pairs": panel.history.rows}
+            for figure, (event_type, days) in enumerate([*windows, (REVENUE_STATE, 0)])
         ],
-        "event_type string, window_days int, pairs bigint",
+        "figure bigint, event_type string, window_days int, pairs bigint",
     )
-    return figures.join(totals, _FIGURE, "left").fillna(0)
+    return figures.join(totals, "figure", "left").drop("figure").fillna(0)
