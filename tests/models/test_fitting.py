@@ -1,9 +1,11 @@
 """The learners against single-machine arithmetic, MLlib and held-out rows."""
 
+import pickle
 from itertools import count
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
 from holdfast.models import blocks, levels
@@ -185,6 +187,32 @@ def test_each_tree_is_applied_to_each_row_once(spark, training, past, monkeypatc
     assert applied.value == 4 * past.rows
 
 
+def test_a_block_of_window_features_is_small_and_loses_no_bit():
+    values = np.random.default_rng(0).poisson(2, (20, 5000)) / 3
+    values[0, :5] = [np.nan, -0.0, 0.0, 5e-324, np.nextafter(1, 2)]
+    values[1] = np.random.default_rng(1).normal(size=5000)
+    block = blocks.Block(np.zeros(5000), np.zeros(5000, np.int8), values)
+    assert len(pickle.dumps(block)) < values.nbytes / 3
+    assert block.matrix(block.distinct, range(20), slice(5000)).tobytes() == values.tobytes()
+
+
+def test_a_training_set_too_large_for_memory_is_cached_on_disk_and_gives_the_same_models(
+    models, training, past, monkeypatch
+):
+    cached, persist = [], RDD.persist
+
+    def recording(table, level):
+        cached.append(level)
+        return persist(table, level)
+
+    monkeypatch.setattr(RDD, "persist", recording)
+    monkeypatch.setattr(levels, "_MEMORY_BYTES_PER_CORE", 100)
+    boosted, linear = fit(training, [CANDIDATES["prefix"], CANDIDATES["plain"]], past)
+    assert cached and not any(level.useMemory for level in cached)
+    assert boosted == models["prefix"]
+    np.testing.assert_allclose(linear.weights, models["plain"].weights, atol=1e-9)
+
+
 def test_one_training_class_gives_no_risk(training):
     kept = training.where("y = 0")
     for model in fit(kept, [Logistic(), Boosting(2, 2, 0.1)], count_by_date(kept)):
