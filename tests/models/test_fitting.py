@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
-from holdfast.models import blocks, levels
+from holdfast.models import blocks, histograms, levels
 from holdfast.models.bins import Binning, find_bins
 from holdfast.models.boosting import Boosting, fit_boosted
 from holdfast.models.fitting import Fit, Fitter
@@ -213,6 +213,27 @@ def test_a_training_set_too_large_for_memory_is_cached_on_disk_and_gives_the_sam
     np.testing.assert_allclose(linear.weights, models["plain"].weights, atol=1e-9)
 
 
+def test_a_pass_over_many_small_files_is_one_wave_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scattered = spark.range(50_000 * cores, numPartitions=5 * cores)
+    training = scattered.selectExpr("timestamp_seconds(id) AS t0", "id % 2 AS y", "id AS mrr")
+    assert blocks.cache_blocks(training, ["mrr"], 50_000 * cores).unpersist().getNumPartitions() == cores
+
+
+def test_a_level_takes_gradients_only_of_the_rows_that_it_sums(spark, monkeypatch):
+    block = blocks.Block(np.zeros(100), np.ones(100, np.int8), [np.arange(100.0)])
+    subset, seen = blocks.Subset(0, 100, 1, (0,), ("mrr",)), []
+
+    def recording(margins):
+        seen.append(len(margins))
+        return blocks.sigmoid(margins)
+
+    monkeypatch.setattr(histograms, "sigmoid", recording)
+    [bins] = find_bins(spark.sparkContext.parallelize([block], 1), [Binning(subset, 256)])
+    [left] = histograms.BinnedRows.of(block, subset, bins).histograms(np.zeros(100), [(0, 0, 10, False)], [1])
+    assert seen == [10] and left[bins.TOTAL_SLOT].tolist() == [10 * 2**16, -10 * 2**14]
+
+
 def test_one_training_class_gives_no_risk(training):
     kept = training.where("y = 0")
     for model in fit(kept, [Logistic(), Boosting(2, 2, 0.1)], count_by_date(kept)):
