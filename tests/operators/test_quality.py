@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.layouts import ACCOUNTS, CALL_LIST, JOURNAL
 from holdfast.operators import quality
-from tests.support import account, accounts, journal, records, table, tuples, utc
+from tests.support import account, accounts, journal, physical_plan, records, session_setting, table, tuples, utc
 
 NOW = utc("2026-01-01")
 
@@ -23,6 +23,18 @@ def test_sound_tables_give_an_empty_report(spark, sound_events):
     assert quality.validate_dataset(without_seats, sound_events, NOW, blocking=True).isEmpty()
 
 
+def test_events_are_not_sorted_to_meet_accounts_that_are_too_many_to_broadcast(spark):
+    events = journal(spark, [(who, "2019-01-01", "login", None) for who in ("a", "a", "orphan", None)])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = quality.check_events(events, accounts(spark, account("a"), account("a")))
+        assert "Sort" not in physical_plan(found)
+        assert tuples(found) == [
+            ("account_exists", "orphan", 1),
+            ("account_id_not_null", None, 1),
+            ("event_after_start", "a", 2),
+        ]
+
+
 def test_every_account_invariant_can_fail(spark):
     rows = accounts(
         spark,
