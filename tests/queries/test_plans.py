@@ -15,6 +15,13 @@ def test_all_features_come_from_one_sorted_timeline_without_python_or_joins(spar
     assert not re.search("Python|Arrow|Join|SinglePartition", plan)
 
 
+def test_only_one_row_of_each_day_is_widened_by_the_totals_at_earlier_offsets(spark, folder):
+    plan = physical_plan(features.training_set(spark, folder))
+    reads, _ = re.findall(r"Window \[.*", plan)
+    assert reads.count("windowspecdefinition") == len({7, 14, 30, 60, 90, 180})
+    assert "Filter" in plan[plan.index("Window [") : plan.rindex("Window [")]
+
+
 def test_the_features_of_one_date_need_no_window_and_no_join(spark, folder):
     assert not re.search("Window|Python|Arrow|Join|SinglePartition", physical_plan(features.scoring_set(spark, folder)))
 
