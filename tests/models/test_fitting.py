@@ -1,6 +1,7 @@
 """The learners against single-machine arithmetic, MLlib and held-out rows."""
 
 import pickle
+import tracemalloc
 from itertools import count
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 
-from holdfast.models import blocks, histograms, levels
+from holdfast.models import blocks, histograms, levels, logistic
 from holdfast.models.bins import Binning, find_bins
 from holdfast.models.boosting import Boosting, fit_boosted
 from holdfast.models.fitting import Fit, Fitter
@@ -257,3 +258,22 @@ def test_a_tie_goes_to_the_earlier_candidate():
 def test_an_empty_candidate_list_is_refused():
     with pytest.raises(ValueError, match="no candidate"):
         Learner("empty", [])
+
+
+def test_a_logistic_pass_never_holds_a_whole_block_unpacked(monkeypatch):
+    draw, peaks = np.random.default_rng(0), []
+    values, y = draw.poisson(2, (60, blocks.BLOCK_ROWS)) / 3, draw.integers(0, 2, blocks.BLOCK_ROWS)
+
+    def in_this_process(block, measure, merge):
+        tracemalloc.start()
+        found = measure(block)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return found
+
+    monkeypatch.setattr(logistic, "aggregate", in_this_process)
+    subset = blocks.Subset(24_999, 25_000, int(y[:25_000].sum()), tuple(range(60)), ("mrr",) * 60)
+    [model] = logistic.fit_logistic(blocks.Block(np.arange(len(y)), y, values), [(Logistic(), subset)], lambda: None)
+    known = values[:, :25_000].T
+    np.testing.assert_allclose(model.weights, exact_logistic(standardised(known, known), y[:25_000], 1.0), atol=1e-3)
+    assert max(peaks) < values.nbytes
