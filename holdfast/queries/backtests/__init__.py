@@ -74,7 +74,7 @@ def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The per-scorer summary, as read back from the written report."""
     tables = Tables(spark, folder)
     report = Report(spark, scratch_folder(spark, "reports"), BUSINESS, "saved_models")
-    evaluation.evaluate(tables.panel, _saved_scorers(tables), report)
+    evaluation.evaluate(tables.batched_panel, _saved_scorers(tables), report)
     return report.read("summary")
 
 
