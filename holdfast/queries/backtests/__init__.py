@@ -57,7 +57,7 @@ def _saved_scorers(tables: Tables) -> list[Scorer]:
 
 def _saved_backtest(spark: SparkSession, folder: str) -> Backtest:
     tables = Tables(spark, folder)
-    return run_backtest(tables.panel, _saved_scorers(tables))
+    return run_backtest(tables.batched_panel, _saved_scorers(tables))
 
 
 def backtest_saved_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,14 +86,14 @@ def scorer_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def select_candidate(spark: SparkSession, folder: str) -> DataFrame:
     """Which saved model each fold would pick on its own training rows."""
     tables = Tables(spark, folder)
-    return evaluation.select_per_fold(tables.panel, Learner("saved", tables.registry.models(BUSINESS)))
+    return evaluation.select_per_fold(tables.batched_panel, Learner("saved", tables.registry.models(BUSINESS)))
 
 
 def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved model's ROC area per month of the grid, to within 0.005."""
     tables = Tables(spark, folder)
     models = tables.registry.models(BUSINESS)
-    training = tables.panel.training_set().withColumn("grid_month", period_start("t0", "monthly"))
+    training = tables.batched_panel.model_rows().withColumn("grid_month", period_start("t0", "monthly"))
     scored = with_margins(training, [model.ensemble for model in models], ["grid_month", "y"])
     version = text_at_index([model.version for model in models])
     ranked = score_by_model(materialize(scored)).withColumn("model_version", version)
