@@ -85,10 +85,10 @@ def snapshot_rewrites() -> dict[str, dict[str, Column]]:
     }
 
 
-def _outline(panel: Panel, columns: Sequence[str]) -> DataFrame:
+def _outline(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each training row as the values of some columns and a hash of all of them."""
     content = F.struct(feature_array(columns).alias("values"), ROW_HASH)
-    return with_row_hash(panel.training_set()).select(*_PAIR, content.alias("content"))
+    return with_row_hash(training).select(*_PAIR, content.alias("content"))
 
 
 def _row_changes(before: DataFrame, after: DataFrame) -> dict[str, int]:
@@ -117,13 +117,13 @@ def snapshot_independence(panel: Panel, rewrites: Mapping[str, Mapping[str, Colu
     narrow. All features are shuffled only if that leaves any row in doubt.
     """
     narrow, wide = ["y", *STRUCTURAL_FEATURES], ["y", *panel.features]
-    original = materialize(_outline(panel, narrow))
+    original = materialize(_outline(panel.model_rows(), narrow))
 
     def compare(variant: str, columns: Mapping[str, Column]) -> dict[str, Any]:
         rewritten = panel.with_accounts(panel.accounts.withColumns(dict(columns)))
-        changes = _row_changes(original, _outline(rewritten, narrow))
+        changes = _row_changes(original, _outline(rewritten.model_rows(), narrow))
         if changes["doubtful"]:
-            changes = _row_changes(_outline(panel, wide), _outline(rewritten, wide))
+            changes = _row_changes(_outline(panel.training_set(), wide), _outline(rewritten.training_set(), wide))
         return {"variant": variant} | changes
 
     spark = panel.events.sparkSession

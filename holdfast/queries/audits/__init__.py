@@ -58,7 +58,7 @@ def leakage_sentinel(spark: SparkSession, folder: str, moments: Sequence[datetim
 
 def snapshot_independence(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in the training set when extraction-time account columns are rewritten."""
-    return leakage.snapshot_independence(Tables(spark, folder).panel)
+    return leakage.snapshot_independence(Tables(spark, folder).batched_panel)
 
 
 def window_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
