@@ -18,6 +18,7 @@ from holdfast.functions.time import add_days, instant
 from holdfast.operators.accounts import contract_spans, with_snapshot_revenue
 from holdfast.operators.features import with_features, with_lifetime_totals, with_revenue
 from holdfast.operators.fingerprint import ROW_HASH, with_row_hash
+from holdfast.operators.packed import unpacked
 from holdfast.operators.panel import Panel
 from holdfast.operators.ranking import first_calls
 from holdfast.scratch import materialize
@@ -46,8 +47,8 @@ def leakage_sentinel(panel: Panel, moments: Sequence[datetime], cuts_days: Seque
     pairs = materialize(panel.labelled_pairs(moments))
 
     def as_trained() -> DataFrame:
-        audited = panel.training_set().where(F.col("t0").isin([instant(moment) for moment in moments]))
-        return materialize(audited.select(*_PAIR, values.alias("before")))
+        audited = panel.model_rows().where(F.col("t0").isin([instant(moment) for moment in moments]))
+        return materialize(unpacked(audited, _PAIR, panel.features).select(*_PAIR, values.alias("before")))
 
     def as_rebuilt(moment: datetime, days: int) -> DataFrame:
         cut_journal = panel.events.where(F.col("event_ts") < instant(moment - timedelta(days=days)))

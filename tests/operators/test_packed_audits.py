@@ -1,14 +1,17 @@
 """The leak audits work on the packed rows that training reads, and report what they do on plain ones."""
 
+from functools import partial
+
 import pytest
 
 from holdfast.operators import leakage
 from holdfast.operators.panel import Panel
 from tests.operators.test_batched_features import odd_panel
-from tests.support import tuples
+from tests.support import tuples, utc
 
 AUDITS = {
     "snapshot": leakage.snapshot_independence,
+    "sentinel": partial(leakage.leakage_sentinel, moments=[utc("2025-06-02")]),
 }
 
 
