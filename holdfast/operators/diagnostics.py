@@ -11,6 +11,7 @@ from holdfast.functions.arrays import quoted, text_at_index
 from holdfast.functions.numeric import zero_if_null
 from holdfast.functions.time import period_start
 from holdfast.operators.features import feature_cells
+from holdfast.operators.moments import partial_moments
 from holdfast.operators.ordering import exact_quantiles, rank_with_tolerance
 from holdfast.scratch import materialize
 
@@ -37,15 +38,15 @@ def target_rate_by_month(labelled: DataFrame) -> DataFrame:
 def _class_moments(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, over its non-null values: class sizes, class means and the overall spread."""
     return (
-        feature_cells(training, ["y"], features)
+        partial_moments(training, features, F.col("y"))
         .groupBy("index")
         .agg(
-            F.expr("count(value) AS n"),
-            F.expr("count(value) FILTER (WHERE y = 1) AS n_lost"),
-            F.expr("avg(value) FILTER (WHERE y = 1) AS mean_lost"),
-            F.expr("avg(value) FILTER (WHERE y = 0) AS mean_kept"),
-            F.expr("stddev_samp(value) AS deviation"),
-            F.expr("min(y) = max(y) AS has_one_class"),
+            F.expr("sum(n) AS n"),
+            F.expr("sum(if(label = 1, n, 0)) AS n_lost"),
+            F.expr("try_divide(sum(total) FILTER (WHERE label = 1), sum(n) FILTER (WHERE label = 1)) AS mean_lost"),
+            F.expr("try_divide(sum(total) FILTER (WHERE label = 0), sum(n) FILTER (WHERE label = 0)) AS mean_kept"),
+            F.expr("sqrt(try_divide(sum(squares), sum(n) - 1)) AS deviation"),
+            F.expr("min(label) = max(label) AS has_one_class"),
         )
     )
 

@@ -26,8 +26,8 @@ def feature_drift(spark: SparkSession, folder: str, scoring_date: date | None =
 
 def feature_separation(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve features that best tell leaving from staying accounts."""
-    panel = Tables(spark, folder).panel
-    return diagnostics.feature_separation(panel.training_set(), panel.features)
+    panel = Tables(spark, folder).batched_panel
+    return diagnostics.feature_separation(panel.model_rows(), panel.features)
 
 
 def class_distributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +46,8 @@ def class_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature's correlation with the label, flagged when it looks like a leak."""
-    panel = Tables(spark, folder).panel
-    return diagnostics.target_correlation(panel.training_set(), panel.features)
+    panel = Tables(spark, folder).batched_panel
+    return diagnostics.target_correlation(panel.model_rows(), panel.features)
 
 
 def leakage_sentinel(spark: SparkSession, folder: str, moments: Sequence[datetime] | None = None) -> DataFrame:
