@@ -84,5 +84,5 @@ def feature_families(spark: SparkSession, folder: str, families: Collection[str]
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring features filled, compressed and scaled with training statistics."""
-    panel = Tables(spark, folder).panel
-    return features.prepare_features(panel.scoring_set(), panel.training_set(), panel.features)
+    panel = Tables(spark, folder).batched_panel
+    return features.prepare_features(panel.scoring_set(), panel.model_rows(), panel.features)

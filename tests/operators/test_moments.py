@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from holdfast.operators import diagnostics
+from holdfast.operators import diagnostics, features
 from tests.support import physical_plan, session_setting, table, tuples
 
 
@@ -24,3 +24,11 @@ def test_correlations_need_no_row_per_value(training, rows):
     expected = pytest.approx(np.corrcoef([row[1:3] for row in rows[30:]], rowvar=False)[0, 1], rel=1e-8)
     assert "Generate" not in physical_plan(found)
     assert tuples(found) == [("constant", 200, None, False), ("far", 170, expected, False)]
+
+
+def test_scaling_needs_no_row_per_training_value(training, rows):
+    found = features.prepare_features(training.where("far IS NULL"), training, ["far", "constant"])
+    compressed = np.log1p([row[2] or 0 for row in rows])
+    assert physical_plan(found).count("Generate") == 1
+    scaled = dict(tuples(found.select("feature", "scaled")))
+    assert scaled == {"constant": 0.0, "far": pytest.approx(-compressed.mean() / compressed.std(), rel=1e-12)}
