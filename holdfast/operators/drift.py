@@ -11,39 +11,66 @@ below the value and *closes* just above it, and a gap only counts if it remains
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import feature_cells
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordering import running_totals
+from holdfast.operators.packed import Reader, feature_source
 from holdfast.scratch import materialize
 from holdfast.session import small_table
 
+# Workers need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOLERANCE = 1e-9
 
 # Bins are even on a logarithmic scale. No double has a logarithm above 710, which bounds their number.
 _BINS_PER_UNIT = 256
 _BINS_PER_FEATURE = 2 * 711 * _BINS_PER_UNIT
 _KINDS = ("trained", "opened", "closed")
+_TALLIES = "index int, value double, copies bigint"
 
 
 def _finite_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return feature_cells(rows, [], features).where("abs(value) < double('infinity')")
 
 
-def _steps(training_cells: DataFrame, scoring_intervals: DataFrame) -> DataFrame:
+def _tally(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        values = read(batch["features"]).T.copy()
+        values.sort()
+        is_new = np.ones(values.shape, bool)
+        is_new[:, 1:] = values[:, 1:] != values[:, :-1]
+        starts = np.flatnonzero(is_new)
+        columns = [(starts // len(batch)).astype(np.int32), values.take(starts), np.diff(starts, append=values.size)]
+        yield pa.record_batch(columns, ["index", "value", "copies"]).filter(np.isfinite(columns[1]))
+
+
+def _finite_tallies(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The same cells, with one row for all ``copies`` of a value in a batch. Window features repeat few values."""
+    source, read = feature_source(rows, features)
+    return rows.select(source).mapInArrow(partial(_tally, read), _TALLIES)
+
+
+def _steps(training_tallies: DataFrame, scoring_intervals: DataFrame) -> DataFrame:
     """Each ``value`` at which a cumulative count rises, with its feature's ``index``, its ``kind`` and its ``bin``."""
-    ends = scoring_intervals.selectExpr("index", "stack(2, opens, 1, closes, 2) AS (value, kind)")
+    ends = scoring_intervals.selectExpr("index", "stack(2, opens, 1, closes, 2) AS (value, kind)", "1L AS copies")
     place = f"bigint(rint(signum(value) * log1p(abs(value)) * {_BINS_PER_UNIT}))"
-    steps = training_cells.selectExpr("index", "value", "0 AS kind").union(ends)
+    steps = training_tallies.selectExpr("index", "value", "0 AS kind", "copies").union(ends)
     return steps.selectExpr("*", f"{_BINS_PER_FEATURE}L * index + {place} AS bin")
 
 
 def _counts() -> list[Column]:
-    return [F.count_if(F.col("kind") == number).alias(kind) for number, kind in enumerate(_KINDS)]
+    return [F.expr(f"sum(if(kind = {number}, copies, 0)) AS {kind}") for number, kind in enumerate(_KINDS)]
 
 
 def _gap(ahead: str, behind: str) -> Column:
@@ -57,6 +84,7 @@ def _gap(ahead: str, behind: str) -> Column:
 def _bins(steps: DataFrame) -> DataFrame:
     """Per bin, the counts ``<kind>_before`` it and the ``ceiling`` of its gaps, next to its feature's figures."""
     value = F.when(F.col("kind") == 0, F.col("value"))
+    total = F.sum(value * F.col("copies"))
     feature = Window.partitionBy("index")
     running = {f"{kind}_through": F.sum(kind).over(feature.orderBy("bin")) for kind in _KINDS}
     of_feature = {
@@ -68,7 +96,7 @@ def _bins(steps: DataFrame) -> DataFrame:
     }
     return (
         steps.groupBy("index", "bin")
-        .agg(*_counts(), F.sum(value).alias("total"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .agg(*_counts(), total.alias("total"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
         .withColumns(running | {name: figure.over(feature) for name, figure in of_feature.items()})
         .withColumns({f"{kind}_before": F.col(f"{kind}_through") - F.col(kind) for kind in _KINDS})
         .withColumn("ceiling", _gap("through", "before"))
@@ -101,7 +129,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[st
     slack = f"{TOLERANCE}D * greatest(abs(value), 1D)"
     ends = [f"value - {slack} AS opens", f"value + {slack} AS closes"]
     intervals = _finite_cells(scoring, features).selectExpr("*", *ends)
-    steps = _steps(_finite_cells(training, features), intervals)
+    steps = _steps(_finite_tallies(training, features), intervals)
     bins = materialize(_bins(steps))
 
     figures = ["training_n", "try_divide(total, training_n) AS training_mean", "lowest", "highest", "widest_at_ends"]

@@ -32,7 +32,7 @@ def measure_drift(
     panel = dataset.panel(settings)
     moment = scoring_date or panel.scoring_instant
     builds = [
-        lambda: panel.stored_training_set if training is None else training,
+        lambda: panel.stored_model_rows if training is None else training,
         lambda: materialize(panel.scoring_set([moment])),
     ]
     return materialize(feature_drift(*concurrently(dataset.events.sparkSession, builds), panel.features))
