@@ -56,7 +56,7 @@ def contributions_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 def significance_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The level a reason must exceed to be shown, exactly, over the whole training set."""
     tables = Tables(spark, folder)
-    return training.reason_threshold(tables.panel.training_set(), tables.model.ensemble, tables.model.version)
+    return training.reason_threshold(tables.batched_panel.model_rows(), tables.model.ensemble, tables.model.version)
 
 
 def significance_threshold_approx(spark: SparkSession, folder: str) -> DataFrame:
