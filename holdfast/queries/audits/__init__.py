@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.inference import predict
 from holdfast.operators import diagnostics, journal, leakage, reconciliation
+from holdfast.operators.packed import unpacked
 from holdfast.operators.panel import Panel
 from holdfast.plans.monitoring import measure_drift
 from holdfast.queries.tables import Tables
+from holdfast.scratch import materialize
 
 
 def target_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,15 +34,15 @@ def feature_separation(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Exact box-plot figures per class for those twelve features."""
-    panel = Tables(spark, folder).panel
-    training = panel.stored_training_set
-    shortlist = diagnostics.feature_separation(training, panel.features).collect()
-    return diagnostics.class_distributions(training, [row.feature for row in shortlist])
+    panel = Tables(spark, folder).batched_panel
+    training = panel.stored_model_rows
+    shortlist = [row.feature for row in diagnostics.feature_separation(training, panel.features).collect()]
+    return diagnostics.class_distributions(materialize(unpacked(training, ["y"], shortlist)), shortlist)
 
 
 def class_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles per class for all features."""
-    panel = Tables(spark, folder).panel
+    panel = Tables(spark, folder).batched_panel
     return diagnostics.class_quartiles_approx(panel.training_set(), panel.features)
 
 
