@@ -1,6 +1,7 @@
 """Checks of a stored journal find every breach without shuffling the sound events."""
 
 from holdfast.operators import quality
+from holdfast.scratch import materialize
 from tests.support import account, accounts, journal, physical_plan, session_setting, tuples
 
 
@@ -18,3 +19,20 @@ def test_events_stay_in_place_when_only_a_few_of_many_contracts_are_broken(spark
             ("event_after_start", "1", 1),
             ("event_before_end", "2", 1),
         ]
+
+
+def test_broken_contracts_are_found_without_a_join_or_a_sort(spark, monkeypatch):
+    twice = [account("a", "2025-01-01", "2025-02-01"), account("a", "2025-03-01", "2025-06-01")]
+    known = accounts(spark, *twice, account("open", "2025-02-01"), account("silent"), account(None))
+    days = ("2024-12-31", "2025-02-15", "2025-06-02", "2025-06-02", None)
+    rows = [(who, day, "login", 1.0) for who in ("a", "open", "orphan", None) for day in days]
+    events = journal(spark, [*rows, ("timeless orphan", None, "login", 1.0)])
+    plans = []
+    monkeypatch.setattr(
+        "holdfast.operators.journal.materialize", lambda frame: plans.append(physical_plan(frame)) or materialize(frame)
+    )
+
+    found = tuples(quality.check_events(events, known, is_stored=True))
+    assert found == tuples(quality.check_events(events, known))
+    assert {("event_before_end", "a", 2), ("account_exists", "timeless orphan", 1)} <= set(found)
+    assert plans and not [plan for plan in plans if "Join" in plan or "Sort" in plan]
