@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from holdfast.functions.time import add_days
 from holdfast.layouts import MEMBERS
-from holdfast.operators import joins
+from holdfast.operators import joins, journal
 from holdfast.operators.quality import ContractBreach
 from holdfast.plans import preparation, refresh
+from holdfast.scratch import materialize
 from holdfast.settings import BillingRules
 from holdfast.sources.datasets import DatasetFolder
 from tests.samples import SHOP, write_extracts
@@ -59,6 +61,19 @@ def test_looking_for_hot_accounts_parses_no_usage_again_and_no_scratch_is_left(s
     assert scratch_folders(spark) == before
 
 
+def test_validation_finds_written_breaches_from_the_spans_of_the_release(prepare, monkeypatch):
+    store_journal, read = preparation.store_journal, []
+
+    def store_too_early(events, path):
+        return store_journal(events.withColumn("event_ts", add_days("event_ts", -10_000)), path)
+
+    monkeypatch.setattr(preparation, "store_journal", store_too_early)
+    monkeypatch.setattr(journal, "materialize", lambda frame: read.extend(frame.inputFiles()) or materialize(frame))
+    with pytest.raises(ContractBreach, match="event_after_start"):
+        prepare()
+    assert read and not [path for path in read if "/account_events/" in path]
+
+
 def test_a_sampled_dataset_holds_only_the_drawn_accounts(prepare, caplog):
     with caplog.at_level(logging.INFO, "holdfast"):
         dataset = prepare(sample=preparation.Sample(size=2))
